@@ -59,7 +59,7 @@ def assert_same_rows(actual: DataFrame | Iterable, expected: DataFrame | Iterabl
 
 def run_sql(folder: Path | str, statement: str) -> pa.Table:
     """Run a statement in DuckDB over the tables of a data folder."""
-    with duckdb.connect() as connection:
+    with duckdb.connect(config={"threads": 1}) as connection:
         for table in TABLES:
             connection.execute(f"CREATE VIEW {table} AS FROM '{folder}/{table}.parquet'")
         return pa.table(connection.sql(statement))
@@ -69,8 +69,8 @@ def _kinds(table: pa.Table) -> list[tuple[str, str]]:
     return [(field.name, str(field.type).partition("[")[0]) for field in table.schema]
 
 
-def assert_matches_sql(result: DataFrame, folder: Path | str, statement: str) -> None:
+def assert_matches_sql(actual: pa.Table, folder: Path | str, statement: str) -> None:
     """A result has the columns, the types and the rows that a DuckDB statement gives."""
-    actual, expected = result.toArrow(), run_sql(folder, statement)
+    expected = run_sql(folder, statement)
     assert _kinds(actual) == _kinds(expected), f"{_kinds(actual)} instead of {_kinds(expected)}"
     assert_same_rows(actual, expected)

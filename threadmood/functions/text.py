@@ -1,5 +1,7 @@
 """Text expressions: cleaning, combining and splitting into words."""
 
+from functools import cache
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -12,10 +14,15 @@ WHITE_SPACE = (
 
 # A word is a maximal run of Unicode letters and straight apostrophes.
 WORD_PATTERN = r"[\p{L}']+"
-_NEITHER_WORD_NOR_SPACE = r"[^\p{L}' ]+"
 _VISIBLE = f"[^{WHITE_SPACE}]"
 
 
+@cache
+def string_array(values: tuple[str, ...]) -> Column:
+    """A literal array of texts, which may be empty."""
+    return F.lit(list(values)).cast("array<string>")
+
+
 def single_line(text: Column | str) -> Column:
     """Replace each line feed by a space; a missing text becomes the empty one."""
     return F.coalesce(F.replace(text, F.lit("\n"), F.lit(" ")), F.lit(""))
@@ -41,21 +48,21 @@ def has_lower_case(text: Column | str) -> Column:
     return F.rlike(text, F.lit(r"\p{Ll}"))
 
 
-def _spaced(text: Column | str) -> Column:
-    """Blank out all that separates words. Splitting at spaces then needs no second pattern."""
-    return F.regexp_replace(F.coalesce(text, F.lit("")), _NEITHER_WORD_NOR_SPACE, " ")
-
-
 def tokens(text: Column | str) -> Column:
     """The words of a text as they are written. A null text has none."""
-    return F.array_remove(F.split(_spaced(text), " "), "")
+    return F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(WORD_PATTERN), 0)
+
+
+def lower_each(texts: Column | str) -> Column:
+    """An array of texts in lower case."""
+    return F.transform(texts, lambda text: F.lower(text))
 
 
 def words(text: Column | str) -> Column:
-    """The words of a text in lower case, position by position the same as ``tokens``."""
-    return F.array_remove(F.split(F.lower(_spaced(text)), " "), "")
+    """The words of a text in lower case. Lower-casing first could split one, as with U+0130."""
+    return lower_each(tokens(text))
 
 
 def contains_all(found: Column | str, wanted: Column | str) -> Column:
     """Whether the array ``found`` holds every element of ``wanted``; true if none is wanted."""
-    return F.size(F.array_except(wanted, F.array_intersect(found, wanted))) == 0
+    return F.size(F.array_except(wanted, found)) == 0

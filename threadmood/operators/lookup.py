@@ -57,7 +57,12 @@ class Lookup:
             how: ``inner``, ``left`` or ``semi``.
         """
         if self.size <= BROADCAST_BYTES:
-            return rows.join(F.broadcast(self.table), self.key, how)
+            # Spark probes a broadcast table much faster by a long than by a text. ``between`` tests
+            # the texts for equality as well, without making them part of the probe key.
+            key, listed = F.col(self.key), F.col("_listed")
+            same = (F.xxhash64(key) == F.xxhash64(listed)) & key.between(listed, listed)
+            table = F.broadcast(self.table.withColumnRenamed(self.key, "_listed"))
+            return rows.join(table, same, how).drop("_listed")
         salted = rows.withColumn("_salt", F.pmod(F.hash(*spread_by), F.lit(SALTS)))
         copies = self.table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
         return salted.join(copies, [self.key, "_salt"], how).drop("_salt")

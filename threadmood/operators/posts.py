@@ -38,8 +38,7 @@ def post_words() -> Column:
 
 def matches_query(query: str | None) -> Column:
     """Whether every word of the query is a word of the post. A wordless query matches all."""
-    wanted = words(F.lit(query))
-    return (F.size(wanted) == 0) | contains_all(post_words(), wanted)
+    return contains_all(post_words(), words(F.lit(query))) if query else F.lit(True)
 
 
 def created_between(start: Moment | None, end: Moment | None) -> Column:
@@ -119,14 +118,19 @@ def select_posts(
     return listing.where(created_between(start, end))
 
 
-def normalize(posts: DataFrame, *leading: str) -> DataFrame:
-    """Map archive rows to the ``POSTS`` layout, after the columns named in ``leading``."""
+def normalize(posts: DataFrame, *leading: str, zone: str | None = None) -> DataFrame:
+    """Map archive rows to the ``POSTS`` layout, after the columns named in ``leading``.
+
+    Args:
+        zone: give ``publish_date`` as the wall-clock time of this zone instead of UTC.
+    """
+    publish_date = publish_time() if zone is None else F.from_utc_timestamp(publish_time(), zone)
     return posts.withColumns(
         {
             "selftext": single_line("selftext"),
             "author": F.coalesce("author", F.lit(DELETED_AUTHOR)),
             "flair": F.col("link_flair_text"),
-            "publish_date": publish_time(),
+            "publish_date": publish_date,
         }
     ).select(*leading, *POSTS.names)
 

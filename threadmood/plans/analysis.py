@@ -11,15 +11,15 @@ from threadmood.operators.posts import prepare_texts
 from threadmood.operators.ranking import with_sequence
 from threadmood.operators.series import bucketize
 from threadmood.runtime import cached
-from threadmood.schemas import BUCKETS, POST_FILES, SCORES
+from threadmood.schemas import BUCKETS, SCORES
 from threadmood.scoring.scorer import Scorer
-from threadmood.sources.csv_text import accepted, parse_post_files, rejected
+from threadmood.sources.csv_text import accepted, rejected
 from threadmood.sources.files import Location
 from threadmood.sources.inputs import (
     file_format,
     read_csv,
-    read_csv_files,
     read_history,
+    read_post_records,
     stored_history,
 )
 from threadmood.sources.outputs import swap_in, write_csv, write_parquet
@@ -80,8 +80,8 @@ def score_post_files(
         The appended rows.
     """
     history = stored_history(spark, history_path)
-    # Parsing twice is cheaper than caching every text, as the second pass needs few fields.
-    records = parse_post_files(read_csv_files(spark, posts_path, POST_FILES))
+    # The files are parsed a second time for the quarantine, which is cheaper than caching them.
+    records = read_post_records(spark, posts_path)
     scores = scorer.score(record_texts(accepted(records)))
     appended = append_scores(history, scores, ["file_id", "record_no"])
     append_to(quarantine_path or f"{history.path}_quarantine", rejected(records))

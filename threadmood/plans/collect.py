@@ -19,7 +19,7 @@ from threadmood.operators.requests import requested_posts
 from threadmood.runtime import materialize
 from threadmood.schemas import COMMUNITY_POSTS
 from threadmood.sources.inputs import read_archive, read_csv
-from threadmood.sources.outputs import write_csv
+from threadmood.sources.outputs import grouped_for_writing, write_csv
 
 logger = logging.getLogger(__name__)
 
@@ -44,6 +44,7 @@ def collect(
     start: Moment | None = None,
     end: Moment | None = None,
     limit: int | None = DEFAULT_LIMIT,
+    zone: str | None = None,
 ) -> Collection:
     """Select posts and overwrite the posts CSV with them. Nothing is written if there are none.
 
@@ -53,12 +54,14 @@ def collect(
         start: the first instant to keep; by default seven days before ``end``.
         end: the last instant to keep; by default now. A date means its midnight.
         limit: how many of the newest posts to consider, before the range is applied.
+        zone: the time zone in which ``publish_date`` is written; by default UTC.
     """
     week_before, end = trailing_period(end)
     start = week_before if start is None else start
     archive = read_archive(spark, archive_path)
     kept = select_posts(archive, community=community, query=query, start=start, end=end, limit=limit)
-    posts = materialize(normalize(kept, "community") if community is None else normalize(kept))
+    leading = ["community"] if community is None else []
+    posts = materialize(normalize(kept, *leading, zone=zone))
 
     count, *span = posts.agg(F.count("*"), F.min("created_utc"), F.max("created_utc")).first()
     if not count:
@@ -75,9 +78,8 @@ def collect_requested(
 ) -> DataFrame:
     """Serve all requests at once; each one that keeps posts gets a folder ``request_id=<id>``."""
     kept = requested_posts(read_archive(spark, archive_path), requests)
-    # Rebalancing gathers a small request in one file and splits a large one over many tasks.
-    posts = materialize(normalize(kept, "request_id").hint("rebalance", "request_id"))
-    write_csv(posts, output_path, partition_by=["request_id"])
+    posts = materialize(normalize(kept, "request_id"))
+    write_csv(grouped_for_writing(posts, "request_id", "id"), output_path, ["request_id"])
     return posts
 
 

@@ -9,12 +9,17 @@ from threadmood.functions.times import utc_day
 from threadmood.operators.posts import publish_time
 from threadmood.operators.ranking import first_per_key
 from threadmood.runtime import cached, materialize
-from threadmood.schemas import POST_FILES, SCORE_FILES, SCORES
-from threadmood.sources.csv_text import accepted, parse_post_files, parse_score_files, rejected
+from threadmood.schemas import SCORE_FILES, SCORES
+from threadmood.sources.csv_text import accepted, parse_score_files, rejected
 from threadmood.sources.files import Location
-from threadmood.sources.inputs import read_archive, read_csv_files, read_listing_lines
+from threadmood.sources.inputs import (
+    read_archive,
+    read_csv_files,
+    read_listing_lines,
+    read_post_records,
+)
 from threadmood.sources.listings import loadable, parse_listing_lines, unloadable
-from threadmood.sources.outputs import write_csv
+from threadmood.sources.outputs import grouped_for_writing, write_csv
 from threadmood.sources.stored import append_to
 
 
@@ -39,8 +44,8 @@ def load_listings(
     lines = read_listing_lines(spark, lines_path, after=last_fetch)
     with cached(parse_listing_lines(lines)) as parsed:
         dated = loadable(parsed).withColumn("posted_on", utc_day(publish_time()))
-        writer = dated.hint("rebalance", "posted_on").write.mode("append").partitionBy("posted_on")
-        writer.parquet(archive_path)
+        writer = grouped_for_writing(dated, "posted_on", "fetch_id").write.mode("append")
+        writer.partitionBy("posted_on").parquet(archive_path)
         quarantined = append_to(quarantine_path, unloadable(parsed))
     return Import(read_archive(spark, archive_path), quarantined)
 
@@ -55,8 +60,7 @@ def import_post_files(
     spark: SparkSession, files_path: str, table_path: str, quarantine_path: str
 ) -> Import:
     """Append the records of posts CSV files to one typed table, whatever each file's layout."""
-    files = read_csv_files(spark, files_path, POST_FILES)
-    return _store_parsed(parse_post_files(files), table_path, quarantine_path)
+    return _store_parsed(read_post_records(spark, files_path), table_path, quarantine_path)
 
 
 def import_score_files(
@@ -80,6 +84,6 @@ def clean_each_score_file(spark: SparkSession, files_path: str, output_path: str
             "file_id", F.row_number().over(by_time).cast("long").alias("position"), *SCORES.names
         )
     )
-    in_order = cleaned.repartition("file_id").sortWithinPartitions("file_id", "position")
+    in_order = grouped_for_writing(cleaned, "file_id").sortWithinPartitions("file_id", "position")
     write_csv(in_order.drop("position"), output_path, partition_by=["file_id"])
     return cleaned

@@ -7,8 +7,8 @@ from threadmood.operators.posts import archive_texts, current_posts
 from threadmood.plans.analysis import import_history
 from threadmood.reports.posts import with_scores
 from threadmood.runtime import scratch_folder
-from threadmood.schemas import MODEL_METRICS, TABLES
-from threadmood.scoring.scorer import Scorer
+from threadmood.schemas import TABLES
+from threadmood.scoring.scorer import ALL_MODELS, Scorer
 from threadmood.session import configure
 from threadmood.sources.inputs import read_parquet
 
@@ -34,7 +34,7 @@ class Dataset:
 
     def scorer(self, *models: str) -> Scorer:
         """The named models, by default all three, over this folder's word tables."""
-        return Scorer.load(self.spark, self.folder, models or tuple(MODEL_METRICS))
+        return Scorer.load(self.spark, self.folder, models or ALL_MODELS)
 
     def working_history(self) -> str:
         """The path of a new stored copy of the history, which a job may change."""

@@ -105,13 +105,15 @@ SELECT seq, run_id, id, timestamp, {sql.METRIC_COLUMNS} FROM {_FIRST_OF_TIMESTAM
 
 
 def scores_rewrite(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rewrite the history as a cleaned scores CSV, and read that back."""
+    """Rewrite the history as a cleaned scores CSV, which holds whole seconds, and read it back."""
     data = Dataset(spark, data_dir)
     output = f"{data.output('cleaned')}/scores.csv"
     return analysis.clean_history(spark, data.path("score_history"), output).select(*SCORES.names)
 
 
-SCORES_REWRITE_SQL = f"SELECT timestamp, {sql.METRIC_COLUMNS} FROM {_FIRST_OF_TIMESTAMP}"
+SCORES_REWRITE_SQL = f"""
+SELECT date_trunc('second', timestamp) AS timestamp, {sql.METRIC_COLUMNS}
+FROM {_FIRST_OF_TIMESTAMP}"""
 
 
 def dedup_timestamp(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,9 +22,13 @@ def tokens_of(text: str) -> str:
     return rf"regexp_extract_all(coalesce({text}, ''), '[\p{{L}}'']+')"
 
 
+# DuckDB lower-cases letter by letter, so Unicode's rules for dotted I and final sigma are added.
+_LOWER_TOKEN = r"lower(regexp_replace(replace(token, 'İ', 'i' || chr(775)), '(\pL)Σ$', '\1ς'))"
+
+
 def words_of(text: str) -> str:
     """The list of a text's words in lower case."""
-    return f"list_transform({tokens_of(text)}, lambda token: lower(token))"
+    return f"list_transform({tokens_of(text)}, lambda token: {_LOWER_TOKEN})"
 
 
 EMOTIONS = "['Very Positive', 'Positive', 'Neutral', 'Negative', 'Very Negative']"
@@ -137,10 +141,10 @@ def scored(texts: str) -> str:
                coalesce(lag(kind, 2) OVER reading, '') AS back2,
                coalesce(lag(kind, 3) OVER reading, '') AS back3,
                min(if(kind = 'contrast', spot, NULL)) OVER (PARTITION BY text_no) AS turn
-        FROM tokens
-        LEFT JOIN word_weights ON word_weights.word = lower(token)
-        LEFT JOIN lexicon ON lexicon.word = lower(token)
-        LEFT JOIN modifiers ON modifiers.word = lower(token)
+        FROM (SELECT *, {_LOWER_TOKEN} AS word FROM tokens) AS tokens
+        LEFT JOIN word_weights USING (word)
+        LEFT JOIN lexicon USING (word)
+        LEFT JOIN modifiers USING (word)
         WINDOW reading AS (PARTITION BY text_no ORDER BY spot)),
     adjusted AS (
         SELECT text_no, weight, polarity IS NOT NULL AND subjectivity IS NOT NULL AS hit,

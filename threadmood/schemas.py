@@ -1,7 +1,6 @@
 """Column names and declared schemas of the tables that the library reads and writes."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.types import (
     ArrayType,
     DataType,
@@ -36,8 +35,10 @@ def schema_of(*parts: StructType, **columns: DataType) -> StructType:
 def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     """Give ``rows`` exactly the columns of ``schema``; the ones that it lacks are null."""
     present = set(rows.columns)
-    values = {name: F.col(name) if name in present else F.lit(None) for name in schema.names}
-    return rows.select([values[f.name].cast(f.dataType).alias(f.name) for f in schema])
+    values = {name: f"`{name}`" if name in present else "NULL" for name in schema.names}
+    return rows.selectExpr(
+        [f"CAST({values[f.name]} AS {f.dataType.simpleString()}) AS `{f.name}`" for f in schema]
+    )
 
 
 def means_and_counts(metrics: tuple[str, ...]) -> StructType:

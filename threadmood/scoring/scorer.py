@@ -3,7 +3,7 @@
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import cache, partial, reduce
+from functools import partial, reduce
 from typing import Protocol
 
 from py4j.protocol import Py4JJavaError
@@ -19,6 +19,8 @@ from threadmood.scoring.tokens import Modifiers, token_table
 
 logger = logging.getLogger(__name__)
 
+ALL_MODELS = tuple(MODEL_METRICS)
+
 
 class Classifier(Protocol):
     """A classifier that is not a word table: one supplied as code, or one fitted with MLlib."""
@@ -68,18 +70,19 @@ class Scorer:
     classifier: Classifier | None = None
 
     @classmethod
-    def load(
-        cls, spark: SparkSession, folder: str, models: Sequence[str] = tuple(MODEL_METRICS)
+    def load(cls, spark: SparkSession, folder: str, models: Sequence[str] = ALL_MODELS) -> "Scorer":
+        """Load models from ``word_weights``, ``lexicon`` and ``modifiers.parquet`` in a folder."""
+        return cls.build(spark, lambda name: spark.read.parquet(f"{folder}/{name}.parquet"), models)
+
+    @classmethod
+    def build(
+        cls, spark: SparkSession, table: Callable[[str], DataFrame], models: Sequence[str] = ALL_MODELS
     ) -> "Scorer":
-        """Load models from the tables ``word_weights``, ``lexicon`` and ``modifiers`` in a folder.
+        """Build models from the word tables that ``table`` returns by name.
 
         A model whose tables are absent or broken is logged and left out.
         """
 
-        @cache
-        def table(name: str) -> DataFrame:
-            return spark.read.parquet(f"{folder}/{name}.parquet")
-
         def modifiers() -> Modifiers:
             return Modifiers.from_table(table("modifiers"))
 

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from threadmood.functions.text import has_lower_case, tokens, words
+from threadmood.functions.text import has_lower_case, lower_each, string_array, tokens
 from threadmood.operators.lookup import collect_bounded
 
 # How many words back a modifier can act.
@@ -35,9 +35,10 @@ class Modifiers:
         return cls(of_kind("negator"), of_kind("booster"), of_kind("contrast"))
 
 
-def follows(listed: Sequence[str], distance: int) -> Column:
+def follows(listed: tuple[str, ...], distance: int) -> Column:
     """Whether the word ``distance`` places before a token is one of ``listed``."""
-    return F.col(f"_back{distance}").isin(*listed)
+    # ``isin`` is compiled to a comparison per word, which makes the token loop too long for the JIT.
+    return F.array_contains(string_array(listed), F.col(f"_back{distance}"))
 
 
 def token_table(texts: DataFrame, keys: Sequence[str], contrasts: Sequence[str]) -> DataFrame:
@@ -61,11 +62,11 @@ def token_table(texts: DataFrame, keys: Sequence[str], contrasts: Sequence[str])
     return (
         texts.select(
             *keys,
-            words("text").alias("_words"),
             tokens("text").alias("_written"),
             has_lower_case("text").alias("_mixed_case"),
             (F.octet_length("text") - F.octet_length(unexclaimed)).alias("_exclamations"),
         )
+        .withColumn("_words", lower_each("_written"))
         .withColumn("_pivot", F.array_min(F.array(nowhere, *pivots)))
         .select(*per_text, F.posexplode_outer(F.slice(aligned, 1, F.size("_words"))))
         .select(*per_text, (F.col("pos") + 1).alias("_position"), "col.*")

@@ -4,6 +4,13 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+# Settings that can only be made when a session starts.
+STARTUP = {
+    "spark.ui.enabled": "false",
+    # Recording the Python call site of every expression triples the time that planning takes.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 # Results never depend on these settings, so a value that the user has set is left alone.
 TUNING = {
     # Spark's default INT96 times carry no statistics, so time filters could not skip row groups.
@@ -29,5 +36,5 @@ def configure(spark: SparkSession) -> SparkSession:
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Master and resources come from ``settings`` or spark-submit."""
-    builder = SparkSession.builder.appName("threadmood").config("spark.ui.enabled", "false")
-    return configure(builder.config(map=dict(settings or {})).getOrCreate())
+    builder = SparkSession.builder.appName("threadmood")
+    return configure(builder.config(map={**STARTUP, **(settings or {})}).getOrCreate())

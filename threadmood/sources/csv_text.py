@@ -5,8 +5,6 @@ split into records and fields by expressions, so any number of layouts is read i
 every record keeps its place and, if it is unusable, the ``reason``.
 """
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
@@ -14,11 +12,15 @@ from pyspark.sql.types import DataType, StructType
 from threadmood.functions.evaluation import computed_once
 from threadmood.functions.numbers import parse_double, parse_long
 from threadmood.functions.times import parse_time
-from threadmood.schemas import DOUBLE, LONG, POSTS, SCORES, TIMESTAMP
+from threadmood.schemas import DOUBLE, LONG, POSTS, SCORES, STRING, TIMESTAMP, schema_of
 
 # The columns without which a posts file cannot be scored.
 REQUIRED_POST_COLUMNS = ("title", "selftext", "publish_date")
 
+# Where a record stood, its fields, and if it is rejected the reason and its text.
+RECORD_ORIGIN = schema_of(file_id=LONG, community=STRING, record_no=LONG)
+POST_RECORDS = schema_of(RECORD_ORIGIN, POSTS, reason=STRING, raw=STRING)
+
 # A field is quoted, or opens a quote that runs to the end of the file, or is plain. Possessive
 # quantifiers keep matching linear and free of recursion, however long a field is.
 _INSIDE_QUOTES = r'(?:[^"]++|"")*+'
@@ -56,25 +58,17 @@ def _layout(header: Column, schema: StructType) -> list[Column]:
     return [F.size(header).alias("width"), F.array(*indexes).alias("indexes")]
 
 
-def _with_typed_columns(
-    records: DataFrame, schema: StructType, decode: Callable[[Column], Column] = lambda field: field
-) -> DataFrame:
+def _with_typed_columns(records: DataFrame, schema: StructType) -> DataFrame:
     """Add the declared columns, picked from ``fields`` by the file's ``indexes``."""
-    texts = {
-        name: decode(F.get("fields", F.col("indexes")[number]))
-        for number, name in enumerate(schema.names)
-    }
+    texts = {name: F.expr(f"get(fields, indexes[{i}])") for i, name in enumerate(schema.names)}
     typed = {field.name: parse_field(F.col(field.name), field.dataType) for field in schema}
     return records.withColumns(texts).withColumns(typed)
 
 
 def parse_post_files(files: DataFrame) -> DataFrame:
-    """Split posts files into typed records.
+    """Split posts files into ``POST_RECORDS``, numbered from 1 after the header.
 
-    Returns:
-        ``file_id``, ``community``, ``record_no`` (from 1, after the header), the ``POSTS`` columns,
-        and for a rejected record its ``reason`` and ``raw`` text. A file that lacks a required
-        column is rejected whole, as record 0.
+    A file that lacks a required column is rejected whole, as record 0. Works on a stream as well.
     """
     usable = F.size(F.array_except(F.lit(list(REQUIRED_POST_COLUMNS)), "header")) == 0
     records = (
@@ -92,9 +86,11 @@ def parse_post_files(files: DataFrame) -> DataFrame:
             .alias("record_no", "record"),
         )
         .where((F.col("record_no") > 0) | ~F.col("usable"))
-        .withColumn("fields", computed_once(F.when(F.col("usable"), _fields(F.col("record")))))
+        .withColumn("quoted", F.when(F.col("usable"), _fields(F.col("record"))))
+        .withColumn("last_field", F.try_element_at("quoted", F.lit(-1)))
+        .withColumn("fields", computed_once(F.transform("quoted", _unquote)))
     )
-    last_field = F.try_element_at("fields", F.lit(-1))
+    last_field = F.col("last_field")
     reason = (
         F.when(~F.col("usable"), "missing_columns")
         .when(last_field.startswith('"') & ~last_field.rlike(_QUOTED_FIELD), "open_quote")
@@ -102,7 +98,7 @@ def parse_post_files(files: DataFrame) -> DataFrame:
         .when(F.col("publish_date").isNull(), "bad_publish_date")
     )
     return (
-        _with_typed_columns(records, POSTS, _unquote)
+        _with_typed_columns(records, POSTS)
         .withColumn("reason", reason)
         .select(
             "file_id",

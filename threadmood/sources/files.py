@@ -32,7 +32,8 @@ class Location:
     def rename(self, path: str) -> None:
         """Give the file or folder another path, which must be unused."""
         target = self._hadoop_path(path)
-        if self._storage.exists(target) or not self._storage.rename(self._here, target):
+        possible = self.exists() and not self._storage.exists(target)
+        if not (possible and self._storage.rename(self._here, target)):
             raise OSError(f"Could not rename {self.path} to {path}.")
 
     def make_temporary_folder(self) -> None:

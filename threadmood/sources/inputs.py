@@ -2,10 +2,11 @@
 
 import re
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from threadmood.functions.times import parse_time
 from threadmood.operators.ranking import with_rank, with_sequence
 from threadmood.runtime import materialize
 from threadmood.schemas import (
@@ -13,11 +14,18 @@ from threadmood.schemas import (
     HISTORY,
     LISTING_LINES,
     LONG,
+    POST_FILES,
     SCORES,
+    STRING,
     conform,
     schema_of,
 )
-from threadmood.sources.csv_text import parse_field
+from threadmood.sources.csv_text import (
+    POST_RECORDS,
+    REQUIRED_POST_COLUMNS,
+    parse_field,
+    parse_post_files,
+)
 from threadmood.sources.files import Location
 from threadmood.sources.listings import loadable, parse_listing_lines
 from threadmood.sources.outputs import CSV_DIALECT
@@ -26,6 +34,8 @@ from threadmood.sources.stored import StoredTable, is_stored_table
 # A stored history also records which file and record a score came from, where there was one.
 STORED_HISTORY = schema_of(HISTORY, file_id=LONG, record_no=LONG)
 
+MAX_WHOLE_FILE_BYTES = 32 * 1024 * 1024
+
 _SUFFIX = re.compile(r"\.(parquet|csv|json)l?(?:\.(?:gz|bz2|zst))?/?$")
 
 
@@ -56,9 +66,14 @@ def _in_file_order(rows: DataFrame, name: str, after: int = 0) -> DataFrame:
     return materialize(with_sequence(rows.withColumns(place), list(place), name, after).drop(*place))
 
 
+def _csv_reader(spark: SparkSession, multi_line: bool) -> DataFrameReader:
+    """A reader that fails on a file with another header, instead of misplacing its fields."""
+    return spark.read.options(**CSV_DIALECT, multiLine=multi_line, enforceSchema=False)
+
+
 def _scan_csv(spark: SparkSession, path: str, multi_line: bool) -> DataFrame:
-    """The columns of CSV files as text. Files whose headers differ make the scan fail."""
-    return spark.read.options(**CSV_DIALECT, multiLine=multi_line, enforceSchema=False).csv(path)
+    """The columns of CSV files as text, named by their header."""
+    return _csv_reader(spark, multi_line).csv(path)
 
 
 def _typed_by_name(texts: DataFrame, schema: StructType) -> DataFrame:
@@ -83,20 +98,70 @@ def read_csv(
     return _typed_by_name(_scan_csv(spark, path, multi_line), schema)
 
 
+def _loose_files(spark: SparkSession, path: str) -> DataFrame:
+    """CSV files as rows. A file is opened only if its ``content`` is used."""
+    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.csv*").load(path)
+    return files.withColumn("path", F.col("_metadata.file_path"))
+
+
+def _file_ids(files: DataFrame) -> DataFrame:
+    """A ``file_id`` for each ``path``, rising in the order in which the files were written."""
+    order = ["modificationTime", "path"]
+    return with_rank(files.select(order), [], order).select("path", F.col("place").alias("file_id"))
+
+
+def _readable_whole(files: DataFrame) -> bool:
+    """Whether every file is uncompressed and small enough to be held as one value."""
+    unfit = (F.col("length") > MAX_WHOLE_FILE_BYTES) | ~F.col("path").endswith(".csv")
+    return files.where(unfit).isEmpty()
+
+
 def read_csv_files(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """One row per CSV file, with a ``file_id`` and its ``content``.
 
-    ``path`` is a Parquet table of such rows, or names loose files. Those are numbered in the order
-    in which they were written, and have no community.
+    ``path`` is a Parquet table of such rows, or names loose files, which have no community.
     """
     if file_format(spark, path) != "csv":
         return read_parquet(spark, path, schema)
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.csv").load(path)
-    numbers = with_rank(files.select("path", "modificationTime"), [], ["modificationTime", "path"])
-    numbered = files.join(numbers.select("path", "place"), "path").select(
-        F.col("place").alias("file_id"), F.col("modificationTime").alias("written_at"), "content"
+    files = _loose_files(spark, path)
+    if not _readable_whole(files):
+        raise ValueError(f"{path} holds a compressed or very large file; read it with read_csv.")
+    return conform(files.join(_file_ids(files), "path"), schema)
+
+
+def _stream_post_records(spark: SparkSession, path: str) -> DataFrame:
+    """What ``parse_post_files`` gives, through Spark's CSV reader; ``record_no`` has gaps."""
+    header = _scan_csv(spark, path, multi_line=True).schema
+    absent = [name for name in REQUIRED_POST_COLUMNS if name not in header.names]
+    if absent:
+        raise ValueError(f"{path} is not a posts CSV: it lacks {', '.join(absent)}.")
+    # Spark notices a wrong number of fields only if it parses all of them.
+    reader = _csv_reader(spark, multi_line=True).options(
+        columnNameOfCorruptRecord="misfit", columnPruning=False
+    )
+    records = (
+        reader.schema(schema_of(header, misfit=STRING))
+        .csv(path)
+        .select("*", F.col("_metadata.file_path").alias("path"))
+        .withColumn("record_no", F.monotonically_increasing_id() + 1)
+        .join(_file_ids(_loose_files(spark, path)), "path")
+    )
+    reason = F.when(F.col("misfit").isNotNull(), "field_count").when(
+        parse_time(F.col("publish_date")).isNull(), "bad_publish_date"
     )
-    return conform(numbered, schema)
+    raw = F.when(reason.isNotNull(), F.to_csv(F.struct(*header.names), {"escape": '"'}))
+    return _typed_by_name(records.withColumns({"reason": reason, "raw": raw}), POST_RECORDS)
+
+
+def read_post_records(spark: SparkSession, path: str) -> DataFrame:
+    """The ``POST_RECORDS`` of posts CSV files, given as a table of files or as loose ones.
+
+    Each file may have its own layout. If one is compressed or very large, the files are streamed
+    instead of being held whole, and must then share a header.
+    """
+    if file_format(spark, path) == "csv" and not _readable_whole(_loose_files(spark, path)):
+        return _stream_post_records(spark, path)
+    return parse_post_files(read_csv_files(spark, path, POST_FILES))
 
 
 def read_listing_lines(spark: SparkSession, path: str, after: int = 0) -> DataFrame:

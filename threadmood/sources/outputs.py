@@ -8,10 +8,12 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from threadmood.functions.times import TIME_FORMAT
 from threadmood.sources.files import Location
 
-# Standard CSV. By default Spark would escape quotes with a backslash and trim the fields it writes.
+# Standard CSV. By default Spark would escape quotes with a backslash, take a NUL next to a quote
+# for an escape, and trim the fields that it writes.
 CSV_DIALECT = {
     "header": True,
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
     "timestampFormat": TIME_FORMAT,
@@ -28,6 +30,18 @@ def _overwriter(rows: DataFrame, path: str, partition_by: Sequence[str]) -> Data
     return writer.partitionBy(*partition_by)
 
 
+def grouped_for_writing(rows: DataFrame, partition: str, *within: str) -> DataFrame:
+    """Arrange rows so that a partitioned write makes few files and still uses every task.
+
+    Ranges over the partition column and then ``within`` keep a small partition in one file and
+    split a large one. The rows are sampled first, so they should be cached or stored.
+    """
+    spark = rows.sparkSession
+    shuffle_tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    tasks = max(shuffle_tasks, spark.sparkContext.defaultParallelism)
+    return rows.repartitionByRange(tasks, partition, *within)
+
+
 def write_csv(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Overwrite a folder of CSV files with headers. Sorted rows stay sorted across the files."""
     _overwriter(rows, path, partition_by).options(**CSV_DIALECT, lineSep="\n").csv(path)

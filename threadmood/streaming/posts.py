@@ -24,13 +24,17 @@ from threadmood.schemas import (
     schema_of,
 )
 from threadmood.scoring.scorer import Scorer
-from threadmood.sources.csv_text import REQUIRED_POST_COLUMNS, accepted, parse_post_files, rejected
+from threadmood.sources.csv_text import (
+    RECORD_ORIGIN,
+    REQUIRED_POST_COLUMNS,
+    accepted,
+    parse_post_files,
+    rejected,
+)
 from threadmood.sources.listings import QUARANTINED_LINES, loadable, parse_listing_lines, unloadable
 from threadmood.streaming.incremental import FirstArrivals, added_to_stored
 from threadmood.streaming.job import LiveJob
 
-_RECORD_ORIGIN = schema_of(file_id=LONG, community=STRING, record_no=LONG)
-
 
 class LiveCollector(LiveJob):
     """Turns a stream of JSON dump lines into a table of current posts in the posts layout.
@@ -91,16 +95,16 @@ class LiveAnalysis(LiveJob):
 
     def __init__(self, spark: SparkSession, folder: str, scorer: Scorer):
         super().__init__(spark, folder)
-        self.history = self._table("history", schema_of(_RECORD_ORIGIN, SCORES, id=STRING))
+        self.history = self._table("history", schema_of(RECORD_ORIGIN, SCORES, id=STRING))
         self.buckets = self._table("buckets", COMMUNITY_BUCKETS, key=["community", "bucket"])
-        rejects = schema_of(_RECORD_ORIGIN, reason=STRING, raw=STRING)
+        rejects = schema_of(RECORD_ORIGIN, reason=STRING, raw=STRING)
         self.quarantine = self._table("quarantine", rejects)
         self._scorer = scorer
 
     def plan(self, files: DataFrame) -> DataFrame:
         usable = F.col("reason").isNull()
         records = parse_post_files(files).where(~usable | has_text())
-        needed = [*_RECORD_ORIGIN.names, "id", *REQUIRED_POST_COLUMNS, "reason", "raw"]
+        needed = [*RECORD_ORIGIN.names, "id", *REQUIRED_POST_COLUMNS, "reason", "raw"]
         return self._first.mark(records.select(*needed), eligible=usable)
 
     def absorb(self, rows: DataFrame, label: str) -> None:
