@@ -1,7 +1,7 @@
 """Building small tables from rows written by hand."""
 
 from collections.abc import Iterable, Mapping
-from datetime import datetime, timezone
+from datetime import UTC, datetime
 from pathlib import Path
 
 import pyarrow as pa
@@ -19,7 +19,7 @@ at = datetime.fromisoformat
 
 def epoch(moment: str) -> float:
     """The epoch seconds of a UTC time."""
-    return at(moment).replace(tzinfo=timezone.utc).timestamp()
+    return at(moment).replace(tzinfo=UTC).timestamp()
 
 
 def frame(spark: SparkSession, schema: StructType, rows: Rows) -> DataFrame:

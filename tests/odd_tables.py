@@ -7,7 +7,7 @@ order disagrees with its run times, and the files hold deliberately damaged reco
 import csv
 import io
 import json
-from datetime import datetime, timedelta, timezone
+from datetime import UTC, datetime, timedelta
 from math import inf, nan
 from pathlib import Path
 from random import Random
@@ -41,9 +41,9 @@ MODIFIERS = {
 WEIGHTS = {"good": 0.75, "great": 1.5, "bad": -1.0, "awful": -2.0, "bug": -0.25, "café": 0.125}
 
 _WORDS = [*LEXICON, *MODIFIERS, "GOOD", "BAD", "ΟΔΟΣ", "İyi", "Release", "release", "bugs", "don’t"]
-_WORDS += ["'", "the", "kiln", "café", "x1y"]
-_GAPS = [" ", " ", " ", "! ", ", ", "\n", "\r\n", "\t", '"', "\\", " ", "🙂", ".\r"]
-_WHOLE_TEXTS = [None, "", " ", "　\n", "NA", "null", "!!!", "#1", '""', " good "]
+_WORDS += ["'", "the", "kiln", "cafe\u0301", "x1y"]
+_GAPS = [" ", " ", " ", "! ", ", ", "\n", "\r\n", "\t", '"', "\\", "\u00a0", "🙂", ".\r"]
+_WHOLE_TEXTS = [None, "", " ", "\u3000\n", "NA", "null", "!!!", "#1", '""', " good "]
 _COMMUNITIES = ["python"] * 4 + ["technology"] * 2 + ["Python", "", "a/b=c", "ñandú", None]
 _DAYS = ["2024-01-01", "2024-01-31", "2024-02-01", "2024-03-01", "2024-03-10", "2024-03-15"]
 _DAYS += ["2024-03-25", "2024-03-31", "2024-04-01"]
@@ -65,11 +65,12 @@ def _time(random: Random) -> datetime:
 
 
 def _post_id(random: Random) -> str | None:
-    return random.choices(["hot", None, "", "007", f"p{random.randrange(200)}"], [6, 1, 1, 1, 31])[0]
+    ids = ["hot", None, "", "007", f"p{random.randrange(200)}"]
+    return random.choices(ids, weights=[6, 1, 1, 1, 31])[0]
 
 
 def _listing(random: Random) -> dict:
-    created = _time(random).replace(tzinfo=timezone.utc).timestamp()
+    created = _time(random).replace(tzinfo=UTC).timestamp()
     return {
         "id": _post_id(random),
         "title": odd_text(random),
@@ -129,7 +130,8 @@ def _posts_csv(random: Random) -> str:
     writer = csv.writer(content, lineterminator=random.choice(["\n", "\r\n"]))
     writer.writerow(header)
     for _ in range(random.randrange(12)):
-        published = random.choice([str(_time(random))] * 8 + ["2024-02-30 10:00:00", "2024-1-1", ""])
+        unreadable = ["2024-02-30 10:00:00", "2024-1-1", ""]
+        published = random.choice([str(_time(random))] * 8 + unreadable)
         post = _listing(random) | {"publish_date": published, "score": random.choice([3, "hidden"])}
         fields = [post.get(name) for name in header]
         writer.writerow(random.choices([fields, fields[:4], [*fields, "x"], []], [12, 1, 1, 1])[0])
@@ -140,7 +142,7 @@ def _scores_csv(random: Random) -> str:
     header = random.sample(SCORES.names, random.choice([7, 8, 8]))
     lines = [",".join(header)]
     for _ in range(random.randrange(15)):
-        row = {name: random.choice(["", "nan", "inf", "x", "1e-3", "-0.5", "1"]) for name in METRICS}
+        row = {m: random.choice(["", "nan", "inf", "x", "1e-3", "-0.5", "1"]) for m in METRICS}
         row["timestamp"] = random.choice([str(_time(random))] * 6 + ["", "2024-13-01 00:00:00"])
         line = ",".join(row[name] for name in header)
         lines.append(random.choice([line] * 6 + ["", lines[0], lines[-1], "0.5,0.5"]))
@@ -165,10 +167,15 @@ def _tables(random: Random) -> dict[str, list[dict]]:
         "submissions": _submissions(random),
         "score_history": _history(random),
         "listing_lines": [
-            {"line_id": n, "file_name": "dump.jsonl", "payload": _payload(random)} for n in range(150)
+            {"line_id": n, "file_name": "dump.jsonl", "payload": _payload(random)}
+            for n in range(150)
         ],
         "post_files": [
-            {"file_id": 99 - n, "community": community(), "content": _posts_csv(random) if n else ""}
+            {
+                "file_id": 99 - n,
+                "community": community(),
+                "content": _posts_csv(random) if n else "",
+            }
             for n in range(30)
         ],
         "score_files": [

@@ -69,7 +69,8 @@ def _valence(text: str, written: list[str]) -> tuple[float, ...]:
     total = sum(valences)
     total += emphasis * total.compare(0)
     up, down = sum(v + 1 for v in valences if v > 0), sum(1 - v for v in valences if v < 0)
-    masses = up + emphasis * (up > down), down + emphasis * (down > up), len(written) - len(valences)
+    others = len(written) - len(valences)
+    masses = up + emphasis * (up > down), down + emphasis * (down > up), others
     shares = [_to_places(mass / sum(masses), "0.001") for mass in masses]
     return *shares, _to_places(total / (total * total + 15).sqrt(), "0.0001")
 

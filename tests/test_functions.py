@@ -29,14 +29,14 @@ def test_white_space_is_what_python_strips():
 
 
 def test_combining_changes_only_line_feeds_and_the_ends(check):
-    cases = [("b\nc ", "a b c"), (" ", "a"), (None, "a"), ("b\t \r\nc\x1f", "a b\t \r c")]
+    cases = [("b\nc\u00a0", "a b c"), (" ", "a"), (None, "a"), ("b\t \r\nc\x1f", "a b\t \r c")]
     check(lambda body: text.combine_text(F.lit("\ta"), body), STRING, cases)
 
 
 def test_words_are_runs_of_letters_and_straight_apostrophes(check):
     cases = [
         ("Don't STOP, don’t!", ["don't", "stop", "don", "t"]),
-        ("CAFÉ café x1y_z", ["café", "cafe", "x", "y", "z"]),
+        ("CAFÉ cafe\u0301 x1y_z", ["café", "cafe", "x", "y", "z"]),
         ("İyi ΟΔΟΣ.Α", ["İyi".lower(), "οδος", "α"]),
         ("?! 🙂", []),
         (None, []),

@@ -150,11 +150,12 @@ def test_a_failed_cleaning_leaves_the_history_intact(spark, request, monkeypatch
 
 def test_a_scores_csv_is_cleaned_in_place_and_its_earlier_version_kept(spark, tmp_path):
     path = tmp_path / "scores.csv"
-    content = "timestamp,flair\n2024-01-02 00:00:00,nan\n2024-01-01 00:00:00,1\n2024-01-02 00:00:00,1"
+    lines = ["2024-01-02 00:00:00,nan", "2024-01-01 00:00:00,1", "2024-01-02 00:00:00,1"]
+    content = "\n".join(["timestamp,flair", *lines])
     path.write_text(content)
     analysis.clean_history(spark, str(path))
     assert [row["flair"] for row in csv_rows(path)] == ["1.0", ""]
-    assert [earlier.read_text() for earlier in tmp_path.glob("scores.csv.earlier-*")] == [content]
+    assert [earlier.read_text() for earlier in tmp_path.glob("scores.csv.versions/*")] == [content]
 
 
 def test_a_stopped_backfill_finishes_without_scoring_again(spark, archive, scorer, tmp_path):
@@ -169,10 +170,10 @@ def test_a_stopped_backfill_finishes_without_scoring_again(spark, archive, score
     assert_same_rows(read_csv(spark, locations[2], BUCKETS), bucketize(restarted.history.read()))
 
 
-def test_a_replayed_batch_of_fetches_writes_no_rows(spark, archive, tmp_path):
+def test_a_replayed_batch_of_fetches_writes_nothing(spark, archive, tmp_path):
     for _ in range(2):
         table = merge.merge_posts(spark, read_archive(spark, archive), str(tmp_path / "posts"))
-    assert table.count() == 5 and last_write(tmp_path / "posts") == []
+    assert table.count() == 5 and len(list((tmp_path / "posts").iterdir())) == 1
 
 
 def test_a_replayed_batch_of_scores_writes_no_rows(spark, history, tmp_path):

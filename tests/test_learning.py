@@ -39,7 +39,8 @@ def test_the_trained_classifier_ranks_held_out_posts(spark, sample_dir, tmp_path
     )
     auc = (np.sign(positive[:, None] - negative).mean() + 1) / 2
     assert auc > 0.8
-    assert column_of(spark.read.parquet(str(tmp_path / "evaluation")), "auc") == [pytest.approx(auc)]
+    reported = spark.read.parquet(str(tmp_path / "evaluation"))
+    assert column_of(reported, "auc") == [pytest.approx(auc)]
 
 
 def test_the_labels_of_scored_posts_are_never_learned_from(spark, odd_dir, tmp_path):
@@ -54,7 +55,8 @@ def test_tuning_chooses_word_pairs_where_only_order_tells(spark, tmp_path):
     phrases = {"POSITIVE": "good not bad", "NEGATIVE": "bad not good"}
     labels = [{"id": str(n), "label": list(phrases)[n % 2]} for n in range(60)]
     rows = [{"id": row["id"], "text": f"{phrases[row['label']]} {row['id']}"} for row in labels]
-    texts, path = frame(spark, TEXTS, [*rows, {"id": "wordless", "text": "?"}]), str(tmp_path / "best")
+    texts = frame(spark, TEXTS, [*rows, {"id": "wordless", "text": "?"}])
+    path = str(tmp_path / "best")
     candidates = classifier.tune(texts, frame(spark, POST_LABELS, labels), path, [0.1], folds=2)
     assert_same_rows(
         candidates.select("features", "auc", "chosen"),
@@ -83,7 +85,8 @@ def test_the_ensemble_is_the_minimum_that_newtons_method_finds(spark, request, t
         weights -= np.linalg.solve(curvature, x.T @ (p - y) / len(y) + ridge @ weights)
 
     data = Dataset(spark, folder)
-    fitted = fit_ensemble(data.first_scores("id"), data.table("post_labels"), "2024-03-01", str(tmp_path))
+    scores, labels = data.first_scores("id"), data.table("post_labels")
+    fitted = fit_ensemble(scores, labels, "2024-03-01", str(tmp_path))
     assert {post: rest for post, *rest in rows_of(fitted)} == {
         post[0]: [pytest.approx(1 / (1 + np.exp(-weights @ post[3:])), abs=1e-7), post[1]]
         for post in posts
@@ -149,7 +152,8 @@ def test_the_forecast_ignores_the_future_and_damps_a_surge(spark):
     expected = forecast(past)
     assert_same_rows(forecast(past + future), expected)
     for bucket, volume, mood in expected:
-        assert (0.99 < volume < 2 if bucket.hour == 12 else volume == 0) and mood == pytest.approx(0.8)
+        assert 0.99 < volume < 2 if bucket.hour == 12 else volume == 0
+        assert mood == pytest.approx(0.8)
 
 
 def test_topics_separate_posts_with_unrelated_words(spark):
@@ -167,7 +171,9 @@ def test_topics_separate_posts_with_unrelated_words(spark):
 
 def test_every_post_counts_in_one_topic(spark, odd_dir):
     weekly = learning.topic_sentiment(spark, odd_dir).groupBy("week").sum("posts", "share")
-    statement = f"SELECT date_trunc('week', timestamp)::DATE, count(*), 1e0 FROM {sql.POSTS} GROUP BY 1"
+    statement = f"""
+        SELECT date_trunc('week', timestamp)::DATE, count(*), 1::DOUBLE
+        FROM {sql.POSTS} GROUP BY 1"""
     assert_same_rows(weekly, run_sql(odd_dir, statement))
 
 

@@ -16,7 +16,8 @@ NUMBERS = schema_of(group=STRING, value=LONG, weight=LONG)
 
 
 def test_the_limit_applies_before_the_range(spark):
-    archive = frame(spark, ARCHIVE, [fetch(day, f"d{day}", f"2024-01-0{day}") for day in range(1, 6)])
+    rows = [fetch(day, f"d{day}", f"2024-01-0{day}") for day in range(1, 6)]
+    archive = frame(spark, ARCHIVE, rows)
 
     def kept(limit):
         selected = posts.select_posts(archive, start="2024-01-01", end="2024-01-03", limit=limit)
@@ -43,7 +44,8 @@ def test_a_post_is_selected_by_its_latest_usable_fetch(spark):
         fetch(8, "refetch_broken", community="cycling", created_utc=nan),
         fetch(9, None),
     ]
-    selected = posts.select_posts(frame(spark, ARCHIVE, rows), community="pottery", query="GOOD day")
+    archive = frame(spark, ARCHIVE, rows)
+    selected = posts.select_posts(archive, community="pottery", query="GOOD day")
     assert sorted(column_of(selected, "id")) == ["moved_in", "refetch_broken"]
 
 
@@ -100,7 +102,8 @@ def skewed_numbers(setting):
     """Rows with ties, most in one group, which is cut into several slices."""
     setting("spark.sql.adaptive.coalescePartitions.enabled", "false")
     random = Random(1)
-    return [(random.choice("hhhhab"), random.randrange(60), random.randrange(5)) for _ in range(400)]
+    groups = random.choices(["hot", "a", "b"], weights=[4, 1, 1], k=400)
+    return [(group, random.randrange(60), random.randrange(5)) for group in groups]
 
 
 def test_ranks_across_slices_equal_counting(spark, skewed_numbers):

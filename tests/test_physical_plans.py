@@ -74,10 +74,11 @@ def test_joining_posts_to_scores_reuses_their_partitioning(data, plan_of):
 
 
 def test_community_and_range_reach_the_scan_that_reads_text(data, plan_of):
-    selected = select_posts(data.table("submissions"), community="python", start="2024-03-25", limit=5)
-    plan = plan_of(selected)
+    archive = data.table("submissions")
+    plan = plan_of(select_posts(archive, community="python", start="2024-03-25", limit=5))
     (wide_scan,) = [line for line in plan.splitlines() if "FileScan" in line and "selftext" in line]
-    assert "EqualTo(community,python)" in wide_scan and "GreaterThanOrEqual(created_utc" in wide_scan
+    assert "EqualTo(community,python)" in wide_scan
+    assert "GreaterThanOrEqual(created_utc" in wide_scan
     assert "TakeOrderedAndProject" in plan
 
 
@@ -89,7 +90,8 @@ def test_one_community_is_pruned_by_folder_and_by_row_group(spark, data, plan_of
 
 
 def test_a_dump_line_is_parsed_once(data, plan_of):
-    assert plan_of(loadable(parse_listing_lines(data.table("listing_lines")))).count("from_json") == 1
+    loaded = loadable(parse_listing_lines(data.table("listing_lines")))
+    assert plan_of(loaded).count("from_json") == 1
 
 
 def test_the_hot_loops_are_short_enough_to_be_compiled(data, plan_of):

@@ -46,7 +46,8 @@ def _summing_network() -> bytes:
         return _message((1, name), (2, _message((1, _message((1, element_type))))))
 
     weights = np.array(list(LOGITS.values()), np.float32).tobytes()
-    axes, keepdims = _message((1, "axes"), (8, 1), (20, 7)), _message((1, "keepdims"), (3, 0), (20, 2))
+    axes = _message((1, "axes"), (8, 1), (20, 7))
+    keepdims = _message((1, "keepdims"), (3, 0), (20, 2))
     graph = _message(
         (1, _message((1, "table"), (1, "input_ids"), (2, "each"), (4, "Gather"))),
         (1, _message((1, "each"), (2, "logits"), (4, "ReduceSum"), (5, axes), (5, keepdims))),

@@ -38,13 +38,16 @@ def test_in_a_short_history_both_extremes_hold_the_same_rows(spark):
 
 
 def test_a_constant_score_has_no_correlation(spark):
-    rows = [score(n, "2024-01-01", 0.1, tb_polarity=n / 99, vader_compound=-n / 99) for n in range(99)]
+    rows = [score(n, None, 0.1, tb_polarity=n / 99, vader_compound=-n / 99) for n in range(99)]
     found = panels.model_correlation(frame(spark, HISTORY, rows).repartition(7))
     assert column_of(found, "r") == [None, None, pytest.approx(-1)]
 
 
 def test_spikes_need_a_baseline_that_varies(spark):
-    rows = [score(n, "2024-01-15", -1.0, community=name) for n, name in enumerate(["flat", "varied"])]
+    rows = [
+        score(1, "2024-01-15", -1.0, community="flat"),
+        score(2, "2024-01-15", -1.0, community="varied"),
+    ]
     for day in range(1, 11):
         rows.append(score(10 + day, f"2024-01-{day:02d}", 0.1, community="flat"))
         rows.append(score(30 + day, f"2024-01-{day:02d}", 0.1 + day * 1e-9, community="varied"))
@@ -95,8 +98,9 @@ def test_distinct_counts_are_within_three_percent(spark, request, tables):
         FROM (SELECT *, date_trunc('week', epoch_ms(1000 * created_utc::BIGINT))::DATE AS week
               FROM submissions WHERE community IS NOT NULL AND isfinite(created_utc))
         GROUP BY ROLLUP (community, week)"""
-    exact = {row[:2]: pytest.approx(row[2:], rel=0.03) for row in rows_of(run_sql(folder, statement))}
-    assert {row[1:3]: row[3:] for row in rows_of(approx_distinct_authors(spark, folder))} == exact
+    exact = rows_of(run_sql(folder, statement))
+    estimates = {row[1:3]: row[3:] for row in rows_of(approx_distinct_authors(spark, folder))}
+    assert estimates == {row[:2]: pytest.approx(row[2:], rel=0.03) for row in exact}
 
 
 @any_tables
@@ -114,7 +118,8 @@ def test_the_sample_is_even_over_time_and_weighted_back_to_the_whole(spark, requ
         assert len(set(sample)) == len(sample) == min(500, len(rows))
         assert sum(row[6] for row in sample) == pytest.approx(len(rows))
         share_before = {row: place / len(rows) for place, row in enumerate(rows)}
-        assert all(abs(share_before[row[:6]] - n / len(sample)) < 0.1 for n, row in enumerate(sample))
+        for place, row in enumerate(sample):
+            assert share_before[row[:6]] == pytest.approx(place / len(sample), abs=0.1)
 
 
 def test_the_sample_does_not_depend_on_row_order(spark, sample_dir):

@@ -81,7 +81,7 @@ def test_the_end_of_a_very_long_text_counts(spark, scorer):
     ("table", "lost"),
     [("word_weights", ["classifier"]), ("modifiers", ["polarity", "valence"])],
 )
-def test_a_model_that_fails_to_load_nulls_only_its_own_columns(spark, odd_dir, tmp_path, table, lost):
+def test_a_broken_model_nulls_only_its_own_columns(spark, odd_dir, tmp_path, table, lost):
     folder = shutil.copytree(odd_dir, tmp_path / "lists")
     # A deliberately corrupted file, made up for the test.
     (folder / f"{table}.parquet").write_text("not Parquet")

@@ -20,7 +20,7 @@ from threadmood.sources.outputs import swap_in, write_csv, write_parquet
 NOON = "2024-01-01 12:00:00"
 HEADER = "title,selftext,publish_date\n"
 
-_FIELD = st.lists(st.sampled_from([*'",\\\n\r\t #é🙂\0 ', "NA", "null", '""']), max_size=5)
+_FIELD = st.lists(st.sampled_from([*'",\\\n\r\t #é🙂\0\u2028', "NA", "null", '""']), max_size=5)
 _RECORDS = st.lists(st.tuples(*[_FIELD.map("".join)] * 2), min_size=150, max_size=200)
 
 

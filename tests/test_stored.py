@@ -18,7 +18,10 @@ PAIRS = schema_of(name=STRING, value=LONG)
 
 @pytest.fixture
 def pairs(spark):
-    return lambda **values: frame(spark, PAIRS, [{"name": k, "value": v} for k, v in values.items()])
+    def build(**values):
+        return frame(spark, PAIRS, [{"name": name, "value": values[name]} for name in values])
+
+    return build
 
 
 @pytest.fixture

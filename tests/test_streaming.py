@@ -51,14 +51,18 @@ def test_a_batch_repeated_after_a_crash_counts_once_and_is_remembered(deliver, c
         deliver("buckets", HISTORY, [score(2, "2024-01-01 10:30", 0.0)])
     late = [score(3, "2024-01-01 10:30", -1.0), score(4, "2024-01-01 08:00", -0.5)]
     series = deliver("buckets", HISTORY, late).orderBy("bucket")
-    assert rows_of(series.select("flair_mean", "flair_count")) == [(-0.5, 1), (0, 0), (0.5, 2), (0, 0)]
+    assert column_of(series, "flair_mean") == [-0.5, 0, 0.5, 0]
+    assert column_of(series, "flair_count") == [1, 0, 2, 0]
 
 
 def test_a_crash_between_two_tables_loses_nothing(spark, scorer, tmp_path, deliver, crash_after):
     content = "title,selftext,publish_date\ngood,day,2024-01-01 10:00:00\ncut short\n"
     with crash_after("append"):
         deliver("analysis", POST_FILES, [{"file_id": 1, "community": "a", "content": content}])
-    repeats = [{"file_id": n, "community": name, "content": content} for n, name in [(2, "a"), (3, "b")]]
+    repeats = [
+        {"file_id": 2, "community": "a", "content": content},
+        {"file_id": 3, "community": "b", "content": content},
+    ]
     series = deliver("analysis", POST_FILES, repeats)
     assert_same_rows(series.select("community", "flair_count"), [("a", 1), ("b", 1)])
     job = LiveAnalysis(spark, str(tmp_path / "job"), scorer)
@@ -71,15 +75,18 @@ def test_a_late_post_joins_two_bursts(deliver):
     first = [score(seq, f"2024-01-01 {time}", -1.0) for seq, time in enumerate(times)]
     assert column_of(deliver("bursts", HISTORY, first), "posts") == [2, 2]
     bursts = deliver("bursts", HISTORY, [score(9, "2024-01-01 11:00", -0.9)])
-    assert_same_rows(bursts, [("pottery", at("2024-01-01 10:00"), at("2024-01-01 12:00"), 5, -0.98)])
+    joined = ("pottery", at("2024-01-01 10:00"), at("2024-01-01 12:00"), 5, -0.98)
+    assert_same_rows(bursts, [joined])
 
 
 def test_the_latest_dump_line_wins_in_any_order_of_arrival(spark, tmp_path, deliver):
     def line(number, title):
-        return {"line_id": number, "payload": f'{{"id": "a", "created_utc": 1, "title": "{title}"}}'}
+        payload = f'{{"id": "a", "created_utc": 1, "title": "{title}"}}'
+        return {"line_id": number, "payload": payload}
 
     deliver("collect", LISTING_LINES, [line(5, "edited"), {"line_id": 6, "payload": "{"}])
-    assert column_of(deliver("collect", LISTING_LINES, [line(1, "original")]), "title") == ["edited"]
+    posts = deliver("collect", LISTING_LINES, [line(1, "original")])
+    assert column_of(posts, "title") == ["edited"]
     quarantine = LiveCollector(spark, str(tmp_path / "job")).quarantine.read()
     assert rows_of(quarantine.select("line_id", "status")) == [(6, "malformed")]
 

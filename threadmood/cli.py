@@ -20,7 +20,9 @@ from threadmood.sources.outputs import write_parquet
 from threadmood.streaming.watch import LIVE_JOBS, watch
 
 
-def run_query(spark: SparkSession, name: str, data_dir: str, output_path: str | None = None) -> None:
+def run_query(
+    spark: SparkSession, name: str, data_dir: str, output_path: str | None = None
+) -> None:
     """Run a named query over a folder of tables, and show its first rows or store it as Parquet."""
     result = named_queries()[name].run(spark, data_dir)
     if output_path is None:

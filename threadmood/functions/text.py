@@ -65,4 +65,18 @@ def words(text: Column | str) -> Column:
 
 def contains_all(found: Column | str, wanted: Column | str) -> Column:
     """Whether the array ``found`` holds every element of ``wanted``; true if none is wanted."""
-    return F.size(F.array_except(wanted, found)) == 0
+    return F.forall(wanted, lambda element: F.array_contains(found, element))
+
+
+def _folded(text: Column) -> Column:
+    """Lower case without the final sigma, the one letter whose case depends on its neighbours."""
+    return F.replace(F.lower(text), F.lit("ς"), F.lit("σ"))
+
+
+def mentions_all(text: Column, wanted: Column) -> Column:
+    """Whether each of the lower-case ``wanted`` is a word of the text.
+
+    Most texts fail a plain substring test, and are never split into words.
+    """
+    possible = F.forall(wanted, lambda word: _folded(text).contains(_folded(word)))
+    return possible & contains_all(words(text), wanted)

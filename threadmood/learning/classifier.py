@@ -59,7 +59,7 @@ def _stages(regularization: float) -> tuple[CountVectorizer, LogisticRegression]
 def _examples(texts: DataFrame, labels: DataFrame) -> DataFrame:
     """The ``text`` and numeric ``label`` of each labelled post, stored for the many passes."""
     label = F.col("positive").cast("double").alias("label")
-    return materialize(with_verdict(texts, labels).select("text", label))
+    return materialize(with_verdict(texts, labels).select("text", label).hint("rebalance"))
 
 
 def _signed(probability: Column) -> Column:

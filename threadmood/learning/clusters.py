@@ -56,7 +56,7 @@ def _fit_centres(points: DataFrame, tolerance: float, max_passes: int) -> list[P
     for _ in range(max_passes):
         groups = _groups(points, centres)
         moved = [group.mean for group in groups]
-        # Centres that are missing or have lost their points restart at the rim of the widest groups.
+        # A centre that is missing or has lost its points restarts at the rim of a wide group.
         rims = [group.outermost for group in sorted(groups, reverse=True)]
         moved += [point for point in rims if point not in moved][: len(EMOTIONS) - len(moved)]
         same_groups = len(groups) == len(moved) == len(centres)
@@ -66,7 +66,9 @@ def _fit_centres(points: DataFrame, tolerance: float, max_passes: int) -> list[P
     return centres
 
 
-def cluster_profiles(scores: DataFrame, tolerance: float = 0.01, max_passes: int = 100) -> DataFrame:
+def cluster_profiles(
+    scores: DataFrame, tolerance: float = 0.01, max_passes: int = 100
+) -> DataFrame:
     """Learn five centres over the headline scores, and assign each post that has all three.
 
     There are fewer centres only if there are fewer distinct points. They are numbered by

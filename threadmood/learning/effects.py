@@ -53,6 +53,7 @@ def community_and_author_effects(
         )
 
     def listed(effects: DataFrame, kind: str) -> DataFrame:
-        return effects.select(F.lit(kind).alias("kind"), F.col(kind).alias("name"), "posts", "effect")
+        who = [F.lit(kind).alias("kind"), F.col(kind).alias("name")]
+        return effects.select(*who, "posts", "effect")
 
     return listed(communities, "community").union(listed(authors, "author"))

@@ -20,7 +20,7 @@ def _feature(metric: str) -> Column:
 
 
 def ensemble_probability(weights: dict[str, float]) -> Column:
-    """The chance that a post is positive, under an ``intercept`` and a weight per headline score."""
+    """The chance that a post is positive, given an ``intercept`` and each score's weight."""
     margin = weights["intercept"] + sum(weights[m] * _feature(m) for m in HEADLINE_METRICS)
     return 1 / (1 + F.exp(-margin))
 
@@ -51,8 +51,10 @@ def fit_ensemble(
     p_positive = F.lit(None).cast("double")
     if has_both_classes(examples):
         # MLlib halves its L2 term.
-        model = LogisticRegression(regParam=2 * penalty, standardization=False, tol=1e-10).fit(examples)
-        weights = dict(zip(HEADLINE_METRICS, map(float, model.coefficients)), intercept=model.intercept)
+        regression = LogisticRegression(regParam=2 * penalty, standardization=False, tol=1e-10)
+        model = regression.fit(examples)
+        weights = dict(zip(HEADLINE_METRICS, map(float, model.coefficients)))
+        weights["intercept"] = model.intercept
         row = [F.lit(weight).alias(name) for name, weight in weights.items()]
         write_parquet(scores.sparkSession.range(0, 1, numPartitions=1).select(row), weights_path)
         p_positive = ensemble_probability(weights)

@@ -33,38 +33,52 @@ def _slot() -> dict[str, Column]:
     return {"weekday": F.weekday(utc_day("bucket")), "hour": utc_hour("bucket")}
 
 
-def _weekly_profile(past: DataFrame, cutoff: Moment) -> DataFrame:
-    """Expected volume and mood for each weekday and hour, from a gap-free hourly series.
+def _weighted_slots(past: DataFrame, cutoff: Moment) -> DataFrame:
+    """Fold a gap-free hourly series onto one week, favouring recent hours and damping surges.
 
-    Volume is an hour-of-day level times a weekday factor. Those 31 numbers are far less noisy
-    than 168 separate means.
+    Returns:
+        Per weekday and hour the mean ``volume``, the weight of the ``rated`` posts, and the
+        weighted sum of their scores as ``mood``.
     """
-    of_hour, of_weekday = Window.partitionBy("hour"), Window.partitionBy("weekday")
-    weight = F.pow(F.lit(0.5), seconds_between("bucket", instant(cutoff)) / HALF_LIFE.total_seconds())
-    ceiling = SURGE_FACTOR * F.percentile_approx("posts", 0.9).over(of_hour) + 1
-    rated = F.col("weight") * F.least("rated", "volume")
-    slots = (
+    half_lives = seconds_between("bucket", instant(cutoff)) / HALF_LIFE.total_seconds()
+    usual_high = F.percentile_approx("posts", 0.9).over(Window.partitionBy("hour"))
+    weight = F.pow(F.lit(0.5), half_lives)
+    rated = weight * F.least("rated", "volume")
+    mood = F.coalesce(clamp(F.col("flair_mean"), -1.0, 1.0), F.lit(0.0))
+    return (
         past.withColumns(_slot())
-        .withColumns({"weight": weight, "volume": F.least("posts", ceiling)})
+        .withColumn("volume", F.least("posts", SURGE_FACTOR * usual_high + 1))
         .groupBy("weekday", "hour")
         .agg(
-            F.try_divide(F.sum(F.col("weight") * F.col("volume")), F.sum("weight")).alias("volume"),
+            F.try_divide(F.sum(weight * F.col("volume")), F.sum(weight)).alias("volume"),
             F.sum(rated).alias("rated"),
-            F.coalesce(F.sum(rated * clamp(F.col("flair_mean"), -1.0, 1.0)), F.lit(0.0)).alias("mood"),
+            F.sum(rated * mood).alias("mood"),
         )
-        .withColumns({f"hour_{c}": F.avg(c).over(of_hour) for c in ("volume", "rated", "mood")})
     )
 
-    def day_total(column: str) -> Column:
-        return F.sum(column).over(of_weekday)
 
-    weekday_factor = F.try_divide(day_total("volume"), day_total("hour_volume"))
-    overall_mood = F.try_divide(day_total("hour_mood"), day_total("hour_rated"))
-    mood = (day_total("mood") + MOOD_SHRINKAGE * overall_mood) / (day_total("rated") + MOOD_SHRINKAGE)
+def _weekly_profile(past: DataFrame, cutoff: Moment) -> DataFrame:
+    """The expected volume and mood of each weekday and hour.
+
+    Volume is an hour-of-day level times a weekday factor. Those 31 numbers are far less noisy
+    than 168 separate means.
+    """
+
+    def of_day(column: str) -> Column:
+        return F.sum(column).over(Window.partitionBy("weekday"))
+
+    usual = {
+        f"usual_{column}": F.avg(column).over(Window.partitionBy("hour"))
+        for column in ("volume", "rated", "mood")
+    }
+    weekday_factor = F.try_divide(of_day("volume"), of_day("usual_volume"))
+    usual_mood = F.try_divide(of_day("usual_mood"), of_day("usual_rated"))
+    mood = (of_day("mood") + MOOD_SHRINKAGE * usual_mood) / (of_day("rated") + MOOD_SHRINKAGE)
+    slots = _weighted_slots(past, cutoff).withColumns(usual)
     return slots.select(
         "weekday",
         "hour",
-        (F.col("hour_volume") * weekday_factor).alias("posts_forecast"),
+        (F.col("usual_volume") * weekday_factor).alias("posts_forecast"),
         clamp(mood, -1.0, 1.0).alias("flair_forecast"),
     )
 

@@ -22,7 +22,8 @@ def propagate_valences(
         ``word``, its number of ``posts`` and its estimated ``valence``.
     """
     valence, value = F.col("valence"), F.col("value")
-    with cached(texts.select("id", F.explode(F.array_distinct(words("text"))).alias("word"))) as uses:
+    each_word_once = F.explode(F.array_distinct(words("text"))).alias("word")
+    with cached(texts.select("id", each_word_once)) as uses:
         vocabulary = materialize(
             uses.groupBy("word")
             .agg(F.count("*").alias("posts"))

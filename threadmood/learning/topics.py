@@ -1,7 +1,7 @@
 """Finding the topics of posts with latent Dirichlet allocation, and their sentiment over time."""
 
 from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizerModel
+from pyspark.ml.feature import CountVectorizer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -21,14 +21,6 @@ MAX_POST_SHARE = 0.05
 POSTS_PER_ITERATION = 8_000
 
 
-def _telling_words(posts: DataFrame, post_count: int) -> list[str]:
-    """The most used words that are neither rare nor everywhere."""
-    usage = posts.select(F.explode(F.array_distinct("words")).alias("word")).groupBy("word").count()
-    telling = usage.where(F.col("count").between(MIN_POSTS, MAX_POST_SHARE * post_count))
-    ranked = telling.orderBy(F.desc("count"), "word").limit(VOCABULARY_SIZE)
-    return [row.word for row in ranked.collect()]
-
-
 def assign_topics(
     posts: DataFrame, topics: int = 12, shown_words: int = 8, iterations: int = 20, seed: int = 0
 ) -> DataFrame:
@@ -38,12 +30,18 @@ def assign_topics(
     times, so it should be a stored table.
     """
     post_count = posts.count()
-    vocabulary = _telling_words(posts, post_count)
+    counter = CountVectorizer(
+        inputCol="words",
+        outputCol="features",
+        vocabSize=VOCABULARY_SIZE,
+        minDF=MIN_POSTS,
+        maxDF=max(MIN_POSTS, MAX_POST_SHARE * post_count),
+    ).fit(posts)
+    vocabulary = counter.vocabulary
     if not vocabulary:
-        nothing = F.lit(None)
-        return posts.withColumns({"topic": nothing.cast("int"), "top_words": nothing.cast("string")})
+        return posts.selectExpr("*", "int(NULL) AS topic", "string(NULL) AS top_words")
 
-    counted = CountVectorizerModel.from_vocabulary(vocabulary, "words", "features").transform(posts)
+    counted = counter.transform(posts)
     model = LDA(
         k=topics,
         maxIter=iterations,

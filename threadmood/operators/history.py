@@ -5,7 +5,7 @@ it keeps the row that was appended first, even if a later one is more complete.
 """
 
 from collections.abc import Sequence
-from functools import reduce
+from functools import cache, reduce
 from operator import or_
 
 from pyspark.sql import Column, DataFrame
@@ -21,9 +21,14 @@ from threadmood.schemas import HEADLINE_METRICS, METRICS, MODEL_METRICS
 SHARE_TOLERANCE = 0.0015
 
 
+@cache
+def _finite_columns() -> dict[str, Column]:
+    return {metric: finite(F.col(metric)) for metric in METRICS}
+
+
 def finite_metrics(scores: DataFrame) -> DataFrame:
     """Turn NaN and infinite metrics into null, so that they neither compare nor average."""
-    return scores.withColumns({metric: finite(F.col(metric)) for metric in METRICS})
+    return scores.withColumns(_finite_columns())
 
 
 def first_scores(history: DataFrame, keys: Sequence[str] = ("timestamp",)) -> DataFrame:
@@ -51,7 +56,9 @@ def clean(history: DataFrame, keys: Sequence[str] = ("timestamp",)) -> DataFrame
     return in_time_order(finite_metrics(first_scores(history, keys)))
 
 
-def in_range(scores: DataFrame, start: Moment | None = None, end: Moment | None = None) -> DataFrame:
+def in_range(
+    scores: DataFrame, start: Moment | None = None, end: Moment | None = None
+) -> DataFrame:
     """The rows with a time from ``start`` to ``end``, both included; by default all dated rows."""
     return scores.where(within(F.col("timestamp"), start, end))
 

@@ -1,6 +1,6 @@
 """Operators that turn the archive of fetches into posts, and posts into texts."""
 
-from datetime import datetime, timedelta, timezone
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -8,20 +8,23 @@ from pyspark.sql import functions as F
 from threadmood.functions.numbers import is_finite
 from threadmood.functions.text import (
     combine_text,
-    contains_all,
     is_blank,
     is_filled,
+    mentions_all,
     single_line,
     words,
 )
 from threadmood.functions.times import Moment, as_utc
-from threadmood.operators.ranking import first_per_key
+from threadmood.operators.ranking import first_per_key, with_rank
 from threadmood.schemas import POSTS
 
 # A collection reads this many of the newest posts, and keeps those of this period.
 DEFAULT_LIMIT = 1000
 DEFAULT_PERIOD = timedelta(days=7)
 
+# Spark gathers the rows of a ``limit`` in one task, so a larger one is served by ranking instead.
+MAX_GATHERED_POSTS = 10_000
+
 # How the posts layout writes the author of a deleted account.
 DELETED_AUTHOR = "None"
 
@@ -31,14 +34,18 @@ def publish_time() -> Column:
     return F.timestamp_seconds("created_utc")
 
 
+def _title_and_body() -> Column:
+    return F.concat_ws(" ", "title", "selftext")
+
+
 def post_words() -> Column:
     """The lower-cased words of a post's title and body."""
-    return words(F.concat_ws(" ", "title", "selftext"))
+    return words(_title_and_body())
 
 
 def matches_query(query: str | None) -> Column:
     """Whether every word of the query is a word of the post. A wordless query matches all."""
-    return contains_all(post_words(), words(F.lit(query))) if query else F.lit(True)
+    return mentions_all(_title_and_body(), words(F.lit(query))) if query else F.lit(True)
 
 
 def created_between(start: Moment | None, end: Moment | None) -> Column:
@@ -58,7 +65,7 @@ def trailing_period(
     now: Moment | None = None, period: timedelta = DEFAULT_PERIOD
 ) -> tuple[datetime, datetime]:
     """Start and end of the period that ends at ``now``, by default the current time."""
-    end = datetime.now(timezone.utc) if now is None else as_utc(now)
+    end = datetime.now(UTC) if now is None else as_utc(now)
     return end - period, end
 
 
@@ -93,7 +100,10 @@ def newest(posts: DataFrame, limit: int | None = DEFAULT_LIMIT) -> DataFrame:
     """The ``limit`` newest posts, the lowest id first on a tie; ``None`` keeps all."""
     if limit is None:
         return posts
-    return posts.orderBy(F.desc("created_utc"), "id").limit(limit)
+    newest_first = [F.desc("created_utc"), "id"]
+    if limit > MAX_GATHERED_POSTS:
+        return with_rank(posts, [], newest_first, at_most=F.lit(limit)).drop("place")
+    return posts.orderBy(*newest_first).limit(limit)
 
 
 def select_posts(
@@ -150,7 +160,9 @@ def has_text(keep_title_only: bool = False) -> Column:
     return visible if keep_title_only else has_title_and_body() & visible
 
 
-def prepare_texts(posts: DataFrame, *keep: Column | str, keep_title_only: bool = False) -> DataFrame:
+def prepare_texts(
+    posts: DataFrame, *keep: Column | str, keep_title_only: bool = False
+) -> DataFrame:
     """The columns ``keep`` and the ``text`` to score, for each post that has one."""
     text = combine_text("title", "selftext").alias("text")
     return posts.where(has_text(keep_title_only)).select(*keep, text)

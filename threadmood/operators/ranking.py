@@ -74,7 +74,9 @@ def with_rank(
     return ranked if at_most is None else ranked.where(F.col("place") <= at_most)
 
 
-def with_running_total(rows: DataFrame, keys: Sequence[str], order: Order, weight: str) -> DataFrame:
+def with_running_total(
+    rows: DataFrame, keys: Sequence[str], order: Order, weight: str
+) -> DataFrame:
     """Add two sums of ``weight`` within each group, whose keys must not be null.
 
     ``running_total`` covers the rows up to and including each one, and ``group_total`` all.

@@ -7,7 +7,7 @@ is the newest posts that match, up to the cap; it *keeps* the listed posts of it
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from threadmood.functions.text import words
+from threadmood.functions.text import contains_all, words
 from threadmood.operators.lookup import Lookup
 from threadmood.operators.posts import (
     current_posts,
@@ -35,7 +35,7 @@ def _listings(archive: DataFrame, requests: Lookup) -> DataFrame:
     matches = (
         requests.with_table(searches)
         .join(fetches, ["fetch_id"])
-        .where(F.forall("wanted", lambda word: F.array_contains("words", word)))
+        .where(contains_all("words", "wanted"))
         .groupBy(*_SETTINGS, "id")
         .agg(
             F.max("fetch_id").alias("fetch_id"),

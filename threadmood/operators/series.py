@@ -3,7 +3,7 @@
 import math
 from collections.abc import Sequence
 from datetime import timedelta
-from functools import reduce
+from functools import cache, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,7 +16,8 @@ from threadmood.schemas import METRICS
 STEPS_PER_PIECE = 4096
 
 
-def mean_count_aggregates(metrics: Sequence[str] = METRICS) -> list[Column]:
+@cache
+def mean_count_aggregates(metrics: tuple[str, ...] = METRICS) -> Sequence[Column]:
     """The aggregates ``<metric>_mean`` and ``<metric>_count`` over non-null values."""
     return [
         aggregate(metric).alias(f"{metric}_{statistic}")
@@ -25,7 +26,8 @@ def mean_count_aggregates(metrics: Sequence[str] = METRICS) -> list[Column]:
     ]
 
 
-def pooled_aggregates(metrics: Sequence[str] = METRICS) -> list[Column]:
+@cache
+def pooled_aggregates(metrics: tuple[str, ...] = METRICS) -> Sequence[Column]:
     """Aggregates that pool rows of means and counts as if their values had been grouped at once."""
     pooled = []
     for metric in metrics:
@@ -61,12 +63,13 @@ def time_spine(
     )
     piece_starts = F.sequence("first", "last", F.lit(step * STEPS_PER_PIECE).cast("long"))
     piece_end = F.least(F.col("start") + step * (STEPS_PER_PIECE - 1), "last")
+    piece_steps = F.sequence("start", piece_end, F.lit(step).cast("long"))
     # The pieces are a few bytes each, so without a task count Spark would expand all in one task.
     tasks = times.sparkSession.sparkContext.defaultParallelism
     return (
         spans.select(*by, "last", F.explode(piece_starts).alias("start"))
         .repartition(tasks, *by, "start")
-        .select(*by, F.explode(F.sequence("start", piece_end, F.lit(step).cast("long"))).alias("at"))
+        .select(*by, F.explode(piece_steps).alias("at"))
         .select(*by, F.timestamp_micros("at").alias("bucket"))
     )
 

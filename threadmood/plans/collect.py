@@ -2,7 +2,7 @@
 
 import logging
 from dataclasses import dataclass
-from datetime import datetime, timezone
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -59,7 +59,9 @@ def collect(
     week_before, end = trailing_period(end)
     start = week_before if start is None else start
     archive = read_archive(spark, archive_path)
-    kept = select_posts(archive, community=community, query=query, start=start, end=end, limit=limit)
+    kept = select_posts(
+        archive, community=community, query=query, start=start, end=end, limit=limit
+    )
     leading = ["community"] if community is None else []
     posts = materialize(normalize(kept, *leading, zone=zone))
 
@@ -68,7 +70,7 @@ def collect(
         logger.warning("No posts from %s to %s. Try a wider range or a higher limit.", start, end)
         return Collection(posts)
     write_csv(posts, output_path)
-    first, last = (datetime.fromtimestamp(epoch, timezone.utc) for epoch in span)
+    first, last = (datetime.fromtimestamp(epoch, UTC) for epoch in span)
     logger.info("Saved %d posts, from %s to %s, at %s.", count, first, last, output_path)
     return Collection(posts, count, first, last)
 

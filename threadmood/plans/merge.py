@@ -1,10 +1,13 @@
 """Jobs that merge batches into keyed tables. Only the rows that change are written."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadmood.operators.history import finite_metrics, first_scores, post_key
 from threadmood.operators.posts import current_posts, usable_fetches
+from threadmood.runtime import materialize
 from threadmood.schemas import ARCHIVE, HISTORY, STRING, TIMESTAMP, schema_of
 from threadmood.sources.stored import StoredTable
 
@@ -12,22 +15,39 @@ CURRENT_POSTS = schema_of(ARCHIVE, first_fetched_at=TIMESTAMP)
 POST_HISTORY = schema_of(HISTORY, post_key=STRING)
 
 
+def _changed_posts(fetches: DataFrame, stored: DataFrame) -> DataFrame:
+    """The ids that a batch changes, with ``first_fetched_at`` and whether it ``refetched`` them."""
+    incoming = (
+        usable_fetches(fetches)
+        .groupBy("id")
+        .agg(F.max("fetch_id").alias("latest"), F.min("fetched_at").alias("earliest"))
+    )
+    refetched = F.col("fetch_id").isNull() | (F.col("latest") > F.col("fetch_id"))
+    first_fetched_at = F.least("earliest", "first_fetched_at").alias("first_fetched_at")
+    return (
+        incoming.join(stored, "id", "left")
+        .where(refetched | (F.col("earliest") < F.col("first_fetched_at")))
+        .select("id", first_fetched_at, refetched.alias("refetched"))
+    )
+
+
 def merge_posts(spark: SparkSession, fetches: DataFrame, table_path: str) -> DataFrame:
     """Merge fetches into the table of current posts, and return the table.
 
     A post takes all values of its latest fetch and remembers when it was first fetched. An older
-    fetch never overwrites a newer one, so batches may come in any order and more than once.
+    fetch never overwrites a newer one, so batches may come in any order and more than once. What
+    changes is found on narrow columns; stored text is read only if a post's first fetch moves back.
     """
     table = StoredTable(spark, table_path, CURRENT_POSTS, key=["id"])
-    first_seen = usable_fetches(fetches).groupBy("id").agg(F.min("fetched_at").alias("first_seen"))
-    known = table.read().join(first_seen, "id", "semi").select("id", F.struct("*").alias("known"))
-    paired = current_posts(fetches).join(first_seen, "id").join(known, "id", "left")
-
-    is_newer = F.col("known").isNull() | (F.col("fetch_id") > F.col("known.fetch_id"))
-    seen_earlier = F.col("first_seen") < F.col("known.first_fetched_at")
-    latest = [F.when(is_newer, F.col(c)).otherwise(F.col("known")[c]).alias(c) for c in ARCHIVE.names]
-    first_fetched_at = F.least("first_seen", "known.first_fetched_at").alias("first_fetched_at")
-    table.upsert(paired.where(is_newer | seen_earlier).select(*latest, first_fetched_at))
+    stored = table.read()
+    changed = materialize(_changed_posts(fetches, stored))
+    contents = {True: current_posts(fetches), False: stored.drop("first_fetched_at")}
+    updates = [
+        contents[refetched].join(changed.where(F.col("refetched") == refetched), "id")
+        for refetched in changed.agg(F.collect_set("refetched")).first()[0]
+    ]
+    if updates:
+        table.upsert(reduce(DataFrame.unionByName, updates))
     return table.read()
 
 

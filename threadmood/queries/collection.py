@@ -1,7 +1,6 @@
 """Queries that select, normalize and export posts."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from threadmood.functions.text import combine_text, single_line
 from threadmood.functions.times import instant
@@ -27,8 +26,8 @@ _NEWEST = f"""(
 _LISTINGS = f"""(
     FROM collect_requests JOIN {sql.POSTS} USING (community)
     WHERE list_has_all({sql.POST_WORDS}, {sql.words_of("search_query")})
-    QUALIFY max_posts IS NULL
-        OR row_number() OVER (PARTITION BY request_id ORDER BY created_utc DESC, id) <= max_posts)"""
+    QUALIFY row_number() OVER (PARTITION BY request_id ORDER BY created_utc DESC, id) <= max_posts
+        OR max_posts IS NULL)"""
 
 
 def collect_posts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -210,7 +209,8 @@ TEXT_COMBINE_SQL = f"SELECT id, {sql.TEXT} AS text FROM {sql.POSTS}"
 
 def text_nonempty(spark: SparkSession, data_dir: str) -> DataFrame:
     """The posts that have a title, a body, and more than white space in them."""
-    return Dataset(spark, data_dir).posts().where(posts.has_text()).select("id", "title", "selftext")
+    scorable = Dataset(spark, data_dir).posts().where(posts.has_text())
+    return scorable.select("id", "title", "selftext")
 
 
 TEXT_NONEMPTY_SQL = f"SELECT id, title, selftext FROM {sql.TEXTS}"

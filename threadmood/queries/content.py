@@ -106,8 +106,9 @@ WITH totals AS (
     FROM (SELECT id, community, unnest({sql.words_of("text")}) AS word FROM {sql.TEXTS})
     JOIN lexicon USING (word)
     WHERE community IS NOT NULL AND valence <> 0 GROUP BY community, word, valence)
-SELECT community, side, (row_number() OVER (
-           PARTITION BY community, side ORDER BY round(abs(total), 6) DESC, word))::INTEGER AS place,
+SELECT community, side, CAST(row_number() OVER (
+           PARTITION BY community, side ORDER BY round(abs(total), 6) DESC, word
+       ) AS INTEGER) AS place,
        word, occurrences, posts, total
 FROM totals QUALIFY place <= 10"""
 
@@ -120,5 +121,6 @@ def frequent_words(spark: SparkSession, data_dir: str) -> DataFrame:
 FREQUENT_WORDS_SQL = f"""
 SELECT emotion, word, count(*) AS occurrences,
        (sum(count(*)) OVER (PARTITION BY emotion))::BIGINT AS total
-FROM (SELECT emotion, unnest({sql.POST_WORDS}) AS word FROM {sql.SCORED_POSTS} WHERE seq IS NOT NULL)
+FROM (SELECT emotion, unnest({sql.POST_WORDS}) AS word
+      FROM {sql.SCORED_POSTS} WHERE seq IS NOT NULL)
 GROUP BY emotion, word QUALIFY occurrences >= 0.0015::DOUBLE * total"""

@@ -14,7 +14,7 @@ from threadmood.sources.inputs import read_parquet
 
 
 class Dataset:
-    """The tables of ``schemas.TABLES``, stored as ``<folder>/<name>.parquet``. They are only read."""
+    """Read-only access to the tables of ``schemas.TABLES``, at ``<folder>/<name>.parquet``."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = configure(spark)

@@ -36,7 +36,7 @@ FROM {sql.scored(sql.texts_of(f"(SELECT * EXCLUDE (flair) FROM ({POSTS_CSV_READ_
 
 
 def sentiment_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The whole analysis run: score the posts files, merge, clean, and rebuild the hourly series."""
+    """The whole analysis run: score the posts files, merge, clean and rebuild the hourly series."""
     data = Dataset(spark, data_dir)
     files, buckets = data.path("post_files"), data.output("buckets")
     return analysis.run_analysis(spark, files, data.working_history(), buckets, data.scorer())

@@ -14,7 +14,9 @@ _AS_LONG = r"if(regexp_full_match({0}, '\s*[+-]?\d+\s*'), TRY_CAST({0} AS BIGINT
 _AS_DOUBLE = "if(isfinite(TRY_CAST({0} AS DOUBLE)), TRY_CAST({0} AS DOUBLE), NULL) AS {0}"
 _AS_TIME = "if(length({0}) = 19, try_strptime({0}, '%Y-%m-%d %H:%M:%S'), NULL) AS {0}"
 _BY_HEADER = "nullif(fields[list_position(header, '{0}')], '') AS {0}"
-_POST_NUMBERS = f"{sql.each(_AS_LONG, ['score', 'num_comments'])}, {_AS_DOUBLE.format('created_utc')}"
+_POST_NUMBERS = ", ".join(
+    [sql.each(_AS_LONG, ["score", "num_comments"]), _AS_DOUBLE.format("created_utc")]
+)
 
 
 def listing_json_ingest(spark: SparkSession, data_dir: str) -> DataFrame:

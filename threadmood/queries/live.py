@@ -47,7 +47,8 @@ def stream_sentiment_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 _FIRST_FILE_SCORES = f"""(
     FROM ({SENTIMENT_REPORT_SQL}) JOIN (SELECT file_id, community FROM post_files) USING (file_id)
-    QUALIFY row_number() OVER (PARTITION BY community, timestamp ORDER BY file_id, record_no) = 1)"""
+    QUALIFY row_number() OVER (
+        PARTITION BY community, timestamp ORDER BY file_id, record_no) = 1)"""
 STREAM_SENTIMENT_RUN_SQL = f"FROM {sql.stats_of(_FIRST_FILE_SCORES, by='community')}"
 
 

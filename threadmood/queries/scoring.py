@@ -70,7 +70,7 @@ FROM {sql.scored(sql.texts_of(sql.POSTS, condition="true"))}"""
 
 
 def score_user_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score with a model supplied as code. It refuses long texts, which cost only their own score."""
+    """Score with a model given as code. It refuses long texts, which cost only their own score."""
     data = Dataset(spark, data_dir)
     weights = data.table("word_weights")
     load = bag_of_words(weights, LinearClassifier.BIAS, MODEL_INPUT_WORDS)

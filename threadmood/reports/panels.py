@@ -50,7 +50,7 @@ def daily_trend(scores: DataFrame, *, count_posts: bool = False) -> DataFrame:
 
 
 def emotion_counts() -> Column:
-    """An aggregate: the number of rows of each emotion, as an array in the order of ``EMOTIONS``."""
+    """An aggregate: the number of rows of each of ``EMOTIONS``, as an array in that order."""
     return F.array(*(F.count_if(F.col("emotion") == name) for name in EMOTIONS))
 
 
@@ -102,9 +102,9 @@ def sample_points(scores: DataFrame, per_emotion: int = 500, seed: int = 0) -> D
     """
     lottery = [F.xxhash64(F.lit(seed), "seq"), "seq"]
     drawn = top_per_group(model_points(scores), ["emotion"], lottery, per_emotion)
-    size = F.count("*")
+    weight = F.count("*") / F.least(F.count("*"), F.lit(per_emotion))
     # There is one weight for each of the five emotions.
-    weights = scores.groupBy("emotion").agg((size / F.least(size, F.lit(per_emotion))).alias("weight"))
+    weights = scores.groupBy("emotion").agg(weight.alias("weight"))
     return drawn.join(F.broadcast(weights), "emotion").select(
         "seq", "timestamp", *HEADLINE_METRICS, "emotion", "weight"
     )
@@ -134,9 +134,8 @@ def model_correlation(scores: DataFrame) -> DataFrame:
 def scatter_density(scores: DataFrame, cells_per_unit: int = 16) -> DataFrame:
     """The model comparison as counts ``n`` per pair of models, grid cell and emotion."""
     # Counting on the grid of all three scores first leaves few rows to unfold into pairs.
-    cube = scores.groupBy(
-        "emotion", *(grid_cell(F.col(name), cells_per_unit).alias(name) for name in HEADLINE_METRICS)
-    ).count()
+    cells = [grid_cell(F.col(name), cells_per_unit).alias(name) for name in HEADLINE_METRICS]
+    cube = scores.groupBy("emotion", *cells).count()
     pairs = [
         F.struct(
             F.lit(a).alias("model_a"),

@@ -30,10 +30,9 @@ def with_scores(posts: DataFrame, history: DataFrame, how: str = "inner") -> Dat
 
 def weekly_extremes(scored_posts: DataFrame, k: int = EXTREMES_PER_SIDE) -> DataFrame:
     """The ``k`` most positive and most negative posts of each community and week, with links."""
-    candidates = scored_posts.where(
-        F.col("community").isNotNull() & F.col("flair").isNotNull()
-    ).withColumn("week", utc_week(publish_time()))
-    ranked = rank_extremes(on_both_sides(candidates), ["community", "week"], ["created_utc", "id"], k)
+    rated = scored_posts.dropna(subset=["community", "flair"])
+    candidates = on_both_sides(rated.withColumn("week", utc_week(publish_time())))
+    ranked = rank_extremes(candidates, ["community", "week"], ["created_utc", "id"], k)
     return ranked.select("community", "week", "side", "place", "id", "flair", "title", "permalink")
 
 

@@ -1,11 +1,11 @@
 """The word-based sentiment models.
 
-Each is a table of word values, a rule for one token, totals over a text's tokens, and a formula
-from those totals to its scores. ``scorer.score_texts`` runs any set of them in a single pass.
+Each is a table of word values, aggregates over a text's tokens, and a formula from those totals
+to its scores. ``scorer.score_texts`` runs any set of them in a single pass.
 """
 
 from abc import ABC, abstractmethod
-from functools import reduce
+from functools import cached_property, reduce
 from operator import or_
 
 from pyspark.sql import Column, DataFrame
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from threadmood.functions.numbers import clamp, finite
 from threadmood.functions.text import has_lower_case
 from threadmood.operators.lookup import Lookup
-from threadmood.scoring.tokens import LOOK_BACK, Modifiers, follows
+from threadmood.scoring.tokens import Modifiers, follows
 
 
 class WordModel(ABC):
@@ -22,30 +22,34 @@ class WordModel(ABC):
 
     Building one reads its whole word table, so a table that is unreadable or lacks a column fails
     here and not in the middle of a scoring job.
+
+    Attributes:
+        value_columns: the columns of the word table; a word that lacks any of them is unlisted.
+        look_back: over how many words a modifier reaches.
     """
 
     value_columns: tuple[str, ...]
+    look_back = 0
 
-    def __init__(self, table: DataFrame, modifiers: Modifiers = Modifiers()):
+    def __init__(self, table: DataFrame, modifiers: Modifiers | None = None):
         values = [finite(F.col(name).cast("double")).alias(name) for name in self.value_columns]
         self.words = Lookup.measure(table.select("word", *values).dropna(), "word")
-        self.modifiers = modifiers
-
-    def token_values(self) -> dict[str, Column]:
-        """Columns to add to each token row. The value columns are null for unlisted words."""
-        return {}
+        self.modifiers = modifiers or Modifiers()
 
+    @property
     @abstractmethod
     def totals(self) -> dict[str, Column]:
-        """Aggregates over the token rows of a text."""
+        """Aggregates over a text's token rows. An unlisted word has null values, or no row."""
 
+    @property
     @abstractmethod
     def scores(self) -> dict[str, Column]:
         """The model's metrics, from its totals."""
 
-    def _negated(self, reach: int) -> Column:
-        """Whether one of the ``reach`` words before a token is a negator."""
-        return reduce(or_, (follows(self.modifiers.negators, back + 1) for back in range(reach)))
+    def _negated(self) -> Column:
+        """Whether a token is within the reach of a negator."""
+        distances = range(1, self.look_back + 1)
+        return reduce(or_, (follows(self.modifiers.negators, back) for back in distances))
 
 
 class LinearClassifier(WordModel):
@@ -55,9 +59,11 @@ class LinearClassifier(WordModel):
 
     BIAS = 0.25
 
+    @cached_property
     def totals(self) -> dict[str, Column]:
         return {"_margin": self.BIAS + F.coalesce(F.sum("weight"), F.lit(0.0))}
 
+    @cached_property
     def scores(self) -> dict[str, Column]:
         margin = F.col("_margin")
         confidence = 1 / (1 + F.exp(-F.abs(margin)))
@@ -68,23 +74,24 @@ class PolarityModel(WordModel):
     """Mean polarity and subjectivity of the listed words, after boosters and negation."""
 
     value_columns = ("polarity", "subjectivity")
+    look_back = 2
 
     BOOSTER_FACTOR = 1.3
     NEGATION_FACTOR = -0.5
-    NEGATION_REACH = 2
 
-    def token_values(self) -> dict[str, Column]:
+    @cached_property
+    def totals(self) -> dict[str, Column]:
         boost = F.when(follows(self.modifiers.boosters, 1), self.BOOSTER_FACTOR).otherwise(1.0)
-        negation = F.when(self._negated(self.NEGATION_REACH), self.NEGATION_FACTOR).otherwise(1.0)
+        negation = F.when(self._negated(), self.NEGATION_FACTOR).otherwise(1.0)
         listed = F.col("polarity").isNotNull()
+        polarity = clamp(F.col("polarity") * boost * negation, -1.0, 1.0)
+        subjectivity = clamp(F.col("subjectivity") * boost, 0.0, 1.0)
         return {
-            "_polarity": F.when(listed, clamp(F.col("polarity") * boost * negation, -1.0, 1.0)),
-            "_subjectivity": F.when(listed, clamp(F.col("subjectivity") * boost, 0.0, 1.0)),
+            "_polarity": F.avg(F.when(listed, polarity)),
+            "_subjectivity": F.avg(F.when(listed, subjectivity)),
         }
 
-    def totals(self) -> dict[str, Column]:
-        return {"_polarity": F.avg("_polarity"), "_subjectivity": F.avg("_subjectivity")}
-
+    @cached_property
     def scores(self) -> dict[str, Column]:
         return {
             "tb_polarity": F.coalesce("_polarity", F.lit(0.0)),
@@ -100,6 +107,7 @@ class ValenceModel(WordModel):
     """
 
     value_columns = ("valence",)
+    look_back = 3
 
     # How far capitals, and a booster one, two or three words back, move a valence from zero.
     CAPITALS_STEP = 0.733
@@ -118,32 +126,35 @@ class ValenceModel(WordModel):
     # larger, decides where the emphasis goes, and must not hang on floating-point error.
     UNITS = 10**10
 
-    def token_values(self) -> dict[str, Column]:
+    def _token_valence(self) -> Column:
+        """A token's valence after all rules, in units; null if the word has none."""
         valence, position, pivot = F.col("valence"), F.col("_position"), F.col("_pivot")
         shouted = F.col("_mixed_case") & ~has_lower_case("_written")
         stress = F.when(shouted, self.CAPITALS_STEP).otherwise(0.0)
         for back, step in enumerate(self.BOOSTER_STEPS, start=1):
             stress += F.when(follows(self.modifiers.boosters, back), step).otherwise(0.0)
-        negation = F.when(self._negated(LOOK_BACK), self.NEGATION_FACTOR).otherwise(1.0)
+        negation = F.when(self._negated(), self.NEGATION_FACTOR).otherwise(1.0)
         contrast = (
             F.when(position < pivot, self.BEFORE_CONTRAST)
             .when(position > pivot, self.AFTER_CONTRAST)
             .otherwise(1.0)
         )
         adjusted = (valence + F.signum(valence) * stress) * negation * contrast
-        return {"_valence": F.when(valence != 0, F.rint(adjusted * self.UNITS).cast("long"))}
+        return F.when(valence != 0, F.rint(adjusted * self.UNITS).cast("long"))
 
+    @cached_property
     def totals(self) -> dict[str, Column]:
-        valence = F.col("_valence")
+        valence = self._token_valence()
+        exclamations = F.least(F.max("_exclamations"), F.lit(self.MAX_EXCLAMATIONS)).cast("long")
         return {
             "_valence": F.sum(valence),
             "_positive": F.sum(F.when(valence > 0, self.UNITS + valence).otherwise(0)),
             "_negative": F.sum(F.when(valence < 0, self.UNITS - valence).otherwise(0)),
-            "_neutral": (F.count("word") - F.count(valence)) * self.UNITS,
-            "_emphasis": F.least(F.max("_exclamations"), F.lit(self.MAX_EXCLAMATIONS))
-            * F.lit(round(self.EXCLAMATION_STEP * self.UNITS)).cast("long"),
+            "_neutral": (F.max("_length") - F.count(valence)) * self.UNITS,
+            "_emphasis": exclamations * round(self.EXCLAMATION_STEP * self.UNITS),
         }
 
+    @cached_property
     def scores(self) -> dict[str, Column]:
         valence, emphasis = F.col("_valence"), F.col("_emphasis")
         positive, negative = F.col("_positive"), F.col("_negative")

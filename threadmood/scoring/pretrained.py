@@ -70,7 +70,8 @@ class OnnxModel:
         ids = np.zeros(mask.shape, np.int64)
         ids[mask] = np.concatenate(windows)
         offered = {"input_ids": ids, "attention_mask": mask, "token_type_ids": np.zeros_like(ids)}
-        feed = {each.name: offered[each.name].astype(np.int64) for each in self._network.get_inputs()}
+        wanted = [port.name for port in self._network.get_inputs()]
+        feed = {name: offered[name].astype(np.int64) for name in wanted}
         logits = self._network.run(None, feed)[0]
         return logits[:, 1] - logits[:, 0]
 
@@ -102,7 +103,7 @@ def read_polarity_lexicon(spark: SparkSession, path: str) -> DataFrame:
 
 
 def pretrained_scorer(spark: SparkSession, folder: str) -> Scorer:
-    """Load ``model.onnx``, ``tokenizer.json``, ``valence.tsv`` and ``polarity.xml`` from a folder."""
+    """Load a folder's ``model.onnx``, ``tokenizer.json``, ``valence.tsv`` and ``polarity.xml``."""
     valences = read_valence_lexicon(spark, f"{folder}/valence.tsv")
     polarities = read_polarity_lexicon(spark, f"{folder}/polarity.xml")
     tables = starter_tables(spark) | {"lexicon": valences.join(polarities, "word", "full")}

@@ -50,12 +50,18 @@ def score_texts(texts: DataFrame, models: Sequence[WordModel]) -> DataFrame:
     keys = [name for name in texts.columns if name != "text"]
     if not models:
         return texts.select(*keys)
+    look_back = max(model.look_back for model in models)
     contrasts = sorted({word for model in models for word in model.modifiers.contrasts})
-    tokens = _vocabulary(models).join(token_table(texts, keys, contrasts), keys, "left")
-    values = {name: value for model in models for name, value in model.token_values().items()}
-    totals = [total.alias(name) for model in models for name, total in model.totals().items()]
-    scores = [score.alias(name) for model in models for name, score in model.scores().items()]
-    return tokens.withColumns(values).groupBy(*keys).agg(*totals).select(*keys, *scores)
+    is_listed = F.coalesce(*(model.value_columns[0] for model in models)).isNotNull()
+    # Unlisted words add nothing to the totals. The first token stays so that every text has a row.
+    tokens = (
+        _vocabulary(models)
+        .join(token_table(texts, keys, look_back, contrasts), keys, "left")
+        .where(is_listed | (F.col("_position") == 1))
+    )
+    totals = [total.alias(name) for model in models for name, total in model.totals.items()]
+    scores = [score.alias(name) for model in models for name, score in model.scores.items()]
+    return tokens.groupBy(*keys).agg(*totals).select(*keys, *scores)
 
 
 @dataclass(frozen=True)
@@ -76,7 +82,10 @@ class Scorer:
 
     @classmethod
     def build(
-        cls, spark: SparkSession, table: Callable[[str], DataFrame], models: Sequence[str] = ALL_MODELS
+        cls,
+        spark: SparkSession,
+        table: Callable[[str], DataFrame],
+        models: Sequence[str] = ALL_MODELS,
     ) -> "Scorer":
         """Build models from the word tables that ``table`` returns by name.
 

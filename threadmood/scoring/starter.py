@@ -15,7 +15,7 @@ WORDS_BY_VALENCE = {
     2.0: "beautiful elegant enjoy enjoyed fun glad good great happy helpful nice proud thanks",
     1.0: "better clean clear easy fast fine fixed handy interesting reliable smooth solid useful",
     -1.0: "boring bug confusing difficult error issue missing problem slow stuck unclear weird",
-    -2.0: "angry annoying bad broken crash fail failed frustrating painful poor sad ugly worse wrong",
+    -2.0: "angry annoying bad broken crash fail failed frustrating painful poor sad ugly wrong",
     -3.0: "awful disaster disgusting garbage hate hated horrible nightmare terrible useless worst",
 }
 
@@ -32,10 +32,11 @@ def starter_tables(spark: SparkSession) -> dict[str, DataFrame]:
     valences = [(word, v) for v, listed in WORDS_BY_VALENCE.items() for word in listed.split()]
     kinds = [(word, kind) for kind, listed in WORDS_BY_KIND.items() for word in listed.split()]
     lexicon = [(word, v, v / 3, (1 + abs(v)) / 4) for word, v in valences]
+    weights = [(word, v / 2) for word, v in valences]
     return {
         "lexicon": spark.createDataFrame(lexicon, LEXICON),
         "modifiers": spark.createDataFrame(kinds, MODIFIERS),
-        "word_weights": spark.createDataFrame([(word, v / 2) for word, v in valences], WORD_WEIGHTS),
+        "word_weights": spark.createDataFrame(weights, WORD_WEIGHTS),
     }
 
 

@@ -9,9 +9,6 @@ from pyspark.sql import functions as F
 from threadmood.functions.text import has_lower_case, lower_each, string_array, tokens
 from threadmood.operators.lookup import collect_bounded
 
-# How many words back a modifier can act.
-LOOK_BACK = 3
-
 # Modifiers are a closed class of function words, which the plan holds as literals.
 MAX_MODIFIERS = 10_000
 
@@ -37,37 +34,43 @@ class Modifiers:
 
 def follows(listed: tuple[str, ...], distance: int) -> Column:
     """Whether the word ``distance`` places before a token is one of ``listed``."""
-    # ``isin`` is compiled to a comparison per word, which makes the token loop too long for the JIT.
+    # ``isin`` compiles to a comparison per word, which makes the token loop too long for the JIT.
     return F.array_contains(string_array(listed), F.col(f"_back{distance}"))
 
 
-def token_table(texts: DataFrame, keys: Sequence[str], contrasts: Sequence[str]) -> DataFrame:
-    """Explode ``text`` into tokens. A text without words keeps one row with a null ``word``.
+def token_table(
+    texts: DataFrame, keys: Sequence[str], look_back: int, contrasts: Sequence[str]
+) -> DataFrame:
+    """Explode ``text`` into tokens. Rows with a null ``word`` are padding; no text has no row.
+
+    A token row carries all that the rules need, so they take no window and no shuffle. It does not
+    carry the text or its array of words, so the work is linear in the length of a text.
 
-    Each token row carries all that the rules need, so they take no window and no shuffle: the
-    ``word`` in lower case and as ``_written``, its ``_position`` from 1, the words ``_back1`` to
-    ``_back3``, and of the whole text ``_mixed_case``, the number of ``_exclamations`` and the
-    position of the first word of ``contrasts`` as ``_pivot``. No row carries the text or its array
-    of words, so the work is linear in the length of a text.
+    Returns:
+        ``keys``; of the token the lower-case ``word``, how it was ``_written``, its ``_position``
+        from 1 and the ``look_back`` words before it as ``_back1`` and so on; and of the text its
+        ``_length`` in words, whether it is in ``_mixed_case``, its number of ``_exclamations``,
+        and as ``_pivot`` the position of its first word among ``contrasts``.
     """
     nowhere = F.lit(None).cast("long")
     pivots = [F.nullif(F.array_position("_words", word), F.lit(0)) for word in contrasts]
     unexclaimed = F.replace("text", F.lit("!"), F.lit(""))
+    of_text = {
+        "_length": F.size("_words"),
+        "_mixed_case": has_lower_case("text"),
+        "_exclamations": F.octet_length("text") - F.octet_length(unexclaimed),
+        "_pivot": F.array_min(F.array(nowhere, *pivots)),
+    }
     shifted = [
         F.concat(F.array_repeat(F.lit(""), distance), "_words").alias(f"_back{distance}")
-        for distance in range(1, LOOK_BACK + 1)
+        for distance in range(1, look_back + 1)
     ]
     aligned = F.arrays_zip(F.col("_words").alias("word"), "_written", *shifted)
-    per_text = [*keys, "_mixed_case", "_exclamations", "_pivot"]
+    position = F.coalesce(F.col("pos") + 1, F.lit(1)).alias("_position")
     return (
-        texts.select(
-            *keys,
-            tokens("text").alias("_written"),
-            has_lower_case("text").alias("_mixed_case"),
-            (F.octet_length("text") - F.octet_length(unexclaimed)).alias("_exclamations"),
-        )
+        texts.withColumn("_written", tokens("text"))
         .withColumn("_words", lower_each("_written"))
-        .withColumn("_pivot", F.array_min(F.array(nowhere, *pivots)))
-        .select(*per_text, F.posexplode_outer(F.slice(aligned, 1, F.size("_words"))))
-        .select(*per_text, (F.col("pos") + 1).alias("_position"), "col.*")
+        .withColumns(of_text)
+        .select(*keys, *of_text, F.posexplode_outer(aligned))
+        .select(*keys, *of_text, position, "col.*")
     )

@@ -11,6 +11,7 @@ from pyspark.sql.types import DataType, StructType
 
 from threadmood.functions.evaluation import computed_once
 from threadmood.functions.numbers import parse_double, parse_long
+from threadmood.functions.text import string_array
 from threadmood.functions.times import parse_time
 from threadmood.schemas import DOUBLE, LONG, POSTS, SCORES, STRING, TIMESTAMP, schema_of
 
@@ -65,28 +66,36 @@ def _with_typed_columns(records: DataFrame, schema: StructType) -> DataFrame:
     return records.withColumns(texts).withColumns(typed)
 
 
-def parse_post_files(files: DataFrame) -> DataFrame:
+def _raw_post_records(files: DataFrame) -> DataFrame:
+    """Each ``record`` with its file's layout. A file that is not ``usable`` is one record."""
+    lacking = F.array_except(string_array(REQUIRED_POST_COLUMNS), "header")
+    usable = F.col("usable")
+    pieces = F.when(usable, F.col("records")).otherwise(F.array("content"))
+    of_file = ["file_id", "community", "usable", "width", "indexes"]
+    return (
+        files.withColumn("records", _records(F.col("content")))
+        .withColumn("header", F.transform(_fields(F.get("records", 0)), _unquote))
+        .withColumn("usable", F.size(lacking).eqNullSafe(0))
+        .select("*", *_layout(F.col("header"), POSTS))
+        .select(*of_file, F.posexplode(pieces).alias("record_no", "record"))
+        .withColumn("record_no", F.col("record_no").cast("long"))
+        .where((F.col("record_no") > 0) | ~usable)
+    )
+
+
+def parse_post_files(files: DataFrame, spread_over: int | None = None) -> DataFrame:
     """Split posts files into ``POST_RECORDS``, numbered from 1 after the header.
 
     A file that lacks a required column is rejected whole, as record 0. Works on a stream as well.
+
+    Args:
+        spread_over: deal the records out to this many tasks before they are parsed further.
     """
-    usable = F.size(F.array_except(F.lit(list(REQUIRED_POST_COLUMNS)), "header")) == 0
-    records = (
-        files.withColumn("records", _records(F.col("content")))
-        .withColumn("header", F.transform(_fields(F.get("records", 0)), _unquote))
-        .withColumn("usable", F.coalesce(usable, F.lit(False)))
-        .select("*", *_layout(F.col("header"), POSTS))
-        .select(
-            "file_id",
-            "community",
-            "usable",
-            "width",
-            "indexes",
-            F.posexplode(F.when(F.col("usable"), F.col("records")).otherwise(F.array("content")))
-            .alias("record_no", "record"),
-        )
-        .where((F.col("record_no") > 0) | ~F.col("usable"))
-        .withColumn("quoted", F.when(F.col("usable"), _fields(F.col("record"))))
+    records = _raw_post_records(files)
+    if spread_over:
+        records = records.repartition(spread_over, "file_id", "record_no")
+    split = (
+        records.withColumn("quoted", F.when(F.col("usable"), _fields(F.col("record"))))
         .withColumn("last_field", F.try_element_at("quoted", F.lit(-1)))
         .withColumn("fields", computed_once(F.transform("quoted", _unquote)))
     )
@@ -98,16 +107,10 @@ def parse_post_files(files: DataFrame) -> DataFrame:
         .when(F.col("publish_date").isNull(), "bad_publish_date")
     )
     return (
-        _with_typed_columns(records, POSTS)
+        _with_typed_columns(split, POSTS)
         .withColumn("reason", reason)
-        .select(
-            "file_id",
-            "community",
-            F.col("record_no").cast("long"),
-            *POSTS.names,
-            "reason",
-            F.when(F.col("reason").isNotNull(), F.col("record")).alias("raw"),
-        )
+        .withColumn("raw", F.when(F.col("reason").isNotNull(), F.col("record")))
+        .select(*POST_RECORDS.names)
     )
 
 

@@ -63,7 +63,8 @@ def _in_file_order(rows: DataFrame, name: str, after: int = 0) -> DataFrame:
         "_split": F.col("_metadata.file_block_start"),
         "_row": F.monotonically_increasing_id(),
     }
-    return materialize(with_sequence(rows.withColumns(place), list(place), name, after).drop(*place))
+    numbered = with_sequence(rows.withColumns(place), list(place), name, after)
+    return materialize(numbered.drop(*place))
 
 
 def _csv_reader(spark: SparkSession, multi_line: bool) -> DataFrameReader:
@@ -161,7 +162,11 @@ def read_post_records(spark: SparkSession, path: str) -> DataFrame:
     """
     if file_format(spark, path) == "csv" and not _readable_whole(_loose_files(spark, path)):
         return _stream_post_records(spark, path)
-    return parse_post_files(read_csv_files(spark, path, POST_FILES))
+    files = read_csv_files(spark, path, POST_FILES)
+    # In a scan of many splits a large file evens out, and a shuffle of all text would be wasted.
+    cores = spark.sparkContext.defaultParallelism
+    few_splits = files.rdd.getNumPartitions() <= 2 * cores
+    return parse_post_files(files, spread_over=cores if few_splits else None)
 
 
 def read_listing_lines(spark: SparkSession, path: str, after: int = 0) -> DataFrame:
@@ -197,7 +202,9 @@ def read_history(spark: SparkSession, path: str) -> DataFrame:
     lines = _scan_csv(spark, path, multi_line=False)
     if "timestamp" not in lines.columns:
         raise ValueError(f"{path} is not a scores CSV: it has no timestamp column.")
-    return _typed_by_name(lines if "seq" in lines.columns else _in_file_order(lines, "seq"), HISTORY)
+    if "seq" not in lines.columns:
+        lines = _in_file_order(lines, "seq")
+    return _typed_by_name(lines, HISTORY)
 
 
 def require_score_columns(spark: SparkSession, path: str) -> None:

@@ -2,6 +2,7 @@
 
 import uuid
 from collections.abc import Callable, Sequence
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
@@ -21,56 +22,57 @@ CSV_DIALECT = {
 }
 
 
-def _overwriter(rows: DataFrame, path: str, partition_by: Sequence[str]) -> DataFrameWriter:
-    """A writer that replaces an earlier result at ``path``, but refuses to replace other files."""
-    target = Location(rows.sparkSession.sparkContext, path)
-    if target.is_file() or target.count("[^._]*") > target.count("{part-*,*=*}"):
-        raise FileExistsError(f"{path} holds files that are not an earlier result of a job.")
-    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
-    return writer.partitionBy(*partition_by)
+def swap_in(spark: SparkSession, path: str, write: Callable[[str], object]) -> None:
+    """Replace a file or folder by what ``write`` puts at the path that it is given.
 
+    The new version takes the name only when it is complete, so ``write`` may read the old one, and
+    may fail. The old version is kept in the folder ``<path>.versions``.
+    """
+    context = spark.sparkContext
+    current = Location(context, path)
+    version = f"{current.path}.versions/{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+    staged, earlier = Location(context, f"{version}-new"), Location(context, f"{version}-replaced")
+    write(staged.path)
+    current.rename(earlier.path)
+    try:
+        staged.rename(current.path)
+    except Exception:
+        earlier.rename(current.path)
+        raise
 
-def grouped_for_writing(rows: DataFrame, partition: str, *within: str) -> DataFrame:
-    """Arrange rows so that a partitioned write makes few files and still uses every task.
 
-    Ranges over the partition column and then ``within`` keep a small partition in one file and
-    split a large one. The rows are sampled first, so they should be cached or stored.
-    """
-    spark = rows.sparkSession
-    shuffle_tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    tasks = max(shuffle_tasks, spark.sparkContext.defaultParallelism)
-    return rows.repartitionByRange(tasks, partition, *within)
+def _overwrite(spark: SparkSession, writer: DataFrameWriter, path: str) -> None:
+    """Save at ``path``, in the place of an earlier result but not of a folder of other files."""
+    target = Location(spark.sparkContext, path)
+    entries = target.count("[^._]*")
+    if entries > target.count("{part-*,*=*}"):
+        raise FileExistsError(f"{path} holds files that are not an earlier result of a job.")
+    if entries or target.is_file():
+        swap_in(spark, path, writer.save)
+    else:
+        writer.mode("append").save(path)
 
 
 def write_csv(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Overwrite a folder of CSV files with headers. Sorted rows stay sorted across the files."""
-    _overwriter(rows, path, partition_by).options(**CSV_DIALECT, lineSep="\n").csv(path)
+    writer = rows.write.format("csv").options(**CSV_DIALECT, lineSep="\n")
+    _overwrite(rows.sparkSession, writer.partitionBy(*partition_by), path)
 
 
 def write_parquet(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Overwrite a Parquet folder, and return its rows as they are stored."""
-    _overwriter(rows, path, partition_by).parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
-
+    spark = rows.sparkSession
+    _overwrite(spark, rows.write.format("parquet").partitionBy(*partition_by), path)
+    return spark.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
-def swap_in(spark: SparkSession, path: str, write: Callable[[str], object]) -> str:
-    """Rewrite a plain file or folder that ``write`` may itself be reading.
 
-    The new version is written beside it and takes its name only when it is complete.
+def grouped_for_writing(rows: DataFrame, partition: str, *within: str) -> DataFrame:
+    """Arrange rows so that a partitioned write makes few files and still uses every task.
 
-    Returns:
-        The path under which the earlier version is kept.
+    Ranges over the partition column and then ``within`` keep a small partition in one file and
+    split a large one. The rows are sampled first, so they should be cached or stored.
     """
-    context = spark.sparkContext
-    current = Location(context, path)
-    suffix = uuid.uuid4().hex[:8]
-    staged = Location(context, f"{current.path}.staged-{suffix}")
-    earlier = Location(context, f"{current.path}.earlier-{suffix}")
-    write(staged.path)
-    current.rename(earlier.path)
-    try:
-        staged.rename(current.path)
-    except Exception:
-        earlier.rename(current.path)
-        raise
-    return earlier.path
+    spark = rows.sparkSession
+    shuffle_tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    tasks = max(shuffle_tasks, spark.sparkContext.defaultParallelism)
+    return rows.repartitionByRange(tasks, partition, *within)

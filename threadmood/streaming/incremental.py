@@ -33,9 +33,10 @@ class FirstArrivals:
         """The first row of each marked key, from the markers and eligible rows of a batch."""
         columns = [name for name in batch.columns if name != "_marker"]
         arrival = F.when(~F.col("_marker"), F.struct(*self.order))
+        first_row = F.min_by(F.struct(*columns), arrival)
         return (
             batch.groupBy(*self.keys)
-            .agg(F.bool_or("_marker").alias("_new"), F.min_by(F.struct(*columns), arrival).alias("_row"))
+            .agg(F.bool_or("_marker").alias("_new"), first_row.alias("_row"))
             .where("_new")
             .select("_row.*")
         )

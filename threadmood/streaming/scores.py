@@ -147,7 +147,9 @@ class LiveBursts(ScoreLogJob):
     or join two. A run that has been joined to an earlier one stays behind with no posts.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, max_gap: timedelta = timedelta(minutes=30)):
+    def __init__(
+        self, spark: SparkSession, folder: str, max_gap: timedelta = timedelta(minutes=30)
+    ):
         super().__init__(spark, folder)
         key = schema_of(community=STRING, first_timestamp=TIMESTAMP)
         layout = schema_of(key, last_timestamp=TIMESTAMP, posts=LONG, flair_sum=DOUBLE)
@@ -198,4 +200,5 @@ class LiveBursts(ScoreLogJob):
 
     def result(self) -> DataFrame:
         bursts = self.runs.read().where(F.col("posts") > 1)
-        return bursts.withColumn("flair_mean", F.col("flair_sum") / F.col("posts")).drop("flair_sum")
+        flair_mean = F.col("flair_sum") / F.col("posts")
+        return bursts.withColumn("flair_mean", flair_mean).drop("flair_sum")

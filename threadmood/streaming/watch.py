@@ -39,6 +39,8 @@ def watch(
         raise ValueError(f"The {job} job reads {len(schemas)} folder(s), not {len(inboxes)}.")
     models = [scorer] if job_class in (posts.LiveScorer, posts.LiveAnalysis) else []
     live = job_class(spark, output_folder, *models)
-    streams = [spark.readStream.schema(schema).parquet(path) for schema, path in zip(schemas, inboxes)]
+    streams = [
+        spark.readStream.schema(schema).parquet(inbox) for schema, inbox in zip(schemas, inboxes)
+    ]
     live.start(*streams, interval=interval).awaitTermination()
     return live.result()
