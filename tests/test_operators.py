@@ -15,7 +15,9 @@ from threadmood.schemas import ARCHIVE, HISTORY, LONG, REQUESTS, STRING, schema_
 NUMBERS = schema_of(group=STRING, value=LONG, weight=LONG)
 
 
-def test_the_limit_applies_before_the_range(spark):
+@pytest.mark.parametrize("gathered", [posts.MAX_GATHERED_POSTS, 0], ids=["top-k", "ranked"])
+def test_the_limit_applies_before_the_range(spark, monkeypatch, gathered):
+    monkeypatch.setattr(posts, "MAX_GATHERED_POSTS", gathered)
     rows = [fetch(day, f"d{day}", f"2024-01-0{day}") for day in range(1, 6)]
     archive = frame(spark, ARCHIVE, rows)
 
@@ -49,6 +51,14 @@ def test_a_post_is_selected_by_its_latest_usable_fetch(spark):
     assert sorted(column_of(selected, "id")) == ["moved_in", "refetch_broken"]
 
 
+@pytest.mark.parametrize("limit", [lookup.BROADCAST_BYTES, 0], ids=["broadcast", "shuffled"])
+def test_posts_are_found_by_any_number_of_ids(spark, monkeypatch, limit):
+    monkeypatch.setattr(lookup, "BROADCAST_BYTES", limit)
+    archive = frame(spark, ARCHIVE, [fetch(1, "a"), fetch(2, "b"), fetch(3, "a")])
+    ids = frame(spark, schema_of(id=STRING), [{"id": "a"}, {"id": "unknown"}])
+    assert column_of(posts.current_posts_among(archive, ids), "fetch_id") == [3]
+
+
 def test_posts_without_a_body_are_scored_only_on_request(spark):
     parts = [("a", "b"), ("a", ""), ("a", None), ("a", " "), (" ", " "), ("NA", "null")]
     rows = frame(spark, ARCHIVE, [{"title": title, "selftext": body} for title, body in parts])
@@ -90,6 +100,12 @@ def test_counts_are_per_metric_and_empty_buckets_are_zero(spark):
     assert rows_of(shown) == [(0.5, 1, 0.5, 2), (0, 0, 0, 0)]
 
 
+def test_scores_without_a_community_form_a_series_of_their_own(spark):
+    rows = [score(1, "2024-01-01 10:00"), score(2, "2024-01-01 10:00", -1.0, community=None)]
+    buckets = series.bucketize(frame(spark, HISTORY, rows), by=["community"])
+    assert_same_rows(buckets.select("community", "flair_mean"), [("pottery", 0.5), (None, -1.0)])
+
+
 def test_a_spine_of_many_pieces_has_every_step_once(spark):
     log = frame(spark, HISTORY, [score(1, "1969-12-31 12:00"), score(2, "1970-01-01 12:00")])
     spine = series.time_spine(log, "1 second")

@@ -7,6 +7,7 @@ import pytest
 from threadmood.operators.posts import select_posts
 from threadmood.plans.analysis import record_texts
 from threadmood.plans.buckets import read_community_buckets, write_community_buckets
+from threadmood.plans.ingest import load_listings
 from threadmood.queries import communities, content, dashboard, history, models, scoring, series
 from threadmood.queries.dataset import Dataset
 from threadmood.sources.csv_text import accepted, parse_post_files, parse_score_files
@@ -82,6 +83,13 @@ def test_community_and_range_reach_the_scan_that_reads_text(data, plan_of):
     assert "TakeOrderedAndProject" in plan
 
 
+def test_a_range_opens_only_its_dates_of_a_loaded_archive(spark, data, plan_of, tmp_path):
+    paths = str(tmp_path / "archive"), str(tmp_path / "quarantine")
+    archive, _ = load_listings(spark, data.path("listing_lines"), *paths)
+    plan = plan_of(select_posts(archive, start="2024-03-25"))
+    assert re.search(r"PartitionFilters: \[.*\(posted_on#\d+ >= 2024-03-25\)\]", plan)
+
+
 def test_one_community_is_pruned_by_folder_and_by_row_group(spark, data, plan_of, tmp_path):
     write_community_buckets(spark, data.path("score_history"), str(tmp_path), "1 day")
     plan = plan_of(read_community_buckets(spark, str(tmp_path), "python"))

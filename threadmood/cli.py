@@ -64,10 +64,15 @@ _PARAMETERS = {
     "interval": {"help": "keep running and look for input this often, such as '1 minute'"},
     "inboxes": {"nargs": "+", "help": "the folders in which Parquet files arrive"},
     "job": {"choices": list(LIVE_JOBS)},
-    "name": {"choices": list(named_queries()), "metavar": "name", "help": "one of: %(choices)s"},
+    "name": {"choices": list(named_queries()), "metavar": "name", "help": "see below"},
 }
 
 
+def _query_list() -> str:
+    lines = [f"  {name}\n      {query.run.__doc__}" for name, query in named_queries().items()]
+    return "\n".join(["queries:", *lines])
+
+
 def _add_model_options(command: argparse.ArgumentParser) -> None:
     source = command.add_mutually_exclusive_group()
     source.add_argument("--word-lists", help="folder of word tables; by default the starter lists")
@@ -93,9 +98,14 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="threadmood", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True, metavar="command")
     for command_name, job in COMMANDS.items():
-        summary = inspect.getdoc(job).splitlines()[0].replace("``", "")
+        description = inspect.getdoc(job).replace("``", "")
         command = commands.add_parser(
-            command_name, help=summary, description=summary, argument_default=argparse.SUPPRESS
+            command_name,
+            help=description.splitlines()[0],
+            description=description,
+            epilog=_query_list() if job is run_query else None,
+            formatter_class=argparse.RawDescriptionHelpFormatter,
+            argument_default=argparse.SUPPRESS,
         )
         for name, parameter in list(inspect.signature(job).parameters.items())[1:]:
             if name == "scorer":

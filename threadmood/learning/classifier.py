@@ -3,14 +3,15 @@
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import product
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import CountVectorizer
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.tuning import CrossValidator
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadmood.functions.text import words
@@ -18,13 +19,18 @@ from threadmood.functions.times import Moment, instant
 from threadmood.operators.labels import has_both_classes, with_verdict
 from threadmood.reports.models import accuracy
 from threadmood.runtime import materialize
-from threadmood.sources.outputs import write_parquet
+from threadmood.sources.files import Location
+from threadmood.sources.outputs import swap_in, write_parquet
 
 logger = logging.getLogger(__name__)
 
 # The model keeps the most frequent terms, which bounds its size whatever the corpus.
 VOCABULARY_SIZE = 2**18
 
+FEATURE_SETS = ("words", "words_and_pairs")
+
+_TRIALS = "features string, regularization double, auc double, auc_spread double, chosen boolean"
+
 # A term that every text has, so that the vocabulary is never empty. No word can look like it.
 _ANY_TEXT = "<text>"
 
@@ -45,15 +51,23 @@ def with_terms(texts: DataFrame) -> DataFrame:
     )
 
 
-def _stages(regularization: float) -> tuple[CountVectorizer, LogisticRegression]:
-    vectorizer = CountVectorizer(
-        inputCol="words", outputCol="features", binary=True, minDF=2, vocabSize=VOCABULARY_SIZE
+def _vectorizer(terms: str) -> CountVectorizer:
+    """Marks which terms of a feature set occur, in the column ``<terms>_vector``."""
+    return CountVectorizer(
+        inputCol=terms, outputCol=f"{terms}_vector", binary=True, minDF=2, vocabSize=VOCABULARY_SIZE
     )
+
+
+def _regression() -> LogisticRegression:
     # Without standardization, rare words are not given the same say as well attested ones.
-    regression = LogisticRegression(
-        regParam=regularization, standardization=False, maxIter=30, tol=1e-3
-    )
-    return vectorizer, regression
+    return LogisticRegression(standardization=False, maxIter=30, tol=1e-3)
+
+
+def _save(spark: SparkSession, model: PipelineModel, path: str) -> None:
+    if Location(spark.sparkContext, path).exists():
+        swap_in(spark, path, model.save)
+    else:
+        model.save(path)
 
 
 def _examples(texts: DataFrame, labels: DataFrame) -> DataFrame:
@@ -94,7 +108,7 @@ class TrainedClassifier:
 def train(
     texts: DataFrame, labels: DataFrame, model_path: str, regularization: float = 0.02
 ) -> TrainedClassifier:
-    """Fit a model to the labelled texts, save it at a new path, and return it as loaded back.
+    """Fit a model to the labelled texts, save it, and return it as loaded back.
 
     If the labels lack a class there is nothing to learn, and nothing is saved.
     """
@@ -102,7 +116,9 @@ def train(
     if not has_both_classes(examples):
         logger.warning("The training posts lack a class, so every post gets a probability of 0.5.")
         return TrainedClassifier(None)
-    Pipeline(stages=list(_stages(regularization))).fit(with_terms(examples)).save(model_path)
+    regression = _regression().setParams(featuresCol="words_vector", regParam=regularization)
+    model = Pipeline(stages=[_vectorizer("words"), regression]).fit(with_terms(examples))
+    _save(texts.sparkSession, model, model_path)
     return TrainedClassifier.load(model_path)
 
 
@@ -140,32 +156,30 @@ def tune(
         a class, no candidate is judged or chosen.
     """
     spark = texts.sparkSession
-    vectorizer, regression = _stages(regularizations[0])
-    grid = (
-        ParamGridBuilder()
-        .addGrid(vectorizer.inputCol, ["words", "words_and_pairs"])
-        .addGrid(regression.regParam, list(regularizations))
-        .build()
-    )
+    candidates = list(product(FEATURE_SETS, regularizations))
     examples = _examples(texts, labels).withColumn("fold", F.pmod(F.hash("text"), F.lit(folds)))
-    outcomes = [(None, None, False)] * len(grid)
-    if examples.select("fold", "label").distinct().count() == 2 * folds:
-        validated = CrossValidator(
-            estimator=Pipeline(stages=[vectorizer, regression]),
-            estimatorParamMaps=grid,
-            evaluator=BinaryClassificationEvaluator(),
-            numFolds=folds,
-            foldCol="fold",
-            parallelism=len(grid),
-        ).fit(with_terms(examples).drop("text"))
-        validated.bestModel.save(model_path)
-        best = validated.avgMetrics.index(max(validated.avgMetrics))
-        measured = enumerate(zip(validated.avgMetrics, validated.stdMetrics))
-        outcomes = [(float(auc), float(spread), i == best) for i, (auc, spread) in measured]
-    return spark.createDataFrame(
-        [
-            (candidate[vectorizer.inputCol], candidate[regression.regParam], *outcome)
-            for candidate, outcome in zip(grid, outcomes)
+    if examples.select("fold", "label").distinct().count() < 2 * folds:
+        return spark.createDataFrame([(*each, None, None, False) for each in candidates], _TRIALS)
+
+    # The vocabularies use no labels, so all folds and candidates share one set of stored vectors.
+    vectorizers = Pipeline(stages=list(map(_vectorizer, FEATURE_SETS))).fit(with_terms(examples))
+    vectors = materialize(vectorizers.transform(with_terms(examples)).drop("text", *FEATURE_SETS))
+    regression = _regression()
+    validated = CrossValidator(
+        estimator=regression,
+        estimatorParamMaps=[
+            {regression.featuresCol: f"{terms}_vector", regression.regParam: strength}
+            for terms, strength in candidates
         ],
-        "features string, regularization double, auc double, auc_spread double, chosen boolean",
-    )
+        evaluator=BinaryClassificationEvaluator(),
+        numFolds=folds,
+        foldCol="fold",
+        parallelism=len(candidates),
+    ).fit(vectors)
+
+    best = candidates[validated.avgMetrics.index(max(validated.avgMetrics))]
+    vectorizer = vectorizers.stages[FEATURE_SETS.index(best[0])]
+    _save(spark, PipelineModel([vectorizer, validated.bestModel]), model_path)
+    trials = zip(candidates, validated.avgMetrics, validated.stdMetrics)
+    rows = [(*each, float(auc), float(spread), each == best) for each, auc, spread in trials]
+    return spark.createDataFrame(rows, _TRIALS)

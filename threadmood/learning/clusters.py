@@ -25,14 +25,16 @@ class _Group(NamedTuple):
     outermost: Point
 
 
+def _squared_distance(centre: Point) -> Column:
+    offsets = [f"({axis} - {at!r}D)" for axis, at in zip(HEADLINE_METRICS, centre)]
+    return F.expr(" + ".join(f"{offset} * {offset}" for offset in offsets))
+
+
 def _assign(points: DataFrame, centres: Sequence[Point]) -> DataFrame:
     """Add the nearest centre's number as ``cluster``, the lower on a tie, and its ``distance``."""
-    squares = [
-        sum((F.col(axis) - at) * (F.col(axis) - at) for axis, at in zip(HEADLINE_METRICS, centre))
-        for centre in centres
-    ]
+    squares = F.array(*map(_squared_distance, centres)).cast("array<double>")
     least = F.array_min("squares")
-    return points.withColumn("squares", F.array(*squares).cast("array<double>")).withColumns(
+    return points.withColumn("squares", squares).withColumns(
         {"cluster": (F.array_position("squares", least) - 1).cast("int"), "distance": F.sqrt(least)}
     )
 
@@ -45,7 +47,7 @@ def _mean_point() -> Column:
 def _groups(points: DataFrame, centres: Sequence[Point]) -> list[_Group]:
     """A summary of the points of each centre that has any."""
     outermost = F.array(*(F.max_by(axis, "distance") for axis in HEADLINE_METRICS))
-    spread = F.sum(F.col("distance") * F.col("distance"))
+    spread = F.sum(F.array_min("squares"))
     rows = _assign(points, centres).groupBy("cluster").agg(spread, _mean_point(), outermost)
     return [_Group(row[1], tuple(row[2]), tuple(row[3])) for row in sorted(rows.collect())]
 

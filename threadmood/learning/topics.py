@@ -17,8 +17,9 @@ VOCABULARY_SIZE = 20_000
 # A word tells topics apart if enough posts use it, but no more than this share of all posts.
 MIN_POSTS = 5
 MAX_POST_SHARE = 0.05
-# Online LDA learns from a fresh draw of about this many posts in each iteration.
-POSTS_PER_ITERATION = 8_000
+# The iterations of online LDA add up to one pass over the posts, or to more where that would give
+# each fewer posts than this.
+MIN_POSTS_PER_ITERATION = 5_000
 
 
 def assign_topics(
@@ -45,7 +46,7 @@ def assign_topics(
     model = LDA(
         k=topics,
         maxIter=iterations,
-        subsamplingRate=min(1.0, POSTS_PER_ITERATION / post_count),
+        subsamplingRate=min(1.0, max(1 / iterations, MIN_POSTS_PER_ITERATION / post_count)),
         learningOffset=2.0,
         seed=seed,
     ).fit(counted)

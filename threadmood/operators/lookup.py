@@ -44,6 +44,11 @@ class Lookup:
         """Measure ``table`` and wrap it."""
         return cls(table, key, size_in_bytes(table))
 
+    @property
+    def fits_broadcast(self) -> bool:
+        """Whether the table is small enough to be sent to every executor."""
+        return self.size <= BROADCAST_BYTES
+
     def with_table(self, table: DataFrame) -> "Lookup":
         """A lookup over a table derived from this one and no larger, without measuring again."""
         return replace(self, table=table)
@@ -56,7 +61,7 @@ class Lookup:
                 a task that is run again sends every row to the same place.
             how: ``inner``, ``left`` or ``semi``.
         """
-        if self.size <= BROADCAST_BYTES:
+        if self.fits_broadcast:
             # Spark probes a broadcast table much faster by a long than by a text. ``between`` tests
             # the texts for equality as well, without making them part of the probe key.
             key, listed = F.col(self.key), F.col("_listed")

@@ -1,6 +1,7 @@
 """Operators that turn the archive of fetches into posts, and posts into texts."""
 
 from datetime import UTC, datetime, timedelta
+from operator import ge, le
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,8 +16,9 @@ from threadmood.functions.text import (
     words,
 )
 from threadmood.functions.times import Moment, as_utc
+from threadmood.operators.lookup import Lookup
 from threadmood.operators.ranking import first_per_key, with_rank
-from threadmood.schemas import POSTS
+from threadmood.schemas import ARCHIVE_PARTITION, POSTS
 
 # A collection reads this many of the newest posts, and keeps those of this period.
 DEFAULT_LIMIT = 1000
@@ -48,19 +50,6 @@ def matches_query(query: str | None) -> Column:
     return mentions_all(_title_and_body(), words(F.lit(query))) if query else F.lit(True)
 
 
-def created_between(start: Moment | None, end: Moment | None) -> Column:
-    """Whether a post was created in a range, both ends included; ``None`` leaves one open.
-
-    The stored epoch seconds are compared, not the derived time, so the filter reaches the scan.
-    """
-    inside = F.lit(True)
-    if start is not None:
-        inside &= F.col("created_utc") >= as_utc(start).timestamp()
-    if end is not None:
-        inside &= F.col("created_utc") <= as_utc(end).timestamp()
-    return inside
-
-
 def trailing_period(
     now: Moment | None = None, period: timedelta = DEFAULT_PERIOD
 ) -> tuple[datetime, datetime]:
@@ -74,6 +63,20 @@ def usable_fetches(archive: DataFrame) -> DataFrame:
     return archive.where(F.col("id").isNotNull() & is_finite(F.col("created_utc")))
 
 
+def created_in(posts: DataFrame, start: Moment | None, end: Moment | None) -> DataFrame:
+    """The rows created in a range, both ends included; ``None`` leaves an end open.
+
+    The stored epoch seconds are compared, not the derived time, so the filter reaches the scan.
+    In an archive that is laid out by date, the other dates' folders are not opened.
+    """
+    for bound, compare in ((start, ge), (end, le)):
+        if bound is not None:
+            posts = posts.where(compare(F.col("created_utc"), as_utc(bound).timestamp()))
+            if ARCHIVE_PARTITION in posts.columns:
+                posts = posts.where(compare(F.col(ARCHIVE_PARTITION), as_utc(bound).date()))
+    return posts
+
+
 def current_posts(archive: DataFrame) -> DataFrame:
     """Each post as its latest usable fetch shows it."""
     return first_per_key(usable_fetches(archive), ["id"], [F.desc("fetch_id")])
@@ -87,13 +90,12 @@ def drop_superseded(fetches: DataFrame, archive: DataFrame) -> DataFrame:
     return fetches.join(latest, "id").where(is_latest).select(*fetches.columns)
 
 
-def current_posts_where(archive: DataFrame, condition: Column) -> DataFrame:
-    """The current posts that meet a condition, shuffling the text of only those that may.
-
-    An edit can move a post into or out of the condition, so filtering first is not enough: the
-    survivors are checked against the latest fetch ids, which takes three narrow columns.
-    """
-    return drop_superseded(current_posts(archive.where(condition)), archive)
+def current_posts_among(archive: DataFrame, ids: DataFrame) -> DataFrame:
+    """The current posts with the given ids. If those are few, no other text is shuffled."""
+    wanted = Lookup.measure(ids.select("id"), "id")
+    if wanted.fits_broadcast:
+        return current_posts(wanted.join(archive, ["fetch_id"], "semi"))
+    return current_posts(archive).join(wanted.table, "id", "semi")
 
 
 def newest(posts: DataFrame, limit: int | None = DEFAULT_LIMIT) -> DataFrame:
@@ -121,11 +123,17 @@ def select_posts(
     busy community may come back empty. An argument that is ``None`` selects everything.
     """
     # Posts before the range cannot displace any in it, but posts after it do use up the limit.
-    listed = created_between(start, end if limit is None else None)
+    listed = created_in(archive, start, end if limit is None else None)
     if community is not None:
-        listed &= F.col("community") == community
-    listing = newest(current_posts_where(archive, listed & matches_query(query)), limit)
-    return listing.where(created_between(start, end))
+        listed = listed.where(F.col("community") == community)
+    candidates = current_posts(listed.where(matches_query(query)))
+
+    # Filtering first keeps other text out of the shuffle, but an edit may have moved a candidate
+    # out of the selection. Only a later fetch can show that, and it takes three narrow columns.
+    later = archive
+    if start is not None:
+        later = archive.where(F.col("fetch_id") >= listed.agg(F.min("fetch_id")).scalar())
+    return created_in(newest(drop_superseded(candidates, later), limit), start, end)
 
 
 def normalize(posts: DataFrame, *leading: str, zone: str | None = None) -> DataFrame:

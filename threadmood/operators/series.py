@@ -75,8 +75,13 @@ def time_spine(
 
 
 def fill_gaps(stats: DataFrame, spine: DataFrame) -> DataFrame:
-    """One row for each step of the spine; steps without statistics hold nulls."""
-    return spine.join(stats, spine.columns, "left")
+    """One row for each row of the spine, with nulls where there are no statistics.
+
+    The spine's columns are the key, in which null is a value like any other.
+    """
+    renamed = {key: f"_{key}" for key in spine.columns}
+    same_key = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
+    return spine.join(stats.withColumnsRenamed(renamed), same_key, "left").drop(*renamed.values())
 
 
 def zero_fill(stats: DataFrame) -> DataFrame:
@@ -84,9 +89,17 @@ def zero_fill(stats: DataFrame) -> DataFrame:
     return stats.fillna(0, [name for name in stats.columns if name.endswith(("_mean", "_count"))])
 
 
-def bucketize(scores: DataFrame, width: Width = HOUR, by: Sequence[str] = ()) -> DataFrame:
-    """The gap-free, zero-filled series of means and counts, one series per group of ``by``."""
-    return zero_fill(fill_gaps(bucket_stats(scores, width, by), time_spine(scores, width, by)))
+def bucketize(
+    scores: DataFrame, width: Width = HOUR, by: Sequence[str] = (), span: DataFrame | None = None
+) -> DataFrame:
+    """The gap-free, zero-filled series of means and counts, one series per group of ``by``.
+
+    Args:
+        span: cheaper rows with the same groups and the same first and last times, such as the
+            history before cleaning. Without it the scores are read a second time for their span.
+    """
+    spine = time_spine(scores if span is None else span, width, by)
+    return zero_fill(fill_gaps(bucket_stats(scores, width, by), spine))
 
 
 def bucketize_many(scores: DataFrame, widths: Sequence[Width]) -> DataFrame:

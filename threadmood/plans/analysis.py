@@ -1,6 +1,7 @@
 """The analysis run and its three steps: score posts, clean the history, rebuild the buckets."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +15,6 @@ from threadmood.runtime import cached
 from threadmood.schemas import BUCKETS, SCORES
 from threadmood.scoring.scorer import Scorer
 from threadmood.sources.csv_text import accepted, rejected
-from threadmood.sources.files import Location
 from threadmood.sources.inputs import (
     file_format,
     read_csv,
@@ -96,22 +96,25 @@ def clean_history(
 ) -> DataFrame:
     """Keep the first row of each key, in time order, and return the history as it is stored.
 
-    Without ``output_path``, or with the same path, the history is replaced where it is; a failure
-    leaves the old one intact. A path that ends in ``.csv`` gets scores CSV, a plain Parquet
-    history stays plain, and any other path is a stored history.
+    Without ``output_path``, or with the same path, the history is replaced where it is and in the
+    format that it has; a failure leaves the old one intact. Another output becomes a stored
+    history, or scores CSV if its name ends in ``.csv``.
     """
-    target = Location(spark.sparkContext, output_path or input_path)
+    path = output_path or input_path
     cleaned = clean(read_history(spark, input_path), keys)
-    as_csv = file_format(spark, target.path) == "csv"
-    if not as_csv and (is_stored_table(spark, target.path) or not target.exists()):
-        return stored_history(spark, target.path).replace(cleaned)
+    in_place = path.rstrip("/") == input_path.rstrip("/")
+    if file_format(spark, path) == "csv":
+        write = partial(write_csv, cleaned.select(*SCORES.names))
+    elif in_place and not is_stored_table(spark, path):
+        write = partial(write_parquet, cleaned)
+    else:
+        return stored_history(spark, path).replace(cleaned)
 
-    rows, write = (cleaned.select(*SCORES.names), write_csv) if as_csv else (cleaned, write_parquet)
-    if target.exists():
-        swap_in(spark, target.path, lambda staged: write(rows, staged))
+    if in_place:
+        swap_in(spark, path, write)
     else:
-        write(rows, target.path)
-    return read_history(spark, target.path)
+        write(path)
+    return read_history(spark, path)
 
 
 def write_buckets(scores: DataFrame, output_path: str, width: Width = HOUR) -> None:

@@ -27,10 +27,10 @@ def write_community_buckets(
     spark: SparkSession, history_path: str, output_path: str, width: Width = HOUR
 ) -> DataFrame:
     """Clean and bucket each community on its own, overwrite one table with all, and return it."""
-    history = read_history(spark, history_path)
+    history = read_history(spark, history_path).where(F.col("community").isNotNull())
     scores = finite_metrics(first_known_scores(history, ["community", "timestamp"]))
     laid_out = (
-        bucketize(scores, width, by=["community"])
+        bucketize(scores, width, by=["community"], span=history)
         .withColumn("shard", _shard(F.col("community")))
         .hint("rebalance", "shard")
         .sortWithinPartitions("shard", "community", "bucket")

@@ -9,7 +9,7 @@ from threadmood.functions.times import utc_day
 from threadmood.operators.posts import publish_time
 from threadmood.operators.ranking import first_per_key
 from threadmood.runtime import cached, materialize
-from threadmood.schemas import SCORE_FILES, SCORES
+from threadmood.schemas import ARCHIVE_PARTITION, SCORE_FILES, SCORES
 from threadmood.sources.csv_text import accepted, parse_score_files, rejected
 from threadmood.sources.files import Location
 from threadmood.sources.inputs import (
@@ -33,7 +33,7 @@ class Import(NamedTuple):
 def load_listings(
     spark: SparkSession, lines_path: str, archive_path: str, quarantine_path: str
 ) -> Import:
-    """Append JSON dump lines to the archive, which is laid out by ``posted_on`` date.
+    """Append JSON dump lines to the archive, which is laid out by posting date.
 
     Returns:
         The whole archive after loading, and the lines that this load quarantined.
@@ -43,9 +43,9 @@ def load_listings(
         last_fetch = read_archive(spark, archive_path).agg(F.max("fetch_id")).first()[0] or 0
     lines = read_listing_lines(spark, lines_path, after=last_fetch)
     with cached(parse_listing_lines(lines)) as parsed:
-        dated = loadable(parsed).withColumn("posted_on", utc_day(publish_time()))
-        writer = grouped_for_writing(dated, "posted_on", "fetch_id").write.mode("append")
-        writer.partitionBy("posted_on").parquet(archive_path)
+        dated = loadable(parsed).withColumn(ARCHIVE_PARTITION, utc_day(publish_time()))
+        writer = grouped_for_writing(dated, ARCHIVE_PARTITION, "fetch_id").write.mode("append")
+        writer.partitionBy(ARCHIVE_PARTITION).parquet(archive_path)
         quarantined = append_to(quarantine_path, unloadable(parsed))
     return Import(read_archive(spark, archive_path), quarantined)
 

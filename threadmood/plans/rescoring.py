@@ -12,7 +12,12 @@ from threadmood.operators.history import (
     model_failed,
     with_emotion,
 )
-from threadmood.operators.posts import archive_texts, current_posts, prepare_texts
+from threadmood.operators.posts import (
+    archive_texts,
+    current_posts,
+    current_posts_among,
+    prepare_texts,
+)
 from threadmood.plans.analysis import append_scores
 from threadmood.runtime import materialize
 from threadmood.schemas import METRICS, MODEL_METRICS
@@ -54,7 +59,7 @@ def repair_scores(
     first = finite_metrics(first_known_scores(history.read(), ["id"]))
     damaged = materialize(first.where(reduce(or_, map(model_failed, MODEL_METRICS))))
 
-    posts = current_posts(read_archive(spark, archive_path)).join(damaged, "id", "semi")
+    posts = current_posts_among(read_archive(spark, archive_path), damaged)
     fresh = scorer.score(prepare_texts(posts, "id")).select("id", F.struct(*METRICS).alias("fresh"))
     mendable = {
         model: model_failed(model) & F.col("fresh")[owned[0]].isNotNull()

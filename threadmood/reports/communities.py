@@ -10,18 +10,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from threadmood.functions.scores import EMOTIONS, is_negative, means
-from threadmood.functions.times import (
-    DAY,
-    HOUR,
-    epoch_steps,
-    floor_time,
-    utc_day,
-    utc_month,
-    utc_week,
-)
+from threadmood.functions.times import DAY, HOUR, epoch_steps, utc_day, utc_month, utc_week
 from threadmood.operators.lookup import Lookup
 from threadmood.operators.ranking import with_rank
-from threadmood.operators.series import fill_gaps, time_spine
+from threadmood.operators.series import fill_gaps
 from threadmood.reports.panels import emotion_counts
 from threadmood.schemas import HEADLINE_METRICS
 
@@ -35,20 +27,31 @@ _LEAD_IN_HALF_LIVES = 128
 
 def rolling_trend(scores: DataFrame, days: int = 7) -> DataFrame:
     """Each community's daily means beside the means over its trailing ``days`` calendar days."""
-    daily = scores.groupBy("community", floor_time("timestamp", DAY).alias("bucket")).agg(
+    totals = F.struct(
         F.count("*").alias("posts"),
         *(F.sum(metric).alias(f"{metric}_sum") for metric in TREND_METRICS),
         *(F.count(metric).alias(f"{metric}_count") for metric in TREND_METRICS),
     )
-    trailing = Window.partitionBy("community").orderBy("bucket").rowsBetween(1 - days, 0)
+    community = Window.partitionBy("community")
+    last_quiet_day = F.date_sub(F.lead("busy_day").over(community.orderBy("busy_day")), 1)
+    # Each busy day brings the quiet days after it along, which fills the gaps without a join.
+    daily = (
+        scores.groupBy("community", utc_day("timestamp").alias("busy_day"))
+        .agg(totals.alias("totals"))
+        .withColumn("until", F.coalesce(last_quiet_day, "busy_day"))
+        .withColumn("day", F.explode(F.sequence("busy_day", "until")))
+        .withColumn("totals", F.when(F.col("day") == F.col("busy_day"), F.col("totals")))
+        .select("community", "day", "totals.*")
+    )
+    trailing = community.orderBy("day").rowsBetween(1 - days, 0)
 
     def trailing_mean(metric: str) -> Column:
         total, count = F.sum(f"{metric}_sum"), F.sum(f"{metric}_count")
         return F.try_divide(total.over(trailing), count.over(trailing))
 
-    return fill_gaps(daily, time_spine(scores, DAY, ["community"], closing_step=False)).select(
+    return daily.select(
         "community",
-        utc_day("bucket").alias("day"),
+        "day",
         F.coalesce("posts", F.lit(0)).alias("posts"),
         *(F.try_divide(f"{m}_sum", f"{m}_count").alias(f"{m}_mean") for m in TREND_METRICS),
         *(trailing_mean(metric).alias(f"{metric}_{days}d") for metric in TREND_METRICS),

@@ -7,7 +7,7 @@ expect the column ``emotion`` as well.
 from collections.abc import Sequence
 from itertools import combinations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from threadmood.functions.numbers import clamp
@@ -97,17 +97,30 @@ def model_points(scores: DataFrame) -> DataFrame:
 def sample_points(scores: DataFrame, per_emotion: int = 500, seed: int = 0) -> DataFrame:
     """An even random draw of ``model_points`` from each emotion, for plotting.
 
-    Rows are drawn by a hash of ``seq``, so the sample does not depend on their order. ``weight``
-    is the number of rows that a drawn one stands for.
+    Each row gets a ticket from a hash of ``seq`` and the lowest tickets win, so the sample does not
+    depend on the order of rows. ``weight`` is the number of rows that a drawn one stands for.
     """
-    lottery = [F.xxhash64(F.lit(seed), "seq"), "seq"]
-    drawn = top_per_group(model_points(scores), ["emotion"], lottery, per_emotion)
-    weight = F.count("*") / F.least(F.count("*"), F.lit(per_emotion))
-    # There is one weight for each of the five emotions.
-    weights = scores.groupBy("emotion").agg(weight.alias("weight"))
-    return drawn.join(F.broadcast(weights), "emotion").select(
-        "seq", "timestamp", *HEADLINE_METRICS, "emotion", "weight"
+    ticket = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "seq"), 1)
+    tier = F.floor(F.log2(ticket + 1.0))
+    # Counting tickets by magnitude shows exactly which tiers hold winners. Only those, about twice
+    # the sample at most, go to the one task that ranks an emotion.
+    so_far = F.sum("count").over(Window.partitionBy("emotion").orderBy("tier"))
+    size = F.sum("count")
+    draws = (
+        scores.groupBy("emotion", tier.alias("tier"))
+        .count()
+        .withColumn("has_winners", so_far - F.col("count") < per_emotion)
+        .groupBy("emotion")
+        .agg(
+            F.max(F.when(F.col("has_winners"), F.col("tier"))).alias("last_tier"),
+            (size / F.least(size, F.lit(per_emotion))).alias("weight"),
+        )
     )
+    points = model_points(scores)
+    # There is one draw for each of the five emotions.
+    entrants = points.join(F.broadcast(draws), "emotion").where(tier <= F.col("last_tier"))
+    winners = top_per_group(entrants, ["emotion"], [ticket, "seq"], per_emotion)
+    return winners.select(*points.columns, "weight")
 
 
 def _pair_statistics(name_a: str, name_b: str) -> Column:

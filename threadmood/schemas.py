@@ -63,6 +63,9 @@ _POST_FIELDS = schema_of(
 LISTING = schema_of(_POST_FIELDS, link_flair_text=STRING, community=STRING)
 ARCHIVE = schema_of(schema_of(fetch_id=LONG), LISTING, fetched_at=TIMESTAMP)
 
+# An archive that this library loads has a folder for each UTC date of posting.
+ARCHIVE_PARTITION = "posted_on"
+
 # The posts CSV. Here ``flair`` is the post's tag, not the classifier's score.
 POSTS = schema_of(_POST_FIELDS, flair=STRING, publish_date=TIMESTAMP)
 COMMUNITY_POSTS = schema_of(schema_of(community=STRING), POSTS)

@@ -4,19 +4,21 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-# Settings that can only be made when a session starts.
+# Settings of the sessions that the library starts itself.
 STARTUP = {
     "spark.ui.enabled": "false",
-    # Recording the Python call site of every expression triples the time that planning takes.
+    # Recording the Python call site of every expression slows the building of plans a lot.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Spark's default INT96 times carry no statistics, so time filters could not skip row groups.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
 
 # Results never depend on these settings, so a value that the user has set is left alone.
 TUNING = {
-    # Spark's default INT96 times carry no statistics, so time filters could not skip row groups.
-    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # The JVM lower-cases words just as well, and spares each executor loading the ICU tables.
     "spark.sql.icu.caseMappings.enabled": "false",
+    # Lets the number of partitions of cached rows follow their size, as it does for any shuffle.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # The live jobs remember every key that they have seen, which must not sit on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -38,3 +40,13 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Master and resources come from ``settings`` or spark-submit."""
     builder = SparkSession.builder.appName("threadmood")
     return configure(builder.config(map={**STARTUP, **(settings or {})}).getOrCreate())
+
+
+def sibling_session(spark: SparkSession, changes: Mapping[str, str]) -> SparkSession:
+    """A session on the same cluster with the same settings but for ``changes``."""
+    sibling = spark.newSession()
+    at_start = sibling.conf.getAll
+    for name, value in {**spark.conf.getAll, **changes}.items():
+        if at_start.get(name) != value:
+            sibling.conf.set(name, value)
+    return sibling

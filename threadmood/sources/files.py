@@ -2,6 +2,9 @@
 
 from pyspark import SparkContext
 
+# Spark's readers skip the names that start with a dot or an underscore.
+_VISIBLE = "[^._]*"
+
 
 class Location:
     """A file or folder on the storage that its path names."""
@@ -29,6 +32,14 @@ class Location:
         """The number of paths below this folder that match ``pattern``."""
         return len(self._storage.globStatus(self._hadoop_path(f"{self.path}/{pattern}")) or ())
 
+    def has_data(self) -> bool:
+        """Whether the path names a file, or a folder with an entry that is not hidden."""
+        return self.is_file() or self.count(_VISIBLE) > 0
+
+    def holds_only(self, pattern: str) -> bool:
+        """Whether every entry below the path is hidden or matches ``pattern``."""
+        return self.count(_VISIBLE) <= self.count(pattern)
+
     def rename(self, path: str) -> None:
         """Give the file or folder another path, which must be unused."""
         target = self._hadoop_path(path)

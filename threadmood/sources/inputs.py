@@ -182,7 +182,7 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
     """Read the archive of fetched posts, from Parquet or straight from JSON-lines dumps."""
     if file_format(spark, path) == "json":
         return loadable(parse_listing_lines(read_listing_lines(spark, path)))
-    return read_parquet(spark, path, ARCHIVE).select(*ARCHIVE.names)
+    return read_parquet(spark, path, ARCHIVE)
 
 
 def stored_history(spark: SparkSession, path: str) -> StoredTable:

@@ -44,10 +44,9 @@ def swap_in(spark: SparkSession, path: str, write: Callable[[str], object]) -> N
 def _overwrite(spark: SparkSession, writer: DataFrameWriter, path: str) -> None:
     """Save at ``path``, in the place of an earlier result but not of a folder of other files."""
     target = Location(spark.sparkContext, path)
-    entries = target.count("[^._]*")
-    if entries > target.count("{part-*,*=*}"):
+    if not target.holds_only("{part-*,*=*}"):
         raise FileExistsError(f"{path} holds files that are not an earlier result of a job.")
-    if entries or target.is_file():
+    if target.has_data():
         swap_in(spark, path, writer.save)
     else:
         writer.mode("append").save(path)

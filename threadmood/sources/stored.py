@@ -142,8 +142,7 @@ class StoredTable:
 
     def _require_own_location(self) -> None:
         """Refuse to start a table among other files, whose rows it would silently leave out."""
-        location = self._location
-        if location.is_file() or location.count("[^._]*") > location.count("write-*"):
+        if self._location.is_file() or not self._location.holds_only("write-*"):
             raise FileExistsError(
                 f"{self.path} holds files that are not a stored table. "
                 "Import them into a new location first."

@@ -14,32 +14,29 @@ from threadmood.sources.stored import StoredTable
 class FirstArrivals:
     """Keeps the first row of each key in a stream, however long after it a repeat comes.
 
-    Spark's ``dropDuplicates`` remembers keys across batches but picks any of a batch's rows. It is
-    therefore used only to announce the keys that are new; ``order`` then picks the row. The state
-    holds nothing but keys, and a batch costs the same however long the history is.
+    Spark's ``dropDuplicates`` would pick any of a batch's rows, and would send all rows of a hot
+    key to one task. Instead the state counts each key: a key is new if its count so far equals its
+    count in the batch, and ``order`` then picks the row. The state holds no rows, and a batch costs
+    the same however long the history is.
     """
 
     keys: Sequence[str]
     order: Sequence[str]
 
-    def mark(self, stream: DataFrame, eligible: Column | None = None) -> DataFrame:
-        """Add a marker row to the stream for each key that an eligible row brings first."""
-        candidates = stream if eligible is None else stream.where(eligible)
-        markers = candidates.select(*self.keys).dropDuplicates().withColumn("_marker", F.lit(True))
-        rows = stream.withColumn("_marker", F.lit(False))
-        return rows.unionByName(markers, allowMissingColumns=True)
+    def tally(self, stream: DataFrame, eligible: Column | None = None) -> DataFrame:
+        """Add a row to each batch for each of its keys, with the number of times it was seen."""
+        counted = stream if eligible is None else stream.where(eligible)
+        tallies = counted.groupBy(*self.keys).agg(F.count("*").alias("_seen"))
+        return stream.unionByName(tallies, allowMissingColumns=True)
 
     def admit(self, batch: DataFrame) -> DataFrame:
-        """The first row of each marked key, from the markers and eligible rows of a batch."""
-        columns = [name for name in batch.columns if name != "_marker"]
-        arrival = F.when(~F.col("_marker"), F.struct(*self.order))
-        first_row = F.min_by(F.struct(*columns), arrival)
-        return (
-            batch.groupBy(*self.keys)
-            .agg(F.bool_or("_marker").alias("_new"), first_row.alias("_row"))
-            .where("_new")
-            .select("_row.*")
-        )
+        """The first row of each new key, from the tallies and the eligible rows of a batch."""
+        row = F.struct(*(name for name in batch.columns if name != "_seen"))
+        is_row = F.col("_seen").isNull()
+        is_new = F.max("_seen") == F.count_if(is_row)
+        first_row = F.min_by(row, F.when(is_row, F.struct(*self.order)))
+        firsts = batch.groupBy(*self.keys).agg(is_new.alias("_new"), first_row.alias("_row"))
+        return firsts.where("_new").select("_row.*")
 
 
 def added_to_stored(

@@ -19,8 +19,6 @@ class LiveJob(ABC):
     score counts however late it is, just as it would in a batch run.
     """
 
-    output_mode = "append"
-
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
@@ -51,7 +49,7 @@ class LiveJob(ABC):
         trigger = {"availableNow": True} if interval is None else {"processingTime": interval}
         return (
             self.plan(*streams)
-            .writeStream.outputMode(self.output_mode)
+            .writeStream.outputMode("update")
             .option("checkpointLocation", f"{self.folder}/checkpoint")
             .foreachBatch(self._process)
             .trigger(**trigger)

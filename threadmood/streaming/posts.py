@@ -73,7 +73,7 @@ class LiveScorer(LiveJob):
     def plan(self, fetches: DataFrame) -> DataFrame:
         timestamp = publish_time().alias("timestamp")
         texts = prepare_texts(usable_fetches(fetches), "id", "fetch_id", "community", timestamp)
-        return self._first.mark(texts)
+        return self._first.tally(texts)
 
     def reduce(self, batch: DataFrame) -> DataFrame:
         return self._scorer.score(self._first.admit(batch))
@@ -105,7 +105,7 @@ class LiveAnalysis(LiveJob):
         usable = F.col("reason").isNull()
         records = parse_post_files(files).where(~usable | has_text())
         needed = [*RECORD_ORIGIN.names, "id", *REQUIRED_POST_COLUMNS, "reason", "raw"]
-        return self._first.mark(records.select(*needed), eligible=usable)
+        return self._first.tally(records.select(*needed), eligible=usable)
 
     def absorb(self, rows: DataFrame, label: str) -> None:
         self.quarantine.append(rejected(rows), label)
@@ -126,8 +126,6 @@ class LiveScoringDelay(LiveJob):
     margin, and the state is two times per post however often it is repeated.
     """
 
-    output_mode = "update"
-
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         layout = schema_of(

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from threadmood.runtime import scratch_folder
+from threadmood.session import sibling_session
 from threadmood.streaming.job import LiveJob
 
 
@@ -31,9 +32,10 @@ def replay(job: LiveJob, *feeds: Feed, deliveries: int = 3) -> DataFrame:
     """Deliver the feeds to a job as file streams, part by part, and return its result.
 
     The job stops after each delivery and resumes from its checkpoint for the next, as it would
-    under a scheduler.
+    under a scheduler. Its state is split into one store per core, as each has a cost per batch.
     """
-    spark = job.spark
+    cores = job.spark.sparkContext.defaultParallelism
+    spark = sibling_session(job.spark, {"spark.sql.shuffle.partitions": str(cores)})
     inboxes = [scratch_folder(spark, "inbox") for _ in feeds]
     for parts in zip(*(feed.split(deliveries) for feed in feeds)):
         streams = []

@@ -44,7 +44,7 @@ class ScoreLogJob(LiveJob):
     def plan(self, log: DataFrame) -> DataFrame:
         scores = finite_metrics(log).select(*CLEAN_SCORES.names)
         keyed = scores if self.keeps_null_keys else scores.dropna(subset=list(self.keys))
-        return FirstArrivals(self.keys, ["seq"]).mark(keyed)
+        return FirstArrivals(self.keys, ["seq"]).tally(keyed)
 
     def reduce(self, batch: DataFrame) -> DataFrame:
         return self.summarize(FirstArrivals(self.keys, ["seq"]).admit(batch))
