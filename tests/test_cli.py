@@ -42,3 +42,15 @@ def test_three_commands_lead_from_a_dump_to_the_dashboard(tmp_path):
     main(["dashboard", history, dashboard])
     emotions = pq.read_table(f"{dashboard}/emotion_distribution")["emotion"].to_pylist()
     assert emotions == ["Very Negative", "Very Positive"]
+
+
+@pytest.mark.usefixtures("spark")
+def test_a_mistyped_model_folder_stops_the_job(tmp_path):
+    with pytest.raises(SystemExit, match="No model"):
+        main(["score", "posts.csv", str(tmp_path / "history"), "--word-lists", str(tmp_path)])
+
+
+@pytest.mark.usefixtures("spark")
+def test_a_named_query_can_be_stored(sample_dir, tmp_path):
+    main(["query", "extreme_posts", sample_dir, "--output-path", str(tmp_path)])
+    assert pq.read_table(tmp_path).num_rows == 6

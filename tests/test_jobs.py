@@ -29,7 +29,8 @@ from threadmood.schemas import (
     TIMESTAMP,
     schema_of,
 )
-from threadmood.sources.inputs import read_archive, read_csv, read_history
+from threadmood.sources.inputs import read_archive, read_history
+from threadmood.sources.loose_files import read_csv
 
 
 def csv_rows(folder: Path) -> list[dict]:

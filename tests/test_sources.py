@@ -15,6 +15,7 @@ from threadmood.schemas import LISTING_LINES, POST_FILES, POSTS
 from threadmood.sources import inputs
 from threadmood.sources.csv_text import accepted, parse_post_files, rejected
 from threadmood.sources.listings import parse_listing_lines
+from threadmood.sources.loose_files import read_csv
 from threadmood.sources.outputs import swap_in, write_csv, write_parquet
 
 NOON = "2024-01-01 12:00:00"
@@ -34,7 +35,7 @@ def test_written_csv_reads_back_exactly_here_and_in_python(spark, tmp_path_facto
     rows = [{"id": first, "title": second, "publish_date": at(NOON)} for first, second in records]
     write_csv(frame(spark, POSTS, rows), str(folder))
 
-    read_back = inputs.read_csv(spark, str(folder), POSTS).select("id", "title", "publish_date")
+    read_back = read_csv(spark, str(folder), POSTS).select("id", "title", "publish_date")
     assert_same_rows(read_back, [(a or None, b or None, at(NOON)) for a, b in records])
     parts = (io.StringIO(part.read_bytes().decode(), newline="") for part in folder.glob("*.csv"))
     assert_same_rows([(r["id"], r["title"]) for p in parts for r in csv.DictReader(p)], records)
@@ -80,6 +81,13 @@ def test_loose_files_are_numbered_as_written_and_keep_their_own_layout(spark, tm
     assert_same_rows(records.select("file_id", "title"), [(1, "first"), (2, "second")])
 
 
+def test_loose_score_files_may_differ_in_their_columns(spark, tmp_path):
+    (tmp_path / "a.csv").write_text(f"flair,timestamp\n0.5,{NOON}\n")
+    (tmp_path / "b.csv").write_text(f"timestamp,vader_pos\r\n{NOON},nan\r\n{NOON}\r\n")
+    lines = inputs.read_score_lines(spark, str(tmp_path)).select("line_no", "flair", "reason")
+    assert_same_rows(lines, [(2, 0.5, None), (2, None, None), (3, None, "field_count")])
+
+
 def test_files_that_cannot_be_held_whole_are_streamed(spark, tmp_path):
     content = f'{HEADER}"say ""hi""","b\nc",{NOON}\nshort\nlate,b,never\nlast,b,{NOON}\n'
     (tmp_path / "posts.csv.gz").write_bytes(gzip.compress(content.encode()))

@@ -89,7 +89,9 @@ def _scorer(spark: SparkSession, arguments: dict[str, object]) -> Scorer:
     else:
         scorer = starter_scorer(spark)
     if "classifier" in arguments:
-        return replace(scorer, classifier=TrainedClassifier.load(arguments.pop("classifier")))
+        scorer = replace(scorer, classifier=TrainedClassifier.load(arguments.pop("classifier")))
+    if not scorer.word_models and scorer.classifier is None:
+        raise SystemExit("No model could be loaded, so every score would be missing.")
     return scorer
 
 

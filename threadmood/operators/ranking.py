@@ -19,8 +19,8 @@ def top_per_group(
 ) -> DataFrame:
     """The first ``k`` rows of each group, numbered from 1 in the new column ``name``.
 
-    Spark plans a filter on ``row_number`` as a partial group limit, so each map task sends at
-    most ``k`` rows of a group through the shuffle, however hot the group is.
+    For ``k`` up to 1,000, Spark plans a filter on ``row_number`` as a partial group limit, so each
+    map task sends at most ``k`` rows of a group through the shuffle, however hot the group is.
     """
     place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     return rows.withColumn(name, place).where(F.col(name) <= k)

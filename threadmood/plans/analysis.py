@@ -15,13 +15,8 @@ from threadmood.runtime import cached
 from threadmood.schemas import BUCKETS, SCORES
 from threadmood.scoring.scorer import Scorer
 from threadmood.sources.csv_text import accepted, rejected
-from threadmood.sources.inputs import (
-    file_format,
-    read_csv,
-    read_history,
-    read_post_records,
-    stored_history,
-)
+from threadmood.sources.inputs import file_format, read_history, read_post_records, stored_history
+from threadmood.sources.loose_files import read_csv
 from threadmood.sources.outputs import swap_in, write_csv, write_parquet
 from threadmood.sources.stored import StoredTable, append_to, is_stored_table
 

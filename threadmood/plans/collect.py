@@ -18,8 +18,9 @@ from threadmood.operators.posts import (
 from threadmood.operators.requests import requested_posts
 from threadmood.runtime import materialize
 from threadmood.schemas import COMMUNITY_POSTS
-from threadmood.sources.inputs import read_archive, read_csv
-from threadmood.sources.outputs import grouped_for_writing, write_csv
+from threadmood.sources.inputs import read_archive
+from threadmood.sources.loose_files import read_csv
+from threadmood.sources.outputs import arranged_for_writing, write_csv
 
 logger = logging.getLogger(__name__)
 
@@ -81,7 +82,8 @@ def collect_requested(
     """Serve all requests at once; each one that keeps posts gets a folder ``request_id=<id>``."""
     kept = requested_posts(read_archive(spark, archive_path), requests)
     posts = materialize(normalize(kept, "request_id"))
-    write_csv(grouped_for_writing(posts, "request_id", "id"), output_path, ["request_id"])
+    newest_first = arranged_for_writing(posts, "request_id", F.desc("created_utc"), "id")
+    write_csv(newest_first, output_path, partition_by=["request_id"])
     return posts
 
 

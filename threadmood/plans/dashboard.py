@@ -14,7 +14,8 @@ from threadmood.reports.panels import all_panels
 from threadmood.runtime import materialize, run_together
 from threadmood.schemas import POSTS, SCORES
 from threadmood.scoring.scorer import Scorer
-from threadmood.sources.inputs import read_csv, read_history, stored_history
+from threadmood.sources.inputs import read_history, stored_history
+from threadmood.sources.loose_files import read_csv
 from threadmood.sources.outputs import write_parquet
 
 

@@ -2,24 +2,24 @@
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadmood.functions.times import utc_day
 from threadmood.operators.posts import publish_time
 from threadmood.operators.ranking import first_per_key
 from threadmood.runtime import cached, materialize
-from threadmood.schemas import ARCHIVE_PARTITION, SCORE_FILES, SCORES
-from threadmood.sources.csv_text import accepted, parse_score_files, rejected
+from threadmood.schemas import ARCHIVE_PARTITION, SCORES
+from threadmood.sources.csv_text import accepted, rejected
 from threadmood.sources.files import Location
 from threadmood.sources.inputs import (
     read_archive,
-    read_csv_files,
     read_listing_lines,
     read_post_records,
+    read_score_lines,
 )
 from threadmood.sources.listings import loadable, parse_listing_lines, unloadable
-from threadmood.sources.outputs import grouped_for_writing, write_csv
+from threadmood.sources.outputs import arranged_for_writing, write_csv
 from threadmood.sources.stored import append_to
 
 
@@ -44,7 +44,7 @@ def load_listings(
     lines = read_listing_lines(spark, lines_path, after=last_fetch)
     with cached(parse_listing_lines(lines)) as parsed:
         dated = loadable(parsed).withColumn(ARCHIVE_PARTITION, utc_day(publish_time()))
-        writer = grouped_for_writing(dated, ARCHIVE_PARTITION, "fetch_id").write.mode("append")
+        writer = arranged_for_writing(dated, ARCHIVE_PARTITION, "fetch_id").write.mode("append")
         writer.partitionBy(ARCHIVE_PARTITION).parquet(archive_path)
         quarantined = append_to(quarantine_path, unloadable(parsed))
     return Import(read_archive(spark, archive_path), quarantined)
@@ -67,23 +67,17 @@ def import_score_files(
     spark: SparkSession, files_path: str, table_path: str, quarantine_path: str
 ) -> Import:
     """Append the lines of score CSV files to one typed table, keeping their order and repeats."""
-    files = read_csv_files(spark, files_path, SCORE_FILES)
-    return _store_parsed(parse_score_files(files), table_path, quarantine_path)
+    return _store_parsed(read_score_lines(spark, files_path), table_path, quarantine_path)
 
 
 def clean_each_score_file(spark: SparkSession, files_path: str, output_path: str) -> DataFrame:
-    """Clean many bare score files, each into its own CSV folder ``file_id=<id>``.
+    """Clean many bare score files, each into its own time-ordered CSV folder ``file_id=<id>``.
 
-    The first line of each timestamp stays. Returns the rows with their ``position`` in the file.
+    The first line of each timestamp stays. Returns the rows that were written.
     """
-    lines = accepted(parse_score_files(read_csv_files(spark, files_path, SCORE_FILES)))
-    # A file arrives as a single value and leaves as a single file, which bounds this window.
-    by_time = Window.partitionBy("file_id").orderBy(F.asc_nulls_last("timestamp"))
-    cleaned = materialize(
-        first_per_key(lines.repartition("file_id"), ["file_id", "timestamp"], ["line_no"]).select(
-            "file_id", F.row_number().over(by_time).cast("long").alias("position"), *SCORES.names
-        )
-    )
-    in_order = grouped_for_writing(cleaned, "file_id").sortWithinPartitions("file_id", "position")
-    write_csv(in_order.drop("position"), output_path, partition_by=["file_id"])
+    lines = accepted(read_score_lines(spark, files_path))
+    firsts = first_per_key(lines, ["file_id", "timestamp"], ["line_no"])
+    cleaned = materialize(firsts.select("file_id", *SCORES.names))
+    in_order = arranged_for_writing(cleaned, "file_id", F.asc_nulls_last("timestamp"))
+    write_csv(in_order, output_path, partition_by=["file_id"])
     return cleaned

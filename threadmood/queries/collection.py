@@ -10,7 +10,8 @@ from threadmood.plans.collect import collect, collect_requested, export_posts
 from threadmood.queries import shared_sql as sql
 from threadmood.queries.dataset import Dataset
 from threadmood.schemas import POSTS
-from threadmood.sources.inputs import read_archive, read_csv
+from threadmood.sources.inputs import read_archive
+from threadmood.sources.loose_files import read_csv
 from threadmood.sources.outputs import write_csv
 
 COMMUNITY = "python"

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadmood.operators.history import union_scores
+from threadmood.operators.ranking import with_rank
 from threadmood.plans import ingest
 from threadmood.queries import shared_sql as sql
 from threadmood.queries.dataset import Dataset
@@ -118,7 +119,9 @@ UNION ALL BY NAME ({SCORES_CSV_READ_SQL})"""
 def clean_score_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean each score CSV file on its own, where line order tells which score came first."""
     data = Dataset(spark, data_dir)
-    return ingest.clean_each_score_file(spark, data.path("score_files"), data.output("cleaned"))
+    cleaned = ingest.clean_each_score_file(spark, data.path("score_files"), data.output("cleaned"))
+    placed = with_rank(cleaned, ["file_id"], [F.asc_nulls_last("timestamp")])
+    return placed.select("file_id", F.col("place").alias("position"), *SCORES.names)
 
 
 CLEAN_SCORE_FILES_SQL = f"""

@@ -2,40 +2,30 @@
 
 import re
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from threadmood.functions.times import parse_time
-from threadmood.operators.ranking import with_rank, with_sequence
-from threadmood.runtime import materialize
 from threadmood.schemas import (
     ARCHIVE,
     HISTORY,
     LISTING_LINES,
     LONG,
     POST_FILES,
+    SCORE_FILES,
     SCORES,
-    STRING,
     conform,
     schema_of,
 )
-from threadmood.sources.csv_text import (
-    POST_RECORDS,
-    REQUIRED_POST_COLUMNS,
-    parse_field,
-    parse_post_files,
-)
+from threadmood.sources.csv_text import parse_post_files, parse_score_files
 from threadmood.sources.files import Location
 from threadmood.sources.listings import loadable, parse_listing_lines
-from threadmood.sources.outputs import CSV_DIALECT
+from threadmood.sources.loose_files import CsvFiles, numbered_in_file_order, scan_csv, typed_by_name
 from threadmood.sources.stored import StoredTable, is_stored_table
 
 # A stored history also records which file and record a score came from, where there was one.
 STORED_HISTORY = schema_of(HISTORY, file_id=LONG, record_no=LONG)
 
-MAX_WHOLE_FILE_BYTES = 32 * 1024 * 1024
-
 _SUFFIX = re.compile(r"\.(parquet|csv|json)l?(?:\.(?:gz|bz2|zst))?/?$")
 
 
@@ -53,128 +43,41 @@ def read_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFram
     return spark.read.schema(schema).parquet(path)
 
 
-def _in_file_order(rows: DataFrame, name: str, after: int = 0) -> DataFrame:
-    """Number the rows of a file scan by file name and then by their place in the file.
-
-    The rows are stored, so that every reader sees the same numbers.
-    """
-    place = {
-        "_file": F.col("_metadata.file_path"),
-        "_split": F.col("_metadata.file_block_start"),
-        "_row": F.monotonically_increasing_id(),
-    }
-    numbered = with_sequence(rows.withColumns(place), list(place), name, after)
-    return materialize(numbered.drop(*place))
-
-
-def _csv_reader(spark: SparkSession, multi_line: bool) -> DataFrameReader:
-    """A reader that fails on a file with another header, instead of misplacing its fields."""
-    return spark.read.options(**CSV_DIALECT, multiLine=multi_line, enforceSchema=False)
-
-
-def _scan_csv(spark: SparkSession, path: str, multi_line: bool) -> DataFrame:
-    """The columns of CSV files as text, named by their header."""
-    return _csv_reader(spark, multi_line).csv(path)
-
-
-def _typed_by_name(texts: DataFrame, schema: StructType) -> DataFrame:
-    """Parse the text columns that ``schema`` names; the absent ones are null."""
-    present = dict(texts.dtypes)
-    parsed = {
-        field.name: parse_field(F.col(field.name), field.dataType)
-        for field in schema
-        if present.get(field.name) == "string"
-    }
-    return conform(texts.withColumns(parsed), schema)
-
-
-def read_csv(
-    spark: SparkSession, path: str, schema: StructType, *, multi_line: bool = True
-) -> DataFrame:
-    """Read CSV files of any size that share one header, finding the columns by name.
-
-    Args:
-        multi_line: allow line breaks inside quotes. Without them Spark can split a large file.
-    """
-    return _typed_by_name(_scan_csv(spark, path, multi_line), schema)
-
-
-def _loose_files(spark: SparkSession, path: str) -> DataFrame:
-    """CSV files as rows. A file is opened only if its ``content`` is used."""
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.csv*").load(path)
-    return files.withColumn("path", F.col("_metadata.file_path"))
-
-
-def _file_ids(files: DataFrame) -> DataFrame:
-    """A ``file_id`` for each ``path``, rising in the order in which the files were written."""
-    order = ["modificationTime", "path"]
-    return with_rank(files.select(order), [], order).select("path", F.col("place").alias("file_id"))
-
-
-def _readable_whole(files: DataFrame) -> bool:
-    """Whether every file is uncompressed and small enough to be held as one value."""
-    unfit = (F.col("length") > MAX_WHOLE_FILE_BYTES) | ~F.col("path").endswith(".csv")
-    return files.where(unfit).isEmpty()
-
-
-def read_csv_files(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """One row per CSV file, with a ``file_id`` and its ``content``.
-
-    ``path`` is a Parquet table of such rows, or names loose files, which have no community.
-    """
-    if file_format(spark, path) != "csv":
-        return read_parquet(spark, path, schema)
-    files = _loose_files(spark, path)
-    if not _readable_whole(files):
-        raise ValueError(f"{path} holds a compressed or very large file; read it with read_csv.")
-    return conform(files.join(_file_ids(files), "path"), schema)
-
-
-def _stream_post_records(spark: SparkSession, path: str) -> DataFrame:
-    """What ``parse_post_files`` gives, through Spark's CSV reader; ``record_no`` has gaps."""
-    header = _scan_csv(spark, path, multi_line=True).schema
-    absent = [name for name in REQUIRED_POST_COLUMNS if name not in header.names]
-    if absent:
-        raise ValueError(f"{path} is not a posts CSV: it lacks {', '.join(absent)}.")
-    # Spark notices a wrong number of fields only if it parses all of them.
-    reader = _csv_reader(spark, multi_line=True).options(
-        columnNameOfCorruptRecord="misfit", columnPruning=False
-    )
-    records = (
-        reader.schema(schema_of(header, misfit=STRING))
-        .csv(path)
-        .select("*", F.col("_metadata.file_path").alias("path"))
-        .withColumn("record_no", F.monotonically_increasing_id() + 1)
-        .join(_file_ids(_loose_files(spark, path)), "path")
-    )
-    reason = F.when(F.col("misfit").isNotNull(), "field_count").when(
-        parse_time(F.col("publish_date")).isNull(), "bad_publish_date"
-    )
-    raw = F.when(reason.isNotNull(), F.to_csv(F.struct(*header.names), {"escape": '"'}))
-    return _typed_by_name(records.withColumns({"reason": reason, "raw": raw}), POST_RECORDS)
-
-
 def read_post_records(spark: SparkSession, path: str) -> DataFrame:
     """The ``POST_RECORDS`` of posts CSV files, given as a table of files or as loose ones.
 
-    Each file may have its own layout. If one is compressed or very large, the files are streamed
-    instead of being held whole, and must then share a header.
+    Each file may have its own layout. If a loose one is compressed or very large, the files are
+    streamed instead of being held whole, and must then share a header.
     """
-    if file_format(spark, path) == "csv" and not _readable_whole(_loose_files(spark, path)):
-        return _stream_post_records(spark, path)
-    files = read_csv_files(spark, path, POST_FILES)
+    if file_format(spark, path) == "csv":
+        loose = CsvFiles(spark, path)
+        if not loose.fit_in_memory():
+            return loose.post_records()
+        files = conform(loose.whole(), POST_FILES)
+    else:
+        files = read_parquet(spark, path, POST_FILES)
     # In a scan of many splits a large file evens out, and a shuffle of all text would be wasted.
     cores = spark.sparkContext.defaultParallelism
     few_splits = files.rdd.getNumPartitions() <= 2 * cores
     return parse_post_files(files, spread_over=cores if few_splits else None)
 
 
+def read_score_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The parsed lines of score CSV files, given as a table of files or as loose ones."""
+    if file_format(spark, path) != "csv":
+        return parse_score_files(read_parquet(spark, path, SCORE_FILES))
+    loose = CsvFiles(spark, path)
+    if not loose.fit_in_memory():
+        raise ValueError(f"{path} holds a compressed or very large file; read that as a history.")
+    return parse_score_files(conform(loose.whole(), SCORE_FILES))
+
+
 def read_listing_lines(spark: SparkSession, path: str, after: int = 0) -> DataFrame:
     """Read a table of dump lines, or loose JSON-lines files whose lines get ids above ``after``."""
     if file_format(spark, path) != "json":
         return read_parquet(spark, path, LISTING_LINES)
     lines = spark.read.text(path).withColumn("file_name", F.col("_metadata.file_name"))
-    numbered = _in_file_order(lines, "line_id", after)
+    numbered = numbered_in_file_order(lines, "line_id", after)
     return numbered.select("line_id", "file_name", F.col("value").alias("payload"))
 
 
@@ -199,12 +102,12 @@ def read_history(spark: SparkSession, path: str) -> DataFrame:
         return stored_history(spark, path).read()
     if file_format(spark, path) != "csv":
         return read_parquet(spark, path, HISTORY)
-    lines = _scan_csv(spark, path, multi_line=False)
+    lines = scan_csv(spark, path, multi_line=False)
     if "timestamp" not in lines.columns:
         raise ValueError(f"{path} is not a scores CSV: it has no timestamp column.")
     if "seq" not in lines.columns:
-        lines = _in_file_order(lines, "seq")
-    return _typed_by_name(lines, HISTORY)
+        lines = numbered_in_file_order(lines, "seq")
+    return typed_by_name(lines, HISTORY)
 
 
 def require_score_columns(spark: SparkSession, path: str) -> None:
@@ -215,7 +118,8 @@ def require_score_columns(spark: SparkSession, path: str) -> None:
     if is_stored_table(spark, path):
         return
     is_csv = file_format(spark, path) == "csv"
-    found = dict((_scan_csv(spark, path, False) if is_csv else spark.read.parquet(path)).dtypes)
+    as_stored = scan_csv(spark, path, multi_line=False) if is_csv else spark.read.parquet(path)
+    found = dict(as_stored.dtypes)
     problems = []
     for field in SCORES:
         expected = field.dataType.simpleString()

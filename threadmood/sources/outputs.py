@@ -4,7 +4,7 @@ import uuid
 from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 
 from threadmood.functions.times import TIME_FORMAT
 from threadmood.sources.files import Location
@@ -65,13 +65,13 @@ def write_parquet(rows: DataFrame, path: str, partition_by: Sequence[str] = ())
     return spark.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
 
-def grouped_for_writing(rows: DataFrame, partition: str, *within: str) -> DataFrame:
-    """Arrange rows so that a partitioned write makes few files and still uses every task.
+def arranged_for_writing(rows: DataFrame, partition: str, *order: Column | str) -> DataFrame:
+    """Sort rows so that a partitioned write makes few files and still uses every task.
 
-    Ranges over the partition column and then ``within`` keep a small partition in one file and
-    split a large one. The rows are sampled first, so they should be cached or stored.
+    Ranges over the partition column and then ``order`` keep a small partition together and split
+    a large one. The rows are sampled first, so they should be cached or stored.
     """
     spark = rows.sparkSession
     shuffle_tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
     tasks = max(shuffle_tasks, spark.sparkContext.defaultParallelism)
-    return rows.repartitionByRange(tasks, partition, *within)
+    return rows.repartitionByRange(tasks, partition, *order).sortWithinPartitions(partition, *order)
