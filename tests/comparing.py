@@ -33,7 +33,7 @@ def _in_fixed_order(rows: Iterable[Sequence]) -> list[tuple]:
     """Sort by the exact values first, so that floating-point noise cannot change the order."""
 
     def key(row: tuple) -> tuple:
-        exact = [repr(value) for value in row if not isinstance(value, float)]
+        exact = ["" if isinstance(value, float) else repr(value) for value in row]
         return exact, [repr(round(value, 6) + 0.0) for value in row if isinstance(value, float)]
 
     return sorted(map(tuple, rows), key=key)

@@ -83,6 +83,7 @@ def test_a_collection_overwrites_its_csv_unless_it_is_empty(spark, archive, tmp_
     assert list(records[0]) == POSTS.names
     assert [record["id"] for record in records] == ["p10", "p9", "p3"]
     assert records[0]["publish_date"] == "2024-01-10 00:00:00"
+    assert records[0]["created_utc"] == "1704844800.0"
 
 
 def test_only_requests_with_posts_get_a_folder(spark, archive, tmp_path):
@@ -90,7 +91,7 @@ def test_only_requests_with_posts_get_a_folder(spark, archive, tmp_path):
     rows = [span | {"request_id": cap, "max_posts": cap} for cap in (1, 3)]
     collect.collect_requested(spark, archive, frame(spark, REQUESTS, rows), str(tmp_path / "out"))
     assert [folder.name for folder in (tmp_path / "out").glob("request*")] == ["request_id=3"]
-    assert {row["id"] for row in csv_rows(tmp_path / "out/request_id=3")} == {"p9", "p10"}
+    assert [row["id"] for row in csv_rows(tmp_path / "out/request_id=3")] == ["p10", "p9"]
 
 
 def test_dumps_load_by_posting_date_behind_earlier_fetches(spark, tmp_path):

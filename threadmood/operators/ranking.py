@@ -42,6 +42,8 @@ def _slices(rows: DataFrame, keys: Sequence[str], order: Order, weight: Column)
     Range bounds come from a sample, so the slices are stored to be the same for both readers.
     """
     ranged = rows.repartitionByRange(*keys, *order)
+    if not keys:
+        ranged, keys = ranged.withColumn("_everything", F.lit(0)), ["_everything"]
     sliced = materialize(ranged.withColumn("_slice", F.spark_partition_id()))
     group = Window.partitionBy(*keys)
     offsets = (

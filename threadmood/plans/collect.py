@@ -20,7 +20,7 @@ from threadmood.runtime import materialize
 from threadmood.schemas import COMMUNITY_POSTS
 from threadmood.sources.inputs import read_archive
 from threadmood.sources.loose_files import read_csv
-from threadmood.sources.outputs import arranged_for_writing, write_csv
+from threadmood.sources.outputs import arranged_for_writing, write_posts_csv
 
 logger = logging.getLogger(__name__)
 
@@ -70,7 +70,7 @@ def collect(
     if not count:
         logger.warning("No posts from %s to %s. Try a wider range or a higher limit.", start, end)
         return Collection(posts)
-    write_csv(posts, output_path)
+    write_posts_csv(posts, output_path)
     first, last = (datetime.fromtimestamp(epoch, UTC) for epoch in span)
     logger.info("Saved %d posts, from %s to %s, at %s.", count, first, last, output_path)
     return Collection(posts, count, first, last)
@@ -83,12 +83,12 @@ def collect_requested(
     kept = requested_posts(read_archive(spark, archive_path), requests)
     posts = materialize(normalize(kept, "request_id"))
     newest_first = arranged_for_writing(posts, "request_id", F.desc("created_utc"), "id")
-    write_csv(newest_first, output_path, partition_by=["request_id"])
+    write_posts_csv(newest_first, output_path, partition_by=["request_id"])
     return posts
 
 
 def export_posts(spark: SparkSession, archive_path: str, output_path: str) -> DataFrame:
     """Write every current post as CSV, and return the posts as they read back from it."""
     posts = normalize(current_posts(read_archive(spark, archive_path)), "community")
-    write_csv(posts, output_path)
+    write_posts_csv(posts, output_path)
     return read_csv(spark, output_path, COMMUNITY_POSTS)

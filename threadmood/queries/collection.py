@@ -12,7 +12,7 @@ from threadmood.queries.dataset import Dataset
 from threadmood.schemas import POSTS
 from threadmood.sources.inputs import read_archive
 from threadmood.sources.loose_files import read_csv
-from threadmood.sources.outputs import write_csv
+from threadmood.sources.outputs import write_posts_csv
 
 COMMUNITY = "python"
 NOW = "2024-04-01"
@@ -123,7 +123,7 @@ POSTS_SCAN_SQL = f"SELECT * EXCLUDE (timestamp) FROM {sql.POSTS} WHERE community
 def posts_csv_write(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all of one community's posts as a posts CSV, and read it back."""
     output = Dataset(spark, data_dir).output("posts")
-    write_csv(posts.normalize(posts_scan(spark, data_dir)), output)
+    write_posts_csv(posts.normalize(posts_scan(spark, data_dir)), output)
     return read_csv(spark, output, POSTS)
 
 

@@ -5,6 +5,7 @@ from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 
 from threadmood.functions.times import TIME_FORMAT
 from threadmood.sources.files import Location
@@ -58,6 +59,14 @@ def write_csv(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> N
     _overwrite(rows.sparkSession, writer.partitionBy(*partition_by), path)
 
 
+def write_posts_csv(posts: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
+    """Like ``write_csv``, with ``created_utc`` spelled out instead of in exponent notation."""
+    epoch = F.col("created_utc")
+    spelled_out = F.when(epoch == F.rint(epoch), F.concat(epoch.cast("long"), F.lit(".0")))
+    readable = F.coalesce(spelled_out, epoch.cast("string"))
+    write_csv(posts.withColumn("created_utc", readable), path, partition_by)
+
+
 def write_parquet(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Overwrite a Parquet folder, and return its rows as they are stored."""
     spark = rows.sparkSession
