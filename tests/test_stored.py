@@ -67,13 +67,22 @@ def test_a_version_column_beats_the_order_of_writes(spark, tmp_path, pairs):
 
 
 def test_many_upserts_are_compacted(table, pairs, monkeypatch):
-    monkeypatch.setattr(stored, "MAX_UPSERTS", 2)
+    monkeypatch.setattr(stored, "UPSERTS_PER_CHECK", 2)
     for value in range(4):
         table.upsert(pairs(a=value, **{f"only_{value}": value}))
     assert len(table.superseded()) == 3
     assert_same_rows(table.read(), [("a", 3), *((f"only_{n}", n) for n in range(4))])
 
 
+def test_a_large_table_is_not_rewritten_for_small_upserts(spark, table, pairs, monkeypatch):
+    monkeypatch.setattr(stored, "UPSERTS_PER_CHECK", 2)
+    table.replace(spark.range(5000).selectExpr("id AS name", "id AS value"))
+    for value in range(3):
+        table.upsert(pairs(a=value))
+    assert table.superseded() == []
+    assert_same_rows(table.read().where("name = 'a'"), [("a", 2)])
+
+
 def test_a_table_is_not_started_among_other_files(spark, tmp_path, pairs):
     (tmp_path / "part-0.parquet").touch()
     with pytest.raises(FileExistsError, match="not a stored table"):

@@ -70,6 +70,16 @@ def test_a_crash_between_two_tables_loses_nothing(spark, scorer, tmp_path, deliv
     assert sorted(column_of(job.quarantine.read(), "file_id")) == [1, 2, 3]
 
 
+def test_loose_csv_files_count_for_the_community_of_their_folder(spark, scorer, tmp_path):
+    for name in ("pottery/1.csv", "pottery/2.csv", "bikes + trains/1.csv"):
+        path = tmp_path / "inbox" / name
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_text("title,selftext,publish_date\ngood,day,2024-01-01 10:00:00\n")
+    series = watch(spark, "csv-analysis", str(tmp_path / "job"), [str(tmp_path / "inbox")], scorer)
+    counts = series.select("community", "flair_count")
+    assert_same_rows(counts, [("pottery", 1), ("bikes + trains", 1)])
+
+
 def test_a_late_post_joins_two_bursts(deliver):
     times = ["10:00", "10:30", "11:30", "12:00", "12:30:01"]
     first = [score(seq, f"2024-01-01 {time}", -1.0) for seq, time in enumerate(times)]

@@ -128,7 +128,8 @@ class ValenceModel(WordModel):
 
     def _token_valence(self) -> Column:
         """A token's valence after all rules, in units; null if the word has none."""
-        valence, position, pivot = F.col("valence"), F.col("_position"), F.col("_pivot")
+        valence = F.when(F.col("valence") != 0, F.col("valence"))
+        position, pivot = F.col("_position"), F.col("_pivot")
         shouted = F.col("_mixed_case") & ~has_lower_case("_written")
         stress = F.when(shouted, self.CAPITALS_STEP).otherwise(0.0)
         for back, step in enumerate(self.BOOSTER_STEPS, start=1):
@@ -140,7 +141,7 @@ class ValenceModel(WordModel):
             .otherwise(1.0)
         )
         adjusted = (valence + F.signum(valence) * stress) * negation * contrast
-        return F.when(valence != 0, F.rint(adjusted * self.UNITS).cast("long"))
+        return F.rint(adjusted * self.UNITS).cast("long")
 
     @cached_property
     def totals(self) -> dict[str, Column]:

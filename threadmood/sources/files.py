@@ -1,5 +1,7 @@
 """The few file system calls that Spark's Python API lacks, for any Hadoop-compatible storage."""
 
+from collections.abc import Iterator, Sequence
+
 from pyspark import SparkContext
 
 # Spark's readers skip the names that start with a dot or an underscore.
@@ -23,14 +25,17 @@ class Location:
         """Whether the path names a single file."""
         return self.exists() and self._storage.getFileStatus(self._here).isFile()
 
-    def glob(self, pattern: str) -> list[str]:
-        """The full paths below this folder that match ``pattern``, sorted."""
-        matches = self._storage.globStatus(self._hadoop_path(f"{self.path}/{pattern}"))
-        return sorted(match.getPath().toString() for match in matches or ())
+    def size(self) -> int:
+        """The number of bytes stored at and below the path."""
+        return self._storage.getContentSummary(self._here).getLength()
+
+    def names_descending(self, pattern: str) -> Iterator[str]:
+        """The names in this folder that match ``pattern``, fetched one by one from the last."""
+        return (match.getPath().getName() for match in reversed(self._matches(pattern)))
 
     def count(self, pattern: str) -> int:
         """The number of paths below this folder that match ``pattern``."""
-        return len(self._storage.globStatus(self._hadoop_path(f"{self.path}/{pattern}")) or ())
+        return len(self._matches(pattern))
 
     def has_data(self) -> bool:
         """Whether the path names a file, or a folder with an entry that is not hidden."""
@@ -53,3 +58,7 @@ class Location:
             raise FileExistsError(self.path)
         self._storage.mkdirs(self._here)
         self._storage.deleteOnExit(self._here)
+
+    def _matches(self, pattern: str) -> Sequence:
+        """Hadoop's statuses of the matching paths, sorted by path."""
+        return self._storage.globStatus(self._hadoop_path(f"{self.path}/{pattern}")) or ()

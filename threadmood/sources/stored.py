@@ -2,8 +2,7 @@
 
 import re
 import uuid
-from collections.abc import Sequence
-from functools import reduce
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,16 +13,16 @@ from threadmood.operators.ranking import first_per_key
 from threadmood.schemas import conform
 from threadmood.sources.files import Location
 
-# After this many upserts the table is written whole again, which keeps reading cheap.
-MAX_UPSERTS = 32
+# After every so many upserts, the table is written whole again if they outweigh the rest of it.
+# That keeps reading cheap, while the rewrites together cost no more than twice the upserts.
+UPSERTS_PER_CHECK = 32
 
-_FINISHED = re.compile(r"(.*/write-(\d+)-(replace|append|upsert)-(\w*)-\w+)/_SUCCESS")
+_FOLDER_NAME = re.compile(r"write-(\d+)-(replace|append|upsert)-\w*-\w+")
 
 
 class _Write(NamedTuple):
     number: int
     kind: str
-    label: str
     folder: str
 
 
@@ -65,21 +64,17 @@ class StoredTable:
 
     def read(self) -> DataFrame:
         """The rows as of now, unaffected by later writes. A table never written to is empty."""
-        writes = self._current(self._finished())
-        rows = self._scan([write for write in writes if write.kind != "upsert"])
-        upserts = [
-            self._scan([write]).withColumn("_write", F.lit(write.number))
-            for write in writes
-            if write.kind == "upsert"
-        ]
-        if not upserts:
+        writes = self._current()
+        rows = self._scan(writes)
+        if all(write.kind != "upsert" for write in writes):
             return rows
-        versions = reduce(DataFrame.union, upserts, rows.withColumn("_write", F.lit(0)))
+        folder_and_file = F.substring_index("_metadata.file_path", "/", -2)
+        versions = rows.withColumn("_write", F.substring_index(folder_and_file, "-", 2))
         return first_per_key(versions, self.key, list(map(F.desc, self._precedence))).drop("_write")
 
     def has(self, label: str) -> bool:
         """Whether a write with this label has finished."""
-        return any(write.label == label for write in self._finished())
+        return bool(self._labelled(label))
 
     def append(self, rows: DataFrame, label: str = "") -> DataFrame:
         """Add rows, and return them as they are stored."""
@@ -96,8 +91,8 @@ class StoredTable:
         """
         if not self.key:
             raise ValueError(f"The table at {self.path} has no key to upsert by.")
-        writes = self._current(self._finished())
-        if sum(write.kind == "upsert" for write in writes) >= MAX_UPSERTS:
+        writes = self._current()
+        if self._needs_compaction(writes) and not self.has(label):
             self.compact()
         return self._write("upsert" if writes else "replace", rows, label)
 
@@ -107,18 +102,33 @@ class StoredTable:
 
     def superseded(self) -> list[str]:
         """The folders that are no longer read, for the owner's retention policy to remove."""
-        writes = self._finished()
-        return [write.folder for write in writes[: len(writes) - len(self._current(writes))]]
-
-    def _finished(self) -> list[_Write]:
-        found = filter(None, map(_FINISHED.fullmatch, self._location.glob("write-*/_SUCCESS")))
-        return sorted(_Write(int(match[2]), match[3], match[4], match[1]) for match in found)
-
-    @staticmethod
-    def _current(writes: list[_Write]) -> list[_Write]:
-        """The writes from the last replacement on."""
-        start = max((i for i, write in enumerate(writes) if write.kind == "replace"), default=0)
-        return writes[start:]
+        return [write.folder for write in self._finished()][len(self._current()) :]
+
+    def _finished(self, pattern: str = "write-*") -> Iterator[_Write]:
+        """The finished writes, newest first. Older ones are not looked at until they are needed."""
+        for name in self._location.names_descending(pattern):
+            match = _FOLDER_NAME.fullmatch(name)
+            if match and self._location.count(f"{name}/_SUCCESS"):
+                yield _Write(int(match[1]), match[2], f"{self.path}/{name}")
+
+    def _labelled(self, label: str) -> list[_Write]:
+        return list(self._finished(f"write-*-*-{label}-*")) if label else []
+
+    def _current(self) -> list[_Write]:
+        """The writes back to the last replacement."""
+        writes = []
+        for write in self._finished():
+            writes.append(write)
+            if write.kind == "replace":
+                break
+        return writes
+
+    def _needs_compaction(self, writes: list[_Write]) -> bool:
+        upserts = [write for write in writes if write.kind == "upsert"]
+        if not upserts or len(upserts) % UPSERTS_PER_CHECK:
+            return False
+        sizes = {write: Location(self._spark.sparkContext, write.folder).size() for write in writes}
+        return 2 * sum(sizes[write] for write in upserts) >= sum(sizes.values())
 
     def _scan(self, writes: list[_Write]) -> DataFrame:
         if not writes:
@@ -128,17 +138,17 @@ class StoredTable:
     def _write(self, kind: str, rows: DataFrame, label: str) -> DataFrame:
         if not re.fullmatch(r"\w*", label, re.ASCII):
             raise ValueError(f"A label may hold only letters, digits and underscores: {label!r}")
-        writes = self._finished()
-        done = [write for write in writes if label and write.label == label]
+        done = self._labelled(label)
         if done:
             return self._scan(done)
-        if not writes:
+        last = next(self._finished(), None)
+        if last is None:
             self._require_own_location()
-        number = writes[-1].number + 1 if writes else 1
+        number = 1 if last is None else last.number + 1
         folder = f"{self.path}/write-{number:08d}-{kind}-{label}-{uuid.uuid4().hex[:8]}"
         writer = conform(rows, self.schema).write
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(folder)
-        return self._scan([_Write(number, kind, label, folder)])
+        return self._scan([_Write(number, kind, folder)])
 
     def _require_own_location(self) -> None:
         """Refuse to start a table among other files, whose rows it would silently leave out."""

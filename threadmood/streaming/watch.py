@@ -1,24 +1,52 @@
-"""Running a live job over folders in which Parquet files arrive."""
+"""Running a live job over folders in which files arrive. A file must appear whole."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from threadmood.schemas import ARCHIVE, HISTORY, LISTING_LINES, POST_FILES
 from threadmood.scoring.scorer import Scorer
 from threadmood.streaming import posts, scores
 
-# Each live job by its name, with the schemas of the streams that it reads.
+# How many file ids there are for the files of one millisecond.
+_IDS_PER_MILLISECOND = 2**20
+
+
+def parquet_stream(schema: StructType, spark: SparkSession, inbox: str) -> DataFrame:
+    """The rows of the Parquet files that arrive in a folder."""
+    return spark.readStream.schema(schema).parquet(inbox)
+
+
+def csv_file_stream(spark: SparkSession, inbox: str) -> DataFrame:
+    """One row for each ``<inbox>/<community>/*.csv``, with ids that rise with the time written."""
+    columns = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
+    files = spark.readStream.format("binaryFile").schema(columns).load(f"{inbox}/*/*.csv")
+    tie_breaker = F.pmod(F.xxhash64("path"), F.lit(_IDS_PER_MILLISECOND))
+    return files.select(
+        (F.unix_millis("modificationTime") * _IDS_PER_MILLISECOND + tie_breaker).alias("file_id"),
+        F.element_at(F.split("path", "/"), -2).alias("community"),
+        F.col("content").cast("string"),
+    )
+
+
+_fetches = partial(parquet_stream, ARCHIVE)
+_score_log = partial(parquet_stream, HISTORY)
+
+# Each live job by its name, with a reader for each of its inboxes.
 LIVE_JOBS = {
-    "collect": (posts.LiveCollector, [LISTING_LINES]),
-    "score": (posts.LiveScorer, [ARCHIVE]),
-    "analysis": (posts.LiveAnalysis, [POST_FILES]),
-    "delay": (posts.LiveScoringDelay, [ARCHIVE, HISTORY]),
-    "clean": (scores.LiveCleaner, [HISTORY]),
-    "buckets": (scores.LiveBuckets, [HISTORY]),
-    "emotions": (scores.LiveEmotionPanels, [HISTORY]),
-    "extremes": (scores.LiveExtremes, [HISTORY]),
-    "bursts": (scores.LiveBursts, [HISTORY]),
+    "collect": (posts.LiveCollector, [partial(parquet_stream, LISTING_LINES)]),
+    "score": (posts.LiveScorer, [_fetches]),
+    "analysis": (posts.LiveAnalysis, [partial(parquet_stream, POST_FILES)]),
+    "csv-analysis": (posts.LiveAnalysis, [csv_file_stream]),
+    "delay": (posts.LiveScoringDelay, [_fetches, _score_log]),
+    "clean": (scores.LiveCleaner, [_score_log]),
+    "buckets": (scores.LiveBuckets, [_score_log]),
+    "emotions": (scores.LiveEmotionPanels, [_score_log]),
+    "extremes": (scores.LiveExtremes, [_score_log]),
+    "bursts": (scores.LiveBursts, [_score_log]),
 }
 
 
@@ -34,13 +62,11 @@ def watch(
 
     Without an ``interval`` it stops as soon as it has taken in the files that are there.
     """
-    job_class, schemas = LIVE_JOBS[job]
-    if len(inboxes) != len(schemas):
-        raise ValueError(f"The {job} job reads {len(schemas)} folder(s), not {len(inboxes)}.")
+    job_class, readers = LIVE_JOBS[job]
+    if len(inboxes) != len(readers):
+        raise ValueError(f"The {job} job reads {len(readers)} folder(s), not {len(inboxes)}.")
     models = [scorer] if job_class in (posts.LiveScorer, posts.LiveAnalysis) else []
     live = job_class(spark, output_folder, *models)
-    streams = [
-        spark.readStream.schema(schema).parquet(inbox) for schema, inbox in zip(schemas, inboxes)
-    ]
+    streams = [read(spark, inbox) for read, inbox in zip(readers, inboxes)]
     live.start(*streams, interval=interval).awaitTermination()
     return live.result()
