@@ -13,7 +13,7 @@ from tests.plain_scoring import plain_scores
 from threadmood.operators.history import finite_metrics
 from threadmood.operators.series import bucketize
 from threadmood.plans import analysis, buckets, collect, ingest, merge, rescoring
-from threadmood.plans.backfill import Backfill, runs_split_at
+from threadmood.plans.backfill import Backfill, backfill_history, runs_split_at
 from threadmood.plans.dashboard import write_dashboard
 from threadmood.plans.validation import validate_history
 from threadmood.schemas import (
@@ -89,7 +89,8 @@ def test_a_collection_overwrites_its_csv_unless_it_is_empty(spark, archive, tmp_
 def test_only_requests_with_posts_get_a_folder(spark, archive, tmp_path):
     span = {"community": "pottery", "start_date": at("2024-01-01"), "end_date": at("2024-01-10")}
     rows = [span | {"request_id": cap, "max_posts": cap} for cap in (1, 3)]
-    collect.collect_requested(spark, archive, frame(spark, REQUESTS, rows), str(tmp_path / "out"))
+    requests = write_table(tmp_path / "requests.parquet", REQUESTS, rows)
+    collect.collect_requested(spark, archive, requests, str(tmp_path / "out"))
     assert [folder.name for folder in (tmp_path / "out").glob("request*")] == ["request_id=3"]
     assert [row["id"] for row in csv_rows(tmp_path / "out/request_id=3")] == ["p10", "p9"]
 
@@ -171,6 +172,9 @@ def test_a_stopped_backfill_finishes_without_scoring_again(spark, archive, score
     assert sorted(column_of(restarted.history.read(), "id")) == ["p1", "p3"]
     assert_same_rows(read_csv(spark, locations[2], BUCKETS), bucketize(restarted.history.read()))
 
+    finished = backfill_history(spark, *locations, ["2024-01-09"], scorer)
+    assert column_of(finished.orderBy("timestamp"), "run_id") == [1, 1, 2, 2, 2]
+
 
 def test_a_replayed_batch_of_fetches_writes_nothing(spark, archive, tmp_path):
     for _ in range(2):

@@ -84,7 +84,21 @@ def test_cleaning_keeps_the_first_row_and_sorts_undated_rows_last(spark, partiti
     ]
     log = frame(spark, HISTORY, rows).repartition(partitions)
     assert rows_of(history.clean(log).select("seq", "flair")) == [(9, 0.5), (3, None), (1, 0.5)]
-    assert history.clean(log, keys=["id"]).count() == 5
+
+
+@pytest.mark.parametrize(
+    ("repeats", "kept"), [("time", [1, 5]), ("community-time", [1, 3, 5]), ("post", [1, 2, 3, 5])]
+)
+def test_each_way_of_cleaning_keeps_its_own_rows(spark, repeats, kept):
+    rows = [
+        score(1, "2024-01-01"),
+        score(2, "2024-01-01"),
+        score(3, "2024-01-01", id=None, community="cycling"),
+        score(4, "2024-01-01", id=None, community="cycling"),
+        score(5, "2024-01-02", id=None),
+        score(6, "2024-01-02", id="p1"),
+    ]
+    assert column_of(history.clean(frame(spark, HISTORY, rows), repeats), "seq") == kept
 
 
 @pytest.mark.parametrize(("last", "hours"), [("12:30", [10, 11, 12, 13]), ("12:00", [10, 11, 12])])

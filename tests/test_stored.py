@@ -1,14 +1,10 @@
-"""Stored tables and scratch space."""
-
-from pathlib import Path
-from types import SimpleNamespace
+"""Stored tables."""
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.building import frame
 from tests.comparing import assert_same_rows
-from threadmood import runtime
 from threadmood.schemas import LONG, STRING, schema_of
 from threadmood.sources import stored
 from threadmood.sources.stored import StoredTable
@@ -87,28 +83,3 @@ def test_a_table_is_not_started_among_other_files(spark, tmp_path, pairs):
     (tmp_path / "part-0.parquet").touch()
     with pytest.raises(FileExistsError, match="not a stored table"):
         StoredTable(spark, str(tmp_path), PAIRS).append(pairs(a=1))
-
-
-def test_materialized_rows_lie_in_the_shared_folder(spark):
-    shared = runtime.shared_folder(spark).removeprefix("file:")
-    assert all(shared in path for path in runtime.materialize(spark.range(3)).inputFiles())
-
-
-def session_without_checkpoints(master):
-    folders = [None]
-    context = SimpleNamespace(
-        master=master, getCheckpointDir=lambda: folders[-1], setCheckpointDir=folders.append
-    )
-    return SimpleNamespace(sparkContext=context, conf={})
-
-
-@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
-def test_a_cluster_must_name_its_shared_folder(master):
-    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        runtime.shared_folder(session_without_checkpoints(master))
-
-
-def test_a_local_session_gets_one_temporary_folder():
-    session = session_without_checkpoints("local[2]")
-    assert Path(runtime.shared_folder(session)).is_dir()
-    assert runtime.shared_folder(session) == runtime.shared_folder(session)

@@ -10,7 +10,18 @@ from pyspark.sql import SparkSession
 
 from threadmood.functions.times import as_utc, as_width
 from threadmood.learning.classifier import TrainedClassifier
-from threadmood.plans import analysis, collect, dashboard, ingest, rescoring, validation
+from threadmood.operators.history import REPEAT_KEYS
+from threadmood.plans import (
+    analysis,
+    backfill,
+    buckets,
+    collect,
+    dashboard,
+    ingest,
+    rescoring,
+    training,
+    validation,
+)
 from threadmood.queries.catalog import named_queries
 from threadmood.scoring.pretrained import pretrained_scorer
 from threadmood.scoring.scorer import Scorer
@@ -38,18 +49,25 @@ def _limit(text: str) -> int | None:
 COMMANDS: dict[str, Callable[..., object]] = {
     "ingest": ingest.load_listings,
     "collect": collect.collect,
+    "collect-requests": collect.collect_requested,
     "export": collect.export_posts,
+    "import-posts": ingest.import_post_files,
+    "import-scores": ingest.import_score_files,
     "import-history": analysis.import_history,
     "score": analysis.score_post_files,
     "clean": analysis.clean_history,
+    "clean-files": ingest.clean_each_score_file,
     "bucketize": analysis.bucketize_history,
+    "bucketize-communities": buckets.write_community_buckets,
     "run": analysis.run_analysis,
     "dashboard": dashboard.write_dashboard,
     "workflow": dashboard.run_workflow,
+    "backfill": backfill.backfill_history,
     "score-archive": rescoring.score_archive,
     "score-new": rescoring.score_unknown_posts,
     "repair": rescoring.repair_scores,
     "validate": validation.validate_history,
+    "train": training.train_classifier,
     "watch": watch,
     "query": run_query,
 }
@@ -60,7 +78,9 @@ _PARAMETERS = {
     "end": {"type": as_utc, "help": "last instant, included; a date means its midnight"},
     "limit": {"type": _limit, "help": "how many of the newest posts to consider, or 'none'"},
     "width": {"type": as_width, "help": "bucket width, such as 15min, H or 1day"},
-    "keys": {"nargs": "+", "help": "the columns by which rows count as repeats"},
+    "cutoff": {"type": as_utc, "help": "the instant from which posts are held out"},
+    "boundaries": {"type": as_utc, "nargs": "+", "help": "the fetch times at which runs end"},
+    "repeats": {"choices": list(REPEAT_KEYS)},
     "interval": {"help": "keep running and look for input this often, such as '1 minute'"},
     "inboxes": {"nargs": "+", "help": "the folders in which Parquet files arrive"},
     "job": {"choices": list(LIVE_JOBS)},

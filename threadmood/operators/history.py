@@ -17,6 +17,13 @@ from threadmood.functions.times import Moment, within
 from threadmood.operators.ranking import first_per_key
 from threadmood.schemas import HEADLINE_METRICS, METRICS, MODEL_METRICS
 
+# The ways of telling that a row repeats an earlier one, and the columns that each compares.
+REPEAT_KEYS = {
+    "time": ("timestamp",),
+    "community-time": ("community", "timestamp"),
+    "post": ("post_key",),
+}
+
 # Three shares written with three decimals can miss a sum of 1 by this much.
 SHARE_TOLERANCE = 0.0015
 
@@ -51,9 +58,14 @@ def in_time_order(scores: DataFrame) -> DataFrame:
     return scores.orderBy(F.asc_nulls_last("timestamp"), "seq")
 
 
-def clean(history: DataFrame, keys: Sequence[str] = ("timestamp",)) -> DataFrame:
-    """The history without repeats or non-finite metrics, in time order."""
-    return in_time_order(finite_metrics(first_scores(history, keys)))
+def clean(history: DataFrame, repeats: str = "time") -> DataFrame:
+    """The history without repeats or non-finite metrics, in time order.
+
+    Args:
+        repeats: one of ``REPEAT_KEYS``. Only ``post`` keeps all the posts of one second.
+    """
+    firsts = first_scores(history.withColumn("post_key", post_key()), REPEAT_KEYS[repeats])
+    return in_time_order(finite_metrics(firsts.drop("post_key")))
 
 
 def in_range(

@@ -1,4 +1,4 @@
-"""Serving a whole table of collection requests in one pass over the archive.
+"""Serving a whole table of collection requests at once, at a cost of a few archive scans.
 
 A request names a community, an optional search, an optional cap and a date range. Its *listing*
 is the newest posts that match, up to the cap; it *keeps* the listed posts of its range.

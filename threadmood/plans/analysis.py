@@ -87,16 +87,19 @@ def clean_history(
     spark: SparkSession,
     input_path: str,
     output_path: str | None = None,
-    keys: Sequence[str] = ("timestamp",),
+    repeats: str = "time",
 ) -> DataFrame:
-    """Keep the first row of each key, in time order, and return the history as it is stored.
+    """Drop repeated scores, sort by time, and return the history as it is stored.
 
     Without ``output_path``, or with the same path, the history is replaced where it is and in the
     format that it has; a failure leaves the old one intact. Another output becomes a stored
-    history, or scores CSV if its name ends in ``.csv``.
+    history, or the eight columns of the scores CSV if its name ends in ``.csv``.
+
+    Args:
+        repeats: what an earlier row must share: ``time``, ``community-time`` or ``post``.
     """
     path = output_path or input_path
-    cleaned = clean(read_history(spark, input_path), keys)
+    cleaned = clean(read_history(spark, input_path), repeats)
     in_place = path.rstrip("/") == input_path.rstrip("/")
     if file_format(spark, path) == "csv":
         write = partial(write_csv, cleaned.select(*SCORES.names))
@@ -133,6 +136,7 @@ def run_analysis(
     buckets_path: str,
     scorer: Scorer,
     width: Width = HOUR,
+    repeats: str = "time",
 ) -> DataFrame:
     """Score new posts files, clean the history and rebuild the buckets, which are returned.
 
@@ -140,5 +144,5 @@ def run_analysis(
     """
     width = as_width(width)
     score_post_files(spark, posts_path, history_path, scorer)
-    clean_history(spark, history_path)
+    clean_history(spark, history_path, repeats=repeats)
     return bucketize_history(spark, history_path, buckets_path, width)

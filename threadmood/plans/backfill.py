@@ -1,11 +1,13 @@
 """Building a score history from the archive in runs that can be stopped and repeated."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from threadmood.functions.times import Moment, instant
+from threadmood.functions.times import Moment, as_utc, instant
 from threadmood.operators.history import clean
 from threadmood.operators.posts import archive_texts, current_posts
 from threadmood.plans.analysis import append_scores, write_buckets
@@ -31,8 +33,8 @@ class Run:
 
 
 def runs_split_at(*boundaries: Moment) -> list[Run]:
-    """Runs numbered from 1 that together cover all time, split at the ascending boundaries."""
-    spans = zip([None, *boundaries], [*boundaries, None])
+    """Runs numbered from 1 that together cover all time, split at the boundaries."""
+    spans = pairwise([None, *sorted(map(as_utc, boundaries)), None])
     return [Run(number, *span) for number, span in enumerate(spans, start=1)]
 
 
@@ -68,3 +70,21 @@ class Backfill:
         self.append(run)
         self.history.replace(clean(self.history.read()), label=f"run_{run.number}_cleaned")
         write_buckets(self.history.read(), self._buckets_path)
+
+
+def backfill_history(
+    spark: SparkSession,
+    archive_path: str,
+    history_path: str,
+    buckets_path: str,
+    boundaries: Sequence[Moment],
+    scorer: Scorer,
+) -> DataFrame:
+    """Score the whole archive in runs split at the given fetch times, and return the history.
+
+    After a stop, call it again with the same boundaries; finished runs are not scored again.
+    """
+    backfill = Backfill(spark, archive_path, history_path, buckets_path, scorer)
+    for run in runs_split_at(*boundaries):
+        backfill.complete(run)
+    return backfill.history.read()

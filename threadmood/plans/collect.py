@@ -17,8 +17,8 @@ from threadmood.operators.posts import (
 )
 from threadmood.operators.requests import requested_posts
 from threadmood.runtime import materialize
-from threadmood.schemas import COMMUNITY_POSTS
-from threadmood.sources.inputs import read_archive
+from threadmood.schemas import COMMUNITY_POSTS, REQUESTS
+from threadmood.sources.inputs import read_archive, read_parquet
 from threadmood.sources.loose_files import read_csv
 from threadmood.sources.outputs import arranged_for_writing, write_posts_csv
 
@@ -77,9 +77,10 @@ def collect(
 
 
 def collect_requested(
-    spark: SparkSession, archive_path: str, requests: DataFrame, output_path: str
+    spark: SparkSession, archive_path: str, requests_path: str, output_path: str
 ) -> DataFrame:
     """Serve all requests at once; each one that keeps posts gets a folder ``request_id=<id>``."""
+    requests = read_parquet(spark, requests_path, REQUESTS)
     kept = requested_posts(read_archive(spark, archive_path), requests)
     posts = materialize(normalize(kept, "request_id"))
     newest_first = arranged_for_writing(posts, "request_id", F.desc("created_utc"), "id")

@@ -57,8 +57,8 @@ SELECT community, {sql.POSTS_LAYOUT} FROM {sql.POSTS} WHERE {_MATCHES_SEARCH} AN
 def collect_all_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Serve every configured collection, each into its own CSV folder."""
     data = Dataset(spark, data_dir)
-    requests = data.table("collect_requests")
-    return collect_requested(spark, data.path("submissions"), requests, data.output("requests"))
+    archive, requests = data.path("submissions"), data.path("collect_requests")
+    return collect_requested(spark, archive, requests, data.output("requests"))
 
 
 COLLECT_ALL_REQUESTS_SQL = f"""

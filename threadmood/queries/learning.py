@@ -8,6 +8,7 @@ from threadmood.learning.effects import community_and_author_effects
 from threadmood.learning.forecast import forecast_hours
 from threadmood.learning.lexicon import propagate_valences
 from threadmood.learning.topics import topic_trends
+from threadmood.plans.training import train_classifier
 from threadmood.queries import shared_sql as sql
 from threadmood.queries.dataset import Dataset
 
@@ -18,8 +19,8 @@ FORECAST_CUTOFF = "2024-03-25"
 def train_sentiment_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train the classifier on labelled older posts, save it, and score all newer posts with it."""
     data = Dataset(spark, data_dir)
-    labels, output = data.table("post_labels"), data.output("classifier")
-    return classifier.train_and_score(data.texts(), labels, TRAINING_CUTOFF, output)
+    archive, labels = data.path("submissions"), data.path("post_labels")
+    return train_classifier(spark, archive, labels, data.output("classifier"), TRAINING_CUTOFF)
 
 
 def tune_sentiment_classifier(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,9 @@
 """Spark session setup."""
 
 from collections.abc import Mapping
+from contextlib import suppress
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 # Settings of the sessions that the library starts itself.
@@ -48,5 +50,7 @@ def sibling_session(spark: SparkSession, changes: Mapping[str, str]) -> SparkSes
     at_start = sibling.conf.getAll
     for name, value in {**spark.conf.getAll, **changes}.items():
         if at_start.get(name) != value:
-            sibling.conf.set(name, value)
+            # Spark refuses settings of the whole application, which both sessions share anyway.
+            with suppress(AnalysisException):
+                sibling.conf.set(name, value)
     return sibling
