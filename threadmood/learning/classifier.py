@@ -25,7 +25,10 @@ from threadmood.sources.outputs import swap_in, write_parquet
 logger = logging.getLogger(__name__)
 
 # The model keeps the most frequent terms, which bounds its size whatever the corpus.
-VOCABULARY_SIZE = 2**18
+VOCABULARY_SIZE = 30_000
+
+# The weight of a term that is in fewer posts than this would be mostly noise.
+MIN_POSTS = 10
 
 FEATURE_SETS = ("words", "words_and_pairs")
 
@@ -51,16 +54,20 @@ def with_terms(texts: DataFrame) -> DataFrame:
     )
 
 
-def _vectorizer(terms: str) -> CountVectorizer:
+def _vectorizer(terms: str, post_count: int) -> CountVectorizer:
     """Marks which terms of a feature set occur, in the column ``<terms>_vector``."""
     return CountVectorizer(
-        inputCol=terms, outputCol=f"{terms}_vector", binary=True, minDF=2, vocabSize=VOCABULARY_SIZE
+        inputCol=terms,
+        outputCol=f"{terms}_vector",
+        binary=True,
+        minDF=min(MIN_POSTS, post_count),
+        vocabSize=VOCABULARY_SIZE,
     )
 
 
 def _regression() -> LogisticRegression:
-    # Without standardization, rare words are not given the same say as well attested ones.
-    return LogisticRegression(standardization=False, maxIter=30, tol=1e-3)
+    # Further digits of the loss cost a pass over the posts each, and do not change their ranking.
+    return LogisticRegression(tol=1e-3)
 
 
 def _save(spark: SparkSession, model: PipelineModel, path: str) -> None:
@@ -106,7 +113,7 @@ class TrainedClassifier:
 
 
 def train(
-    texts: DataFrame, labels: DataFrame, model_path: str, regularization: float = 0.02
+    texts: DataFrame, labels: DataFrame, model_path: str, regularization: float = 0.5
 ) -> TrainedClassifier:
     """Fit a model to the labelled texts, save it, and return it as loaded back.
 
@@ -117,7 +124,8 @@ def train(
         logger.warning("The training posts lack a class, so every post gets a probability of 0.5.")
         return TrainedClassifier(None)
     regression = _regression().setParams(featuresCol="words_vector", regParam=regularization)
-    model = Pipeline(stages=[_vectorizer("words"), regression]).fit(with_terms(examples))
+    vectorizer = _vectorizer("words", examples.count())
+    model = Pipeline(stages=[vectorizer, regression]).fit(with_terms(examples))
     _save(texts.sparkSession, model, model_path)
     return TrainedClassifier.load(model_path)
 
@@ -143,7 +151,7 @@ def tune(
     texts: DataFrame,
     labels: DataFrame,
     model_path: str,
-    regularizations: Sequence[float] = (0.005, 0.1),
+    regularizations: Sequence[float] = (0.5, 2.0),
     folds: int = 3,
 ) -> DataFrame:
     """Cross-validate both feature sets at each regularization, and save the best model.
@@ -162,7 +170,9 @@ def tune(
         return spark.createDataFrame([(*each, None, None, False) for each in candidates], _TRIALS)
 
     # The vocabularies use no labels, so all folds and candidates share one set of stored vectors.
-    vectorizers = Pipeline(stages=list(map(_vectorizer, FEATURE_SETS))).fit(with_terms(examples))
+    post_count = examples.count()
+    stages = [_vectorizer(terms, post_count) for terms in FEATURE_SETS]
+    vectorizers = Pipeline(stages=stages).fit(with_terms(examples))
     vectors = materialize(vectorizers.transform(with_terms(examples)).drop("text", *FEATURE_SETS))
     regression = _regression()
     validated = CrossValidator(
