@@ -11,7 +11,7 @@ from threadmood.operators.history import clean, finite_metrics
 from threadmood.operators.posts import prepare_texts
 from threadmood.operators.ranking import with_sequence
 from threadmood.operators.series import bucketize
-from threadmood.runtime import cached
+from threadmood.runtime import cached, run_together
 from threadmood.schemas import BUCKETS, SCORES
 from threadmood.scoring.scorer import Scorer
 from threadmood.sources.csv_text import accepted, rejected
@@ -78,8 +78,10 @@ def score_post_files(
     # The files are parsed a second time for the quarantine, which is cheaper than caching them.
     records = read_post_records(spark, posts_path)
     scores = scorer.score(record_texts(accepted(records)))
-    appended = append_scores(history, scores, ["file_id", "record_no"])
-    append_to(quarantine_path or f"{history.path}_quarantine", rejected(records))
+    append = partial(append_scores, history, scores, ["file_id", "record_no"])
+    quarantine_path = quarantine_path or f"{history.path}_quarantine"
+    set_aside = partial(append_to, quarantine_path, rejected(records))
+    appended, _ = run_together(spark, [append, set_aside])
     return appended
 
 

@@ -49,14 +49,14 @@ def engagement(scored_posts: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("posts"), F.count("value").alias("n"))
     )
     counted = with_running_total(histogram, ["community", "emotion", "measure"], ["value"], "n")
-    value, n, half = F.col("value").cast("double"), F.col("n"), F.col("group_total") / 2
+    value, n, half = F.col("value").cast("decimal(19, 0)"), F.col("n"), F.col("group_total") / 2
     # One value spans the middle of a group, or two values meet there.
     central = (n > 0) & half.between(F.col("running_total") - n, F.col("running_total"))
 
     def statistics(measure: str) -> list[Column]:
         own = F.col("measure") == measure
-        mean = F.try_divide(F.sum(F.when(own, value * n)), F.sum(F.when(own, n)))
-        median = F.avg(F.when(own & central, value))
+        mean = F.try_divide(F.sum(F.when(own, value * n)).cast("double"), F.sum(F.when(own, n)))
+        median = F.avg(F.when(own & central, value.cast("double")))
         return [mean.alias(f"{measure}_mean"), median.alias(f"{measure}_median")]
 
     return counted.groupBy("community", "emotion").agg(
