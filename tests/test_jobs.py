@@ -95,7 +95,8 @@ def test_only_requests_with_posts_get_a_folder(spark, archive, tmp_path):
     assert [row["id"] for row in csv_rows(tmp_path / "out/request_id=3")] == ["p10", "p9"]
 
 
-def test_dumps_load_by_posting_date_behind_earlier_fetches(spark, tmp_path):
+def test_dumps_load_by_posting_date_behind_earlier_fetches(spark, tmp_path, caplog):
+    caplog.set_level("INFO", "threadmood")
     for title in ("old", "new"):
         dump = tmp_path / f"{title}.jsonl"
         dump.write_text(f'{{"id": "a", "created_utc": 86400, "title": "{title}"}}\n{{}}\n')
@@ -105,6 +106,7 @@ def test_dumps_load_by_posting_date_behind_earlier_fetches(spark, tmp_path):
     assert (tmp_path / "archive/posted_on=1970-01-02").is_dir()
     assert column_of(loaded.orderBy("fetch_id"), "title") == ["old", "new"]
     assert rows_of(quarantined.drop("line_id")) == [("new.jsonl", "{}", "no_id")]
+    assert "Set aside 1 unusable rows" in caplog.text
 
 
 def test_each_score_file_is_cleaned_into_its_own_sorted_csv(spark, tmp_path):

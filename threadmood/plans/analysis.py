@@ -11,6 +11,7 @@ from threadmood.operators.history import clean, finite_metrics
 from threadmood.operators.posts import prepare_texts
 from threadmood.operators.ranking import with_sequence
 from threadmood.operators.series import bucketize
+from threadmood.plans.ingest import quarantine
 from threadmood.runtime import cached, run_together
 from threadmood.schemas import BUCKETS, SCORES
 from threadmood.scoring.scorer import Scorer
@@ -18,7 +19,7 @@ from threadmood.sources.csv_text import accepted, rejected
 from threadmood.sources.inputs import file_format, read_history, read_post_records, stored_history
 from threadmood.sources.loose_files import read_csv
 from threadmood.sources.outputs import swap_in, write_csv, write_parquet
-from threadmood.sources.stored import StoredTable, append_to, is_stored_table
+from threadmood.sources.stored import StoredTable, is_stored_table
 
 
 def append_scores(
@@ -80,7 +81,7 @@ def score_post_files(
     scores = scorer.score(record_texts(accepted(records)))
     append = partial(append_scores, history, scores, ["file_id", "record_no"])
     quarantine_path = quarantine_path or f"{history.path}_quarantine"
-    set_aside = partial(append_to, quarantine_path, rejected(records))
+    set_aside = partial(quarantine, quarantine_path, rejected(records))
     appended, _ = run_together(spark, [append, set_aside])
     return appended
 

@@ -1,5 +1,6 @@
 """Jobs that load raw files into typed tables and quarantine what cannot be used."""
 
+import logging
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,6 +23,8 @@ from threadmood.sources.listings import loadable, parse_listing_lines, unloadabl
 from threadmood.sources.outputs import arranged_for_writing, write_csv
 from threadmood.sources.stored import append_to
 
+logger = logging.getLogger(__name__)
+
 
 class Import(NamedTuple):
     """The two outcomes of an import, as they are stored."""
@@ -30,6 +33,14 @@ class Import(NamedTuple):
     quarantined: DataFrame
 
 
+def quarantine(path: str, rows: DataFrame) -> DataFrame:
+    """Append unusable input to a stored table, say how much it is, and return it as stored."""
+    stored = append_to(path, rows)
+    if logger.isEnabledFor(logging.INFO):
+        logger.info("Set aside %d unusable rows at %s.", stored.count(), path)
+    return stored
+
+
 def load_listings(
     spark: SparkSession, lines_path: str, archive_path: str, quarantine_path: str
 ) -> Import:
@@ -46,14 +57,14 @@ def load_listings(
         dated = loadable(parsed).withColumn(ARCHIVE_PARTITION, utc_day(publish_time()))
         writer = arranged_for_writing(dated, ARCHIVE_PARTITION, "fetch_id").write.mode("append")
         writer.partitionBy(ARCHIVE_PARTITION).parquet(archive_path)
-        quarantined = append_to(quarantine_path, unloadable(parsed))
+        quarantined = quarantine(quarantine_path, unloadable(parsed))
     return Import(read_archive(spark, archive_path), quarantined)
 
 
 def _store_parsed(parsed: DataFrame, table_path: str, quarantine_path: str) -> Import:
     with cached(parsed):
         loaded = append_to(table_path, accepted(parsed))
-        return Import(loaded, append_to(quarantine_path, rejected(parsed)))
+        return Import(loaded, quarantine(quarantine_path, rejected(parsed)))
 
 
 def import_post_files(
