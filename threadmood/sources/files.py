@@ -17,6 +17,10 @@ class Location:
         self._here = self._hadoop_path(self.path)
         self._storage = self._here.getFileSystem(context._jsc.hadoopConfiguration())
 
+    def qualified(self) -> str:
+        """The path in full, starting with the scheme of its storage."""
+        return self._storage.makeQualified(self._here).toString()
+
     def exists(self) -> bool:
         """Whether anything is stored at the path."""
         return self._storage.exists(self._here)
