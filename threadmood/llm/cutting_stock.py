@@ -17,6 +17,8 @@ PRICING_PASSES = 40
 UPDATES_PER_PASS = 60
 # The step of the multiplicative updates, which falls from the first pass to the last.
 FIRST_STEP, LAST_STEP = 0.02, 0.0005
+# Rounding down suits large demands and rounding up small ones, so several ways are tried.
+ROUNDINGS = (0.0, 0.5, 0.8, 0.98)
 
 
 def plan_bins(demand: np.ndarray) -> Counter[Pattern]:
@@ -25,7 +27,10 @@ def plan_bins(demand: np.ndarray) -> Counter[Pattern]:
     Args:
         demand: the number of items of each length from 0 to the capacity; there are none of 0.
     """
-    return round_solution(solve_relaxation(demand), demand) if demand.any() else Counter()
+    if not demand.any():
+        return Counter()
+    solution = solve_relaxation(demand)
+    return min((round_solution(solution, demand, bias) for bias in ROUNDINGS), key=Counter.total)
 
 
 def solve_relaxation(demand: np.ndarray) -> dict[Pattern, float]:
@@ -69,12 +74,14 @@ def best_patterns(prices: np.ndarray) -> Iterator[Pattern]:
         yield _with(fills[capacity - length], length, 1)
 
 
-def round_solution(solution: Mapping[Pattern, float], demand: np.ndarray) -> Counter[Pattern]:
-    """Round a fractional solution to whole bins, and add the items that are left by best fit."""
+def round_solution(
+    solution: Mapping[Pattern, float], demand: np.ndarray, bias: float = 0.5
+) -> Counter[Pattern]:
+    """Give each pattern its use plus ``bias`` in whole bins, and place what is left by best fit."""
     capacity, left = len(demand) - 1, demand.tolist()
     by_room: defaultdict[int, Counter[Pattern]] = defaultdict(Counter)
     for pattern, use in sorted(solution.items(), key=lambda item: -item[1]):
-        if bins := min(round(use), *(left[length] // count for length, count in pattern)):
+        if bins := min(int(use + bias), *(left[length] // count for length, count in pattern)):
             by_room[capacity - sum(length * count for length, count in pattern)][pattern] = bins
             for length, count in pattern:
                 left[length] -= bins * count

@@ -19,7 +19,7 @@ import xxhash
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from threadmood.llm.buffers import chunks, split_words
+from threadmood.llm.buffers import binary_array, chunks, split_words
 from threadmood.llm.hash_arrays import HashArrays, make_mappable, write_shard
 from threadmood.llm.tallies import Tally, hash_rows, narrowed
 from threadmood.sources.files import Location
@@ -78,8 +78,7 @@ class Tokens(NamedTuple):
     def of(cls, texts: pa.Array) -> "Tokens":
         """Split at ASCII white space and lower-case A to Z. Null counts as empty."""
         data, offsets, counts = split_words(texts)
-        buffers = [None, pa.py_buffer(offsets), pa.py_buffer(data)]
-        words = pa.Array.from_buffers(pa.large_binary(), counts.sum(), buffers).dictionary_encode()
+        words = binary_array(data, offsets).dictionary_encode()
         hashes = [*map(xxhash.xxh3_64_intdigest, words.dictionary.to_numpy(False)), _END_HASH]
         indices = np.insert(words.indices.to_numpy(), np.cumsum(counts), len(hashes) - 1)
         return cls(np.array(hashes, np.uint64), indices, counts + 1)

@@ -1,10 +1,9 @@
 """Tokenizing documents and cutting them into pieces that fit a training sequence."""
 
-import json
 import re
-from collections.abc import Iterator, Sequence
+from array import array
+from collections.abc import Iterator
 from functools import partial
-from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -13,70 +12,81 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
-from threadmood.llm.buffers import chunks, runs
-from threadmood.llm.columns import or_empty
+from threadmood.llm.buffers import binary_array, chunks, runs, text_bytes
 
 ID_TYPE = np.dtype("<u4")
 CACHED_WORDS = 500_000
+LONGEST_CACHED_WORD = 64
 
-_WORDS_PER_CALL = 256
+_TOKENIZING_BYTES = 4 * 1024 * 1024
 _PIECE = "doc_id long, piece int, start long, length long, ids binary"
+# The bytes that white space can start with in UTF-8.
+_SPACE_OPENERS = bytes(range(0x21)) + b"\xc2\xe1\xe2\xe3"
 
 
 class Encoder:
     """Gives exactly the ids of a ``tokenizers`` definition, without special tokens added.
 
-    A plain byte-level BPE never looks across the space before a word. For such a tokenizer each
-    distinct word is therefore encoded once and then looked up, which is several times faster.
+    A plain byte-level BPE never looks across the space or line feed before a word. With such a
+    tokenizer texts are cut there, and each distinct word is encoded once, which is several times
+    faster. With any other, each text is encoded whole.
     """
 
-    def __init__(self, definition: str, word_break: re.Pattern | None):
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        self._word_break = word_break
-        self._known: dict[str, bytes] = {}
-
-    def encode(self, texts: Sequence[str]) -> list[bytes]:
-        """Each text's ids as ``ID_TYPE`` bytes."""
-        if self._word_break is None:
-            return self._encode_whole(texts)
-        texts = [self._word_break.split(text) for text in texts]
-        openings = self._encode_whole([words.pop(0) for words in texts])
+    def __init__(self, definition: str):
+        self._tokenizer = tokenizer = Tokenizer.from_str(definition)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        splitter, added = tokenizer.pre_tokenizer, tokenizer.get_added_tokens_decoder().values()
+        self._plain = (
+            tokenizer.normalizer is None
+            and isinstance(splitter, ByteLevel)
+            and (splitter.use_regex and not splitter.add_prefix_space)
+            and all(re.fullmatch(r"[<\[]\S*", each.content) and not each.rstrip for each in added)
+        )
+        self._opens_word = np.full(256, self._plain)
+        self._opens_word[list(_SPACE_OPENERS + b"<[")] = False
+        # The model spells a printable byte as itself, and the others with code points from 256 on.
+        alphabet = set(map(ord, ByteLevel.alphabet()))
+        spare = iter(sorted(alphabet - set(range(256))))
+        self._spelling = [byte if byte in alphabet else next(spare) for byte in range(256)]
+        self._merge = tokenizer.model.tokenize
+        self._known: dict[bytes, bytes] = {}
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts, and the offsets that bound each text's. Null counts as empty."""
+        data, bounds = text_bytes(texts)
+        is_gap = (data == ord(" ")) | (data == ord("\n"))
+        is_gap[bounds[bounds > 0] - 1] = False
+        gaps = np.flatnonzero(is_gap)
+        breaks = gaps[self._opens_word[data[gaps + 1]]]
+        # A space is part of the word that it precedes, while a line feed stands alone.
+        line_starts = breaks[data[breaks] == ord("\n")] + 1
+        cuts = np.sort(np.concatenate([breaks, line_starts, bounds]), kind="stable")
+        words = binary_array(data, cuts).dictionary_encode()
         if len(self._known) > CACHED_WORDS:
             self._known.clear()
-        new = list(set().union(*texts).difference(self._known))
-        for start in range(0, len(new), _WORDS_PER_CALL):
-            self._learn(new[start : start + _WORDS_PER_CALL])
-        ids_of = self._known.__getitem__
-        return [opening + b"".join(map(ids_of, words)) for opening, words in zip(openings, texts)]
-
-    def _encode_whole(self, texts: Sequence[str]) -> list[bytes]:
-        encodings = (self._tokenizer.encode(text, add_special_tokens=False) for text in texts)
-        return [np.array(encoding.ids, ID_TYPE).tobytes() for encoding in encodings]
-
-    def _learn(self, words: Sequence[str]) -> None:
-        spaced = [" " + word for word in words]
-        encoding = self._tokenizer.encode(spaced, is_pretokenized=True, add_special_tokens=False)
-        ids = np.array(encoding.ids, ID_TYPE).tobytes()
-        bounds = np.searchsorted(encoding.word_ids, np.arange(len(words) + 1)) * ID_TYPE.itemsize
-        self._known.update(zip(words, (ids[start:end] for start, end in pairwise(bounds.tolist()))))
-
-
-def word_break(definition: str) -> re.Pattern | None:
-    """The spaces at which a text can be cut without changing its ids, if there are any."""
-    settings = json.loads(definition)
-    splitter, added = settings["pre_tokenizer"] or {}, settings["added_tokens"]
-    plain = (
-        settings["normalizer"] is None
-        and splitter.get("type") == "ByteLevel"
-        and splitter.get("use_regex", True)
-        and not splitter["add_prefix_space"]
-        and not any(token["rstrip"] or " " in token["content"] for token in added)
-    )
-    openers = re.escape("".join({token["content"][0] for token in added}))
-    return re.compile(rf" (?=[^\s{openers}])") if plain else None
+        known = self._known.get
+        encoded = [known(word) or self._learn(word) for word in words.dictionary.to_numpy(False)]
+        ids, offsets = text_bytes(pa.array(encoded, pa.large_binary()).take(words.indices))
+        return ids.view(ID_TYPE), offsets[np.searchsorted(cuts, bounds)] // ID_TYPE.itemsize
+
+    def _learn(self, word: bytes) -> bytes:
+        stem = word.rstrip(b".,:;!?")
+        if not (self._plain and stem.removeprefix(b" ").decode("utf-8", "replace").isalpha()):
+            text = word.decode("utf-8", "replace")
+            ids = array("I", self._tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+        elif stem == word:
+            # A run of letters is a single pre-token, so it needs nothing but the model's merges.
+            tokens = self._merge(word.decode("latin-1").translate(self._spelling))
+            ids = array("I", [token.id for token in tokens]).tobytes()
+        else:
+            parts = stem, word[len(stem) :]
+            ids = b"".join([self._known.get(part) or self._learn(part) for part in parts])
+        if len(word) <= LONGEST_CACHED_WORD:
+            self._known[word] = ids
+        return ids
 
 
 def token_pieces(docs: DataFrame, tokenizer_file: str, max_length: int, end_id: int) -> DataFrame:
@@ -93,31 +103,31 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, max_length: int, end_id:
         ``doc_id``, ``piece`` (from 0), ``start`` (the document's tokens before it), ``length``,
         and ``ids`` as little-endian unsigned 32-bit integers.
     """
-    definition = Path(tokenizer_file).read_text(encoding="utf-8")
-    shared = docs.sparkSession.sparkContext.broadcast((definition, word_break(definition)))
-    texts = docs.select(F.col("doc_id").cast("long"), or_empty("text").alias("text"))
-    return texts.mapInArrow(partial(_cut, shared, max_length, end_id), _PIECE)
+    definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text("utf-8"))
+    texts = docs.select(F.col("doc_id").cast("long"), "text")
+    return texts.mapInArrow(partial(_cut, definition, max_length, end_id), _PIECE)
 
 
 def _cut(
-    shared: Broadcast, max_length: int, end_id: int, batches: Iterator[pa.RecordBatch]
+    definition: Broadcast, max_length: int, end_id: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    encoder, end = Encoder(*shared.value), np.array(end_id, ID_TYPE).tobytes()
-    for rows in (batch[part] for batch in batches for part in chunks(batch["text"])):
-        encoded = encoder.encode(rows["text"].to_pylist())
-        tokens = np.array([len(ids) for ids in encoded]) // ID_TYPE.itemsize + 1
-        counts = -(-tokens // max_length)
-        owner, piece = np.repeat(np.arange(len(rows)), counts), runs(0, counts)
-        stop = tokens[owner] - (counts[owner] - 1 - piece) * max_length
-        length = np.minimum(stop, max_length)
-        bounds = np.concatenate([[0], np.cumsum(length)]) * ID_TYPE.itemsize
-        buffers = [None, pa.py_buffer(bounds), pa.py_buffer(end.join([*encoded, b""]))]
-        yield pa.record_batch(
-            {
-                "doc_id": rows["doc_id"].take(owner),
-                "piece": piece.astype(np.int32),
-                "start": stop - length,
-                "length": length,
-                "ids": pa.Array.from_buffers(pa.large_binary(), len(owner), buffers).cast("binary"),
-            }
-        )
+    encoder = None
+    for batch in batches:
+        encoder = encoder or Encoder(definition.value)
+        for part in chunks(batch["text"], _TOKENIZING_BYTES):
+            ids, bounds = encoder.encode(batch["text"][part])
+            ids, tokens = np.insert(ids, bounds[1:], end_id), np.diff(bounds) + 1
+            counts = -(-tokens // max_length)
+            owner, piece = np.repeat(np.arange(len(counts)), counts), runs(0, counts)
+            stop = tokens[owner] - (counts[owner] - 1 - piece) * max_length
+            length = np.minimum(stop, max_length)
+            offsets = np.concatenate([[0], np.cumsum(length)]) * ID_TYPE.itemsize
+            yield pa.record_batch(
+                {
+                    "doc_id": batch["doc_id"][part].take(owner),
+                    "piece": piece.astype(np.int32),
+                    "start": stop - length,
+                    "length": length,
+                    "ids": binary_array(ids, offsets).cast(pa.binary()),
+                }
+            )
