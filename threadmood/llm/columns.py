@@ -34,6 +34,8 @@ def wrap(rows: DataFrame, **working: Column) -> DataFrame:
 
 def unwrap(wrapped: DataFrame, **results: Column) -> DataFrame:
     """The columns that ``wrap`` put away, then ``results``, which replace any of the same name."""
-    names = [name for name in wrapped.schema["row"].dataType.names if name.lower() not in results]
-    columns = {name: F.col("row")[name] for name in names} | results
+    names = wrapped.schema["row"].dataType.names
+    # Spark ignores the case of names, so a column that differs only in case is replaced as well.
+    kept = (name for name in names if name in results or name.lower() not in results)
+    columns = {name: F.col("row")[name] for name in kept} | results
     return wrapped.select(*(column.alias(name) for name, column in columns.items()))

@@ -14,6 +14,8 @@ from threadmood.operators.ranking import top_per_group
 
 UNDETERMINED = "und"
 PASSAGE_BYTES = 8 * WINDOW
+# Below this, a text is in none of the learned languages or is split between several.
+MIN_SCORE = 0.6
 
 # The states of this many windows fit in a core's cache.
 _WINDOWS_AT_ONCE = 1024
@@ -88,7 +90,7 @@ def identify_languages(docs: DataFrame, identifier: LanguageIdentifier) -> DataF
 
 
 def keep_identified(
-    docs: DataFrame, identifier: LanguageIdentifier, min_score: float = 0.5
+    docs: DataFrame, identifier: LanguageIdentifier, min_score: float = MIN_SCORE
 ) -> DataFrame:
     """The rows, unchanged, in which one language has a probability of at least ``min_score``.
 
