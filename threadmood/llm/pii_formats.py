@@ -82,9 +82,11 @@ def _ipv4(text: str, permute: Permute) -> str:
 
 def _north_american_phone(text: str, permute: Permute) -> str:
     found = re.findall("[0-9]", text)
-    area_or_exchange = [digits[2:], digits, digits]
-    number = permute(found[-10:], area_or_exchange * 2 + [digits] * 4)
-    return _refill(text, "[0-9]", found[:-10] + number)
+    number, choices = found[-10:], [digits] * 10
+    # No area or exchange starts with 0 or 1, but after a country code that is merely a misprint.
+    for place in (0, 3):
+        choices[place] = digits[:2] if text[0] == "+" and number[place] < "2" else digits[2:]
+    return _refill(text, "[0-9]", found[:-10] + permute(number, choices))
 
 
 def _international_phone(text: str, permute: Permute) -> str:
@@ -141,7 +143,7 @@ FORMATS = (
         _email,
     ),
     Format("iban", _apart("[A-Z]{2}[0-9]{2}(?: ?[0-9A-Z]{4}){2,7}(?: ?[0-9A-Z]{1,3})?"), _iban),
-    Format("card", _apart("[2-6][0-9]{12,18}|[2-6][0-9]{3}(?:[ -][0-9]{4}){3}"), _card),
+    Format("card", _apart("[2-9][0-9]{12,18}|[2-9][0-9]{3}(?:[ -][0-9]{4}){3}"), _card),
     Format("card", _apart("3[0-9]{3}[ -][0-9]{6}[ -][0-9]{4,5}"), _card),
     Format("ssn", _apart("[0-9]{3}-[0-9]{2}-[0-9]{4}"), _ssn),
     Format("ip", _apart(r"[0-9]{1,3}(?:\.[0-9]{1,3}){3}"), _ipv4),
