@@ -1,6 +1,7 @@
 """Small corpora for the tests. All texts here are made up."""
 
 import re
+import zlib
 from collections.abc import Iterable, Sequence
 from pathlib import Path
 from random import Random
@@ -75,6 +76,11 @@ def run_sql(folder: str, statement: str) -> pa.Table:
         return pa.table(connection.sql(statement))
 
 
+def is_held_out(doc_id: int | None, folds: int) -> bool:
+    """Whether a document is in the fold that the queries do not learn from."""
+    return doc_id is not None and zlib.crc32(str(doc_id).encode()) % folds == 1
+
+
 def plain_words(text: str | None) -> list[str]:
     """The words between ASCII white space, with A to Z lower-cased."""
     return re.findall(r"[^\x20\x09-\x0D]+", (text or "").encode().lower().decode())

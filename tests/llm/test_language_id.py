@@ -1,7 +1,5 @@
 """Language identification."""
 
-import zlib
-
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -12,6 +10,7 @@ from tests.llm.corpus import (
     DOCUMENTS,
     TEXTS,
     documents_in,
+    is_held_out,
     prose,
     table,
     with_clashing_columns,
@@ -61,17 +60,14 @@ def test_each_position_sees_both_sides_but_not_the_padding(network):
 def test_held_out_documents_are_identified(spark, sample_dir):
     truth = {doc["doc_id"]: doc["lang"] for doc in documents_in(sample_dir)}
     rows = rows_of(document_languages(spark, sample_dir))
-    folds = [(doc_id, zlib.crc32(str(doc_id).encode()) % 3 == 1) for doc_id in truth]
+    folds = [(doc_id, is_held_out(doc_id, 3)) for doc_id in truth]
     assert_same_rows([row[:2] for row in rows], folds)
     assert all(0 <= score <= 1 for *_, score in rows)
     assert np.mean([lang == truth[doc_id] for doc_id, held_out, lang, _ in rows if held_out]) > 0.96
 
 
 def test_held_out_labels_are_never_learned_and_letterless_texts_have_none(spark, tmp_path):
-    def label(doc_id, lang):
-        return "secret" if zlib.crc32(str(doc_id).encode()) % 3 == 1 else lang
-
-    docs = [(doc_id, text, doc_id and label(doc_id, lang) or None) for doc_id, text, lang, _ in AWKWARD]
+    docs = [(n, text, "secret" if is_held_out(n, 3) else lang) for n, text, lang, _ in AWKWARD]
     write_documents(tmp_path / "documents.parquet", docs)
     rows = rows_of(document_languages(spark, str(tmp_path)))
     assert len(rows) == len(docs) and any(lang == "secret" for *_, lang in docs)

@@ -1,14 +1,21 @@
 """The Kneser-Ney language model, against a version in plain dictionaries."""
 
 import math
-import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
 
 from tests.comparing import assert_same_rows, rows_of
-from tests.llm.corpus import TEXTS, documents_in, plain_words, prose, table, with_clashing_columns
+from tests.llm.corpus import (
+    TEXTS,
+    documents_in,
+    is_held_out,
+    plain_words,
+    prose,
+    table,
+    with_clashing_columns,
+)
 from threadmood.llm import language_model, tallies
 from threadmood.llm.hash_arrays import HashArrays, write_shard
 from threadmood.llm.language_model import discounts, score_documents, train_language_model
@@ -60,17 +67,14 @@ def test_the_plain_model_is_a_distribution():
 
 
 def test_the_query_matches_the_plain_model(spark, any_corpus):
-    def held_out(doc_id):
-        return doc_id is not None and zlib.crc32(str(doc_id).encode()) % 5 == 1
-
     docs = [(doc["doc_id"], doc["text"]) for doc in documents_in(any_corpus)]
-    model = PlainModel([text for doc_id, text in docs if not held_out(doc_id)], 3)
+    model = PlainModel([text for doc_id, text in docs if not is_held_out(doc_id, 5)], 3)
     seen, expected = model.words.total(), []
     for doc_id, text in docs:
         counts = np.array([model.words[gram[-1]] for gram in model.grams(text)])
         base = float(np.log10((counts + 0.5) / (seen + 0.5 * (len(model.words) + 1))).sum())
         sizes = len(counts), int((counts > 0).sum()), seen
-        expected.append((doc_id, held_out(doc_id), *sizes, base, model.score(text)))
+        expected.append((doc_id, is_held_out(doc_id, 5), *sizes, base, model.score(text)))
     rows = rows_of(language_model_scores(spark, any_corpus).drop("perplexity"))
     assert_same_rows(rows, expected)
     if len(rows) > 100:

@@ -49,7 +49,8 @@ def clustered_codes(seed, centres, each, most_flips):
 @pytest.mark.parametrize(("distance", "segments"), [(0, 2), (1, 2), (3, 2), (4, 2), (4, 3), (6, 2)])
 def test_the_index_connects_what_all_pairs_would(distance, segments):
     codes = clustered_codes(distance, 500, 4, distance // 2 + 2)
-    links = (zip(*spanning_links(codes, each, distance)) for each in index_tables(distance, segments))
+    tables = index_tables(distance, segments)
+    links = (zip(*spanning_links(codes, each, distance)) for each in tables)
     found = groups_of((int(one), int(other)) for part in links for one, other in part)
     assert found == groups_of(close_pairs(codes, distance))
 

@@ -36,7 +36,7 @@ def plan_bins(demand: np.ndarray) -> Counter[Pattern]:
 def solve_relaxation(demand: np.ndarray) -> dict[Pattern, float]:
     """A nearly optimal fractional use of patterns, found by multiplicative weights.
 
-    Each length has a price. A pattern is used the more, exponentially, the further its items' prices
+    Each length has a price. A pattern is used exponentially more, the further its items' prices
     exceed the cost of one bin. Prices are multiplied up where that covers too few items and down
     where too many. Between such updates, a knapsack finds the patterns now worth the most.
     """

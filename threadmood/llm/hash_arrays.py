@@ -43,7 +43,7 @@ def make_mappable(context: SparkContext, folder: str) -> None:
 
 
 class HashArrays:
-    """One map, as the file of each shard that has rows. A file is mapped when it is first needed."""
+    """One map, as the file of each shard that has rows. A file is mapped when first needed."""
 
     def __init__(self, folder: str, files: Mapping[int, str], shards: int, width: int):
         self._folder, self._files, self._shards, self._width = folder, files, shards, width

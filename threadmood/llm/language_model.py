@@ -87,7 +87,8 @@ def discounts(frequencies: Sequence[int]) -> tuple[float, ...]:
 
 
 def _score(model: LanguageModel, texts: pa.Array) -> pa.Array:
-    return pa.concat_arrays([_score_tokens(model, Tokens.of(texts[part])) for part in chunks(texts)])
+    parts = (Tokens.of(texts[part]) for part in chunks(texts))
+    return pa.concat_arrays([_score_tokens(model, tokens) for tokens in parts])
 
 
 def _score_tokens(model: LanguageModel, tokens: Tokens) -> pa.Array:

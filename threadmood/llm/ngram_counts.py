@@ -1,6 +1,6 @@
 """Counting n-grams in Spark the way that Kneser-Ney smoothing needs them.
 
-A first pass counts the words and gives each an id. A second counts the n-grams of the highest order.
+A first pass counts the words and gives each an id. A second counts the longest n-grams.
 Each lower order then follows from the one above: every distinct n-gram adds 1 to the count of its
 suffix, and adds its own count to the statistics of its prefix as a context.
 
@@ -84,7 +84,7 @@ class Tokens(NamedTuple):
         return cls(np.array(hashes, np.uint64), indices, counts + 1)
 
     def padded(self, ids: np.ndarray, order: int) -> np.ndarray:
-        """The tokens as the given ids of ``hashes``, with a full context of starts before a text."""
+        """The tokens as the given ids of ``hashes``, each text after a context of starts."""
         openings = np.repeat(np.cumsum(self.counts) - self.counts, order - 1)
         return np.insert(narrowed(ids.astype(np.uint64))[self.indices], openings, START_ID)
 
@@ -121,7 +121,8 @@ def count_ngrams(
     vocabulary = _counts(written, _VOCABULARY, words_folder, shards, 2)
     if written:
         make_mappable(context, words_folder)
-        ngrams = texts.mapInArrow(partial(_count_longest, vocabulary.table, order, shards), _MESSAGE)
+        count = partial(_count_longest, vocabulary.table, order, shards)
+        ngrams = texts.mapInArrow(count, _MESSAGE)
         for _ in range(order):
             ngrams = reduced(ngrams, partial(_store_ngrams, ngrams_folder, shards))
         written = ngrams.collect()
@@ -210,8 +211,8 @@ def _store_ngrams(folder: str, shards: int, shard: int, tally: Tally) -> list[di
 
 def _record(shard: int, order: int, file: str, counts: np.ndarray) -> dict:
     frequencies = np.bincount(np.minimum(counts, 5).astype(int), minlength=6)[1:].tolist()
-    total = int(counts.sum())
-    return {"shard": shard, "order": order, "file": file, "total": total, "frequencies": frequencies}
+    summary = {"total": int(counts.sum()), "frequencies": frequencies}
+    return {"shard": shard, "order": order, "file": file} | summary
 
 
 def _blocks(tally: Tally, shards: int) -> list[dict]:

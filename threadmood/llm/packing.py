@@ -68,8 +68,9 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """Join packed token pieces into rows of ``sequence_id``, ``doc_ids``, ``lengths`` and ``ids``."""
+    """Join packed pieces into rows of ``sequence_id``, ``doc_ids``, ``lengths`` and ``ids``."""
     pieces = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "length", "ids")))
+    joined = F.aggregate("pieces.ids", F.lit(b""), lambda ids, more: F.concat(ids, more))
     return (
         packed.where(F.col("sequence_id").isNotNull())
         .groupBy("sequence_id")
@@ -78,7 +79,7 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
             "sequence_id",
             F.col("pieces.doc_id").alias("doc_ids"),
             F.col("pieces.length").alias("lengths"),
-            F.aggregate("pieces.ids", F.lit(b""), lambda ids, more: F.concat(ids, more)).alias("ids"),
+            joined.alias("ids"),
         )
     )
 

@@ -44,7 +44,7 @@ class Tally(NamedTuple):
 
     @classmethod
     def merge(cls, parts: Iterable["Tally"]) -> "Tally | None":
-        """Add up equal n-grams as the parts arrive, and order them by hash. None if no part does."""
+        """Add up equal n-grams as the parts arrive; None if there is no part."""
         held, waiting = [], 0
         for part in parts:
             held.append(part)
