@@ -3,7 +3,7 @@
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.building import at, score, write_table
+from tests.building import at, frame, score, write_table
 from tests.comparing import assert_matches_sql, assert_same_rows, column_of, rows_of
 from threadmood.queries.dataset import Dataset
 from threadmood.queries.live import STREAM_NEGATIVE_BURSTS_SQL
@@ -89,6 +89,24 @@ def test_a_late_post_joins_two_bursts(deliver):
     assert_same_rows(bursts, [joined])
 
 
+def test_a_late_post_meets_only_the_runs_near_it(spark, tmp_path):
+    def runs(*places):
+        rows = [score(0, f"2024-01-{day} 10:00", -1.0, community=name) for name, day in places]
+        return job.summarize(frame(spark, HISTORY, rows))
+
+    job = LiveBursts(spark, str(tmp_path))
+    job.runs.upsert(runs(("a", 10), ("a", 11), ("a", 12), ("b", 11)))
+    near = job.within_reach(runs(("a", 11))).select("community", "first_timestamp")
+    assert rows_of(near) == [("a", at("2024-01-11 10:00"))]
+
+
+def test_a_backlog_is_worked_off_in_bounded_batches(tmp_path, deliver, monkeypatch):
+    monkeypatch.setattr("threadmood.streaming.job.BATCH_BYTES_PER_CORE", 1)
+    write_table(tmp_path / "inbox/0.parquet", HISTORY, [score(1, "2024-01-01")])
+    assert deliver("clean", HISTORY, [score(2, "2024-01-02")]).count() == 2
+    assert len(list((tmp_path / "job/history").iterdir())) == 2
+
+
 def test_the_latest_dump_line_wins_in_any_order_of_arrival(spark, tmp_path, deliver):
     def line(number, title):
         payload = f'{{"id": "a", "created_utc": 1, "title": "{title}"}}'

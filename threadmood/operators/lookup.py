@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from operator import eq
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
@@ -27,6 +28,20 @@ def collect_bounded(table: DataFrame, max_rows: int, description: str) -> list[R
     return rows
 
 
+def matching(
+    rows: DataFrame, keys: DataFrame, how: str = "semi", *, nulls_match: bool = True
+) -> DataFrame:
+    """The rows that agree with a row of ``keys`` in all its columns, or for ``anti`` the others.
+
+    The keys are measured. If they are small they are broadcast, and ``rows`` is not shuffled.
+    """
+    wanted = keys.toDF(*(f"_{name}" for name in keys.columns))
+    if size_in_bytes(keys) <= BROADCAST_BYTES:
+        wanted = F.broadcast(wanted)
+    equal = F.equal_null if nulls_match else eq
+    return rows.join(wanted, [equal(F.col(name), F.col(f"_{name}")) for name in keys.columns], how)
+
+
 @dataclass(frozen=True)
 class Lookup:
     """A table to be joined on ``key``, together with its measured size.

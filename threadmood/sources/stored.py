@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from threadmood.operators.lookup import matching
 from threadmood.operators.ranking import first_per_key
 from threadmood.schemas import conform
 from threadmood.sources.files import Location
@@ -60,24 +61,32 @@ class StoredTable:
         self.path = self._location.path
         self.schema = schema
         self.key = list(key)
-        self._precedence = [version, "_write"] if version else ["_write"]
+        self._version = version
 
     def read(self) -> DataFrame:
-        """The rows as of now, unaffected by later writes. A table never written to is empty."""
+        """The rows as of now, unaffected by later writes. A table never written to is empty.
+
+        Only upserted keys are merged. The other rows are scanned with the reader's filters, and
+        are not shuffled as long as those keys are few.
+        """
         writes = self._current()
-        rows = self._scan(writes)
-        if all(write.kind != "upsert" for write in writes):
-            return rows
-        folder_and_file = F.substring_index("_metadata.file_path", "/", -2)
-        versions = rows.withColumn("_write", F.substring_index(folder_and_file, "-", 2))
-        return first_per_key(versions, self.key, list(map(F.desc, self._precedence))).drop("_write")
+        upserts = [write for write in writes if write.kind == "upsert"]
+        if not upserts:
+            return self._scan(writes)
+        others = [write for write in writes if write.kind != "upsert"]
+        keys, rivals = self._scan(upserts).select(*self.key), self._numbered(upserts)
+        if self._version:
+            rivals = rivals.union(matching(self._numbered(others), keys))
+        precedence = [F.desc(name) for name in (self._version, "_write") if name]
+        winners = first_per_key(rivals, self.key, precedence).drop("_write")
+        return matching(self._scan(others), keys, "anti").union(winners)
 
     def has(self, label: str) -> bool:
         """Whether a write with this label has finished."""
         return bool(self._labelled(label))
 
     def append(self, rows: DataFrame, label: str = "") -> DataFrame:
-        """Add rows, and return them as they are stored."""
+        """Add rows, whose keys must be new, and return them as they are stored."""
         return self._write("append", rows, label)
 
     def replace(self, rows: DataFrame, label: str = "") -> DataFrame:
@@ -135,6 +144,11 @@ class StoredTable:
             return conform(self._spark.range(0).drop("id").limit(0), self.schema)
         return self._spark.read.schema(self.schema).parquet(*(write.folder for write in writes))
 
+    def _numbered(self, writes: list[_Write]) -> DataFrame:
+        """The rows of some writes, each with a ``_write`` that sorts in the order of writing."""
+        folder_and_file = F.substring_index("_metadata.file_path", "/", -2)
+        return self._scan(writes).withColumn("_write", F.substring_index(folder_and_file, "-", 2))
+
     def _write(self, kind: str, rows: DataFrame, label: str) -> DataFrame:
         if not re.fullmatch(r"\w*", label, re.ASCII):
             raise ValueError(f"A label may hold only letters, digits and underscores: {label!r}")

@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from threadmood.operators.lookup import matching
 from threadmood.operators.series import earliest
 from threadmood.sources.stored import StoredTable
 
@@ -44,11 +45,9 @@ def added_to_stored(
 ) -> DataFrame:
     """Combine a batch's partial aggregates with the stored rows that have the same keys.
 
-    Stored rows from before the batch's earliest time are not read.
+    Stored rows from before the batch's earliest time are not read, and those of other keys are not
+    shuffled, so a late row costs no more than its own key.
     """
     recent = table.read().where(F.col(time_column) >= earliest(partials, time_column))
-    both = recent.withColumn("_touched", F.lit(False)).unionByName(
-        partials.withColumn("_touched", F.lit(True))
-    )
-    combined = both.groupBy(*table.key).agg(*aggregates, F.bool_or("_touched").alias("_touched"))
-    return combined.where("_touched").drop("_touched")
+    touched = matching(recent, partials.select(*table.key))
+    return touched.unionByName(partials).groupBy(*table.key).agg(*aggregates)

@@ -4,12 +4,26 @@ from abc import ABC, abstractmethod
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 from pyspark.sql.types import StructType
 
 from threadmood.runtime import cached
 from threadmood.sources.stored import StoredTable
 
+# A micro-batch takes about this much input for each core, so a backlog is worked off in parts.
+BATCH_BYTES_PER_CORE = 128 * 1024 * 1024
+
+
+def bounded_reader(spark: SparkSession) -> DataStreamReader:
+    """A reader of arriving files whose batches are bounded by the size of the cluster."""
+    limit = BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+    return spark.readStream.option("maxBytesPerTrigger", limit)
+
+
+def parquet_stream(schema: StructType, spark: SparkSession, inbox: str) -> DataFrame:
+    """The rows of the Parquet files that arrive in a folder."""
+    return bounded_reader(spark).schema(schema).parquet(inbox)
+
 
 class LiveJob(ABC):
     """A streaming job whose checkpoint and tables live together in one folder.

@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from threadmood.runtime import scratch_folder
 from threadmood.session import sibling_session
-from threadmood.streaming.job import LiveJob
+from threadmood.streaming.job import LiveJob, parquet_stream
+
+_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
 @dataclass(frozen=True)
@@ -32,15 +34,16 @@ def replay(job: LiveJob, *feeds: Feed, deliveries: int = 3) -> DataFrame:
     """Deliver the feeds to a job as file streams, part by part, and return its result.
 
     The job stops after each delivery and resumes from its checkpoint for the next, as it would
-    under a scheduler. Its state is split into one store per core, as each has a cost per batch.
+    under a scheduler. Its state is split by the session's shuffle partitions. Where those are not
+    set it gets one store per core, as each store has a cost per batch.
     """
-    cores = job.spark.sparkContext.defaultParallelism
-    spark = sibling_session(job.spark, {"spark.sql.shuffle.partitions": str(cores)})
+    stores = job.spark.conf.get(_PARTITIONS, str(job.spark.sparkContext.defaultParallelism))
+    spark = sibling_session(job.spark, {_PARTITIONS: stores})
     inboxes = [scratch_folder(spark, "inbox") for _ in feeds]
     for parts in zip(*(feed.split(deliveries) for feed in feeds)):
         streams = []
         for part, inbox in zip(parts, inboxes):
             part.write.mode("append").parquet(inbox)
-            streams.append(spark.readStream.schema(part.schema).parquet(inbox))
+            streams.append(parquet_stream(part.schema, spark, inbox))
         job.start(*streams).awaitTermination()
     return job.result()

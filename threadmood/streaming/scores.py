@@ -10,6 +10,7 @@ from pyspark.sql.types import IntegerType
 from threadmood.functions.scores import STRONG_EMOTION
 from threadmood.functions.times import floor_time, seconds_between
 from threadmood.operators.history import finite_metrics, with_emotion
+from threadmood.operators.lookup import Lookup, matching
 from threadmood.operators.series import (
     bucket_stats,
     earliest,
@@ -132,7 +133,7 @@ class LiveExtremes(ScoreLogJob):
         return on_both_sides(scores.select("community", "id", "timestamp", "flair"))
 
     def absorb(self, rows: DataFrame, label: str) -> None:
-        holders = self.board.read().join(rows.select("community").distinct(), "community")
+        holders = matching(self.board.read(), rows.select("community").distinct())
         candidates = holders.drop("place").unionByName(rows)
         self.board.upsert(rank_extremes(candidates, ["community"], ["timestamp"]), label)
 
@@ -172,11 +173,24 @@ class LiveBursts(ScoreLogJob):
         )
 
     def absorb(self, rows: DataFrame, label: str) -> None:
-        reach = earliest(rows, "first_timestamp") - F.lit(self._max_gap)
-        stored = self.runs.read().where((F.col("posts") > 0) & (F.col("last_timestamp") >= reach))
+        stored = self.within_reach(rows)
         pieces = stored.withColumn("new", F.lit(False)).union(rows.withColumn("new", F.lit(True)))
         self.runs.upsert(self._join_pieces(pieces), label)
 
+    def within_reach(self, pieces: DataFrame) -> DataFrame:
+        """The stored runs that lie near enough to their own community's pieces to be changed."""
+        gap, first, last = F.lit(self._max_gap), F.col("first_timestamp"), F.col("last_timestamp")
+        spans = pieces.groupBy("community").agg(
+            (F.min(first) - gap).alias("since"), (F.max(last) + gap).alias("until")
+        )
+        recent = self.runs.read().where(last >= earliest(pieces, "first_timestamp") - gap)
+        return (
+            Lookup.measure(spans, "community")
+            .join(recent.where(F.col("posts") > 0), ["first_timestamp"])
+            .where((last >= F.col("since")) & (first <= F.col("until")))
+            .select(*pieces.columns)
+        )
+
     def _join_pieces(self, pieces: DataFrame) -> DataFrame:
         """The runs that a new piece changes, and the stored runs that they swallow, emptied."""
         in_order = Window.partitionBy("community").orderBy("first_timestamp")

@@ -5,25 +5,20 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from threadmood.schemas import ARCHIVE, HISTORY, LISTING_LINES, POST_FILES
 from threadmood.scoring.scorer import Scorer
 from threadmood.streaming import posts, scores
+from threadmood.streaming.job import bounded_reader, parquet_stream
 
 # How many file ids there are for the files of one millisecond.
 _IDS_PER_MILLISECOND = 2**20
 
 
-def parquet_stream(schema: StructType, spark: SparkSession, inbox: str) -> DataFrame:
-    """The rows of the Parquet files that arrive in a folder."""
-    return spark.readStream.schema(schema).parquet(inbox)
-
-
 def csv_file_stream(spark: SparkSession, inbox: str) -> DataFrame:
     """One row for each ``<inbox>/<community>/*.csv``, with ids that rise with the time written."""
     columns = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
-    files = spark.readStream.format("binaryFile").schema(columns).load(f"{inbox}/*/*.csv")
+    files = bounded_reader(spark).format("binaryFile").schema(columns).load(f"{inbox}/*/*.csv")
     tie_breaker = F.pmod(F.xxhash64("path"), F.lit(_IDS_PER_MILLISECOND))
     return files.select(
         (F.unix_millis("modificationTime") * _IDS_PER_MILLISECOND + tie_breaker).alias("file_id"),
