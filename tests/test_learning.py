@@ -1,10 +1,12 @@
 """The fitted models, against held-out labels and brute-force fits."""
 
 from datetime import timedelta
+from itertools import islice, product
 from random import Random
 
 import numpy as np
 import pytest
+from pyspark.ml.clustering import LDA
 from pyspark.sql.types import ArrayType
 
 from tests.building import at, frame, score
@@ -67,6 +69,28 @@ def test_tuning_chooses_word_pairs_where_only_order_tells(spark, tmp_path):
     assert flair["0"] > 0.6 and flair["1"] < -0.6 and abs(flair["wordless"]) < 0.6
 
 
+def test_the_tuning_grid_grows_to_bracket_its_winner(spark, sample_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(classifier, "FEATURE_SETS", ("words",))
+    monkeypatch.setattr(classifier, "REGULARIZATIONS", (0.3, 3.0))
+    data = Dataset(spark, sample_dir)
+    trials = classifier.tune(data.texts(), data.table("post_labels"), f"{tmp_path}/best", folds=2)
+    chosen = column_of(trials.orderBy("regularization"), "chosen")
+    assert len(chosen) > 2 and chosen[1:-1].count(True) == 1
+
+
+def test_a_rare_term_counts_however_many_are_more_frequent(spark, tmp_path):
+    filler = " ".join(map("".join, islice(product("abcdefghijklmn", repeat=4), 31_000)))
+    texts = [filler, filler, filler, filler, "zesty", "zonked"]
+    rows = [
+        {"id": str(n), "text": text, "label": ["POSITIVE", "NEGATIVE"][n % 2]}
+        for n, text in enumerate(texts)
+    ]
+    posts, labels = frame(spark, TEXTS, rows), frame(spark, POST_LABELS, rows)
+    scores = classifier.train(posts, labels, str(tmp_path / "model")).predict(posts)
+    *_, praise, complaint = column_of(scores.orderBy("id"), "p_positive")
+    assert praise > complaint
+
+
 @pytest.mark.parametrize("tables", ["sample_dir", "odd_dir"])
 def test_the_ensemble_is_the_minimum_that_newtons_method_finds(spark, request, tmp_path, tables):
     folder = request.getfixturevalue(tables)
@@ -124,6 +148,12 @@ def test_centres_are_fewer_than_five_only_for_fewer_distinct_points(spark, disti
     assert set(clusters) == set(range(min(distinct, 5)))
 
 
+def test_centres_that_do_not_settle_are_an_error(spark):
+    rows = [score(n, None, 0.91 + n / 100) for n in range(7)]
+    with pytest.raises(RuntimeError, match="not settled"):
+        cluster_profiles(frame(spark, HISTORY, rows), max_passes=1)
+
+
 def test_the_volume_forecast_beats_the_mean(spark, large_sample_dir):
     statement = f"""
         SELECT count(*) / date_diff('hour', min(timestamp), TIMESTAMP '2024-03-25')
@@ -165,10 +195,25 @@ def test_topics_separate_posts_with_unrelated_words(spark):
     rows.append({"theme": "none", "words": ["the"]})
     posts = frame(spark, schema_of(theme=STRING, words=ArrayType(STRING)), rows)
     assigned = rows_of(assign_topics(posts, topics=2).select("theme", "top_words"))
-    assert assigned.pop() == ("none", None)
+    assigned.remove(("none", None))
     assert np.mean([top_words.count(theme) == 8 for theme, top_words in assigned]) > 0.95
 
 
+def test_every_post_and_word_enters_the_topic_fit_at_any_size(spark, monkeypatch):
+    fits, fit = [], LDA.fit
+
+    def recorded(lda, posts):
+        model = fit(lda, posts)
+        fits.append((lda.getSubsamplingRate(), posts.count(), model.vocabSize()))
+        return model
+
+    monkeypatch.setattr(LDA, "fit", recorded)
+    posts = spark.range(30_000).selectExpr("transform(sequence(0, 3), n -> n || '_' || id % 6000)")
+    assign_topics(posts.toDF("words"), topics=2, passes=1)
+    ((rate, fitted, terms),) = fits
+    assert (rate, fitted) == (1.0, 30_000) and terms > 22_000
+
+
 def test_every_post_counts_in_one_topic(spark, odd_dir):
     weekly = learning.topic_sentiment(spark, odd_dir).groupBy("week").sum("posts", "share")
     statement = f"""
@@ -190,7 +235,7 @@ def test_lexicon_expansion_works_when_the_vocabulary_is_too_large_to_broadcast(
     ("query", "rows"),
     [
         (learning.train_sentiment_classifier, 0),
-        (learning.tune_sentiment_classifier, 4),
+        (learning.tune_sentiment_classifier, 6),
         (learning.train_score_ensemble, 0),
         (learning.cluster_score_profiles, 0),
         (learning.forecast_hourly_buckets, 168),

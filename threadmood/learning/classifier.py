@@ -1,16 +1,18 @@
 """Training, tuning and applying the binary sentiment classifier with MLlib."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 from itertools import product
+from typing import NamedTuple
 
+import numpy as np
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import CountVectorizer
+from pyspark.ml.evaluation import BinaryClassificationEvaluator, MulticlassClassificationEvaluator
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.tuning import CrossValidator
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,26 +20,38 @@ from threadmood.functions.text import words
 from threadmood.functions.times import Moment, instant
 from threadmood.operators.labels import has_both_classes, with_verdict
 from threadmood.reports.models import accuracy
-from threadmood.runtime import materialize
+from threadmood.runtime import cached, materialize, run_together
 from threadmood.sources.files import Location
 from threadmood.sources.outputs import swap_in, write_parquet
 
 logger = logging.getLogger(__name__)
 
-# The model keeps the most frequent terms, which bounds its size whatever the corpus.
-VOCABULARY_SIZE = 30_000
-
-# The weight of a term that is in fewer posts than this would be mostly noise.
-MIN_POSTS = 10
+# Terms are hashed into this many weights, which bounds the model and leaves no term out.
+WEIGHTS = 2**17
 
 FEATURE_SETS = ("words", "words_and_pairs")
+# Tuning starts from these strengths, and goes on by the same factor while that lowers the loss.
+REGULARIZATIONS = (0.001, 0.01, 0.1)
+_GRID_FACTOR = 10
+_LOSS_DIGITS = 3
 
-_TRIALS = "features string, regularization double, auc double, auc_spread double, chosen boolean"
+_TRIALS = (
+    "features string, regularization double, log_loss double, auc double, auc_spread double, "
+    "chosen boolean"
+)
 
-# A term that every text has, so that the vocabulary is never empty. No word can look like it.
+# A term that opens every text, so that none is without terms. No word can look like it.
 _ANY_TEXT = "<text>"
 
 
+class _Trial(NamedTuple):
+    features: str
+    regularization: float
+    log_loss: float
+    auc: float
+    auc_spread: float
+
+
 def with_terms(texts: DataFrame) -> DataFrame:
     """Add the two feature sets that a model may use: ``words``, and ``words_and_pairs``.
 
@@ -54,20 +68,17 @@ def with_terms(texts: DataFrame) -> DataFrame:
     )
 
 
-def _vectorizer(terms: str, post_count: int) -> CountVectorizer:
+def _hasher(terms: str) -> HashingTF:
     """Marks which terms of a feature set occur, in the column ``<terms>_vector``."""
-    return CountVectorizer(
-        inputCol=terms,
-        outputCol=f"{terms}_vector",
-        binary=True,
-        minDF=min(MIN_POSTS, post_count),
-        vocabSize=VOCABULARY_SIZE,
-    )
+    return HashingTF(inputCol=terms, outputCol=f"{terms}_vector", binary=True, numFeatures=WEIGHTS)
 
 
-def _regression() -> LogisticRegression:
-    # Further digits of the loss cost a pass over the posts each, and do not change their ranking.
-    return LogisticRegression(tol=1e-3)
+def _regression(terms: str, regularization: float) -> LogisticRegression:
+    # Unstandardized, the penalty holds the weights of rare terms near zero. Further digits of the
+    # loss would cost a pass over the posts each, and would not change their ranking.
+    return LogisticRegression(
+        featuresCol=f"{terms}_vector", regParam=regularization, standardization=False, tol=1e-3
+    )
 
 
 def _save(spark: SparkSession, model: PipelineModel, path: str) -> None:
@@ -113,7 +124,7 @@ class TrainedClassifier:
 
 
 def train(
-    texts: DataFrame, labels: DataFrame, model_path: str, regularization: float = 0.5
+    texts: DataFrame, labels: DataFrame, model_path: str, regularization: float = 0.01
 ) -> TrainedClassifier:
     """Fit a model to the labelled texts, save it, and return it as loaded back.
 
@@ -123,9 +134,8 @@ def train(
     if not has_both_classes(examples):
         logger.warning("The training posts lack a class, so every post gets a probability of 0.5.")
         return TrainedClassifier(None)
-    regression = _regression().setParams(featuresCol="words_vector", regParam=regularization)
-    vectorizer = _vectorizer("words", examples.count())
-    model = Pipeline(stages=[vectorizer, regression]).fit(with_terms(examples))
+    stages = [_hasher("words"), _regression("words", regularization)]
+    model = Pipeline(stages=stages).fit(with_terms(examples))
     _save(texts.sparkSession, model, model_path)
     return TrainedClassifier.load(model_path)
 
@@ -147,49 +157,68 @@ def train_and_score(
     return scores
 
 
+def _cross_validate(vectors: DataFrame, folds: int, terms: str, regularization: float) -> _Trial:
+    losses, areas = [], []
+    for fold in range(folds):
+        model = _regression(terms, regularization).fit(vectors.where(F.col("fold") != fold))
+        held_out = model.transform(vectors.where(F.col("fold") == fold))
+        losses.append(MulticlassClassificationEvaluator(metricName="logLoss").evaluate(held_out))
+        areas.append(BinaryClassificationEvaluator().evaluate(held_out))
+    summary = np.mean(losses), np.mean(areas), np.std(areas)
+    return _Trial(terms, regularization, *map(float, summary))
+
+
+def _best(trials: Sequence[_Trial]) -> _Trial:
+    """The first trial with the lowest loss, to the digits that matter."""
+    return min(trials, key=lambda trial: round(trial.log_loss, _LOSS_DIGITS))
+
+
+def _beyond_the_grid(vectors: DataFrame, folds: int, best: _Trial) -> Iterator[_Trial]:
+    """Go on from a winner at the edge of ``REGULARIZATIONS`` until the loss stops falling."""
+    factors = {REGULARIZATIONS[0]: 1 / _GRID_FACTOR, REGULARIZATIONS[-1]: _GRID_FACTOR}
+    factor = factors.get(best.regularization)
+    while factor:
+        trial = _cross_validate(vectors, folds, best.features, best.regularization * factor)
+        yield trial
+        if _best([best, trial]) is best:
+            return
+        best = trial
+
+
 def tune(
     texts: DataFrame,
     labels: DataFrame,
     model_path: str,
-    regularizations: Sequence[float] = (0.5, 2.0),
+    regularizations: Sequence[float] | None = None,
     folds: int = 3,
 ) -> DataFrame:
-    """Cross-validate both feature sets at each regularization, and save the best model.
+    """Cross-validate both feature sets at several regularizations, and save the best model.
+
+    The lowest log loss wins, since emotions rest on the confidence and not only on its order. Folds
+    go by a hash of the text, so the copies of a post cannot vouch for each other.
 
-    Folds go by a hash of the text, so the copies of a post cannot vouch for each other.
+    Args:
+        regularizations: by default a logarithmic grid that grows until it brackets the winner.
 
     Returns:
-        One row per candidate: ``features``, ``regularization``, the mean ``auc`` over the folds
-        with its standard deviation ``auc_spread``, and whether it was ``chosen``. If a fold lacks
-        a class, no candidate is judged or chosen.
+        One row per candidate: ``features``, ``regularization``, the mean ``log_loss`` and ``auc``
+        over the folds, the latter's standard deviation ``auc_spread``, and whether it was
+        ``chosen``. If a fold lacks a class, no candidate is judged or chosen.
     """
     spark = texts.sparkSession
-    candidates = list(product(FEATURE_SETS, regularizations))
+    candidates = list(product(FEATURE_SETS, regularizations or REGULARIZATIONS))
     examples = _examples(texts, labels).withColumn("fold", F.pmod(F.hash("text"), F.lit(folds)))
     if examples.select("fold", "label").distinct().count() < 2 * folds:
-        return spark.createDataFrame([(*each, None, None, False) for each in candidates], _TRIALS)
-
-    # The vocabularies use no labels, so all folds and candidates share one set of stored vectors.
-    post_count = examples.count()
-    stages = [_vectorizer(terms, post_count) for terms in FEATURE_SETS]
-    vectorizers = Pipeline(stages=stages).fit(with_terms(examples))
-    vectors = materialize(vectorizers.transform(with_terms(examples)).drop("text", *FEATURE_SETS))
-    regression = _regression()
-    validated = CrossValidator(
-        estimator=regression,
-        estimatorParamMaps=[
-            {regression.featuresCol: f"{terms}_vector", regression.regParam: strength}
-            for terms, strength in candidates
-        ],
-        evaluator=BinaryClassificationEvaluator(),
-        numFolds=folds,
-        foldCol="fold",
-        parallelism=len(candidates),
-    ).fit(vectors)
-
-    best = candidates[validated.avgMetrics.index(max(validated.avgMetrics))]
-    vectorizer = vectorizers.stages[FEATURE_SETS.index(best[0])]
-    _save(spark, PipelineModel([vectorizer, validated.bestModel]), model_path)
-    trials = zip(candidates, validated.avgMetrics, validated.stdMetrics)
-    rows = [(*each, float(auc), float(spread), each == best) for each, auc, spread in trials]
-    return spark.createDataFrame(rows, _TRIALS)
+        unjudged = [(*each, None, None, None, False) for each in candidates]
+        return spark.createDataFrame(unjudged, _TRIALS)
+
+    hashed = PipelineModel(list(map(_hasher, FEATURE_SETS))).transform(with_terms(examples))
+    with cached(hashed.drop("text", *FEATURE_SETS)) as vectors:
+        validate = partial(_cross_validate, vectors, folds)
+        trials = run_together(spark, [partial(validate, *each) for each in candidates])
+        if not regularizations:
+            trials += _beyond_the_grid(vectors, folds, _best(trials))
+        best = _best(trials)
+        model = _regression(best.features, best.regularization).fit(vectors)
+    _save(spark, PipelineModel([_hasher(best.features), model]), model_path)
+    return spark.createDataFrame([(*trial, trial is best) for trial in trials], _TRIALS)

@@ -63,9 +63,9 @@ def _fit_centres(points: DataFrame, tolerance: float, max_passes: int) -> list[P
         moved += [point for point in rims if point not in moved][: len(EMOTIONS) - len(moved)]
         same_groups = len(groups) == len(moved) == len(centres)
         if same_groups and all(math.dist(*pair) <= tolerance for pair in zip(centres, moved)):
-            break
+            return centres
         centres = sorted(moved)
-    return centres
+    raise RuntimeError(f"The centres have not settled after {max_passes} passes.")
 
 
 def cluster_profiles(
@@ -74,7 +74,8 @@ def cluster_profiles(
     """Learn five centres over the headline scores, and assign each post that has all three.
 
     There are fewer centres only if there are fewer distinct points. They are numbered by
-    ascending ``flair``, and each lies within ``tolerance`` of the mean of its points.
+    ascending ``flair``, and each lies within ``tolerance`` of the mean of its points. If they
+    do not settle within ``max_passes``, that is an error.
     """
     for metric in HEADLINE_METRICS:
         scores = scores.where(F.col(metric).between(-1, 1))

@@ -3,57 +3,63 @@
 from pyspark.ml.clustering import LDA
 from pyspark.ml.feature import CountVectorizer
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from threadmood.functions.scores import means
 from threadmood.functions.times import utc_week
 from threadmood.operators.posts import post_words, publish_time
+from threadmood.operators.ranking import first_per_key
 from threadmood.reports.communities import TREND_METRICS
 from threadmood.runtime import materialize
 
-# The model keeps this many words, which bounds its size whatever the corpus.
-VOCABULARY_SIZE = 20_000
-# A word tells topics apart if enough posts use it, but no more than this share of all posts.
+# Words are hashed into this many terms, which bounds the model and leaves no word out.
+TERMS = 2**18
+# A term tells topics apart if enough posts use it, but no more than this share of all posts.
 MIN_POSTS = 5
 MAX_POST_SHARE = 0.05
-# The iterations of online LDA add up to one pass over the posts, or to more where that would give
-# each fewer posts than this.
-MIN_POSTS_PER_ITERATION = 5_000
+
+
+def _term(word: Column) -> Column:
+    return F.pmod(F.xxhash64(word), F.lit(TERMS)).cast("string")
+
+
+def _spellings(posts: DataFrame, terms: set[str]) -> dict[str, str]:
+    """The most frequent word of each of a few terms."""
+    uses = posts.select(F.explode("words").alias("word")).withColumn("term", _term(F.col("word")))
+    counts = uses.where(F.col("term").isin(terms)).groupBy("term", "word").count()
+    return dict(first_per_key(counts, ["term"], [F.desc("count"), "word"]).drop("count").collect())
 
 
 def assign_topics(
-    posts: DataFrame, topics: int = 12, shown_words: int = 8, iterations: int = 20, seed: int = 0
+    posts: DataFrame, topics: int = 12, shown_words: int = 8, passes: int = 12, seed: int = 0
 ) -> DataFrame:
     """Add each post's likeliest ``topic`` and that topic's ``top_words``, from the array ``words``.
 
-    Both are null for a post without any word that tells topics apart. ``posts`` is read several
-    times, so it should be a stored table.
+    Both are null for a post without any word that tells topics apart. Each of the ``passes`` of the
+    fit reads every post, however many there are, so ``posts`` should be a stored table.
     """
-    post_count = posts.count()
+    hashed = posts.withColumn("terms", F.transform("words", _term))
     counter = CountVectorizer(
-        inputCol="words",
+        inputCol="terms",
         outputCol="features",
-        vocabSize=VOCABULARY_SIZE,
+        vocabSize=TERMS,
         minDF=MIN_POSTS,
-        maxDF=max(MIN_POSTS, MAX_POST_SHARE * post_count),
-    ).fit(posts)
+        maxDF=max(MIN_POSTS, MAX_POST_SHARE * posts.count()),
+    ).fit(hashed)
     vocabulary = counter.vocabulary
     if not vocabulary:
         return posts.selectExpr("*", "int(NULL) AS topic", "string(NULL) AS top_words")
 
-    counted = counter.transform(posts)
-    model = LDA(
-        k=topics,
-        maxIter=iterations,
-        subsamplingRate=min(1.0, max(1 / iterations, MIN_POSTS_PER_ITERATION / post_count)),
-        learningOffset=2.0,
-        seed=seed,
-    ).fit(counted)
-    names = [
-        " ".join(vocabulary[index] for index in row.termIndices)
+    counted = materialize(counter.transform(hashed).drop("terms"))
+    lda = LDA(k=topics, maxIter=passes, subsamplingRate=1.0, learningOffset=0.1, seed=seed)
+    model = lda.fit(counted)
+    leading = [
+        [vocabulary[index] for index in row.termIndices]
         for row in sorted(model.describeTopics(shown_words).collect())
     ]
+    spellings = _spellings(posts, {term for terms in leading for term in terms})
+    names = [" ".join(spellings[term] for term in terms) for terms in leading]
     likeliest = F.array_max("mix")
     topic = F.when(likeliest > 0, F.array_position("mix", likeliest) - 1).cast("int")
     return (
