@@ -93,3 +93,10 @@ def test_published_files_feed_all_three_models(spark, folder):
         scores.select("number", "flair", "tb_polarity", "tb_subjectivity", "vader_compound"),
         [(1, sigmoid(1), 0.75, 0.5, 0.25), (2, -sigmoid(2), -0.375, 0.5, -0.1877)],
     )
+
+
+def test_published_emoticons_and_own_modifiers_can_be_used(spark, folder):
+    (folder / "modifiers.tsv").write_text("hardly\tnegator\nnot\tnegator\n")
+    texts = frame(spark, schema_of(number=LONG, text=STRING), [{"number": 1, "text": 'hardly ":('}])
+    scores = pretrained_scorer(spark, str(folder), with_symbols=True).score(texts)
+    assert_same_rows(scores.select("vader_compound"), [(round(1.48 / (1.48**2 + 15) ** 0.5, 4),)])

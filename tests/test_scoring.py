@@ -12,10 +12,11 @@ from tests.building import frame
 from tests.comparing import assert_same_rows, column_of, rows_of
 from tests.odd_tables import LEXICON, MODIFIERS
 from tests.plain_scoring import plain_scores
+from threadmood import schemas
 from threadmood.operators import lookup
 from threadmood.schemas import LONG, METRICS, MODEL_METRICS, STRING, schema_of
 from threadmood.scoring.code_model import CodeClassifier, answer_each
-from threadmood.scoring.scorer import Scorer
+from threadmood.scoring.scorer import Scorer, score_with_symbols
 from threadmood.scoring.starter import starter_scorer
 
 TRICKY_TEXTS = [
@@ -65,6 +66,35 @@ def test_every_rule_matches_plain_python(spark, scorer, monkeypatch, limit):
     assert_scored_like_plain_python(spark, scorer, TRICKY_TEXTS)
 
 
+@pytest.mark.parametrize("limit", [lookup.BROADCAST_BYTES, 0], ids=["broadcast", "salted"])
+def test_any_number_of_modifiers_scores_alike(spark, odd_dir, monkeypatch, limit):
+    def table(name):
+        rows = spark.read.parquet(f"{odd_dir}/{name}.parquet")
+        unused = spark.range(10_020).selectExpr("'unused' || id", "'booster'")
+        return rows.union(unused) if name == "modifiers" else rows
+
+    monkeypatch.setattr(lookup, "BROADCAST_BYTES", limit)
+    assert_scored_like_plain_python(spark, Scorer.build(spark, table), TRICKY_TEXTS)
+
+
+def test_symbols_are_whole_tokens_in_any_case_and_the_longest_wins(spark):
+    valences = {":)": 2.0, ":))": 3.0, "🔥": 1.0, "well-known": 0.5, "good": 1.0}
+    entries = [(word, valence, valence / 4, 1.0) for word, valence in valences.items()]
+    lexicon = spark.createDataFrame(entries, schemas.LEXICON)
+    modifiers = spark.createDataFrame([("don’t", "negator"), ("", "booster")], schemas.MODIFIERS)
+    cases = {
+        "ok:):)": (2, 4.0),
+        "ok :)) 🔥good": (2, 5.0),
+        "a WELL-KNOWN one": (1, 0.5 + 0.733),
+        "well-knowns, unwell-known": (0, 0.0),
+        "Don’t be good": (1, -0.74),
+    }
+    scores = score_with_symbols(texts_frame(spark, cases), lexicon, modifiers).orderBy("number")
+    assert rows_of(scores.select("symbols", "vader_compound")) == [
+        (count, round(total / math.sqrt(total**2 + 15), 4)) for count, total in cases.values()
+    ]
+
+
 _PIECES = st.sampled_from([*LEXICON, *MODIFIERS, "GOOD", "Bad", "NOT", "!", "'", "é", "9", "\t"])
 
 
@@ -90,6 +120,15 @@ def test_a_broken_model_nulls_only_its_own_columns(spark, odd_dir, tmp_path, tab
     assert missing == [metric for model in lost for metric in MODEL_METRICS[model]]
 
 
+def test_a_fault_of_the_storage_is_raised_and_nulls_nothing(spark, odd_dir):
+    def table(name):
+        rows = spark.read.parquet(f"{odd_dir}/{name}.parquet")
+        return rows.where("assert_true(word = '', 'The storage timed out.') IS NULL")
+
+    with pytest.raises(Exception, match="The storage timed out"):
+        Scorer.build(spark, table, ["classifier"])
+
+
 def test_without_models_every_row_survives_with_nulls(spark):
     assert rows_of(Scorer().score(texts_frame(spark, ["good"]))) == [(0, *[None] * 7)]
 

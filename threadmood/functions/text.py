@@ -5,16 +5,19 @@ from functools import cache
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Unicode White_Space, plus the four separator controls U+001C to U+001F.
-WHITE_SPACE = (
-    "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+# The characters with the Unicode property White_Space.
+UNICODE_WHITE_SPACE = (
+    "\t\n\x0b\x0c\r \x85\xa0\u1680"
     "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
     "\u2028\u2029\u202f\u205f\u3000"
 )
+# What is stripped from the ends of a text: those, and the four separator controls.
+WHITE_SPACE = UNICODE_WHITE_SPACE + "\x1c\x1d\x1e\x1f"
 
 # A word is a maximal run of Unicode letters and straight apostrophes.
-WORD_PATTERN = r"[\p{L}']+"
-_VISIBLE = f"[^{WHITE_SPACE}]"
+WORD_CHARACTER = r"[\p{L}']"
+WORD_PATTERN = f"{WORD_CHARACTER}+"
+_VISIBLE = f"[^{UNICODE_WHITE_SPACE}]"
 
 
 @cache
@@ -39,7 +42,7 @@ def is_filled(text: Column | str) -> Column:
 
 
 def is_blank(text: Column | str) -> Column:
-    """Whether a text is null, empty or nothing but white space."""
+    """Whether a text is null, empty or nothing but Unicode white space."""
     return ~F.coalesce(F.rlike(text, F.lit(_VISIBLE)), F.lit(False))
 
 
@@ -48,9 +51,9 @@ def has_lower_case(text: Column | str) -> Column:
     return F.rlike(text, F.lit(r"\p{Ll}"))
 
 
-def tokens(text: Column | str) -> Column:
+def tokens(text: Column | str, pattern: str = WORD_PATTERN) -> Column:
     """The words of a text as they are written. A null text has none."""
-    return F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(WORD_PATTERN), 0)
+    return F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(pattern), 0)
 
 
 def lower_each(texts: Column | str) -> Column:

@@ -15,9 +15,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadmood.functions.scores import NEGATIVE, POSITIVE
+from threadmood.schemas import MODIFIERS
 from threadmood.scoring.code_model import Answer, CodeClassifier
 from threadmood.scoring.scorer import Scorer
 from threadmood.scoring.starter import starter_tables
+from threadmood.sources.files import Location
 
 # This module's code travels with the tasks, so executors need not have the library installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -102,10 +104,17 @@ def read_polarity_lexicon(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def pretrained_scorer(spark: SparkSession, folder: str) -> Scorer:
-    """Load a folder's ``model.onnx``, ``tokenizer.json``, ``valence.tsv`` and ``polarity.xml``."""
+def pretrained_scorer(spark: SparkSession, folder: str, *, with_symbols: bool = False) -> Scorer:
+    """Load a folder's ``model.onnx``, ``tokenizer.json``, ``valence.tsv`` and ``polarity.xml``.
+
+    If it also has a ``modifiers.tsv`` of words and their kinds, those replace the starter ones.
+    """
     valences = read_valence_lexicon(spark, f"{folder}/valence.tsv")
     polarities = read_polarity_lexicon(spark, f"{folder}/polarity.xml")
     tables = starter_tables(spark) | {"lexicon": valences.join(polarities, "word", "full")}
+    own_modifiers = Location(spark.sparkContext, f"{folder}/modifiers.tsv")
+    if own_modifiers.exists():
+        tables["modifiers"] = spark.read.csv(own_modifiers.path, MODIFIERS, sep="\t", quote="")
+    scorer = Scorer.build(spark, tables.get, ["polarity", "valence"], with_symbols=with_symbols)
     classifier = onnx_classifier(spark, f"{folder}/model.onnx", f"{folder}/tokenizer.json")
-    return replace(Scorer.build(spark, tables.get, ["polarity", "valence"]), classifier=classifier)
+    return replace(scorer, classifier=classifier)

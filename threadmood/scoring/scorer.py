@@ -7,7 +7,7 @@ from functools import partial, reduce
 from typing import Protocol
 
 from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
+from pyspark.errors import AnalysisException, NumberFormatException, PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +15,8 @@ from threadmood.operators.lookup import Lookup
 from threadmood.runtime import run_together
 from threadmood.schemas import METRICS, MODEL_METRICS
 from threadmood.scoring.models import LinearClassifier, PolarityModel, ValenceModel, WordModel
-from threadmood.scoring.tokens import Modifiers, token_table
+from threadmood.scoring.modifiers import load_modifiers
+from threadmood.scoring.tokens import Symbols, token_table
 
 logger = logging.getLogger(__name__)
 
@@ -40,8 +41,16 @@ def _vocabulary(models: Sequence[WordModel]) -> Lookup:
     return Lookup(stacked.groupBy("word").agg(*values), "word", size)
 
 
-def score_texts(texts: DataFrame, models: Sequence[WordModel]) -> DataFrame:
-    """Replace the column ``text`` by the metrics of the given models.
+def _blames_the_table(error: Exception) -> bool:
+    """Whether an error says that a table is absent or malformed, so that no retry could help."""
+    unfit = isinstance(error, AnalysisException | NumberFormatException)
+    return unfit or "is not a Parquet file" in str(error)
+
+
+def score_texts(
+    texts: DataFrame, models: Sequence[WordModel], symbols: Symbols | None = None
+) -> DataFrame:
+    """Replace the column ``text`` by the metrics of the given models, which share their modifiers.
 
     The other columns must together identify a row, or equal rows would pool their words. Tokens
     are made, looked up and summed inside one stage; at most one row per text is shuffled, and
@@ -50,13 +59,12 @@ def score_texts(texts: DataFrame, models: Sequence[WordModel]) -> DataFrame:
     keys = [name for name in texts.columns if name != "text"]
     if not models:
         return texts.select(*keys)
-    look_back = max(model.look_back for model in models)
-    contrasts = sorted({word for model in models for word in model.modifiers.contrasts})
+    widest = max(models, key=lambda model: model.look_back)
     is_listed = F.coalesce(*(model.value_columns[0] for model in models)).isNotNull()
     # Unlisted words add nothing to the totals. The first token stays so that every text has a row.
     tokens = (
         _vocabulary(models)
-        .join(token_table(texts, keys, look_back, contrasts), keys, "left")
+        .join(token_table(texts, keys, widest.modifiers, widest.look_back, symbols), keys, "left")
         .where(is_listed | (F.col("_position") == 1))
     )
     totals = [total.alias(name) for model in models for name, total in model.totals.items()]
@@ -64,21 +72,45 @@ def score_texts(texts: DataFrame, models: Sequence[WordModel]) -> DataFrame:
     return tokens.groupBy(*keys).agg(*totals).select(*keys, *scores)
 
 
+def score_with_symbols(texts: DataFrame, lexicon: DataFrame, modifiers: DataFrame) -> DataFrame:
+    """Replace ``text`` by its number of ``symbols`` and by both lexicon models' metrics.
+
+    Every entry of the two tables can match, also one that is not a single word; see ``Symbols``.
+    """
+    symbols, kinds = Symbols.of(lexicon, modifiers), load_modifiers(modifiers)
+    models = [PolarityModel(lexicon, kinds), ValenceModel(lexicon, kinds)]
+    counted = texts.withColumn("symbols", symbols.count("text").cast("long"))
+    return score_texts(counted, models, symbols)
+
+
 @dataclass(frozen=True)
 class Scorer:
     """The models that a job scores with. A model that is not among them leaves nulls.
 
     Attributes:
         classifier: takes the place of a ``LinearClassifier`` among the word models.
+        symbols: what the word models read as tokens besides words; by default nothing.
     """
 
     word_models: Sequence[WordModel] = ()
     classifier: Classifier | None = None
+    symbols: Symbols | None = None
 
     @classmethod
-    def load(cls, spark: SparkSession, folder: str, models: Sequence[str] = ALL_MODELS) -> "Scorer":
-        """Load models from ``word_weights``, ``lexicon`` and ``modifiers.parquet`` in a folder."""
-        return cls.build(spark, lambda name: spark.read.parquet(f"{folder}/{name}.parquet"), models)
+    def load(
+        cls,
+        spark: SparkSession,
+        folder: str,
+        models: Sequence[str] = ALL_MODELS,
+        *,
+        with_symbols: bool = False,
+    ) -> "Scorer":
+        """``build`` from ``word_weights``, ``lexicon`` and ``modifiers.parquet`` in a folder."""
+
+        def table(name: str) -> DataFrame:
+            return spark.read.parquet(f"{folder}/{name}.parquet")
+
+        return cls.build(spark, table, models, with_symbols=with_symbols)
 
     @classmethod
     def build(
@@ -86,30 +118,37 @@ class Scorer:
         spark: SparkSession,
         table: Callable[[str], DataFrame],
         models: Sequence[str] = ALL_MODELS,
+        *,
+        with_symbols: bool = False,
     ) -> "Scorer":
         """Build models from the word tables that ``table`` returns by name.
 
-        A model whose tables are absent or broken is logged and left out.
-        """
-
-        def modifiers() -> Modifiers:
-            return Modifiers.from_table(table("modifiers"))
+        A model whose tables are absent or malformed is logged and left out. Any other error, such
+        as a passing fault of the storage, is raised, as it would null the scores of a whole run.
 
+        Args:
+            with_symbols: let the emoticons, emoji and phrases in the tables match as well.
+        """
         builders: dict[str, Callable[[], WordModel]] = {
             "classifier": lambda: LinearClassifier(table("word_weights")),
-            "polarity": lambda: PolarityModel(table("lexicon"), modifiers()),
-            "valence": lambda: ValenceModel(table("lexicon"), modifiers()),
+            "polarity": lambda: PolarityModel(table("lexicon"), load_modifiers(table("modifiers"))),
+            "valence": lambda: ValenceModel(table("lexicon"), load_modifiers(table("modifiers"))),
         }
 
         def attempt(model: str) -> WordModel | None:
             try:
                 return builders[model]()
-            except (PySparkException, Py4JJavaError, ValueError) as error:
+            except (PySparkException, Py4JJavaError) as error:
+                if not _blames_the_table(error):
+                    raise
                 logger.warning("The %s model is left out, as it failed to load: %s", model, error)
                 return None
 
         loaded = run_together(spark, [partial(attempt, model) for model in models])
-        return cls(tuple(model for model in loaded if model is not None))
+        word_models = tuple(model for model in loaded if model is not None)
+        if with_symbols and any(model.look_back for model in word_models):
+            return cls(word_models, symbols=Symbols.of(table("lexicon"), table("modifiers")))
+        return cls(word_models)
 
     def score(self, texts: DataFrame) -> DataFrame:
         """Replace ``text`` by all seven metrics. The other columns must identify a row."""
@@ -118,7 +157,7 @@ class Scorer:
         if self.classifier is not None:
             texts = self.classifier.apply(texts)
             word_models = [m for m in word_models if not isinstance(m, LinearClassifier)]
-        scored = score_texts(texts, word_models)
+        scored = score_texts(texts, word_models, self.symbols)
         absent = set(METRICS) - set(scored.columns)
         nulls = dict.fromkeys(absent, F.lit(None).cast("double"))
         return scored.withColumns(nulls).select(*keys, *METRICS)

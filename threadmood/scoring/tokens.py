@@ -2,75 +2,87 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from threadmood.functions.text import has_lower_case, lower_each, string_array, tokens
-from threadmood.operators.lookup import collect_bounded
+from threadmood.functions.text import (
+    WORD_CHARACTER,
+    WORD_PATTERN,
+    has_lower_case,
+    lower_each,
+    tokens,
+)
+from threadmood.scoring.modifiers import Modifiers
 
-# Modifiers are a closed class of function words, which the plan holds as literals.
-MAX_MODIFIERS = 10_000
 
+def _is_word(token: Column) -> Column:
+    return token.rlike(rf"\A{WORD_PATTERN}\z")
 
-@dataclass(frozen=True)
-class Modifiers:
-    """The words that change the sentiment of other words."""
 
-    negators: tuple[str, ...] = ()
-    boosters: tuple[str, ...] = ()
-    contrasts: tuple[str, ...] = ()
+def _literally(text: str) -> str:
+    return "".join(rf"\x{{{ord(character):x}}}" for character in text)
 
-    @classmethod
-    def from_table(cls, table: DataFrame) -> "Modifiers":
-        """Read a table of ``word`` and ``kind``: ``negator``, ``booster`` or ``contrast``."""
-        rows = collect_bounded(table.select("word", "kind").dropna(), MAX_MODIFIERS, "modifiers")
 
-        def of_kind(kind: str) -> tuple[str, ...]:
-            return tuple(sorted(row.word for row in rows if row.kind == kind))
+@dataclass(frozen=True)
+class Symbols:
+    """The entries of word tables that are not one word: emoticons, emoji, phrases and the like.
 
-        return cls(of_kind("negator"), of_kind("booster"), of_kind("contrast"))
+    From left to right and in any case, the longest symbol that does not cut a word is one token.
+    """
 
+    entries: tuple[str, ...]
 
-def follows(listed: tuple[str, ...], distance: int) -> Column:
-    """Whether the word ``distance`` places before a token is one of ``listed``."""
-    # ``isin`` compiles to a comparison per word, which makes the token loop too long for the JIT.
-    return F.array_contains(string_array(listed), F.col(f"_back{distance}"))
+    @classmethod
+    def of(cls, *tables: DataFrame) -> "Symbols":
+        """Fetch the symbols in the column ``word``. They become one pattern in the plan."""
+        listed = reduce(DataFrame.union, (table.select("word") for table in tables))
+        symbols = listed.where((F.col("word") != "") & ~_is_word(F.col("word"))).distinct()
+        return cls(tuple(sorted(word for (word,) in symbols.collect())))
+
+    @cached_property
+    def pattern(self) -> str:
+        """Matches a symbol or else a word."""
+        if not self.entries:
+            return WORD_PATTERN
+        openers = _literally(sorted({entry[0] for entry in self.entries}))
+        longest_first = "|".join(map(_literally, sorted(self.entries, key=len, reverse=True)))
+        inside_word = f"(?<={WORD_CHARACTER}){WORD_CHARACTER}"
+        return f"(?iu:(?=[{openers}])(?:{longest_first}))(?!{inside_word})|{WORD_PATTERN}"
+
+    def count(self, text: Column | str) -> Column:
+        """How many tokens of a text are symbols."""
+        return F.size(F.filter(tokens(text, self.pattern), lambda token: ~_is_word(token)))
 
 
 def token_table(
-    texts: DataFrame, keys: Sequence[str], look_back: int, contrasts: Sequence[str]
+    texts: DataFrame,
+    keys: Sequence[str],
+    modifiers: Modifiers,
+    look_back: int,
+    symbols: Symbols | None = None,
 ) -> DataFrame:
     """Explode ``text`` into tokens. Rows with a null ``word`` are padding; no text has no row.
 
-    A token row carries all that the rules need, so they take no window and no shuffle. It does not
-    carry the text or its array of words, so the work is linear in the length of a text.
+    A token row carries all that the rules need. It does not carry the text or its array of words,
+    so the work is linear in the length of a text.
 
     Returns:
-        ``keys``; of the token the lower-case ``word``, how it was ``_written``, its ``_position``
-        from 1 and the ``look_back`` words before it as ``_back1`` and so on; and of the text its
-        ``_length`` in words, whether it is in ``_mixed_case``, its number of ``_exclamations``,
-        and as ``_pivot`` the position of its first word among ``contrasts``.
+        ``keys``; the lower-case ``word``, whether it was ``_shouted`` in capitals, and the marks of
+        ``modifiers``; and of the text its ``_length`` in tokens and its ``_exclamations``.
     """
-    nowhere = F.lit(None).cast("long")
-    pivots = [F.nullif(F.array_position("_words", word), F.lit(0)) for word in contrasts]
+    written = tokens("text", WORD_PATTERN if symbols is None else symbols.pattern)
     unexclaimed = F.replace("text", F.lit("!"), F.lit(""))
-    of_text = {
-        "_length": F.size("_words"),
-        "_mixed_case": has_lower_case("text"),
-        "_exclamations": F.octet_length("text") - F.octet_length(unexclaimed),
-        "_pivot": F.array_min(F.array(nowhere, *pivots)),
-    }
-    shifted = [
-        F.concat(F.array_repeat(F.lit(""), distance), "_words").alias(f"_back{distance}")
-        for distance in range(1, look_back + 1)
-    ]
-    aligned = F.arrays_zip(F.col("_words").alias("word"), "_written", *shifted)
-    position = F.coalesce(F.col("pos") + 1, F.lit(1)).alias("_position")
-    return (
-        texts.withColumn("_written", tokens("text"))
-        .withColumn("_words", lower_each("_written"))
-        .withColumns(of_text)
-        .select(*keys, *of_text, F.posexplode_outer(aligned))
-        .select(*keys, *of_text, position, "col.*")
+    split = texts.withColumn("_written", written).select(
+        *keys,
+        F.size("_written").alias("_length"),
+        has_lower_case("text").alias("_mixed_case"),
+        (F.octet_length("text") - F.octet_length(unexclaimed)).alias("_exclamations"),
+        "_written",
+        lower_each("_written").alias("word"),
     )
+    shouted = F.col("_mixed_case") & ~has_lower_case("_written")
+    if symbols is not None:
+        shouted &= F.col("_written").rlike(r"\p{L}")
+    return modifiers.tokens(split, keys, look_back).withColumn("_shouted", shouted)
