@@ -9,7 +9,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from tests.building import at, frame
+from tests.building import at, frame, write_table
 from tests.comparing import assert_same_rows, column_of, rows_of
 from threadmood.schemas import LISTING_LINES, POST_FILES, POSTS
 from threadmood.sources import inputs
@@ -61,10 +61,10 @@ def test_rejected_records_keep_their_number_reason_and_text(spark):
     ]
 
 
-@pytest.mark.parametrize("content", ["", f"title,publish_date\na,{NOON}\n"])
-def test_a_file_without_a_required_column_is_rejected_whole(spark, content):
-    outcome = parse(spark, content).select("record_no", "reason", "raw")
-    assert rows_of(outcome) == [(0, "missing_columns", content)]
+@pytest.mark.parametrize("records", [[None], ["title,publish_date", f"a,{NOON}"]])
+def test_a_file_without_a_required_column_is_rejected_whole(spark, records):
+    outcome = parse(spark, "\n".join(filter(None, records))).select("record_no", "reason", "raw")
+    assert rows_of(outcome) == [(n, "missing_columns", raw) for n, raw in enumerate(records)]
 
 
 def test_a_huge_quoted_field_parses(spark):
@@ -88,13 +88,52 @@ def test_loose_score_files_may_differ_in_their_columns(spark, tmp_path):
     assert_same_rows(lines, [(2, 0.5, None), (2, None, None), (3, None, "field_count")])
 
 
-def test_files_that_cannot_be_held_whole_are_streamed(spark, tmp_path):
-    content = f'{HEADER}"say ""hi""","b\nc",{NOON}\nshort\nlate,b,never\nlast,b,{NOON}\n'
-    (tmp_path / "posts.csv.gz").write_bytes(gzip.compress(content.encode()))
-    records = inputs.read_post_records(spark, str(tmp_path))
-    kept = accepted(records).orderBy("record_no").select("title", "selftext", "publish_date")
-    assert rows_of(kept) == [('say "hi"', "b\nc", at(NOON)), ("last", "b", at(NOON))]
-    assert sorted(column_of(rejected(records), "reason")) == ["bad_publish_date", "field_count"]
+AWKWARD_POSTS = [
+    f'{HEADER}"say ""hi""","b\n\n"",\nc",{NOON}\nshort\n\nlate,b,never\n5" nail,b,{NOON}\n' * 9,
+    f'\r\npublish_date,"ti\ntle",title,selftext\r\n{NOON},,"a\r\nb"c,"d\re"\r\n\r\n',
+    f'publish_date,title,selftext\n{NOON},a,"open\n{NOON},swallowed,b',
+    f'title,publish_date\n"a\nb",{NOON}\n',
+]
+AWKWARD_SCORES = [
+    f"flair,timestamp\n0.5,{NOON}\n\nnan,never\nshort\n" * 9,
+    f'timestamp,vader_pos\r\n{NOON},1\r\n\r\n"a\rb,2',
+]
+
+
+@pytest.mark.parametrize("storage", ["whole", "split", "gzipped"])
+@pytest.mark.parametrize(
+    ("read", "contents"),
+    [(inputs.read_post_records, AWKWARD_POSTS), (inputs.read_score_lines, AWKWARD_SCORES)],
+    ids=["posts", "scores"],
+)
+def test_files_read_alike_in_any_storage(spark, tmp_path, setting, storage, read, contents):
+    rows = [{"file_id": number, "content": text} for number, text in enumerate(contents, 1)]
+    expected = rows_of(read(spark, write_table(tmp_path / "files.parquet", POST_FILES, rows)))
+    for number, content in enumerate(map(str.encode, contents), 1):
+        zipped = storage == "gzipped" and number != 2
+        path = tmp_path / f"{9 - number}.csv{'.gz' * zipped}"
+        path.write_bytes(gzip.compress(content) if zipped else content)
+        os.utime(path, (number, number))
+    if storage == "split":
+        setting("spark.sql.files.openCostInBytes", "1")
+        spark.conf.set("spark.sql.files.minPartitionNum", "40")
+    try:
+        assert_same_rows(read(spark, str(tmp_path)), expected)
+    finally:
+        spark.conf.unset("spark.sql.files.minPartitionNum")
+
+
+def test_one_large_file_is_read_and_scored_by_several_tasks(spark, tmp_path, scorer, setting):
+    setting("spark.sql.files.maxPartitionBytes", "50000")
+    setting("spark.sql.adaptive.coalescePartitions.minPartitionSize", "1000")
+    setting("spark.sql.execution.arrow.maxRecordsPerBatch", "101")
+    path = tmp_path / "posts.csv"
+    path.write_text(HEADER + "".join(f'{n},"good\n\nday",{NOON}\n' for n in range(1, 5001)))
+    records = inputs.read_post_records(spark, str(path))
+    texts = records.selectExpr("record_no", "title", "spark_partition_id() task", "selftext text")
+    rows = rows_of(scorer.score(texts))
+    assert sorted(row[:2] for row in rows) == [(n, str(n)) for n in range(1, 5001)]
+    assert len({row[2] for row in rows}) > 3 and len({row[3:] for row in rows}) == 1
 
 
 def test_line_order_survives_the_splitting_of_a_scores_csv(spark, tmp_path, setting):
@@ -108,11 +147,12 @@ def test_line_order_survives_the_splitting_of_a_scores_csv(spark, tmp_path, sett
 def test_each_dump_line_gets_the_first_status_that_applies(spark):
     good = '{"id": "a", "created_utc": 1}'
     malformed = [None, "", "null", "5", f"[{good}]", good[:-1], good + "]", f"{good},{good}"]
+    malformed += [good + ",null] junk", good + ',{"id":"0"}] junk', good[:-1] + ', "score": NaN}']
     cases = dict.fromkeys([*malformed, good + " x", good.replace('"', "'")], "malformed") | {
         '{"media": {"id": "m"}, "created_utc": 1}': "no_id",
         '{"id": ""}': "no_id",
         '{"id": "a", "created_utc": "NaN"}': "no_time",
-        '{"id": "a", "created_utc": 1e300}': "no_time",
+        '{"id": "a", "created_utc": 1e300}': "ok",
         ' {"created_utc": "1.5e9", "id": "a"} ': "ok",
     }
     lines = frame(spark, LISTING_LINES, [{"payload": payload} for payload in cases])

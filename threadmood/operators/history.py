@@ -23,6 +23,8 @@ REPEAT_KEYS = {
     "community-time": ("community", "timestamp"),
     "post": ("post_key",),
 }
+# The stored columns that each way needs besides the time.
+REPEAT_COLUMNS = {"time": (), "community-time": ("community",), "post": ("community", "id")}
 
 # Three shares written with three decimals can miss a sum of 1 by this much.
 SHARE_TOLERANCE = 0.0015
@@ -58,14 +60,19 @@ def in_time_order(scores: DataFrame) -> DataFrame:
     return scores.orderBy(F.asc_nulls_last("timestamp"), "seq")
 
 
-def clean(history: DataFrame, repeats: str = "time") -> DataFrame:
-    """The history without repeats or non-finite metrics, in time order.
+def drop_repeats(history: DataFrame, repeats: str = "time") -> DataFrame:
+    """The rows that repeat no earlier one.
 
     Args:
         repeats: one of ``REPEAT_KEYS``. Only ``post`` keeps all the posts of one second.
     """
-    firsts = first_scores(history.withColumn("post_key", post_key()), REPEAT_KEYS[repeats])
-    return in_time_order(finite_metrics(firsts.drop("post_key")))
+    keyed = history.withColumn("post_key", post_key())
+    return first_scores(keyed, REPEAT_KEYS[repeats]).drop("post_key")
+
+
+def clean(history: DataFrame, repeats: str = "time") -> DataFrame:
+    """The history without ``repeats`` or non-finite metrics, in time order."""
+    return in_time_order(finite_metrics(drop_repeats(history, repeats)))
 
 
 def in_range(

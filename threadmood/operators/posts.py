@@ -6,7 +6,6 @@ from operator import ge, le
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from threadmood.functions.numbers import is_finite
 from threadmood.functions.text import (
     combine_text,
     is_blank,
@@ -16,7 +15,7 @@ from threadmood.functions.text import (
     words,
 )
 from threadmood.functions.times import Moment, as_utc
-from threadmood.operators.lookup import Lookup
+from threadmood.operators.lookup import matching
 from threadmood.operators.ranking import first_per_key, with_rank
 from threadmood.schemas import ARCHIVE_PARTITION, POSTS
 
@@ -30,6 +29,14 @@ MAX_GATHERED_POSTS = 10_000
 # How the posts layout writes the author of a deleted account.
 DELETED_AUTHOR = "None"
 
+# Epoch seconds of the first and the last second of the years 1 to 9999.
+_VALID_EPOCHS = (-62_135_596_800, 253_402_300_799)
+
+
+def has_creation_time() -> Column:
+    """Whether ``created_utc`` is a time of the calendar."""
+    return F.col("created_utc").between(*_VALID_EPOCHS)
+
 
 def publish_time() -> Column:
     """The time at which a post was created."""
@@ -45,9 +52,14 @@ def post_words() -> Column:
     return words(_title_and_body())
 
 
+def mentions(wanted: Column) -> Column:
+    """Whether each of an array of lower-case words is a word of the post."""
+    return mentions_all(_title_and_body(), wanted)
+
+
 def matches_query(query: str | None) -> Column:
     """Whether every word of the query is a word of the post. A wordless query matches all."""
-    return mentions_all(_title_and_body(), words(F.lit(query))) if query else F.lit(True)
+    return mentions(words(F.lit(query))) if query else F.lit(True)
 
 
 def trailing_period(
@@ -60,7 +72,7 @@ def trailing_period(
 
 def usable_fetches(archive: DataFrame) -> DataFrame:
     """The archive rows that have an id and a creation time."""
-    return archive.where(F.col("id").isNotNull() & is_finite(F.col("created_utc")))
+    return archive.where(F.col("id").isNotNull() & has_creation_time())
 
 
 def created_in(posts: DataFrame, start: Moment | None, end: Moment | None) -> DataFrame:
@@ -92,10 +104,7 @@ def drop_superseded(fetches: DataFrame, archive: DataFrame) -> DataFrame:
 
 def current_posts_among(archive: DataFrame, ids: DataFrame) -> DataFrame:
     """The current posts with the given ids. If those are few, no other text is shuffled."""
-    wanted = Lookup.measure(ids.select("id"), "id")
-    if wanted.fits_broadcast:
-        return current_posts(wanted.join(archive, ["fetch_id"], "semi"))
-    return current_posts(archive).join(wanted.table, "id", "semi")
+    return current_posts(matching(archive, ids.select("id"), nulls_match=False))
 
 
 def newest(posts: DataFrame, limit: int | None = DEFAULT_LIMIT) -> DataFrame:

@@ -7,35 +7,28 @@ is the newest posts that match, up to the cap; it *keeps* the listed posts of it
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from threadmood.functions.text import contains_all, words
+from threadmood.functions.text import words
 from threadmood.operators.lookup import Lookup
 from threadmood.operators.posts import (
-    current_posts,
+    current_posts_among,
     drop_superseded,
-    post_words,
+    mentions,
     publish_time,
     usable_fetches,
 )
 from threadmood.operators.ranking import with_rank
+from threadmood.runtime import materialize
 
 _SETTINGS = ("request_id", "start_date", "end_date", "max_posts")
 
 
-def _requested_fetches(archive: DataFrame, requests: Lookup) -> DataFrame:
-    """The usable fetches in the communities that some request names."""
-    return requests.join(usable_fetches(archive), ["fetch_id"], "semi")
-
-
 def _listings(archive: DataFrame, requests: Lookup) -> DataFrame:
-    """One narrow row per request and listed post. No text goes through a shuffle."""
+    """One narrow row per request and listed post. Only posts that are searched are tokenized."""
     searches = requests.table.select(*_SETTINGS, "community", words("search_query").alias("wanted"))
-    fetches = _requested_fetches(archive, requests).select(
-        "id", "fetch_id", "community", "created_utc", post_words().alias("words")
-    )
     matches = (
         requests.with_table(searches)
-        .join(fetches, ["fetch_id"])
-        .where(contains_all("words", "wanted"))
+        .join(usable_fetches(archive), ["fetch_id"])
+        .where(mentions(F.col("wanted")))
         .groupBy(*_SETTINGS, "id")
         .agg(
             F.max("fetch_id").alias("fetch_id"),
@@ -49,12 +42,10 @@ def _listings(archive: DataFrame, requests: Lookup) -> DataFrame:
 
 def requested_posts(archive: DataFrame, requests: DataFrame) -> DataFrame:
     """The archive row of every post that a request keeps, with the ``request_id``."""
-    by_community = Lookup.measure(requests, "community")
-    kept = _listings(archive, by_community).where(
-        F.col("publish_date").between(F.col("start_date"), F.col("end_date"))
-    )
-    posts = current_posts(_requested_fetches(archive, by_community))
-    return posts.join(kept.select("request_id", "id"), "id")
+    listed = _listings(archive, Lookup.measure(requests, "community"))
+    in_range = F.col("publish_date").between(F.col("start_date"), F.col("end_date"))
+    kept = materialize(listed.where(in_range).select("request_id", "id"))
+    return current_posts_among(archive, kept).join(kept, "id")
 
 
 def listing_aggregates(time: Column, start: Column, end: Column) -> list[Column]:

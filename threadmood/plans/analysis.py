@@ -3,24 +3,39 @@
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from threadmood.functions.text import combine_text
 from threadmood.functions.times import HOUR, Width, as_width
-from threadmood.operators.history import clean, finite_metrics
-from threadmood.operators.posts import prepare_texts
+from threadmood.operators.history import REPEAT_COLUMNS, clean, finite_metrics
+from threadmood.operators.posts import has_text, prepare_texts
 from threadmood.operators.ranking import with_sequence
 from threadmood.operators.series import bucketize
 from threadmood.plans.ingest import quarantine
-from threadmood.runtime import cached, run_together
-from threadmood.schemas import BUCKETS, SCORES
+from threadmood.runtime import cached, materialize, run_together
+from threadmood.schemas import BUCKETS
 from threadmood.scoring.scorer import Scorer
-from threadmood.sources.csv_text import accepted, rejected
-from threadmood.sources.inputs import file_format, read_history, read_post_records, stored_history
+from threadmood.sources.csv_history import CsvHistory, open_history
+from threadmood.sources.csv_text import RECORD_ORIGIN, accepted, rejected
+from threadmood.sources.inputs import read_history, read_post_records, stored_history
 from threadmood.sources.loose_files import read_csv
 from threadmood.sources.outputs import swap_in, write_csv, write_parquet
 from threadmood.sources.stored import StoredTable, is_stored_table
 
+# The widest range of ``seq`` that a run may take up to spare itself a sort.
+_SEQ_PER_RUN = 2**44
+
+
+def _end_of(history: StoredTable | CsvHistory) -> tuple[int, int]:
+    """A history's highest ``seq`` and ``run_id``, or 0."""
+    last_seq, last_run = history.read().agg(F.max("seq"), F.max("run_id")).first()
+    return last_seq or 0, last_run or 0
+
+
+def _as_run(scores: DataFrame, run_id: int) -> DataFrame:
+    return scores.withColumns({"run_id": F.lit(run_id), "scored_at": F.current_timestamp()})
+
 
 def append_scores(
     history: StoredTable,
@@ -36,15 +51,11 @@ def append_scores(
         order: the columns that decide which of the run's rows counts as appended first.
         run_id: by default one more than the highest so far.
     """
-    last_seq, last_run = history.read().agg(F.max("seq"), F.max("run_id")).first()
-    run = {
-        "run_id": F.lit((last_run or 0) + 1 if run_id is None else run_id),
-        "scored_at": F.current_timestamp(),
-    }
+    last_seq, last_run = _end_of(history)
     # Sorting reads its input twice, first to sample it, and the models should run only once.
     with cached(scores):
-        numbered = with_sequence(scores, order, "seq", after=last_seq or 0)
-        return history.append(numbered.withColumns(run), label)
+        numbered = with_sequence(scores, order, "seq", after=last_seq)
+        return history.append(_as_run(numbered, last_run + 1 if run_id is None else run_id), label)
 
 
 def record_texts(records: DataFrame) -> DataFrame:
@@ -60,28 +71,57 @@ def import_history(spark: SparkSession, source_path: str, history_path: str) ->
     return stored_history(spark, history_path).replace(read_history(spark, source_path))
 
 
+def _scored_records(records: DataFrame, scorer: Scorer) -> DataFrame:
+    """Store the scores of records together with the rejected ones, so all are parsed only once.
+
+    Each gets a ``place`` above 0 that rises with its file and its number, and has gaps.
+    """
+    usable = F.col("reason").isNull()
+    texts = records.where(~usable | has_text()).select(
+        *RECORD_ORIGIN.names,
+        "id",
+        F.col("publish_date").alias("timestamp"),
+        "reason",
+        "raw",
+        F.when(usable, combine_text("title", "selftext")).alias("text"),
+    )
+    span = Observation()
+    extremes = F.min("file_id"), F.max("file_id"), F.max("record_no")
+    scored = materialize(scorer.score(texts).observe(span, *extremes))
+    first_file, last_file, last_record = (value or 0 for value in span.get.values())
+    if (last_file - first_file + 1) * (last_record + 1) > _SEQ_PER_RUN:
+        return with_sequence(scored, ["file_id", "record_no"], "place")
+    before_file = (F.col("file_id") - first_file) * (last_record + 1)
+    return scored.withColumn("place", before_file + F.col("record_no") + 1)
+
+
 def score_post_files(
     spark: SparkSession,
     posts_path: str,
     history_path: str,
     scorer: Scorer,
     quarantine_path: str | None = None,
+    repeats: str = "time",
 ) -> DataFrame:
     """Score the texts of posts CSV files and append the scores to the history.
 
-    The history is created if it is absent. Unusable files and records go to ``quarantine_path``,
-    by default ``<history_path>_quarantine``.
+    The history is a stored one or a scores CSV, and is created if it is absent: as a CSV if its
+    name ends in ``.csv``. Unusable files and records go to ``quarantine_path``, by default
+    ``<history_path>_quarantine``, unless they are there already.
+
+    Args:
+        repeats: how the history will be cleaned. A scores CSV gains the columns that this needs.
 
     Returns:
         The appended rows.
     """
-    history = stored_history(spark, history_path)
-    # The files are parsed a second time for the quarantine, which is cheaper than caching them.
-    records = read_post_records(spark, posts_path)
-    scores = scorer.score(record_texts(accepted(records)))
-    append = partial(append_scores, history, scores, ["file_id", "record_no"])
+    history = open_history(spark, history_path, REPEAT_COLUMNS[repeats])
+    scoring = partial(_scored_records, read_post_records(spark, posts_path), scorer)
+    scored, (last_seq, last_run) = run_together(spark, [scoring, partial(_end_of, history)])
+    scores = accepted(scored).withColumn("seq", F.col("place") + last_seq).drop("place")
+    append = partial(history.append, _as_run(scores, last_run + 1))
     quarantine_path = quarantine_path or f"{history.path}_quarantine"
-    set_aside = partial(quarantine, quarantine_path, rejected(records))
+    set_aside = partial(quarantine, quarantine_path, rejected(scored).drop("place"), only_new=True)
     appended, _ = run_together(spark, [append, set_aside])
     return appended
 
@@ -94,28 +134,24 @@ def clean_history(
 ) -> DataFrame:
     """Drop repeated scores, sort by time, and return the history as it is stored.
 
-    Without ``output_path``, or with the same path, the history is replaced where it is and in the
-    format that it has; a failure leaves the old one intact. Another output becomes a stored
-    history, or the eight columns of the scores CSV if its name ends in ``.csv``.
+    Without ``output_path``, or with the same path, the history is replaced where it is, in the
+    format and with every column that it has; a failure leaves the old one intact. Another output
+    becomes a stored history, or a scores CSV if its name ends in ``.csv``.
 
     Args:
         repeats: what an earlier row must share: ``time``, ``community-time`` or ``post``.
     """
-    path = output_path or input_path
-    cleaned = clean(read_history(spark, input_path), repeats)
-    in_place = path.rstrip("/") == input_path.rstrip("/")
-    if file_format(spark, path) == "csv":
-        write = partial(write_csv, cleaned.select(*SCORES.names))
-    elif in_place and not is_stored_table(spark, path):
-        write = partial(write_parquet, cleaned)
-    else:
-        return stored_history(spark, path).replace(cleaned)
-
-    if in_place:
-        swap_in(spark, path, write)
+    source = open_history(spark, input_path)
+    needed = source.columns() if isinstance(source, CsvHistory) else REPEAT_COLUMNS[repeats]
+    target = open_history(spark, output_path or input_path, needed)
+    cleaned = clean(read_history(spark, input_path, keep_other_columns=True), repeats)
+    if isinstance(target, CsvHistory):
+        target.replace(cleaned)
+    elif target.path == source.path and not is_stored_table(spark, target.path):
+        swap_in(spark, target.path, partial(write_parquet, cleaned))
     else:
-        write(path)
-    return read_history(spark, path)
+        return target.replace(cleaned)
+    return read_history(spark, target.path)
 
 
 def write_buckets(scores: DataFrame, output_path: str, width: Width = HOUR) -> None:
@@ -143,9 +179,10 @@ def run_analysis(
 ) -> DataFrame:
     """Score new posts files, clean the history and rebuild the buckets, which are returned.
 
-    An earlier score beats a later one, so running again with the same files changes nothing.
+    The history is a stored one or a scores CSV, new or existing. An earlier score beats a later
+    one, so running again with the same files changes nothing.
     """
     width = as_width(width)
-    score_post_files(spark, posts_path, history_path, scorer)
+    score_post_files(spark, posts_path, history_path, scorer, repeats=repeats)
     clean_history(spark, history_path, repeats=repeats)
     return bucketize_history(spark, history_path, buckets_path, width)

@@ -1,13 +1,15 @@
 """Jobs that select posts from the archive and save them as posts CSV."""
 
 import logging
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import UTC, datetime
+from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from threadmood.functions.times import Moment
+from threadmood.functions.times import Moment, as_utc
 from threadmood.operators.posts import (
     DEFAULT_LIMIT,
     current_posts,
@@ -15,7 +17,7 @@ from threadmood.operators.posts import (
     select_posts,
     trailing_period,
 )
-from threadmood.operators.requests import requested_posts
+from threadmood.operators.requests import listing_aggregates, requested_posts
 from threadmood.runtime import materialize
 from threadmood.schemas import COMMUNITY_POSTS, REQUESTS
 from threadmood.sources.inputs import read_archive, read_parquet
@@ -27,13 +29,37 @@ logger = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class Collection:
-    """What a collection saved: the posts, their number, and the times of the first and last."""
+    """What a collection saved: the posts, their number, and the times of the first and last.
+
+    Attributes:
+        reach: gives the ``earliest_seen`` and ``latest_seen`` epoch seconds. It looks beyond the
+            range, so it is run only if they are asked for.
+    """
 
     posts: DataFrame
+    reach: Callable[[], Sequence[float | None]]
     count: int = 0
     first: datetime | None = None
     last: datetime | None = None
 
+    @cached_property
+    def _seen(self) -> list[datetime | None]:
+        return [_as_time(epoch) for epoch in self.reach()]
+
+    @property
+    def earliest_seen(self) -> datetime | None:
+        """Where the listing was left: at its first post before the range, or else at its end."""
+        return self._seen[0]
+
+    @property
+    def latest_seen(self) -> datetime | None:
+        """The time of the listing's newest post."""
+        return self._seen[1]
+
+
+def _as_time(epoch: float | None) -> datetime | None:
+    return None if epoch is None else datetime.fromtimestamp(epoch, UTC)
+
 
 def collect(
     spark: SparkSession,
@@ -66,14 +92,23 @@ def collect(
     leading = ["community"] if community is None else []
     posts = materialize(normalize(kept, *leading, zone=zone))
 
+    def reach() -> Row:
+        listing = select_posts(archive, community=community, query=query, limit=limit)
+        bounds = (F.lit(as_utc(moment).timestamp()) for moment in (start, end))
+        summary = listing.agg(*listing_aggregates(F.col("created_utc"), *bounds))
+        return summary.select("earliest_seen", "latest_seen").first()
+
     count, *span = posts.agg(F.count("*"), F.min("created_utc"), F.max("created_utc")).first()
-    if not count:
-        logger.warning("No posts from %s to %s. Try a wider range or a higher limit.", start, end)
-        return Collection(posts)
-    write_posts_csv(posts, output_path)
-    first, last = (datetime.fromtimestamp(epoch, UTC) for epoch in span)
-    logger.info("Saved %d posts, from %s to %s, at %s.", count, first, last, output_path)
-    return Collection(posts, count, first, last)
+    saved = Collection(posts, reach, count, *map(_as_time, span))
+    if count:
+        write_posts_csv(posts, output_path)
+        logger.info("Saved %d posts, %s to %s, at %s.", count, saved.first, saved.last, output_path)
+    elif saved.latest_seen is None:
+        logger.warning("No post of any time matches this community and search.")
+    else:
+        hint = "No posts from %s to %s; those seen run from %s to %s. Try another range or limit."
+        logger.warning(hint, start, end, saved.earliest_seen, saved.latest_seen)
+    return saved
 
 
 def collect_requested(

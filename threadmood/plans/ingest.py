@@ -5,26 +5,32 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType
 
 from threadmood.functions.times import utc_day
-from threadmood.operators.posts import publish_time
+from threadmood.operators.lookup import Lookup, matching
+from threadmood.operators.posts import has_creation_time, publish_time
 from threadmood.operators.ranking import first_per_key
 from threadmood.runtime import cached, materialize
-from threadmood.schemas import ARCHIVE_PARTITION, SCORES
+from threadmood.schemas import ARCHIVE, ARCHIVE_PARTITION, LISTING, LONG, SCORES, schema_of
 from threadmood.sources.csv_text import accepted, rejected
 from threadmood.sources.files import Location
 from threadmood.sources.inputs import (
-    read_archive,
     read_listing_lines,
+    read_parquet,
     read_post_records,
     read_score_lines,
 )
 from threadmood.sources.listings import loadable, parse_listing_lines, unloadable
 from threadmood.sources.outputs import arranged_for_writing, write_csv
-from threadmood.sources.stored import append_to
+from threadmood.sources.stored import StoredTable, append_to, is_stored_table
 
 logger = logging.getLogger(__name__)
 
+# An archive that is loaded here also records the line and the dump that each fetch came from.
+_ORIGIN = schema_of(line_id=LONG, dump=LONG, line_hash=LONG)
+_LOADED = schema_of(ARCHIVE, _ORIGIN, **{ARCHIVE_PARTITION: DateType()})
+
 
 class Import(NamedTuple):
     """The two outcomes of an import, as they are stored."""
@@ -33,32 +39,69 @@ class Import(NamedTuple):
     quarantined: DataFrame
 
 
-def quarantine(path: str, rows: DataFrame) -> DataFrame:
-    """Append unusable input to a stored table, say how much it is, and return it as stored."""
-    stored = append_to(path, rows)
+def quarantine(path: str, rows: DataFrame, *, only_new: bool = False) -> DataFrame:
+    """Append unusable input to a stored table, say how much it is, and return it as stored.
+
+    Args:
+        only_new: leave out the rows that the table holds already.
+    """
+    table = StoredTable(rows.sparkSession, path, rows.schema)
+    if only_new and is_stored_table(rows.sparkSession, path):
+        rows = rows.exceptAll(table.read())
+    stored = table.append(rows)
     if logger.isEnabledFor(logging.INFO):
         logger.info("Set aside %d unusable rows at %s.", stored.count(), path)
     return stored
 
 
+def _dumps(lines: DataFrame) -> DataFrame:
+    """Each ``file_name`` with its ``first_line``, and as ``dump`` a hash of its name and lines."""
+    contents = F.sum(F.xxhash64("payload").cast("decimal(38, 0)"))
+    return lines.groupBy("file_name").agg(
+        F.xxhash64("file_name", contents).alias("dump"), F.min("line_id").alias("first_line")
+    )
+
+
 def load_listings(
     spark: SparkSession, lines_path: str, archive_path: str, quarantine_path: str
 ) -> Import:
     """Append JSON dump lines to the archive, which is laid out by posting date.
 
+    The lines become fetches behind all earlier ones, and keep their ``line_id``. A dump file is
+    known by its name and contents, and those of its lines that are loaded already are skipped. So
+    loading a dump twice changes nothing, and a load that was stopped is completed by repeating it.
+
     Returns:
         The whole archive after loading, and the lines that this load quarantined.
     """
-    last_fetch = 0
-    if Location(spark.sparkContext, archive_path).exists():
-        last_fetch = read_archive(spark, archive_path).agg(F.max("fetch_id")).first()[0] or 0
-    lines = read_listing_lines(spark, lines_path, after=last_fetch)
-    with cached(parse_listing_lines(lines)) as parsed:
-        dated = loadable(parsed).withColumn(ARCHIVE_PARTITION, utc_day(publish_time()))
-        writer = arranged_for_writing(dated, ARCHIVE_PARTITION, "fetch_id").write.mode("append")
-        writer.partitionBy(ARCHIVE_PARTITION).parquet(archive_path)
-        quarantined = quarantine(quarantine_path, unloadable(parsed))
-    return Import(read_archive(spark, archive_path), quarantined)
+    lines = read_listing_lines(spark, lines_path).fillna({"file_name": ""})
+    exists = Location(spark.sparkContext, archive_path).exists()
+    with cached(_dumps(lines)) as dumps:
+        named = Lookup.measure(dumps.drop("first_line"), "file_name")
+        with cached(named.join(parse_listing_lines(lines), ["line_id"])) as parsed:
+            day = F.when(has_creation_time(), utc_day(publish_time()))
+            fetches = loadable(parsed, "line_id", "dump").withColumns(
+                {"line_hash": F.xxhash64(*LISTING.names), ARCHIVE_PARTITION: day}
+            )
+            if exists:
+                fetches = _not_loaded(fetches, dumps, read_parquet(spark, archive_path, _LOADED))
+            writer = fetches.hint("rebalance", ARCHIVE_PARTITION).write.mode("append")
+            writer.partitionBy(ARCHIVE_PARTITION).parquet(archive_path)
+            unusable = unloadable(parsed, "dump")
+            if is_stored_table(spark, quarantine_path):
+                earlier = StoredTable(spark, quarantine_path, unusable.schema).read()
+                unusable = matching(unusable, earlier.select("dump").distinct(), "anti")
+            quarantined = quarantine(quarantine_path, unusable).drop("dump")
+    return Import(read_parquet(spark, archive_path, _LOADED), quarantined)
+
+
+def _not_loaded(fetches: DataFrame, dumps: DataFrame, archive: DataFrame) -> DataFrame:
+    """The fetches that the archive lacks, with ids above all of its own."""
+    last_fetch = archive.agg(F.max("fetch_id")).first()[0] or 0
+    first_line = dumps.agg(F.min("first_line")).first()[0] or 0
+    loaded = matching(archive, dumps.select("dump")).select("dump", "line_hash").distinct()
+    fetch_id = F.col("line_id") + max(0, last_fetch + 1 - first_line)
+    return matching(fetches, materialize(loaded), "anti").withColumn("fetch_id", fetch_id)
 
 
 def _store_parsed(parsed: DataFrame, table_path: str, quarantine_path: str) -> Import:

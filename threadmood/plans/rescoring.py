@@ -6,6 +6,7 @@ from operator import or_
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from threadmood.functions.text import is_filled
 from threadmood.operators.history import (
     finite_metrics,
     first_known_scores,
@@ -34,13 +35,18 @@ def score_archive(
     return write_parquet(with_emotion(scorer.score(texts)), output_path)
 
 
+def unknown_posts(archive: DataFrame, history: DataFrame) -> DataFrame:
+    """The current posts whose id a history lacks. They are found on the ids alone."""
+    archived, known = (table.select("id").distinct() for table in (archive, history))
+    return current_posts_among(archive, materialize(archived.join(known, "id", "anti")))
+
+
 def score_unknown_posts(
     spark: SparkSession, archive_path: str, history_path: str, scorer: Scorer
 ) -> DataFrame:
     """Score the posts whose id the stored history lacks, append them, and return the new rows."""
     history = stored_history(spark, history_path)
-    known = history.read().select("id").distinct()
-    unknown = current_posts(read_archive(spark, archive_path)).join(known, "id", "anti")
+    unknown = unknown_posts(read_archive(spark, archive_path), history.read())
     return append_scores(history, scorer.score(archive_texts(unknown)), ["id"])
 
 
@@ -60,7 +66,8 @@ def repair_scores(
     damaged = materialize(first.where(reduce(or_, map(model_failed, MODEL_METRICS))))
 
     posts = current_posts_among(read_archive(spark, archive_path), damaged)
-    fresh = scorer.score(prepare_texts(posts, "id")).select("id", F.struct(*METRICS).alias("fresh"))
+    texts = prepare_texts(posts, "id").where(is_filled("text"))
+    fresh = scorer.score(texts).select("id", F.struct(*METRICS).alias("fresh"))
     mendable = {
         model: model_failed(model) & F.col("fresh")[owned[0]].isNotNull()
         for model, owned in MODEL_METRICS.items()

@@ -1,10 +1,12 @@
 """Queries that select, normalize and export posts."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from threadmood.functions.text import combine_text, single_line
+from threadmood.functions.text import combine_text, is_filled, single_line
 from threadmood.functions.times import instant
 from threadmood.operators import posts
+from threadmood.operators.ranking import top_per_group
 from threadmood.operators.requests import listing_aggregates, summarize_requests
 from threadmood.plans.collect import collect, collect_requested, export_posts
 from threadmood.queries import shared_sql as sql
@@ -86,8 +88,9 @@ GROUP BY request_id"""
 def listing_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
     """The earliest and latest post that collecting last week would see in each community."""
     start, end = map(instant, posts.trailing_period(NOW))
-    bounds = listing_aggregates(posts.publish_time(), start, end)
-    summary = Dataset(spark, data_dir).posts().groupBy("community").agg(*bounds)
+    current, newest_first = Dataset(spark, data_dir).posts(), [F.desc("created_utc"), "id"]
+    listed = top_per_group(current, ["community"], newest_first, posts.DEFAULT_LIMIT)
+    summary = listed.groupBy("community").agg(*listing_aggregates(posts.publish_time(), start, end))
     return summary.select("community", "earliest_seen", "latest_seen")
 
 
@@ -96,7 +99,9 @@ SELECT community,
        coalesce(max(timestamp) FILTER (timestamp < TIMESTAMP '{NOW}' - INTERVAL 7 DAY),
                 min(timestamp)) AS earliest_seen,
        max(timestamp) AS latest_seen
-FROM {sql.POSTS} GROUP BY community"""
+FROM (FROM {sql.POSTS}
+      QUALIFY row_number() OVER (PARTITION BY community ORDER BY created_utc DESC, id) <= 1000)
+GROUP BY community"""
 
 
 def posts_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -220,7 +225,8 @@ TEXT_NONEMPTY_SQL = f"SELECT id, title, selftext FROM {sql.TEXTS}"
 def text_prepare(spark: SparkSession, data_dir: str) -> DataFrame:
     """The text that the models score, for each post that has one."""
     publish_date = posts.publish_time().alias("publish_date")
-    return posts.prepare_texts(Dataset(spark, data_dir).posts(), "id", publish_date)
+    texts = posts.prepare_texts(Dataset(spark, data_dir).posts(), "id", publish_date)
+    return texts.where(is_filled("text"))
 
 
-TEXT_PREPARE_SQL = f"SELECT id, timestamp AS publish_date, text FROM {sql.TEXTS}"
+TEXT_PREPARE_SQL = f"SELECT id, timestamp AS publish_date, text FROM {sql.FILLED_TEXTS}"

@@ -26,14 +26,16 @@ def listing_json_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     archive, quarantined = ingest.load_listings(
         spark, data.path("listing_lines"), data.output("archive"), data.output("quarantine")
     )
-    loaded = archive.select(
-        F.col("fetch_id").alias("line_id"), F.lit("ok").alias("status"), *LISTING.names
-    )
+    loaded = archive.select("line_id", F.lit("ok").alias("status"), *LISTING.names)
     return loaded.unionByName(quarantined.select("line_id", "status"), allowMissingColumns=True)
 
 
-LISTING_JSON_INGEST_SQL = f"""
-WITH objects AS (SELECT line_id, TRY_CAST(payload AS JSON) AS post FROM listing_lines),
+# DuckDB reads a bare NaN or Infinity as a number, although JSON has none.
+LISTING_JSON_INGEST_SQL = rf"""
+WITH objects AS (
+    SELECT line_id, if(regexp_matches(unquoted, 'NaN|Inf'), NULL, TRY_CAST(payload AS JSON)) AS post
+    FROM (SELECT *, regexp_replace(payload, '"([^"\\]|\\.)*"', '', 'g') AS unquoted
+          FROM listing_lines)),
 texts AS (SELECT *, {sql.each("post ->> '{0}' AS {0}", LISTING.names)} FROM objects),
 typed AS (SELECT * REPLACE ({_POST_NUMBERS}) FROM texts),
 judged AS (

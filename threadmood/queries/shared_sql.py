@@ -49,13 +49,16 @@ POSTS_LAYOUT = """id, title, coalesce(replace(selftext, chr(10), ' '), '') AS se
 TEXT = r"""regexp_replace(replace(concat_ws(' ', title, selftext), chr(10), ' '),
     '^[\t-\r\x1c-\x1f\x{85}\p{Z}]+|[\t-\r\x1c-\x1f\x{85}\p{Z}]+$', '', 'g')"""
 
+HAS_VISIBLE_TEXT = r"regexp_matches(concat(title, selftext), '[^\t-\r\x{85}\p{Z}]')"
+
 
 def texts_of(posts: str, condition: str = "title <> '' AND selftext <> ''") -> str:
     """The posts that have something to score, with that ``text``."""
-    return f"(FROM (SELECT *, {TEXT} AS text FROM {posts} WHERE {condition}) WHERE text <> '')"
+    return f"(SELECT *, {TEXT} AS text FROM {posts} WHERE {condition} AND {HAS_VISIBLE_TEXT})"
 
 
 TEXTS = texts_of(POSTS)
+FILLED_TEXTS = f"(FROM {TEXTS} WHERE text <> '')"
 
 SCORES = f"""(
     SELECT *, {emotion_of("flair")} AS emotion

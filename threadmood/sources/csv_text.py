@@ -1,4 +1,4 @@
-"""Parsing tables of CSV files, in which each row holds a file and each file has its own header.
+"""Parsing CSV files of which each has its own header.
 
 Spark's CSV reader applies one header to all files and does not number records. Here the files are
 split into records and fields by expressions, so any number of layouts is read in one pass, and
@@ -28,6 +28,7 @@ _INSIDE_QUOTES = r'(?:[^"]++|"")*+'
 _FIELD = rf'(?:"{_INSIDE_QUOTES}"[^,\n]*+|"(?s:.*+)|[^,\n]*+)'
 _RECORD = rf"({_FIELD}(?:,{_FIELD})*+)(?:\n|\z)"
 _QUOTED_FIELD = rf'\A"({_INSIDE_QUOTES})"'
+_UNCLOSED = rf'\A(?:(?:"{_INSIDE_QUOTES}"|(?!"))[^,]*+,)*+"{_INSIDE_QUOTES}\z'
 
 
 def parse_field(text: Column, kind: DataType) -> Column:
@@ -36,6 +37,16 @@ def parse_field(text: Column, kind: DataType) -> Column:
     return parsers[kind](text) if kind in parsers else F.when(text != "", text)
 
 
+def ends_inside_quotes(line: Column, starts_inside: bool) -> Column:
+    """Whether a line ends within a quoted field, so that its record goes on in the next line."""
+    return (F.concat(F.lit('"'), line) if starts_inside else line).rlike(_UNCLOSED)
+
+
+def is_empty_record(record: Column) -> Column:
+    """Whether a record is nothing but its end."""
+    return record.isin("", "\r")
+
+
 def _records(content: Column) -> Column:
     """The non-empty records of a file, the header first. CRLF leaves a CR at a record's end."""
     records = F.regexp_extract_all(content, F.lit(_RECORD), 1)
@@ -66,34 +77,42 @@ def _with_typed_columns(records: DataFrame, schema: StructType) -> DataFrame:
     return records.withColumns(texts).withColumns(typed)
 
 
-def _raw_post_records(files: DataFrame) -> DataFrame:
-    """Each ``record`` with its file's layout. A file that is not ``usable`` is one record."""
+def post_layout(headers: DataFrame) -> DataFrame:
+    """Replace the record ``header`` by its layout, and whether it is that of a ``usable`` file."""
     lacking = F.array_except(string_array(REQUIRED_POST_COLUMNS), "header")
-    usable = F.col("usable")
-    pieces = F.when(usable, F.col("records")).otherwise(F.array("content"))
-    of_file = ["file_id", "community", "usable", "width", "indexes"]
     return (
-        files.withColumn("records", _records(F.col("content")))
-        .withColumn("header", F.transform(_fields(F.get("records", 0)), _unquote))
+        headers.withColumn("header", F.transform(_fields(F.col("header")), _unquote))
         .withColumn("usable", F.size(lacking).eqNullSafe(0))
         .select("*", *_layout(F.col("header"), POSTS))
-        .select(*of_file, F.posexplode(pieces).alias("record_no", "record"))
-        .withColumn("record_no", F.col("record_no").cast("long"))
-        .where((F.col("record_no") > 0) | ~usable)
+        .drop("header")
     )
 
 
 def parse_post_files(files: DataFrame, spread_over: int | None = None) -> DataFrame:
-    """Split posts files into ``POST_RECORDS``, numbered from 1 after the header.
-
-    A file that lacks a required column is rejected whole, as record 0. Works on a stream as well.
+    """The ``parse_post_records`` of a table in which each row holds a file, or of such a stream.
 
     Args:
         spread_over: deal the records out to this many tasks before they are parsed further.
     """
-    records = _raw_post_records(files)
+    split = files.withColumn("records", _records(F.col("content")))
+    of_file = ["file_id", "community", "usable", "width", "indexes"]
+    records = (
+        post_layout(split.withColumn("header", F.get("records", 0)))
+        .select(*of_file, F.posexplode_outer("records").alias("record_no", "record"))
+        .withColumn("record_no", F.coalesce("record_no", F.lit(0)).cast("long"))
+    )
     if spread_over:
         records = records.repartition(spread_over, "file_id", "record_no")
+    return parse_post_records(records)
+
+
+def parse_post_records(records: DataFrame) -> DataFrame:
+    """Make ``POST_RECORDS`` of each ``record`` with its ``RECORD_ORIGIN`` and ``post_layout``.
+
+    Records are numbered from 1 after the header. Of a file that lacks a required column every
+    record is rejected, and so is the header, as record 0.
+    """
+    records = records.where((F.col("record_no") > 0) | ~F.col("usable"))
     split = (
         records.withColumn("quoted", F.when(F.col("usable"), _fields(F.col("record"))))
         .withColumn("last_field", F.try_element_at("quoted", F.lit(-1)))
@@ -114,8 +133,31 @@ def parse_post_files(files: DataFrame, spread_over: int | None = None) -> DataFr
     )
 
 
-def parse_score_files(files: DataFrame) -> DataFrame:
-    """Split score files, which use no quoting, into typed lines.
+def score_layout(headers: DataFrame) -> DataFrame:
+    """Add the layout of the line ``header``."""
+    return headers.select("*", *_layout(F.split("header", ","), SCORES))
+
+
+def parse_score_files(files: DataFrame, spread_over: int | None = None) -> DataFrame:
+    """The ``parse_score_lines`` of a table in which each row holds a file.
+
+    Args:
+        spread_over: deal the lines out to this many tasks before they are parsed further.
+    """
+    split = files.withColumn("lines", F.split("content", r"\r?\n"))
+    of_file = ["file_id", "community", "header", "width", "indexes"]
+    lines = (
+        score_layout(split.withColumn("header", F.get("lines", 0)))
+        .select(*of_file, F.posexplode("lines").alias("index", "line"))
+        .withColumn("line_no", (F.col("index") + 1).cast("long"))
+    )
+    if spread_over:
+        lines = lines.repartition(spread_over, "file_id", "line_no")
+    return parse_score_lines(lines)
+
+
+def parse_score_lines(lines: DataFrame) -> DataFrame:
+    """Type each ``line`` of score files, which use no quoting, by its file's ``score_layout``.
 
     Empty lines and repeats of the header are skipped; they come from concatenated files.
 
@@ -123,25 +165,12 @@ def parse_score_files(files: DataFrame) -> DataFrame:
         ``file_id``, ``line_no`` (the header is 1), ``community``, the ``SCORES`` columns, and for
         a rejected line its ``reason`` and ``raw`` text.
     """
-    lines = (
-        files.withColumn("lines", F.split("content", r"\r?\n"))
-        .withColumn("header", F.get("lines", 0))
-        .select("*", *_layout(F.split("header", ","), SCORES))
-        .select(
-            "file_id",
-            "community",
-            "header",
-            "width",
-            "indexes",
-            F.posexplode("lines").alias("index", "line"),
-        )
-        .where((F.col("line") != "") & (F.col("line") != F.col("header")))
-        .withColumn("fields", computed_once(F.split("line", ",")))
-    )
+    lines = lines.where((F.col("line") != "") & (F.col("line") != F.col("header")))
+    split = lines.withColumn("fields", computed_once(F.split("line", ",")))
     misfit = F.size("fields") != F.col("width")
-    return _with_typed_columns(lines, SCORES).select(
+    return _with_typed_columns(split, SCORES).select(
         "file_id",
-        (F.col("index") + 1).cast("long").alias("line_no"),
+        "line_no",
         "community",
         *SCORES.names,
         F.when(misfit, "field_count").alias("reason"),

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from threadmood.operators.lookup import Lookup
+from threadmood.runtime import materialize
 from threadmood.schemas import (
     ARCHIVE,
     HISTORY,
@@ -14,18 +16,26 @@ from threadmood.schemas import (
     POST_FILES,
     SCORE_FILES,
     SCORES,
-    conform,
     schema_of,
 )
-from threadmood.sources.csv_text import parse_post_files, parse_score_files
+from threadmood.sources.csv_text import (
+    parse_post_files,
+    parse_post_records,
+    parse_score_files,
+    parse_score_lines,
+    post_layout,
+    score_layout,
+)
 from threadmood.sources.files import Location
 from threadmood.sources.listings import loadable, parse_listing_lines
-from threadmood.sources.loose_files import CsvFiles, numbered_in_file_order, scan_csv, typed_by_name
+from threadmood.sources.loose_files import numbered_in_file_order, scan_csv, typed_by_name
 from threadmood.sources.stored import StoredTable, is_stored_table
+from threadmood.sources.text_files import TextFiles
 
 # A stored history also records which file and record a score came from, where there was one.
 STORED_HISTORY = schema_of(HISTORY, file_id=LONG, record_no=LONG)
 
+_CSV_FILES = "*.csv*"
 _SUFFIX = re.compile(r"\.(parquet|csv|json)l?(?:\.(?:gz|bz2|zst))?/?$")
 
 
@@ -43,41 +53,48 @@ def read_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFram
     return spark.read.schema(schema).parquet(path)
 
 
+def _spread(files: DataFrame) -> int | None:
+    """Over how many tasks to deal out the contents of a table of files."""
+    # In a scan of many splits a large file evens out, and a shuffle of all text would be wasted.
+    cores = files.sparkSession.sparkContext.defaultParallelism
+    return cores if files.rdd.getNumPartitions() <= 2 * cores else None
+
+
+def _with_layouts(rows: DataFrame, layouts: DataFrame, number: str) -> DataFrame:
+    """Give the rows of loose files their file's layout. Such files name no community."""
+    joined = Lookup.measure(materialize(layouts), "file_id").join(rows, [number])
+    return joined.withColumn("community", F.lit(None).cast("string"))
+
+
 def read_post_records(spark: SparkSession, path: str) -> DataFrame:
     """The ``POST_RECORDS`` of posts CSV files, given as a table of files or as loose ones.
 
-    Each file may have its own layout. If a loose one is compressed or very large, the files are
-    streamed instead of being held whole, and must then share a header.
+    Each file may have its own layout, and a loose one may be compressed and of any size.
     """
-    if file_format(spark, path) == "csv":
-        loose = CsvFiles(spark, path)
-        if not loose.fit_in_memory():
-            return loose.post_records()
-        files = conform(loose.whole(), POST_FILES)
-    else:
+    if file_format(spark, path) != "csv":
         files = read_parquet(spark, path, POST_FILES)
-    # In a scan of many splits a large file evens out, and a shuffle of all text would be wasted.
-    cores = spark.sparkContext.defaultParallelism
-    few_splits = files.rdd.getNumPartitions() <= 2 * cores
-    return parse_post_files(files, spread_over=cores if few_splits else None)
+        return parse_post_files(files, _spread(files))
+    records = TextFiles(spark, path, _CSV_FILES).csv_records()
+    headers = records.where(F.col("record_no") == 0).selectExpr("file_id", "record AS header")
+    return parse_post_records(_with_layouts(records, post_layout(headers), "record_no"))
 
 
 def read_score_lines(spark: SparkSession, path: str) -> DataFrame:
     """The parsed lines of score CSV files, given as a table of files or as loose ones."""
     if file_format(spark, path) != "csv":
-        return parse_score_files(read_parquet(spark, path, SCORE_FILES))
-    loose = CsvFiles(spark, path)
-    if not loose.fit_in_memory():
-        raise ValueError(f"{path} holds a compressed or very large file; read that as a history.")
-    return parse_score_files(conform(loose.whole(), SCORE_FILES))
+        files = read_parquet(spark, path, SCORE_FILES)
+        return parse_score_files(files, _spread(files))
+    lines = TextFiles(spark, path, _CSV_FILES).lines()
+    headers = lines.where(F.col("line_no") == 1).selectExpr("file_id", "line AS header")
+    return parse_score_lines(_with_layouts(lines, score_layout(headers), "line_no"))
 
 
-def read_listing_lines(spark: SparkSession, path: str, after: int = 0) -> DataFrame:
-    """Read a table of dump lines, or loose JSON-lines files whose lines get ids above ``after``."""
+def read_listing_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Read a table of dump lines, or loose JSON-lines files in the order of their names."""
     if file_format(spark, path) != "json":
         return read_parquet(spark, path, LISTING_LINES)
     lines = spark.read.text(path).withColumn("file_name", F.col("_metadata.file_name"))
-    numbered = numbered_in_file_order(lines, "line_id", after)
+    numbered = numbered_in_file_order(lines, "line_id")
     return numbered.select("line_id", "file_name", F.col("value").alias("payload"))
 
 
@@ -93,21 +110,30 @@ def stored_history(spark: SparkSession, path: str) -> StoredTable:
     return StoredTable(spark, path, STORED_HISTORY, key=["seq"])
 
 
-def read_history(spark: SparkSession, path: str) -> DataFrame:
+def read_history(spark: SparkSession, path: str, *, keep_other_columns: bool = False) -> DataFrame:
     """Read a score history: a stored one, a Parquet table, or scores CSV.
 
     In a CSV without ``seq``, the order of the lines tells which score came first.
+
+    Args:
+        keep_other_columns: also read the columns that are not part of ``HISTORY``.
     """
+
+    def layout(found: StructType) -> StructType:
+        others = [field for field in found if field.name not in HISTORY.names]
+        return schema_of(HISTORY, StructType(others if keep_other_columns else []))
+
     if is_stored_table(spark, path):
         return stored_history(spark, path).read()
     if file_format(spark, path) != "csv":
-        return read_parquet(spark, path, HISTORY)
+        found = spark.read.parquet(path).schema if keep_other_columns else HISTORY
+        return read_parquet(spark, path, layout(found))
     lines = scan_csv(spark, path, multi_line=False)
     if "timestamp" not in lines.columns:
         raise ValueError(f"{path} is not a scores CSV: it has no timestamp column.")
     if "seq" not in lines.columns:
         lines = numbered_in_file_order(lines, "seq")
-    return typed_by_name(lines, HISTORY)
+    return typed_by_name(lines, layout(lines.schema))
 
 
 def require_score_columns(spark: SparkSession, path: str) -> None:

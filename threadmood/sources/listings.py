@@ -11,11 +11,9 @@ from threadmood.schemas import ARCHIVE, DOUBLE, LISTING, LISTING_LINES, LONG, ST
 
 QUARANTINED_LINES = schema_of(LISTING_LINES, status=STRING)
 
-# Epoch seconds of the first and the last second of the years 1 to 9999.
-_VALID_EPOCHS = (-62_135_596_800, 253_402_300_799)
-
 # Numbers may come as strings, so every field is read as text first.
 _AS_TEXT = ArrayType(schema_of(**dict.fromkeys(LISTING.names, STRING)))
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def parse_listing_lines(lines: DataFrame) -> DataFrame:
@@ -25,19 +23,21 @@ def parse_listing_lines(lines: DataFrame) -> DataFrame:
     only those lines keep their ``payload``. Works on a stream as well.
     """
     # Spark stops reading after the first value of a text. As the first of exactly two array
-    # elements, a line that goes on after its object is found out.
-    wrapped = F.concat(F.lit("["), "payload", F.lit(",null]"))
-    parsed = F.from_json(wrapped, _AS_TEXT, {"allowSingleQuotes": "false"})
+    # elements, a line that goes on after its object is found out. The second holds the line's own
+    # hash, so the line cannot supply it.
+    seal = F.xxhash64("payload").cast("string")
+    wrapped = F.concat(F.lit("["), "payload", F.lit(',{"id":"'), seal, F.lit('"}]'))
+    parsed = F.from_json(wrapped, _AS_TEXT, _STRICT_JSON)
     values = F.col("values")
     post = F.get(values, 0)
-    complete = (F.size(values) == 2) & post.isNotNull() & F.get(values, 1).isNull()
+    complete = (F.size(values) == 2) & post.isNotNull() & (F.get(values, 1)["id"] == seal)
 
     parsers = {LONG: parse_long, DOUBLE: parse_double, STRING: lambda text: text}
     typed = {field.name: parsers[field.dataType](post[field.name]) for field in LISTING}
     status = (
         F.when(~F.coalesce(complete, F.lit(False)), "malformed")
         .when(~is_filled("id"), "no_id")
-        .when(F.col("created_utc").between(*_VALID_EPOCHS), "ok")
+        .when(F.col("created_utc").isNotNull(), "ok")
         .otherwise("no_time")
     )
     ok = F.col("status") == "ok"
@@ -55,12 +55,12 @@ def parse_listing_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def loadable(parsed: DataFrame) -> DataFrame:
-    """The ``ok`` lines as ``ARCHIVE`` rows: a line is a fetch, made at the time of loading."""
+def loadable(parsed: DataFrame, *keep: str) -> DataFrame:
+    """The ``ok`` lines as ``ARCHIVE`` rows, and ``keep``. A line is a fetch, made when loaded."""
     fetch = {"fetch_id": F.col("line_id"), "fetched_at": F.current_timestamp()}
-    return parsed.where(F.col("status") == "ok").withColumns(fetch).select(*ARCHIVE.names)
+    return parsed.where(F.col("status") == "ok").withColumns(fetch).select(*ARCHIVE.names, *keep)
 
 
-def unloadable(parsed: DataFrame) -> DataFrame:
-    """The other lines, as ``QUARANTINED_LINES``."""
-    return parsed.where(F.col("status") != "ok").select(*QUARANTINED_LINES.names)
+def unloadable(parsed: DataFrame, *keep: str) -> DataFrame:
+    """The other lines, as ``QUARANTINED_LINES`` and the columns ``keep``."""
+    return parsed.where(F.col("status") != "ok").select(*QUARANTINED_LINES.names, *keep)

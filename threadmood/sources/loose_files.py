@@ -1,52 +1,44 @@
 """Reading CSV and text files straight from storage, and telling in which order their rows stand."""
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from threadmood.functions.times import parse_time
 from threadmood.operators.lookup import Lookup
 from threadmood.operators.ranking import with_rank
-from threadmood.schemas import STRING, conform, schema_of
-from threadmood.sources.csv_text import POST_RECORDS, REQUIRED_POST_COLUMNS, parse_field
+from threadmood.schemas import conform
+from threadmood.sources.csv_text import parse_field
 from threadmood.sources.outputs import CSV_DIALECT
 
-MAX_WHOLE_FILE_BYTES = 32 * 1024 * 1024
-
 # ``monotonically_increasing_id`` counts the rows of a task below this number.
 _ROWS_PER_TASK = 2**33
 
 
-def numbered_in_file_order(scan: DataFrame, name: str, after: int = 0) -> DataFrame:
-    """Add numbers above ``after`` that rise by file name and then by place in the file, with gaps.
+def numbered_in_file_order(scan: DataFrame, name: str) -> DataFrame:
+    """Add positive numbers that rise by file name and then by place in the file, with gaps.
 
     Only the list of file splits is sorted; the rows stay where they are read.
     """
     offset = F.lpad(F.col("_metadata.file_block_start").cast("string"), 20, "0")
     rows = scan.withColumn("_split", F.concat_ws(" ", "_metadata.file_path", offset))
     splits = with_rank(rows.select("_split").distinct(), [], ["_split"])
-    first_number = (F.col("place") - 1) * _ROWS_PER_TASK + after + 1
+    first_number = (F.col("place") - 1) * _ROWS_PER_TASK + 1
     starts = Lookup.measure(splits.select("_split", first_number.alias("_start")), "_split")
     counted = rows.withColumn("_row", F.monotonically_increasing_id() % _ROWS_PER_TASK)
     number = (F.col("_start") + F.col("_row")).alias(name)
     return starts.join(counted, ["_row"]).select("*", number).drop("_split", "_start", "_row")
 
 
-def _csv_reader(spark: SparkSession, multi_line: bool) -> DataFrameReader:
-    """A reader that fails on a file with another header, instead of misplacing its fields."""
-    return spark.read.options(**CSV_DIALECT, multiLine=multi_line, enforceSchema=False)
-
-
 def scan_csv(spark: SparkSession, path: str, *, multi_line: bool) -> DataFrame:
-    """The columns of CSV files as text, named by their header."""
-    return _csv_reader(spark, multi_line).csv(path)
+    """The columns of CSV files as text. A file with another header is an error."""
+    return spark.read.options(**CSV_DIALECT, multiLine=multi_line, enforceSchema=False).csv(path)
 
 
 def typed_by_name(texts: DataFrame, schema: StructType) -> DataFrame:
     """Parse the text columns that ``schema`` names; the absent ones are null."""
     present = dict(texts.dtypes)
     parsed = {
-        field.name: parse_field(F.col(field.name), field.dataType)
+        field.name: parse_field(F.col(f"`{field.name}`"), field.dataType)
         for field in schema
         if present.get(field.name) == "string"
     }
@@ -62,49 +54,3 @@ def read_csv(
         multi_line: allow line breaks inside quotes. Without them Spark can split a large file.
     """
     return typed_by_name(scan_csv(spark, path, multi_line=multi_line), schema)
-
-
-class CsvFiles:
-    """The CSV files at a path. Their ``file_id`` rises in the order in which they were written."""
-
-    def __init__(self, spark: SparkSession, path: str):
-        self._spark, self._path = spark, path
-        # This source opens a file only if its ``content`` is used.
-        files = spark.read.format("binaryFile").option("pathGlobFilter", "*.csv*").load(path)
-        self._files = files.withColumn("_file", F.col("_metadata.file_path"))
-
-    def fit_in_memory(self) -> bool:
-        """Whether every file is uncompressed and small enough to be held as one value."""
-        unfit = (F.col("length") > MAX_WHOLE_FILE_BYTES) | ~F.col("path").endswith(".csv")
-        return self._files.where(unfit).isEmpty()
-
-    def whole(self) -> DataFrame:
-        """One row per file, with its ``file_id`` and ``content``."""
-        return self._ids().join(self._files, ["_file"])
-
-    def post_records(self) -> DataFrame:
-        """The ``POST_RECORDS`` of files that share a header, streamed. ``record_no`` has gaps."""
-        header = scan_csv(self._spark, self._path, multi_line=True).schema
-        absent = [name for name in REQUIRED_POST_COLUMNS if name not in header.names]
-        if absent:
-            raise ValueError(f"{self._path} is not a posts CSV: it lacks {', '.join(absent)}.")
-        # Spark notices a wrong number of fields only if it parses all of them.
-        records = (
-            _csv_reader(self._spark, multi_line=True)
-            .options(columnNameOfCorruptRecord="_misfit", columnPruning=False)
-            .schema(schema_of(header, _misfit=STRING))
-            .csv(self._path)
-            .withColumn("_file", F.col("_metadata.file_path"))
-            .withColumn("record_no", F.monotonically_increasing_id() + 1)
-        )
-        undated = parse_time(F.col("publish_date")).isNull()
-        misfit = F.col("_misfit").isNotNull()
-        reason = F.when(misfit, "field_count").when(undated, "bad_publish_date")
-        raw = F.when(reason.isNotNull(), F.to_csv(F.struct(*header.names), {"escape": '"'}))
-        judged = records.withColumns({"reason": reason, "raw": raw})
-        return typed_by_name(self._ids().join(judged, ["record_no"]), POST_RECORDS)
-
-    def _ids(self) -> Lookup:
-        order = ["modificationTime", "_file"]
-        ranked = with_rank(self._files.select(order), [], order)
-        return Lookup.measure(ranked.select("_file", F.col("place").alias("file_id")), "_file")
