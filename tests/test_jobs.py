@@ -1,6 +1,7 @@
 """What the batch jobs write, and how they behave when they are repeated or fail."""
 
 import csv
+from datetime import UTC, timedelta
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -11,15 +12,18 @@ from tests.building import at, fetch, frame, score, write_table
 from tests.comparing import assert_same_rows, column_of, rows_of
 from tests.plain_scoring import plain_scores
 from threadmood.operators.history import finite_metrics
+from threadmood.operators.posts import current_posts
 from threadmood.operators.series import bucketize
 from threadmood.plans import analysis, buckets, collect, ingest, merge, rescoring
 from threadmood.plans.backfill import Backfill, backfill_history, runs_split_at
-from threadmood.plans.dashboard import write_dashboard
+from threadmood.plans.dashboard import run_workflow, write_community_dashboards, write_dashboard
 from threadmood.plans.validation import validate_history
+from threadmood.queries.collection import listing_bounds
 from threadmood.schemas import (
     ARCHIVE,
     BUCKETS,
     HISTORY,
+    LISTING_LINES,
     METRICS,
     POSTS,
     REQUESTS,
@@ -29,6 +33,7 @@ from threadmood.schemas import (
     TIMESTAMP,
     schema_of,
 )
+from threadmood.sources.by_community import one_community
 from threadmood.sources.inputs import read_archive, read_history
 from threadmood.sources.loose_files import read_csv
 
@@ -45,6 +50,12 @@ def last_write(table: Path | str) -> list[dict]:
     return [row for part in parts for row in pq.read_table(part).to_pylist()]
 
 
+def all_writes(table: Path | str) -> list[dict]:
+    """The rows that were ever written to a stored table, read without Spark."""
+    parts = sorted(Path(table).glob("write-*/part-*"))
+    return [row for part in parts for row in pq.read_table(part).to_pylist()]
+
+
 @pytest.fixture
 def archive(tmp_path):
     rows = [fetch(day, f"p{day}", f"2024-01-{day:02d}") for day in (1, 3, 9, 10, 11)]
@@ -86,6 +97,19 @@ def test_a_collection_overwrites_its_csv_unless_it_is_empty(spark, archive, tmp_
     assert records[0]["created_utc"] == "1704844800.0"
 
 
+def test_a_listing_that_is_cut_short_says_how_far_it_reached(spark, tmp_path, caplog):
+    # A post every five minutes back from midnight: the thousandth is 3 days, 11:15 hours old.
+    times = [at("2024-04-01") - timedelta(minutes=5 * n) for n in range(1500)]
+    rows = [fetch(n, f"p{n}", str(time)) for n, time in enumerate([*times, at("2024-03-01")])]
+    archive = write_table(tmp_path / "submissions.parquet", ARCHIVE, rows)
+    reach = at("2024-03-28 12:45"), at("2024-04-01")
+    assert rows_of(listing_bounds(spark, str(tmp_path))) == [("pottery", *reach)]
+
+    saved = collect.collect(spark, archive, f"{tmp_path}/out", end="2024-03-02")
+    assert saved.count == 0 and "2024-03-28 12:45" in caplog.text
+    assert (saved.earliest_seen, saved.latest_seen) == tuple(t.replace(tzinfo=UTC) for t in reach)
+
+
 def test_only_requests_with_posts_get_a_folder(spark, archive, tmp_path):
     span = {"community": "pottery", "start_date": at("2024-01-01"), "end_date": at("2024-01-10")}
     rows = [span | {"request_id": cap, "max_posts": cap} for cap in (1, 3)]
@@ -109,6 +133,43 @@ def test_dumps_load_by_posting_date_behind_earlier_fetches(spark, tmp_path, capl
     assert "Set aside 1 unusable rows" in caplog.text
 
 
+@pytest.mark.parametrize("suffix", ["jsonl", "parquet"])
+def test_a_later_dump_wins_and_a_repeated_one_changes_nothing(spark, tmp_path, suffix):
+    locations = str(tmp_path / "archive"), str(tmp_path / "quarantine")
+    for title in ("old", "new", "old"):
+        lines = [f'{{"id": "a", "created_utc": 1, "title": "{title}"}}', "{"]
+        lines.append('{"id": "beyond the calendar", "created_utc": 1e300}')
+        dump = tmp_path / f"dump.{suffix}"
+        dump.write_text("\n".join(lines))
+        if suffix == "parquet":
+            rows = [{"line_id": n, "file_name": "f", "payload": x} for n, x in enumerate(lines, 1)]
+            write_table(dump, LISTING_LINES, rows)
+        loaded, _ = ingest.load_listings(spark, str(dump), *locations)
+    assert rows_of(current_posts(loaded).select("title", "line_id")) == [("new", 1)]
+    assert loaded.count() == 4 and len(all_writes(locations[1])) == 2
+
+
+def test_imports_quarantine_what_they_cannot_use(spark, tmp_path):
+    contents = ["title,selftext,publish_date\na,b,never\nshort\n", "timestamp\n,\n"]
+    rows = [{"file_id": n, "content": content} for n, content in enumerate(contents)]
+    files = write_table(tmp_path / "files.parquet", SCORE_FILES, rows)
+    ingest.import_post_files(spark, files, f"{tmp_path}/posts", f"{tmp_path}/bad_posts")
+    assert_same_rows(
+        [row.values() for row in all_writes(tmp_path / "bad_posts")],
+        [
+            (0, None, 1, "bad_publish_date", "a,b,never"),
+            (0, None, 2, "field_count", "short"),
+            (1, None, 0, "missing_columns", "timestamp"),
+            (1, None, 1, "missing_columns", ","),
+        ],
+    )
+    ingest.import_score_files(spark, files, f"{tmp_path}/scores", f"{tmp_path}/bad_scores")
+    assert_same_rows(
+        [row.values() for row in all_writes(tmp_path / "bad_scores")],
+        [(0, 3, None, "field_count", "short"), (1, 2, None, "field_count", ",")],
+    )
+
+
 def test_each_score_file_is_cleaned_into_its_own_sorted_csv(spark, tmp_path):
     content = "flair,timestamp\n1,\n2,2024-01-02 00:00:00\n3,2024-01-01 00:00:00\n4,\n"
     rows = [{"file_id": number, "content": content} for number in (7, 8)]
@@ -139,6 +200,46 @@ def test_a_repeated_run_changes_neither_history_nor_buckets(spark, history, scor
     assert [row["bucket"] for row in series] == sorted(row["bucket"] for row in series)
     assert [row["raw"] for row in last_write(f"{history}_quarantine")] == ["cut short"]
     assert run() == (cleaned, series)
+    assert len(all_writes(f"{history}_quarantine")) == 1
+
+
+@pytest.mark.parametrize("earlier", ["", "my.note,timestamp,flair\nkept,2024-01-01 10:00:00,0.6\n"])
+def test_runs_on_a_new_or_existing_scores_csv_can_be_repeated(spark, scorer, tmp_path, earlier):
+    posts, history = tmp_path / "posts.csv", tmp_path / "h_sentiment.csv"
+    records = [f"good,news,2024-01-01 {hour}:00:00" for hour in (11, 10)]
+    posts.write_text("\n".join(["title,selftext,publish_date", *records, "cut short"]))
+    if earlier:
+        history.write_text(earlier)
+
+    def run():
+        analysis.run_analysis(spark, str(posts), str(history), str(tmp_path / "series"), scorer)
+        return csv_rows(history), csv_rows(tmp_path / "series"), all_writes(f"{history}_quarantine")
+
+    cleaned, series, set_aside = run()
+    fresh = plain_scores("good news")[0]
+    assert [float(row["flair"]) for row in cleaned] == [0.6 if earlier else fresh, fresh]
+    assert cleaned[0].keys() - {"my.note"} == set(SCORES.names)
+    assert cleaned[0].get("my.note") == ("kept" if earlier else None)
+    assert (len(series), len(set_aside)) == (2, 1)
+    assert run() == (cleaned, series, set_aside)
+
+
+def test_scores_follow_the_order_of_files_whose_ids_lie_far_apart(spark, scorer, tmp_path):
+    content = "title,selftext,publish_date\n" + "a,b,2024-01-01 10:00:00\n" * 2
+    rows = [{"file_id": number, "content": content} for number in (2**62, -5)]
+    files = write_table(tmp_path / "files.parquet", SCORE_FILES, rows)
+    scores = analysis.score_post_files(spark, files, str(tmp_path / "history"), scorer)
+    in_order = scores.orderBy("seq").select("file_id", "record_no")
+    assert rows_of(in_order) == [(-5, 1), (-5, 2), (2**62, 1), (2**62, 2)]
+
+
+def test_cleaning_a_csv_twice_keeps_every_column_and_post(spark, tmp_path):
+    path = tmp_path / "scores.csv"
+    lines = [f"{post},2024-01-01 00:00:00,{n},pottery" for n, post in enumerate("aba")]
+    path.write_text("\n".join(["id,timestamp,seq,community", *lines]))
+    for _ in range(2):
+        analysis.clean_history(spark, str(path), repeats="post")
+        assert [",".join(list(row.values())[:4]) for row in csv_rows(path)] == lines[:2]
 
 
 @pytest.mark.parametrize("kind", ["history", "plain_history"])
@@ -242,6 +343,44 @@ def test_the_dashboard_covers_the_whole_span_by_default(spark, history, tmp_path
     assert column_of(panels["daily_trend"].orderBy("day"), "flair") == [0.6, None, None]
 
 
+@pytest.mark.parametrize(("repeats", "titles"), [("time", ["good"]), ("post", ["good", "awful"])])
+def test_the_workflow_writes_every_file_for_the_posts_that_count(
+    spark, scorer, tmp_path, repeats, titles
+):
+    rows = [fetch(1, "b", "2024-01-02 10:30", title="awful"), fetch(2, "a", "2024-01-02 10:30")]
+    archive, output = write_table(tmp_path / "archive.parquet", ARCHIVE, rows), tmp_path / "out"
+    selection = {"community": "pottery", "end": "2024-01-03", "repeats": repeats}
+    run_workflow(spark, archive, str(output), scorer, **selection)
+    flairs = [plain_scores(f"{title} day")[0] for title in titles]
+    mean = pytest.approx(sum(flairs) / len(flairs))
+
+    def panel(name, column):
+        return pq.read_table(output / "dashboard" / name)[column].to_pylist()
+
+    assert sorted(row["id"] for row in csv_rows(output / "posts")) == ["a", "b"]
+    assert [row["flair"] for row in last_write(output / "history")] == flairs
+    assert [float(row["flair_mean"]) for row in csv_rows(output / "buckets")] == [mean, 0]
+    assert panel("daily_trend", "flair") == [mean] == panel("hourly_heatmap", "h10")
+    assert panel("emotion_distribution", "count") == [1] * len(flairs)
+    assert panel("model_correlation", "n") == [len(flairs)] * 3
+    assert set(flairs) <= set(panel("emotion_profile", "mean"))
+    assert sorted(panel("extreme_posts", "flair")) == sorted(flairs * 2)
+    assert sorted(panel("model_points", "flair")) == sorted(flairs)
+
+    panels = write_dashboard(spark, f"{output}/history", f"{tmp_path}/panels", repeats=repeats)
+    locations = archive, f"{tmp_path}/backfill", f"{tmp_path}/series"
+    backfilled = backfill_history(spark, *locations, [], scorer, repeats)
+    assert panels["model_points"].count() == backfilled.count() == len(flairs)
+
+
+def test_one_communitys_panel_is_read_from_its_own_shard(spark, tmp_path):
+    rows = [score(seq, "2024-01-01", community=name) for seq, name in enumerate([*"aab", None])]
+    log = write_table(tmp_path / "log.parquet", HISTORY, rows)
+    write_community_dashboards(spark, log, f"{tmp_path}/panels")
+    points = one_community(spark.read.parquet(f"{tmp_path}/panels/model_points"), "a")
+    assert sorted(column_of(points, "seq")) == [0, 1]
+
+
 def test_validation_holds_back_all_but_ok_and_incomplete_rows(spark, plain_history, tmp_path):
     validate_history(spark, plain_history, str(tmp_path / "checked"), str(tmp_path / "held"))
     assert pq.read_table(tmp_path / "held")["status"].to_pylist() == ["no_timestamp"]

@@ -4,14 +4,23 @@ import re
 
 import pytest
 
+from threadmood.operators.history import in_range
 from threadmood.operators.posts import select_posts
+from threadmood.operators.requests import requested_posts
+from threadmood.operators.series import bucket_stats, pooled_aggregates
 from threadmood.plans.analysis import record_texts
 from threadmood.plans.buckets import read_community_buckets, write_community_buckets
 from threadmood.plans.ingest import load_listings
+from threadmood.plans.rescoring import unknown_posts
 from threadmood.queries import communities, content, dashboard, history, models, scoring, series
 from threadmood.queries.dataset import Dataset
+from threadmood.runtime import materialize
+from threadmood.schemas import COMMUNITY_BUCKETS
 from threadmood.sources.csv_text import accepted, parse_post_files, parse_score_files
+from threadmood.sources.inputs import stored_history
 from threadmood.sources.listings import loadable, parse_listing_lines
+from threadmood.sources.stored import StoredTable
+from threadmood.streaming.incremental import added_to_stored
 
 # The JVM interprets a method of more bytecode than this instead of compiling it.
 JIT_LIMIT = 8000
@@ -42,7 +51,7 @@ def plan_of(capsys, setting):
         communities.community_ranking,
         communities.request_sentiment_summary,
         content.engagement_by_emotion,
-        content.frequent_words,
+        content.approx_frequent_words,
         content.keyword_sentiment_trend,
         dashboard.emotion_distribution,
         dashboard.local_weekday_heatmap,
@@ -97,6 +106,46 @@ def test_one_community_is_pruned_by_folder_and_by_row_group(spark, data, plan_of
     assert "EqualTo(community,python)" in plan
 
 
+def steps_before_a_shuffle(plan, scan_mark):
+    """The operators that the rows of one scan pass through until they are first shuffled."""
+    lines = [(re.search(r"[*\w]", line).start(), line) for line in plan.strip().splitlines()[1:]]
+    (at,) = [n for n, (_, line) in enumerate(lines) if "FileScan" in line and scan_mark in line]
+    steps, depth = [], lines[at][0] + 1
+    for indent, line in lines[at::-1]:
+        if indent < depth:
+            steps, depth = [*steps, line], indent
+            if "Exchange" in line:
+                break
+    return "\n".join(steps)
+
+
+def test_only_the_text_of_unknown_posts_is_shuffled(data, plan_of):
+    plan = plan_of(unknown_posts(data.table("submissions"), data.table("score_history")))
+    assert re.search("BroadcastHashJoin.*LeftSemi", steps_before_a_shuffle(plan, "selftext"))
+
+
+def test_only_the_text_of_requested_posts_is_shuffled(data, plan_of):
+    plan = plan_of(requested_posts(data.table("submissions"), data.table("collect_requests")))
+    assert re.search(r"BroadcastHashJoin \[id.*LeftSemi", steps_before_a_shuffle(plan, "selftext"))
+
+
+def test_after_an_upsert_a_range_is_pushed_and_the_base_is_not_shuffled(spark, data, plan_of):
+    table = stored_history(spark, data.working_history())
+    table.upsert(table.read().where("seq < 10"))
+    day = in_range(table.read(), "2024-02-01", "2024-02-02")
+    steps = steps_before_a_shuffle(plan_of(day), "-replace-")
+    assert "GreaterThanOrEqual(timestamp" in steps and "Exchange" not in steps
+
+
+def test_a_late_row_merges_only_its_own_key(spark, data, plan_of, tmp_path):
+    table = StoredTable(spark, str(tmp_path), COMMUNITY_BUCKETS, key=["community", "bucket"])
+    table.replace(bucket_stats(data.scores(), by=["community"]))
+    late = materialize(table.read().orderBy("bucket").limit(1))
+    merged = added_to_stored(table, late, "bucket", pooled_aggregates())
+    steps = steps_before_a_shuffle(plan_of(merged), "-replace-")
+    assert re.search("BroadcastHashJoin.*LeftSemi", steps) and merged.count() == 1
+
+
 def test_a_dump_line_is_parsed_once(data, plan_of):
     loaded = loadable(parse_listing_lines(data.table("listing_lines")))
     assert plan_of(loaded).count("from_json") == 1

@@ -61,6 +61,7 @@ COMMANDS: dict[str, Callable[..., object]] = {
     "bucketize-communities": buckets.write_community_buckets,
     "run": analysis.run_analysis,
     "dashboard": dashboard.write_dashboard,
+    "community-dashboards": dashboard.write_community_dashboards,
     "workflow": dashboard.run_workflow,
     "backfill": backfill.backfill_history,
     "score-archive": rescoring.score_archive,
@@ -98,14 +99,16 @@ def _add_model_options(command: argparse.ArgumentParser) -> None:
     source.add_argument("--word-lists", help="folder of word tables; by default the starter lists")
     source.add_argument("--pretrained", help="folder of an ONNX classifier and published lexicons")
     command.add_argument("--classifier", help="a classifier that this library has trained")
+    command.add_argument("--symbols", action="store_true", help="match emoticons and phrases too")
 
 
 def _scorer(spark: SparkSession, arguments: dict[str, object]) -> Scorer:
     """Take the model options out of ``arguments`` and load the models that they name."""
+    symbols = arguments.pop("symbols", False)
     if "pretrained" in arguments:
-        scorer = pretrained_scorer(spark, arguments.pop("pretrained"))
+        scorer = pretrained_scorer(spark, arguments.pop("pretrained"), with_symbols=symbols)
     elif "word_lists" in arguments:
-        scorer = Scorer.load(spark, arguments.pop("word_lists"))
+        scorer = Scorer.load(spark, arguments.pop("word_lists"), with_symbols=symbols)
     else:
         scorer = starter_scorer(spark)
     if "classifier" in arguments:

@@ -52,11 +52,13 @@ class Backfill:
         history_path: str,
         buckets_path: str,
         scorer: Scorer,
+        repeats: str = "time",
     ):
         self.history = stored_history(spark, history_path)
         self._archive = read_archive(spark, archive_path)
         self._buckets_path = buckets_path
         self._scorer = scorer
+        self._repeats = repeats
 
     def append(self, run: Run) -> None:
         """Score the run's posts and append them, lowest id first."""
@@ -68,7 +70,8 @@ class Backfill:
     def complete(self, run: Run) -> None:
         """Do what is left of a run: append, clean, and rebuild the buckets."""
         self.append(run)
-        self.history.replace(clean(self.history.read()), label=f"run_{run.number}_cleaned")
+        cleaned = clean(self.history.read(), self._repeats)
+        self.history.replace(cleaned, label=f"run_{run.number}_cleaned")
         write_buckets(self.history.read(), self._buckets_path)
 
 
@@ -79,12 +82,16 @@ def backfill_history(
     buckets_path: str,
     boundaries: Sequence[Moment],
     scorer: Scorer,
+    repeats: str = "time",
 ) -> DataFrame:
     """Score the whole archive in runs split at the given fetch times, and return the history.
 
     After a stop, call it again with the same boundaries; finished runs are not scored again.
+
+    Args:
+        repeats: what an earlier row must share: ``time``, ``community-time`` or ``post``.
     """
-    backfill = Backfill(spark, archive_path, history_path, buckets_path, scorer)
+    backfill = Backfill(spark, archive_path, history_path, buckets_path, scorer, repeats)
     for run in runs_split_at(*boundaries):
         backfill.complete(run)
     return backfill.history.read()

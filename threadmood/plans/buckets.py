@@ -3,7 +3,7 @@
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadmood.functions.times import HOUR, Width, floor_time
@@ -11,17 +11,10 @@ from threadmood.operators.history import finite_metrics, first_known_scores
 from threadmood.operators.series import bucket_stats, bucketize, earliest, with_new_steps
 from threadmood.runtime import materialize
 from threadmood.schemas import BUCKETS, COMMUNITY_BUCKETS, METRICS
+from threadmood.sources.by_community import one_community, write_by_community
 from threadmood.sources.inputs import read_history
-from threadmood.sources.outputs import write_parquet
 from threadmood.sources.stored import StoredTable
 
-# Communities are hashed into this many folders. A folder each would grow without bound.
-COMMUNITY_SHARDS = 32
-
-
-def _shard(community: Column) -> Column:
-    return F.pmod(F.xxhash64(community), F.lit(COMMUNITY_SHARDS)).cast("int")
-
 
 def write_community_buckets(
     spark: SparkSession, history_path: str, output_path: str, width: Width = HOUR
@@ -29,20 +22,14 @@ def write_community_buckets(
     """Clean and bucket each community on its own, overwrite one table with all, and return it."""
     history = read_history(spark, history_path).where(F.col("community").isNotNull())
     scores = finite_metrics(first_known_scores(history, ["community", "timestamp"]))
-    laid_out = (
-        bucketize(scores, width, by=["community"], span=history)
-        .withColumn("shard", _shard(F.col("community")))
-        .hint("rebalance", "shard")
-        .sortWithinPartitions("shard", "community", "bucket")
-    )
-    return write_parquet(laid_out, output_path, partition_by=["shard"]).drop("shard")
+    series = bucketize(scores, width, by=["community"], span=history)
+    return write_by_community(series, output_path, "bucket")
 
 
 def read_community_buckets(spark: SparkSession, path: str, community: str) -> DataFrame:
     """One community's series. Only its folder is opened, and in it only its row groups."""
     table = spark.read.schema(f"{COMMUNITY_BUCKETS.toDDL()}, shard INT").parquet(path)
-    wanted = (F.col("shard") == _shard(F.lit(community))) & (F.col("community") == community)
-    return table.where(wanted).drop("shard")
+    return one_community(table, community)
 
 
 def stored_series(spark: SparkSession, path: str) -> StoredTable:

@@ -1,12 +1,13 @@
 """Jobs that produce the dashboard's tables, from a history or all the way from the archive."""
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadmood.functions.times import Moment
-from threadmood.operators.history import clean, finite_metrics, first_scores, in_range, with_emotion
+from threadmood.operators.history import clean, drop_repeats, finite_metrics, in_range, with_emotion
 from threadmood.operators.posts import prepare_texts
 from threadmood.plans.analysis import append_scores, write_buckets
 from threadmood.plans.collect import collect
@@ -14,30 +15,57 @@ from threadmood.reports.panels import all_panels
 from threadmood.runtime import materialize, run_together
 from threadmood.schemas import POSTS, SCORES
 from threadmood.scoring.scorer import Scorer
+from threadmood.sources.by_community import write_by_community
 from threadmood.sources.inputs import read_history, stored_history
 from threadmood.sources.loose_files import read_csv
 from threadmood.sources.outputs import write_parquet
 
 
+def _write_panels(scores: DataFrame, folder: str, by: Sequence[str] = ()) -> dict[str, DataFrame]:
+    """Write every panel of a stored table of dated scores, for all rows or ``by`` community."""
+    panels = all_panels(with_emotion(scores), by)
+    write = write_by_community if by else write_parquet
+    writes = [partial(write, table, f"{folder}/{name}") for name, table in panels.items()]
+    return dict(zip(panels, run_together(scores.sparkSession, writes)))
+
+
 def write_dashboard(
     spark: SparkSession,
     history_path: str,
     output_folder: str,
     start: Moment | None = None,
     end: Moment | None = None,
+    repeats: str = "time",
 ) -> dict[str, DataFrame]:
     """Write one table per panel for a range of the cleaned history, by default its whole span.
 
     Both ends of the range are included; a date means its midnight.
 
+    Args:
+        repeats: what an earlier row must share: ``time``, ``community-time`` or ``post``.
+
     Returns:
         The tables as they are stored, by the names of their folders.
     """
-    shown = first_scores(in_range(read_history(spark, history_path), start, end))
-    rows = with_emotion(materialize(finite_metrics(shown).select("seq", *SCORES.names)))
-    panels = all_panels(rows)
-    writes = [partial(write_parquet, panels[name], f"{output_folder}/{name}") for name in panels]
-    return dict(zip(panels, run_together(spark, writes)))
+    shown = drop_repeats(in_range(read_history(spark, history_path), start, end), repeats)
+    scores = materialize(finite_metrics(shown).select("seq", *SCORES.names))
+    return _write_panels(scores, output_folder)
+
+
+def write_community_dashboards(
+    spark: SparkSession,
+    history_path: str,
+    output_folder: str,
+    start: Moment | None = None,
+    end: Moment | None = None,
+) -> dict[str, DataFrame]:
+    """Write every community's panels from a history as it is, by default over its whole span.
+
+    No repeats are dropped. There is one table per panel, from which ``one_community`` reads a
+    single community. Rows without a community or a time are left out.
+    """
+    shown = in_range(read_history(spark, history_path), start, end).dropna(subset="community")
+    return _write_panels(finite_metrics(shown), output_folder, by=["community"])
 
 
 def run_workflow(
@@ -51,12 +79,16 @@ def run_workflow(
     end: Moment | None = None,
     query: str | None = None,
     limit: int | None = None,
+    repeats: str = "time",
 ) -> DataFrame:
     """Collect, score, clean, bucket and chart one community; see ``collect`` for the selection.
 
     ``output_folder`` receives ``posts`` and ``buckets`` as CSV, the stored ``history`` and the
     ``dashboard`` tables. Running it for a further range adds to the history.
 
+    Args:
+        repeats: what an earlier row must share: ``time``, ``community-time`` or ``post``.
+
     Returns:
         The cleaned history.
     """
@@ -68,9 +100,9 @@ def run_workflow(
     history = stored_history(spark, f"{output_folder}/history")
     scores = scorer.score(prepare_texts(posts, "id", F.col("publish_date").alias("timestamp")))
     append_scores(history, scores.withColumn("community", F.lit(community)), ["id"])
-    cleaned = history.replace(clean(history.read()))
+    cleaned = history.replace(clean(history.read(), repeats))
 
     buckets = partial(write_buckets, cleaned, f"{output_folder}/buckets")
-    dashboard = partial(write_dashboard, spark, history.path, f"{output_folder}/dashboard")
+    dashboard = partial(_write_panels, in_range(cleaned), f"{output_folder}/dashboard")
     run_together(spark, [buckets, dashboard])
     return cleaned

@@ -69,11 +69,12 @@ def scoring_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 SCORING_FUNNEL_SQL = f"""
-SELECT community, count(*) AS posts, count(*) FILTER (text IS NULL) AS no_text,
-       count(*) FILTER (text = '') AS blank,
-       count(*) FILTER (text <> '') - count(DISTINCT created_utc) FILTER (text <> '') AS same_time,
-       count(DISTINCT created_utc) FILTER (text <> '') AS kept
-FROM (SELECT *, if(title <> '' AND selftext <> '', {sql.TEXT}, NULL) AS text FROM {sql.POSTS})
+SELECT community, count(*) AS posts, count(*) FILTER (visible IS NULL) AS no_text,
+       count(*) FILTER (NOT visible) AS blank,
+       count(*) FILTER (visible) - count(DISTINCT created_utc) FILTER (visible) AS same_time,
+       count(DISTINCT created_utc) FILTER (visible) AS kept
+FROM (SELECT *, if(title <> '' AND selftext <> '', {sql.HAS_VISIBLE_TEXT}, NULL) AS visible
+      FROM {sql.POSTS})
 GROUP BY community"""
 
 
@@ -93,13 +94,13 @@ JOIN (SELECT *, {sql.POST_WORDS} AS words FROM {sql.SCORED_POSTS})
 GROUP BY ALL"""
 
 
-def influential_words(spark: SparkSession, data_dir: str) -> DataFrame:
+def sentiment_driver_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten lexicon words that push each community's sentiment up the most, and down."""
     data = Dataset(spark, data_dir)
     return words.influential_words(data.posts(), data.table("lexicon"))
 
 
-INFLUENTIAL_WORDS_SQL = f"""
+SENTIMENT_DRIVER_WORDS_SQL = f"""
 WITH totals AS (
     SELECT community, if(valence > 0, 'positive', 'negative') AS side, word,
            count(*) AS occurrences, count(DISTINCT id) AS posts, count(*) * valence AS total
@@ -113,12 +114,12 @@ SELECT community, side, CAST(row_number() OVER (
 FROM totals QUALIFY place <= 10"""
 
 
-def frequent_words(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_frequent_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words that make up at least 0.15% of all words in the posts of each emotion."""
     return words.frequent_words(Dataset(spark, data_dir).scored_posts())
 
 
-FREQUENT_WORDS_SQL = f"""
+APPROX_FREQUENT_WORDS_SQL = f"""
 SELECT emotion, word, count(*) AS occurrences,
        (sum(count(*)) OVER (PARTITION BY emotion))::BIGINT AS total
 FROM (SELECT emotion, unnest({sql.POST_WORDS}) AS word

@@ -3,9 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from threadmood.operators.history import in_range, with_emotion
-from threadmood.plans.dashboard import run_workflow, write_dashboard
+from threadmood.plans.analysis import clean_history
+from threadmood.plans.dashboard import run_workflow, write_community_dashboards, write_dashboard
 from threadmood.queries import shared_sql as sql
 from threadmood.queries.dataset import Dataset
+from threadmood.queries.history import SCORE_HISTORY_MERGE_SQL
 from threadmood.reports import panels
 from threadmood.reports.clock import weekday_heatmap
 from threadmood.schemas import METRICS, SCORES
@@ -128,6 +130,14 @@ FROM ({_MEANS})"""
 EMOTION_PROFILE_SQL = _over(_PROFILE)
 
 
+def emotion_profile_long(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same rows as ``emotion_profile`` for the cleaned history, where no score counts twice."""
+    return panels.emotion_profile(Dataset(spark, data_dir).first_scores("timestamp"))
+
+
+EMOTION_PROFILE_LONG_SQL = _over(_PROFILE, sql.SCORES_BY_TIME)
+
+
 def model_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """The labelled points of the model comparison in a date range."""
     return panels.model_points(in_range(Dataset(spark, data_dir).dated_scores(), START, END))
@@ -235,6 +245,24 @@ DASHBOARD_TABLES_SQL = _over(
 )
 
 
+def community_dashboards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store every community's panels from a history kept by post, and list their cells."""
+    data = Dataset(spark, data_dir)
+    history = data.output("history")
+    clean_history(spark, data.path("score_history"), history, repeats="post")
+    tables = write_community_dashboards(spark, history, data.output("dashboards"))
+    return panels.panel_cells(tables, by=["community"])
+
+
+COMMUNITY_DASHBOARDS_SQL = f"""
+WITH merged AS MATERIALIZED (
+    FROM {sql.DATED_SCORES} SEMI JOIN ({SCORE_HISTORY_MERGE_SQL}) USING (seq))
+SELECT own AS community, cells.*
+FROM (SELECT DISTINCT community AS own FROM merged WHERE community IS NOT NULL), LATERAL (
+    WITH shown AS NOT MATERIALIZED (FROM merged WHERE community = own)
+    {" UNION ALL ".join(_PANEL_CELLS)}) AS cells"""
+
+
 def archive_to_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Collect, score, clean, bucket and chart a month of one community; return its daily trend."""
     data = Dataset(spark, data_dir)

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from threadmood.functions.times import instant
 from threadmood.operators.history import first_scores, in_time_order
+from threadmood.operators.ranking import with_rank
 from threadmood.plans import analysis, merge, rescoring
 from threadmood.plans.backfill import Backfill, runs_split_at
 from threadmood.plans.validation import validate_history
@@ -12,8 +13,10 @@ from threadmood.queries import shared_sql as sql
 from threadmood.queries.dataset import Dataset
 from threadmood.queries.imports import POSTS_CSV_READ_SQL, SCORE_FILES_UNION_SQL
 from threadmood.schemas import HISTORY, LISTING, MODEL_METRICS, SCORES
+from threadmood.sources.csv_history import CsvHistory
 from threadmood.sources.csv_text import accepted, parse_score_files
-from threadmood.sources.inputs import stored_history
+from threadmood.sources.inputs import read_history, stored_history
+from threadmood.sources.outputs import write_parquet
 
 BACKFILL_BOUNDARIES = ("2024-02-01", "2024-03-01")
 SECOND_BATCH_FROM = "2024-03-01"
@@ -49,6 +52,36 @@ _HISTORY_AFTER_RUN = f"""(
 SENTIMENT_RUN_SQL = f"FROM {sql.series_of(_HISTORY_AFTER_RUN)}"
 
 
+def csv_history_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the analysis on a plain scores CSV for two batches of files, the second one twice."""
+    data = Dataset(spark, data_dir)
+    history, buckets = f"{data.output('history')}/scores.csv", data.output("buckets")
+    lines = accepted(parse_score_files(data.table("score_files")))
+    CsvHistory(spark, history).replace(lines.orderBy("file_id", "line_no"))
+
+    files, early, late = data.table("post_files"), data.output("early"), data.output("late")
+    is_early = F.coalesce(F.col("written_at") < instant(SECOND_BATCH_FROM), F.lit(False))
+    write_parquet(files.where(is_early), early)
+    write_parquet(files.where(~is_early), late)
+    scorer = data.scorer()
+    for batch in (early, late, late):
+        analysis.run_analysis(spark, batch, history, buckets, scorer)
+    placed = with_rank(read_history(spark, history), [], ["seq"])
+    return placed.select(F.col("place").alias("position"), *SCORES.names)
+
+
+CSV_HISTORY_RUN_SQL = f"""
+WITH log AS (
+    SELECT 0 AS run, line_no AS record_no, * FROM ({SCORE_FILES_UNION_SQL})
+    UNION ALL BY NAME
+    SELECT if(written_at < '{SECOND_BATCH_FROM}', 1, 2) AS run, report.*
+    FROM ({SENTIMENT_REPORT_SQL}) AS report JOIN post_files USING (file_id))
+SELECT row_number() OVER (ORDER BY timestamp NULLS LAST) AS position, timestamp,
+       {sql.METRIC_COLUMNS}
+FROM (FROM log
+      QUALIFY row_number() OVER (PARTITION BY timestamp ORDER BY run, file_id, record_no) = 1)"""
+
+
 def sentiment_runs_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Backfill a history in three runs, of which one is stopped midway and one is repeated."""
     data = Dataset(spark, data_dir)
@@ -214,5 +247,6 @@ _REPAIRED_METRICS = ", ".join(
 )
 SCORE_REPAIR_FAILED_SQL = f"""
 SELECT old.id, seq, old.timestamp, {_REPAIRED_METRICS}, fresh.id IS NOT NULL AS repaired
-FROM {sql.SCORES_BY_POST} AS old LEFT JOIN {sql.scored(sql.TEXTS)} AS fresh ON old.id = fresh.id
+FROM {sql.SCORES_BY_POST} AS old
+LEFT JOIN {sql.scored(sql.FILLED_TEXTS)} AS fresh ON old.id = fresh.id
 WHERE list_count([{sql.each("old.{0}")}]) < 7"""

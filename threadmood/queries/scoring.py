@@ -4,9 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadmood.functions.scores import NEGATIVE, POSITIVE
+from threadmood.functions.text import is_filled
 from threadmood.plans.rescoring import score_archive
 from threadmood.queries import shared_sql as sql
 from threadmood.queries.dataset import Dataset
+from threadmood.reports.edits import edit_history
 from threadmood.reports.models import signed_replies
 from threadmood.schemas import MODEL_METRICS, SCORES
 from threadmood.scoring.code_model import CodeClassifier, bag_of_words
@@ -17,8 +19,9 @@ MODEL_INPUT_WORDS = 512
 _SCORED = sql.scored(sql.TEXTS)
 
 
-def _scores_of(model: str, data: Dataset) -> DataFrame:
-    scores = data.scorer(model).score(data.texts().select("id", "text"))
+def _scores_of(model: str, data: Dataset, *, skip_empty: bool = False) -> DataFrame:
+    texts = data.texts().select("id", "text")
+    scores = data.scorer(model).score(texts.where(is_filled("text")) if skip_empty else texts)
     return scores.select("id", *MODEL_METRICS[model])
 
 
@@ -43,10 +46,11 @@ SCORE_POLARITY_SQL = f"SELECT id, tb_polarity, tb_subjectivity FROM {_SCORED}"
 
 def score_valence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each post's positive, negative and neutral shares and its compound score."""
-    return _scores_of("valence", Dataset(spark, data_dir))
+    return _scores_of("valence", Dataset(spark, data_dir), skip_empty=True)
 
 
-SCORE_VALENCE_SQL = f"SELECT id, vader_pos, vader_neg, vader_neu, vader_compound FROM {_SCORED}"
+SCORE_VALENCE_SQL = f"""
+SELECT id, vader_pos, vader_neg, vader_neu, vader_compound FROM {sql.scored(sql.FILLED_TEXTS)}"""
 
 
 def scores_project(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,6 +73,27 @@ SELECT id, community, timestamp, {sql.METRIC_COLUMNS}, {sql.emotion_of("flair")}
 FROM {sql.scored(sql.texts_of(sql.POSTS, condition="true"))}"""
 
 
+def post_edit_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every version of each post's text, to show how edits change its sentiment."""
+    data = Dataset(spark, data_dir)
+    return edit_history(data.table("submissions"), data.scorer())
+
+
+POST_EDIT_HISTORY_SQL = f"""
+WITH versions AS MATERIALIZED (
+    FROM (SELECT DISTINCT id, fetch_id, fetched_at, coalesce(title, '') AS title,
+                          coalesce(selftext, '') AS selftext FROM {sql.FETCHES})
+    QUALIFY [title, selftext]
+        IS DISTINCT FROM lag([title, selftext]) OVER (PARTITION BY id ORDER BY fetch_id))
+SELECT id, (row_number() OVER post)::INTEGER AS version, fetched_at AS valid_from,
+       lead(fetched_at) OVER post AS valid_to, {sql.METRIC_COLUMNS},
+       flair - lag(flair) OVER post AS flair_change
+FROM versions LEFT JOIN (
+    SELECT fetch_id, {sql.METRIC_COLUMNS}
+    FROM {sql.scored(sql.texts_of("versions", condition="true"))}) USING (fetch_id)
+WINDOW post AS (PARTITION BY id ORDER BY fetch_id)"""
+
+
 def score_user_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score with a model given as code. It refuses long texts, which cost only their own score."""
     data = Dataset(spark, data_dir)

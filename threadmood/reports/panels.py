@@ -1,7 +1,7 @@
 """The data behind the dashboard's panels.
 
 Every function takes dated scores whose metrics are finite or null; those that group by emotion
-expect the column ``emotion`` as well.
+expect the column ``emotion`` as well. Given ``by``, there is a panel for each such group.
 """
 
 from collections.abc import Sequence
@@ -38,13 +38,15 @@ def time_bounds(scores: DataFrame) -> DataFrame:
     return each.unionByName(overall, allowMissingColumns=True)
 
 
-def daily_trend(scores: DataFrame, *, count_posts: bool = False) -> DataFrame:
+def daily_trend(
+    scores: DataFrame, by: Sequence[str] = (), *, count_posts: bool = False
+) -> DataFrame:
     """The mean of each metric on every ``day`` from the first to the last; null on quiet days."""
-    daily = scores.groupBy(floor_time("timestamp", DAY).alias("bucket")).agg(
+    daily = scores.groupBy(*by, floor_time("timestamp", DAY).alias("bucket")).agg(
         F.count("*").alias("posts"), *(F.avg(metric).alias(metric) for metric in METRICS)
     )
-    trend = fill_gaps(daily, time_spine(scores, DAY, closing_step=False)).select(
-        utc_day("bucket").alias("day"), F.coalesce("posts", F.lit(0)).alias("posts"), *METRICS
+    trend = fill_gaps(daily, time_spine(scores, DAY, by, closing_step=False)).select(
+        *by, utc_day("bucket").alias("day"), F.coalesce("posts", F.lit(0)).alias("posts"), *METRICS
     )
     return trend if count_posts else trend.drop("posts")
 
@@ -54,44 +56,46 @@ def emotion_counts() -> Column:
     return F.array(*(F.count_if(F.col("emotion") == name) for name in EMOTIONS))
 
 
-def emotion_distribution(scores: DataFrame) -> DataFrame:
+def emotion_distribution(scores: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """``count`` and ``share`` of each emotion that occurs, the largest first."""
     by_emotion = F.map_from_arrays(F.lit(list(EMOTIONS)), "counts")
     return (
-        scores.agg(emotion_counts().alias("counts"), F.count("*").alias("total"))
-        .select(F.explode(by_emotion).alias("emotion", "count"), "total")
+        scores.groupBy(*by)
+        .agg(emotion_counts().alias("counts"), F.count("*").alias("total"))
+        .select(*by, F.explode(by_emotion).alias("emotion", "count"), "total")
         .where(F.col("count") > 0)
-        .select("emotion", "count", (F.col("count") / F.col("total")).alias("share"))
-        .orderBy(F.desc("count"), "emotion")
+        .select(*by, "emotion", "count", (F.col("count") / F.col("total")).alias("share"))
+        .orderBy(*by, F.desc("count"), "emotion")
     )
 
 
-def hourly_heatmap(scores: DataFrame) -> DataFrame:
+def hourly_heatmap(scores: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Mean ``flair`` with a row for each ``day`` that has one and a column for each hour."""
     hourly = (
         scores.where(F.col("flair").isNotNull())
-        .groupBy(floor_time("timestamp", HOUR).alias("bucket"))
+        .groupBy(*by, floor_time("timestamp", HOUR).alias("bucket"))
         .agg(F.avg("flair").alias("flair"))
-        .select(utc_day("bucket").alias("day"), utc_hour("bucket").alias("hour"), "flair")
+        .select(*by, utc_day("bucket").alias("day"), utc_hour("bucket").alias("hour"), "flair")
     )
-    wide = hourly.groupBy("day").pivot("hour", list(range(24))).max("flair")
-    return wide.toDF("day", *HOUR_COLUMNS)
+    wide = hourly.groupBy(*by, "day").pivot("hour", list(range(24))).max("flair")
+    return wide.toDF(*by, "day", *HOUR_COLUMNS)
 
 
-def emotion_means(scores: DataFrame) -> DataFrame:
+def emotion_means(scores: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The mean of each headline score within each emotion."""
-    return scores.groupBy("emotion").agg(*(F.avg(name).alias(name) for name in HEADLINE_METRICS))
+    means = (F.avg(name).alias(name) for name in HEADLINE_METRICS)
+    return scores.groupBy(*by, "emotion").agg(*means)
 
 
-def emotion_profile(scores: DataFrame) -> DataFrame:
+def emotion_profile(scores: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """``emotion_means`` with one row per emotion and ``model``, as a radar chart takes it."""
-    labelled = emotion_means(scores).withColumnsRenamed(MODEL_LABELS)
-    return labelled.unpivot("emotion", list(MODEL_LABELS.values()), "model", "mean")
+    labelled = emotion_means(scores, by).withColumnsRenamed(MODEL_LABELS)
+    return labelled.unpivot([*by, "emotion"], list(MODEL_LABELS.values()), "model", "mean")
 
 
-def model_points(scores: DataFrame) -> DataFrame:
+def model_points(scores: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The points of the model comparison: each row's headline scores and emotion."""
-    return scores.select("seq", "timestamp", *HEADLINE_METRICS, "emotion")
+    return scores.select(*by, "seq", "timestamp", *HEADLINE_METRICS, "emotion")
 
 
 def sample_points(scores: DataFrame, per_emotion: int = 500, seed: int = 0) -> DataFrame:
@@ -138,10 +142,10 @@ def _pair_statistics(name_a: str, name_b: str) -> Column:
     )
 
 
-def model_correlation(scores: DataFrame) -> DataFrame:
+def model_correlation(scores: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """``n`` and ``r`` for each pair of headline scores; ``r`` is null where it is undefined."""
     pairs = F.array(*(_pair_statistics(a, b) for a, b in MODEL_PAIRS))
-    return scores.agg(pairs.alias("pairs")).select(F.inline("pairs"))
+    return scores.groupBy(*by).agg(pairs.alias("pairs")).select(*by, F.inline("pairs"))
 
 
 def scatter_density(scores: DataFrame, cells_per_unit: int = 16) -> DataFrame:
@@ -193,43 +197,48 @@ def most_extreme(scores: DataFrame, side: str, k: int = EXTREMES_PER_SIDE) -> Da
     return candidates.orderBy(_most_extreme_first(), "timestamp", "seq").limit(k)
 
 
-def extreme_posts(scores: DataFrame, k: int = EXTREMES_PER_SIDE) -> DataFrame:
+def extreme_posts(
+    scores: DataFrame, by: Sequence[str] = (), k: int = EXTREMES_PER_SIDE
+) -> DataFrame:
     """The ``most_extreme`` rows of both sides, each with its ``place``."""
-    shown = scores.select("seq", "timestamp", "flair", "emotion")
-    highest, lowest = (most_extreme(shown, side, k) for side in SIDES)
-    ranked = rank_extremes(highest.union(lowest), [], ["timestamp", "seq"], k)
-    return ranked.select("side", "place", *shown.columns)
+    shown = ["seq", "timestamp", "flair", "emotion"]
+    rows = scores.select(*by, *shown)
+    highest, lowest = (most_extreme(rows, side, k) for side in SIDES)
+    candidates = on_both_sides(rows) if by else highest.union(lowest)
+    ranked = rank_extremes(candidates, by, ["timestamp", "seq"], k)
+    return ranked.select(*by, "side", "place", *shown)
 
 
-def all_panels(scores: DataFrame) -> dict[str, DataFrame]:
+def all_panels(scores: DataFrame, by: Sequence[str] = ()) -> dict[str, DataFrame]:
     """Every table of the dashboard by its name, all describing the same rows."""
-    return {
-        "daily_trend": daily_trend(scores),
-        "emotion_distribution": emotion_distribution(scores),
-        "hourly_heatmap": hourly_heatmap(scores),
-        "emotion_profile": emotion_profile(scores),
-        "model_correlation": model_correlation(scores),
-        "extreme_posts": extreme_posts(scores),
-        "model_points": model_points(scores),
+    makers = {
+        "daily_trend": daily_trend,
+        "emotion_distribution": emotion_distribution,
+        "hourly_heatmap": hourly_heatmap,
+        "emotion_profile": emotion_profile,
+        "model_correlation": model_correlation,
+        "extreme_posts": extreme_posts,
+        "model_points": model_points,
     }
+    return {name: make(scores, by) for name, make in makers.items()}
 
 
-def panel_cells(panels: dict[str, DataFrame]) -> DataFrame:
+def panel_cells(panels: dict[str, DataFrame], by: Sequence[str] = ()) -> DataFrame:
     """The six panels as one long table of ``panel``, ``item``, ``measure`` and ``value``."""
 
     def cells(panel: str, item: Column, measures: Sequence[str]) -> DataFrame:
         values = [F.col(measure).cast("double") for measure in measures]
-        wide = panels[panel].select(F.lit(panel).alias("panel"), item.alias("item"), *values)
-        return wide.unpivot(["panel", "item"], list(measures), "measure", "value")
+        wide = panels[panel].select(*by, F.lit(panel).alias("panel"), item.alias("item"), *values)
+        return wide.unpivot([*by, "panel", "item"], list(measures), "measure", "value")
 
     day = F.col("day").cast("string")
     extreme = F.concat_ws("/", "side", "place", format_time("timestamp"))
-    profile = panels["emotion_profile"].select(F.lit("emotion_profile"), "emotion", "model", "mean")
+    profile = F.lit("emotion_profile"), "emotion", "model", "mean"
     return (
         cells("daily_trend", day, METRICS)
         .union(cells("emotion_distribution", F.col("emotion"), ["count", "share"]))
         .union(cells("hourly_heatmap", day, HOUR_COLUMNS))
-        .union(profile)
+        .union(panels["emotion_profile"].select(*by, *profile))
         .union(cells("model_correlation", F.concat_ws("/", "model_a", "model_b"), ["n", "r"]))
         .union(cells("extreme_posts", extreme, ["flair"]))
     )
