@@ -7,6 +7,7 @@ import pytest
 
 from threadmood import runtime
 from threadmood.session import build_session, configure, sibling_session
+from threadmood.sources.files import Location
 
 
 def test_configuring_leaves_the_users_own_tuning_alone(spark):
@@ -57,3 +58,11 @@ def test_a_local_session_gets_one_temporary_folder():
     session = session_without_checkpoints("local[2]")
     assert Path(runtime.shared_folder(session)).is_dir()
     assert runtime.shared_folder(session) == runtime.shared_folder(session)
+
+
+def test_a_scope_removes_its_own_scratch_tables_and_no_others(spark):
+    outside = runtime.materialize(spark.range(3))
+    with runtime.scratch_scope(spark):
+        file, *_ = runtime.materialize(spark.range(2)).inputFiles()
+        assert Location(spark.sparkContext, file).exists()
+    assert not Location(spark.sparkContext, file).exists() and outside.count() == 3

@@ -71,11 +71,12 @@ def test_a_crash_between_two_tables_loses_nothing(spark, scorer, tmp_path, deliv
 
 
 def test_loose_csv_files_count_for_the_community_of_their_folder(spark, scorer, tmp_path):
-    for name in ("pottery/1.csv", "pottery/2.csv", "bikes + trains/1.csv"):
-        path = tmp_path / "inbox" / name
-        path.parent.mkdir(parents=True, exist_ok=True)
-        path.write_text("title,selftext,publish_date\ngood,day,2024-01-01 10:00:00\n")
-    series = watch(spark, "csv-analysis", str(tmp_path / "job"), [str(tmp_path / "inbox")], scorer)
+    inbox, job = tmp_path / "inbox", str(tmp_path / "job")
+    for names in (["pottery/1.csv", "pottery/2.csv"], ["pottery/3.csv", "bikes + trains/[1].csv"]):
+        for path in (inbox / name for name in names):
+            path.parent.mkdir(parents=True, exist_ok=True)
+            path.write_text("title,selftext,publish_date\ngood,day,2024-01-01 10:00:00\n")
+        series = watch(spark, "csv-analysis", job, [str(inbox)], scorer)
     counts = series.select("community", "flair_count")
     assert_same_rows(counts, [("pottery", 1), ("bikes + trains", 1)])
 

@@ -5,6 +5,7 @@ import uuid
 from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
 from typing import TypeVar
 
@@ -17,6 +18,8 @@ CHECKPOINT_DIR = "spark.checkpoint.dir"
 
 Result = TypeVar("Result")
 
+_scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as the session names it.
@@ -42,11 +45,22 @@ def _own_folder(context: SparkContext, parent: str) -> str:
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """An unused path in the shared folder, which lasts as long as the application."""
-    root = _own_folder(spark.sparkContext, shared_folder(spark))
+    """An unused path in the shared folder. It lasts as long as the application, or its scope."""
+    root = _scope.get() or _own_folder(spark.sparkContext, shared_folder(spark))
     return f"{root}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch tables that this thread makes inside the block when the block ends."""
+    with Location(spark.sparkContext, scratch_folder(spark, "scope")).as_new_folder() as path:
+        outer = _scope.set(path)
+        try:
+            yield
+        finally:
+            _scope.reset(outer)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a scratch table and return that table.
 

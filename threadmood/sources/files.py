@@ -1,6 +1,7 @@
 """The few file system calls that Spark's Python API lacks, for any Hadoop-compatible storage."""
 
 from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark import SparkContext
 
@@ -63,6 +64,16 @@ class Location:
         self._storage.mkdirs(self._here)
         self._storage.deleteOnExit(self._here)
 
+    @contextmanager
+    def as_new_folder(self) -> Iterator[str]:
+        """Create a new folder here for the length of a block."""
+        self.make_temporary_folder()
+        try:
+            yield self.path
+        finally:
+            self._storage.delete(self._here, True)
+            self._storage.cancelDeleteOnExit(self._here)
+
     def _matches(self, pattern: str) -> Sequence:
         """Hadoop's statuses of the matching paths, sorted by path."""
         return self._storage.globStatus(self._hadoop_path(f"{self.path}/{pattern}")) or ()

@@ -74,7 +74,12 @@ def read_post_records(spark: SparkSession, path: str) -> DataFrame:
     if file_format(spark, path) != "csv":
         files = read_parquet(spark, path, POST_FILES)
         return parse_post_files(files, _spread(files))
-    records = TextFiles(spark, path, _CSV_FILES).csv_records()
+    return loose_post_records(TextFiles(spark, path, _CSV_FILES))
+
+
+def loose_post_records(files: TextFiles) -> DataFrame:
+    """The ``POST_RECORDS`` of loose posts files."""
+    records = files.csv_records()
     headers = records.where(F.col("record_no") == 0).selectExpr("file_id", "record AS header")
     return parse_post_records(_with_layouts(records, post_layout(headers), "record_no"))
 

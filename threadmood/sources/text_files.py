@@ -19,9 +19,9 @@ from threadmood.sources.csv_text import ends_inside_quotes, is_empty_record
 
 
 class TextFiles:
-    """The files at a path whose names match a pattern. They may be compressed."""
+    """The files at some paths whose names match a pattern. They may be compressed."""
 
-    def __init__(self, spark: SparkSession, path: str, pattern: str = "*"):
+    def __init__(self, spark: SparkSession, path: str | list[str], pattern: str = "*"):
         self._spark, self._path, self._pattern = spark, path, pattern
 
     def ids(self) -> DataFrame:

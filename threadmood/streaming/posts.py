@@ -1,9 +1,12 @@
 """Live jobs over arriving posts: collecting, scoring, and watching the scoring backlog."""
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadmood.functions.times import seconds_between
+from threadmood.operators.lookup import Lookup, matching
 from threadmood.operators.posts import (
     current_posts,
     has_text,
@@ -12,8 +15,10 @@ from threadmood.operators.posts import (
     publish_time,
     usable_fetches,
 )
-from threadmood.operators.series import bucket_stats, pooled_aggregates, zero_fill
+from threadmood.operators.ranking import first_per_key
+from threadmood.operators.series import bucket_stats, earliest, pooled_aggregates, zero_fill
 from threadmood.plans.analysis import record_texts
+from threadmood.runtime import cached, scratch_scope
 from threadmood.schemas import (
     COMMUNITY_BUCKETS,
     COMMUNITY_POSTS,
@@ -31,7 +36,9 @@ from threadmood.sources.csv_text import (
     parse_post_files,
     rejected,
 )
+from threadmood.sources.inputs import loose_post_records
 from threadmood.sources.listings import QUARANTINED_LINES, loadable, parse_listing_lines, unloadable
+from threadmood.sources.text_files import TextFiles
 from threadmood.streaming.incremental import FirstArrivals, added_to_stored
 from threadmood.streaming.job import LiveJob
 
@@ -109,7 +116,7 @@ class LiveAnalysis(LiveJob):
 
     def absorb(self, rows: DataFrame, label: str) -> None:
         self.quarantine.append(rejected(rows), label)
-        texts = record_texts(self._first.admit(accepted(rows)))
+        texts = record_texts(self._new_records(accepted(rows)))
         scores = self.history.append(self._scorer.score(texts), label)
         partials = bucket_stats(scores, by=["community"])
         revised = added_to_stored(self.buckets, partials, "bucket", pooled_aggregates())
@@ -118,6 +125,38 @@ class LiveAnalysis(LiveJob):
     def result(self) -> DataFrame:
         return self.buckets.read()
 
+    def _new_records(self, records: DataFrame) -> DataFrame:
+        """The first record of each community and time that no earlier batch had."""
+        return self._first.admit(records)
+
+
+class LiveCsvAnalysis(LiveAnalysis):
+    """The same for loose files of any size, given by ``path``, ``file``, ``file_id`` and community.
+
+    Only the names are streamed. Each batch reads its files as a batch job would, split over many
+    tasks, and the stored history takes the place of the state.
+    """
+
+    def plan(self, files: DataFrame) -> DataFrame:
+        return files
+
+    def absorb(self, rows: DataFrame, label: str) -> None:
+        paths = [re.sub(r"[][{}*?\\]", r"\\\g<0>", row.path) for row in rows.collect()]
+        files = TextFiles(self.spark, paths)
+        with scratch_scope(self.spark):
+            origins = files.ids().toDF("file", "place").join(rows, "file").drop("file", "path")
+            parsed = loose_post_records(files).withColumnRenamed("file_id", "place")
+            records = Lookup.measure(origins, "place").join(parsed.drop("community"), ["record_no"])
+            with cached(records.where(F.col("reason").isNotNull() | has_text())) as wanted:
+                super().absorb(wanted, label)
+
+    def _new_records(self, records: DataFrame) -> DataFrame:
+        since = earliest(records, "publish_date")
+        recent = self.history.read().where(F.col("timestamp") >= since)
+        known = recent.select("community", F.col("timestamp").alias("publish_date"))
+        repeated = matching(known, records.select(*known.columns))
+        return first_per_key(matching(records, repeated, "anti"), known.columns, self._first.order)
+
 
 class LiveScoringDelay(LiveJob):
     """Tracks when each post was first fetched and first scored.

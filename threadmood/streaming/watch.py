@@ -16,14 +16,15 @@ _IDS_PER_MILLISECOND = 2**20
 
 
 def csv_file_stream(spark: SparkSession, inbox: str) -> DataFrame:
-    """One row for each ``<inbox>/<community>/*.csv``, with ids that rise with the time written."""
+    """The name of each ``<inbox>/<community>/*.csv``, with ids that rise with the time written."""
     columns = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
     files = bounded_reader(spark).format("binaryFile").schema(columns).load(f"{inbox}/*/*.csv")
     tie_breaker = F.pmod(F.xxhash64("path"), F.lit(_IDS_PER_MILLISECOND))
     return files.select(
         (F.unix_millis("modificationTime") * _IDS_PER_MILLISECOND + tie_breaker).alias("file_id"),
         F.element_at(F.split("path", "/"), -2).alias("community"),
-        F.col("content").cast("string"),
+        F.col("_metadata.file_path").alias("file"),
+        "path",
     )
 
 
@@ -35,7 +36,7 @@ LIVE_JOBS = {
     "collect": (posts.LiveCollector, [partial(parquet_stream, LISTING_LINES)]),
     "score": (posts.LiveScorer, [_fetches]),
     "analysis": (posts.LiveAnalysis, [partial(parquet_stream, POST_FILES)]),
-    "csv-analysis": (posts.LiveAnalysis, [csv_file_stream]),
+    "csv-analysis": (posts.LiveCsvAnalysis, [csv_file_stream]),
     "delay": (posts.LiveScoringDelay, [_fetches, _score_log]),
     "clean": (scores.LiveCleaner, [_score_log]),
     "buckets": (scores.LiveBuckets, [_score_log]),
@@ -60,7 +61,7 @@ def watch(
     job_class, readers = LIVE_JOBS[job]
     if len(inboxes) != len(readers):
         raise ValueError(f"The {job} job reads {len(readers)} folder(s), not {len(inboxes)}.")
-    models = [scorer] if job_class in (posts.LiveScorer, posts.LiveAnalysis) else []
+    models = [scorer] if issubclass(job_class, posts.LiveScorer | posts.LiveAnalysis) else []
     live = job_class(spark, output_folder, *models)
     streams = [read(spark, inbox) for read, inbox in zip(readers, inboxes)]
     live.start(*streams, interval=interval).awaitTermination()
