@@ -16,7 +16,9 @@ Pattern = tuple[tuple[int, int], ...]
 PRICING_PASSES = 40
 UPDATES_PER_PASS = 60
 # The step of the multiplicative updates, which falls from the first pass to the last.
-FIRST_STEP, LAST_STEP = 0.02, 0.0005
+FIRST_STEP, LAST_STEP = 0.01, 0.0001
+# The share of an update that carries over into the next, which speeds up slowly drifting prices.
+MOMENTUM = 0.9
 # Rounding down suits large demands and rounding up small ones, so several ways are tried.
 ROUNDINGS = (0.0, 0.5, 0.8, 0.98)
 
@@ -34,7 +36,7 @@ def plan_bins(demand: np.ndarray) -> Counter[Pattern]:
 
 
 def solve_relaxation(demand: np.ndarray) -> dict[Pattern, float]:
-    """A nearly optimal fractional use of patterns, found by multiplicative weights.
+    """An approximate fractional use of patterns, found by multiplicative weights.
 
     Each length has a price. A pattern is used exponentially more, the further its items' prices
     exceed the cost of one bin. Prices are multiplied up where that covers too few items and down
@@ -53,11 +55,13 @@ def solve_relaxation(demand: np.ndarray) -> dict[Pattern, float]:
         added = [(patterns[pattern], *entry) for pattern in new for entry in pattern]
         entries = np.vstack([entries, np.array(added, np.int64).reshape(-1, 3)])
         owner, length, count = np.ascontiguousarray(entries.T)
+        drift = 0
         for _ in range(UPDATES_PER_PASS):
             worth = np.bincount(owner, prices[length] * count)
             use = np.exp(np.clip(np.log(worth) / step, -200, 200)) * (demand.sum() / len(demand))
             covered = np.bincount(length, use[owner] * count, len(demand))
-            prices[wanted] *= (demand[wanted] / covered[wanted]) ** step
+            drift = np.clip(MOMENTUM * drift, -0.5, 0.5) + np.log(demand[wanted] / covered[wanted])
+            prices[wanted] *= np.exp(step * drift)
     return dict(zip(patterns, use.tolist()))
 
 
