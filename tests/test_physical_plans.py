@@ -126,7 +126,7 @@ def test_only_the_text_of_unknown_posts_is_shuffled(data, plan_of):
 
 def test_only_the_text_of_requested_posts_is_shuffled(data, plan_of):
     plan = plan_of(requested_posts(data.table("submissions"), data.table("collect_requests")))
-    assert re.search(r"BroadcastHashJoin \[id.*LeftSemi", steps_before_a_shuffle(plan, "selftext"))
+    assert re.search(r"HashJoin \[xxhash64\(id.*LeftSemi", steps_before_a_shuffle(plan, "selftext"))
 
 
 def test_after_an_upsert_a_range_is_pushed_and_the_base_is_not_shuffled(spark, data, plan_of):

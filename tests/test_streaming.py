@@ -102,7 +102,7 @@ def test_a_late_post_meets_only_the_runs_near_it(spark, tmp_path):
 
 
 def test_a_backlog_is_worked_off_in_bounded_batches(tmp_path, deliver, monkeypatch):
-    monkeypatch.setattr("threadmood.streaming.job.BATCH_BYTES_PER_CORE", 1)
+    monkeypatch.setattr("threadmood.streaming.watch.BATCH_BYTES_PER_CORE", 1)
     write_table(tmp_path / "inbox/0.parquet", HISTORY, [score(1, "2024-01-01")])
     assert deliver("clean", HISTORY, [score(2, "2024-01-02")]).count() == 2
     assert len(list((tmp_path / "job/history").iterdir())) == 2

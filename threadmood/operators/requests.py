@@ -42,10 +42,11 @@ def _listings(archive: DataFrame, requests: Lookup) -> DataFrame:
 
 def requested_posts(archive: DataFrame, requests: DataFrame) -> DataFrame:
     """The archive row of every post that a request keeps, with the ``request_id``."""
-    listed = _listings(archive, Lookup.measure(requests, "community"))
+    by_community = Lookup.measure(requests, "community")
     in_range = F.col("publish_date").between(F.col("start_date"), F.col("end_date"))
-    kept = materialize(listed.where(in_range).select("request_id", "id"))
-    return current_posts_among(archive, kept).join(kept, "id")
+    kept = materialize(_listings(archive, by_community).where(in_range).select("request_id", "id"))
+    requested = by_community.join(archive, ["fetch_id"], "semi")
+    return current_posts_among(requested, kept).join(kept, "id")
 
 
 def listing_aggregates(time: Column, start: Column, end: Column) -> list[Column]:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from threadmood.runtime import scratch_folder
 from threadmood.session import sibling_session
-from threadmood.streaming.job import LiveJob, parquet_stream
+from threadmood.streaming.job import LiveJob
 
 _PARTITIONS = "spark.sql.shuffle.partitions"
 
@@ -44,6 +44,7 @@ def replay(job: LiveJob, *feeds: Feed, deliveries: int = 3) -> DataFrame:
         streams = []
         for part, inbox in zip(parts, inboxes):
             part.write.mode("append").parquet(inbox)
-            streams.append(parquet_stream(part.schema, spark, inbox))
+            # The files of a delivery are in no order, so they must stay together in one batch.
+            streams.append(spark.readStream.schema(part.schema).parquet(inbox))
         job.start(*streams).awaitTermination()
     return job.result()
