@@ -12,8 +12,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from threadmood.functions.numbers import clamp, finite
+from threadmood.functions.text import has_lower_case
 from threadmood.operators.lookup import Lookup
-from threadmood.scoring.modifiers import BOOSTER, NEGATOR, ListedModifiers, Modifiers, follows
+from threadmood.scoring.modifiers import BOOSTER, NEGATOR, ListedModifiers, Modifiers
 
 
 class WordModel(ABC):
@@ -48,7 +49,7 @@ class WordModel(ABC):
     def _negated(self) -> Column:
         """Whether a token is within the reach of a negator."""
         distances = range(1, self.look_back + 1)
-        return reduce(or_, (follows(NEGATOR, back) for back in distances))
+        return reduce(or_, (self.modifiers.follows(NEGATOR, back) for back in distances))
 
 
 class LinearClassifier(WordModel):
@@ -80,7 +81,7 @@ class PolarityModel(WordModel):
 
     @cached_property
     def totals(self) -> dict[str, Column]:
-        boost = F.when(follows(BOOSTER, 1), self.BOOSTER_FACTOR).otherwise(1.0)
+        boost = F.when(self.modifiers.follows(BOOSTER, 1), self.BOOSTER_FACTOR).otherwise(1.0)
         negation = F.when(self._negated(), self.NEGATION_FACTOR).otherwise(1.0)
         listed = F.col("polarity").isNotNull()
         polarity = clamp(F.col("polarity") * boost * negation, -1.0, 1.0)
@@ -129,9 +130,10 @@ class ValenceModel(WordModel):
         """A token's valence after all rules, in units; null if the word has none."""
         valence = F.when(F.col("valence") != 0, F.col("valence"))
         position, pivot = F.col("_position"), F.col("_pivot")
-        stress = F.when(F.col("_shouted"), self.CAPITALS_STEP).otherwise(0.0)
+        shouted = F.col("_can_shout") & ~has_lower_case("_written")
+        stress = F.when(shouted, self.CAPITALS_STEP).otherwise(0.0)
         for back, step in enumerate(self.BOOSTER_STEPS, start=1):
-            stress += F.when(follows(BOOSTER, back), step).otherwise(0.0)
+            stress += F.when(self.modifiers.follows(BOOSTER, back), step).otherwise(0.0)
         negation = F.when(self._negated(), self.NEGATION_FACTOR).otherwise(1.0)
         contrast = (
             F.when(position < pivot, self.BEFORE_CONTRAST)

@@ -15,26 +15,22 @@ NEGATOR, BOOSTER, CONTRAST = "negator", "booster", "contrast"
 LITERAL_MODIFIERS = 200
 
 
-def follows(kind: str, distance: int) -> Column:
-    """Whether the word ``distance`` places before a marked token is a modifier of this kind."""
-    return F.col(f"_{kind}{distance}")
-
-
-def _reaches(look_back: int) -> list[tuple[str, int]]:
-    return [(kind, back) for kind in (NEGATOR, BOOSTER) for back in range(1, look_back + 1)]
-
-
 @dataclass(frozen=True)
 class ListedModifiers:
     """A few modifiers by kind, which the plan holds as literals."""
 
     words: Mapping[str, tuple[str, ...]] = field(default_factory=dict)
 
+    def follows(self, kind: str, distance: int) -> Column:
+        """Whether the word ``distance`` places before a token is a modifier of this kind."""
+        # ``isin`` compiles to a comparison per word, which makes the loop too long for the JIT.
+        return F.array_contains(string_array(self.words.get(kind, ())), F.col(f"_back{distance}"))
+
     def tokens(self, texts: DataFrame, keys: Sequence[str], look_back: int) -> DataFrame:
-        """Explode the arrays ``word`` and ``_written``, and mark each token.
+        """Explode the arrays ``word`` and ``_written``. A text without words gets one null token.
 
-        A token gets its ``_position`` from 1, the flags that ``follows`` reads, and as ``_pivot``
-        the position of its text's first contrast word. A text without words gets one null token.
+        A token gets its ``_position`` from 1, what ``follows`` needs of the words before it, and as
+        ``_pivot`` the position of its text's first contrast word.
         """
         nowhere = F.lit(None).cast("long")
         places = [F.array_position("word", word) for word in self.words.get(CONTRAST, ())]
@@ -43,14 +39,7 @@ class ListedModifiers:
             F.concat(F.array_repeat(F.lit(""), back), "word").alias(f"_back{back}")
             for back in range(1, look_back + 1)
         ]
-        # ``isin`` compiles to a comparison per word, which makes the loop too long for the JIT.
-        flags = {
-            f"_{kind}{back}": F.array_contains(
-                string_array(self.words.get(kind, ())), F.col(f"_back{back}")
-            )
-            for kind, back in _reaches(look_back)
-        }
-        return _exploded(texts.withColumn("_pivot", pivot), *shifted).withColumns(flags)
+        return _exploded(texts.withColumn("_pivot", pivot), *shifted)
 
 
 @dataclass(frozen=True)
@@ -59,18 +48,20 @@ class JoinedModifiers:
 
     kinds: Lookup
 
+    def follows(self, kind: str, distance: int) -> Column:
+        """Whether the word ``distance`` places before a token is a modifier of this kind."""
+        return F.array_contains(f"_back{distance}", kind)
+
     def tokens(self, texts: DataFrame, keys: Sequence[str], look_back: int) -> DataFrame:
         """The same as ``ListedModifiers.tokens``, by a join and a window over each text."""
         text = Window.partitionBy(*keys)
-        flags = {
-            f"_{kind}{back}": F.lag(F.array_contains("_kinds", kind), back).over(
-                text.orderBy("_position")
-            )
-            for kind, back in _reaches(look_back)
+        before = {
+            f"_back{back}": F.lag("_kinds", back).over(text.orderBy("_position"))
+            for back in range(1, look_back + 1)
         }
         pivot = F.min(F.when(F.array_contains("_kinds", CONTRAST), F.col("_position"))).over(text)
         tokens = self.kinds.join(_exploded(texts), keys, "left")
-        return tokens.withColumns(flags | {"_pivot": pivot})
+        return tokens.withColumns(before | {"_pivot": pivot})
 
 
 Modifiers = ListedModifiers | JoinedModifiers

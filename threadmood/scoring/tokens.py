@@ -69,20 +69,21 @@ def token_table(
     so the work is linear in the length of a text.
 
     Returns:
-        ``keys``; the lower-case ``word``, whether it was ``_shouted`` in capitals, and the marks of
-        ``modifiers``; and of the text its ``_length`` in tokens and its ``_exclamations``.
+        ``keys``; the lower-case ``word``, how it was ``_written``, whether a lack of lower case in
+        it would be emphasis (``_can_shout``), and the marks of ``modifiers``; and of the text its
+        ``_length`` in tokens and its ``_exclamations``.
     """
     written = tokens("text", WORD_PATTERN if symbols is None else symbols.pattern)
     unexclaimed = F.replace("text", F.lit("!"), F.lit(""))
     split = texts.withColumn("_written", written).select(
         *keys,
         F.size("_written").alias("_length"),
-        has_lower_case("text").alias("_mixed_case"),
+        has_lower_case("text").alias("_can_shout"),
         (F.octet_length("text") - F.octet_length(unexclaimed)).alias("_exclamations"),
         "_written",
         lower_each("_written").alias("word"),
     )
-    shouted = F.col("_mixed_case") & ~has_lower_case("_written")
-    if symbols is not None:
-        shouted &= F.col("_written").rlike(r"\p{L}")
-    return modifiers.tokens(split, keys, look_back).withColumn("_shouted", shouted)
+    table = modifiers.tokens(split, keys, look_back)
+    if symbols is None:
+        return table
+    return table.withColumn("_can_shout", F.col("_can_shout") & F.col("_written").rlike(r"\p{L}"))
