@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadmood.functions.text import combine_text
@@ -85,10 +85,9 @@ def _scored_records(records: DataFrame, scorer: Scorer) -> DataFrame:
         "raw",
         F.when(usable, combine_text("title", "selftext")).alias("text"),
     )
-    span = Observation()
-    extremes = F.min("file_id"), F.max("file_id"), F.max("record_no")
-    scored = materialize(scorer.score(texts).observe(span, *extremes))
-    first_file, last_file, last_record = (value or 0 for value in span.get.values())
+    scored = materialize(scorer.score(texts))
+    span = scored.agg(F.min("file_id"), F.max("file_id"), F.max("record_no")).first()
+    first_file, last_file, last_record = (value or 0 for value in span)
     if (last_file - first_file + 1) * (last_record + 1) > _SEQ_PER_RUN:
         return with_sequence(scored, ["file_id", "record_no"], "place")
     before_file = (F.col("file_id") - first_file) * (last_record + 1)
