@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes a session, the documents that the stage before kept, and the data folder. All but
-the last return the columns that they were given, and each gives no rows for no rows.
+the last return exactly the columns that they were given, so extra columns pass through whatever
+their names. Every stage reads whole texts of any length, and gives no rows for no rows.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,12 +19,20 @@ from threadmood.runtime import materialize
 
 
 def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the labelled languages, and drop the texts that are in none or have no letter."""
+    """Learn the labelled languages, and drop the texts that are not clearly in one of them.
+
+    Null, empty and letterless texts go. A row with a null ``lang`` is judged but not learned from,
+    and if all are null every text with a letter stays. Repeated rows share their fate.
+    """
     return keep_identified(docs, train_identifier(docs))
 
 
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove the lines that an earlier document has. Every row stays, even if left empty."""
+    """Remove the lines that a document with a smaller id has, and bring ``n_chars`` up to date.
+
+    Every row stays, even if it is left empty, and a null text stays null. Rows of one id take
+    nothing from each other, and a null id comes last.
+    """
     cut = dedup_lines(wrap(docs, doc_id=F.col("doc_id"), text=F.col("text")))
     changes = {"text": F.col("text")}
     if "n_chars" in docs.columns:
@@ -33,19 +42,30 @@ def drop_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of each group of near duplicates. Null and blank texts are one such group."""
+    """Keep the row with the smallest id of each group of near duplicates; a null id comes last.
+
+    Null and blank texts are one such group, and so are repeated rows.
+    """
     return drop_near_duplicates(docs)
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat each document, under its own id, as often as the mix takes it: 0 to 3 times."""
+    """Repeat each document, under its own id, as often as the mix takes it: 0 to 3 times.
+
+    A null source is the last source, and a null or blank text has size 0. Repeated rows all count
+    towards their source's size and are taken equally often.
+    """
     rows = wrap(docs, doc_id=F.col("doc_id"), source=F.col("source"))
     weights = cyclic_weights(docs, WEIGHT_PERIOD)
     return unwrap(repeat_documents(mix_sources(rows, weights, word_count("row.text"))))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize every row and place its pieces, with their token ``ids``, in training sequences."""
+    """Tokenize every row and place its pieces, with their token ``ids``, in training sequences.
+
+    Each repeat of a document is packed on its own, and a null or empty text is the end token alone.
+    Columns other than ``doc_id`` and ``text`` are left behind.
+    """
     packed = pack_pieces(checksummed_pieces(docs), SEQUENCE_TOKENS)
     return packed.select(*packed.drop("ids").columns, "ids")
 
