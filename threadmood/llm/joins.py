@@ -17,6 +17,14 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
     return F.broadcast(table) if size_in_bytes(table) <= BROADCAST_BYTES else table
 
 
+def per_document(decisions: DataFrame) -> DataFrame:
+    """Mark a narrow table that grows with the corpus for a shuffled hash join.
+
+    It is then never broadcast, and the texts that it meets are not sorted.
+    """
+    return decisions.hint("shuffle_hash")
+
+
 def hot_keys(rows: DataFrame, key: str) -> list[int]:
     """The hashes of at most ``1 / HOT_SHARE`` keys, among them all that exceed that share."""
     return rows.select(F.xxhash64(key).alias("hash")).freqItems(["hash"], HOT_SHARE).first()[0]

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from threadmood.llm.buffers import chunks
 from threadmood.llm.columns import or_empty, unwrap, wrap
-from threadmood.llm.joins import broadcast_if_small
+from threadmood.llm.joins import per_document
 from threadmood.runtime import materialize, shared_folder
 
 MIN_LENGTH = 10
@@ -68,7 +68,7 @@ def apply_bitmaps(docs: DataFrame, bitmaps: DataFrame) -> DataFrame:
     every line becomes empty.
     """
     keys = _identity()
-    joined = wrap(docs, **keys).join(broadcast_if_small(bitmaps), list(keys), "left")
+    joined = wrap(docs, **keys).join(per_document(bitmaps), list(keys), "left")
     cut = F.arrow_udf(_cut, "text string, n_lines long, n_dropped long")
     return unwrap(
         joined.withColumn("cut", cut(or_empty("row.text"), "bitmap")),

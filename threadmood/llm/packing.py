@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from threadmood.llm.columns import unwrap, wrap
 from threadmood.llm.cutting_stock import Pattern, plan_bins
-from threadmood.llm.joins import broadcast_if_small
+from threadmood.llm.joins import per_document
 from threadmood.operators.ranking import with_rank
 from threadmood.runtime import materialize
 
@@ -56,7 +56,7 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
             (F.col("first_offset") + F.floor(slot / F.col("bins")) * length).alias("offset"),
         )
     )
-    shared = shorter.join(broadcast_if_small(materialize(places)), "number")
+    shared = shorter.join(per_document(places), "number")
     alone = numbered.where((length == capacity) | length.isNull())
     return unwrap(shared, sequence_id=F.col("sequence_id"), offset=F.col("offset")).union(
         unwrap(

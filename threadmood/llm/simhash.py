@@ -10,7 +10,7 @@ from threadmood.llm.buffers import Words, chunks, run_starts, runs, split_words
 from threadmood.llm.columns import unwrap, wrap
 from threadmood.llm.components import connected_components
 from threadmood.llm.hamming import BITS, hamming_links
-from threadmood.llm.joins import broadcast_if_small, salted_join
+from threadmood.llm.joins import per_document, salted_join
 from threadmood.operators.ranking import first_per_key
 from threadmood.runtime import materialize
 
@@ -59,20 +59,12 @@ def drop_near_duplicates(
     The smallest id stays, and a null id only if there is no other. Hashes of the rows decide
     between rows of one id, so every run keeps the same row.
     """
-    grouped = _members(docs, shingle_words, max_distance).where(F.col("group_size") > 1)
-    # The rows that need more than being let through: those that go, and leaders that are repeated.
-    exceptions = materialize(
-        grouped.groupBy("member", (F.col("member") == F.col("leader")).alias("leads"))
-        .count()
-        .where(~F.col("leads") | (F.col("count") > 1))
-    )
-    rows = wrap(docs, member=_member())
-    kept = rows.join(broadcast_if_small(exceptions.select("member")), "member", "anti")
-    repeated = exceptions.where("leads").select("member")
-    if not repeated.isEmpty():
-        repeats = rows.join(broadcast_if_small(repeated), "member", "semi")
-        kept = kept.union(first_per_key(repeats, ["member"], [F.xxhash64(F.to_json("row"))]))
-    return unwrap(kept)
+    members = _members(docs, shingle_words, max_distance)
+    leaders = members.where(F.col("member") == F.col("leader")).select("member").distinct()
+    tiebreak = F.xxhash64(F.struct("*").dropFields("text").cast("string"))
+    # Repeats are dropped before the one shuffle of the texts, which the join then reuses.
+    unique = first_per_key(wrap(docs, member=_member(), lot=tiebreak), ["member"], ["lot"])
+    return unwrap(unique.join(per_document(leaders), "member", "semi"))
 
 
 def _member() -> Column:
