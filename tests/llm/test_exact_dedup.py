@@ -48,8 +48,9 @@ def test_texts_that_only_share_a_digest_are_told_apart(spark, tmp_path):
     first = table(spark, TEXTS, [(1, "cat"), (2, "dog")])
     with_clashing_columns(first, "digest", "locator").write.parquet(str(inbox))
     job.catch_up()
-    write_documents(inbox / "later.parquet", [(3, "DOG"), (4, "Cat"), (5, "owl")])
+    filler = [(0, "filler")] * 32_777
+    write_documents(inbox / "later.parquet", [(3, "DOG"), *filler, (4, "Cat"), (5, "owl")])
     assert_same_rows(
-        job.catch_up().result().select(*GROUPS),
+        job.catch_up().result().where("doc_id > 0").select(*GROUPS),
         [(1, 4, 2, False), (4, 4, 2, True), (2, 3, 2, False), (3, 3, 2, True), (5, 5, 1, True)],
     )

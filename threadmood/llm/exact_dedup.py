@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from threadmood.llm.columns import ascii_lower, or_empty
-from threadmood.llm.joins import broadcast_if_small, salted_join
+from threadmood.llm.joins import salted_join
+from threadmood.operators.lookup import Lookup
 from threadmood.runtime import cached
 from threadmood.session import sibling_session
 from threadmood.sources.files import Location
@@ -25,6 +26,9 @@ STATE_SETTINGS = {
     f"{_STORE}.rocksdb.allowFAllocate": "false",
 }
 
+# The number of bits in one of Spark's bitmaps.
+_BITMAP_ROWS = 32_768
+
 _DOCUMENT = "doc_id long, text string"
 _LOCATOR = "struct<file: string, row: long>"
 _ARRIVAL = f"doc_id long, locator {_LOCATOR}, digest binary, arrived timestamp"
@@ -138,25 +142,41 @@ class ExactDeduplicator(LiveJob):
 
     def _differing(self, hits: DataFrame) -> DataFrame:
         """The ``locator`` and ``differing_text`` of hits whose bytes are not their original's."""
-        originals = hits.select("digest", F.col("original_locator").alias("locator")).distinct()
-        wanted = originals.withColumn("is_original", F.lit(True)).union(
-            hits.select("digest", "locator", F.lit(False))
+        texts = self._texts_at(hits)
+        # Grouping by the text compares all bytes, and merges a task's copies before the shuffle.
+        foreign = texts.groupBy("text").agg(F.bool_or("is_original").alias("known")).where("!known")
+        found = texts.limit(0) if foreign.isEmpty() else texts.join(foreign, "text")
+        return found.select("locator", F.col("text").alias("differing_text"))
+
+    def _texts_at(self, hits: DataFrame) -> DataFrame:
+        """Read the texts of hits and of their originals: ``locator``, ``text``, ``is_original``.
+
+        The locators travel to the scan as one bit per row, so no other text is shuffled.
+        """
+        row = F.col("locator.row")
+        span, bit = F.struct("locator.file", F.floor(row / _BITMAP_ROWS)), row % _BITMAP_ROWS
+        wanted = hits.select("locator", F.lit(False).alias("is_original")).union(
+            hits.select("original_locator", F.lit(True))
         )
+        bitmaps = wanted.groupBy(span.alias("span")).agg(
+            F.bitmap_construct_agg(bit).alias("wanted"),
+            F.bitmap_construct_agg(F.when(F.col("is_original"), bit)).alias("originals"),
+        )
+
+        def is_set(bitmap: str) -> Column:
+            byte = F.col(bitmap).substr((F.floor(bit / 8) + 1).cast("int"), F.lit(1))
+            return F.getbit(F.conv(F.hex(byte), 16, 10).cast("int"), (bit % 8).cast("int")) == 1
+
         # At most one name per input file, like the listing that Spark holds for any scan.
-        files = [name for (name,) in wanted.select("locator.file").distinct().collect()]
-        texts = (
-            self.spark.read.schema(_DOCUMENT)
-            .parquet(self.source)
-            .where(F.col("_metadata.file_path").isin(files))
-            .select(_locator(), "text")
-            .join(broadcast_if_small(wanted), "locator")
-            .withColumn("text", self._text)
+        files = [name for (name,) in bitmaps.select("span.file").distinct().collect()]
+        scan = self.spark.read.schema(_DOCUMENT).parquet(self.source)
+        located = scan.where(F.col("_metadata.file_path").isin(files)).select(_locator(), "text")
+        return (
+            Lookup.measure(bitmaps, "span")
+            .join(located.withColumn("span", span), ["locator"])
+            .where(is_set("wanted"))
+            .select("locator", self._text.alias("text"), is_set("originals").alias("is_original"))
         )
-        # Grouping by the text compares all bytes, and merges a task's copies before the shuffle.
-        variants = texts.groupBy("digest", "text").agg(F.bool_or("is_original").alias("known"))
-        foreign = variants.where(~F.col("known"))
-        found = texts.limit(0) if foreign.isEmpty() else texts.join(foreign, ["digest", "text"])
-        return found.select("locator", F.col("text").alias("differing_text"))
 
     def _source_pattern(self) -> str:
         """The source as a file stream accepts it, which is a folder or a pattern but not a file."""
