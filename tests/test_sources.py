@@ -125,7 +125,6 @@ def test_files_read_alike_in_any_storage(spark, tmp_path, setting, storage, read
 
 def test_one_large_file_is_read_and_scored_by_several_tasks(spark, tmp_path, scorer, setting):
     setting("spark.sql.files.maxPartitionBytes", "50000")
-    setting("spark.sql.adaptive.coalescePartitions.minPartitionSize", "1000")
     setting("spark.sql.execution.arrow.maxRecordsPerBatch", "101")
     path = tmp_path / "posts.csv"
     path.write_text(HEADER + "".join(f'{n},"good\n\nday",{NOON}\n' for n in range(1, 5001)))

@@ -58,10 +58,14 @@ class TextFiles:
         quoted = F.when(F.col("starts_inside"), F.col("progress.quoted_if_inside")).otherwise(
             F.col("progress.quoted_if_outside")
         )
+        # Spark would size the tasks by compressed bytes, which say little about the work to come.
+        tasks = max(self._spark.sparkContext.defaultParallelism, lines.rdd.getNumPartitions())
         return (
             self._joined(lines, starts.drop("progress"))
             .where(quoted | ~is_empty_record(F.col("line")))
-            .groupBy("file_id", (F.col("before") + begun - 1).alias("record_no"))
+            .withColumn("record_no", F.col("before") + begun - 1)
+            .repartition(tasks, "file_id", "record_no")
+            .groupBy("file_id", "record_no")
             .agg(F.array_join(parts["line"], "\n").alias("record"))
         )
 
