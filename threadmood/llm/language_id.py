@@ -54,13 +54,14 @@ def train_identifier(
     start = (F.pmod(draw, room + 1) + 1).cast("int")
     passage = F.col("text").cast("binary").substr(start, F.lit(PASSAGE_BYTES))
     usable = labelled.where((F.col("lang") != UNDETERMINED) & _has_letter())
-    passages = usable.select("lang", draw.alias("draw"), passage.alias("passage"))
-    sample = (
-        top_per_group(passages, ["lang"], ["draw"], per_language)
-        .orderBy("place", "lang")
-        .limit(max_documents)
-        .collect()
+    # Each slot of a language goes to its lowest draw, so even a dominant language is spread out.
+    slots = (
+        usable.groupBy("lang", F.pmod(F.hash(draw), F.lit(per_language)))
+        .agg(F.min(F.struct(draw.alias("draw"), passage.alias("passage"))).alias("drawn"))
+        .select("lang", "drawn.*")
     )
+    placed = top_per_group(slots, ["lang"], ["draw"], per_language)
+    sample = placed.orderBy("place", "lang").limit(max_documents).collect()
     if not sample:
         return LanguageIdentifier([], None)
     numbers = {lang: number for number, lang in enumerate(sorted({row.lang for row in sample}))}
