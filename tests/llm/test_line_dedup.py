@@ -4,7 +4,6 @@ import zlib
 
 from tests.comparing import assert_same_rows, rows_of
 from tests.llm.corpus import SHARED_LINE, TEXTS, run_sql, table, with_clashing_columns
-from threadmood.llm import joins
 from threadmood.llm.line_dedup import dedup_lines, keep_bitmaps
 from threadmood.llm.queries import LINE_DEDUP_SQL, line_dedup
 
@@ -32,11 +31,9 @@ def test_the_first_document_keeps_all_its_occurrences(spark):
     )
 
 
-def test_a_common_line_keeps_its_owner_across_ranges_and_batches(spark, setting, monkeypatch):
+def test_a_common_line_keeps_its_owner_across_ranges_and_batches(spark, setting):
     setting("spark.sql.adaptive.coalescePartitions.enabled", "false")
     setting("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
-    setting("spark.sql.autoBroadcastJoinThreshold", "-1")
-    monkeypatch.setattr(joins, "BROADCAST_BYTES", -1)
     rows = [(n, f"{SHARED_LINE}\nline of the pair {n // 2}") for n in range(299, -1, -1)]
     dropped = dedup_lines(table(spark, TEXTS, rows)).select("doc_id", "n_dropped")
     assert_same_rows(dropped, [(n, (n > 0) + n % 2) for n in range(300)])

@@ -28,7 +28,7 @@ _YEAR = "(?:19|20)[0-9]{2}"
 
 
 class Format(NamedTuple):
-    """One way in which a ``kind`` of personal data is written."""
+    """One way in which a ``kind`` of personal data is written, with a digit or an at sign."""
 
     kind: str
     pattern: str
