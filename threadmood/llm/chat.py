@@ -51,9 +51,10 @@ def format_chats(
         ``start`` (from 0) and ``length`` of its content in code points, for masking the loss.
     """
     turns = _turns(log)
-    prefixes = materialize(_prefix_hashes(turns))
+    placed = materialize(with_rank(turns.select(*_TURN).distinct(), ["conv_id"], ["order"]))
+    prefixes = materialize(_prefix_hashes(placed))
     part = F.floor((F.col("place") - 1) / turns_per_row).cast("int")
-    continued = prefixes.where(F.col("place") > turns_per_row).select(*_TURN, part.alias("part"))
+    continued = placed.where(F.col("place") > turns_per_row).select(*_TURN, part.alias("part"))
     kept_parts = (
         prefixes.where((F.col("place") - 1) % turns_per_row == 0)
         .select("conv_id", part.alias("part"))
@@ -78,11 +79,8 @@ def format_chats(
 
 def _turns(log: DataFrame) -> DataFrame:
     role, text = F.coalesce("role", F.lit(UNKNOWN_ROLE)), or_empty("text")
-    order = F.struct(
-        F.col("turn").isNull().alias("unnumbered"),
-        "turn",
-        F.sha2(F.concat_ws(":", F.length(role), role, text), 256).alias("digest"),
-    )
+    digest = F.unhex(F.sha2(F.concat_ws(":", F.length(role), role, text), 256)).substr(1, 16)
+    order = F.struct(F.col("turn").isNull().alias("unnumbered"), "turn", digest.alias("digest"))
     return log.where(F.col("conv_id").isNotNull()).select(
         "conv_id", order.alias("order"), role.alias("role"), text.alias("text")
     )
@@ -99,7 +97,7 @@ def _prefix_hashes(turns: DataFrame) -> DataFrame:
     low = F.shiftrightunsigned(F.xxhash64("order.digest", "place"), 32)
     terms = placed.withColumn("term", (high * 2**32 + low + 1).cast("decimal(28, 0)"))
     return with_running_total(terms, ["conv_id"], ["place"], "term").select(
-        *_TURN,
+        "conv_id",
         "place",
         F.col("running_total").alias("prefix"),
         (F.col("running_total") == F.col("group_total")).alias("is_last"),
