@@ -24,7 +24,8 @@ from threadmood.llm.tallies import hash_rows
 FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 BASELINE_PRIOR = 0.5
 
-_TOKENS_AT_ONCE = 500_000
+_SCORING_BYTES = 4 * 1024 * 1024
+_TOKENS_AT_ONCE = 750_000
 _SCORES = "n_tokens long, n_known long, base_score double, score double"
 
 
@@ -87,7 +88,7 @@ def discounts(frequencies: Sequence[int]) -> tuple[float, ...]:
 
 
 def _score(model: LanguageModel, texts: pa.Array) -> pa.Array:
-    parts = (Tokens.of(texts[part]) for part in chunks(texts))
+    parts = (Tokens.of(texts[part]) for part in chunks(texts, _SCORING_BYTES))
     return pa.concat_arrays([_score_tokens(model, tokens) for tokens in parts])
 
 

@@ -24,12 +24,12 @@ from threadmood.llm.hash_arrays import HashArrays, make_mappable, write_shard
 from threadmood.llm.tallies import Tally, hash_rows, narrowed
 from threadmood.sources.files import Location
 
-SHARD_TEXT_BYTES = 8 * 1024 * 1024
+SHARD_TEXT_BYTES = 12 * 1024 * 1024
 UNKNOWN_ID, START_ID, FIRST_WORD_ID = range(3)
 
 # Words are hashed with the space that follows them, so no word has the hash of nothing.
 _END_HASH = xxhash.xxh3_64_intdigest(b"")
-_COUNTING_BYTES = 6 * 1024 * 1024
+_COUNTING_BYTES = 12 * 1024 * 1024
 _VOCABULARY = 0
 
 # A row is either a block on its way to a shard, or the record of a shard that has been written.
