@@ -1,6 +1,7 @@
 """The Kneser-Ney language model, against a version in plain dictionaries."""
 
 import math
+import shutil
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -16,9 +17,14 @@ from tests.llm.corpus import (
     table,
     with_clashing_columns,
 )
-from threadmood.llm import language_model, tallies
+from threadmood.llm import hash_arrays, language_model, tallies
 from threadmood.llm.hash_arrays import HashArrays, write_shard
-from threadmood.llm.language_model import discounts, score_documents, train_language_model
+from threadmood.llm.language_model import (
+    discounts,
+    load_language_model,
+    score_documents,
+    train_language_model,
+)
 from threadmood.llm.queries import language_model_scores
 from threadmood.llm.tallies import Tally
 
@@ -105,6 +111,16 @@ def test_a_model_of_nothing_knows_only_the_unknown_token(spark, tmp_path):
     assert rows_of(scored.drop("doc_id", "text")) == [(3, 0, 0.0, 0.0, 1.0)]
 
 
+def test_a_stored_model_can_be_copied_to_the_executors(spark, tmp_path, monkeypatch):
+    docs = table(spark, TEXTS, [(1, "to be or not to be")])
+    expected = rows_of(score_documents(docs, train_language_model(docs, f"{tmp_path}/model")))
+    with pytest.raises(FileExistsError):
+        train_language_model(docs, f"{tmp_path}/model")
+    elsewhere = shutil.copytree(tmp_path / "model", tmp_path / "copy")
+    monkeypatch.setattr(hash_arrays, "_is_mounted", lambda folder: False)
+    assert rows_of(score_documents(docs, load_language_model(spark, str(elsewhere)))) == expected
+
+
 def test_blocks_carry_every_row_whatever_its_size():
     words = [np.array([2**64 - 1, 0, 7, 7], np.uint64), np.array([1, 2, 3, 300], np.uint16)]
     tally = Tally(words, [np.array([1, 2**40, 0, 5], np.uint64)])

@@ -28,12 +28,22 @@ def write_shard(folder: str, keys: np.ndarray, columns: Sequence[np.ndarray]) ->
     batch = pa.record_batch([*_stored_bits(keys[order]), rows], ["high", "low", "row"])
 
     name = f"{uuid.uuid4().hex}.arrow"
+    with create_file(folder, name) as file, pa.ipc.new_file(file, batch.schema) as writer:
+        writer.write(batch)
+    return name
+
+
+def create_file(folder: str, name: str) -> pa.NativeFile:
+    """Open a file for writing, in a folder whose path starts with its scheme."""
     storage, path = _resolve(folder)
     storage.create_dir(path)
-    with storage.open_output_stream(f"{path}/{name}") as file:
-        with pa.ipc.new_file(file, batch.schema) as writer:
-            writer.write(batch)
-    return name
+    return storage.open_output_stream(f"{path}/{name}")
+
+
+def open_file(folder: str, name: str) -> pa.NativeFile:
+    """Open such a file for reading."""
+    storage, path = _resolve(folder)
+    return storage.open_input_stream(f"{path}/{name}")
 
 
 def make_mappable(context: SparkContext, folder: str) -> None:
@@ -89,7 +99,6 @@ def _is_mounted(folder: str) -> bool:
 
 
 def _resolve(folder: str) -> tuple[FileSystem, str]:
-    """The storage and the path of a folder whose name starts with its scheme."""
     if _is_mounted(folder):
         return LocalFileSystem(), "/" + folder.removeprefix("file:").lstrip("/")
     return FileSystem.from_uri(folder.replace("s3a://", "s3://", 1))

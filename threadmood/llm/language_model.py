@@ -5,7 +5,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadmood.llm.buffers import chunks
@@ -16,6 +16,7 @@ from threadmood.llm.ngram_counts import (
     Counts,
     Tokens,
     count_ngrams,
+    load_counts,
     ngram_columns,
 )
 from threadmood.llm.tallies import hash_rows
@@ -57,7 +58,13 @@ def train_language_model(
     """
     if order < 1:
         raise ValueError(f"The order must be positive, not {order}.")
-    return LanguageModel(*count_ngrams(docs, folder, order, shard_text_bytes))
+    count_ngrams(docs, folder, order, shard_text_bytes)
+    return load_language_model(docs.sparkSession, folder)
+
+
+def load_language_model(spark: SparkSession, folder: str) -> LanguageModel:
+    """The model that ``train_language_model`` stored, in this or any earlier application."""
+    return LanguageModel(*load_counts(spark, folder))
 
 
 def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:

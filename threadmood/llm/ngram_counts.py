@@ -8,19 +8,28 @@ Tasks add up before they shuffle, and rows are dealt by the hash of the whole n-
 frequent word nor a frequent context weighs on one task. Nothing is pruned.
 """
 
+import json
 import math
-from collections.abc import Callable, Iterator
+import uuid
+from collections.abc import Callable, Iterator, Mapping
 from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Row
+from pyspark import SparkContext
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadmood.llm.buffers import binary_array, chunks, split_words
-from threadmood.llm.hash_arrays import HashArrays, make_mappable, write_shard
+from threadmood.llm.hash_arrays import (
+    HashArrays,
+    create_file,
+    make_mappable,
+    open_file,
+    write_shard,
+)
 from threadmood.llm.tallies import Tally, hash_rows, narrowed
 from threadmood.sources.files import Location
 
@@ -30,6 +39,8 @@ UNKNOWN_ID, START_ID, FIRST_WORD_ID = range(3)
 # Words are hashed with the space that follows them, so no word has the hash of nothing.
 _END_HASH = xxhash.xxh3_64_intdigest(b"")
 _COUNTING_BYTES = 12 * 1024 * 1024
+_MANIFEST = "manifest.json"
+# The vocabulary is recorded as the table of this order.
 _VOCABULARY = 0
 
 # A row is either a block on its way to a shard, or the record of a shard that has been written.
@@ -96,46 +107,74 @@ def ngram_columns(ids: np.ndarray, order: int) -> list[np.ndarray]:
 
 def count_ngrams(
     docs: DataFrame, folder: str, order: int, shard_text_bytes: int = SHARD_TEXT_BYTES
-) -> tuple[Counts, list[Counts]]:
-    """Count the ``text`` of all rows: the vocabulary, and the n-grams from order 1 upwards.
+) -> None:
+    """Count the ``text`` of all rows into a new folder that all executors can write to.
+
+    A manifest is written last, and names the files of the task attempts that succeeded.
 
     Args:
-        folder: a new folder that all executors can write to.
         shard_text_bytes: each table has one shard for so much text, which bounds a task's memory.
     """
     texts, context = docs.select("text"), docs.sparkSession.sparkContext
+    location = Location(context, folder)
+    if location.has_data():
+        raise FileExistsError(f"{folder} is not empty.")
     size = texts.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + 1)).first()[0] or 0
     shards = max(context.defaultParallelism, math.ceil(size / shard_text_bytes))
+    # Executors know a copied folder by its last name alone, so each model has names of its own.
+    manifest = _Manifest(order, shards, uuid.uuid4().hex, [])
+    folder = location.qualified()
+
+    def store(count: Callable, store_shard: Callable, kind: str, levels: int) -> None:
+        reduce = partial(_reduce_shard, partial(store_shard, manifest.path(folder, kind), shards))
+        messages = texts.mapInArrow(count, _MESSAGE)
+        for _ in range(levels):
+            messages = messages.repartitionById(shards, "shard").mapInArrow(reduce, _MESSAGE)
+        manifest.records.extend(record.asDict() for record in messages.drop("block").collect())
+
+    store(partial(_count_words, shards), _store_words, "words", 1)
+    vocabulary = manifest.counts(context, folder, "words", {_VOCABULARY: 2})[0].table
+    store(partial(_count_longest, vocabulary, order, shards), _store_ngrams, "ngrams", order)
+    with create_file(folder, _MANIFEST) as file:
+        file.write(json.dumps(manifest._asdict()).encode())
+
+
+def load_counts(spark: SparkSession, folder: str) -> tuple[Counts, list[Counts]]:
+    """What ``count_ngrams`` stored: the vocabulary, and the n-grams from order 1 upwards."""
+    context = spark.sparkContext
     folder = Location(context, folder).qualified()
-    # Executors know a copied folder by its last name alone, so these names are the model's own.
-    words_folder, ngrams_folder = (
-        f"{folder}/{kind}-{xxhash.xxh3_64_hexdigest(folder)}" for kind in ("words", "ngrams")
-    )
-
-    def reduced(messages: DataFrame, store: Callable) -> DataFrame:
-        dealt = messages.repartitionById(shards, "shard")
-        return dealt.mapInArrow(partial(_reduce_shard, store), _MESSAGE)
-
-    words = texts.mapInArrow(partial(_count_words, shards), _MESSAGE)
-    written = reduced(words, partial(_store_words, words_folder, shards)).collect()
-    vocabulary = _counts(written, _VOCABULARY, words_folder, shards, 2)
-    if written:
-        make_mappable(context, words_folder)
-        count = partial(_count_longest, vocabulary.table, order, shards)
-        ngrams = texts.mapInArrow(count, _MESSAGE)
-        for _ in range(order):
-            ngrams = reduced(ngrams, partial(_store_ngrams, ngrams_folder, shards))
-        written = ngrams.collect()
-        make_mappable(context, ngrams_folder)
-    widths = enumerate([5] * (order - 1) + [1], 1)
-    return vocabulary, [_counts(written, n, ngrams_folder, shards, width) for n, width in widths]
-
-
-def _counts(written: list[Row], order: int, folder: str, shards: int, width: int) -> Counts:
-    own = [record for record in written if record.order == order]
-    table = HashArrays(folder, {record.shard: record.file for record in own}, shards, width)
-    frequencies = [sum(record.frequencies[index] for record in own) for index in range(5)]
-    return Counts(table, sum(record.total for record in own), frequencies)
+    with open_file(folder, _MANIFEST) as file:
+        manifest = _Manifest(**json.load(file))
+    widths = dict(enumerate([5] * (manifest.order - 1) + [1], 1))
+    (vocabulary,) = manifest.counts(context, folder, "words", {_VOCABULARY: 2})
+    return vocabulary, manifest.counts(context, folder, "ngrams", widths)
+
+
+class _Manifest(NamedTuple):
+    """A model's settings, and one record for each shard of each of its tables."""
+
+    order: int
+    shards: int
+    name: str
+    records: list[dict]
+
+    def path(self, folder: str, kind: str) -> str:
+        return f"{folder}/{kind}-{self.name}"
+
+    def counts(
+        self, context: SparkContext, folder: str, kind: str, widths: Mapping[int, int]
+    ) -> list[Counts]:
+        """The tables of the given orders and numbers of columns, ready for workers to map."""
+        if self.records:
+            make_mappable(context, self.path(folder, kind))
+        tables = []
+        for order, width in widths.items():
+            own = [record for record in self.records if record["order"] == order]
+            files = {record["shard"]: record["file"] for record in own}
+            table = HashArrays(self.path(folder, kind), files, self.shards, width)
+            frequencies = [sum(record["frequencies"][n] for record in own) for n in range(5)]
+            tables.append(Counts(table, sum(record["total"] for record in own), frequencies))
+        return tables
 
 
 def _chunks_of_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[Tokens]:
