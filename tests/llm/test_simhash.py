@@ -1,5 +1,6 @@
 """Near duplicates: fingerprints, the Hamming index and connected components."""
 
+import re
 from collections import Counter
 
 import numpy as np
@@ -10,7 +11,7 @@ from tests.comparing import assert_same_rows, column_of, rows_of
 from tests.llm.corpus import TEXTS, documents_in, plain_words, prose, table, with_clashing_columns
 from threadmood.llm.components import connected_components
 from threadmood.llm.hamming import hamming_links, index_tables, spanning_links
-from threadmood.llm.queries import near_duplicates
+from threadmood.llm.queries import near_duplicates, read_table
 from threadmood.llm.simhash import drop_near_duplicates
 
 
@@ -88,3 +89,10 @@ def test_exactly_one_row_of_each_group_stays(spark):
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns and set(column_of(kept, "member")) == {"mine"}
     assert_same_rows(kept.select("doc_id", "text"), [rows[n] for n in (1, 3, 4, 5, 7)])
+
+
+def test_dropping_shuffles_the_texts_once_and_after_their_repeats(spark, sample_dir, capsys):
+    drop_near_duplicates(read_table(spark, sample_dir, "documents")).explain()
+    above_the_texts = capsys.readouterr().out.partition("FileScan")[0]
+    assert above_the_texts.count("Exchange") == 1
+    assert re.search(r"Exchange .*\n.*WindowGroupLimit.*Partial", above_the_texts)

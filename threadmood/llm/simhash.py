@@ -62,15 +62,17 @@ def drop_near_duplicates(
     members = _members(docs, shingle_words, max_distance)
     leaders = members.where(F.col("member") == F.col("leader")).select("member").distinct()
     tiebreak = F.xxhash64(F.struct("*").dropFields("text").cast("string"))
-    # Repeats are dropped before the one shuffle of the texts, which the join then reuses.
+    # Repeats are dropped before the one shuffle of the texts, which the join then reuses. Spark
+    # would move a semi join below that step, and shuffle them twice.
     unique = first_per_key(wrap(docs, member=_member(), lot=tiebreak), ["member"], ["lot"])
-    return unwrap(unique.join(per_document(leaders), "member", "semi"))
+    return unwrap(unique.join(per_document(leaders), "member"))
 
 
 def _member() -> Column:
     """Tells rows apart by id and text, and orders them by id with null last."""
-    unnamed = F.col("doc_id").isNull().alias("unnamed")
-    return F.struct(unnamed, "doc_id", F.xxhash64("text").alias("text_hash"))
+    member = F.struct(F.col("doc_id").isNull(), "doc_id", F.xxhash64("text"))
+    # With nullable fields, as when it is read back, a join needs no cast and so no new shuffle.
+    return member.cast("struct<unnamed: boolean, doc_id: long, text_hash: long>")
 
 
 def _members(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
