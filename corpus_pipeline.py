@@ -33,7 +33,9 @@ def drop_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     Every row stays, even if it is left empty, and a null text stays null. Rows of one id take
     nothing from each other, and a null id comes last.
     """
-    cut = dedup_lines(wrap(docs, doc_id=F.col("doc_id"), text=F.col("text")))
+    rows = wrap(docs, doc_id=F.col("doc_id"), text=F.col("text"))
+    # The wrapped text is replaced in the end, so it need not cross the shuffle too.
+    cut = dedup_lines(rows.withColumn("row", F.col("row").withField("text", F.lit(""))))
     changes = {"text": F.col("text")}
     if "n_chars" in docs.columns:
         n_chars = F.length("text").cast(docs.schema["n_chars"].dataType)
