@@ -131,6 +131,6 @@ def test_blocks_carry_every_row_whatever_its_size():
 
 def test_hashes_that_differ_only_in_their_last_bits_are_told_apart(tmp_path):
     keys, folder = np.array([9, 3, 2**20, 5], np.uint64), tmp_path.as_uri()
-    arrays = HashArrays(folder, {0: write_shard(folder, keys, [keys * 2])}, shards=2, width=1)
-    asked = np.array([5, 4, 9, 10, 3, 2**20, 2**20 + 1, 2**63 + 5], np.uint64)
+    arrays = HashArrays(folder, {0: write_shard(folder, 2, keys << 15, [keys * 2])}, 2, width=1)
+    asked = np.array([5, 4, 9, 10, 3, 2**20, 2**20 + 1, 2**48 + 5], np.uint64) << 15
     assert arrays.find(asked).tolist() == [[10, 0, 18, 0, 6, 2**21, 0, 0]]

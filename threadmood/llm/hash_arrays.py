@@ -13,19 +13,21 @@ from threadmood.llm.buffers import run_starts
 from threadmood.llm.tallies import hash_rows, narrowed, shard_of
 
 
-def write_shard(folder: str, keys: np.ndarray, columns: Sequence[np.ndarray]) -> str:
+def write_shard(folder: str, shards: int, keys: np.ndarray, columns: Sequence[np.ndarray]) -> str:
     """Store the rows of one shard in a new file, and return its name.
 
-    The shard stands for the top bits of its hashes, so only their low 48 bits are stored, and each
+    The shard stands for the top bits of its hashes, so only the next 48 bits are stored, and each
     distinct row of counts is stored once. The name is unique, so a task that runs again, or twice
     at the same time, cannot damage a file that is in use.
     """
-    order = np.argsort(keys << 16)
-    _, first, codes = np.unique(hash_rows(columns), return_index=True, return_inverse=True)
+    order = np.argsort(keys * shards)
+    codes = pa.array(hash_rows(columns)).dictionary_encode().indices.to_numpy()
+    example = np.zeros(codes.max() + 1, np.int64)
+    example[codes] = np.arange(len(codes))
     names = [str(number) for number in range(len(columns))]
-    distinct = pa.StructArray.from_arrays([narrowed(column[first]) for column in columns], names)
+    distinct = pa.StructArray.from_arrays([narrowed(column[example]) for column in columns], names)
     rows = pa.DictionaryArray.from_arrays(narrowed(codes)[order], distinct)
-    batch = pa.record_batch([*_stored_bits(keys[order]), rows], ["high", "low", "row"])
+    batch = pa.record_batch([*_stored_bits(keys[order], shards), rows], ["high", "low", "row"])
 
     name = f"{uuid.uuid4().hex}.arrow"
     with create_file(folder, name) as file, pa.ipc.new_file(file, batch.schema) as writer:
@@ -68,7 +70,7 @@ class HashArrays:
             if homes[start] not in self._files:
                 continue
             highs, lows, codes, *columns = self._arrays(homes[start])
-            (high, low), last = _stored_bits(keys[start:stop]), len(highs) - 1
+            (high, low), last = _stored_bits(keys[start:stop], self._shards), len(highs) - 1
             at = np.searchsorted(highs, high).clip(max=last)
             while (before := (highs[at] == high) & (lows[at] < low) & (at < last)).any():
                 at += before
@@ -90,8 +92,10 @@ class HashArrays:
         return self._mapped[shard]
 
 
-def _stored_bits(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    return (keys >> 16).astype(np.uint32), keys.astype(np.uint16)
+def _stored_bits(keys: np.ndarray, shards: int) -> tuple[np.ndarray, np.ndarray]:
+    """Where hashes lie in their shard's range. Sorted hashes thus walk a file front to back."""
+    places = keys * shards
+    return (places >> 32).astype(np.uint32), (places >> 16).astype(np.uint16)
 
 
 def _is_mounted(folder: str) -> bool:

@@ -228,13 +228,13 @@ def _store_words(folder: str, shards: int, shard: int, tally: Tally) -> list[dic
     (counts,) = tally.sums
     ranks = np.argsort(np.argsort(~counts, kind="stable"))
     ids = narrowed(FIRST_WORD_ID + ranks * shards + shard)
-    file = write_shard(folder, hash_rows(tally.words), [counts, ids])
+    file = write_shard(folder, shards, hash_rows(tally.words), [counts, ids])
     return [_record(shard, _VOCABULARY, file, counts)]
 
 
 def _store_ngrams(folder: str, shards: int, shard: int, tally: Tally) -> list[dict]:
     """Store a shard of one order, and send what the next lower order needs of it."""
-    file = write_shard(folder, hash_rows(tally.words), tally.sums)
+    file = write_shard(folder, shards, hash_rows(tally.words), tally.sums)
     record = _record(shard, len(tally.words), file, tally.sums[0])
     if len(tally.words) == 1:
         return [record]

@@ -61,7 +61,8 @@ class Tally(NamedTuple):
         starts = run_starts(keys[order])
         sums = (np.concatenate(column)[order] for column in zip(*(part.sums for part in parts)))
         totals = [narrowed(np.add.reduceat(column, starts, dtype=np.uint64)) for column in sums]
-        return cls([column[order[starts]] for column in words], totals)
+        firsts = order[starts]
+        return cls([column[firsts] for column in words], totals)
 
     def to_blocks(self, shards: int) -> Iterator[tuple[int, bytes]]:
         """The rows of each shard, compressed.
