@@ -95,6 +95,18 @@ def test_what_fails_validation_is_left_alone(spark):
     assert rewritten(spark, HARMLESS) == HARMLESS
 
 
+def test_capitals_and_digits_beside_a_value_do_not_hide_it(spark):
+    cases = [
+        ("", "BE68 5390 0754 7034", " BIC GKCCBEBB"),
+        ("pay to ", "ES91 2100 0418 4502 0005 1332", " 250 EUR"),
+        ("since 2024 ", "4111 1111 1111 1111", " 123"),
+    ]
+    hidden = rewritten(spark, ["".join(case) for case in cases])
+    alone = rewritten(spark, [value for _, value, _ in cases])
+    for (before, value, after), text, pseudonym in zip(cases, hidden, alone):
+        assert pseudonym != value and text == before + pseudonym + after
+
+
 def test_the_end_of_a_very_long_text_is_covered(spark):
     opening = prose(0, 100_000) + "a" * 100_000
     (text,) = rewritten(spark, [f"{opening} 192.0.2.17"])

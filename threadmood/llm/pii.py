@@ -35,7 +35,11 @@ def pseudonymize(docs: DataFrame, key: bytes, formats: Sequence[Format] = FORMAT
 
 
 def restore(docs: DataFrame, key: bytes, formats: Sequence[Format] = FORMATS) -> DataFrame:
-    """Undo ``pseudonymize`` with the same key. A one-digit day or month may gain a leading zero."""
+    """Undo ``pseudonymize`` with the same key.
+
+    A one-digit day or month may gain a leading zero. If four more digits stand right before a card
+    number in groups, they may pass for its first group, and the number does not come back.
+    """
     return _rewritten(docs, key, -1, formats)
 
 
@@ -66,11 +70,19 @@ def _rewrite(key: bytes, steps: int, formats: Sequence[Format], texts: pa.Array)
     return pa.array(results, pa.struct({"text": pa.string(), "spans": pa.list_(_SPAN)}))
 
 
+def _all_matches(pattern: str, text: str) -> Iterator[re.Match]:
+    """Overlapping matches too, so that an invalid one cannot hide a value that starts inside it."""
+    search, start = re.compile(pattern).search, 0
+    while match := search(text, start):
+        yield match
+        start = match.start() + 1
+
+
 def _replacements(
     text: str, key: bytes, steps: int, formats: Sequence[Format]
 ) -> Iterator[tuple[re.Match, str, str]]:
     """The valid matches from left to right, each with its kind and pseudonym; none overlap."""
-    candidates = [(match, form) for form in formats for match in re.finditer(form.pattern, text)]
+    candidates = [(match, form) for form in formats for match in _all_matches(form.pattern, text)]
     read = 0
     for match, form in sorted(candidates, key=lambda candidate: candidate[0].start()):
         if match.start() < read:

@@ -22,7 +22,33 @@ DAYS = range(date(1900, 1, 1).toordinal(), date(2100, 1, 1).toordinal())
 SSN_FIELDS = [area for area in range(1, 900) if area != 666], range(1, 100), range(1, 10_000)
 # The octets of an IPv4 address, by their number of digits.
 OCTETS = {1: range(10), 2: range(10, 100), 3: range(100, 256)}
-
+# The countries that issue IBANs, by the length that ISO 13616 registers for theirs.
+IBAN_COUNTRIES = {
+    15: "NO",
+    16: "BE",
+    18: "DK FI FK FO GL NL SD",
+    19: "MK SI",
+    20: "AT BA EE KZ LT LU MN XK",
+    21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA",
+    23: "AE GI IL IQ OM SO TL",
+    24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "LY PT ST",
+    26: "IS TR",
+    27: "BI DJ FR GR IT MC MR SM",
+    28: "AL AZ BY CY DO GT HN HU LB NI PL SV",
+    29: "BR EG PS QA UA",
+    30: "JO KW MU YE",
+    31: "MT SC",
+    32: "LC",
+    33: "RU",
+}
+
+# The country tells where an IBAN ends if capitals or digits follow it, such as a bank's code.
+_REGISTERED_IBAN = "|".join(
+    f"(?:{countries.replace(' ', '|')})[0-9]{{2}}(?: ?[0-9A-Z]){{{length - 4}}}"
+    for length, countries in IBAN_COUNTRIES.items()
+)
 _MONTH = "|".join([*MONTHS, *(name[:3] for name in MONTHS)])
 _YEAR = "(?:19|20)[0-9]{2}"
 
@@ -142,6 +168,7 @@ FORMATS = (
         r"(?<![\w.%+-])[\w.%+-]{1,64}+@(?:[\w-]{1,63}\.){1,8}[A-Za-z]{2,24}(?![0-9A-Za-z])",
         _email,
     ),
+    Format("iban", _apart(f"(?=[A-Z]{{2}}[0-9])(?:{_REGISTERED_IBAN})"), _iban),
     Format("iban", _apart("[A-Z]{2}[0-9]{2}(?: ?[0-9A-Z]{4}){2,7}(?: ?[0-9A-Z]{1,3})?"), _iban),
     Format("card", _apart("[2-9][0-9]{12,18}|[2-9][0-9]{3}(?:[ -][0-9]{4}){3}"), _card),
     Format("card", _apart("3[0-9]{3}[ -][0-9]{6}[ -][0-9]{4,5}"), _card),
