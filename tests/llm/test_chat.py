@@ -61,6 +61,14 @@ def test_random_logs_with_one_huge_conversation_match_brute_force(spark, setting
     assert read_back(format_chats(table(spark, TURNS, rows), turns_per_row=64)) == maximal(rows)
 
 
+def test_snapshots_are_found_on_both_sides_of_the_length_of_a_row(spark):
+    logs = {1: "ab", 2: "abc", 3: "abcd", 4: "abcde", 5: "xy", 6: "xy"}
+    rows = [(n, i, "user", text) for n in logs for i, text in enumerate(logs[n])]
+    log = table(spark, TURNS, rows + rows[-2:] * 3)
+    found = read_back(format_chats(log, turns_per_row=3))
+    assert found == maximal(rows) and found.keys() == {4, 5}
+
+
 def test_nulls_repeats_and_ties_have_their_place(spark):
     long_text = "word " * 200_000
     rows = [(1, None, "user", "last"), (1, 0, None, None), (None, 0, "user", "stray")]

@@ -6,11 +6,12 @@ only the beginning of a longer one. Everything here is a DataFrame operation.
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from threadmood.llm.columns import or_empty
 from threadmood.llm.joins import broadcast_if_small
+from threadmood.operators.lookup import Lookup
 from threadmood.operators.ranking import with_rank, with_running_total
 from threadmood.runtime import materialize
 
@@ -51,10 +52,10 @@ def format_chats(
         ``start`` (from 0) and ``length`` of its content in code points, for masking the loss.
     """
     turns = _turns(log)
-    placed = materialize(with_rank(turns.select(*_TURN).distinct(), ["conv_id"], ["order"]))
-    prefixes = materialize(_prefix_hashes(placed))
+    short, long = _placed(turns.select(*_TURN), turns_per_row)
+    prefixes = materialize(_prefix_hashes(short, long))
     part = F.floor((F.col("place") - 1) / turns_per_row).cast("int")
-    continued = placed.where(F.col("place") > turns_per_row).select(*_TURN, part.alias("part"))
+    continued = long.where(F.col("place") > turns_per_row).select(*_TURN, part.alias("part"))
     kept_parts = (
         prefixes.where((F.col("place") - 1) % turns_per_row == 0)
         .select("conv_id", part.alias("part"))
@@ -86,17 +87,46 @@ def _turns(log: DataFrame) -> DataFrame:
     )
 
 
-def _prefix_hashes(turns: DataFrame) -> DataFrame:
+def _placed(turns: DataFrame, max_turns: int) -> tuple[DataFrame, DataFrame]:
+    """The distinct turns with their ``place``: those of short conversations, and those of long.
+
+    A conversation of up to ``max_turns`` rows is numbered in one task, after one shuffle. Only the
+    longer ones need to be cut into sorted ranges.
+    """
+    sizes = turns.groupBy("conv_id").agg(F.count("*").alias("rows"))
+    long_ones = Lookup.measure(materialize(sizes.where(F.col("rows") > max_turns)), "conv_id")
+    in_order = Window.partitionBy("conv_id").orderBy("order")
+    short = (
+        long_ones.join(turns, ["order"], "left")
+        .where(F.col("rows").isNull())
+        .select(*_TURN)
+        .repartition("conv_id")
+        .distinct()
+        .withColumn("place", F.row_number().over(in_order).cast("long"))
+    )
+    if not long_ones.size:
+        return short, short.limit(0)
+    long = long_ones.join(turns, ["order"], "semi").distinct()
+    return short, materialize(with_rank(long, ["conv_id"], ["order"]))
+
+
+def _prefix_hashes(short: DataFrame, long: DataFrame) -> DataFrame:
     """Each turn's ``place``, the ``prefix`` hash of the turns up to it, and whether it ``is_last``.
 
     The hash is a running sum of positive 92-bit terms, one for each place and content. Being a sum,
     it can roll through a conversation of any length in parallel slices.
     """
-    placed = with_rank(turns.select(*_TURN).distinct(), ["conv_id"], ["order"])
     high = F.shiftrightunsigned(F.xxhash64("place", "order.digest"), 4).cast("decimal(19, 0)")
     low = F.shiftrightunsigned(F.xxhash64("order.digest", "place"), 32)
-    terms = placed.withColumn("term", (high * 2**32 + low + 1).cast("decimal(28, 0)"))
-    return with_running_total(terms, ["conv_id"], ["place"], "term").select(
+    term = (high * 2**32 + low + 1).cast("decimal(28, 0)").alias("term")
+    short, long = (turns.select("conv_id", "place", term) for turns in (short, long))
+    whole = Window.partitionBy("conv_id")
+    rolled = short.select(
+        "*",
+        F.sum("term").over(whole.orderBy("place")).alias("running_total"),
+        F.sum("term").over(whole).alias("group_total"),
+    )
+    return rolled.unionByName(with_running_total(long, ["conv_id"], ["place"], "term")).select(
         "conv_id",
         "place",
         F.col("running_total").alias("prefix"),
