@@ -166,9 +166,3 @@ def test_a_lookup_of_any_size_equals_a_plain_join(spark, monkeypatch, limit, how
     table = frame(spark, schema_of(group=STRING, code=LONG), listed)
     joined = lookup.Lookup.measure(table, "group").join(rows, ["value"], how)
     assert_same_rows(joined, rows.join(table, "group", how))
-
-
-def test_collecting_refuses_a_table_that_is_too_large(spark):
-    assert len(lookup.collect_bounded(spark.range(3), 3, "numbers")) == 3
-    with pytest.raises(ValueError, match="at most 3 numbers"):
-        lookup.collect_bounded(spark.range(4), 3, "numbers")

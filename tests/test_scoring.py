@@ -15,7 +15,8 @@ from tests.plain_scoring import plain_scores
 from threadmood import schemas
 from threadmood.operators import lookup
 from threadmood.schemas import LONG, METRICS, MODEL_METRICS, STRING, schema_of
-from threadmood.scoring.code_model import CodeClassifier, answer_each
+from threadmood.scoring import code_model
+from threadmood.scoring.code_model import CodeClassifier, StorageFault, answer_each, bag_of_words
 from threadmood.scoring.scorer import Scorer, score_with_symbols
 from threadmood.scoring.starter import starter_scorer
 
@@ -160,6 +161,27 @@ def test_a_classifier_that_cannot_load_leaves_the_other_models_running(spark, sc
     assert_same_rows(scores, [(0, None, *plain_scores("good")[1:])])
 
 
+@pytest.mark.parametrize("limit", [0, lookup.BROADCAST_BYTES])
+def test_word_weights_of_any_size_give_the_same_answers(spark, monkeypatch, limit):
+    monkeypatch.setattr(lookup, "BROADCAST_BYTES", limit)
+    weights = spark.sql("VALUES ('good', 2D), ('bad', -3D), ('rare', 1D) AS t(word, weight)")
+    texts = texts_frame(spark, ["Good day", "good BAD", "12", "four words too many"])
+    scores = CodeClassifier(bag_of_words(weights, 0.0, 3), 3).apply(texts)
+    expected = [1 / (1 + math.exp(-2)), -1 / (1 + math.exp(-1)), 0.5, None]
+    assert column_of(scores, "flair") == pytest.approx(expected)
+
+
+def test_unreadable_weights_are_not_blamed_on_the_texts(spark, monkeypatch):
+    def unreachable(folder):
+        raise OSError("The storage does not answer.")
+
+    monkeypatch.setattr(lookup, "BROADCAST_BYTES", 0)
+    load = bag_of_words(spark.sql("SELECT 'good' AS word, 2D AS weight"), 0.0, 3)
+    monkeypatch.setattr(code_model.ds, "dataset", unreachable)
+    with pytest.raises(StorageFault):
+        answer_each(load(), ["good", "day"])
+
+
 def test_answers_are_never_shifted_onto_another_text():
     def skips_blanks(texts):
         return [(text, 1.0) for text in texts if text]

@@ -5,8 +5,11 @@ import math
 import sys
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import pandas as pd
+import pyarrow as pa
+import pyarrow.dataset as ds
 import regex
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
@@ -14,7 +17,8 @@ from pyspark.sql import functions as F
 
 from threadmood.functions.scores import NEGATIVE, POSITIVE, signed_confidence
 from threadmood.functions.text import WORD_PATTERN
-from threadmood.operators.lookup import collect_bounded
+from threadmood.operators.lookup import Lookup
+from threadmood.runtime import scratch_folder
 
 # This module's code travels with the tasks, so executors need not have the library installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -23,11 +27,14 @@ Answer = tuple[str | None, float | None]
 TextModel = Callable[[Sequence[str]], Sequence[Answer]]
 
 DEFAULT_BATCH_SIZE = 1000
-MAX_WORD_WEIGHTS = 2_000_000
 
 _NO_ANSWER: Answer = (None, None)
 
 
+class StorageFault(Exception):
+    """Raised by a model that cannot reach its data. No text is to blame, so the task fails."""
+
+
 def answer_each(model: TextModel, texts: Sequence[str]) -> list[Answer]:
     """Ask the model about a batch, halving a batch that fails until the bad texts stand alone."""
     try:
@@ -35,6 +42,8 @@ def answer_each(model: TextModel, texts: Sequence[str]) -> list[Answer]:
         if len(answers) != len(texts):
             raise ValueError(f"{len(answers)} answers for {len(texts)} texts")
         return answers
+    except StorageFault:
+        raise
     except Exception as error:
         if len(texts) == 1:
             logging.getLogger(__name__).info("The classifier failed on a text: %r", error)
@@ -113,8 +122,27 @@ class BagOfWordsModel:
 
 
 def bag_of_words(word_weights: DataFrame, bias: float, max_words: int) -> Callable[[], TextModel]:
-    """A ``CodeClassifier.load`` function for a table of ``word`` and ``weight``."""
+    """A ``CodeClassifier.load`` function for a table of ``word`` and ``weight`` of any size.
+
+    A table that is too large to broadcast is stored in the shared folder, which Arrow's file
+    systems must then be able to reach, and each batch reads the weights of its own words.
+    """
     table = word_weights.select("word", "weight").dropna()
-    weights = dict(collect_bounded(table, MAX_WORD_WEIGHTS, "word weights"))
-    shared = table.sparkSession.sparkContext.broadcast(weights)
-    return lambda: BagOfWordsModel(shared.value, bias, max_words)
+    if Lookup.measure(table, "word").fits_broadcast:
+        shared = table.sparkSession.sparkContext.broadcast(dict(table.collect()))
+        return lambda: BagOfWordsModel(shared.value, bias, max_words)
+    folder = scratch_folder(table.sparkSession, "weights")
+    table.write.parquet(folder)
+    return lambda: partial(_answer_from_storage, folder, bias, max_words)
+
+
+def _answer_from_storage(
+    folder: str, bias: float, max_words: int, texts: Sequence[str]
+) -> list[Answer]:
+    words = {word.lower() for text in texts for word in regex.findall(WORD_PATTERN, text)}
+    wanted = ds.field("word").isin(pa.array(words, pa.string()))
+    try:
+        found = ds.dataset(folder).to_table(filter=wanted).to_pydict()
+    except (OSError, pa.ArrowException) as error:
+        raise StorageFault(f"The weights at {folder} cannot be read.") from error
+    return BagOfWordsModel(dict(zip(found["word"], found["weight"])), bias, max_words)(texts)
