@@ -373,6 +373,21 @@ def test_the_workflow_writes_every_file_for_the_posts_that_count(
     assert panels["model_points"].count() == backfilled.count() == len(flairs)
 
 
+def test_a_further_workflow_adds_its_posts_behind_the_stored_ones(spark, scorer, tmp_path):
+    early, late = fetch(1, "a", "2024-01-01 08:00"), fetch(2, "c", "2024-01-02 10:30")
+    same_second = fetch(3, "b", "2024-01-02 10:30", title="awful")
+    written = []
+    for number, rows in enumerate([[late], [early, late, same_second]]):
+        archive = write_table(tmp_path / f"archive{number}.parquet", ARCHIVE, rows)
+        selection = {"community": "pottery", "end": "2024-01-03"}
+        run_workflow(spark, archive, f"{tmp_path}/out", scorer, **selection)
+        written.append(last_write(tmp_path / "out/history"))
+    (stored,), (added, kept) = written
+    assert kept == stored
+    assert (added["id"], added["run_id"]) == ("a", 2) and added["seq"] > kept["seq"]
+    assert len(all_writes(tmp_path / "out/history")) == 3
+
+
 def test_one_communitys_panel_is_read_from_its_own_shard(spark, tmp_path):
     rows = [score(seq, "2024-01-01", community=name) for seq, name in enumerate([*"aab", None])]
     log = write_table(tmp_path / "log.parquet", HISTORY, rows)

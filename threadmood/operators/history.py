@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from threadmood.functions.numbers import finite
 from threadmood.functions.scores import emotion
 from threadmood.functions.times import Moment, within
-from threadmood.operators.ranking import first_per_key
+from threadmood.operators.ranking import Order, first_per_key
 from threadmood.schemas import HEADLINE_METRICS, METRICS, MODEL_METRICS
 
 # The ways of telling that a row repeats an earlier one, and the columns that each compares.
@@ -60,14 +60,15 @@ def in_time_order(scores: DataFrame) -> DataFrame:
     return scores.orderBy(F.asc_nulls_last("timestamp"), "seq")
 
 
-def drop_repeats(history: DataFrame, repeats: str = "time") -> DataFrame:
+def drop_repeats(history: DataFrame, repeats: str = "time", order: Order = ("seq",)) -> DataFrame:
     """The rows that repeat no earlier one.
 
     Args:
         repeats: one of ``REPEAT_KEYS``. Only ``post`` keeps all the posts of one second.
+        order: what makes a row the earlier one.
     """
     keyed = history.withColumn("post_key", post_key())
-    return first_scores(keyed, REPEAT_KEYS[repeats]).drop("post_key")
+    return first_per_key(keyed, REPEAT_KEYS[repeats], order).drop("post_key")
 
 
 def clean(history: DataFrame, repeats: str = "time") -> DataFrame:

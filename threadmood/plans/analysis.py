@@ -8,7 +8,13 @@ from pyspark.sql import functions as F
 
 from threadmood.functions.text import combine_text
 from threadmood.functions.times import HOUR, Width, as_width
-from threadmood.operators.history import REPEAT_COLUMNS, clean, finite_metrics
+from threadmood.operators.history import (
+    REPEAT_COLUMNS,
+    clean,
+    drop_repeats,
+    finite_metrics,
+    union_scores,
+)
 from threadmood.operators.posts import has_text, prepare_texts
 from threadmood.operators.ranking import with_sequence
 from threadmood.operators.series import bucketize
@@ -58,6 +64,22 @@ def append_scores(
         return history.append(_as_run(numbered, last_run + 1 if run_id is None else run_id), label)
 
 
+def append_and_clean(
+    history: StoredTable, scores: DataFrame, order: Sequence[str], repeats: str = "time"
+) -> DataFrame:
+    """Add a run to the history and clean it, with one sort and one write, and return it as stored.
+
+    Args:
+        order: the columns that decide between repeats within the run. Stored rows beat them all.
+    """
+    last_seq, last_run = _end_of(history)
+    rows = union_scores(history.read(), _as_run(scores, last_run + 1))
+    precedence = [F.asc_nulls_last("seq"), *order]
+    kept = finite_metrics(drop_repeats(rows, repeats, precedence))
+    placed = with_sequence(kept, [F.asc_nulls_last("timestamp"), *precedence], "place", last_seq)
+    return history.replace(placed.withColumn("seq", F.coalesce("seq", "place")))
+
+
 def record_texts(records: DataFrame) -> DataFrame:
     """The texts of parsed posts-file records, with their origin and ``timestamp``."""
     timestamp = F.col("publish_date").alias("timestamp")

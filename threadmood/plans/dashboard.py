@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadmood.functions.times import Moment
-from threadmood.operators.history import clean, drop_repeats, finite_metrics, in_range, with_emotion
+from threadmood.operators.history import drop_repeats, finite_metrics, in_range, with_emotion
 from threadmood.operators.posts import prepare_texts
-from threadmood.plans.analysis import append_scores, write_buckets
+from threadmood.plans.analysis import append_and_clean, write_buckets
 from threadmood.plans.collect import collect
 from threadmood.reports.panels import all_panels
 from threadmood.runtime import materialize, run_together
@@ -99,8 +99,8 @@ def run_workflow(
 
     history = stored_history(spark, f"{output_folder}/history")
     scores = scorer.score(prepare_texts(posts, "id", F.col("publish_date").alias("timestamp")))
-    append_scores(history, scores.withColumn("community", F.lit(community)), ["id"])
-    cleaned = history.replace(clean(history.read(), repeats))
+    run = scores.withColumn("community", F.lit(community))
+    cleaned = append_and_clean(history, run, ["id"], repeats)
 
     buckets = partial(write_buckets, cleaned, f"{output_folder}/buckets")
     dashboard = partial(_write_panels, in_range(cleaned), f"{output_folder}/dashboard")
