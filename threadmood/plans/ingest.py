@@ -1,6 +1,7 @@
 """Jobs that load raw files into typed tables and quarantine what cannot be used."""
 
 import logging
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +12,7 @@ from threadmood.functions.times import utc_day
 from threadmood.operators.lookup import Lookup, matching
 from threadmood.operators.posts import has_creation_time, publish_time
 from threadmood.operators.ranking import first_per_key
-from threadmood.runtime import cached, materialize
+from threadmood.runtime import cached, materialize, run_together
 from threadmood.schemas import ARCHIVE, ARCHIVE_PARTITION, LISTING, LONG, SCORES, schema_of
 from threadmood.sources.csv_text import accepted, rejected
 from threadmood.sources.files import Location
@@ -86,13 +87,14 @@ def load_listings(
             if exists:
                 fetches = _not_loaded(fetches, dumps, read_parquet(spark, archive_path, _LOADED))
             writer = fetches.hint("rebalance", ARCHIVE_PARTITION).write.mode("append")
-            writer.partitionBy(ARCHIVE_PARTITION).parquet(archive_path)
+            load = partial(writer.partitionBy(ARCHIVE_PARTITION).parquet, archive_path)
             unusable = unloadable(parsed, "dump")
             if is_stored_table(spark, quarantine_path):
                 earlier = StoredTable(spark, quarantine_path, unusable.schema).read()
                 unusable = matching(unusable, earlier.select("dump").distinct(), "anti")
-            quarantined = quarantine(quarantine_path, unusable).drop("dump")
-    return Import(read_parquet(spark, archive_path, _LOADED), quarantined)
+            set_aside = partial(quarantine, quarantine_path, unusable)
+            _, quarantined = run_together(spark, [load, set_aside])
+    return Import(read_parquet(spark, archive_path, _LOADED), quarantined.drop("dump"))
 
 
 def _not_loaded(fetches: DataFrame, dumps: DataFrame, archive: DataFrame) -> DataFrame:
