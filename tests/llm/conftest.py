@@ -8,9 +8,9 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.llm.corpus import AWKWARD, write_documents
+from tests.llm.plain_lloyd import write_embeddings
 from threadmood.llm.queries import TOKENIZER_FILE
 
-_EMBEDDINGS = pa.schema({"vec_id": pa.int64(), "embedding": pa.list_(pa.float32())})
 _CONVERSATIONS = pa.schema(
     {"conv_id": pa.int64(), "turn": pa.int64(), "role": pa.string(), "text": pa.string()}
 )
@@ -32,8 +32,7 @@ _AWKWARD_EMBEDDINGS = [
 
 def _write_tables(folder: Path, documents: list[tuple], embeddings: list[tuple]) -> str:
     write_documents(folder / "documents.parquet", documents)
-    vectors = [dict(zip(_EMBEDDINGS.names, row)) for row in embeddings]
-    pq.write_table(pa.Table.from_pylist(vectors, _EMBEDDINGS), folder / "embeddings.parquet")
+    write_embeddings(folder, embeddings)
     pq.write_table(_CONVERSATIONS.empty_table(), folder / "conversations.parquet")
     return str(folder)
 

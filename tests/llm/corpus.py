@@ -71,8 +71,8 @@ def documents_in(folder: str) -> list[dict]:
 def run_sql(folder: str, statement: str) -> pa.Table:
     """Run a statement in DuckDB over the corpus tables of a data folder."""
     with duckdb.connect(config={"threads": 1}) as connection:
-        for name in ("documents", "embeddings"):
-            connection.execute(f"CREATE VIEW {name} AS FROM '{folder}/{name}.parquet'")
+        for path in Path(folder).glob("*.parquet"):
+            connection.execute(f"CREATE VIEW {path.stem} AS FROM '{path}'")
         return pa.table(connection.sql(statement))
 
 

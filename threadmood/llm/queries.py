@@ -1,7 +1,8 @@
 """Each corpus operator applied to a whole table, beside the DuckDB SQL that states its result.
 
 A query takes a session and a folder that holds ``documents`` (doc_id, text, lang, source),
-``embeddings`` (vec_id, embedding) and ``conversations`` (conv_id, turn, role, text) as Parquet.
+``embeddings`` (vec_id, embedding, label) and ``conversations`` (conv_id, turn, role, text) as
+Parquet.
 """
 
 import os
@@ -9,7 +10,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from threadmood.llm.bpe import decode_documents, encode_documents
 from threadmood.llm.chat import format_chats
+from threadmood.llm.clustering import cluster_vectors, with_inertia
 from threadmood.llm.columns import or_empty, word_count
 from threadmood.llm.exact_dedup import ExactDeduplicator
 from threadmood.llm.language_id import identify_languages, train_identifier
@@ -18,9 +21,12 @@ from threadmood.llm.line_dedup import dedup_lines
 from threadmood.llm.mixing import cyclic_weights, mix_sources
 from threadmood.llm.packing import pack_pieces
 from threadmood.llm.pii import pseudonymize
+from threadmood.llm.quantization import compress_vectors
 from threadmood.llm.search import quantize, top_inner_products
 from threadmood.llm.simhash import near_duplicate_groups
 from threadmood.llm.tokenizing import token_pieces
+from threadmood.llm.vectors import fingerprint
+from threadmood.operators.lookup import Lookup
 from threadmood.runtime import materialize, scratch_folder
 from threadmood.session import configure
 
@@ -28,6 +34,7 @@ WEIGHT_PERIOD = 3
 SEQUENCE_TOKENS = 1024
 END_ID = 2
 TOKENIZER_FILE = "byte_bpe_50k.json"
+WORD_TOKENIZER_FILE = "word_bpe_49k.json"
 
 # The session setting that holds the key of the pseudonyms. Spark hides "secret" values in its logs.
 PSEUDONYM_KEY_SETTING = "spark.threadmood.pseudonyms.secret"
@@ -184,3 +191,110 @@ def near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's SimHash fingerprint, and the first document of its group of near copies."""
     groups = near_duplicate_groups(read_table(spark, sf_dir, "documents"))
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def _lloyd_sql(iterations: int) -> str:
+    """From ``pieces`` and ``entries0`` to the last ``entries<n>`` and their ``nearest<n>``."""
+    nearest = """
+nearest{0} AS MATERIALIZED (
+    SELECT number, part, piece, entry,
+           coalesce(list_sum([(p[1] - p[2]) * (p[1] - p[2]) FOR p IN list_zip(piece, centre)]), 0)
+               AS distance
+    FROM pieces JOIN entries{0} USING (part)
+    QUALIFY row_number() OVER (PARTITION BY number, part ORDER BY distance, entry) = 1)"""
+    moved = """,
+means{0} AS (
+    SELECT part, entry, position, floor(sum(x) / count(*))::BIGINT AS x
+    FROM (SELECT part, entry, unnest(piece) AS x, generate_subscripts(piece, 1) AS position
+          FROM nearest{0})
+    GROUP BY ALL),
+entries{1} AS MATERIALIZED (
+    SELECT part, entry, coalesce(mean, centre) AS centre FROM entries{0}
+    LEFT JOIN (SELECT part, entry, list(x ORDER BY position) AS mean FROM means{0} GROUP BY ALL)
+    USING (part, entry)),"""
+    steps = ((nearest + moved).format(step, step + 1) for step in range(iterations))
+    return "".join(steps) + nearest.format(iterations)
+
+
+def vector_codes(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each embedding as 16 indexes into fitted codebooks of 64 entries, and the error of that."""
+    embeddings = read_table(spark, sf_dir, "embeddings")
+    # As a struct, a null label equals another.
+    label = F.struct("label").alias("label")
+    vectors = embeddings.select("vec_id", label, quantize("embedding", 256).alias("vector"))
+    codebooks, coded = compress_vectors(vectors, parts=16, entries=64, iterations=2)
+    by_label = materialize(coded.groupBy("label").agg(F.try_sum("error").alias("label_error")))
+    return (
+        Lookup.measure(by_label, "label")
+        .join(coded, ["vec_id"])
+        .select(
+            "vec_id",
+            F.lower(F.hex("code")).alias("code"),
+            "error",
+            "label_error",
+            F.lit(fingerprint(codebooks)).alias("codebooks_sha256"),
+        )
+    )
+
+
+VECTOR_CODES_SQL = f"""
+WITH kept AS MATERIALIZED (
+    SELECT row_number() OVER (ORDER BY vec_id NULLS LAST, vector) AS number, *,
+           (max(len(vector)) OVER () + 15) // 16 AS length
+    FROM (SELECT *, [floor(256 * x::DOUBLE)::BIGINT FOR x IN embedding IF isfinite(x)] AS vector
+          FROM embeddings)
+    WHERE len(vector) = len(embedding)),
+pieces AS MATERIALIZED (
+    SELECT number, part,
+           [coalesce(vector[part * length + i + 1], 0) FOR i IN range(length)] AS piece
+    FROM (SELECT *, unnest(range(16)) AS part FROM kept)),
+entries0 AS (SELECT part, number - 1 AS entry, piece AS centre FROM pieces WHERE number <= 64),
+{_lloyd_sql(2)}
+SELECT vec_id, string_agg(printf('%02x', entry), '' ORDER BY part) AS code,
+       sum(distance)::BIGINT AS error,
+       (sum(sum(distance)) OVER (PARTITION BY label))::BIGINT AS label_error,
+       (SELECT sha256(array_to_string(flatten(list(centre ORDER BY part, entry)), ','))
+        FROM entries2) AS codebooks_sha256
+FROM nearest2 JOIN kept USING (number) GROUP BY number, vec_id, label
+"""
+
+
+def encoded_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The number of each document's tokens, and digests of their ids and of their decoded text."""
+    tokenizer_file = os.path.join(os.environ["TOKENIZER_DIR"], WORD_TOKENIZER_FILE)
+    docs = read_table(spark, sf_dir, "documents")
+    encoded = encode_documents(docs, tokenizer_file, word_by_word=True)
+    return decode_documents(encoded, tokenizer_file).select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+        "n_chunks",
+        "n_shared",
+    )
+
+
+def vector_clusters(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each embedding's cluster among eight, after ten iterations of exact integer k-means."""
+    embeddings = read_table(spark, sf_dir, "embeddings")
+    vectors = embeddings.select("vec_id", quantize("embedding", 1024).alias("vector"))
+    centroids, clustered = cluster_vectors(vectors, k=8, iterations=10, dimensions=64, seed=3)
+    digests = F.lit([fingerprint(centroid) for centroid in centroids]).cast("array<string>")
+    return with_inertia(clustered).withColumn("centroid_sha256", digests[F.col("cluster")])
+
+
+VECTOR_CLUSTERS_SQL = f"""
+WITH pieces AS MATERIALIZED (
+    SELECT row_number() OVER (ORDER BY sha256('3:' || vec_id) NULLS LAST) AS number, vec_id,
+           0 AS part, piece
+    FROM (SELECT *, [floor(1024 * x::DOUBLE)::BIGINT FOR x IN embedding IF isfinite(x)] AS piece
+          FROM embeddings)
+    WHERE len(embedding) = 64 AND len(piece) = 64),
+entries0 AS (SELECT part, number - 1 AS entry, piece AS centre FROM pieces WHERE number <= 8),
+{_lloyd_sql(10)}
+SELECT vec_id, entry::INTEGER AS cluster, distance::BIGINT AS distance,
+       (sum(distance) OVER (PARTITION BY entry))::BIGINT AS cluster_inertia,
+       (sum(distance) OVER ())::BIGINT AS inertia,
+       sha256(array_to_string(centre, ',')) AS centroid_sha256
+FROM nearest10 JOIN entries10 USING (entry) JOIN (SELECT number, vec_id FROM pieces) USING (number)
+"""
