@@ -20,6 +20,9 @@ from threadmood.llm.bpe import decode_documents, encode_documents
 from threadmood.llm.content_chunks import cut_into_chunks, rolling_hashes
 from threadmood.llm.queries import TOKENIZER_FILE, WORD_TOKENIZER_FILE, encoded_documents
 from threadmood.llm.splicing import Splicer
+from threadmood.llm.word_ids import reads_word_by_word
+
+NAMES = [WORD_TOKENIZER_FILE, TOKENIZER_FILE]
 
 # Made-up fragments whose tokens depend on their neighbours.
 FRAGMENTS = [
@@ -80,13 +83,19 @@ def test_a_passage_gives_the_same_chunks_wherever_it_stands():
     assert any(chunk[-1:].isalpha() and after[:1].isalpha() for chunk, after in pairwise(alone))
 
 
-@pytest.mark.parametrize(
-    ("name", "word_by_word"),
-    [(WORD_TOKENIZER_FILE, True), (WORD_TOKENIZER_FILE, False), (TOKENIZER_FILE, False)],
-)
-def test_joins_are_mended_wherever_they_fall(name, word_by_word):
+def test_words_are_remembered_only_for_a_tokenizer_that_allows_it():
+    by_words, by_bytes = (Tokenizer.from_file(tokenizer_path(name)) for name in NAMES)
+    assert reads_word_by_word(by_words) and not reads_word_by_word(by_bytes)
+    text = " ".join(f"{letter} x{letter}{letter}?!" for letter in map(chr, range(0x500)))
+    assert spliced(Splicer(by_words.to_str()), text, []) == plain_ids(by_words, text)
+    by_words.add_tokens(["two words"])
+    assert not reads_word_by_word(by_words)
+
+
+@pytest.mark.parametrize("name", NAMES)
+def test_joins_are_mended_wherever_they_fall(name):
     definition = Path(tokenizer_path(name)).read_text()
-    splicer, tokenizer = Splicer(definition, word_by_word), Tokenizer.from_str(definition)
+    splicer, tokenizer = Splicer(definition), Tokenizer.from_str(definition)
     for seed in range(600):
         text = jumble(seed, 120)
         cuts = sorted(Random(seed).sample(range(1, len(text)), seed % 12))
@@ -102,7 +111,7 @@ def test_a_window_widens_until_a_join_has_no_more_effect():
         assert spliced(splicer, text, [cut, cut + 200]) == plain_ids(tokenizer, text)
 
 
-@pytest.mark.parametrize("name", [WORD_TOKENIZER_FILE, TOKENIZER_FILE])
+@pytest.mark.parametrize("name", NAMES)
 def test_shared_passages_are_reused_across_tasks_and_change_no_id(spark, setting, name):
     setting("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
     passage = jumble(99, 1500)
@@ -110,8 +119,8 @@ def test_shared_passages_are_reused_across_tasks_and_change_no_id(spark, setting
     texts += [text for _, text, *_ in AWKWARD]
     texts += ["x" * 50_000, jumble(5, 9000).replace(" ", "")] * 2
     docs = with_clashing_columns(table(spark, TEXTS, enumerate(texts)), "partition", "ids")
-    path, settings = tokenizer_path(name), {"chunk_bytes": 64, "section_bytes": 9000}
-    encoded = encode_documents(docs, path, word_by_word=name == WORD_TOKENIZER_FILE, **settings)
+    path = tokenizer_path(name)
+    encoded = encode_documents(docs, path, chunk_bytes=64, section_bytes=9000)
     found, tokenizer = rows_of(decode_documents(encoded, path)), Tokenizer.from_file(path)
     assert len(found) == len(texts)
     for doc_id, ids, n_chunks, n_shared, decoded in found:

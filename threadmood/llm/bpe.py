@@ -37,6 +37,7 @@ CHUNK_BYTES = 512
 
 _DIGEST_BYTES = 16
 _IDS_AT_ONCE = 1_000_000
+_ENCODED = "doc_id long, ids array<int>, n_chunks long, n_shared long"
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -45,12 +46,11 @@ class _Job(NamedTuple):
     """What every task of one encoding needs to know."""
 
     definition: Broadcast
-    word_by_word: bool
     chunk_bytes: int
     section_bytes: int
 
     def splicer(self) -> Splicer:
-        return Splicer(self.definition.value, self.word_by_word)
+        return Splicer(self.definition.value)
 
     def chunks(self, batches: Batches) -> Iterator[bytes]:
         for batch in batches:
@@ -62,7 +62,7 @@ def encode_documents(
     docs: DataFrame,
     tokenizer_file: str,
     *,
-    word_by_word: bool = False,
+    with_decoded: bool = False,
     chunk_bytes: int = CHUNK_BYTES,
     section_bytes: int = SECTION_BYTES,
 ) -> DataFrame:
@@ -78,8 +78,7 @@ def encode_documents(
     Args:
         tokenizer_file: a ``tokenizers`` JSON file of a BPE without dropout. Executors need not
             have it.
-        word_by_word: set it if the tokenizer drops white space and never looks across it. The ids
-            of frequent words are then remembered, which is several times faster.
+        with_decoded: add what ``decode_documents`` would, in the same pass through Python.
         chunk_bytes: the typical length of a chunk.
         section_bytes: a task holds the shared ids of so much text at a time.
 
@@ -89,7 +88,7 @@ def encode_documents(
     """
     if not WINDOW <= chunk_bytes <= 2**WINDOW:
         raise ValueError(f"Chunks must have {WINDOW} to {2**WINDOW} bytes, not {chunk_bytes}.")
-    job = _Job(_definition(docs, tokenizer_file), word_by_word, chunk_bytes, section_bytes)
+    job = _Job(_definition(docs, tokenizer_file), chunk_bytes, section_bytes)
     texts = with_partition(docs.select(F.col("doc_id").cast("long"), "text"))
     holdings = materialize(
         texts.mapInArrow(partial(_count_chunks, job), "section long, digest binary, uses long")
@@ -104,10 +103,8 @@ def encode_documents(
         partial(_encode_shared, job, deliver(duties)), "digest binary, ids binary"
     )
     wanted = holdings.select("section", "digest").join(shared.hint("merge"), "digest")
-    return texts.mapInArrow(
-        partial(_assemble, job, deliver(wanted)),
-        "doc_id long, ids array<int>, n_chunks long, n_shared long",
-    )
+    layout = f"{_ENCODED}, decoded string" if with_decoded else _ENCODED
+    return texts.mapInArrow(partial(_assemble, job, deliver(wanted), with_decoded), layout)
 
 
 def decode_documents(encoded: DataFrame, tokenizer_file: str) -> DataFrame:
@@ -123,7 +120,7 @@ def decode_documents(encoded: DataFrame, tokenizer_file: str) -> DataFrame:
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         decoder = None
         for ids in batches:
-            decoder = decoder or _Decoder(definition.value)
+            decoder = decoder or _Decoder(Tokenizer.from_str(definition.value))
             lengths = pc.list_value_length(ids).fill_null(0).to_numpy()
             yield from (decoder.decode(ids[some]) for some in slices_by_size(lengths, _IDS_AT_ONCE))
 
@@ -164,8 +161,8 @@ def _encode_shared(job: _Job, duties: str, batches: Batches) -> Batches:
         yield pa.record_batch({"digest": pa.array(texts, pa.binary()), "ids": ids})
 
 
-def _assemble(job: _Job, deliveries: str, batches: Batches) -> Batches:
-    splicer = None
+def _assemble(job: _Job, deliveries: str, with_decoded: bool, batches: Batches) -> Batches:
+    splicer = decoder = None
     for section, rows in sections(batches, job.section_bytes):
         splicer, shared = splicer or job.splicer(), {}
         for part in received(deliveries, section):
@@ -174,15 +171,16 @@ def _assemble(job: _Job, deliveries: str, batches: Batches) -> Batches:
             documents = cut_into_chunks(batch["text"], job.chunk_bytes)
             ids, n_shared = zip(*(_encode_text(splicer, chunks, shared) for chunks in documents))
             offsets = np.cumsum([0, *map(len, ids)]) // ID_BYTES
-            values = np.frombuffer(b"".join(ids), np.int32)
-            yield pa.record_batch(
-                {
-                    "doc_id": batch["doc_id"],
-                    "ids": pa.ListArray.from_arrays(offsets, values),
-                    "n_chunks": list(map(len, documents)),
-                    "n_shared": n_shared,
-                }
-            )
+            columns = {
+                "doc_id": batch["doc_id"],
+                "ids": pa.ListArray.from_arrays(offsets, np.frombuffer(b"".join(ids), np.int32)),
+                "n_chunks": list(map(len, documents)),
+                "n_shared": n_shared,
+            }
+            if with_decoded:
+                decoder = decoder or _Decoder(splicer.tokenizer)
+                columns["decoded"] = decoder.decode(columns["ids"])
+            yield pa.record_batch(columns)
 
 
 def _encode_text(
@@ -203,8 +201,7 @@ def _encode_text(
 class _Decoder:
     """Looks up the tokens of a whole batch at once."""
 
-    def __init__(self, definition: str):
-        tokenizer = Tokenizer.from_str(definition)
+    def __init__(self, tokenizer: Tokenizer):
         size = max(tokenizer.get_vocab().values(), default=-1) + 1
         self._tokens = pa.array(map(tokenizer.id_to_token, range(size)), pa.string())
         self._is_token = np.append(self._tokens.is_valid().to_numpy(False), False)

@@ -10,7 +10,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from threadmood.llm.bpe import decode_documents, encode_documents
+from threadmood.llm.bpe import encode_documents
 from threadmood.llm.chat import format_chats
 from threadmood.llm.clustering import cluster_vectors, with_inertia
 from threadmood.llm.columns import or_empty, word_count
@@ -263,8 +263,7 @@ def encoded_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The number of each document's tokens, and digests of their ids and of their decoded text."""
     tokenizer_file = os.path.join(os.environ["TOKENIZER_DIR"], WORD_TOKENIZER_FILE)
     docs = read_table(spark, sf_dir, "documents")
-    encoded = encode_documents(docs, tokenizer_file, word_by_word=True)
-    return decode_documents(encoded, tokenizer_file).select(
+    return encode_documents(docs, tokenizer_file, with_decoded=True).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),

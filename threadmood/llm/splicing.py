@@ -4,46 +4,29 @@ Ids are passed around as bytes, ``ID_BYTES`` to each, which makes joining and co
 """
 
 from array import array
-from collections.abc import Callable, Iterable
+from collections.abc import Iterable
+from functools import partial
 
 from tokenizers import Tokenizer
 
+from threadmood.llm.word_ids import WordIds, reads_word_by_word
+
 ID_BYTES = 4
-REMEMBERED_WORDS = 600_000
-LONGEST_REMEMBERED_WORD = 64
 
 _SHORTEST_REACH = 8
 
 
-class _Words(dict):
-    """The ids of the words met lately. A word that is not known is encoded when asked for."""
-
-    def __init__(self, encode: Callable[[bytes], bytes]):
-        self._encode = encode
-
-    def __missing__(self, word: bytes) -> bytes:
-        ids = self._encode(word)
-        if len(self) >= REMEMBERED_WORDS:
-            self.clear()
-        if len(word) <= LONGEST_REMEMBERED_WORD:
-            self[word] = ids
-        return ids
-
-
 class Splicer:
-    """Encodes stretches of UTF-8 by a ``tokenizers`` definition, and mends the joins between them.
-
-    Args:
-        word_by_word: the tokenizer drops ASCII white space and never looks across it, so that a
-            word has the same ids wherever it stands.
-    """
-
-    def __init__(self, definition: str, word_by_word: bool = False):
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        self._words = _Words(self._encode_whole) if word_by_word else None
-        added = self._tokenizer.get_added_tokens_decoder().values()
+    """Encodes stretches of UTF-8 by a ``tokenizers`` definition, and mends their joins."""
+
+    def __init__(self, definition: str):
+        self.tokenizer = tokenizer = Tokenizer.from_str(definition)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        self._encode_whole = partial(_encode_whole, tokenizer)
+        by_word = reads_word_by_word(tokenizer)
+        self._words = WordIds(tokenizer, self._encode_whole) if by_word else None
+        added = tokenizer.get_added_tokens_decoder().values()
         self._reach = max([_SHORTEST_REACH, *(len(token.content.encode()) for token in added)])
 
     def encode(self, text: bytes) -> bytes:
@@ -87,6 +70,7 @@ class Splicer:
                 return
             reach = 2 * max(reach, min(join - start, stop - join))
 
-    def _encode_whole(self, text: bytes) -> bytes:
-        encoding = self._tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False)
-        return array("i", encoding.ids).tobytes()
+
+def _encode_whole(tokenizer: Tokenizer, text: bytes) -> bytes:
+    encoding = tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False)
+    return array("i", encoding.ids).tobytes()
