@@ -10,13 +10,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from threadmood.llm.columns import or_empty
-from threadmood.llm.joins import broadcast_if_small
+from threadmood.llm.joins import per_document
 from threadmood.operators.lookup import Lookup
 from threadmood.operators.ranking import with_rank, with_running_total
 from threadmood.runtime import materialize
 
 UNKNOWN_ROLE = "unknown"
-TURNS_PER_ROW = 1024
+TURNS_PER_TASK = 1024
 
 _TURN = ["conv_id", "order"]
 
@@ -29,14 +29,23 @@ class Template:
     separator: str = "\n"
     closing: str = "<|im_end|>\n"
 
+    @property
+    def markers(self) -> list[str]:
+        """What opens and closes a turn, and so must not stand inside one."""
+        return list(dict.fromkeys(filter(None, [self.opening.strip(), self.closing.strip()])))
+
 
 def format_chats(
-    log: DataFrame, template: Template = Template(), turns_per_row: int = TURNS_PER_ROW
+    log: DataFrame, template: Template = Template(), turns_per_task: int = TURNS_PER_TASK
 ) -> DataFrame:
     """Render the maximal conversations in rows of ``conv_id``, ``turn``, ``role`` and ``text``.
 
     A conversation goes if its roles and texts are the beginning of a longer one's, and of equal
-    conversations the smallest id stays. Turn numbers give the order and nothing else.
+    conversations the smallest id stays. Turn numbers give the order and nothing else. Each one that
+    stays is one row, with all its turns however many and long they are.
+
+    No text can forge a turn: a marker of the template in a text or role gets a backslash before its
+    last character, as does the separator in a role. One that has backslashes there gets one more.
 
     A row without ``conv_id`` belongs to no conversation and is left out. A null role is
     ``UNKNOWN_ROLE``, a null text is empty, and a null turn number comes last. Repeated rows count
@@ -44,38 +53,21 @@ def format_chats(
     columns are ignored, and an empty log gives no rows.
 
     Args:
-        turns_per_row: a longer conversation continues in further rows, so no row is unbounded.
+        turns_per_task: longer conversations are hashed in parallel slices, with the same result.
 
     Returns:
-        ``conv_id``, ``part`` (from 0), ``n_turns`` in the part, ``n_copies`` (the equal
-        conversations, itself included), ``text``, and ``spans``: each turn's ``role``, and the
-        ``start`` (from 0) and ``length`` of its content in code points, for masking the loss.
+        ``conv_id``, ``n_turns``, ``n_copies`` (the equal conversations, itself included), ``text``,
+        and ``spans``: each turn's ``role``, and the ``start`` (from 0) and ``length`` of its
+        content in code points, for masking the loss.
     """
     turns = _turns(log)
-    short, long = _placed(turns.select(*_TURN), turns_per_row)
-    prefixes = materialize(_prefix_hashes(short, long))
-    part = F.floor((F.col("place") - 1) / turns_per_row).cast("int")
-    continued = long.where(F.col("place") > turns_per_row).select(*_TURN, part.alias("part"))
-    kept_parts = (
-        prefixes.where((F.col("place") - 1) % turns_per_row == 0)
-        .select("conv_id", part.alias("part"))
-        .join(_maximal(prefixes), "conv_id")
-    )
-    return (
-        turns.join(broadcast_if_small(continued), _TURN, "left")
-        .fillna({"part": 0})
-        .groupBy("conv_id", "part")
-        .agg(F.sort_array(F.collect_set(F.struct("order", "role", "text"))).alias("turns"))
-        .join(kept_parts, ["conv_id", "part"])
-        .select(
-            "conv_id",
-            "part",
-            F.size("turns").alias("n_turns"),
-            "n_copies",
-            _rendered(F.col("turns"), template).alias("text"),
-            _spans(F.col("turns"), template).alias("spans"),
-        )
+    prefixes = materialize(_prefix_hashes(*_placed(turns.select(*_TURN), turns_per_task)))
+    kept = (
+        turns.groupBy("conv_id")
+        .agg(F.collect_set(F.struct("order", "role", "text")).alias("turns"))
+        .join(per_document(_maximal(prefixes)), "conv_id")
     )
+    return _rendered(kept.select("conv_id", "n_copies", F.inline("turns")), template)
 
 
 def _turns(log: DataFrame) -> DataFrame:
@@ -145,26 +137,38 @@ def _maximal(prefixes: DataFrame) -> DataFrame:
     return whole.join(beginnings, "prefix", "anti").drop("prefix")
 
 
-def _header(turn: Column, template: Template) -> Column:
-    return F.concat(F.lit(template.opening), turn.role, F.lit(template.separator))
+def _escaped(text: Column, markers: list[str]) -> Column:
+    for marker in filter(None, markers):
+        *beginning, last = (rf"\x{{{ord(character):x}}}" for character in marker)
+        broken = F.regexp_replace(text, rf"{''.join(beginning)}\\*+(?={last})", r"$0\\")
+        text = F.when(text.contains(marker[:-1]), broken).otherwise(text)
+    return text
 
 
-def _rendered(turns: Column, template: Template) -> Column:
-    def written(turn: Column) -> Column:
-        return F.concat(_header(turn, template), turn.text, F.lit(template.closing))
+def _rendered(turns: DataFrame, template: Template) -> DataFrame:
+    """One row for each conversation. Its turns are in one partition already, and stay there."""
+    role = _escaped(F.col("role"), [*template.markers, template.separator])
+    header = F.concat(F.lit(template.opening), role, F.lit(template.separator))
+    so_far = Window.partitionBy("conv_id").orderBy("order")
+    end = F.sum(F.length("written")).over(so_far) - len(template.closing)
+    in_order = F.sort_array(F.collect_list(F.struct("end", "length", "role", "written")))
 
-    return F.array_join(F.transform(turns, written), "")
+    def span(turn: Column) -> Column:
+        start = (turn.end - turn.length).cast("int")
+        return F.struct(turn.role.alias("role"), start.alias("start"), turn.length.alias("length"))
 
-
-def _spans(turns: Column, template: Template) -> Column:
-    def extended(spans: Column, turn: Column) -> Column:
-        last = F.try_element_at(spans, F.lit(-1))
-        written = F.coalesce(last.start + last.length + len(template.closing), F.lit(0))
-        start = written + F.length(_header(turn, template))
-        length = F.length(turn.text)
-        return F.array_append(
-            spans, F.struct(turn.role.alias("role"), start.alias("start"), length.alias("length"))
+    return (
+        turns.withColumn("text", _escaped(F.col("text"), template.markers))
+        .withColumn("length", F.length("text"))
+        .withColumn("written", F.concat(header, "text", F.lit(template.closing)))
+        .withColumn("end", end)
+        .groupBy("conv_id", "n_copies")
+        .agg(in_order.alias("turns"))
+        .select(
+            "conv_id",
+            F.size("turns").alias("n_turns"),
+            "n_copies",
+            F.array_join("turns.written", "").alias("text"),
+            F.transform("turns", span).alias("spans"),
         )
-
-    none = F.array().cast("array<struct<role: string, start: int, length: int>>")
-    return F.aggregate(turns, none, extended)
+    )
