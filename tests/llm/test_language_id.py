@@ -1,5 +1,8 @@
 """Language identification."""
 
+from random import Random
+from string import ascii_lowercase
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -16,8 +19,13 @@ from tests.llm.corpus import (
     with_clashing_columns,
     write_documents,
 )
-from threadmood.llm import gru
-from threadmood.llm.language_id import identify_languages, keep_identified, train_identifier
+from threadmood.llm import gru, language_id
+from threadmood.llm.language_id import (
+    LanguageIdentifier,
+    identify_languages,
+    keep_identified,
+    train_identifier,
+)
 from threadmood.llm.queries import document_languages
 
 LABELLED = [(n, prose(n, 30, lang), lang) for n, lang in enumerate(["xa", "yo"] * 20)]
@@ -33,6 +41,68 @@ def network():
     return gru.Network(*(w.astype(float) for w in gru.new_network(3, 4, np.random.default_rng(0))))
 
 
+def plain_probabilities(network, text):
+    """The mean over a text's bytes of the labels' probabilities, one byte at a time."""
+
+    def states(direction, window):
+        state = np.zeros(network.recurrent.shape[-1])
+        for byte in window:
+            read = network.embedding[direction, :, byte]
+            recalled = [state @ weights for weights in network.recurrent[direction]]
+            update, reset = (1 / (1 + np.exp(-2 * (read[n] + recalled[n]))) for n in (0, 1))
+            state = (1 - update) * state + update * np.tanh(read[2] + reset * recalled[2])
+            yield state
+
+    data, by_byte = text.encode(), []
+    for window in (data[start : start + gru.WINDOW] for start in range(0, len(data), gru.WINDOW)):
+        for forward, backward in zip(states(0, window), reversed([*states(1, window[::-1])])):
+            logits = network.output[0] @ forward + network.output[1] @ backward
+            odds = np.exp(logits + network.bias[:, 0])
+            by_byte.append(odds / odds.sum())
+    return np.mean(by_byte, axis=0)
+
+
+def invented(language, seed, words):
+    """A text in one of any number of made-up languages, which all share their letters."""
+    own, random = Random(language), Random(f"{language} {seed}")
+    syllables = [own.choice(ascii_lowercase) + own.choice("aeiou") for _ in range(16)]
+    return " ".join("".join(random.choices(syllables, k=3)) for _ in range(words))
+
+
+def test_predictions_equal_a_plain_forward_pass(spark, network):
+    texts = ["a", prose(0, 9), prose(1, 40, "yo"), "é" * 32]
+    identifier = LanguageIdentifier(["a", "b", "c"], network, np.full(3, 0.9), np.full(3, 0.1))
+    pooled = (plain_probabilities(network, text) for text in texts)
+    expected = [(n, "abc"[p.argmax()], float(p.max() - 0.1) / 0.8) for n, p in enumerate(pooled)]
+    found = identify_languages(table(spark, TEXTS, enumerate(texts)), identifier)
+    assert_same_rows(found.drop("text"), expected)
+
+
+def test_the_first_of_equally_likely_languages_wins(spark, network):
+    undecided = network._replace(output=0 * network.output, bias=np.array([[-1.0], [0], [0]]))
+    identifier = LanguageIdentifier(["a", "b", "c"], undecided, np.ones(3), np.zeros(3))
+    found = identify_languages(table(spark, TEXTS, [(0, prose(0, 50))]), identifier)
+    assert column_of(found, "lang_pred") == ["b"]
+
+
+def test_windows_are_drawn_from_all_of_a_sampled_text(spark):
+    text = "".join(letter * 4000 for letter in ascii_lowercase)
+    _, sample = language_id._sample(table(spark, DOCUMENTS, [(0, text, "xa")]), 10, 10, 0)
+    windows, _ = language_id._draw_windows(sample.where("NOT aside"), 0, 500)
+    assert len(windows) == 500 and set(map(chr, windows[:, 0])) == set(ascii_lowercase)
+
+
+@pytest.mark.parametrize("languages", [4, 30, 100])
+def test_clean_texts_stay_and_mixed_ones_go_among_any_number_of_languages(spark, languages):
+    labelled = [(0, invented(n % languages, n, 80), f"l{n % languages}") for n in range(3000)]
+    identifier = train_identifier(table(spark, DOCUMENTS, labelled))
+    clean = [(0, invented(n % languages, -n, 40)) for n in range(1, 501)]
+    halves = ([invented((n + m) % languages, -n, 150) for m in (0, 1)] for n in range(1, 101))
+    docs = table(spark, TEXTS, clean + [(1, " ".join(both)) for both in halves])
+    kept = column_of(keep_identified(docs, identifier), "doc_id")
+    assert kept.count(0) >= 0.97 * 500 and kept.count(1) <= 0.05 * 100
+
+
 def test_backpropagation_matches_finite_differences(network):
     windows, owner = gru.cut_windows(pa.array([prose(0, 12), "é b"]))
     symbols, labels = windows.T, np.array([2, 0])[owner]

@@ -98,30 +98,22 @@ def gradient(network: Network, symbols: np.ndarray, labels: np.ndarray) -> Netwo
     return slopes
 
 
-def train(
-    windows: np.ndarray,
-    labels: np.ndarray,
-    hidden: int,
-    steps: int,
-    seed: int,
-    batch_size: int = 96,
-    learning_rate: float = 0.04,
-) -> Network:
-    """Fit a network with Adam to windows labelled from 0, drawing all labels equally often."""
-    random = np.random.default_rng(seed)
-    sizes = np.bincount(labels)
-    chances = 1 / (sizes[labels] * np.count_nonzero(sizes))
-    network = new_network(len(sizes), hidden, random)
-    means, squares = ([np.zeros_like(weights) for weights in network] for _ in range(2))
-    for step, batch in enumerate(random.choice(len(labels), (steps, batch_size), p=chances), 1):
-        rate = learning_rate * min(1, 2 * (steps - step + 1) / steps)
-        rate *= (1 - 0.99**step) ** 0.5 / (1 - 0.9**step)
-        slopes = gradient(network, windows[batch].T, labels[batch])
-        for weights, slope, mean, square in zip(network, slopes, means, squares):
+class Training:
+    """Fits a network in place, by Adam (Kingma and Ba, 2015)."""
+
+    def __init__(self, network: Network):
+        self.network, self.steps = network, 0
+        self._means, self._squares = ([*map(np.zeros_like, network)] for _ in range(2))
+
+    def step(self, symbols: np.ndarray, labels: np.ndarray, rate: float) -> None:
+        """Learn from one batch of windows, which are labelled from 0."""
+        self.steps += 1
+        rate *= (1 - 0.99**self.steps) ** 0.5 / (1 - 0.9**self.steps)
+        slopes = gradient(self.network, symbols, labels)
+        for weights, slope, mean, square in zip(self.network, slopes, self._means, self._squares):
             mean += 0.1 * (slope - mean)
             square += 0.01 * (slope**2 - square)
             weights -= rate * mean / (np.sqrt(square) + 1e-6)
-    return network
 
 
 def _as_read(by_position: np.ndarray, direction: int) -> np.ndarray:

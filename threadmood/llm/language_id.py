@@ -1,5 +1,8 @@
 """Identifying the language of documents with a recurrent network over their bytes."""
 
+import math
+from collections import defaultdict
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -9,76 +12,109 @@ from pyspark.sql import functions as F
 
 from threadmood.llm.buffers import chunks
 from threadmood.llm.columns import unwrap, wrap
-from threadmood.llm.gru import WINDOW, Network, cut_windows, label_positions, train
-from threadmood.operators.ranking import top_per_group
+from threadmood.llm.gru import (
+    PAD,
+    WINDOW,
+    Network,
+    Training,
+    cut_windows,
+    label_positions,
+    new_network,
+)
+from threadmood.operators.ranking import first_per_key, top_per_group
+from threadmood.runtime import materialize
 
 UNDETERMINED = "und"
-PASSAGE_BYTES = 8 * WINDOW
 # Below this, a text is in none of the learned languages or is split between several.
 MIN_SCORE = 0.6
 
+# One in so many sampled documents is kept aside, to tell when to stop and to calibrate the scores.
+ASIDE_EVERY = 8
+BATCH_WINDOWS = 96
+STEPS_PER_LESSON = 100
+# The learning rates. The next is taken when a lesson lowers the loss by less than ``MIN_GAIN``.
+RATES = (0.04, 0.012, 0.004)
+MIN_GAIN = 0.02
+
+_WINDOWS_ASIDE = 2048
+_FEWEST_ASIDE = 32
 # The states of this many windows fit in a core's cache.
 _WINDOWS_AT_ONCE = 1024
 
 
 class LanguageIdentifier(NamedTuple):
-    """The languages that were learned, and their network, which is None if there are none."""
+    """The languages that were learned, and their network, which is None if there are none.
+
+    Attributes:
+        own: each language's mean probability at the bytes of unseen texts in it.
+        foreign: the same in texts of the other languages.
+    """
 
     languages: list[str]
-    network: Network | None
+    network: Network | None = None
+    own: np.ndarray | None = None
+    foreign: np.ndarray | None = None
 
 
 def train_identifier(
     labelled: DataFrame,
     per_language: int = 1000,
     max_documents: int = 50_000,
-    hidden: int = 8,
-    steps: int = 250,
+    hidden: int | None = None,
+    steps: int = 10_000,
     seed: int = 0,
 ) -> LanguageIdentifier:
     """Train on a bounded, seeded sample of rows with ``text`` and ``lang``.
 
-    Rows whose language is null or ``UNDETERMINED``, or whose text has no letter, are not used. Each
-    sampled document gives one passage of ``PASSAGE_BYTES`` from a random place in its text. The
-    result depends on the texts and labels only, not on their order or partitioning.
+    The sampled texts stay whole and in Spark, which draws each lesson's windows from anywhere in
+    them. Training ends when the loss on the documents kept aside no longer falls.
+
+    Rows whose language is null or ``UNDETERMINED``, or whose text has no letter, are not used, and
+    repeated rows count once. If none is left, no language is learned. The result depends on the
+    texts and labels only, not on their order or partitioning.
 
     Args:
         per_language: the most documents sampled of one language.
         max_documents: the most documents sampled in all; the languages share them evenly.
-        hidden: the size of the state in each direction. Raise it, and ``steps``, for more than a
-            handful of languages.
-        steps: the number of gradient steps.
+        hidden: the size of the state in each direction. By default it grows with the languages.
+        steps: the most gradient steps.
     """
-    draw = F.xxhash64(F.lit(seed), "text")
-    room = F.greatest(F.octet_length("text") - PASSAGE_BYTES, F.lit(0))
-    start = (F.pmod(draw, room + 1) + 1).cast("int")
-    passage = F.col("text").cast("binary").substr(start, F.lit(PASSAGE_BYTES))
-    usable = labelled.where((F.col("lang") != UNDETERMINED) & _has_letter())
-    # Each slot of a language goes to its lowest draw, so even a dominant language is spread out.
-    slots = (
-        usable.groupBy("lang", F.pmod(F.hash(draw), F.lit(per_language)))
-        .agg(F.min(F.struct(draw.alias("draw"), passage.alias("passage"))).alias("drawn"))
-        .select("lang", "drawn.*")
-    )
-    placed = top_per_group(slots, ["lang"], ["draw"], per_language)
-    sample = placed.orderBy("place", "lang").limit(max_documents).collect()
-    if not sample:
-        return LanguageIdentifier([], None)
-    numbers = {lang: number for number, lang in enumerate(sorted({row.lang for row in sample}))}
-    windows, owner = cut_windows(pa.array([row.passage for row in sample], pa.binary()))
-    labels = np.array([numbers[row.lang] for row in sample])[owner]
-    return LanguageIdentifier(list(numbers), train(windows, labels, hidden, steps, seed))
+    languages, sample = _sample(labelled, per_language, max_documents, seed)
+    if not languages:
+        return LanguageIdentifier([])
+    random, n = np.random.default_rng(seed), len(languages)
+    training = Training(new_network(n, hidden or 8 * math.ceil(math.sqrt(n / 12)), random))
+    aside = _draw_windows(sample.where("aside"), 0, max(_WINDOWS_ASIDE // n, _FEWEST_ASIDE))
+    rates, lowest, drawn = list(RATES), math.inf, 0
+    while rates and training.steps < steps:
+        batches = min(STEPS_PER_LESSON, steps - training.steps)
+        each = math.ceil(batches * BATCH_WINDOWS / n)
+        windows, labels = _draw_windows(sample.where("NOT aside"), drawn, each)
+        drawn += each
+        for batch in np.array_split(random.permutation(len(labels)), batches):
+            training.step(windows[batch].T, labels[batch], rates[0])
+        loss, _ = _examine(training.network, *aside)
+        if loss > lowest - MIN_GAIN:
+            rates.pop(0)
+        lowest = min(lowest, loss)
+    _, confusion = _examine(training.network, *aside)
+    own = confusion.diagonal()
+    foreign = (confusion.sum(axis=0) - own) / max(n - 1, 1)
+    return LanguageIdentifier(languages, training.network, own, foreign)
 
 
 def identify_languages(docs: DataFrame, identifier: LanguageIdentifier) -> DataFrame:
-    """Add ``lang_pred`` and its probability ``score`` to every row, in place of any such columns.
+    """Add ``lang_pred`` and its ``score`` to every row, in place of any such columns.
 
     The network reads all of ``text``, window by window, and labels every byte. A document's
-    probabilities are the mean over its bytes, so a text in two languages scores about the share of
-    the larger one. Of equally likely languages the first in code-point order wins.
+    probabilities are the mean over its bytes, and of equally likely languages the first in
+    code-point order wins. The score is the winner's probability on a scale from 0, for what it gets
+    in other languages, to 1, for what it gets in its own. It thus estimates the language's share of
+    the text, however many languages there are.
 
     A text that is null or has no letter is ``UNDETERMINED`` with score 0, as is every text if no
-    language was learned. Repeated rows are judged each on its own. Nothing is shuffled.
+    language was learned. Repeated rows are judged each on its own, and an empty table gives no
+    rows. Nothing is shuffled.
     """
     if identifier.network is None:
         return unwrap(wrap(docs), lang_pred=F.lit(UNDETERMINED), score=F.lit(0.0))
@@ -93,7 +129,7 @@ def identify_languages(docs: DataFrame, identifier: LanguageIdentifier) -> DataF
 def keep_identified(
     docs: DataFrame, identifier: LanguageIdentifier, min_score: float = MIN_SCORE
 ) -> DataFrame:
-    """The rows, unchanged, in which one language has a probability of at least ``min_score``.
+    """The rows, unchanged, in which one language has a score of at least ``min_score``.
 
     Texts without a letter always go. If no language was learned, all others stay.
     """
@@ -108,17 +144,79 @@ def _has_letter() -> Column:
     return F.col("text").rlike(r"\p{L}")
 
 
+def _sample(
+    labelled: DataFrame, per_language: int, max_documents: int, seed: int
+) -> tuple[list[str], DataFrame]:
+    """The languages, and a stored table of the sampled texts as ``bytes``.
+
+    Each has a ``label``, is ``aside`` or not, and has a ``number`` among its ``peers`` in both. A
+    language with too few documents to spare one is examined on those that it is learned from.
+    """
+    usable = labelled.where((F.col("lang") != UNDETERMINED) & _has_letter()).select(
+        "lang", F.xxhash64(F.lit(seed), "text").alias("draw"), F.col("text").cast("binary")
+    )
+    # Each slot of a language goes to its lowest draw, so even a dominant language is spread out.
+    slot = F.pmod(F.hash("draw"), F.lit(per_language))
+    slots = usable.groupBy("lang", slot).agg(F.min("draw").alias("draw")).select("lang", "draw")
+    placed = top_per_group(slots, ["lang"], ["draw"], per_language)
+    draws = defaultdict(list)
+    for lang, draw, place in placed.orderBy("place", "lang").limit(max_documents).collect():
+        draws[lang, place % ASIDE_EVERY == 0].append(draw)
+    languages, roles = sorted({lang for lang, _ in draws}), []
+    for label, lang in enumerate(languages):
+        for aside in (False, True):
+            peers = draws[lang, aside] or draws[lang, False]
+            roles += [(lang, draw, label, aside, n, len(peers)) for n, draw in enumerate(peers)]
+    layout = "lang string, draw long, label int, aside boolean, number long, peers long"
+    chosen = F.broadcast(labelled.sparkSession.createDataFrame(roles, layout))
+    texts = usable.withColumnRenamed("text", "bytes").join(chosen, ["lang", "draw"])
+    return languages, materialize(first_per_key(texts, ["label", "aside", "number"], ["bytes"]))
+
+
+def _draw_windows(sample: DataFrame, first: int, count: int) -> tuple[np.ndarray, np.ndarray]:
+    """Each language's ``count`` windows from number ``first`` on, and their labels.
+
+    A language's documents take turns, and each gives a window that starts at a random byte.
+    """
+    start = first + F.pmod(F.col("number") - first, "peers")
+    turns = F.sequence(start, F.lit(first + count - 1).cast("long"), "peers")
+    starts = F.greatest(F.length("bytes") - WINDOW, F.lit(0)) + 1
+
+    def window(turn: Column) -> Column:
+        position = (F.pmod(F.xxhash64("draw", turn), starts) + 1).cast("int")
+        return F.struct(turn.alias("turn"), F.substring("bytes", position, WINDOW).alias("window"))
+
+    due = sample.where(start < first + count)
+    drawn = due.select("label", F.inline(F.transform(turns, window)))
+    in_order = drawn.toArrow().sort_by([("label", "ascending"), ("turn", "ascending")])
+    return cut_windows(in_order["window"].combine_chunks())[0], in_order["label"].to_numpy()
+
+
+def _summed(network: Network, windows: np.ndarray) -> Iterator[tuple[slice, np.ndarray]]:
+    """Batch by batch, the ``(window, label)`` sums of the probabilities over the bytes."""
+    for start in range(0, len(windows), _WINDOWS_AT_ONCE):
+        batch = slice(start, start + _WINDOWS_AT_ONCE)
+        yield batch, label_positions(network, windows[batch].T.copy()).sum(axis=0, dtype=float).T
+
+
+def _examine(network: Network, windows: np.ndarray, labels: np.ndarray) -> tuple[float, np.ndarray]:
+    """The mean loss of windows, and for each true label the mean probabilities of all labels."""
+    sums = np.vstack([part for _, part in _summed(network, windows)])
+    right = sums[np.arange(len(labels)), labels] / (windows != PAD).sum(axis=1)
+    confusion = np.zeros((sums.shape[1],) * 2)
+    np.add.at(confusion, labels, sums)
+    return -np.log(right + 1e-9).mean(), confusion / confusion.sum(axis=1, keepdims=True)
+
+
 def _predict(identifier: LanguageIdentifier, texts: pa.Array) -> pa.Array:
-    languages, network = identifier
+    languages, network, own, foreign = identifier
     pooled = np.zeros((len(texts), len(languages)))
     for part in chunks(texts):
         windows, owner = cut_windows(texts[part])
-        for start in range(0, len(windows), _WINDOWS_AT_ONCE):
-            batch = slice(start, start + _WINDOWS_AT_ONCE)
-            by_window = label_positions(network, windows[batch].T.copy()).sum(axis=0, dtype=float)
-            np.add.at(pooled[part], owner[batch], by_window.T)
-    mass = pooled.sum(axis=1)
-    best = np.where(mass > 0, pooled.argmax(axis=1), len(languages))
-    score = np.divide(pooled.max(axis=1), mass, out=np.zeros_like(mass), where=mass > 0)
-    names = pa.array([*languages, UNDETERMINED]).take(best)
-    return pa.StructArray.from_arrays([names, score], ["lang", "score"])
+        for batch, sums in _summed(network, windows):
+            np.add.at(pooled[part], owner[batch], sums)
+    mass, best = pooled.sum(axis=1), pooled.argmax(axis=1)
+    probability = np.divide(pooled.max(axis=1), mass, out=np.zeros_like(mass), where=mass > 0)
+    score = (probability - foreign[best]) / np.maximum(own - foreign, 1e-9)[best]
+    names = pa.array([*languages, UNDETERMINED]).take(np.where(mass > 0, best, len(languages)))
+    return pa.StructArray.from_arrays([names, score.clip(0, 1)], ["lang", "score"])
