@@ -1,5 +1,6 @@
 """Pseudonyms for personal data. Every number, address and key here is made up for the tests."""
 
+import hashlib
 import re
 from datetime import datetime
 
@@ -9,7 +10,7 @@ from tests.comparing import assert_same_rows, column_of, rows_of
 from tests.llm.corpus import TEXTS, documents_in, prose, table, with_clashing_columns
 from threadmood.llm.feistel import Permutation
 from threadmood.llm.pii import pseudonymize, restore
-from threadmood.llm.pii_formats import iban_check_digits, luhn_digit
+from threadmood.llm.pii_formats import MONTHS, iban_check_digits, luhn_digit
 from threadmood.llm.queries import PUBLIC_PSEUDONYM_KEY, pseudonymized_texts
 
 KEY = b"test key"
@@ -20,6 +21,11 @@ PERSONAL = {
     "3782 822463 10005": "card",
     "GB82 WEST 1234 5698 7654 32": "iban",
     "DE89370400440532013000": "iban",
+    "de89370400440532013000": "iban",
+    "gb82 west 1234 5698 7654 32": "iban",
+    "BE68\xa05390\xa00754\xa07034": "iban",
+    "4111.1111.1111.1111": "card",
+    "4111\xa01111\xa01111\xa01111": "card",
     "078-05-1120": "ssn",
     "+1 (212) 555-0142": "phone",
     "+1 (152) 555-0142": "phone",
@@ -33,7 +39,25 @@ PERSONAL = {
     "11/23/1987": "date",
     "23/11/1987": "date",
 }
+# Values whose pseudonyms have other letters or another length, and what those must look like.
+WORDED = {
+    "иван@пример.com": r"[а-џѡ-ҁ]{4}@[а-џѡ-ҁ]{6}\.com",
+    "Иван@пример.рф": r"[Ѐ-ҁ]{4}@[а-ҁ]{6}\.рф",
+    "张伟@例子.com": r"[一-鿿]{2}@[一-鿿]{2}\.com",
+    "Zoë.Łoś@example.org": r"[A-Z][a-z][à-ö]\.\w[a-z]\w@[a-z]{7}\.org",
+    "राम@example.in": r"[ऀ-ॿ]{3}@[a-z]{7}\.in",
+    "23 novembre 1987": r"\d\d [a-zéû]+ \d{4}",
+    "23. November 1987": r"\d\d\. [A-Z][a-zä]+ \d{4}",
+    "23 de noviembre de 1987": r"\d\d de [a-z]+ de \d{4}",
+    "November 23rd, 1987": r"[A-Z][a-z]+ \d+(st|nd|rd|th), \d{4}",
+    "2nd of JUNE 1990": r"\d+(st|nd|rd|th) of [A-Z]+ \d{4}",
+    "2001:db8::8a2e:370:7334": r"2001:\w{3}::\w{4}:\w{3}:\w{4}",
+    "2001:0DB8:0000:0000:0000:8A2E:0370:7334": r"2001:0\w{3}(:0000){3}(:[0-9A-F]{4}){3}",
+    "fdab::cafe": r"fdab::\w{4}",
+}
 HARMLESS = [
+    "at 12:30:45, std::vector, 2001:: and 2001:1:2",
+    "no12 is the first one, 31 avril 1987",
     "4111111111111112",
     "GB83 WEST 1234 5698 7654 32",
     "666-05-1120",
@@ -80,6 +104,44 @@ def test_each_value_becomes_a_valid_one_of_its_layout_and_comes_back(spark):
     assert_same_rows(restore(hidden, KEY).select("doc_id", "text"), docs)
 
 
+def test_values_in_other_scripts_and_languages_are_replaced_and_come_back(spark):
+    docs = table(spark, TEXTS, enumerate(f"({value}): " for value in WORDED))
+    hidden = pseudonymize(docs, KEY).orderBy("doc_id")
+    for (value, shape), (text, spans) in zip(WORDED.items(), rows_of(hidden["text", "spans"])):
+        assert re.fullmatch(shape, text[1:-3]) and text[1:-3] != value
+        assert [(span["start"], span["length"]) for span in spans] == [(1, len(text) - 4)]
+    assert_same_rows(restore(hidden, KEY).select("doc_id", "text"), docs)
+
+
+def test_dates_of_every_month_come_back_in_each_language(spark):
+    styles = {0: "{month} {day}, 1988", 2: "{day} {month} 1988", 4: "{day}. {month} 1988"}
+    texts = [
+        style.format(day=day, month=month)
+        for language, style in (styles | {3: "{day} de {month} de 1988"}).items()
+        for month in MONTHS[language].split()
+        for day in range(10, 30)
+    ]
+    docs = table(spark, TEXTS, enumerate(texts))
+    hidden = pseudonymize(docs, KEY)
+    assert set(column_of(hidden, "n_replaced")) == {1}
+    assert_same_rows(restore(hidden, KEY).select("doc_id", "text"), docs)
+
+
+def test_pseudonyms_equal_a_plainly_tabulated_permutation(spark):
+    keyed = hashlib.sha256(KEY).digest() + b"ip:10000:"
+
+    def enciphered(number):
+        left, right = divmod(number, 128)
+        for index in range(10):
+            mixed = hashlib.shake_256(keyed + bytes([index, right])).digest(1)[0] % 128
+            left, right = right, left ^ mixed
+        number = right * 128 + left
+        return number if number < 10_000 else enciphered(number)
+
+    cycle = [".".join(f"{number:04}") for number in sorted(range(10_000), key=enciphered)]
+    assert rewritten(spark, cycle) == cycle[1:] + cycle[:1]
+
+
 def test_a_value_stays_linked_however_it_is_written_but_not_across_keys(spark):
     numbers = ["4111111111111111", "4111 1111 1111 1111", "+1 (212) 555-0142", "1-212-555-0142"]
     styles = ["%Y-%m-%dT10:00", "%d.%m.%Y", "%m/%d/%Y", "%B %d, %Y", "%d %b %Y"]

@@ -19,13 +19,16 @@ _SPAN = pa.struct({"kind": pa.string(), "start": pa.int32(), "length": pa.int32(
 def pseudonymize(docs: DataFrame, key: bytes, formats: Sequence[Format] = FORMATS) -> DataFrame:
     """Replace the personal data in every ``text``, and say where it was.
 
-    Card numbers, IBANs, social security numbers, phone numbers, IPv4 addresses, e-mail addresses
-    and dates are replaced if they are valid, each by another valid value in the same layout. The
-    mapping is a permutation that depends only on ``key``: equal values stay linked across documents
-    and runs, different values stay different, and no table of values is kept. Nothing is shuffled.
+    Card numbers, IBANs, social security numbers, phone numbers, IP addresses, e-mail addresses in
+    any script, and dates in digits, English, French, Spanish or German are replaced if they are
+    valid, each by another valid value in the same layout.
+
+    The mapping is a permutation that depends only on ``key``: equal values stay linked across
+    documents and runs, different values stay different, and no table of values is kept. Nothing is
+    shuffled.
 
     Every row stays, with its other columns. A text without personal data is unchanged, be it null,
-    empty or very long, and has no spans.
+    empty or very long, and has no spans. Repeated rows stay equal, and no rows give none.
 
     Returns:
         The rows with the new ``text``, ``n_replaced``, and ``spans``: each pseudonym's ``kind``,
@@ -47,8 +50,8 @@ def _rewritten(docs: DataFrame, key: bytes, steps: int, formats: Sequence[Format
     if not key:
         raise ValueError("The key must not be empty.")
     rewrite = F.arrow_udf(lambda texts: _rewrite(key, steps, formats, texts), _REWRITTEN)
-    # Every format has a digit or an at sign, so other texts need not leave the JVM.
-    suspect = F.when(F.col("text").rlike("[0-9@]"), F.col("text"))
+    # Every format has a digit, an at sign or close colons, so other texts need not leave the JVM.
+    suspect = F.when(F.col("text").rlike("[0-9@:](?:(?<!:)|[A-Fa-f]{0,4}:)"), F.col("text"))
     return unwrap(
         wrap(docs, new=rewrite(suspect)),
         text=F.coalesce("new.text", "row.text"),
@@ -91,5 +94,6 @@ def _replacements(
             pseudonym = form.rewrite(match[0], partial(permute_fields, key, steps, form.kind))
         except ValueError:
             continue
-        read = match.end()
-        yield match, form.kind, pseudonym
+        if pseudonym != match[0]:
+            read = match.end()
+            yield match, form.kind, pseudonym

@@ -5,23 +5,31 @@ same layout, or raises ``ValueError`` if the match is not a valid value. Only th
 never its punctuation, so one value gets one pseudonym however it is written.
 """
 
+import ipaddress
 import re
+import unicodedata
 from collections.abc import Callable, Sequence
 from datetime import date
-from string import ascii_lowercase, ascii_uppercase, digits
+from string import ascii_uppercase, digits
 from typing import NamedTuple
 
 Permute = Callable[[Sequence, Sequence[Sequence]], list]
 
-# English month names; a date may also use their first three letters.
+# The months in English, short English, French, Spanish and German.
 MONTHS = (
-    "January February March April May June July August September October November December"
-).split()
+    "January February March April May June July August September October November December",
+    "Jan Feb Mar Apr May Jun Jul Aug Sep Oct Nov Dec",
+    "janvier février mars avril mai juin juillet août septembre octobre novembre décembre",
+    "enero febrero marzo abril mayo junio julio agosto septiembre octubre noviembre diciembre",
+    "Januar Februar März April Mai Juni Juli August September Oktober November Dezember",
+)
 DAYS = range(date(1900, 1, 1).toordinal(), date(2100, 1, 1).toordinal())
 # The areas, groups and serials that social security numbers are issued with.
 SSN_FIELDS = [area for area in range(1, 900) if area != 666], range(1, 100), range(1, 10_000)
 # The octets of an IPv4 address, by their number of digits.
 OCTETS = {1: range(10), 2: range(10, 100), 3: range(100, 256)}
+# The groups of an IPv6 address, by their number of significant digits.
+HEXTETS = [range(1), *(range(16**size, 16 ** (size + 1)) for size in range(4))]
 # The countries that issue IBANs, by the length that ISO 13616 registers for theirs.
 IBAN_COUNTRIES = {
     15: "NO",
@@ -44,17 +52,33 @@ IBAN_COUNTRIES = {
     33: "RU",
 }
 
+# A plain, no-break, thin or narrow space.
+_SPACE = "[ \xa0\u2009\u202f]"
+_GAP = f"(?:{_SPACE}|[.-])"
+# What an address is written in: letters, digits, accents, and the signs of Indic scripts and Thai.
+_LETTER = r"\w\u0300-\u036f\u0900-\u0963\u0966-\u0e4e"
 # The country tells where an IBAN ends if capitals or digits follow it, such as a bank's code.
 _REGISTERED_IBAN = "|".join(
-    f"(?:{countries.replace(' ', '|')})[0-9]{{2}}(?: ?[0-9A-Z]){{{length - 4}}}"
+    f"(?:{countries.replace(' ', '|')})[0-9]{{2}}(?:{_SPACE}?[0-9A-Z]){{{length - 4}}}"
+    for length, countries in IBAN_COUNTRIES.items()
+)
+# In lower case, only groups of four tell an IBAN from a run of words.
+_GROUPED_IBAN = "|".join(
+    f"(?:{countries.replace(' ', '|')})[0-9]{{2}}(?:{_SPACE}?[0-9A-Z]{{4}}){{{length // 4 - 1}}}"
+    + (f"{_SPACE}?[0-9A-Z]{{{length % 4}}}" if length % 4 else "")
     for length, countries in IBAN_COUNTRIES.items()
 )
-_MONTH = "|".join([*MONTHS, *(name[:3] for name in MONTHS)])
+# A global or local IPv6 address.
+_IPV6 = "(?ai:(?:[23][0-9a-f]|f[c-e])[0-9a-f]{2}(?:::?[0-9a-f]{1,4}){1,7}(?:::)?)"
+_MONTH = f"(?i:{'|'.join(dict.fromkeys(' '.join(MONTHS).lower().split()))})"
+_DAY = "[0-9]{1,2}(?:st|nd|rd|th|er)?"
 _YEAR = "(?:19|20)[0-9]{2}"
 
+_alphabets: dict[str, str] = {}
+
 
 class Format(NamedTuple):
-    """One way in which a ``kind`` of personal data is written, with a digit or an at sign."""
+    """One way in which a ``kind`` of personal data is written, with a digit, ``@`` or colons."""
 
     kind: str
     pattern: str
@@ -88,12 +112,14 @@ def _card(text: str, permute: Permute) -> str:
 
 
 def _iban(text: str, permute: Permute) -> str:
-    country, check, account = text[:2], text[2:4], text[4:].replace(" ", "")
+    plain = "".join(text.split()).upper()
+    country, check, account = plain[:2], plain[2:4], plain[4:]
     if iban_check_digits(country, account) != check:
         raise ValueError("The check digits are wrong.")
     choices = [digits if symbol in digits else ascii_uppercase for symbol in account]
     account = "".join(permute(account, choices))
-    return _refill(text, "[^ ]", country + iban_check_digits(country, account) + account)
+    symbols = zip("".join(text.split()), country + iban_check_digits(country, account) + account)
+    return _refill(text, r"\S", [new.lower() if old.islower() else new for old, new in symbols])
 
 
 def _ssn(text: str, permute: Permute) -> str:
@@ -106,6 +132,17 @@ def _ipv4(text: str, permute: Permute) -> str:
     return _refill(text, "[0-9]+", octets)
 
 
+def _ipv6(text: str, permute: Permute) -> str:
+    """The first group, which tells the kind of network, stays, and so do groups of zeros."""
+    ipaddress.IPv6Address(text)
+    groups = [int(group, 16) for group in re.findall("[^:]+", text)]
+    varying = [group for group in groups[1:] if group]
+    permuted = iter(permute(varying, [HEXTETS[len(f"{group:x}")] for group in varying]))
+    groups[1:] = [group and next(permuted) for group in groups[1:]]
+    style = "X" if text.isupper() else "x"
+    return _refill(text, "[^:]+", [format(group, style) for group in groups])
+
+
 def _north_american_phone(text: str, permute: Permute) -> str:
     found = re.findall("[0-9]", text)
     number, choices = found[-10:], [digits] * 10
@@ -120,13 +157,37 @@ def _international_phone(text: str, permute: Permute) -> str:
     return _refill(text, "[0-9]", found[:2] + permute(found[2:], [digits] * len(found[2:])))
 
 
+def _has_capital(symbol: str) -> bool:
+    return symbol.upper() != symbol == symbol.upper().lower()
+
+
+def _alphabet(symbol: str) -> str:
+    """The unbroken run of code points of a symbol's kind around it, such as a to z, or all kana.
+
+    Where capitals and small letters alternate, the capitals do not break a run.
+    """
+
+    def kind(point: int) -> tuple[str, bool]:
+        return unicodedata.category(chr(point)), _has_capital(chr(point))
+
+    if symbol not in _alphabets:
+        members, own = [symbol], kind(ord(symbol))
+        for step in (-1, 1):
+            point = ord(symbol) + step
+            while kind(point) == own or (own[1] and kind(point)[0] == "Lu"):
+                members += chr(point) if kind(point) == own else ""
+                point += step
+        _alphabets.update(dict.fromkeys(members, "".join(sorted(members))))
+    return _alphabets[symbol]
+
+
 def _email(text: str, permute: Permute) -> str:
     name, dot, top_level = text.rpartition(".")
-    found = re.findall("[0-9A-Za-z]", name)
-    choices = [digits if symbol in digits else ascii_lowercase for symbol in found]
-    permuted = permute([symbol.lower() for symbol in found], choices)
-    cased = [new.upper() if old.isupper() else new for old, new in zip(found, permuted)]
-    return _refill(name, "[0-9A-Za-z]", cased) + dot + top_level
+    found = re.findall("[^_.%+@-]", name)
+    small = [old.lower() if old.lower()[0].upper() == old else old for old in found]
+    permuted = permute(small, list(map(_alphabet, small)))
+    cased = [new if old == low else new.upper() for old, low, new in zip(found, small, permuted)]
+    return _refill(name, "[^_.%+@-]", cased) + dot + top_level
 
 
 def _another_day(year: int, month: int, day: int, permute: Permute) -> tuple[int, int, int]:
@@ -149,11 +210,18 @@ def _numeric_date(text: str, permute: Permute) -> str:
 
 
 def _worded_date(text: str, permute: Permute) -> str:
-    name = re.search("[A-Za-z]+", text)[0]
-    names = MONTHS if name in MONTHS else [month[:3] for month in MONTHS]
+    name = re.search(rf"\b{_MONTH}\b", text)[0]
+    # Of the languages that share a name, a dot after the day speaks for German, and then its case.
+    ranked = sorted(MONTHS[::-1] if "." in text else MONTHS, key=lambda months: name not in months)
+    calendars = (months.lower().split() for months in ranked)
+    names = next((names for names in calendars if name.lower() in names), [])
     day, year = map(int, re.findall("[0-9]+", text))
-    year, month, day = _another_day(year, names.index(name) + 1, day, permute)
-    return _refill(text, "[0-9]+", [day, year]).replace(name, names[month - 1])
+    year, month, day = _another_day(year, names.index(name.lower()) + 1, day, permute)
+    cased = str.upper if name.isupper() else str.lower if name.islower() else str.title
+    refilled = _refill(text, "[0-9]+", [day, year]).replace(name, cased(names[month - 1]))
+    ordinal = "th" if day // 10 == 1 else {1: "st", 2: "nd", 3: "rd"}.get(day % 10, "th")
+    refilled = re.sub("[0-9]+(?:st|nd|rd|th)", f"{day}{ordinal}", refilled)
+    return re.sub("[0-9]+er", "1er" if day == 1 else str(day), refilled)
 
 
 def _apart(pattern: str) -> str:
@@ -165,15 +233,18 @@ def _apart(pattern: str) -> str:
 FORMATS = (
     Format(
         "email",
-        r"(?<![\w.%+-])[\w.%+-]{1,64}+@(?:[\w-]{1,63}\.){1,8}[A-Za-z]{2,24}(?![0-9A-Za-z])",
+        rf"(?<![{_LETTER}.%+-])[{_LETTER}.%+-]{{1,64}}+@(?:[{_LETTER}-]{{1,63}}\.){{1,8}}"
+        r"(?:[A-Za-z]{2,24}|[^\W\d\x00-\u024f]{2,24})(?![0-9A-Za-z])",
         _email,
     ),
     Format("iban", _apart(f"(?=[A-Z]{{2}}[0-9])(?:{_REGISTERED_IBAN})"), _iban),
     Format("iban", _apart("[A-Z]{2}[0-9]{2}(?: ?[0-9A-Z]{4}){2,7}(?: ?[0-9A-Z]{1,3})?"), _iban),
-    Format("card", _apart("[2-9][0-9]{12,18}|[2-9][0-9]{3}(?:[ -][0-9]{4}){3}"), _card),
-    Format("card", _apart("3[0-9]{3}[ -][0-9]{6}[ -][0-9]{4,5}"), _card),
+    Format("iban", _apart(f"(?=[A-Za-z][a-z][0-9])(?ai:{_GROUPED_IBAN})"), _iban),
+    Format("card", _apart(f"[2-9][0-9]{{3}}(?:[0-9]{{9,15}}|(?:{_GAP}[0-9]{{4}}){{3}})"), _card),
+    Format("card", _apart(f"3[0-9]{{3}}{_GAP}[0-9]{{6}}{_GAP}[0-9]{{4,5}}"), _card),
     Format("ssn", _apart("[0-9]{3}-[0-9]{2}-[0-9]{4}"), _ssn),
     Format("ip", _apart(r"[0-9]{1,3}(?:\.[0-9]{1,3}){3}"), _ipv4),
+    Format("ip", _apart(_IPV6), _ipv6),
     Format(
         "phone",
         _apart(r"(?:\+?1[ .-]?)?(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}"),
@@ -187,9 +258,6 @@ FORMATS = (
         _apart(r"(?:(?:[0-9]{1,2}\.){2}|(?:[0-9]{1,2}/){2}|(?:[0-9]{2}-){2})" + _YEAR),
         _numeric_date,
     ),
-    Format(
-        "date",
-        _apart(f"(?:(?:{_MONTH}) [0-9]{{1,2}},?|[0-9]{{1,2}} (?:{_MONTH})) {_YEAR}"),
-        _worded_date,
-    ),
+    Format("date", _apart(rf"(?=\w++ [0-9]){_MONTH} {_DAY},? {_YEAR}"), _worded_date),
+    Format("date", _apart(rf"{_DAY}\.? (?:of |de )?{_MONTH},? (?:del? )?{_YEAR}"), _worded_date),
 )
