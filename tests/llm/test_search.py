@@ -38,7 +38,10 @@ def test_the_bounds_drop_most_pairs_but_none_that_reach_the_score():
     scores = walks[:20] @ walks[20:].T
     tenth_best = np.sort(scores)[:, -10]
     blocks = Block.of(np.arange(20), walks[:20]), Block.of(np.arange(20, 600), walks[20:])
-    alive = survivors(*blocks, tenth_best)
+    *_, finest = survivors(*blocks, tenth_best)
+    alive = np.zeros(scores.shape, bool)
+    alive[np.ix_(finest.rows, finest.columns)] = finest.alive
+    assert len(finest.columns) < 0.25 * scores.shape[1]
     assert alive[scores >= tenth_best[:, None]].all() and alive.mean() < 0.05
 
 

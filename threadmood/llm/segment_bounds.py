@@ -3,9 +3,11 @@
 Cut two vectors into segments of n components. Their squared distance is at least the sum over the
 segments of n ((mean - mean')^2 + (deviation - deviation')^2) (Hwang, Han and Ahn, 2012), and finer
 segments give tighter bounds. As |q - x|^2 = |q|^2 + |x|^2 - 2 q.x, a pair can reach a given score
-only within a certain distance, and is dropped as soon as one of its bounds lies beyond that.
+only within a certain distance, and is dropped as soon as one of its bounds lies beyond that. The
+statistics keep a vector's norm, so that test is one product of statistics and one comparison.
 """
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -13,21 +15,27 @@ import numpy as np
 from threadmood.llm.buffers import run_starts, runs
 
 # From coarse to fine. Each length divides the first, to a multiple of which vectors are padded.
-SEGMENT_LENGTHS = (16, 4, 2)
+SEGMENT_LENGTHS = (16, 4)
 
-# Far more than the relative rounding error of a bound, so that no true match is ever dropped.
-_SLACK = 1e-9
+# More than the relative rounding error that each term adds to a bound, so no true match is dropped.
+_SLACK = 1e-6
+# Scoring a single pair costs about as much as so many pairs of a matrix product.
+_PAIR_COST = 40
 _QUERIES_AT_ONCE = 256
-_CANDIDATES_AT_ONCE = 1024
+_CANDIDATES_AT_ONCE = 2048
 _COMPONENTS_AT_ONCE = 250_000
 _LONG = np.iinfo(np.int64)
 
 
 class Block(NamedTuple):
-    """Integer vectors with their ids, squared norms, and statistics at each resolution."""
+    """Integer vectors with their ids, squared norms, and statistics at each resolution.
+
+    ``values`` are the vectors again, in the floating-point type of the statistics.
+    """
 
     ids: np.ndarray
     vectors: np.ndarray
+    values: np.ndarray
     squared_norms: np.ndarray
     statistics: list[np.ndarray]
 
@@ -36,17 +44,21 @@ class Block(NamedTuple):
         """Describe a matrix of longs that has one vector in each row."""
         padding = -vectors.shape[1] % SEGMENT_LENGTHS[0]
         values = np.pad(vectors, ((0, 0), (0, padding))).astype(float)
-        statistics = []
+        norms, statistics = np.einsum("ij,ij->i", values, values), []
+        precision = np.float32 if norms.max(initial=0) < 2.0**100 else np.float64
         for length in SEGMENT_LENGTHS:
             segments = values.reshape(len(values), values.shape[1] // length, length)
-            statistics.append(np.hstack([segments.mean(2), segments.std(2)]) * np.sqrt(length))
-        return cls(ids, vectors, np.square(values).sum(axis=1), statistics)
+            means = np.einsum("ijk->ij", segments) / length
+            centred = segments - means[:, :, None]
+            spreads = np.sqrt(np.einsum("ijk,ijk->ij", centred, centred))
+            statistics.append(np.hstack([means * np.sqrt(length), spreads], dtype=precision))
+        return cls(ids, vectors, values.astype(precision), norms, statistics)
 
     def rows(self, start: int, count: int) -> "Block":
         """A view of ``count`` consecutive vectors."""
         part = slice(start, start + count)
         levels = [level[part] for level in self.statistics]
-        return Block(self.ids[part], self.vectors[part], self.squared_norms[part], levels)
+        return Block(*(column[part] for column in self[:-1]), levels)
 
 
 class Matches(NamedTuple):
@@ -57,6 +69,14 @@ class Matches(NamedTuple):
     score: np.ndarray
 
 
+class Survivors(NamedTuple):
+    """Positions of queries and of candidates, and a matrix of which of their pairs are left."""
+
+    rows: np.ndarray
+    columns: np.ndarray
+    alive: np.ndarray
+
+
 def best_matches(queries: Block, candidates: Block, k: int) -> Matches:
     """Each query's ``k`` best candidates of another id, by score and then by smaller id."""
     found = []
@@ -67,17 +87,25 @@ def best_matches(queries: Block, candidates: Block, k: int) -> Matches:
     return _joined(found)
 
 
-def survivors(queries: Block, candidates: Block, scores: np.ndarray) -> np.ndarray:
-    """Which pairs might reach their query's entry in ``scores``, going by the bounds."""
-    norms = queries.squared_norms[:, None] + candidates.squared_norms
-    within = norms * (1 + _SLACK) - 2 * scores[:, None]
-    alive = queries.ids[:, None] != candidates.ids
+def survivors(queries: Block, candidates: Block, scores: np.ndarray) -> Iterator[Survivors]:
+    """Level by level, the pairs whose bound lets them reach their query's entry in ``scores``.
+
+    A level looks only at the queries and candidates that still have such a pair.
+    """
+    rows, columns = np.arange(len(queries.ids)), np.arange(len(candidates.ids))
     for of_queries, of_candidates in zip(queries.statistics, candidates.statistics):
-        left = np.flatnonzero(alive.any(axis=0))
-        # Statistics keep a vector's norm, so their distances come from one matrix product.
-        lower_bounds = norms[:, left] - 2 * of_queries @ of_candidates[left].T
-        alive[:, left] &= lower_bounds <= within[:, left]
-    return alive
+        needed = _less_rounding(scores, queries, candidates, of_queries.shape[1])[rows]
+        alive = _at_least(of_queries[rows] @ of_candidates[columns].T, needed)
+        yield Survivors(rows, columns, alive)
+        rows, columns = rows[alive.any(axis=1)], columns[alive.any(axis=0)]
+
+
+def _less_rounding(scores: np.ndarray, queries: Block, candidates: Block, terms: int) -> np.ndarray:
+    return scores - _SLACK * terms * np.sqrt(queries.squared_norms * candidates.squared_norms.max())
+
+
+def _at_least(products: np.ndarray, needed: np.ndarray) -> np.ndarray:
+    return products >= needed.astype(products.dtype)[:, None]
 
 
 def _scan(queries: Block, candidates: Block, k: int) -> Matches:
@@ -88,10 +116,7 @@ def _scan(queries: Block, candidates: Block, k: int) -> Matches:
     while start < len(candidates.ids):
         tile = candidates.rows(start, min(max(start, 2 * k), _CANDIDATES_AT_ONCE))
         start += len(tile.ids)
-        query, candidate = np.nonzero(survivors(queries, tile, to_reach))
-        score = _exact_scores(queries, tile, query, candidate)
-        good = score >= to_reach[query]
-        best = _joined([best, Matches(query[good], tile.ids[candidate[good]], score[good])])
+        best = _joined([best, _reaching(queries, tile, to_reach)])
         order = np.lexsort((best.candidate, ~best.score, best.query))
         places = runs(0, np.diff(run_starts(best.query[order]), append=len(order)))
         # A score that was held at the lowest long ties with any lower one, and so excludes nothing.
@@ -101,6 +126,19 @@ def _scan(queries: Block, candidates: Block, k: int) -> Matches:
     return best
 
 
+def _reaching(queries: Block, candidates: Block, scores: np.ndarray) -> Matches:
+    """The pairs of different ids whose exact score reaches their query's entry in ``scores``."""
+    *_, (rows, columns, alive) = survivors(queries, candidates, scores)
+    if np.count_nonzero(alive) * _PAIR_COST > alive.size:
+        needed = _less_rounding(scores, queries, candidates, queries.values.shape[1])[rows]
+        alive &= _at_least(queries.values[rows] @ candidates.values[columns].T, needed)
+    down, across = np.divmod(np.flatnonzero(alive), max(len(columns), 1))
+    query, candidate = rows[down], columns[across]
+    score, ids = _exact_scores(queries, candidates, query, candidate), candidates.ids[candidate]
+    good = (score >= scores[query]) & (ids != queries.ids[query])
+    return Matches(query[good], ids[good], score[good])
+
+
 def _exact_scores(
     queries: Block, candidates: Block, query: np.ndarray, candidate: np.ndarray
 ) -> np.ndarray:
