@@ -9,6 +9,7 @@ import xxhash
 
 from tests.comparing import assert_same_rows, column_of, rows_of
 from tests.llm.corpus import TEXTS, documents_in, plain_words, prose, table, with_clashing_columns
+from threadmood.llm import hamming
 from threadmood.llm.components import connected_components
 from threadmood.llm.hamming import hamming_links, index_tables, spanning_links
 from threadmood.llm.queries import near_duplicates, read_table
@@ -56,6 +57,29 @@ def test_the_index_connects_what_all_pairs_would(distance, segments):
     assert found == groups_of(close_pairs(codes, distance))
 
 
+def test_anchors_are_long_and_no_flip_is_looked_up_twice():
+    tables = index_tables(4)
+    assert min(len(each.anchor) for each in tables) >= 18
+    assert sum(len(each.ball) for each in tables) == (1 + 32 + 496) + (1 + 32)
+
+
+@pytest.mark.parametrize("shift", [0, 32])
+def test_crowded_segments_are_indexed_again_without_losing_a_link(monkeypatch, shift):
+    monkeypatch.setattr(hamming, "CROWD", 3)
+    shared = np.uint64(0xFFFF_7FEE << shift)
+    codes = np.unique(clustered_codes(shift, 500, 4, 7) & ~shared)
+    codes = np.union1d(codes, clustered_codes(1, 2, 150, 6))
+    links = (zip(*spanning_links(codes, each, 4)) for each in index_tables(4))
+    found = groups_of((int(one), int(other)) for part in links for one, other in part)
+    assert found == groups_of(close_pairs(codes, 4))
+
+
+def test_codes_with_one_segment_are_not_compared_pair_by_pair():
+    codes = np.unique(np.random.default_rng(0).integers(0, 2**32, 50_000, np.uint64)) << 32
+    lots = (hamming._candidates(codes, each, [*range(32, 64)], 4) for each in index_tables(4)[:10])
+    assert sum(len(left) for lot in lots for left, _ in lot) < len(codes) ** 2 / 500
+
+
 def test_a_dense_group_is_split_into_shards_without_losing_a_link(spark):
     codes = np.union1d(clustered_codes(0, 1, 600, 5), clustered_codes(1, 100, 4, 4))
     signed = table(spark, "code long", zip(codes.view(np.int64).tolist()))

@@ -5,7 +5,9 @@ least one segment, so it is enough to look up the Hamming ball around each segme
 that segment's values, and to verify the whole distance of what is found.
 
 The balls are enumerated inside the tasks and never shuffled. To that end a segment of radius r is
-cut into r + 1 anchors, one of which must be equal in both codes, and a table is dealt out by each.
+cut into 2r + 1 blocks, of which r + 1 must be equal in both codes. Each choice of so many is an
+anchor, by which a table is dealt out. Where many codes share a segment's value, they are indexed
+again on their other bits instead of being compared pair by pair.
 """
 
 import math
@@ -26,33 +28,34 @@ BITS = 64
 # Segments of 32 bits keep chance matches rare among billions of codes.
 SEGMENTS = 2
 SHARD_CODES = 250_000
+# Two groups of more codes than this are cheaper to index than to compare.
+CROWD = 1000
 
 _CANDIDATES_AT_ONCE = 500_000
 
 
 class Table(NamedTuple):
-    """The bit positions of a segment and of its anchor, and the radius to search in it."""
+    """The bit positions of a segment and of its anchor, and the flips to look up in the segment."""
 
     segment: list[int]
     anchor: list[int]
-    radius: int
-
-    def ball(self) -> Iterator[np.uint64]:
-        """Every way to flip at most ``radius`` bits of the segment outside the anchor."""
-        free = [bit for bit in self.segment if bit not in self.anchor]
-        return (_mask(bits) for size in range(self.radius + 1) for bits in combinations(free, size))
+    ball: list[np.uint64]
 
 
 def index_tables(max_distance: int, segments: int = SEGMENTS) -> list[Table]:
-    """Tables of which at least one finds any pair of codes within ``max_distance``."""
-    # A pair that exceeds every segment's radius differs in at least max_distance + 1 bits.
-    shares = map(len, np.array_split(np.arange(max_distance + 1), segments))
-    return [
-        Table(segment.tolist(), anchor.tolist(), share - 1)
-        for segment, share in zip(np.array_split(np.arange(BITS), segments), shares)
-        if share
-        for anchor in np.array_split(segment, share)
-    ]
+    """Tables of which at least one finds any pair of codes within ``max_distance``.
+
+    Each flip of a segment's ball belongs to the first table whose anchor it leaves alone.
+    """
+    tables = []
+    for segment, radius in _segments(list(range(BITS)), max_distance, segments):
+        ball = _ball(segment, radius)
+        for blocks in combinations(np.array_split(segment, 2 * radius + 1), radius + 1):
+            anchor = np.concatenate(blocks).tolist()
+            fixed = _mask(anchor)
+            tables.append(Table(segment, anchor, [flips for flips in ball if not flips & fixed]))
+            ball = [flips for flips in ball if flips & fixed]
+    return tables
 
 
 def hamming_links(
@@ -98,10 +101,9 @@ def spanning_links(
     codes: np.ndarray, table: Table, max_distance: int
 ) -> tuple[np.ndarray, np.ndarray]:
     """Search one table of ``codes``, and link each code to the first of those it is tied to."""
-    segments = codes & _mask(table.segment)
-    order = np.argsort(segments)
-    codes, roots = codes[order], np.arange(len(codes))
-    for left, right in _candidates(segments[order], table):
+    roots = np.arange(len(codes))
+    others = [bit for bit in range(BITS) if bit not in table.segment]
+    for left, right in _candidates(codes, table, others, max_distance):
         close = np.bitwise_count(codes[left] ^ codes[right]) <= max_distance
         roots = _merged(roots, left[close], right[close])
     linked = roots != np.arange(len(codes))
@@ -112,21 +114,55 @@ def _mask(bits: Iterable[int]) -> np.uint64:
     return np.uint64(sum(1 << bit for bit in bits))
 
 
-def _candidates(segments: np.ndarray, table: Table) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The positions of sorted segments that lie in each other's ball, a bounded lot at a time."""
-    values, starts, counts = np.unique(segments, return_index=True, return_counts=True)
-    for flips in table.ball():
+def _segments(bits: list[int], distance: int, count: int) -> list[tuple[list[int], int]]:
+    """Segments with radii such that a pair beyond all of them is beyond ``distance``."""
+    shares = map(len, np.array_split(np.arange(distance + 1), count))
+    parts = np.array_split(bits, count)
+    return [(part.tolist(), share - 1) for part, share in zip(parts, shares) if share]
+
+
+def _ball(bits: list[int], radius: int) -> list[np.uint64]:
+    return [_mask(flipped) for size in range(radius + 1) for flipped in combinations(bits, size)]
+
+
+def _candidates(
+    codes: np.ndarray, table: Table, others: list[int], distance: int
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Positions of codes whose segments differ by a flip of the ball, a bounded lot at a time.
+
+    Among them are all such pairs that are within ``distance`` over the segment and ``others``.
+    """
+    segments = codes & _mask(table.segment)
+    order = np.argsort(segments)
+    values, starts, counts = np.unique(segments[order], return_index=True, return_counts=True)
+    for flips in table.ball:
         probes = values ^ flips
         asking = np.flatnonzero(probes >= values)
         found = np.searchsorted(values, probes[asking]).clip(max=len(values) - 1)
         hit = values[found] == probes[asking]
         if not hit.any():
             continue
-        left = runs(starts[asking[hit]], counts[asking[hit]])
-        found = np.repeat(found[hit], counts[asking[hit]])
+        asking, found = asking[hit], found[hit]
+        crowded = (np.minimum(counts[asking], counts[found]) > CROWD) & (len(others) >= SEGMENTS)
+        for groups in map(np.unique, zip(asking[crowded], found[crowded])):
+            members = order[runs(starts[groups], counts[groups])]
+            remaining = distance - int(flips).bit_count()
+            for left, right in _among_crowd(codes[members], others, remaining):
+                yield members[left], members[right]
+        asking, found = asking[~crowded], found[~crowded]
+        left, found = order[runs(starts[asking], counts[asking])], np.repeat(found, counts[asking])
         for lot in slices_by_size(counts[found], _CANDIDATES_AT_ONCE):
             matches = counts[found[lot]]
-            yield np.repeat(left[lot], matches), runs(starts[found[lot]], matches)
+            yield np.repeat(left[lot], matches), order[runs(starts[found[lot]], matches)]
+
+
+def _among_crowd(
+    codes: np.ndarray, bits: list[int], distance: int
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Candidates that include all pairs within ``distance`` over ``bits``, by an index of those."""
+    for segment, radius in _segments(bits, distance, SEGMENTS):
+        others = [bit for bit in bits if bit not in segment]
+        yield from _candidates(codes, Table(segment, [], _ball(segment, radius)), others, distance)
 
 
 def _merged(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:

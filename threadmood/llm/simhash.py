@@ -39,8 +39,9 @@ def near_duplicate_groups(
     """Group rows of ``doc_id`` and ``text`` that a chain of close fingerprints ties together.
 
     Equal fingerprints are merged before the search, so any number of copies costs as much as one.
-    Null and blank texts have fingerprint 0 and are linked like any other. Every row counts, also
-    if its id is null or repeated. Other columns are ignored, and an empty table gives no rows.
+    All shingles of a text count, however long it is. Null and blank texts have fingerprint 0 and
+    are linked like any other. Every row counts, also if its id is null or repeated. Other columns
+    are ignored, and an empty table gives no rows.
 
     Returns:
         For each row, ``doc_id``, ``fingerprint``, ``component_id`` (the smallest id in its group,
