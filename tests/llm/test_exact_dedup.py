@@ -1,5 +1,8 @@
 """Exact deduplication in a stream."""
 
+from collections import defaultdict
+from random import Random
+
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
@@ -17,6 +20,27 @@ def test_the_query_matches_its_sql(spark, any_corpus):
     assert_same_rows(exact_duplicates(spark, any_corpus), run_sql(any_corpus, EXACT_DUPLICATES_SQL))
 
 
+def test_eight_batches_equal_brute_force_and_reread_each_file_once(spark, tmp_path, monkeypatch):
+    random, inbox, scans = Random(0), tmp_path / "inbox", []
+    rows = [(n, random.choice("ÉéeE") + str(random.randrange(90))) for n in range(400)]
+    for number in range(8):
+        write_documents(inbox / f"{number}.parquet", rows[number::8])
+    groups, texts_at = defaultdict(list), ExactDeduplicator._texts_at
+    for doc_id, text in rows:
+        groups[text.encode().lower()].append(doc_id)
+
+    def recorded(job, hits):
+        scans.append(texts_at(job, hits))
+        return scans[-1]
+
+    monkeypatch.setattr(ExactDeduplicator, "_texts_at", recorded)
+    job = ExactDeduplicator(spark, str(inbox), str(tmp_path / "job"), batch_bytes=1).catch_up()
+    expected = [(n, ids[-1], len(ids), n == ids[-1]) for ids in groups.values() for n in ids]
+    assert_same_rows(job.result().select(*GROUPS), expected)
+    assert job.decisions.read().select("batch").distinct().count() >= 8
+    assert sum(scan.select("locator.file").distinct().count() for scan in scans) == 8
+
+
 def test_the_state_outlives_a_crash_and_keeps_its_first_original(spark, tmp_path, monkeypatch):
     inbox, folder = tmp_path / "in box", str(tmp_path / "job")
     write_documents(inbox / "1.parquet", [(5, "Same"), (6, "other")])

@@ -7,9 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from threadmood.llm.columns import ascii_lower, or_empty
-from threadmood.llm.joins import salted_join
+from threadmood.llm.joins import broadcast_if_small, salted_join
 from threadmood.operators.lookup import Lookup
-from threadmood.runtime import cached
 from threadmood.session import sibling_session
 from threadmood.sources.files import Location
 from threadmood.streaming.job import LiveJob
@@ -34,8 +33,10 @@ _LOCATOR = "struct<file: string, row: long>"
 _ARRIVAL = f"doc_id long, locator {_LOCATOR}, digest binary, arrived timestamp"
 _DECISION = (
     f"doc_id long, locator {_LOCATOR}, digest binary, "
-    f"original_id long, original_locator {_LOCATOR}, differing_text string"
+    f"original_id long, original_locator {_LOCATOR}, batch long"
 )
+# A check covers the hits up to a batch. It has a row for each that differs, and one for itself.
+_CHECK = f"batch long, locator {_LOCATOR}, differing_text string"
 
 
 def sha256(text: Column) -> Column:
@@ -47,10 +48,11 @@ class ExactDeduplicator(LiveJob):
     """Ties each document in a growing set of Parquet files to the first one with an equal text.
 
     One stream hashes every new document once, into a ledger. A second keeps, for each digest and
-    without expiry, the id of its *original* and a locator of the text: its file and row. When a
-    document hits a known digest, both texts are read through their locators and compared in full.
-    Texts that merely share a digest are therefore never merged. No text is held in the state, and
-    only DataFrame operations run on the executors.
+    without expiry, the id of its *original* and a locator of the text: its file and row. The texts
+    of the documents that hit a known digest, and of their originals, are then read through their
+    locators and compared in full, however long they are. That takes one pass for all batches of a
+    catch-up, so no file is read a third time. Texts that merely share a digest are never merged.
+    No text is held in the state, and only DataFrame operations run on the executors.
 
     Files must stay where and as they are once they were seen. A null text counts as empty. Each row
     is a document of its own, also if its id is null or repeated; other columns are ignored.
@@ -75,6 +77,7 @@ class ExactDeduplicator(LiveJob):
         super().__init__(spark, folder)
         self.source = source.rstrip("/")
         self.decisions = self._table("decisions", StructType.fromDDL(_DECISION))
+        self.checks = self._table("checks", StructType.fromDDL(_CHECK))
         self._text = normalize(or_empty("text"))
         self._digest = digest
         self._batch_bytes = batch_bytes
@@ -98,6 +101,7 @@ class ExactDeduplicator(LiveJob):
         writer = arrivals.writeStream.trigger(availableNow=True)
         writer.start(ledger, "parquet", checkpointLocation=f"{ledger}-progress").awaitTermination()
         self.start(stream(ledger, _ARRIVAL)).awaitTermination()
+        self._check_hits()
         return self
 
     def plan(self, ledger: DataFrame) -> DataFrame:
@@ -106,19 +110,19 @@ class ExactDeduplicator(LiveJob):
         return ledger.unionByName(ledger.groupBy("digest").agg(original), allowMissingColumns=True)
 
     def absorb(self, rows: DataFrame, label: str) -> None:
-        """Record each arrival's original, and its own text if that proves to be another."""
+        """Record each arrival's original."""
         state = rows.where(F.col("original").isNotNull()).select(
             "digest",
             F.col("original.doc_id").alias("original_id"),
             F.col("original.locator").alias("original_locator"),
         )
         arrivals = rows.where(F.col("original").isNull()).select("doc_id", "locator", "digest")
-        with cached(salted_join(arrivals, state, "digest", "locator")) as matched:
-            differing = self._differing(matched.where("locator != original_locator"))
-            self.decisions.append(matched.join(differing, "locator", "left"), label)
+        batch = F.lit(int(label.rpartition("_")[2]))
+        matched = salted_join(arrivals, state, "digest", "locator")
+        self.decisions.append(matched.withColumn("batch", batch), label)
 
     def result(self) -> DataFrame:
-        """One row for each document seen so far; none for an empty source.
+        """One row for each document of the finished catch-ups; none for an empty source.
 
         Of equal texts exactly one row is ``kept``: that with the largest id, where null is the
         smallest and the later locator decides a tie.
@@ -127,7 +131,14 @@ class ExactDeduplicator(LiveJob):
             ``doc_id``, ``keep_id``, ``group_size``, ``kept``, ``digest`` and ``locator``.
         """
         group = F.struct("original_locator", "differing_text").alias("group")
-        members = self.decisions.read().select("doc_id", "locator", "digest", group)
+        checks = self.checks.read()
+        differing = broadcast_if_small(checks.drop("batch").dropna(subset="locator"))
+        members = (
+            self.decisions.read()
+            .where(F.col("batch") <= _last_batch(checks))
+            .join(differing, "locator", "left")
+            .select("doc_id", "locator", "digest", group)
+        )
         groups = members.groupBy("group").agg(
             F.max(F.struct("doc_id", "locator")).alias("keeper"), F.count("*").alias("group_size")
         )
@@ -140,6 +151,15 @@ class ExactDeduplicator(LiveJob):
             "locator",
         )
 
+    def _check_hits(self) -> None:
+        """Compare the bytes of all hits since the last check, also those of a run that crashed."""
+        decisions = self.decisions.read()
+        checked, last = _last_batch(self.checks.read()), _last_batch(decisions)
+        if last > checked:
+            hits = decisions.where(F.col("batch") > checked).where("locator != original_locator")
+            rows = self._differing(hits).unionByName(self.spark.range(1), allowMissingColumns=True)
+            self.checks.append(rows.withColumn("batch", F.lit(last)))
+
     def _differing(self, hits: DataFrame) -> DataFrame:
         """The ``locator`` and ``differing_text`` of hits whose bytes are not their original's."""
         texts = self._texts_at(hits)
@@ -185,6 +205,10 @@ class ExactDeduplicator(LiveJob):
         return f"{self.source[:-1]}[{self.source[-1]}]"
 
 
+def _last_batch(rows: DataFrame) -> int:
+    return rows.agg(F.coalesce(F.max("batch"), F.lit(-1))).first()[0]
+
+
 def _locator() -> Column:
     file, row = F.col("_metadata.file_path"), F.col("_metadata.row_index")
     return F.struct(file.alias("file"), row.alias("row")).alias("locator")
