@@ -65,8 +65,23 @@ def test_the_program_finds_the_optimum_where_best_fit_alone_does_not():
 @pytest.mark.parametrize(("low", "high"), [(1, 128), (1, 9), (20, 80)])
 def test_plans_come_close_to_the_lower_bound(low, high):
     lengths = np.random.default_rng(low).integers(low, high, 30_000)
-    bins, _ = checked_bins(lengths, 128)
-    assert bins <= 1.005 * math.ceil(lengths.sum() / 128)
+    bins, by_best_fit = checked_bins(lengths, 128)
+    assert bins <= min(by_best_fit, 1.005 * math.ceil(lengths.sum() / 128))
+
+
+def fewest_bins(lengths, capacity, loads=()):
+    """Try every bin for every item."""
+    if not lengths:
+        return len(loads)
+    first, *rest = lengths
+    fits = {load: n for n, load in enumerate([*loads, 0]) if load + first <= capacity}
+    choices = ((*loads[:n], load + first, *loads[n + 1 :]) for load, n in fits.items())
+    return min(fewest_bins(rest, capacity, choice) for choice in choices)
+
+
+def test_small_plans_equal_an_exhaustive_search():
+    for lengths in np.random.default_rng(0).integers(3, 12, (12, 10)):
+        assert checked_bins(lengths, 16)[0] == fewest_bins(sorted(lengths, reverse=True), 16)
 
 
 def test_every_token_is_packed_once_into_nearly_full_sequences(spark, any_corpus, tokenizer_file):

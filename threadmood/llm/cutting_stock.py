@@ -32,7 +32,9 @@ def plan_bins(demand: np.ndarray) -> Counter[Pattern]:
     if not demand.any():
         return Counter()
     solution = solve_relaxation(demand)
-    return min((round_solution(solution, demand, bias) for bias in ROUNDINGS), key=Counter.total)
+    rounded = (round_solution(solution, demand, bias) for bias in ROUNDINGS)
+    # Rounding no pattern at all is plain best fit, so the plan is never worse than that.
+    return min(*rounded, round_solution({}, demand), key=Counter.total)
 
 
 def solve_relaxation(demand: np.ndarray) -> dict[Pattern, float]:

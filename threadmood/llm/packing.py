@@ -68,7 +68,11 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """Join packed pieces into rows of ``sequence_id``, ``doc_ids``, ``lengths`` and ``ids``."""
+    """Join packed pieces into rows of ``sequence_id``, ``doc_ids``, ``lengths`` and ``ids``.
+
+    Pieces without a sequence are left out, and a null ``doc_id`` is listed as such. Repeated pieces
+    each have their place, other columns are ignored, and an empty table gives no rows.
+    """
     pieces = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "length", "ids")))
     joined = F.aggregate("pieces.ids", F.lit(b""), lambda ids, more: F.concat(ids, more))
     return (

@@ -94,7 +94,8 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, max_length: int, end_id:
 
     Only a document of more than ``max_length`` tokens is cut, and all its pieces but the first have
     exactly that length. A null or empty text is the end token alone. Every row is a document, also
-    if its id is null or repeated; other columns are ignored. Nothing is shuffled.
+    if its id is null or repeated; other columns are ignored, and an empty table gives no rows.
+    Nothing is shuffled.
 
     Args:
         tokenizer_file: a ``tokenizers`` JSON file. Executors need not have it.
