@@ -1,9 +1,11 @@
 """Removing lines that documents share."""
 
+import hashlib
+import math
 import zlib
 
 from tests.comparing import assert_same_rows, rows_of
-from tests.llm.corpus import SHARED_LINE, TEXTS, run_sql, table, with_clashing_columns
+from tests.llm.corpus import SHARED_LINE, TEXTS, documents_in, run_sql, table, with_clashing_columns
 from threadmood.llm.line_dedup import dedup_lines, keep_bitmaps
 from threadmood.llm.queries import LINE_DEDUP_SQL, line_dedup
 
@@ -12,6 +14,18 @@ def test_the_query_matches_its_sql(spark, any_corpus):
     assert_same_rows(line_dedup(spark, any_corpus), run_sql(any_corpus, LINE_DEDUP_SQL))
 
 
+def test_the_query_matches_plain_python(spark, any_corpus):
+    docs, first, expected = documents_in(any_corpus), {}, []
+    ranks = [math.inf if doc["doc_id"] is None else doc["doc_id"] for doc in docs]
+    for rank, doc in sorted(zip(ranks, docs), key=lambda pair: pair[0]):
+        lines = (doc["text"] or "").encode().split(b"\n")
+        keyed = ((line, line.strip().lower().decode()) for line in lines)
+        kept = [line for line, key in keyed if len(key) < 10 or first.setdefault(key, rank) == rank]
+        digest = hashlib.sha256(b"\n".join(kept)).hexdigest()
+        expected.append((doc["doc_id"], len(lines), len(lines) - len(kept), digest))
+    assert_same_rows(line_dedup(spark, any_corpus), expected)
+
+
 def test_the_first_document_keeps_all_its_occurrences(spark):
     rows = [
         (2, f"{SHARED_LINE}\néééééééééé\nééééééééé\n{SHARED_LINE}"),

@@ -1,12 +1,14 @@
 """Mixing sources to target weights."""
 
 from collections import defaultdict
+from fractions import Fraction
 
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from tests.comparing import assert_same_rows, column_of, rows_of
-from tests.llm.corpus import run_sql, table, with_clashing_columns
+from tests.llm.corpus import documents_in, plain_words, run_sql, table, with_clashing_columns
 from threadmood.llm import joins
 from threadmood.llm.mixing import mix_sources, repeat_documents
 from threadmood.llm.queries import SOURCE_TARGETS_SQL, source_mix
@@ -32,6 +34,34 @@ def test_targets_match_sql_and_are_met_within_half_a_document(spark, any_corpus)
         assert abs(sum(taken) - target) <= max(sizes) / 2
 
 
+def plain_draw(doc_id, size):
+    """The hash of seed 0, the id and the size, each hashed with the one before as its seed."""
+    draw = 42
+    for value, width in ((0, 4), (doc_id, 8), (size, 8)):
+        draw = xxhash.xxh64_intdigest(value.to_bytes(width, "little"), draw)
+    return draw - (draw >> 63 << 64)
+
+
+def test_the_query_matches_plain_python(spark, sample_dir):
+    sources = defaultdict(dict)
+    for doc in documents_in(sample_dir):
+        sources[doc["source"]][doc["doc_id"]] = len(plain_words(doc["text"]))
+    totals = {source: sum(sizes.values()) for source, sizes in sources.items()}
+    weights, targets = {source: n % 3 + 1 for n, source in enumerate(sorted(sources))}, {}
+    while weights:
+        level = Fraction(sum(totals.values()) - sum(targets.values()), sum(weights.values()))
+        full = {s: 3 * totals[s] for s, weight in weights.items() if weight * level > 3 * totals[s]}
+        targets |= full or {name: weight * level for name, weight in weights.items()}
+        weights = {name: weight for name, weight in weights.items() if name not in targets}
+    expected = []
+    for source, sizes in sources.items():
+        epochs, lacking = divmod(targets[source], totals[source])
+        for doc_id, size in sorted(sizes.items(), key=lambda doc: plain_draw(*doc)):
+            expected.append((doc_id, float(targets[source]), epochs + (2 * lacking > size)))
+            lacking -= size
+    assert_same_rows(source_mix(spark, sample_dir).select("doc_id", "target", "copies"), expected)
+
+
 def test_excess_is_reshared_until_no_source_is_above_its_cap(spark):
     # A third of 1,000 overflows "a"; half of the remaining 970 then overflows "b" as well.
     rows = [(0, "a", 10), (1, "b", 140), (2, "c", 850)]

@@ -35,7 +35,7 @@ def keep_bitmaps(docs: DataFrame, min_length: int = MIN_LENGTH) -> DataFrame:
     Texts are split at line feeds. A line's key is the line without ASCII white space at its ends
     and with A to Z lower-cased. A key of at least ``min_length`` code points belongs to the
     smallest ``doc_id`` that holds it, which keeps all its occurrences; other documents lose theirs.
-    Keys are compared by a 128-bit hash.
+    Keys are compared by a 128-bit hash. Every line counts, however long it or its text is.
 
     A null or empty text is one empty line. Rows that share an id are one document and take nothing
     from each other. A null id counts as the largest possible id. An empty table has no bitmaps.

@@ -99,7 +99,11 @@ def mix_sources(
 
 
 def repeat_documents(mix: DataFrame) -> DataFrame:
-    """Each row of ``mix_sources`` as often as its ``copies`` say, numbered from 0 in ``copy``."""
+    """Each row of ``mix_sources`` as often as its ``copies`` say, numbered from 0 in ``copy``.
+
+    That replaces a column of its name. A row whose ``copies`` are null or not positive goes,
+    repeated rows are each copied, and an empty table gives no rows.
+    """
     numbers = F.sequence(F.lit(0), F.col("copies") - 1)
     return mix.where(F.col("copies") > 0).withColumn("copy", F.explode(numbers))
 
