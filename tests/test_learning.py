@@ -6,12 +6,11 @@ from random import Random
 
 import numpy as np
 import pytest
-from pyspark.ml.clustering import LDA
 from pyspark.sql.types import ArrayType
 
 from tests.building import at, frame, score
 from tests.comparing import assert_same_rows, column_of, rows_of, run_sql
-from threadmood.learning import classifier
+from threadmood.learning import classifier, topics
 from threadmood.learning.clusters import cluster_profiles
 from threadmood.learning.ensemble import fit_ensemble
 from threadmood.learning.forecast import forecast_hours
@@ -199,19 +198,31 @@ def test_topics_separate_posts_with_unrelated_words(spark):
     assert np.mean([top_words.count(theme) == 8 for theme, top_words in assigned]) > 0.95
 
 
+@pytest.mark.parametrize("count", [60, 2004])
+def test_twelve_equal_topics_are_found_at_any_size(spark, count):
+    random = Random(count)
+    rows = [
+        {"theme": theme, "words": ["the", *(f"{theme}{random.randrange(12)}" for _ in range(20))]}
+        for theme in "abcdefghijkl" * (count // 12)
+    ]
+    posts = frame(spark, schema_of(theme=STRING, words=ArrayType(STRING)), rows)
+    pairs = set(rows_of(assign_topics(posts).select("theme", "topic")))
+    assert sorted(topic for _, topic in pairs) == list(range(12))
+
+
 def test_every_post_and_word_enters_the_topic_fit_at_any_size(spark, monkeypatch):
-    fits, fit = [], LDA.fit
-
-    def recorded(lda, posts):
-        model = fit(lda, posts)
-        fits.append((lda.getSubsamplingRate(), posts.count(), model.vocabSize()))
-        return model
-
-    monkeypatch.setattr(LDA, "fit", recorded)
-    posts = spark.range(30_000).selectExpr("transform(sequence(0, 3), n -> n || '_' || id % 6000)")
-    assign_topics(posts.toDF("words"), topics=2, passes=1)
-    ((rate, fitted, terms),) = fits
-    assert (rate, fitted) == (1.0, 30_000) and terms > 22_000
+    passes, through_posts = [], topics._through_posts
+
+    def recorded(posts, vocabulary, directions):
+        sums = through_posts(posts, vocabulary, directions)
+        passes.append((posts.count(), sums.any(axis=1).sum()))
+        return sums
+
+    monkeypatch.setattr(topics, "_through_posts", recorded)
+    words = "transform(sequence(0, 3), n -> n || '_' || id % 6000) || array('once' || id)"
+    assign_topics(spark.range(30_000).selectExpr(f"{words} AS words"), topics=2, passes=1)
+    ((fitted, terms),) = passes
+    assert fitted == 30_000 and terms > 48_000
 
 
 def test_every_post_counts_in_one_topic(spark, odd_dir):

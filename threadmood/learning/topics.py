@@ -1,8 +1,15 @@
-"""Finding the topics of posts with latent Dirichlet allocation, and their sentiment over time."""
+"""Finding the topics of posts, and their sentiment over time.
 
-from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizer
-from pyspark.ml.functions import vector_to_array
+The leading singular vectors of the matrix of posts and words span its topics, and the varimax
+rotation turns them into the topics themselves (Rohe and Zeng, 2023). Unlike a mixture that is
+fitted from a random start, this has no poor optimum in which two unrelated topics stay merged.
+"""
+
+from collections.abc import Callable, Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -15,59 +22,112 @@ from threadmood.runtime import materialize
 
 # Words are hashed into this many terms, which bounds the model and leaves no word out.
 TERMS = 2**18
-# A term tells topics apart if enough posts use it, but no more than this share of all posts.
-MIN_POSTS = 5
-MAX_POST_SHARE = 0.05
+# Following a few more directions than there are topics makes the leading ones settle sooner.
+SPARE_DIRECTIONS = 8
+
+_ROTATIONS = 200
 
 
 def _term(word: Column) -> Column:
-    return F.pmod(F.xxhash64(word), F.lit(TERMS)).cast("string")
+    return F.pmod(F.xxhash64(word), F.lit(TERMS)).cast("int")
 
 
-def _spellings(posts: DataFrame, terms: set[str]) -> dict[str, str]:
+def _spellings(posts: DataFrame, terms: set[int]) -> dict[int, str]:
     """The most frequent word of each of a few terms."""
     uses = posts.select(F.explode("words").alias("word")).withColumn("term", _term(F.col("word")))
     counts = uses.where(F.col("term").isin(terms)).groupBy("term", "word").count()
     return dict(first_per_key(counts, ["term"], [F.desc("count"), "word"]).drop("count").collect())
 
 
+def _projection(posts: DataFrame, vocabulary: np.ndarray, directions: np.ndarray) -> Callable:
+    """A function for tasks, from lists of terms to the sums of the terms' rows in ``directions``.
+
+    It also gives the row of each listed term, and the list that it is in.
+    """
+    shared = posts.sparkSession.sparkContext.broadcast((vocabulary, directions.T.copy()))
+
+    def project(terms: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        known, columns = shared.value
+        row_of = np.zeros(TERMS, np.int64)
+        row_of[known] = np.arange(len(known))
+        rows = row_of[pc.list_flatten(terms).to_numpy()]
+        owners = np.repeat(np.arange(len(terms)), pc.list_value_length(terms).fill_null(0))
+        sums = [np.bincount(owners, column[rows], len(terms)) for column in columns]
+        return np.array(sums), rows, owners
+
+    return project
+
+
+def _through_posts(posts: DataFrame, vocabulary: np.ndarray, directions: np.ndarray) -> np.ndarray:
+    """For each term, the sum over its posts of the mean of their terms' ``directions``."""
+    project, (size, width) = _projection(posts, vocabulary, directions), directions.shape
+    names = [f"sum{index}" for index in range(width)]
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals = np.zeros((width, size))
+        for batch in batches:
+            sums, rows, owners = project(batch["terms"])
+            means = sums / np.maximum(np.bincount(owners, minlength=len(batch)), 1)
+            totals += [np.bincount(rows, mean[owners], size) for mean in means]
+        (used,) = totals.any(axis=0).nonzero()
+        yield pa.record_batch([used, *totals[:, used]], ["row", *names])
+
+    layout = ", ".join(["row long", *(f"{name} double" for name in names)])
+    summed = posts.select("terms").mapInArrow(add_up, layout).groupBy("row").sum(*names).toArrow()
+    result = np.zeros_like(directions)
+    result[summed["row"].to_numpy()] = np.column_stack(summed.columns[1:])
+    return result
+
+
+def _varimax(directions: np.ndarray) -> np.ndarray:
+    """Rotate orthonormal columns until each is large in few rows, and positive there."""
+    rotated = directions
+    for _ in range(_ROTATIONS):
+        squares = rotated * rotated
+        left, _, right = np.linalg.svd(directions.T @ (rotated * (squares - squares.mean(axis=0))))
+        earlier, rotated = rotated, directions @ (left @ right)
+        if np.allclose(earlier, rotated, atol=1e-5):
+            break
+    return rotated * np.where((rotated**3).sum(axis=0) < 0, -1, 1)
+
+
 def assign_topics(
-    posts: DataFrame, topics: int = 12, shown_words: int = 8, passes: int = 12, seed: int = 0
+    posts: DataFrame, topics: int = 12, shown_words: int = 8, passes: int = 8, seed: int = 0
 ) -> DataFrame:
-    """Add each post's likeliest ``topic`` and that topic's ``top_words``, from the array ``words``.
+    """Add each post's strongest ``topic`` and that topic's ``top_words``, from the array ``words``.
+
+    Every word takes part. It is weighted by the chance that none of ``topics`` random posts holds
+    it, which leaves much to a word of just one topic and next to nothing to the words of all. Both
+    columns are null for a post that has only words which every post has.
 
-    Both are null for a post without any word that tells topics apart. Each of the ``passes`` of the
-    fit reads every post, however many there are, so ``posts`` should be a stored table.
+    Each of the ``passes`` of the fit reads every post, and shuffles one sum for each task and term.
     """
-    hashed = posts.withColumn("terms", F.transform("words", _term))
-    counter = CountVectorizer(
-        inputCol="terms",
-        outputCol="features",
-        vocabSize=TERMS,
-        minDF=MIN_POSTS,
-        maxDF=max(MIN_POSTS, MAX_POST_SHARE * posts.count()),
-    ).fit(hashed)
-    vocabulary = counter.vocabulary
-    if not vocabulary:
+    hashed = materialize(posts.withColumn("terms", F.array_distinct(F.transform("words", _term))))
+    usage = hashed.select(F.explode("terms").alias("term")).groupBy("term").count()
+    vocabulary, uses = map(np.array, usage.toArrow().sort_by("term").columns)
+    telling = (1 - uses / max(hashed.count(), 1)) ** topics
+    if not telling.any():
         return posts.selectExpr("*", "int(NULL) AS topic", "string(NULL) AS top_words")
 
-    counted = materialize(counter.transform(hashed).drop("terms"))
-    lda = LDA(k=topics, maxIter=passes, subsamplingRate=1.0, learningOffset=0.1, seed=seed)
-    model = lda.fit(counted)
-    leading = [
-        [vocabulary[index] for index in row.termIndices]
-        for row in sorted(model.describeTopics(shown_words).collect())
-    ]
-    spellings = _spellings(posts, {term for terms in leading for term in terms})
+    # Without the root a frequent word would be a topic of its own, and without the mean a rare one.
+    weights = np.sqrt(telling / (uses + uses.mean()))[:, None]
+    image = np.random.default_rng(seed).normal(size=(len(vocabulary), topics + SPARE_DIRECTIONS))
+    for _ in range(passes):
+        image = weights * _through_posts(hashed, vocabulary, weights * np.linalg.qr(image).Q)
+    loadings = _varimax(np.linalg.svd(image, full_matrices=False).U[:, :topics])
+
+    leading = vocabulary[np.argsort(-loadings, axis=0)[:shown_words].T].tolist()
+    spellings = _spellings(hashed, {term for terms in leading for term in terms})
     names = [" ".join(spellings[term] for term in terms) for terms in leading]
-    likeliest = F.array_max("mix")
-    topic = F.when(likeliest > 0, F.array_position("mix", likeliest) - 1).cast("int")
-    return (
-        model.transform(counted)
-        .withColumn("mix", vector_to_array(F.col("topicDistribution")))
-        .select(*posts.columns, topic.alias("topic"))
-        .withColumn("top_words", F.get(F.lit(names), F.col("topic")))
-    )
+    project = _projection(hashed, vocabulary, weights * loadings)
+
+    @F.arrow_udf("int")
+    def strongest(terms: pa.Array) -> pa.Array:
+        strengths, _, _ = project(terms)
+        return pa.array(strengths.argmax(axis=0), pa.int32(), mask=~strengths.any(axis=0))
+
+    assigned = hashed.select(*posts.columns, strongest("terms").alias("topic"))
+    return assigned.withColumn("top_words", F.get(F.lit(names), F.col("topic")))
 
 
 def topic_trends(scored_posts: DataFrame, topics: int = 12) -> DataFrame:
@@ -76,7 +136,7 @@ def topic_trends(scored_posts: DataFrame, topics: int = 12) -> DataFrame:
     Every post counts once; those that fit no topic are reported under a null one.
     """
     week = utc_week(publish_time()).alias("week")
-    posts = materialize(scored_posts.select(week, *TREND_METRICS, post_words().alias("words")))
+    posts = scored_posts.select(week, *TREND_METRICS, post_words().alias("words"))
     return (
         assign_topics(posts, topics)
         .groupBy("topic", "top_words", "week")
