@@ -3,8 +3,10 @@
 import math
 import shutil
 from dataclasses import replace
+from random import Random
 
 import pytest
+import regex
 from hypothesis import given
 from hypothesis import strategies as st
 
@@ -13,12 +15,14 @@ from tests.comparing import assert_same_rows, column_of, rows_of
 from tests.odd_tables import LEXICON, MODIFIERS
 from tests.plain_scoring import plain_scores
 from threadmood import schemas
+from threadmood.functions.text import tokens
 from threadmood.operators import lookup
 from threadmood.schemas import LONG, METRICS, MODEL_METRICS, STRING, schema_of
 from threadmood.scoring import code_model
 from threadmood.scoring.code_model import CodeClassifier, StorageFault, answer_each, bag_of_words
 from threadmood.scoring.scorer import Scorer, score_with_symbols
 from threadmood.scoring.starter import starter_scorer
+from threadmood.scoring.tokens import Symbols
 
 TRICKY_TEXTS = [
     "good",
@@ -96,6 +100,31 @@ def test_symbols_are_whole_tokens_in_any_case_and_the_longest_wins(spark):
     ]
 
 
+def test_thousands_of_phrases_split_texts_as_a_plain_search_does(spark, monkeypatch):
+    random, pieces = Random(0), [*"abcΣςé'  -:)(|\\.🔥", "ab"]
+    entries = {"".join(random.choices(pieces, k=random.randint(2, 6))) for _ in range(6000)}
+    table = spark.createDataFrame([(entry,) for entry in entries], "word string")
+    symbols, word = Symbols.of(table), regex.compile(r"[\p{L}']+")
+    known = {entry.upper() for entry in symbols.entries}
+
+    def plain_tokens(text):
+        start = 0
+        while start < len(text):
+            ends = (end for end in range(len(text), start, -1) if text[start:end].upper() in known)
+            whole = (end for end in ends if not word.fullmatch(text[end - 1 : end + 1].ljust(2)))
+            token = text[start : next(whole, start)] or (word.match(text, start) or [""])[0]
+            start += len(token) or 1
+            yield from filter(None, [token])
+
+    texts = ["".join(random.choices([*pieces, "B", "σ"], k=40)) for _ in range(300)]
+    found = texts_frame(spark, texts).select(tokens("text", symbols.pattern))
+    assert rows_of(found) == [([*plain_tokens(text)],) for text in texts]
+
+    monkeypatch.setattr("threadmood.scoring.tokens.SYMBOL_BYTES", 1000)
+    with pytest.raises(ValueError, match="more than 1000 bytes"):
+        Symbols.of(table)
+
+
 _PIECES = st.sampled_from([*LEXICON, *MODIFIERS, "GOOD", "Bad", "NOT", "!", "'", "é", "9", "\t"])
 
 

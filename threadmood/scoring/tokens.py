@@ -1,8 +1,11 @@
 """The token table that the word-based models share: one row for each word of each text."""
 
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property, reduce
+from itertools import groupby
+from os.path import commonprefix
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,15 +17,35 @@ from threadmood.functions.text import (
     lower_each,
     tokens,
 )
+from threadmood.operators.lookup import size_in_bytes
 from threadmood.scoring.modifiers import Modifiers
 
+# The room for the symbols, which every task gets with its plan: some 200,000 phrases.
+SYMBOL_BYTES = 16 * 1024 * 1024
+
 
 def _is_word(token: Column) -> Column:
     return token.rlike(rf"\A{WORD_PATTERN}\z")
 
 
 def _literally(text: str) -> str:
-    return "".join(rf"\x{{{ord(character):x}}}" for character in text)
+    return re.sub(r"[^\w ]", lambda mark: rf"\x{{{ord(mark[0]):x}}}", text)
+
+
+def _caseless(character: str) -> str:
+    """One and the same character for all that a pattern takes for equal when it ignores case."""
+    upper = character.upper()
+    return (upper if len(upper) == 1 else character).lower()[0]
+
+
+def _trie(entries: list[str]) -> str:
+    """A pattern for sorted, distinct texts that reads a shared beginning once. Longer ones win."""
+    stem = commonprefix(entries)
+    if len(entries) == 1:
+        return _literally(stem)
+    rests = groupby((entry[len(stem) :] for entry in entries), lambda rest: rest[:1])
+    branches = [_trie(list(branch)) for _, branch in rests]
+    return f"{_literally(stem)}(?:{'|'.join(reversed(branches))})"
 
 
 @dataclass(frozen=True)
@@ -36,9 +59,15 @@ class Symbols:
 
     @classmethod
     def of(cls, *tables: DataFrame) -> "Symbols":
-        """Fetch the symbols in the column ``word``. They become one pattern in the plan."""
+        """Fetch the symbols in the column ``word``. They become one pattern in the plan.
+
+        Raises:
+            ValueError: if they take more than ``SYMBOL_BYTES``. Single words do not count.
+        """
         listed = reduce(DataFrame.union, (table.select("word") for table in tables))
         symbols = listed.where((F.col("word") != "") & ~_is_word(F.col("word"))).distinct()
+        if size_in_bytes(symbols) > SYMBOL_BYTES:
+            raise ValueError(f"The symbols and phrases take more than {SYMBOL_BYTES} bytes.")
         return cls(tuple(sorted(word for (word,) in symbols.collect())))
 
     @cached_property
@@ -46,10 +75,10 @@ class Symbols:
         """Matches a symbol or else a word."""
         if not self.entries:
             return WORD_PATTERN
-        openers = _literally(sorted({entry[0] for entry in self.entries}))
-        longest_first = "|".join(map(_literally, sorted(self.entries, key=len, reverse=True)))
+        entries = sorted({"".join(map(_caseless, entry)) for entry in self.entries})
+        openers = _literally("".join(sorted({entry[0] for entry in entries})))
         inside_word = f"(?<={WORD_CHARACTER}){WORD_CHARACTER}"
-        return f"(?iu:(?=[{openers}])(?:{longest_first}))(?!{inside_word})|{WORD_PATTERN}"
+        return f"(?iu:(?=[{openers}]){_trie(entries)})(?!{inside_word})|{WORD_PATTERN}"
 
     def count(self, text: Column | str) -> Column:
         """How many tokens of a text are symbols."""
