@@ -38,9 +38,9 @@ from threadmood.sources.inputs import read_archive, read_history
 from threadmood.sources.loose_files import read_csv
 
 
-def csv_rows(folder: Path) -> list[dict]:
-    """The records of a CSV folder in file order, read without Spark."""
-    parts = sorted(folder.glob("part-*.csv"))
+def csv_rows(path: Path) -> list[dict]:
+    """The records of a CSV file, or of a folder in file order, read without Spark."""
+    parts = [path] if path.is_file() else sorted(path.glob("part-*.csv"))
     return [row for part in parts for row in csv.DictReader(part.read_text().splitlines())]
 
 
@@ -260,7 +260,7 @@ def test_a_scores_csv_is_cleaned_in_place_and_its_earlier_version_kept(spark, tm
     content = "\n".join(["timestamp,flair", *lines])
     path.write_text(content)
     analysis.clean_history(spark, str(path))
-    assert [row["flair"] for row in csv_rows(path)] == ["1.0", ""]
+    assert [row["flair"] for row in csv_rows(path)] == ["1", ""]
     assert [earlier.read_text() for earlier in tmp_path.glob("scores.csv.versions/*")] == [content]
 
 

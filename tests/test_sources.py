@@ -13,10 +13,11 @@ from tests.building import at, frame, write_table
 from tests.comparing import assert_same_rows, column_of, rows_of
 from threadmood.schemas import LISTING_LINES, POST_FILES, POSTS
 from threadmood.sources import inputs
+from threadmood.sources.commits import swap_in
 from threadmood.sources.csv_text import accepted, parse_post_files, rejected
 from threadmood.sources.listings import parse_listing_lines
 from threadmood.sources.loose_files import read_csv
-from threadmood.sources.outputs import swap_in, write_csv, write_parquet
+from threadmood.sources.outputs import write_csv, write_parquet
 
 NOON = "2024-01-01 12:00:00"
 HEADER = "title,selftext,publish_date\n"

@@ -16,6 +16,13 @@ DAY = timedelta(days=1)
 TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 _TIME_SHAPE = r"\A(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\z"
 
+# A time as other programs write it: date, hour and minute, second, further decimals, and zone.
+_INSTANT_SHAPE = (
+    r"\A\s*+((?!0000)\d{4}[-/]\d\d?[-/]\d\d?)"
+    r"(?:[T ](\d\d?:\d\d)(?:(:\d\d(?!\d)(?:\.\d{1,6}+)?)(\d*+))?"
+    r"(?: ?(Z|UTC|[+-]\d\d(?::?\d\d)?))?)?\s*+\z"
+)
+
 # The spellings of each fixed-length unit that a bucket width may use.
 _UNIT_SPELLINGS = {
     "seconds": ("s", "sec", "second", "seconds"),
@@ -127,6 +134,36 @@ def parse_time(text: Column) -> Column:
     return F.when(text.rlike(_TIME_SHAPE), F.concat(text, F.lit("Z")).try_cast("timestamp"))
 
 
+def parse_instant(text: Column) -> Column:
+    """Read a date that starts with its year, and an optional time; anything else gives null.
+
+    The time follows a space or a ``T``, and may have seconds, a fraction of which six decimals are
+    read, and an offset. Without an offset it is UTC, and without a time it is midnight.
+    """
+    day, clock, second, zone = (F.regexp_extract(text, _INSTANT_SHAPE, n) for n in (1, 2, 3, 5))
+    # Spark reads a zone only after a time that has seconds.
+    time_of_day = F.concat(_or(clock, "00:00"), _or(second, ":00"), _or(zone, "Z"))
+    in_full = F.concat(F.translate(day, "/", "-"), F.lit(" "), time_of_day)
+    return F.coalesce(parse_time(text), F.when(day != "", in_full.try_cast("timestamp")))
+
+
+def _or(text: Column, default: str) -> Column:
+    return F.when(text == "", default).otherwise(text)
+
+
+def unread_rest(text: Column, parsed: Column) -> Column:
+    """What ``parse_instant`` lost of a text: further decimals, or all of it; null if blank."""
+    decimals = F.rtrim(F.regexp_extract(text, _INSTANT_SHAPE, 4), F.lit("0"))
+    return F.when(parsed.isNotNull(), decimals).when(F.trim(text) != "", F.trim(text))
+
+
+def format_instant(timestamp: Column) -> Column:
+    """Write a time as ``TIME_FORMAT``, followed by its microseconds if it has any."""
+    micros = F.pmod(F.unix_micros(timestamp), F.lit(1_000_000))
+    fraction = F.when(micros == 0, "").when(micros > 0, F.format_string(".%06d", micros))
+    return F.concat(format_time(timestamp), fraction)
+
+
 def format_time(timestamp: Column | str) -> Column:
     """Write a time as ``TIME_FORMAT``."""
     return F.format_string(

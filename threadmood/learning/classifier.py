@@ -13,7 +13,7 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator, MulticlassClassificationEvaluator
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from threadmood.functions.text import words
@@ -21,8 +21,8 @@ from threadmood.functions.times import Moment, instant
 from threadmood.operators.labels import has_both_classes, with_verdict
 from threadmood.reports.models import accuracy
 from threadmood.runtime import cached, materialize, run_together
-from threadmood.sources.files import Location
-from threadmood.sources.outputs import swap_in, write_parquet
+from threadmood.sources.commits import swap_in
+from threadmood.sources.outputs import write_parquet
 
 logger = logging.getLogger(__name__)
 
@@ -81,13 +81,6 @@ def _regression(terms: str, regularization: float) -> LogisticRegression:
     )
 
 
-def _save(spark: SparkSession, model: PipelineModel, path: str) -> None:
-    if Location(spark.sparkContext, path).exists():
-        swap_in(spark, path, model.save)
-    else:
-        model.save(path)
-
-
 def _examples(texts: DataFrame, labels: DataFrame) -> DataFrame:
     """The ``text`` and numeric ``label`` of each labelled post, stored for the many passes."""
     label = F.col("positive").cast("double").alias("label")
@@ -136,7 +129,7 @@ def train(
         return TrainedClassifier(None)
     stages = [_hasher("words"), _regression("words", regularization)]
     model = Pipeline(stages=stages).fit(with_terms(examples))
-    _save(texts.sparkSession, model, model_path)
+    swap_in(texts.sparkSession, model_path, model.save)
     return TrainedClassifier.load(model_path)
 
 
@@ -220,5 +213,5 @@ def tune(
             trials += _beyond_the_grid(vectors, folds, _best(trials))
         best = _best(trials)
         model = _regression(best.features, best.regularization).fit(vectors)
-    _save(spark, PipelineModel([_hasher(best.features), model]), model_path)
+    swap_in(spark, model_path, PipelineModel([_hasher(best.features), model]).save)
     return spark.createDataFrame([(*trial, trial is best) for trial in trials], _TRIALS)

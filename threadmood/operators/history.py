@@ -60,15 +60,21 @@ def in_time_order(scores: DataFrame) -> DataFrame:
     return scores.orderBy(F.asc_nulls_last("timestamp"), "seq")
 
 
-def drop_repeats(history: DataFrame, repeats: str = "time", order: Order = ("seq",)) -> DataFrame:
+def drop_repeats(
+    history: DataFrame,
+    repeats: str = "time",
+    order: Order = ("seq",),
+    told_apart_by: Sequence[str] = (),
+) -> DataFrame:
     """The rows that repeat no earlier one.
 
     Args:
         repeats: one of ``REPEAT_KEYS``. Only ``post`` keeps all the posts of one second.
         order: what makes a row the earlier one.
+        told_apart_by: further columns in which a repeat must agree.
     """
     keyed = history.withColumn("post_key", post_key())
-    return first_per_key(keyed, REPEAT_KEYS[repeats], order).drop("post_key")
+    return first_per_key(keyed, [*REPEAT_KEYS[repeats], *told_apart_by], order).drop("post_key")
 
 
 def clean(history: DataFrame, repeats: str = "time") -> DataFrame:

@@ -1,6 +1,6 @@
 """The analysis run and its three steps: score posts, clean the history, rebuild the buckets."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +15,7 @@ from threadmood.operators.history import (
     finite_metrics,
     union_scores,
 )
+from threadmood.operators.lookup import matching
 from threadmood.operators.posts import has_text, prepare_texts
 from threadmood.operators.ranking import with_sequence
 from threadmood.operators.series import bucketize
@@ -22,11 +23,19 @@ from threadmood.plans.ingest import quarantine
 from threadmood.runtime import cached, materialize, run_together
 from threadmood.schemas import BUCKETS
 from threadmood.scoring.scorer import Scorer
-from threadmood.sources.csv_history import CsvHistory, open_history
+from threadmood.sources.commits import swap_in
+from threadmood.sources.csv_history import CsvHistory, clean_records
+from threadmood.sources.csv_records import Records
 from threadmood.sources.csv_text import RECORD_ORIGIN, accepted, rejected
-from threadmood.sources.inputs import read_history, read_post_records, stored_history
-from threadmood.sources.loose_files import read_csv
-from threadmood.sources.outputs import swap_in, write_csv, write_parquet
+from threadmood.sources.inputs import (
+    existing_history,
+    open_history,
+    read_history,
+    read_post_files,
+    stored_history,
+)
+from threadmood.sources.loose_files import numbered_in_file_order, read_csv
+from threadmood.sources.outputs import write_csv, write_parquet
 from threadmood.sources.stored import StoredTable, is_stored_table
 
 # The widest range of ``seq`` that a run may take up to spare itself a sort.
@@ -35,6 +44,8 @@ _SEQ_PER_RUN = 2**44
 
 def _end_of(history: StoredTable | CsvHistory) -> tuple[int, int]:
     """A history's highest ``seq`` and ``run_id``, or 0."""
+    if isinstance(history, CsvHistory) and {"seq", "run_id"}.isdisjoint(history.columns()):
+        return 0, 0
     last_seq, last_run = history.read().agg(F.max("seq"), F.max("run_id")).first()
     return last_seq or 0, last_run or 0
 
@@ -90,13 +101,15 @@ def import_history(spark: SparkSession, source_path: str, history_path: str) ->
     """Start a stored history as an unchanged copy of a Parquet or CSV one."""
     if is_stored_table(spark, history_path):
         raise FileExistsError(f"There is a history at {history_path} already.")
-    return stored_history(spark, history_path).replace(read_history(spark, source_path))
+    rows = read_history(spark, source_path, strict=True)
+    return stored_history(spark, history_path).replace(rows)
 
 
 def _scored_records(records: DataFrame, scorer: Scorer) -> DataFrame:
     """Store the scores of records together with the rejected ones, so all are parsed only once.
 
-    Each gets a ``place`` above 0 that rises with its file and its number, and has gaps.
+    Each gets a ``place`` above 0 that rises with its file and its number, and has gaps, and a
+    ``checksum`` of the record.
     """
     usable = F.col("reason").isNull()
     texts = records.where(~usable | has_text()).select(
@@ -105,6 +118,7 @@ def _scored_records(records: DataFrame, scorer: Scorer) -> DataFrame:
         F.col("publish_date").alias("timestamp"),
         "reason",
         "raw",
+        F.xxhash64("record_no", "id", "title", "selftext", "publish_date", "raw").alias("checksum"),
         F.when(usable, combine_text("title", "selftext")).alias("text"),
     )
     scored = materialize(scorer.score(texts))
@@ -116,6 +130,35 @@ def _scored_records(records: DataFrame, scorer: Scorer) -> DataFrame:
     return scored.withColumn("place", before_file + F.col("record_no") + 1)
 
 
+def _set_aside(scored: DataFrame, names: DataFrame, path: str) -> None:
+    """Quarantine rejected records, unless they came before in a file of that name or contents."""
+    files = scored.groupBy("file_id").agg(F.bit_xor("checksum").alias("contents"))
+    rows = rejected(scored).drop("place", "checksum").join(files.join(names, "file_id"), "file_id")
+    if is_stored_table(scored.sparkSession, path):
+        earlier = StoredTable(scored.sparkSession, path, rows.schema).read()
+        for same in ("file", "contents"):
+            rows = matching(rows, earlier.select(same, "community", "record_no", "raw"), "anti")
+    quarantine(path, rows)
+
+
+def _score_files(
+    spark: SparkSession,
+    posts_path: str,
+    history: StoredTable | CsvHistory,
+    scorer: Scorer,
+    store: Callable[[DataFrame], DataFrame],
+    quarantine_path: str | None = None,
+) -> DataFrame:
+    """Score posts files as the next run of a history, and return what ``store`` makes of that."""
+    records, names = read_post_files(spark, posts_path)
+    scoring = partial(_scored_records, records, scorer)
+    scored, (last_seq, last_run) = run_together(spark, [scoring, partial(_end_of, history)])
+    scores = accepted(scored).withColumn("seq", F.col("place") + last_seq).drop("place", "checksum")
+    storing = partial(store, _as_run(scores, last_run + 1))
+    set_aside = partial(_set_aside, scored, names, quarantine_path or f"{history.path}_quarantine")
+    return run_together(spark, [storing, set_aside])[0]
+
+
 def score_post_files(
     spark: SparkSession,
     posts_path: str,
@@ -127,8 +170,9 @@ def score_post_files(
     """Score the texts of posts CSV files and append the scores to the history.
 
     The history is a stored one or a scores CSV, and is created if it is absent: as a CSV if its
-    name ends in ``.csv``. Unusable files and records go to ``quarantine_path``, by default
-    ``<history_path>_quarantine``, unless they are there already.
+    name ends in ``.csv``. Only the new rows are written. Unusable files and records go to
+    ``quarantine_path``, by default ``<history_path>_quarantine``; a file that is delivered again,
+    under any name, adds nothing there.
 
     Args:
         repeats: how the history will be cleaned. A scores CSV gains the columns that this needs.
@@ -137,14 +181,7 @@ def score_post_files(
         The appended rows.
     """
     history = open_history(spark, history_path, REPEAT_COLUMNS[repeats])
-    scoring = partial(_scored_records, read_post_records(spark, posts_path), scorer)
-    scored, (last_seq, last_run) = run_together(spark, [scoring, partial(_end_of, history)])
-    scores = accepted(scored).withColumn("seq", F.col("place") + last_seq).drop("place")
-    append = partial(history.append, _as_run(scores, last_run + 1))
-    quarantine_path = quarantine_path or f"{history.path}_quarantine"
-    set_aside = partial(quarantine, quarantine_path, rejected(scored).drop("place"), only_new=True)
-    appended, _ = run_together(spark, [append, set_aside])
-    return appended
+    return _score_files(spark, posts_path, history, scorer, history.append, quarantine_path)
 
 
 def clean_history(
@@ -157,22 +194,29 @@ def clean_history(
 
     Without ``output_path``, or with the same path, the history is replaced where it is, in the
     format and with every column that it has; a failure leaves the old one intact. Another output
-    becomes a stored history, or a scores CSV if its name ends in ``.csv``.
+    becomes a stored history, or a scores CSV if its name ends in ``.csv``. From CSV to CSV, the
+    records that stay are written as they were, but for metrics that are not finite.
 
     Args:
         repeats: what an earlier row must share: ``time``, ``community-time`` or ``post``.
     """
-    source = open_history(spark, input_path)
-    needed = source.columns() if isinstance(source, CsvHistory) else REPEAT_COLUMNS[repeats]
-    target = open_history(spark, output_path or input_path, needed)
-    cleaned = clean(read_history(spark, input_path, keep_other_columns=True), repeats)
-    if isinstance(target, CsvHistory):
-        target.replace(cleaned)
-    elif target.path == source.path and not is_stored_table(spark, target.path):
-        swap_in(spark, target.path, partial(write_parquet, cleaned))
+    source, output_path = existing_history(spark, input_path), output_path or input_path
+    target = open_history(spark, output_path, REPEAT_COLUMNS[repeats])
+    in_place = target.path == input_path.rstrip("/")
+    if isinstance(source, CsvHistory) and in_place:
+        source.clean(repeats)
+    elif isinstance(source, CsvHistory) and isinstance(target, CsvHistory):
+        target.file.replace(clean_records(source.file.records(), repeats))
     else:
-        return target.replace(cleaned)
-    return read_history(spark, target.path)
+        rows = read_history(spark, input_path, keep_other_columns=True, strict=True)
+        cleaned = clean(rows, repeats)
+        if isinstance(target, CsvHistory):
+            target.replace(cleaned)
+        elif in_place and source is None:
+            swap_in(spark, target.path, partial(write_parquet, cleaned))
+        else:
+            return target.replace(cleaned)
+    return read_history(spark, output_path)
 
 
 def write_buckets(scores: DataFrame, output_path: str, width: Width = HOUR) -> None:
@@ -200,10 +244,46 @@ def run_analysis(
 ) -> DataFrame:
     """Score new posts files, clean the history and rebuild the buckets, which are returned.
 
-    The history is a stored one or a scores CSV, new or existing. An earlier score beats a later
-    one, so running again with the same files changes nothing.
+    The history is a stored one or a scores CSV, new or existing, and is rewritten once. An earlier
+    score beats a later one, so running again with the same files changes nothing, and a run that
+    was stopped at any point is made good by the next.
     """
-    width = as_width(width)
-    score_post_files(spark, posts_path, history_path, scorer, repeats=repeats)
-    clean_history(spark, history_path, repeats=repeats)
+    width, history = as_width(width), open_history(spark, history_path, REPEAT_COLUMNS[repeats])
+    if isinstance(history, CsvHistory):
+        _score_files(spark, posts_path, history, scorer, partial(history.append, clean_by=repeats))
+    else:
+        _score_files(spark, posts_path, history, scorer, history.append)
+        clean_history(spark, history_path, repeats=repeats)
     return bucketize_history(spark, history_path, buckets_path, width)
+
+
+def update_csv_history(
+    spark: SparkSession,
+    scores_path: str,
+    history_path: str,
+    buckets_path: str,
+    width: Width = HOUR,
+    repeats: str = "time",
+) -> DataFrame:
+    """Append ready-made scores to a scores CSV, clean it in place and rebuild the buckets.
+
+    This suits a CSV that other programs write and read too. It stays one file, and both its records
+    and the new ones keep every column and the spelling of every value. The new scores are a CSV, or
+    a table whose ``seq``, or else the order of its files, says which came first. Repeating the job,
+    also after a stop, changes nothing. Returns the buckets.
+    """
+    width, history = as_width(width), CsvHistory(spark, history_path)
+    history.append_records(_score_records(spark, scores_path), clean_by=repeats)
+    write_buckets(history.read(), buckets_path, width)
+    return read_csv(spark, buckets_path, BUCKETS, multi_line=False)
+
+
+def _score_records(spark: SparkSession, path: str) -> Records:
+    source = existing_history(spark, path)
+    if isinstance(source, CsvHistory):
+        return source.file.records().in_file_order()
+    table = source.read() if source else spark.read.parquet(path)
+    if "timestamp" not in table.columns:
+        raise ValueError(f"{path} holds no scores: it has no timestamp column.")
+    numbered = table if "seq" in table.columns else numbered_in_file_order(table, "seq")
+    return Records.of(numbered.orderBy("seq"), table.columns)

@@ -40,25 +40,18 @@ class Import(NamedTuple):
     quarantined: DataFrame
 
 
-def quarantine(path: str, rows: DataFrame, *, only_new: bool = False) -> DataFrame:
-    """Append unusable input to a stored table, say how much it is, and return it as stored.
-
-    Args:
-        only_new: leave out the rows that the table holds already.
-    """
-    table = StoredTable(rows.sparkSession, path, rows.schema)
-    if only_new and is_stored_table(rows.sparkSession, path):
-        rows = rows.exceptAll(table.read())
-    stored = table.append(rows)
+def quarantine(path: str, rows: DataFrame) -> DataFrame:
+    """Append unusable input to a stored table, say how much it is, and return it as stored."""
+    stored = append_to(path, rows)
     if logger.isEnabledFor(logging.INFO):
         logger.info("Set aside %d unusable rows at %s.", stored.count(), path)
     return stored
 
 
-def _dumps(lines: DataFrame) -> DataFrame:
+def _dumps(parsed: DataFrame) -> DataFrame:
     """Each ``file_name`` with its ``first_line``, and as ``dump`` a hash of its name and lines."""
-    contents = F.sum(F.xxhash64("payload").cast("decimal(38, 0)"))
-    return lines.groupBy("file_name").agg(
+    contents = F.sum(F.col("payload_hash").cast("decimal(38, 0)"))
+    return parsed.groupBy("file_name").agg(
         F.xxhash64("file_name", contents).alias("dump"), F.min("line_id").alias("first_line")
     )
 
@@ -77,23 +70,22 @@ def load_listings(
     """
     lines = read_listing_lines(spark, lines_path).fillna({"file_name": ""})
     exists = Location(spark.sparkContext, archive_path).exists()
-    with cached(_dumps(lines)) as dumps:
-        named = Lookup.measure(dumps.drop("first_line"), "file_name")
-        with cached(named.join(parse_listing_lines(lines), ["line_id"])) as parsed:
-            day = F.when(has_creation_time(), utc_day(publish_time()))
-            fetches = loadable(parsed, "line_id", "dump").withColumns(
-                {"line_hash": F.xxhash64(*LISTING.names), ARCHIVE_PARTITION: day}
-            )
-            if exists:
-                fetches = _not_loaded(fetches, dumps, read_parquet(spark, archive_path, _LOADED))
-            writer = fetches.hint("rebalance", ARCHIVE_PARTITION).write.mode("append")
-            load = partial(writer.partitionBy(ARCHIVE_PARTITION).parquet, archive_path)
-            unusable = unloadable(parsed, "dump")
-            if is_stored_table(spark, quarantine_path):
-                earlier = StoredTable(spark, quarantine_path, unusable.schema).read()
-                unusable = matching(unusable, earlier.select("dump").distinct(), "anti")
-            set_aside = partial(quarantine, quarantine_path, unusable)
-            _, quarantined = run_together(spark, [load, set_aside])
+    with cached(parse_listing_lines(lines)) as unnamed, cached(_dumps(unnamed)) as dumps:
+        parsed = Lookup.measure(dumps.drop("first_line"), "file_name").join(unnamed, ["line_id"])
+        day = F.when(has_creation_time(), utc_day(publish_time()))
+        fetches = loadable(parsed, "line_id", "dump").withColumns(
+            {"line_hash": F.xxhash64(*LISTING.names), ARCHIVE_PARTITION: day}
+        )
+        if exists:
+            fetches = _not_loaded(fetches, dumps, read_parquet(spark, archive_path, _LOADED))
+        writer = fetches.hint("rebalance", ARCHIVE_PARTITION).write.mode("append")
+        load = partial(writer.partitionBy(ARCHIVE_PARTITION).parquet, archive_path)
+        unusable = unloadable(parsed, "dump")
+        if is_stored_table(spark, quarantine_path):
+            earlier = StoredTable(spark, quarantine_path, unusable.schema).read()
+            unusable = matching(unusable, earlier.select("dump").distinct(), "anti")
+        set_aside = partial(quarantine, quarantine_path, unusable)
+        _, quarantined = run_together(spark, [load, set_aside])
     return Import(read_parquet(spark, archive_path, _LOADED), quarantined.drop("dump"))
 
 

@@ -1,68 +1,128 @@
 """A score history that is kept as a plain scores CSV."""
 
+import logging
 from collections.abc import Sequence
-from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
+from threadmood.functions.times import unread_rest
+from threadmood.operators.history import drop_repeats
 from threadmood.runtime import materialize
-from threadmood.schemas import HISTORY, SCORES, conform
-from threadmood.sources.files import Location
-from threadmood.sources.inputs import file_format, read_history, stored_history
-from threadmood.sources.loose_files import scan_csv
-from threadmood.sources.outputs import swap_in, write_csv
-from threadmood.sources.stored import StoredTable, is_stored_table
+from threadmood.schemas import HISTORY, METRICS, SCORES, STRING, TIMESTAMP, schema_of
+from threadmood.sources.csv_file import CsvFile
+from threadmood.sources.csv_records import Records
+
+logger = logging.getLogger(__name__)
+
+# The fields that tell which post a score is of.
+KEYS = schema_of(community=STRING, timestamp=TIMESTAMP, id=STRING)
+
+_NOT_FINITE = r"(?i)\A\s*[+-]?(?:nan|inf|infinity)\s*\z"
 
 
 class CsvHistory:
-    """Reads and writes a scores CSV as jobs do a stored history, keeping every column that it has.
+    """Reads and writes a scores CSV as jobs do a stored history, losing none of its values.
 
-    Each write makes the whole CSV anew and swaps it in, so a failure leaves the old one intact. A
-    stored history, which appends only the new rows, suits a large history better.
+    Times may be spelled in any way that ``parse_instant`` reads, and fields may hold line breaks.
+    A record whose time cannot be read stays in the file, and has a null time in every result.
 
     Args:
-        needed: columns of ``HISTORY`` that the CSV must have besides the eight of ``SCORES``.
+        needed: columns of ``HISTORY`` that new rows must have besides the eight of ``SCORES``.
     """
 
     def __init__(self, spark: SparkSession, path: str, needed: Sequence[str] = ()):
-        self._spark, self._needed = spark, needed
-        self._location = Location(spark.sparkContext, path)
-        self.path = self._location.path
+        self.file, self._needed = CsvFile(spark, path), needed
+        self.path = self.file.path
+        names = self.columns()
+        if names and "timestamp" not in names:
+            raise ValueError(f"{path} is not a scores CSV: it has no timestamp column.")
 
-    def columns(self) -> list[str]:
+    def columns(self) -> tuple[str, ...]:
         """The names in the header, if there is a CSV yet."""
-        if not self._location.has_data():
-            return []
-        return scan_csv(self._spark, self.path, multi_line=False).columns
-
-    def read(self) -> DataFrame:
-        """The rows, in which ``seq`` follows the order of the lines unless the CSV has its own."""
-        if not self._location.has_data():
-            return self._spark.createDataFrame([], HISTORY)
-        return read_history(self._spark, self.path, keep_other_columns=True)
-
-    def append(self, rows: DataFrame) -> DataFrame:
-        """Add rows in the order of their ``seq``, and return them."""
+        return self.file.header().names
+
+    def read(self, *, keep_other_columns: bool = False, strict: bool = False) -> DataFrame:
+        """The rows as of now. ``seq`` follows the order of the records unless the CSV has its own.
+
+        Args:
+            keep_other_columns: also give the named columns outside ``HISTORY``, as text.
+            strict: refuse a CSV with unreadable times, instead of warning of them.
+        """
+        records, wanted = self.file.records(), {field.name: field for field in HISTORY}
+        for name in filter(None, records.names if keep_other_columns else ()):
+            wanted.setdefault(name.lower(), StructField(name, STRING))
+        self._report_unreadable_times(records, strict)
+        schema = StructType(list(wanted.values()))
+        if "seq" in records.names:
+            return records.parsed(schema)
+        return records.parsed(schema[1:], "place").toDF(*schema.names)
+
+    def as_records(self, rows: DataFrame) -> Records:
+        """Rows in their order, with the needed columns and those that the CSV has as well."""
+        shared = [name for name in self.columns() if name in rows.columns]
+        return Records.of(rows, list(dict.fromkeys([*shared, *SCORES.names, *self._needed])))
+
+    def append(self, rows: DataFrame, clean_by: str | None = None) -> DataFrame:
+        """Like ``append_records``, for rows in the order of their ``seq``. Returns the rows."""
         rows = materialize(rows)
-        both = self.read().unionByName(conform(rows, HISTORY), allowMissingColumns=True)
-        self.replace(both.orderBy("seq"))
+        self.append_records(self.as_records(rows.orderBy("seq")), clean_by)
         return rows
 
+    def append_records(self, new: Records, clean_by: str | None = None) -> None:
+        """Write records behind the stored ones, creating the CSV if it is absent.
+
+        Args:
+            clean_by: then clean the CSV of such repeats. It is rewritten only once, even if the
+                records bring new columns.
+        """
+        if clean_by and not self.file.has_columns(new.names):
+            self.file.rewrite(lambda stored: clean_records(stored.followed_by(new), clean_by))
+            return
+        self.file.append(new)
+        if clean_by:
+            self.clean(clean_by)
+
+    def clean(self, repeats: str = "time") -> None:
+        """Rewrite the CSV as its ``clean_records``."""
+        self.file.rewrite(lambda stored: clean_records(stored, repeats))
+
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows``, in their order, the whole CSV."""
-        present = [name for name in self.columns() if name in rows.columns]
-        names = dict.fromkeys([*present, *SCORES.names, *self._needed])
-        write = partial(write_csv, rows.select(*(f"`{name}`" for name in names)))
-        if self._location.exists():
-            swap_in(self._spark, self.path, write)
-        else:
-            write(self.path)
-
-
-def open_history(
-    spark: SparkSession, path: str, needed: Sequence[str] = ()
-) -> StoredTable | CsvHistory:
-    """The history at ``path``: a CSV if it is one or is named like one, or else a stored one."""
-    if file_format(spark, path) == "csv" and not is_stored_table(spark, path):
-        return CsvHistory(spark, path, needed)
-    return stored_history(spark, path)
+        self.file.replace(self.as_records(rows))
+
+    def _report_unreadable_times(self, records: Records, strict: bool) -> None:
+        unreadable = F.when(F.col("timestamp").isNull(), F.col("rest"))
+        count, example = _keyed(records).agg(F.count(unreadable), F.min(unreadable)).first()
+        if count:
+            message = f"{self.path} has {count} unreadable times, such as {example[:60]!r}."
+            if strict:
+                raise ValueError(message)
+            logger.warning("%s They count as missing.", message)
+
+
+def _keyed(records: Records) -> DataFrame:
+    """The records with their ``KEYS``, and the ``rest`` of the time that could not be read."""
+    parsed = records.parsed(schema_of(KEYS, timestamp=STRING), "place", "record")
+    named = parsed.toDF("place", "record", *KEYS.names, "rest")
+    return named.withColumn("rest", unread_rest(F.col("rest"), F.col("timestamp")))
+
+
+def clean_records(records: Records, repeats: str = "time") -> Records:
+    """The records that repeat no earlier one, in time order, with non-finite metrics emptied.
+
+    Times are equal if they are the same instant, to any number of decimals and however they are
+    spelled. An unreadable one equals only the same text. Those follow the readable ones, and empty
+    ones come last.
+    """
+    kept = drop_repeats(_keyed(records), repeats, ["place"], told_apart_by=["rest"])
+    in_order = kept.orderBy(F.asc_nulls_last("timestamp"), F.asc_nulls_last("rest"), "place")
+
+    def emptied(text: Column) -> Column:
+        return F.when(text.rlike(_NOT_FINITE), "")
+
+    edited = records.edited({metric: emptied for metric in METRICS if metric in records.names})
+    is_suspect = F.col("record").rlike(r'(?i)(?:nan|inf|infinity)[\s"]*+(?:,|\z)')
+    record = F.when(is_suspect, edited).otherwise(F.col("record"))
+    return records.with_rows(in_order.withColumn("record", record))

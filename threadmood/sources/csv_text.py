@@ -39,7 +39,8 @@ def parse_field(text: Column, kind: DataType) -> Column:
 
 def ends_inside_quotes(line: Column, starts_inside: bool) -> Column:
     """Whether a line ends within a quoted field, so that its record goes on in the next line."""
-    return (F.concat(F.lit('"'), line) if starts_inside else line).rlike(_UNCLOSED)
+    unclosed = (F.concat(F.lit('"'), line) if starts_inside else line).rlike(_UNCLOSED)
+    return F.when(line.contains('"'), unclosed).otherwise(starts_inside)
 
 
 def is_empty_record(record: Column) -> Column:
@@ -53,17 +54,34 @@ def _records(content: Column) -> Column:
     return F.array_remove(F.array_remove(records, ""), "\r")
 
 
+def without_line_end(record: Column) -> Column:
+    """A record without the CR that CRLF leaves at its end. It need not be valid UTF-8."""
+    shortened = record.cast("binary").substr(F.lit(1), F.octet_length(record) - 1).cast("string")
+    return F.when(record.endswith("\r"), shortened).otherwise(record)
+
+
+def split_fields(record: Column) -> Column:
+    """The fields of a record that has no line end, still in their quotes."""
+    matched = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"), 1)
+    return F.when(record.contains('"'), matched).otherwise(F.split(record, ","))
+
+
 def _fields(record: Column) -> Column:
-    """The fields of a record, still in their quotes."""
-    bare = F.when(record.endswith("\r"), F.left(record, F.length(record) - 1)).otherwise(record)
-    return F.regexp_extract_all(F.concat(F.lit(","), bare), F.lit(f",({_FIELD})"), 1)
+    return split_fields(without_line_end(record))
 
 
-def _unquote(field: Column) -> Column:
+def unquote(field: Column) -> Column:
+    """The text of a field."""
     inner = F.replace(F.regexp_replace(field, _QUOTED_FIELD, "$1"), F.lit('""'), F.lit('"'))
     return F.when(field.startswith('"'), inner).otherwise(field)
 
 
+def quote(text: Column) -> Column:
+    """The field for a text, in quotes only if it needs them; empty for null."""
+    quoted = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
+    return F.coalesce(F.when(text.rlike(r'[",\r\n]'), quoted), text, F.lit(""))
+
+
 def _layout(header: Column, schema: StructType) -> list[Column]:
     """A file's field count and the index of each declared column, -1 if it is absent."""
     indexes = [(F.array_position(header, name) - 1).cast("int") for name in schema.names]
@@ -81,7 +99,7 @@ def post_layout(headers: DataFrame) -> DataFrame:
     """Replace the record ``header`` by its layout, and whether it is that of a ``usable`` file."""
     lacking = F.array_except(string_array(REQUIRED_POST_COLUMNS), "header")
     return (
-        headers.withColumn("header", F.transform(_fields(F.col("header")), _unquote))
+        headers.withColumn("header", F.transform(_fields(F.col("header")), unquote))
         .withColumn("usable", F.size(lacking).eqNullSafe(0))
         .select("*", *_layout(F.col("header"), POSTS))
         .drop("header")
@@ -116,7 +134,7 @@ def parse_post_records(records: DataFrame) -> DataFrame:
     split = (
         records.withColumn("quoted", F.when(F.col("usable"), _fields(F.col("record"))))
         .withColumn("last_field", F.try_element_at("quoted", F.lit(-1)))
-        .withColumn("fields", computed_once(F.transform("quoted", _unquote)))
+        .withColumn("fields", computed_once(F.transform("quoted", unquote)))
     )
     last_field = F.col("last_field")
     reason = (

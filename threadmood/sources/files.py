@@ -1,27 +1,48 @@
 """The few file system calls that Spark's Python API lacks, for any Hadoop-compatible storage."""
 
 from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
+from functools import cache
 
+from py4j.java_gateway import JavaClass, JavaObject
 from pyspark import SparkContext
 
 # Spark's readers skip the names that start with a dot or an underscore.
 _VISIBLE = "[^._]*"
+_BLOCK_BYTES = 1024 * 1024
+
+
+@cache
+def _java_class(context: SparkContext, name: str) -> JavaClass:
+    return getattr(context._jvm, f"org.apache.hadoop.{name}")
 
 
 class Location:
     """A file or folder on the storage that its path names."""
 
     def __init__(self, context: SparkContext, path: str):
-        self.path = path.rstrip("/")
-        self._hadoop_path = context._jvm.org.apache.hadoop.fs.Path
+        self._context, self.path = context, path.rstrip("/")
+        self._hadoop_path = _java_class(context, "fs.Path")
         self._here = self._hadoop_path(self.path)
         self._storage = self._here.getFileSystem(context._jsc.hadoopConfiguration())
 
+    def at(self, path: str) -> "Location":
+        """Another path."""
+        return Location(self._context, path)
+
+    def child(self, name: str) -> "Location":
+        """An entry of this folder."""
+        return self.at(f"{self.path}/{name}")
+
     def qualified(self) -> str:
         """The path in full, starting with the scheme of its storage."""
         return self._storage.makeQualified(self._here).toString()
 
+    def mounted_path(self) -> str | None:
+        """The path by which the operating system knows the place, if it does."""
+        scheme, _, path = self.qualified().partition(":")
+        return "/" + path.lstrip("/") if scheme == "file" else None
+
     def exists(self) -> bool:
         """Whether anything is stored at the path."""
         return self._storage.exists(self._here)
@@ -30,11 +51,52 @@ class Location:
         """Whether the path names a single file."""
         return self.exists() and self._storage.getFileStatus(self._here).isFile()
 
+    def is_plain_file(self) -> bool:
+        """Whether this is a mounted file without a Hadoop checksum that a change would spoil."""
+        folder, _, name = self.qualified().rpartition("/")
+        is_mounted = self.mounted_path() is not None
+        return is_mounted and self.is_file() and not self.at(f"{folder}/.{name}.crc").exists()
+
     def size(self) -> int:
         """The number of bytes stored at and below the path."""
         return self._storage.getContentSummary(self._here).getLength()
 
-    def names_descending(self, pattern: str) -> Iterator[str]:
+    def state(self) -> tuple[int, int] | None:
+        """The size and the time of the last change, by which a further change shows."""
+        if not self.exists():
+            return None
+        return self.size(), self._storage.getFileStatus(self._here).getModificationTime()
+
+    def is_compressed(self) -> bool:
+        """Whether the suffix of the path names a compression."""
+        return self._codec() is not None
+
+    def first_bytes(self, count: int) -> bytes:
+        """The beginning of the file, decompressed if it ``is_compressed``."""
+        stored, codec = self._storage.open(self._here), self._codec()
+        with closing(stored if codec is None else codec.createInputStream(stored)) as stream:
+            return bytes(stream.readNBytes(count))
+
+    def last_byte(self) -> bytes:
+        """The end of a file that is not empty."""
+        with closing(self._storage.open(self._here)) as stream:
+            stream.seek(self.size() - 1)
+            return bytes([stream.read()])
+
+    def write(self, opening: bytes, *files: "Location") -> None:
+        """Create a file of some bytes and then those of other files, which are streamed."""
+        with closing(self._storage.create(self._here, False)) as sink:
+            sink.write(opening)
+            for file in files:
+                with closing(file._storage.open(file._here)) as source:
+                    copy = _java_class(self._context, "io.IOUtils").copyBytes
+                    copy(source, sink, _BLOCK_BYTES)
+
+    def names(self) -> Iterator[str]:
+        """The names in this folder that are not hidden, fetched one by one from the first."""
+        return (match.getPath().getName() for match in self._matches(_VISIBLE))
+
+    def names_descending(self, pattern: str = _VISIBLE) -> Iterator[str]:
         """The names in this folder that match ``pattern``, fetched one by one from the last."""
         return (match.getPath().getName() for match in reversed(self._matches(pattern)))
 
@@ -46,6 +108,10 @@ class Location:
         """Whether the path names a file, or a folder with an entry that is not hidden."""
         return self.is_file() or self.count(_VISIBLE) > 0
 
+    def has_subfolders(self) -> bool:
+        """Whether a folder that is not hidden, and not empty, lies in this one."""
+        return self.count(f"{_VISIBLE}/*") > 0
+
     def holds_only(self, pattern: str) -> bool:
         """Whether every entry below the path is hidden or matches ``pattern``."""
         return self.count(_VISIBLE) <= self.count(pattern)
@@ -57,11 +123,15 @@ class Location:
         if not (possible and self._storage.rename(self._here, target)):
             raise OSError(f"Could not rename {self.path} to {path}.")
 
-    def make_temporary_folder(self) -> None:
-        """Create a new folder here and have it removed when the application ends."""
+    def make_folder(self) -> None:
+        """Create a new folder here."""
         if self.exists():
             raise FileExistsError(self.path)
         self._storage.mkdirs(self._here)
+
+    def make_temporary_folder(self) -> None:
+        """Create a new folder here and have it removed when the application ends."""
+        self.make_folder()
         self._storage.deleteOnExit(self._here)
 
     @contextmanager
@@ -74,6 +144,10 @@ class Location:
             self._storage.delete(self._here, True)
             self._storage.cancelDeleteOnExit(self._here)
 
+    def _codec(self) -> JavaObject | None:
+        codecs = _java_class(self._context, "io.compress.CompressionCodecFactory")
+        return codecs(self._context._jsc.hadoopConfiguration()).getCodec(self._here)
+
     def _matches(self, pattern: str) -> Sequence:
         """Hadoop's statuses of the matching paths, sorted by path."""
         return self._storage.globStatus(self._hadoop_path(f"{self.path}/{pattern}")) or ()

@@ -1,6 +1,8 @@
 """Reading a job's inputs with declared schemas, from Parquet tables or from loose files."""
 
 import re
+from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +20,8 @@ from threadmood.schemas import (
     SCORES,
     schema_of,
 )
+from threadmood.sources.commits import recover
+from threadmood.sources.csv_history import CsvHistory
 from threadmood.sources.csv_text import (
     parse_post_files,
     parse_post_records,
@@ -26,9 +30,8 @@ from threadmood.sources.csv_text import (
     post_layout,
     score_layout,
 )
-from threadmood.sources.files import Location
 from threadmood.sources.listings import loadable, parse_listing_lines
-from threadmood.sources.loose_files import numbered_in_file_order, scan_csv, typed_by_name
+from threadmood.sources.loose_files import numbered_in_file_order
 from threadmood.sources.stored import StoredTable, is_stored_table
 from threadmood.sources.text_files import TextFiles
 
@@ -40,11 +43,13 @@ _SUFFIX = re.compile(r"\.(parquet|csv|json)l?(?:\.(?:gz|bz2|zst))?/?$")
 
 
 def file_format(spark: SparkSession, path: str) -> str:
-    """``parquet``, ``csv`` or ``json``, by the suffix of the path or of the files in it."""
-    suffix = _SUFFIX.search(path)
+    """``parquet``, ``csv`` or ``json``, by the suffix of the path or of the files in it.
+
+    A change that a stopped job left unfinished there is completed first.
+    """
+    folder, suffix = recover(spark, path), _SUFFIX.search(path)
     if suffix:
         return suffix[1]
-    folder = Location(spark.sparkContext, path)
     return next((kind for kind in ("csv", "json") if folder.count(f"*.{kind}*")), "parquet")
 
 
@@ -66,15 +71,29 @@ def _with_layouts(rows: DataFrame, layouts: DataFrame, number: str) -> DataFrame
     return joined.withColumn("community", F.lit(None).cast("string"))
 
 
-def read_post_records(spark: SparkSession, path: str) -> DataFrame:
-    """The ``POST_RECORDS`` of posts CSV files, given as a table of files or as loose ones.
+class PostFiles(NamedTuple):
+    """The ``POST_RECORDS`` of posts CSV files, and for each ``file_id`` a lasting name ``file``."""
+
+    records: DataFrame
+    names: DataFrame
+
+
+def read_post_files(spark: SparkSession, path: str) -> PostFiles:
+    """Read posts CSV files, given as a table of files or as loose ones.
 
     Each file may have its own layout, and a loose one may be compressed and of any size.
     """
     if file_format(spark, path) != "csv":
-        files = read_parquet(spark, path, POST_FILES)
-        return parse_post_files(files, _spread(files))
-    return loose_post_records(TextFiles(spark, path, _CSV_FILES))
+        table = read_parquet(spark, path, POST_FILES)
+        names = table.select("file_id", F.col("file_id").cast("string").alias("file")).distinct()
+        return PostFiles(parse_post_files(table, _spread(table)), names)
+    files = TextFiles(spark, path, _CSV_FILES)
+    return PostFiles(loose_post_records(files), files.ids())
+
+
+def read_post_records(spark: SparkSession, path: str) -> DataFrame:
+    """The records of ``read_post_files``."""
+    return read_post_files(spark, path).records
 
 
 def loose_post_records(files: TextFiles) -> DataFrame:
@@ -115,30 +134,44 @@ def stored_history(spark: SparkSession, path: str) -> StoredTable:
     return StoredTable(spark, path, STORED_HISTORY, key=["seq"])
 
 
-def read_history(spark: SparkSession, path: str, *, keep_other_columns: bool = False) -> DataFrame:
-    """Read a score history: a stored one, a Parquet table, or scores CSV.
+def open_history(
+    spark: SparkSession, path: str, needed: Sequence[str] = ()
+) -> StoredTable | CsvHistory:
+    """The history at ``path``: a CSV if it is one or is named like one, or else a stored one."""
+    if file_format(spark, path) == "csv" and not is_stored_table(spark, path):
+        return CsvHistory(spark, path, needed)
+    return stored_history(spark, path)
+
+
+def existing_history(spark: SparkSession, path: str) -> StoredTable | CsvHistory | None:
+    """Like ``open_history``, but a CSV must exist, and any other table than these gives None."""
+    history = open_history(spark, path)
+    if isinstance(history, StoredTable):
+        return history if is_stored_table(spark, path) else None
+    if not history.columns():
+        raise FileNotFoundError(f"There is no scores CSV at {path}.")
+    return history
+
 
-    In a CSV without ``seq``, the order of the lines tells which score came first.
+def read_history(
+    spark: SparkSession, path: str, *, keep_other_columns: bool = False, strict: bool = False
+) -> DataFrame:
+    """Read a score history: a stored one, a Parquet table, or a scores CSV.
+
+    In a CSV without ``seq``, the order of the records tells which score came first.
 
     Args:
         keep_other_columns: also read the columns that are not part of ``HISTORY``.
+        strict: refuse a CSV with unreadable times, which would be lost in a copy of the rows.
     """
-
-    def layout(found: StructType) -> StructType:
-        others = [field for field in found if field.name not in HISTORY.names]
-        return schema_of(HISTORY, StructType(others if keep_other_columns else []))
-
-    if is_stored_table(spark, path):
-        return stored_history(spark, path).read()
-    if file_format(spark, path) != "csv":
-        found = spark.read.parquet(path).schema if keep_other_columns else HISTORY
-        return read_parquet(spark, path, layout(found))
-    lines = scan_csv(spark, path, multi_line=False)
-    if "timestamp" not in lines.columns:
-        raise ValueError(f"{path} is not a scores CSV: it has no timestamp column.")
-    if "seq" not in lines.columns:
-        lines = numbered_in_file_order(lines, "seq")
-    return typed_by_name(lines, layout(lines.schema))
+    history = existing_history(spark, path)
+    if isinstance(history, CsvHistory):
+        return history.read(keep_other_columns=keep_other_columns, strict=strict)
+    if history:
+        return history.read()
+    found = spark.read.parquet(path).schema if keep_other_columns else []
+    others = StructType([field for field in found if field.name not in HISTORY.names])
+    return read_parquet(spark, path, schema_of(HISTORY, others))
 
 
 def require_score_columns(spark: SparkSession, path: str) -> None:
@@ -146,11 +179,11 @@ def require_score_columns(spark: SparkSession, path: str) -> None:
 
     Reading with a declared schema would turn an absent column into nulls without a word.
     """
-    if is_stored_table(spark, path):
+    history = existing_history(spark, path)
+    if isinstance(history, StoredTable):
         return
-    is_csv = file_format(spark, path) == "csv"
-    as_stored = scan_csv(spark, path, multi_line=False) if is_csv else spark.read.parquet(path)
-    found = dict(as_stored.dtypes)
+    is_csv = history is not None
+    found = dict.fromkeys(history.columns()) if is_csv else dict(spark.read.parquet(path).dtypes)
     problems = []
     for field in SCORES:
         expected = field.dataType.simpleString()

@@ -20,7 +20,8 @@ def parse_listing_lines(lines: DataFrame) -> DataFrame:
     """Add each line's ``status`` and, where that is ``ok``, its ``LISTING`` fields.
 
     The other statuses are ``malformed`` (not one complete JSON object), ``no_id`` and ``no_time``;
-    only those lines keep their ``payload``. Works on a stream as well.
+    only those lines keep their ``payload``, while all get a ``payload_hash``. Works on a stream as
+    well.
     """
     # Spark stops reading after the first value of a text. As the first of exactly two array
     # elements, a line that goes on after its object is found out. The second holds the line's own
@@ -49,6 +50,7 @@ def parse_listing_lines(lines: DataFrame) -> DataFrame:
             "line_id",
             "file_name",
             F.when(~ok, F.col("payload")).alias("payload"),
+            F.xxhash64("payload").alias("payload_hash"),
             "status",
             *(F.when(ok, F.col(name)).alias(name) for name in LISTING.names),
         )

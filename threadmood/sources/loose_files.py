@@ -7,11 +7,12 @@ from pyspark.sql.types import StructType
 from threadmood.operators.lookup import Lookup
 from threadmood.operators.ranking import with_rank
 from threadmood.schemas import conform
+from threadmood.sources.commits import recover
 from threadmood.sources.csv_text import parse_field
 from threadmood.sources.outputs import CSV_DIALECT
 
 # ``monotonically_increasing_id`` counts the rows of a task below this number.
-_ROWS_PER_TASK = 2**33
+ROWS_PER_TASK = 2**33
 
 
 def numbered_in_file_order(scan: DataFrame, name: str) -> DataFrame:
@@ -22,15 +23,16 @@ def numbered_in_file_order(scan: DataFrame, name: str) -> DataFrame:
     offset = F.lpad(F.col("_metadata.file_block_start").cast("string"), 20, "0")
     rows = scan.withColumn("_split", F.concat_ws(" ", "_metadata.file_path", offset))
     splits = with_rank(rows.select("_split").distinct(), [], ["_split"])
-    first_number = (F.col("place") - 1) * _ROWS_PER_TASK + 1
+    first_number = (F.col("place") - 1) * ROWS_PER_TASK + 1
     starts = Lookup.measure(splits.select("_split", first_number.alias("_start")), "_split")
-    counted = rows.withColumn("_row", F.monotonically_increasing_id() % _ROWS_PER_TASK)
+    counted = rows.withColumn("_row", F.monotonically_increasing_id() % ROWS_PER_TASK)
     number = (F.col("_start") + F.col("_row")).alias(name)
     return starts.join(counted, ["_row"]).select("*", number).drop("_split", "_start", "_row")
 
 
 def scan_csv(spark: SparkSession, path: str, *, multi_line: bool) -> DataFrame:
     """The columns of CSV files as text. A file with another header is an error."""
+    recover(spark, path)
     return spark.read.options(**CSV_DIALECT, multiLine=multi_line, enforceSchema=False).csv(path)
 
 

@@ -1,14 +1,12 @@
 """Writing result folders, as CSV that reads back without loss or as Parquet."""
 
-import uuid
-from collections.abc import Callable, Sequence
-from datetime import UTC, datetime
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from threadmood.functions.times import TIME_FORMAT
-from threadmood.sources.files import Location
+from threadmood.sources.commits import recover, swap_in
 
 # Standard CSV. By default Spark would escape quotes with a backslash, take a NUL next to a quote
 # for an escape, and trim the fields that it writes.
@@ -23,28 +21,9 @@ CSV_DIALECT = {
 }
 
 
-def swap_in(spark: SparkSession, path: str, write: Callable[[str], object]) -> None:
-    """Replace a file or folder by what ``write`` puts at the path that it is given.
-
-    The new version takes the name only when it is complete, so ``write`` may read the old one, and
-    may fail. The old version is kept in the folder ``<path>.versions``.
-    """
-    context = spark.sparkContext
-    current = Location(context, path)
-    version = f"{current.path}.versions/{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
-    staged, earlier = Location(context, f"{version}-new"), Location(context, f"{version}-replaced")
-    write(staged.path)
-    current.rename(earlier.path)
-    try:
-        staged.rename(current.path)
-    except Exception:
-        earlier.rename(current.path)
-        raise
-
-
 def _overwrite(spark: SparkSession, writer: DataFrameWriter, path: str) -> None:
     """Save at ``path``, in the place of an earlier result but not of a folder of other files."""
-    target = Location(spark.sparkContext, path)
+    target = recover(spark, path)
     if not target.holds_only("{part-*,*=*}"):
         raise FileExistsError(f"{path} holds files that are not an earlier result of a job.")
     if target.has_data():

@@ -16,21 +16,41 @@ from threadmood.operators.lookup import Lookup
 from threadmood.operators.ranking import with_rank
 from threadmood.runtime import materialize
 from threadmood.sources.csv_text import ends_inside_quotes, is_empty_record
+from threadmood.sources.files import Location
 
 
 class TextFiles:
-    """The files at some paths whose names match a pattern. They may be compressed."""
+    """The files at some paths whose names match a pattern. They may be compressed.
 
-    def __init__(self, spark: SparkSession, path: str | list[str], pattern: str = "*"):
+    Args:
+        by_name: take the files in the order of their names, not that in which they were written.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str | list[str],
+        pattern: str = "*",
+        *,
+        by_name: bool = False,
+    ):
         self._spark, self._path, self._pattern = spark, path, pattern
+        self._order = ["file"] if by_name else ["modificationTime", "file"]
+        self._ids: DataFrame | None = None
 
     def ids(self) -> DataFrame:
-        """Each ``file`` with a ``file_id`` that rises in the order in which they were written."""
-        # This source opens a file only if its ``content`` is used.
-        files = self._spark.read.load(self._path, "binaryFile", pathGlobFilter=self._pattern)
-        listed = files.select("modificationTime", F.col("_metadata.file_path").alias("file"))
-        ranked = with_rank(listed, [], listed.columns)
-        return ranked.select("file", F.col("place").alias("file_id"))
+        """Each ``file`` with a ``file_id`` that rises in their order. They are listed once."""
+        if self._ids is None:
+            # This source opens a file only if its ``content`` is used.
+            files = self._spark.read.load(self._path, "binaryFile", pathGlobFilter=self._pattern)
+            listed = files.select("modificationTime", F.col("_metadata.file_path").alias("file"))
+            context = self._spark.sparkContext
+            if isinstance(self._path, str) and Location(context, self._path).is_file():
+                ranked = listed.withColumn("place", F.lit(1).cast("long"))
+            else:
+                ranked = with_rank(listed, [], self._order)
+            self._ids = ranked.select("file", F.col("place").alias("file_id"))
+        return self._ids
 
     def lines(self) -> DataFrame:
         """``file_id``, ``line_no`` (from 1) and each ``line`` without its LF or CRLF."""
@@ -43,31 +63,31 @@ class TextFiles:
             F.regexp_replace("line", r"\r\z", "").alias("line"),
         )
 
-    def csv_records(self) -> DataFrame:
-        """``file_id``, ``record_no`` (0 for the header) and each non-empty ``record``."""
+    def csv_records(self, *, spread: bool = True) -> DataFrame:
+        """``file_id``, ``record_no`` (0 for the header) and each non-empty ``record``.
+
+        Args:
+            spread: deal all records out evenly, for costly work. Otherwise only the lines of
+                records with line breaks are shuffled.
+        """
         progress = _progress(F.col("split"), F.col("line"))
         lines = materialize(self._scan().withColumn("progress", progress))
         splits = lines.groupBy("split").agg(F.max_by("progress", "row").alias("progress"))
-        begun = F.when(F.col("starts_inside"), F.col("progress.records_if_inside")).otherwise(
-            F.col("progress.records_if_outside")
-        )
+        begun, is_partial = _as_split_starts("records"), _as_split_starts("partial")
         starts = splits.withColumn("starts_inside", _starts_inside()).withColumn(
             "before", F.coalesce(F.sum(begun).over(_earlier_splits()), F.lit(0))
         )
-        parts = F.sort_array(F.collect_list(F.struct("split.start", "row", "line")))
-        quoted = F.when(F.col("starts_inside"), F.col("progress.quoted_if_inside")).otherwise(
-            F.col("progress.quoted_if_outside")
-        )
-        # Spark would size the tasks by compressed bytes, which say little about the work to come.
-        tasks = max(self._spark.sparkContext.defaultParallelism, lines.rdd.getNumPartitions())
-        return (
+        numbered = (
             self._joined(lines, starts.drop("progress"))
-            .where(quoted | ~is_empty_record(F.col("line")))
+            .where(is_partial | ~is_empty_record(F.col("line")))
             .withColumn("record_no", F.col("before") + begun - 1)
-            .repartition(tasks, "file_id", "record_no")
-            .groupBy("file_id", "record_no")
-            .agg(F.array_join(parts["line"], "\n").alias("record"))
         )
+        if not spread:
+            whole = numbered.where(~is_partial).select("file_id", "record_no", "line")
+            return _joined_lines(numbered.where(is_partial)).union(whole)
+        # Spark would size the tasks by compressed bytes, which say little about the work to come.
+        tasks = max(self._spark.sparkContext.defaultParallelism, lines.rdd.getNumPartitions())
+        return _joined_lines(numbered.repartition(tasks, "file_id", "record_no"))
 
     def _scan(self) -> DataFrame:
         lines = self._spark.read.text(self._path, lineSep="\n", pathGlobFilter=self._pattern)
@@ -89,31 +109,48 @@ def _earlier_splits() -> WindowSpec:
     return in_file.rowsBetween(Window.unboundedPreceding, -1)
 
 
+def _joined_lines(lines: DataFrame) -> DataFrame:
+    parts = F.sort_array(F.collect_list(F.struct("split.start", "row", "line")))
+    record = F.array_join(parts["line"], "\n").alias("record")
+    return lines.groupBy("file_id", "record_no").agg(record)
+
+
+def _as_split_starts(name: str) -> Column:
+    """Of the two cases in ``progress``, the one that holds."""
+    inside, outside = (F.col(f"progress.{name}_if_{case}") for case in ("inside", "outside"))
+    return F.when(F.col("starts_inside"), inside).otherwise(outside)
+
+
 def _progress(split: Column, line: Column) -> Column:
-    """How many records a split has begun up to a line, and whether the line ends inside quotes.
+    """How many ``records`` a split has begun up to a line, and whether the line ends ``quoted``.
 
-    Both are given twice: for a split that starts outside quotes, and for one that starts inside.
+    ``partial`` says that the line is not a whole record. All three are given twice: for a split
+    that starts outside quotes, and for one that starts inside.
     """
-    names = ["records_if_outside", "quoted_if_outside", "records_if_inside", "quoted_if_inside"]
-    kinds = ["long", "boolean"] * 2
-
-    @F.arrow_udf(", ".join(map(" ".join, zip(names, kinds))))
+    kinds = {"records": "long", "quoted": "boolean", "partial": "boolean"}
+    kinds = {f"{name}_if_{case}": kinds[name] for case in ("outside", "inside") for name in kinds}
+
+    def advance(records: int, quoted: bool, lines: list[np.ndarray]) -> list[np.ndarray]:
+        # A line settles whether quotes are open, or flips that, or leaves it as it is.
+        empty, opens, stays_open = lines
+        flipped = np.logical_xor.accumulate(opens & ~stays_open)
+        settled = np.maximum.accumulate(np.where(opens == stays_open, np.arange(len(opens)), -1))
+        after = flipped ^ np.where(settled < 0, quoted, (opens ^ flipped)[settled])
+        before = np.append(quoted, after[:-1])
+        return [records + np.cumsum(~(before | empty)), after, before | after]
+
+    @F.arrow_udf(", ".join(map(" ".join, kinds.items())))
     def follow(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
-        states = {False: (None, 0, False), True: (None, 0, True)}
+        current = states = None
         for batch in batches:
-            lines, columns = list(zip(*(column.to_pylist() for column in batch))), []
-            for starts_inside, (current, records, quoted) in states.items():
-                counts, quotes = [], []
-                for split, empty, opens, stays_open in lines:
-                    if split != current:
-                        current, records, quoted = split, 0, starts_inside
-                    records += not (quoted or empty)
-                    quoted = stays_open if quoted else opens
-                    counts.append(records)
-                    quotes.append(quoted)
-                states[starts_inside] = current, records, quoted
-                columns += np.array(counts, np.int64), np.array(quotes, bool)
-            yield pa.StructArray.from_arrays(columns, names)
+            splits, *flags = (column.to_numpy(zero_copy_only=False) for column in batch)
+            changes = np.flatnonzero(splits[1:] != splits[:-1]) + 1
+            for split, *lines in zip(*(np.split(column, changes) for column in (splits, *flags))):
+                if split[0] != current:
+                    current, states = split[0], [(0, False), (0, True)]
+                cases = [advance(*state, lines) for state in states]
+                states = [(records[-1], quoted[-1]) for records, quoted, _ in cases]
+                yield pa.StructArray.from_arrays(cases[0] + cases[1], list(kinds))
 
     endings = (ends_inside_quotes(line, starts_inside) for starts_inside in (False, True))
     return follow.asNondeterministic()(F.xxhash64(split), is_empty_record(line), *endings)
