@@ -19,6 +19,7 @@ from threadmood.plans import (
     dashboard,
     ingest,
     rescoring,
+    tracing,
     training,
     validation,
 )
@@ -60,6 +61,7 @@ COMMANDS: dict[str, Callable[..., object]] = {
     "bucketize": analysis.bucketize_history,
     "bucketize-communities": buckets.write_community_buckets,
     "run": analysis.run_analysis,
+    "update-csv": analysis.update_csv_history,
     "dashboard": dashboard.write_dashboard,
     "community-dashboards": dashboard.write_community_dashboards,
     "workflow": dashboard.run_workflow,
@@ -67,6 +69,7 @@ COMMANDS: dict[str, Callable[..., object]] = {
     "score-archive": rescoring.score_archive,
     "score-new": rescoring.score_unknown_posts,
     "repair": rescoring.repair_scores,
+    "recover-ids": tracing.recover_ids,
     "validate": validation.validate_history,
     "train": training.train_classifier,
     "watch": watch,

@@ -5,8 +5,7 @@ from pyspark.sql import functions as F
 
 from threadmood.functions.times import instant
 from threadmood.operators.history import first_scores, in_time_order
-from threadmood.operators.ranking import with_rank
-from threadmood.plans import analysis, merge, rescoring
+from threadmood.plans import analysis, merge, rescoring, tracing
 from threadmood.plans.backfill import Backfill, runs_split_at
 from threadmood.plans.validation import validate_history
 from threadmood.queries import shared_sql as sql
@@ -66,8 +65,7 @@ def csv_history_run(spark: SparkSession, data_dir: str) -> DataFrame:
     scorer = data.scorer()
     for batch in (early, late, late):
         analysis.run_analysis(spark, batch, history, buckets, scorer)
-    placed = with_rank(read_history(spark, history), [], ["seq"])
-    return placed.select(F.col("place").alias("position"), *SCORES.names)
+    return read_history(spark, history).select(F.col("seq").alias("position"), *SCORES.names)
 
 
 CSV_HISTORY_RUN_SQL = f"""
@@ -127,6 +125,21 @@ SELECT (SELECT coalesce(max(run_id), 0) + 1 FROM score_history), community, time
 FROM ({SCORE_FILES_UNION_SQL})"""
 
 
+def scores_csv_append(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score the posts files into the end of the history as a scores CSV, and read that back."""
+    data = Dataset(spark, data_dir)
+    history = f"{data.output('history')}/scores.csv"
+    CsvHistory(spark, history).replace(data.scores().orderBy("seq"))
+    analysis.score_post_files(spark, data.path("post_files"), history, data.scorer())
+    return read_history(spark, history).select(F.col("seq").alias("position"), *SCORES.names)
+
+
+SCORES_CSV_APPEND_SQL = f"""
+SELECT row_number() OVER (ORDER BY seq NULLS LAST, file_id, record_no) AS position, timestamp,
+       {sql.METRIC_COLUMNS}
+FROM (FROM {sql.SCORES} UNION ALL BY NAME ({SENTIMENT_REPORT_SQL}))"""
+
+
 def clean_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean a copy of the history in place: the first row of each timestamp, in time order."""
     cleaned = analysis.clean_history(spark, Dataset(spark, data_dir).working_history())
@@ -138,15 +151,13 @@ SELECT seq, run_id, id, timestamp, {sql.METRIC_COLUMNS} FROM {_FIRST_OF_TIMESTAM
 
 
 def scores_rewrite(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rewrite the history as a cleaned scores CSV, which holds whole seconds, and read it back."""
+    """Rewrite the history as a cleaned scores CSV, and read it back."""
     data = Dataset(spark, data_dir)
     output = f"{data.output('cleaned')}/scores.csv"
     return analysis.clean_history(spark, data.path("score_history"), output).select(*SCORES.names)
 
 
-SCORES_REWRITE_SQL = f"""
-SELECT date_trunc('second', timestamp) AS timestamp, {sql.METRIC_COLUMNS}
-FROM {_FIRST_OF_TIMESTAMP}"""
+SCORES_REWRITE_SQL = f"SELECT timestamp, {sql.METRIC_COLUMNS} FROM {_FIRST_OF_TIMESTAMP}"
 
 
 def dedup_timestamp(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -250,3 +261,20 @@ SELECT old.id, seq, old.timestamp, {_REPAIRED_METRICS}, fresh.id IS NOT NULL AS
 FROM {sql.SCORES_BY_POST} AS old
 LEFT JOIN {sql.scored(sql.FILLED_TEXTS)} AS fresh ON old.id = fresh.id
 WHERE list_count([{sql.each("old.{0}")}]) < 7"""
+
+
+def recover_score_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trace the scores without a post id to their posts, in a copy of the history."""
+    data = Dataset(spark, data_dir)
+    return tracing.recover_ids(spark, data.working_history(), data.path("submissions"))
+
+
+RECOVER_SCORE_IDS_SQL = f"""
+WITH moments AS (
+    SELECT community, timestamp, count(*) AS posts, min(id) AS only_id
+    FROM {sql.FILLED_TEXTS} GROUP BY ALL)
+SELECT seq, community, timestamp, coalesce(log.id, if(posts = 1, only_id, NULL)) AS id,
+       CASE WHEN log.id IS NOT NULL THEN 'known' WHEN posts = 1 THEN 'recovered'
+            WHEN posts > 1 THEN 'ambiguous' ELSE 'unmatched' END AS status,
+       if(log.id IS NULL, coalesce(posts, 0), NULL) AS candidates
+FROM score_history AS log LEFT JOIN moments USING (community, timestamp)"""
