@@ -17,8 +17,8 @@ from tests.llm.corpus import (
     table,
     with_clashing_columns,
 )
-from threadmood.llm import hash_arrays, language_model, tallies
-from threadmood.llm.hash_arrays import HashArrays, write_shard
+from threadmood.llm import hash_arrays, language_model, ngram_counts, routed_lookup, tallies
+from threadmood.llm.hash_arrays import HashArrays, Layout, ShardWriter
 from threadmood.llm.language_model import (
     discounts,
     load_language_model,
@@ -121,6 +121,31 @@ def test_a_stored_model_can_be_copied_to_the_executors(spark, tmp_path, monkeypa
     assert rows_of(score_documents(docs, load_language_model(spark, str(elsewhere)))) == expected
 
 
+@pytest.mark.parametrize("mounted", [True, False])
+def test_a_model_too_large_for_an_executor_scores_alike(spark, tmp_path, monkeypatch, mounted):
+    monkeypatch.setattr(hash_arrays, "MAX_FILES", 3)
+    monkeypatch.setattr(hash_arrays, "MAPPED_BYTES", 0)
+    monkeypatch.setattr(hash_arrays, "_is_mounted", lambda folder: mounted)
+    monkeypatch.setattr(ngram_counts, "FAN_OUT", 6)
+    monkeypatch.setattr(routed_lookup, "LOT_BYTES", 4000)
+    monkeypatch.delattr(type(spark.sparkContext), "addFile")
+    texts = [prose(seed % 25, 150) for seed in range(30)] + [None, f"{prose(99, 80)} new", ""]
+    docs, plain = table(spark, TEXTS, enumerate(texts)), PlainModel(texts[:31], 3)
+    model = train_language_model(docs.where("doc_id < 31"), str(tmp_path), shard_text_bytes=300)
+    assert model.vocabulary.table.layout.shards > 100 and len([*tmp_path.rglob("*.arrow")]) == 12
+    scored = score_documents(with_clashing_columns(docs, "lot"), model)
+    expected = [(n, "mine", plain.score(text)) for n, text in enumerate(texts)]
+    assert_same_rows(scored.select("doc_id", "number", "score"), expected)
+
+
+def test_a_tally_is_cut_into_few_blocks_however_many_shards_there_are():
+    tally = Tally([np.arange(200_000, dtype=np.uint32)], [np.ones(200_000, np.uint8)])
+    for shards in (87_000, 9_000_000):
+        blocks = ngram_counts._blocks(tally, shards)
+        assert len(blocks) <= ngram_counts.FAN_OUT and max(blocks["shard"].tolist()) < shards
+        assert Layout.of(shards).files <= hash_arrays.MAX_FILES
+
+
 def test_blocks_carry_every_row_whatever_its_size():
     words = [np.array([2**64 - 1, 0, 7, 7], np.uint64), np.array([1, 2, 3, 300], np.uint16)]
     tally = Tally(words, [np.array([1, 2**40, 0, 5], np.uint64)])
@@ -131,6 +156,9 @@ def test_blocks_carry_every_row_whatever_its_size():
 
 def test_hashes_that_differ_only_in_their_last_bits_are_told_apart(tmp_path):
     keys, folder = np.array([9, 3, 2**20, 5], np.uint64), tmp_path.as_uri()
-    arrays = HashArrays(folder, {0: write_shard(folder, 2, keys << 15, [keys * 2])}, 2, width=1)
+    writer = ShardWriter(folder, Layout(2, 1))
+    writer.add(0, keys << 15, [keys * 2])
+    writer.close()
+    arrays = HashArrays(folder, {0: writer.name}, Layout(2, 1), width=1, everywhere=True)
     asked = np.array([5, 4, 9, 10, 3, 2**20, 2**20 + 1, 2**48 + 5], np.uint64) << 15
     assert arrays.find(asked).tolist() == [[10, 0, 18, 0, 6, 2**21, 0, 0]]

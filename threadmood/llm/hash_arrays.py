@@ -3,23 +3,72 @@
 import uuid
 from collections.abc import Mapping, Sequence
 from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyarrow.fs import FileSystem, LocalFileSystem
 from pyspark import SparkContext, SparkFiles
 
 from threadmood.llm.buffers import run_starts
+from threadmood.llm.sections import open_storage
 from threadmood.llm.tallies import hash_rows, narrowed, shard_of
+from threadmood.sources.files import Location
 
+# A map has at most so many files, however many shards it has.
+MAX_FILES = 4096
+# The size up to which every executor may be asked to hold a whole folder of maps.
+MAPPED_BYTES = 16 * 1024**3
 
-def write_shard(folder: str, shards: int, keys: np.ndarray, columns: Sequence[np.ndarray]) -> str:
-    """Store the rows of one shard in a new file, and return its name.
+# A file has one batch for each shard, which holds that shard's arrays as an Arrow stream.
+_FILE = pa.schema({"arrays": pa.large_binary()})
 
-    The shard stands for the top bits of its hashes, so only the next 48 bits are stored, and each
-    distinct row of counts is stored once. The name is unique, so a task that runs again, or twice
-    at the same time, cannot damage a file that is in use.
+
+class Layout(NamedTuple):
+    """Into how many shards a map is cut, and how many consecutive ones share a file."""
+
+    shards: int
+    per_file: int
+
+    @classmethod
+    def of(cls, shards: int) -> "Layout":
+        """The layout with the most files allowed."""
+        return cls(shards, -(-shards // MAX_FILES))
+
+    @property
+    def files(self) -> int:
+        """The number of files."""
+        return -(-self.shards // self.per_file)
+
+
+class ShardWriter:
+    """Writes the shards of one file, in ascending order.
+
+    Its ``name`` is unique, so a task that runs again, or twice at the same time, cannot damage a
+    file that is in use.
     """
+
+    def __init__(self, folder: str, layout: Layout):
+        self.name, self._layout = f"{uuid.uuid4().hex}.arrow", layout
+        self._file = create_file(folder, self.name)
+        self._writer = pa.ipc.new_file(self._file, _FILE)
+
+    def add(self, shard: int, keys: np.ndarray, columns: Sequence[np.ndarray]) -> None:
+        """Store the rows of a shard. Those that were skipped are empty."""
+        batch, arrays = _sorted_rows(self._layout.shards, keys, columns), pa.BufferOutputStream()
+        with pa.ipc.new_stream(arrays, batch.schema) as stream:
+            stream.write(batch)
+        skipped = shard % self._layout.per_file - self._writer.stats.num_record_batches
+        for cell in [None] * skipped + [arrays.getvalue().to_pybytes()]:
+            self._writer.write(pa.record_batch([[cell]], _FILE))
+
+    def close(self) -> None:
+        """Finish the file."""
+        self._writer.close()
+        self._file.close()
+
+
+def _sorted_rows(shards: int, keys: np.ndarray, columns: Sequence[np.ndarray]) -> pa.RecordBatch:
+    """The 48 bits of each hash that follow its shard's, and each distinct row of counts once."""
     order = np.argsort(keys * shards)
     codes = pa.array(hash_rows(columns)).dictionary_encode().indices.to_numpy()
     example = np.zeros(codes.max() + 1, np.int64)
@@ -27,50 +76,59 @@ def write_shard(folder: str, shards: int, keys: np.ndarray, columns: Sequence[np
     names = [str(number) for number in range(len(columns))]
     distinct = pa.StructArray.from_arrays([narrowed(column[example]) for column in columns], names)
     rows = pa.DictionaryArray.from_arrays(narrowed(codes)[order], distinct)
-    batch = pa.record_batch([*_stored_bits(keys[order], shards), rows], ["high", "low", "row"])
-
-    name = f"{uuid.uuid4().hex}.arrow"
-    with create_file(folder, name) as file, pa.ipc.new_file(file, batch.schema) as writer:
-        writer.write(batch)
-    return name
+    return pa.record_batch([*_stored_bits(keys[order], shards), rows], ["high", "low", "row"])
 
 
 def create_file(folder: str, name: str) -> pa.NativeFile:
     """Open a file for writing, in a folder whose path starts with its scheme."""
-    storage, path = _resolve(folder)
+    storage, path = open_storage(folder)
     storage.create_dir(path)
     return storage.open_output_stream(f"{path}/{name}")
 
 
 def open_file(folder: str, name: str) -> pa.NativeFile:
     """Open such a file for reading."""
-    storage, path = _resolve(folder)
-    return storage.open_input_stream(f"{path}/{name}")
+    storage, path = open_storage(folder)
+    return storage.open_input_file(f"{path}/{name}")
 
 
-def make_mappable(context: SparkContext, folder: str) -> None:
-    """Have Spark copy a finished folder to each executor, unless they all have it mounted."""
-    if not _is_mounted(folder):
+def make_mappable(context: SparkContext, folder: str) -> bool:
+    """Let every executor map a finished folder, unless it exceeds ``MAPPED_BYTES``; say which.
+
+    If they do not have it mounted, Spark copies it to each.
+    """
+    fits = Location(context, folder).size() <= MAPPED_BYTES
+    if fits and not _is_mounted(folder):
         context.addFile(folder, recursive=True)
+    return fits
 
 
 class HashArrays:
-    """One map, as the file of each shard that has rows. A file is mapped when first needed."""
+    """One map, as the names of its files by number. A file is mapped when first needed.
 
-    def __init__(self, folder: str, files: Mapping[int, str], shards: int, width: int):
-        self._folder, self._files, self._shards, self._width = folder, files, shards, width
-        self._mapped: dict[int, list[np.ndarray]] = {}
+    Attributes:
+        everywhere: whether any task may look up any hash. If not, each should keep to one file.
+    """
+
+    def __init__(
+        self, folder: str, files: Mapping[int, str], layout: Layout, width: int, everywhere: bool
+    ):
+        self._folder, self._files = folder, files
+        self.layout, self.width, self.everywhere = layout, width, everywhere
+        self._readers: dict[int, pa.ipc.RecordBatchFileReader] = {}
+        self._shards: dict[int, list[np.ndarray]] = {}
 
     def find(self, keys: np.ndarray) -> np.ndarray:
         """The ``(column, key)`` counts of the hashes; zeros for one that is absent."""
         keys, positions = np.unique(keys, return_inverse=True)
-        found = np.zeros((self._width, len(keys)))
-        homes = shard_of(keys, self._shards)
+        found = np.zeros((self.width, len(keys)))
+        homes = shard_of(keys, self.layout.shards)
         for start, stop in pairwise([*run_starts(homes), len(keys)]):
-            if homes[start] not in self._files:
+            arrays = self._arrays(int(homes[start]))
+            if not arrays:
                 continue
-            highs, lows, codes, *columns = self._arrays(homes[start])
-            (high, low), last = _stored_bits(keys[start:stop], self._shards), len(highs) - 1
+            highs, lows, codes, *columns = arrays
+            (high, low), last = _stored_bits(keys[start:stop], self.layout.shards), len(highs) - 1
             at = np.searchsorted(highs, high).clip(max=last)
             while (before := (highs[at] == high) & (lows[at] < low) & (at < last)).any():
                 at += before
@@ -80,16 +138,30 @@ class HashArrays:
         return found.take(positions, axis=1)
 
     def _arrays(self, shard: int) -> list[np.ndarray]:
-        if shard not in self._mapped:
-            if _is_mounted(self._folder):
-                _, local = _resolve(self._folder)
-            else:
-                local = SparkFiles.get(self._folder.rpartition("/")[2])
-            with pa.memory_map(f"{local}/{self._files[shard]}") as file:
-                high, low, rows = pa.ipc.open_file(file).get_batch(0).columns
-            arrays = high, low, rows.indices, *rows.dictionary.flatten()
-            self._mapped[shard] = [array.to_numpy() for array in arrays]
-        return self._mapped[shard]
+        if shard not in self._shards:
+            if not self.everywhere:
+                self._shards.clear()
+            self._shards[shard] = self._read(*divmod(shard, self.layout.per_file))
+        return self._shards[shard]
+
+    def _read(self, file: int, index: int) -> list[np.ndarray]:
+        if file not in self._files:
+            return []
+        if file not in self._readers:
+            self._readers[file] = pa.ipc.open_file(self._open(self._files[file]))
+        reader = self._readers[file]
+        stream = index < reader.num_record_batches and reader.get_batch(index)[0][0].as_buffer()
+        if not stream:
+            return []
+        high, low, rows = pa.ipc.open_stream(stream).read_next_batch().columns
+        return [array.to_numpy() for array in (high, low, rows.indices, *rows.dictionary.flatten())]
+
+    def _open(self, name: str) -> pa.NativeFile:
+        if _is_mounted(self._folder):
+            return pa.memory_map(f"{open_storage(self._folder)[1]}/{name}")
+        if self.everywhere:
+            return pa.memory_map(f"{SparkFiles.get(self._folder.rpartition('/')[2])}/{name}")
+        return open_file(self._folder, name)
 
 
 def _stored_bits(keys: np.ndarray, shards: int) -> tuple[np.ndarray, np.ndarray]:
@@ -100,9 +172,3 @@ def _stored_bits(keys: np.ndarray, shards: int) -> tuple[np.ndarray, np.ndarray]
 
 def _is_mounted(folder: str) -> bool:
     return folder.startswith("file:")
-
-
-def _resolve(folder: str) -> tuple[FileSystem, str]:
-    if _is_mounted(folder):
-        return LocalFileSystem(), "/" + folder.removeprefix("file:").lstrip("/")
-    return FileSystem.from_uri(folder.replace("s3a://", "s3://", 1))

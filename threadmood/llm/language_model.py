@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from threadmood.llm.buffers import chunks
 from threadmood.llm.columns import unwrap, wrap
+from threadmood.llm.joins import per_document
 from threadmood.llm.ngram_counts import (
     SHARD_TEXT_BYTES,
     START_ID,
@@ -19,6 +20,7 @@ from threadmood.llm.ngram_counts import (
     load_counts,
     ngram_columns,
 )
+from threadmood.llm.routed_lookup import Excerpt, apply_with_lookups, numbered
 from threadmood.llm.tallies import hash_rows
 
 # The discounts of counts of 1, 2, and 3 or more, where a corpus is too small to estimate them.
@@ -68,18 +70,25 @@ def load_language_model(spark: SparkSession, folder: str) -> LanguageModel:
 
 
 def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """Score the whole ``text`` of every row. Workers map the model's files; nothing is shuffled.
+    """Score the whole ``text`` of every row, however long it is.
+
+    Workers map the model's files, and nothing is shuffled. If the model exceeds ``MAPPED_BYTES``,
+    the hashes travel to the files instead, so no executor needs all of it. The scores are the same.
 
     Returns:
         The rows with ``n_tokens``, ``n_known`` (those seen in training), ``base_score`` (the log10
         probability by word counts alone, with ``BASELINE_PRIOR`` added to each), ``score`` (the
         model's log10 probability) and ``perplexity``. These replace columns of the same names. A
-        null text is scored as an empty one.
+        null text is scored as an empty one, repeated rows stay, and no rows give none.
     """
-    scores = F.arrow_udf(lambda texts: _score(model, texts), _SCORES).asNondeterministic()("text")
+    if all(counts.table.everywhere for counts in (model.vocabulary, *model.ngrams)):
+        score = F.arrow_udf(lambda texts: _score(model, texts), _SCORES).asNondeterministic()
+        scored = wrap(docs, scores=score("text"))
+    else:
+        scored = _scored_by_routing(docs, model)
     names = "n_tokens", "n_known", "base_score", "score"
     return unwrap(
-        wrap(docs, scores=scores),
+        scored,
         **{name: F.col("scores")[name] for name in names},
         perplexity=F.pow(10.0, -F.col("scores.score") / F.col("scores.n_tokens")),
     )
@@ -94,6 +103,18 @@ def discounts(frequencies: Sequence[int]) -> tuple[float, ...]:
     return found if min(found) > 0 else FALLBACK_DISCOUNTS
 
 
+def _scored_by_routing(docs: DataFrame, model: LanguageModel) -> DataFrame:
+    def score(excerpts: list[Excerpt], lot: pa.Table) -> pa.Table:
+        levels = zip([model.vocabulary, *model.ngrams], excerpts)
+        vocabulary, *ngrams = (counts._replace(table=excerpt) for counts, excerpt in levels)
+        scores = _score(LanguageModel(vocabulary, ngrams), lot["text"].combine_chunks())
+        return pa.table({"number": lot["number"], "scores": scores})
+
+    rows, steps = numbered(docs), [[model.vocabulary.table], [each.table for each in model.ngrams]]
+    scores = apply_with_lookups(rows, steps, score, f"number long, scores struct<{_SCORES}>")
+    return rows.join(per_document(scores), "number")
+
+
 def _score(model: LanguageModel, texts: pa.Array) -> pa.Array:
     parts = (Tokens.of(texts[part]) for part in chunks(texts, _SCORING_BYTES))
     return pa.concat_arrays([_score_tokens(model, tokens) for tokens in parts])

@@ -5,7 +5,8 @@ Each lower order then follows from the one above: every distinct n-gram adds 1 t
 suffix, and adds its own count to the statistics of its prefix as a context.
 
 Tasks add up before they shuffle, and rows are dealt by the hash of the whole n-gram, so neither a
-frequent word nor a frequent context weighs on one task. Nothing is pruned.
+frequent word nor a frequent context weighs on one task. Nothing is pruned. Where there are many
+shards, rows reach theirs in several hops, so that no sum is ever cut into more than ``FAN_OUT``.
 """
 
 import json
@@ -13,6 +14,8 @@ import math
 import uuid
 from collections.abc import Callable, Iterator, Mapping
 from functools import partial
+from itertools import groupby
+from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
@@ -25,15 +28,18 @@ from pyspark.sql import functions as F
 from threadmood.llm.buffers import binary_array, chunks, split_words
 from threadmood.llm.hash_arrays import (
     HashArrays,
+    Layout,
+    ShardWriter,
     create_file,
     make_mappable,
     open_file,
-    write_shard,
 )
+from threadmood.llm.routed_lookup import Excerpt, apply_with_lookups, numbered
 from threadmood.llm.tallies import Tally, hash_rows, narrowed
 from threadmood.sources.files import Location
 
 SHARD_TEXT_BYTES = 12 * 1024 * 1024
+FAN_OUT = 512
 UNKNOWN_ID, START_ID, FIRST_WORD_ID = range(3)
 
 # Words are hashed with the space that follows them, so no word has the hash of nothing.
@@ -43,7 +49,7 @@ _MANIFEST = "manifest.json"
 # The vocabulary is recorded as the table of this order.
 _VOCABULARY = 0
 
-# A row is either a block on its way to a shard, or the record of a shard that has been written.
+# A row is either a block on its way to a shard, or the record of a file that has been written.
 _MESSAGE = "shard int, block binary, order int, file string, total long, frequencies array<long>"
 _ARROW_MESSAGE = pa.schema(
     {
@@ -67,7 +73,7 @@ class Counts(NamedTuple):
         frequencies: how many counts are 1, 2, 3, 4, and 5 or more.
     """
 
-    table: HashArrays
+    table: HashArrays | Excerpt
     total: int
     frequencies: list[int]
 
@@ -120,21 +126,23 @@ def count_ngrams(
     if location.has_data():
         raise FileExistsError(f"{folder} is not empty.")
     size = texts.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + 1)).first()[0] or 0
-    shards = max(context.defaultParallelism, math.ceil(size / shard_text_bytes))
+    layout = Layout.of(max(context.defaultParallelism, math.ceil(size / shard_text_bytes)))
     # Executors know a copied folder by its last name alone, so each model has names of its own.
-    manifest = _Manifest(order, shards, uuid.uuid4().hex, [])
+    manifest = _Manifest(order, *layout, uuid.uuid4().hex, [])
     folder = location.qualified()
 
-    def store(count: Callable, store_shard: Callable, kind: str, levels: int) -> None:
-        reduce = partial(_reduce_shard, partial(store_shard, manifest.path(folder, kind), shards))
-        messages = texts.mapInArrow(count, _MESSAGE)
+    def store(messages: DataFrame, finish: Callable, kind: str, levels: int) -> None:
+        write = partial(_write_file, manifest.path(folder, kind), layout, finish)
         for _ in range(levels):
-            messages = messages.repartitionById(shards, "shard").mapInArrow(reduce, _MESSAGE)
+            for span in _spans(layout.shards)[1:]:
+                messages = _exchanged(messages, layout, partial(_relay, layout.shards, span))
+            messages = _exchanged(messages, layout, write)
         manifest.records.extend(record.asDict() for record in messages.drop("block").collect())
 
-    store(partial(_count_words, shards), _store_words, "words", 1)
+    words = texts.mapInArrow(partial(_count_words, layout.shards), _MESSAGE)
+    store(words, _finish_words, "words", 1)
     vocabulary = manifest.counts(context, folder, "words", {_VOCABULARY: 2})[0].table
-    store(partial(_count_longest, vocabulary, order, shards), _store_ngrams, "ngrams", order)
+    store(_longest(texts, vocabulary, order), _finish_ngrams, "ngrams", order)
     with create_file(folder, _MANIFEST) as file:
         file.write(json.dumps(manifest._asdict()).encode())
 
@@ -151,10 +159,11 @@ def load_counts(spark: SparkSession, folder: str) -> tuple[Counts, list[Counts]]
 
 
 class _Manifest(NamedTuple):
-    """A model's settings, and one record for each shard of each of its tables."""
+    """A model's settings, and one record for each file of each of its tables."""
 
     order: int
     shards: int
+    per_file: int
     name: str
     records: list[dict]
 
@@ -165,13 +174,13 @@ class _Manifest(NamedTuple):
         self, context: SparkContext, folder: str, kind: str, widths: Mapping[int, int]
     ) -> list[Counts]:
         """The tables of the given orders and numbers of columns, ready for workers to map."""
-        if self.records:
-            make_mappable(context, self.path(folder, kind))
+        path, layout = self.path(folder, kind), Layout(self.shards, self.per_file)
+        everywhere = not self.records or make_mappable(context, path)
         tables = []
         for order, width in widths.items():
             own = [record for record in self.records if record["order"] == order]
-            files = {record["shard"]: record["file"] for record in own}
-            table = HashArrays(self.path(folder, kind), files, self.shards, width)
+            files = {record["shard"] // self.per_file: record["file"] for record in own}
+            table = HashArrays(path, files, layout, width, everywhere)
             frequencies = [sum(record["frequencies"][n] for record in own) for n in range(5)]
             tables.append(Counts(table, sum(record["total"] for record in own), frequencies))
         return tables
@@ -190,54 +199,94 @@ def _count_words(shards: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.
             Tally([tokens.hashes], [narrowed(np.bincount(tokens.indices))])
             for tokens in _chunks_of_tokens([batch])
         )
-        yield _messages(_blocks(Tally.merge(parts), shards))
+        yield _blocks(Tally.merge(parts), shards)
+
+
+def _longest(texts: DataFrame, vocabulary: HashArrays, order: int) -> DataFrame:
+    shards = vocabulary.layout.shards
+    if vocabulary.everywhere:
+        return texts.mapInArrow(partial(_count_longest, vocabulary, order, shards), _MESSAGE)
+
+    def count(excerpts: list[Excerpt], lot: pa.Table) -> pa.Table:
+        return pa.Table.from_batches(_count_longest(*excerpts, order, shards, lot.to_batches()))
+
+    return apply_with_lookups(numbered(texts), [[vocabulary]], count, _MESSAGE)
 
 
 def _count_longest(
-    vocabulary: HashArrays, order: int, shards: int, batches: Iterator[pa.RecordBatch]
+    vocabulary: HashArrays | Excerpt, order: int, shards: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     for tokens in _chunks_of_tokens(batches):
         _, ids = vocabulary.find(hash_rows([tokens.hashes]))
         columns = ngram_columns(tokens.padded(ids, order), order)
         words = [column[columns[-1] != START_ID] for column in columns]
         tally = Tally.merge([Tally(words, [np.ones(len(tokens.indices), np.uint8)])])
-        yield _messages(_blocks(tally, shards))
+        yield _blocks(tally, shards)
 
 
-def _reduce_shard(
-    store: Callable[[int, Tally], list[dict]], batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    """Add up and store the blocks of a partition's one shard, and pass its records on."""
-    shard, records = None, []
+def _spans(shards: int) -> list[int]:
+    """For each hop, how many consecutive shards a block may hold rows of."""
+    return [1] if shards <= FAN_OUT else [*(FAN_OUT * n for n in _spans(-(-shards // FAN_OUT))), 1]
+
+
+def _exchanged(messages: DataFrame, layout: Layout, handle: Callable) -> DataFrame:
+    """Have one task for each file ``handle`` the messages to its shards, shard by shard."""
+    dealt = messages.repartitionById(layout.files, (F.col("shard") / layout.per_file).cast("int"))
+    return dealt.sortWithinPartitions("shard").mapInArrow(handle, _MESSAGE)
 
-    def parts() -> Iterator[Tally]:
-        nonlocal shard
+
+def _sums(batches: Iterator[pa.RecordBatch], records: list[dict]) -> Iterator[tuple[int, Tally]]:
+    """The sum of the blocks of each shard. The records among them are added to ``records``."""
+
+    def blocks() -> Iterator[dict]:
         for message in (message for batch in batches for message in batch.to_pylist()):
-            shard = message["shard"]
             if message["block"] is None:
                 records.append(message)
             else:
-                yield Tally.from_block(message["block"])
+                yield message
+
+    for shard, own in groupby(blocks(), itemgetter("shard")):
+        yield shard, Tally.merge(Tally.from_block(message["block"]) for message in own)
+
 
-    tally = Tally.merge(parts())
-    yield _messages(records if tally is None else records + store(shard, tally))
+def _relay(shards: int, span: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    records = []
+    for _, tally in _sums(batches, records):
+        yield _blocks(tally, shards, span)
+    yield _messages(records)
 
 
-def _store_words(folder: str, shards: int, shard: int, tally: Tally) -> list[dict]:
+def _write_file(
+    folder: str, layout: Layout, finish: Callable, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Store the shards of a partition, send what the next lower order needs, and add a record."""
+    records, writer, total, frequencies = [], None, 0, 0
+    for shard, tally in _sums(batches, records):
+        order, columns, lower = finish(layout.shards, shard, tally)
+        writer = writer or ShardWriter(folder, layout)
+        writer.add(shard, hash_rows(tally.words), columns)
+        total += int(columns[0].sum())
+        frequencies += np.bincount(np.minimum(columns[0], 5).astype(int), minlength=6)[1:]
+        if lower:
+            yield _blocks(lower, layout.shards)
+    if writer:
+        writer.close()
+        summary = {"total": total, "frequencies": frequencies.tolist()}
+        records.append({"shard": shard, "order": order, "file": writer.name} | summary)
+    yield _messages(records)
+
+
+def _finish_words(shards: int, shard: int, tally: Tally) -> tuple[int, list, None]:
     """Shards take turns in the ids, each from its most frequent word down."""
     (counts,) = tally.sums
     ranks = np.argsort(np.argsort(~counts, kind="stable"))
-    ids = narrowed(FIRST_WORD_ID + ranks * shards + shard)
-    file = write_shard(folder, shards, hash_rows(tally.words), [counts, ids])
-    return [_record(shard, _VOCABULARY, file, counts)]
+    return _VOCABULARY, [counts, narrowed(FIRST_WORD_ID + ranks * shards + shard)], None
 
 
-def _store_ngrams(folder: str, shards: int, shard: int, tally: Tally) -> list[dict]:
-    """Store a shard of one order, and send what the next lower order needs of it."""
-    file = write_shard(folder, shards, hash_rows(tally.words), tally.sums)
-    record = _record(shard, len(tally.words), file, tally.sums[0])
+def _finish_ngrams(shards: int, shard: int, tally: Tally) -> tuple[int, list, Tally | None]:
+    """A shard's order, its columns, and what it adds to the next lower order."""
     if len(tally.words) == 1:
-        return [record]
+        return 1, tally.sums, None
     # A run of starts is a context but never an n-gram, and has count 0.
     seen = tally.sums[0] > 0
     words, counts = [column[seen] for column in tally.words], tally.sums[0][seen]
@@ -245,17 +294,13 @@ def _store_ngrams(folder: str, shards: int, shard: int, tally: Tally) -> list[di
     classes = [(np.minimum(counts, 3) == size).view(np.uint8) for size in (1, 2, 3)]
     suffixes = Tally(words[1:], [ones, zeros, zeros, zeros, zeros])
     contexts = Tally(words[:-1], [zeros, counts, *classes])
-    return [record, *_blocks(Tally.merge([suffixes, contexts]), shards)]
-
-
-def _record(shard: int, order: int, file: str, counts: np.ndarray) -> dict:
-    frequencies = np.bincount(np.minimum(counts, 5).astype(int), minlength=6)[1:].tolist()
-    summary = {"total": int(counts.sum()), "frequencies": frequencies}
-    return {"shard": shard, "order": order, "file": file} | summary
+    return len(words), tally.sums, Tally.merge([suffixes, contexts])
 
 
-def _blocks(tally: Tally, shards: int) -> list[dict]:
-    return [{"shard": shard, "block": block} for shard, block in tally.to_blocks(shards)]
+def _blocks(tally: Tally, shards: int, span: int | None = None) -> pa.RecordBatch:
+    """The messages that take a tally one hop, by default the first."""
+    blocks = tally.to_blocks(shards, span or _spans(shards)[0])
+    return _messages([{"shard": shard, "block": block} for shard, block in blocks])
 
 
 def _messages(rows: list[dict]) -> pa.RecordBatch:

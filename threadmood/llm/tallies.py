@@ -1,5 +1,6 @@
 """Partial sums per n-gram, and the compact blocks in which they cross a shuffle."""
 
+import zlib
 from collections.abc import Iterable, Iterator, Sequence
 from itertools import pairwise
 from typing import NamedTuple
@@ -64,13 +65,13 @@ class Tally(NamedTuple):
         firsts = order[starts]
         return cls([column[firsts] for column in words], totals)
 
-    def to_blocks(self, shards: int) -> Iterator[tuple[int, bytes]]:
-        """The rows of each shard, compressed.
+    def to_blocks(self, shards: int, span: int = 1) -> Iterator[tuple[int, bytes]]:
+        """The rows of every ``span`` consecutive shards, compressed and addressed to one of these.
 
         The first word is sorted and stored as gaps. Each byte of each column is then coded on its
         own, which brings word ids that are ranked by frequency close to their entropy.
         """
-        homes = narrowed(shard_of(hash_rows(self.words), shards))
+        homes = narrowed(shard_of(hash_rows(self.words), shards) // span)
         order = np.argsort(self.words[0])
         order = order[np.argsort(homes[order], kind="stable")]
         columns = [column[order] for column in (*self.words, *self.sums)]
@@ -83,7 +84,8 @@ class Tally(NamedTuple):
                 for plane in column.view(np.uint8).reshape(stop - start, -1).T:
                     parts.append(stream.compress(plane.tobytes()))
                     parts.append(stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK))
-            yield int(homes[order[start]]), b"".join([*parts, stream.flush()])
+            lowest, block = int(homes[order[start]]) * span, b"".join([*parts, stream.flush()])
+            yield lowest + zlib.crc32(block) % min(span, shards - lowest), block
 
     @classmethod
     def from_block(cls, block: bytes) -> "Tally":
