@@ -12,11 +12,12 @@ from random import Random
 import pandas as pd
 import pytest
 
-from tests.building import at, frame, score, write_table
+from tests.building import at, fetch, frame, score, write_table
 from tests.comparing import column_of, rows_of
+from tests.plain_scoring import plain_scores
 from tests.test_jobs import all_writes, csv_rows
-from threadmood.plans import analysis
-from threadmood.schemas import HISTORY, SCORES
+from threadmood.plans import analysis, collect, rescoring
+from threadmood.schemas import ARCHIVE, BUCKETS, HISTORY, POSTS, SCORES
 from threadmood.sources import csv_history
 from threadmood.sources.csv_file import CsvFile
 from threadmood.sources.csv_history import CsvHistory
@@ -25,7 +26,7 @@ from threadmood.sources.inputs import read_history
 HEADER = ",".join(SCORES.names)
 TEN = "2024-01-02 10:00:00"
 METRICS = "0.25,0.5,0.25,0.25,0.5,0.0"
-POSTS = "title,selftext,publish_date\ngood,news,2024-01-02 11:00:00\ncut short\n"
+DELIVERY = "title,selftext,publish_date\ngood,news,2024-01-02 11:00:00\ncut short\n"
 
 # How other programs spell times, and the UTC instant that each means.
 SPELLINGS = {
@@ -246,7 +247,7 @@ def test_a_record_that_another_program_adds_during_a_rewrite_is_kept(spark, path
 
 @pytest.mark.parametrize("header", [HEADER, "timestamp,flair"])
 def test_a_run_rewrites_the_csv_once_and_counts_every_time(spark, scorer, path, tmp_path, header):
-    (tmp_path / "posts.csv").write_text(POSTS)
+    (tmp_path / "posts.csv").write_text(DELIVERY)
     path.write_text(f"{header}\n2024-01-02T10:00:00,1\n{TEN}.5,1\n2024-01-02 12:00:01+02:00,1\n")
     locations = f"{tmp_path}/posts.csv", str(path), f"{tmp_path}/buckets"
     series = analysis.run_analysis(spark, *locations, scorer)
@@ -254,6 +255,42 @@ def test_a_run_rewrites_the_csv_once_and_counts_every_time(spark, scorer, path,
     assert path.is_file() and len(earlier_versions(path)) == 1
 
 
+def test_names_that_spark_would_skip_or_take_for_patterns_lose_no_record(spark, tmp_path):
+    content, folder = f"timestamp\n{TEN}\n", tmp_path / "run [1] {a,b}"
+    folder.mkdir()
+    for name in ("scores[1].csv", "_scores.csv"):
+        (folder / name).write_text(f"{content}{TEN}\n")
+    analysis.clean_history(spark, f"{folder}/scores[1].csv")
+    assert (folder / "scores[1].csv").read_text() == content
+    with pytest.raises(ValueError, match="_scores.csv for a hidden file"):
+        analysis.clean_history(spark, f"{folder}/_scores.csv")
+
+
+def test_posts_scores_and_buckets_can_each_be_one_file_for_other_programs(spark, scorer, tmp_path):
+    rows = [fetch(day, f"p{day}", f"2024-01-0{day}", title='"good",\nsaid') for day in (1, 2)]
+    archive = write_table(tmp_path / "archive.parquet", ARCHIVE, rows)
+    posts, scores, buckets = (f"{tmp_path}/{name}.csv" for name in ("posts", "scores", "buckets"))
+    collect.collect(spark, archive, posts, community="pottery", end="2024-01-03")
+    analysis.run_analysis(spark, posts, scores, buckets, scorer)
+    tables = [pd.read_csv(path) for path in (posts, scores, buckets)]
+    assert [list(table) for table in tables] == [POSTS.names, SCORES.names, BUCKETS.names]
+    assert [*map(len, tables)] == [2, 2, 25] and set(tables[0]["title"]) == {rows[0]["title"]}
+
+
+def test_a_csv_is_repaired_and_extended_from_the_archive(spark, scorer, path, tmp_path):
+    rows = [fetch(day, f"p{day}", f"2024-01-0{day}") for day in (1, 2, 3)]
+    archive = write_table(tmp_path / "archive.parquet", ARCHIVE, rows)
+    damaged, whole = 'p2,2024-01-02T00:00,{},.5,"1",0,0,1e0,0', "p1,2024-01-01,1,0,0,0,0,1,0"
+    path.write_text("\n".join([f"id,{HEADER}", damaged.format("nan"), whole]))
+    rescoring.repair_scores(spark, archive, str(path), scorer)
+    repaired = damaged.format(plain_scores("good day")[0])
+    assert path.read_text().splitlines() == [f"id,{HEADER}", repaired, whole]
+
+    rescoring.score_unknown_posts(spark, archive, str(path), scorer)
+    found = [(row["id"], row["community"]) for row in csv_rows(path)]
+    assert found == [("p2", ""), ("p1", ""), ("p3", "pottery")]
+
+
 def test_a_file_that_is_delivered_again_adds_nothing_to_the_quarantine(spark, scorer, tmp_path):
     inbox = tmp_path / "inbox"
     inbox.mkdir()
@@ -263,15 +300,15 @@ def test_a_file_that_is_delivered_again_adds_nothing_to_the_quarantine(spark, sc
         rows = all_writes(tmp_path / "history_quarantine")
         return sorted((Path(row["file"]).name, row["raw"]) for row in rows)
 
-    (inbox / "a.csv").write_text(POSTS)
-    (inbox / "b.csv").write_text(POSTS.replace("cut short", "torn"))
+    (inbox / "a.csv").write_text(DELIVERY)
+    (inbox / "b.csv").write_text(DELIVERY.replace("cut short", "torn"))
     first = set_aside()
     assert first == [("a.csv", "cut short"), ("b.csv", "torn")]
 
     os.utime(inbox / "b.csv", (1, 1))
-    (inbox / "copy of a.csv").write_text(POSTS)
+    (inbox / "copy of a.csv").write_text(DELIVERY)
     assert set_aside() == first
 
-    (inbox / "a.csv").write_text(f"{POSTS}grown\n")
-    (inbox / "c.csv").write_text(POSTS.replace("good", "other"))
+    (inbox / "a.csv").write_text(f"{DELIVERY}grown\n")
+    (inbox / "c.csv").write_text(DELIVERY.replace("good", "other"))
     assert set_aside() == sorted([*first, ("a.csv", "grown"), ("c.csv", "cut short")])

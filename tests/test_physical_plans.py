@@ -8,6 +8,7 @@ from threadmood.operators.history import in_range
 from threadmood.operators.posts import select_posts
 from threadmood.operators.requests import requested_posts
 from threadmood.operators.series import bucket_stats, pooled_aggregates
+from threadmood.operators.tracing import scorable_posts
 from threadmood.plans.analysis import record_texts
 from threadmood.plans.buckets import read_community_buckets, write_community_buckets
 from threadmood.plans.ingest import load_listings
@@ -16,6 +17,7 @@ from threadmood.queries import communities, content, dashboard, history, models,
 from threadmood.queries.dataset import Dataset
 from threadmood.runtime import materialize
 from threadmood.schemas import COMMUNITY_BUCKETS
+from threadmood.sources.csv_history import CsvHistory, clean_records
 from threadmood.sources.csv_text import accepted, parse_post_files, parse_score_files
 from threadmood.sources.inputs import stored_history
 from threadmood.sources.listings import loadable, parse_listing_lines
@@ -151,6 +153,23 @@ def test_a_dump_line_is_parsed_once(data, plan_of):
     assert plan_of(loaded).count("from_json") == 1
 
 
+def test_cleaning_a_csv_shuffles_only_to_drop_repeats_and_to_sort(spark, data, plan_of, tmp_path):
+    stored = CsvHistory(spark, f"{tmp_path}/scores.csv")
+    stored.replace(data.scores())
+    cleaned = clean_records(stored.file.records()).rows
+    plan = plan_of(cleaned)
+    assert re.findall(r"\bExchange (\w+)", plan) == ["rangepartitioning", "hashpartitioning"]
+    assert re.search(r"Exchange hashpartitioning\(timestamp.*\n.*WindowGroupLimit.*Partial", plan)
+    sizes = re.findall(r"maxMethodCodeSize:(\d+)", plan_of(cleaned, "codegen"))
+    assert max(map(int, sizes)) < JIT_LIMIT
+
+
+def test_tracing_scores_shuffles_no_text(data, plan_of):
+    plan = plan_of(scorable_posts(data.table("submissions")), "formatted")
+    (shuffled,) = re.findall(r"\) Exchange\nInput .*", plan)
+    assert "selftext" not in shuffled and "title" not in shuffled
+
+
 def test_the_hot_loops_are_short_enough_to_be_compiled(data, plan_of):
     records, scorer = parse_post_files(data.table("post_files")), data.scorer()
     for rows in (

@@ -21,7 +21,7 @@ from threadmood.operators.ranking import with_sequence
 from threadmood.operators.series import bucketize
 from threadmood.plans.ingest import quarantine
 from threadmood.runtime import cached, materialize, run_together
-from threadmood.schemas import BUCKETS
+from threadmood.schemas import BUCKETS, LONG, STRING, conform, schema_of
 from threadmood.scoring.scorer import Scorer
 from threadmood.sources.commits import swap_in
 from threadmood.sources.csv_history import CsvHistory, clean_records
@@ -41,6 +41,9 @@ from threadmood.sources.stored import StoredTable, is_stored_table
 # The widest range of ``seq`` that a run may take up to spare itself a sort.
 _SEQ_PER_RUN = 2**44
 
+# A record that was set aside, with the name of its file and a hash of that file's records.
+_QUARANTINED = schema_of(RECORD_ORIGIN, reason=STRING, raw=STRING, file=STRING, contents=LONG)
+
 
 def _end_of(history: StoredTable | CsvHistory) -> tuple[int, int]:
     """A history's highest ``seq`` and ``run_id``, or 0."""
@@ -55,7 +58,7 @@ def _as_run(scores: DataFrame, run_id: int) -> DataFrame:
 
 
 def append_scores(
-    history: StoredTable,
+    history: StoredTable | CsvHistory,
     scores: DataFrame,
     order: Sequence[str],
     *,
@@ -67,12 +70,14 @@ def append_scores(
     Args:
         order: the columns that decide which of the run's rows counts as appended first.
         run_id: by default one more than the highest so far.
+        label: lets a stored history skip the run if it has it already.
     """
     last_seq, last_run = _end_of(history)
     # Sorting reads its input twice, first to sample it, and the models should run only once.
     with cached(scores):
         numbered = with_sequence(scores, order, "seq", after=last_seq)
-        return history.append(_as_run(numbered, last_run + 1 if run_id is None else run_id), label)
+        run = _as_run(numbered, last_run + 1 if run_id is None else run_id)
+        return history.append(run, label) if label else history.append(run)
 
 
 def append_and_clean(
@@ -130,12 +135,17 @@ def _scored_records(records: DataFrame, scorer: Scorer) -> DataFrame:
     return scored.withColumn("place", before_file + F.col("record_no") + 1)
 
 
+def read_quarantine(spark: SparkSession, path: str) -> DataFrame:
+    """The records that scoring has set aside: where each stood, the ``reason`` and its text."""
+    return StoredTable(spark, path, _QUARANTINED).read()
+
+
 def _set_aside(scored: DataFrame, names: DataFrame, path: str) -> None:
     """Quarantine rejected records, unless they came before in a file of that name or contents."""
     files = scored.groupBy("file_id").agg(F.bit_xor("checksum").alias("contents"))
-    rows = rejected(scored).drop("place", "checksum").join(files.join(names, "file_id"), "file_id")
+    rows = conform(rejected(scored).join(files.join(names, "file_id"), "file_id"), _QUARANTINED)
     if is_stored_table(scored.sparkSession, path):
-        earlier = StoredTable(scored.sparkSession, path, rows.schema).read()
+        earlier = read_quarantine(scored.sparkSession, path)
         for same in ("file", "contents"):
             rows = matching(rows, earlier.select(same, "community", "record_no", "raw"), "anti")
     quarantine(path, rows)

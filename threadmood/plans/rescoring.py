@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from threadmood.functions.text import is_filled
 from threadmood.operators.history import (
+    REPEAT_COLUMNS,
     finite_metrics,
     first_known_scores,
     model_failed,
@@ -23,7 +24,7 @@ from threadmood.plans.analysis import append_scores
 from threadmood.runtime import materialize
 from threadmood.schemas import METRICS, MODEL_METRICS
 from threadmood.scoring.scorer import Scorer
-from threadmood.sources.inputs import read_archive, stored_history
+from threadmood.sources.inputs import editable_history, open_history, read_archive
 from threadmood.sources.outputs import write_parquet
 
 
@@ -44,8 +45,11 @@ def unknown_posts(archive: DataFrame, history: DataFrame) -> DataFrame:
 def score_unknown_posts(
     spark: SparkSession, archive_path: str, history_path: str, scorer: Scorer
 ) -> DataFrame:
-    """Score the posts whose id the stored history lacks, append them, and return the new rows."""
-    history = stored_history(spark, history_path)
+    """Score the posts whose id a history lacks, append them, and return the new rows.
+
+    A scores CSV without ids knows no post; ``recover_ids`` can give it those first.
+    """
+    history = open_history(spark, history_path, REPEAT_COLUMNS["post"])
     unknown = unknown_posts(read_archive(spark, archive_path), history.read())
     return append_scores(history, scorer.score(archive_texts(unknown)), ["id"])
 
@@ -53,7 +57,7 @@ def score_unknown_posts(
 def repair_scores(
     spark: SparkSession, archive_path: str, history_path: str, scorer: Scorer
 ) -> DataFrame:
-    """Fill in the columns of failed models in each post's first score, in the stored history.
+    """Fill in the columns of failed models in each post's first score, in a stored or CSV history.
 
     A model's columns are replaced together, and those of the other models stay as they are.
 
@@ -61,7 +65,7 @@ def repair_scores(
         Every first score that had a failed model, after repair. ``repaired`` is false where the
         archive has no text for the post.
     """
-    history = stored_history(spark, history_path)
+    history = editable_history(spark, history_path, METRICS)
     first = finite_metrics(first_known_scores(history.read(), ["id"]))
     damaged = materialize(first.where(reduce(or_, map(model_failed, MODEL_METRICS))))
 
@@ -82,5 +86,6 @@ def repair_scores(
         .withColumns({**mended, "repaired": reduce(or_, mendable.values())})
         .drop("fresh")
     )
-    history.upsert(outcome.where("repaired"))
+    if not outcome.where("repaired").isEmpty():
+        history.upsert(outcome.where("repaired"))
     return outcome

@@ -5,9 +5,7 @@ from pyspark.sql import functions as F
 
 from threadmood.operators.tracing import trace_posts
 from threadmood.runtime import materialize
-from threadmood.sources.csv_history import KEYS, CsvHistory
-from threadmood.sources.csv_records import Records, merged_header
-from threadmood.sources.inputs import existing_history, read_archive
+from threadmood.sources.inputs import editable_history, read_archive
 
 
 def recover_ids(
@@ -26,46 +24,16 @@ def recover_ids(
         Every row's ``seq`` (in a CSV its place), ``community``, ``timestamp`` and ``id``, with the
         ``status`` and ``candidates`` of ``trace_posts``. A row that had an id is ``known``.
     """
-    history, archive = existing_history(spark, history_path), read_archive(spark, archive_path)
-    if history is None:
-        raise ValueError(f"{history_path} is neither a stored history nor a CSV. Import it first.")
-    if isinstance(history, CsvHistory):
-        outcome = _recover_in_csv(history, archive, community)
-    else:
-        outcome, recovered = _traced(history.read(), archive, community)
-        if not recovered.isEmpty():
-            history.upsert(recovered)
-    return outcome.select("seq", *KEYS.names, "status", "candidates")
-
-
-def _traced(
-    scores: DataFrame, archive: DataFrame, community: str | None
-) -> tuple[DataFrame, DataFrame]:
-    """All scores with their status, and those among them that gained an id."""
+    history = editable_history(spark, history_path, ["id"])
+    scores = history.read()
     unknown = scores.where(F.col("id").isNull()).withColumns(
         {"as_stored": F.col("community"), "community": F.coalesce("community", F.lit(community))}
     )
-    traced = trace_posts(unknown, archive).withColumn("community", F.col("as_stored"))
-    traced = materialize(traced.drop("as_stored"))
+    traced = trace_posts(unknown, read_archive(spark, archive_path))
+    traced = materialize(traced.withColumn("community", F.col("as_stored")).drop("as_stored"))
+    recovered = traced.where(F.col("status") == "recovered")
+    if not recovered.isEmpty():
+        history.upsert(recovered)
     known = scores.where(F.col("id").isNotNull()).withColumn("status", F.lit("known"))
     outcome = known.unionByName(traced, allowMissingColumns=True)
-    return outcome, traced.where(F.col("status") == "recovered")
-
-
-def _recover_in_csv(history: CsvHistory, archive: DataFrame, community: str | None) -> DataFrame:
-    outcome = None
-
-    def with_ids(stored: Records) -> Records | None:
-        nonlocal outcome
-        records = stored.under(merged_header(stored.names, ["id"]))
-        scores = records.parsed(KEYS, "place", "record").withColumnRenamed("place", "seq")
-        outcome, recovered = _traced(scores, archive, community)
-        if recovered.isEmpty():
-            return None
-        edited = records.edited({"id": lambda _: F.col("id")})
-        record = F.when(F.col("status") == "recovered", edited).otherwise(F.col("record"))
-        rows = outcome.withColumns({"place": F.col("seq"), "record": record})
-        return records.with_rows(rows).in_file_order()
-
-    history.file.rewrite(with_ids)
-    return outcome
+    return outcome.select("seq", "community", "timestamp", "id", "status", "candidates")

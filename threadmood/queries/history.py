@@ -10,7 +10,7 @@ from threadmood.plans.backfill import Backfill, runs_split_at
 from threadmood.plans.validation import validate_history
 from threadmood.queries import shared_sql as sql
 from threadmood.queries.dataset import Dataset
-from threadmood.queries.imports import POSTS_CSV_READ_SQL, SCORE_FILES_UNION_SQL
+from threadmood.queries.imports import POST_RECORDS_SQL, POSTS_CSV_READ_SQL, SCORE_FILES_UNION_SQL
 from threadmood.schemas import HISTORY, LISTING, MODEL_METRICS, SCORES
 from threadmood.sources.csv_history import CsvHistory
 from threadmood.sources.csv_text import accepted, parse_score_files
@@ -37,6 +37,30 @@ SELECT file_id, record_no, id, publish_date AS timestamp, {sql.METRIC_COLUMNS}
 FROM {sql.scored(sql.texts_of(f"(SELECT * EXCLUDE (flair) FROM ({POSTS_CSV_READ_SQL}))"))}"""
 
 
+def quarantined_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The records that scoring sets aside, each once although every file is delivered twice."""
+    data = Dataset(spark, data_dir)
+    history, quarantine, scorer = data.output("history"), data.output("quarantine"), data.scorer()
+    for _ in range(2):
+        analysis.score_post_files(spark, data.path("post_files"), history, scorer, quarantine)
+    return analysis.read_quarantine(spark, quarantine).drop("file", "contents")
+
+
+QUARANTINED_RECORDS_SQL = f"""
+WITH records AS ({POST_RECORDS_SQL}),
+headers AS (
+    SELECT file_id, len(quoted) AS width, list_has_all(
+        [trim(name, '"') FOR name IN quoted], ['title', 'selftext', 'publish_date']) AS usable
+    FROM records WHERE record_no = 0)
+SELECT file_id, community, coalesce(record_no, 0) AS record_no, CASE
+    WHEN usable IS NOT TRUE THEN 'missing_columns'
+    WHEN regexp_full_match(quoted[-1], '"(?:[^"]|"")*') THEN 'open_quote'
+    WHEN len(quoted) <> width THEN 'field_count' ELSE 'bad_publish_date' END AS reason, raw
+FROM post_files LEFT JOIN records USING (file_id) LEFT JOIN headers USING (file_id)
+ANTI JOIN ({POSTS_CSV_READ_SQL}) USING (file_id, record_no)
+WHERE record_no > 0 OR usable IS NOT TRUE"""
+
+
 def sentiment_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole analysis run: score the posts files, merge, clean and rebuild the hourly series."""
     data = Dataset(spark, data_dir)

@@ -56,16 +56,17 @@ def posts_csv_read(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 _CSV_FIELD = r'"(?:[^"]|"")*(?:"[^,\n]*|$)|[^,\n]*'
-POSTS_CSV_READ_SQL = rf"""
+POST_RECORDS_SQL = rf"""
 WITH split AS (
     SELECT file_id, list_filter(
         regexp_extract_all(content, '((?:{_CSV_FIELD})(?:,(?:{_CSV_FIELD}))*)(?:\n|$)', 1),
         lambda record: record NOT IN ('', chr(13))) AS records
-    FROM post_files),
-records AS (
-    SELECT file_id, generate_subscripts(records, 1) - 1 AS record_no, regexp_extract_all(
-        ',' || regexp_replace(unnest(records), '\r$', ''), ',({_CSV_FIELD})', 1) AS quoted
-    FROM split),
+    FROM post_files)
+SELECT *, regexp_extract_all(',' || regexp_replace(raw, '\r$', ''), ',({_CSV_FIELD})', 1) AS quoted
+FROM (SELECT file_id, generate_subscripts(records, 1) - 1 AS record_no, unnest(records) AS raw
+      FROM split)"""
+POSTS_CSV_READ_SQL = rf"""
+WITH records AS ({POST_RECORDS_SQL}),
 decoded AS (
     SELECT file_id, record_no, list_transform(quoted, lambda field:
         if(field LIKE '"%', replace(field[2:-2], '""', '"'), field)) AS fields

@@ -121,7 +121,7 @@ def _finish_adding(current: Location, pending: Location) -> bool:
     if pending.is_file():
         done = current.is_file() and _write_rest(current, pending, int(start))
     else:
-        done = current.exists() and not current.is_file()
+        done = current.is_folder()
         for name in pending.names() if done else ():
             _move(pending.child(name), current.child(name))
     _move(pending, current.at(f"{version}-{'added' if done else 'extra'}"))

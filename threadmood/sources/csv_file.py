@@ -21,7 +21,7 @@ from threadmood.functions.text import string_array
 from threadmood.sources.commits import add_behind, recover, swap_in
 from threadmood.sources.csv_records import Records, merged_header
 from threadmood.sources.csv_text import ends_inside_quotes, split_fields, unquote, without_line_end
-from threadmood.sources.files import Location
+from threadmood.sources.files import Location, State, literal_pattern
 from threadmood.sources.loose_files import ROWS_PER_TASK
 from threadmood.sources.text_files import TextFiles
 
@@ -64,7 +64,7 @@ class CsvFile:
         self._spark, self._location = spark, recover(spark, path)
         self.path = self._location.path
         exists = self._location.exists()
-        self._is_folder = not self._location.is_file() if exists else path.endswith("/")
+        self._is_folder = self._location.is_folder() if exists else path.endswith("/")
 
     def header(self) -> Header:
         """The header, which has no names if the CSV is absent or blank."""
@@ -85,7 +85,7 @@ class CsvFile:
             raise ValueError(f"{self.path} is not a CSV: it holds further folders.")
         if not names:
             return Records((), self._spark.createDataFrame([], "place long, record string"))
-        files = TextFiles(self._spark, self.path, by_name=True)
+        files = TextFiles(self._spark, literal_pattern(self.path), by_name=True)
         place = (F.col("file_id") - 1) * _RECORDS_PER_FILE + F.col("record_no")
         record = computed_once(without_line_end(F.col("record")))
         rows = files.csv_records(spread=False).withColumn("record", record)
@@ -99,9 +99,11 @@ class CsvFile:
             .when((F.col("record_no") == 0) & ~is_header, "is not the header of the first file")
             .when(F.size(fields) > len(names), "has more fields than the header")
         )
-        faults = rows.select("file_id", "record_no", computed_once(fault).alias("fault")).dropna()
-        first = faults.orderBy("file_id", "record_no").first()
-        if first:
+        judged = rows.select("file_id", "record_no", computed_once(fault).alias("fault"))
+        first = judged.orderBy(F.isnull("fault"), "file_id", "record_no").first()
+        if first is None:
+            raise ValueError(f"Spark takes {self.path} for a hidden file. Give it another name.")
+        if first.fault:
             file = files.ids().where(F.col("file_id") == first.file_id).first().file
             raise ValueError(f"Record {first.record_no} of {file} {first.fault}.")
         return Records(names, rows.where(~is_header).select(place.alias("place"), "record"))
@@ -129,23 +131,28 @@ class CsvFile:
             else:
                 swap_in(self._spark, self.path, partial(self._write_extended_copy, write))
 
-    def replace(self, records: Records) -> None:
-        """Make the records, in their order, the whole CSV."""
-        header = self.header().becoming(records.names)
-        swap_in(self._spark, self.path, partial(self._write_whole, header, records))
+    def state(self) -> State:
+        """Something that changes with every write."""
+        return self._location.state()
 
-    def rewrite(self, change: Callable[[Records], Records | None]) -> None:
-        """Replace the records by what ``change`` makes of them, unless that is None."""
-        seen = self._location.state()
-        records = change(self.records())
+    def replace(self, records: Records, seen: State | None = None) -> None:
+        """Make the records, in their order, the whole CSV.
+
+        Args:
+            seen: the ``state`` that the CSV must still be in, if the records were made from it.
+        """
 
         def write(staged: str) -> None:
             self._write_whole(self.header().becoming(records.names), records, staged)
-            if self._location.state() != seen:
+            if seen not in (None, self.state()):
                 raise OSError(f"Another program wrote to {self.path} meanwhile. Run the job again.")
 
-        if records is not None:
-            swap_in(self._spark, self.path, write)
+        swap_in(self._spark, self.path, write)
+
+    def rewrite(self, change: Callable[[Records], Records]) -> None:
+        """Replace the records by what ``change`` makes of them."""
+        seen = self.state()
+        self.replace(change(self.records()), seen)
 
     def _compression(self) -> tuple[str, Callable[[bytes], bytes]]:
         suffix = os.path.splitext(self.path)[1]

@@ -1,7 +1,7 @@
 """A score history that is kept as a plain scores CSV."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,13 +12,12 @@ from threadmood.operators.history import drop_repeats
 from threadmood.runtime import materialize
 from threadmood.schemas import HISTORY, METRICS, SCORES, STRING, TIMESTAMP, schema_of
 from threadmood.sources.csv_file import CsvFile
-from threadmood.sources.csv_records import Records
+from threadmood.sources.csv_records import Records, merged_header
+from threadmood.sources.csv_text import parse_field
 
 logger = logging.getLogger(__name__)
 
-# The fields that tell which post a score is of.
-KEYS = schema_of(community=STRING, timestamp=TIMESTAMP, id=STRING)
-
+_KEYS = schema_of(community=STRING, timestamp=TIMESTAMP, id=STRING)
 _NOT_FINITE = r"(?i)\A\s*[+-]?(?:nan|inf|infinity)\s*\z"
 
 
@@ -64,7 +63,7 @@ class CsvHistory:
         shared = [name for name in self.columns() if name in rows.columns]
         return Records.of(rows, list(dict.fromkeys([*shared, *SCORES.names, *self._needed])))
 
-    def append(self, rows: DataFrame, clean_by: str | None = None) -> DataFrame:
+    def append(self, rows: DataFrame, *, clean_by: str | None = None) -> DataFrame:
         """Like ``append_records``, for rows in the order of their ``seq``. Returns the rows."""
         rows = materialize(rows)
         self.append_records(self.as_records(rows.orderBy("seq")), clean_by)
@@ -102,10 +101,40 @@ class CsvHistory:
             logger.warning("%s They count as missing.", message)
 
 
+class CsvSnapshot:
+    """The rows of a scores CSV as of one moment, for a job to correct as it does stored rows.
+
+    Args:
+        columns: those of ``HISTORY`` that the job may change. The CSV gains any that it lacks.
+    """
+
+    def __init__(self, history: CsvHistory, columns: Sequence[str]):
+        self._file, self._seen, self._columns = history.file, history.file.state(), columns
+        stored = history.file.records()
+        self._records = stored.under(merged_header(stored.names, columns))
+
+    def read(self) -> DataFrame:
+        """The rows, each with its place in the file as ``seq``."""
+        return self._records.parsed(HISTORY[1:], "place").toDF(*HISTORY.names)
+
+    def upsert(self, rows: DataFrame) -> None:
+        """Rewrite the CSV with some rows' new values. Nulls and equal values change nothing."""
+
+        def corrected(name: str) -> Callable[[Column], Column]:
+            new, kind = F.col("new")[name], HISTORY[name].dataType
+            return lambda text: F.when(~parse_field(text, kind).eqNullSafe(new), new.cast("string"))
+
+        changes = rows.select(F.col("seq").alias("place"), F.struct(*self._columns).alias("new"))
+        edited = self._records.edited({name: corrected(name) for name in self._columns})
+        record = F.when(F.col("new").isNotNull(), edited).otherwise(F.col("record"))
+        changed = self._records.rows.join(changes, "place", "left").withColumn("record", record)
+        self._file.replace(self._records.with_rows(changed).in_file_order(), self._seen)
+
+
 def _keyed(records: Records) -> DataFrame:
-    """The records with their ``KEYS``, and the ``rest`` of the time that could not be read."""
-    parsed = records.parsed(schema_of(KEYS, timestamp=STRING), "place", "record")
-    named = parsed.toDF("place", "record", *KEYS.names, "rest")
+    """The records with their ``_KEYS``, and the ``rest`` of the time that could not be read."""
+    parsed = records.parsed(schema_of(_KEYS, timestamp=STRING), "place", "record")
+    named = parsed.toDF("place", "record", *_KEYS.names, "rest")
     return named.withColumn("rest", unread_rest(F.col("rest"), F.col("timestamp")))
 
 

@@ -1,5 +1,6 @@
 """The few file system calls that Spark's Python API lacks, for any Hadoop-compatible storage."""
 
+import re
 from collections.abc import Iterator, Sequence
 from contextlib import closing, contextmanager
 from functools import cache
@@ -11,12 +12,19 @@ from pyspark import SparkContext
 _VISIBLE = "[^._]*"
 _BLOCK_BYTES = 1024 * 1024
 
+State = tuple[int, int]
+
 
 @cache
 def _java_class(context: SparkContext, name: str) -> JavaClass:
     return getattr(context._jvm, f"org.apache.hadoop.{name}")
 
 
+def literal_pattern(path: str) -> str:
+    """The pattern that matches only this path. Spark's readers take every path for a pattern."""
+    return re.sub(r"[][{}*?\\]", r"\\\g<0>", path)
+
+
 class Location:
     """A file or folder on the storage that its path names."""
 
@@ -51,6 +59,10 @@ class Location:
         """Whether the path names a single file."""
         return self.exists() and self._storage.getFileStatus(self._here).isFile()
 
+    def is_folder(self) -> bool:
+        """Whether the path names a folder."""
+        return self.exists() and not self.is_file()
+
     def is_plain_file(self) -> bool:
         """Whether this is a mounted file without a Hadoop checksum that a change would spoil."""
         folder, _, name = self.qualified().rpartition("/")
@@ -61,10 +73,10 @@ class Location:
         """The number of bytes stored at and below the path."""
         return self._storage.getContentSummary(self._here).getLength()
 
-    def state(self) -> tuple[int, int] | None:
+    def state(self) -> State:
         """The size and the time of the last change, by which a further change shows."""
         if not self.exists():
-            return None
+            return 0, 0
         return self.size(), self._storage.getFileStatus(self._here).getModificationTime()
 
     def is_compressed(self) -> bool:
@@ -150,4 +162,7 @@ class Location:
 
     def _matches(self, pattern: str) -> Sequence:
         """Hadoop's statuses of the matching paths, sorted by path."""
-        return self._storage.globStatus(self._hadoop_path(f"{self.path}/{pattern}")) or ()
+        folder = literal_pattern(self.path)
+        if folder != self.path and not self.exists():
+            folder = self.path
+        return self._storage.globStatus(self._hadoop_path(f"{folder}/{pattern}")) or ()

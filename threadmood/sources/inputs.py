@@ -21,7 +21,7 @@ from threadmood.schemas import (
     schema_of,
 )
 from threadmood.sources.commits import recover
-from threadmood.sources.csv_history import CsvHistory
+from threadmood.sources.csv_history import CsvHistory, CsvSnapshot
 from threadmood.sources.csv_text import (
     parse_post_files,
     parse_post_records,
@@ -153,6 +153,16 @@ def existing_history(spark: SparkSession, path: str) -> StoredTable | CsvHistory
     return history
 
 
+def editable_history(
+    spark: SparkSession, path: str, columns: Sequence[str]
+) -> StoredTable | CsvSnapshot:
+    """A stored history or a scores CSV, in which a job is to correct the given columns."""
+    history = existing_history(spark, path)
+    if history is None:
+        raise ValueError(f"{path} is neither a stored history nor a scores CSV. Import it first.")
+    return CsvSnapshot(history, columns) if isinstance(history, CsvHistory) else history
+
+
 def read_history(
     spark: SparkSession, path: str, *, keep_other_columns: bool = False, strict: bool = False
 ) -> DataFrame:

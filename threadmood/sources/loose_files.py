@@ -4,12 +4,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from threadmood.functions.times import TIME_FORMAT
 from threadmood.operators.lookup import Lookup
 from threadmood.operators.ranking import with_rank
 from threadmood.schemas import conform
 from threadmood.sources.commits import recover
 from threadmood.sources.csv_text import parse_field
-from threadmood.sources.outputs import CSV_DIALECT
+
+# Standard CSV. By default Spark would escape quotes with a backslash, take a NUL next to a quote
+# for an escape, and trim the fields that it writes.
+CSV_DIALECT = {
+    "header": True,
+    "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+    "timestampFormat": TIME_FORMAT,
+    "timeZone": "UTC",
+}
 
 # ``monotonically_increasing_id`` counts the rows of a task below this number.
 ROWS_PER_TASK = 2**33

@@ -5,20 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
-from threadmood.functions.times import TIME_FORMAT
 from threadmood.sources.commits import recover, swap_in
-
-# Standard CSV. By default Spark would escape quotes with a backslash, take a NUL next to a quote
-# for an escape, and trim the fields that it writes.
-CSV_DIALECT = {
-    "header": True,
-    "escape": '"',
-    "charToEscapeQuoteEscaping": '"',
-    "ignoreLeadingWhiteSpace": False,
-    "ignoreTrailingWhiteSpace": False,
-    "timestampFormat": TIME_FORMAT,
-    "timeZone": "UTC",
-}
+from threadmood.sources.csv_file import CsvFile
+from threadmood.sources.csv_records import Records
+from threadmood.sources.loose_files import CSV_DIALECT
 
 
 def _overwrite(spark: SparkSession, writer: DataFrameWriter, path: str) -> None:
@@ -33,9 +23,16 @@ def _overwrite(spark: SparkSession, writer: DataFrameWriter, path: str) -> None:
 
 
 def write_csv(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
-    """Overwrite a folder of CSV files with headers. Sorted rows stay sorted across the files."""
+    """Overwrite a folder of CSV files with headers, or one file if the path ends in ``.csv``.
+
+    Sorted rows stay sorted, also across the files.
+    """
+    spark = rows.sparkSession
+    if path.endswith(".csv") and not (partition_by or recover(spark, path).is_folder()):
+        CsvFile(spark, path).replace(Records.of(rows))
+        return
     writer = rows.write.format("csv").options(**CSV_DIALECT, lineSep="\n")
-    _overwrite(rows.sparkSession, writer.partitionBy(*partition_by), path)
+    _overwrite(spark, writer.partitionBy(*partition_by), path)
 
 
 def write_posts_csv(posts: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:

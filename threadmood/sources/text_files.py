@@ -84,6 +84,8 @@ class TextFiles:
         )
         if not spread:
             whole = numbered.where(~is_partial).select("file_id", "record_no", "line")
+            if lines.where("progress.partial_if_outside").isEmpty():
+                return whole.withColumnRenamed("line", "record")
             return _joined_lines(numbered.where(is_partial)).union(whole)
         # Spark would size the tasks by compressed bytes, which say little about the work to come.
         tasks = max(self._spark.sparkContext.defaultParallelism, lines.rdd.getNumPartitions())

@@ -1,7 +1,5 @@
 """Live jobs over arriving posts: collecting, scoring, and watching the scoring backlog."""
 
-import re
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,6 +34,7 @@ from threadmood.sources.csv_text import (
     parse_post_files,
     rejected,
 )
+from threadmood.sources.files import literal_pattern
 from threadmood.sources.inputs import loose_post_records
 from threadmood.sources.listings import QUARANTINED_LINES, loadable, parse_listing_lines, unloadable
 from threadmood.sources.text_files import TextFiles
@@ -141,7 +140,7 @@ class LiveCsvAnalysis(LiveAnalysis):
         return files
 
     def absorb(self, rows: DataFrame, label: str) -> None:
-        paths = [re.sub(r"[][{}*?\\]", r"\\\g<0>", row.path) for row in rows.collect()]
+        paths = [literal_pattern(row.path) for row in rows.collect()]
         files = TextFiles(self.spark, paths)
         with scratch_scope(self.spark):
             origins = files.ids().toDF("file", "place").join(rows, "file").drop("file", "path")
