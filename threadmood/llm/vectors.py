@@ -9,6 +9,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# The square of twice this length still fits a long.
+LONGEST_VECTOR = 1_500_000_000
+
 
 def as_matrix(vectors: pa.Array, width: int) -> np.ndarray:
     """A row of longs for each list. Null components, and those that a list lacks, are 0."""
@@ -28,9 +31,8 @@ def as_lists(matrix: np.ndarray) -> pa.Array:
 
 def require_exact_distances(vectors: np.ndarray) -> None:
     """Fail if the squared distance between two such vectors might not fit a long."""
-    limit = math.isqrt(np.iinfo(np.int64).max // max(vectors.shape[1], 1)) // 2
-    if vectors.max(initial=0) > limit or vectors.min(initial=0) < -limit:
-        raise OverflowError(f"Components beyond {limit} have no exact distances. Scale them down.")
+    if np.square(vectors, dtype=float).sum(axis=1).max(initial=0) > LONGEST_VECTOR**2:
+        raise OverflowError(f"Vectors longer than {LONGEST_VECTOR} have no exact distances.")
 
 
 def fingerprint(integers: np.ndarray) -> str:
