@@ -8,7 +8,7 @@ import pytest
 
 from tests.building import score, write_table
 from tests.comparing import column_of
-from tests.test_jobs import csv_rows
+from tests.reading import csv_rows
 from threadmood.plans import analysis
 from threadmood.schemas import HISTORY, SCORES
 from threadmood.sources import commits

@@ -15,7 +15,7 @@ import pytest
 from tests.building import at, fetch, frame, score, write_table
 from tests.comparing import column_of, rows_of
 from tests.plain_scoring import plain_scores
-from tests.test_jobs import all_writes, csv_rows
+from tests.reading import all_writes, csv_rows
 from threadmood.plans import analysis, collect, rescoring
 from threadmood.schemas import ARCHIVE, BUCKETS, HISTORY, POSTS, SCORES
 from threadmood.sources import csv_history

@@ -1,6 +1,5 @@
 """What the batch jobs write, and how they behave when they are repeated or fail."""
 
-import csv
 from datetime import UTC, timedelta
 from pathlib import Path
 
@@ -11,6 +10,7 @@ from pyspark.sql import functions as F
 from tests.building import at, fetch, frame, score, write_table
 from tests.comparing import assert_same_rows, column_of, rows_of
 from tests.plain_scoring import plain_scores
+from tests.reading import all_writes, csv_rows, last_write
 from threadmood.operators.history import finite_metrics
 from threadmood.operators.posts import current_posts
 from threadmood.operators.series import bucketize
@@ -38,24 +38,6 @@ from threadmood.sources.inputs import read_archive, read_history
 from threadmood.sources.loose_files import read_csv
 
 
-def csv_rows(path: Path) -> list[dict]:
-    """The records of a CSV file, or of a folder in file order, read without Spark."""
-    parts = [path] if path.is_file() else sorted(path.glob("part-*.csv"))
-    return [row for part in parts for row in csv.DictReader(part.read_text().splitlines())]
-
-
-def last_write(table: Path | str) -> list[dict]:
-    """The rows of a stored table's latest write in file order, read without Spark."""
-    parts = sorted(max(Path(table).glob("write-*")).glob("part-*"))
-    return [row for part in parts for row in pq.read_table(part).to_pylist()]
-
-
-def all_writes(table: Path | str) -> list[dict]:
-    """The rows that were ever written to a stored table, read without Spark."""
-    parts = sorted(Path(table).glob("write-*/part-*"))
-    return [row for part in parts for row in pq.read_table(part).to_pylist()]
-
-
 @pytest.fixture
 def archive(tmp_path):
     rows = [fetch(day, f"p{day}", f"2024-01-{day:02d}") for day in (1, 3, 9, 10, 11)]

@@ -6,7 +6,7 @@ import pytest
 
 from tests.building import fetch, frame, score, write_table
 from tests.comparing import assert_same_rows, rows_of
-from tests.test_jobs import last_write
+from tests.reading import last_write
 from threadmood.operators import lookup
 from threadmood.plans.analysis import import_history
 from threadmood.plans.tracing import recover_ids
