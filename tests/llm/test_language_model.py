@@ -5,6 +5,7 @@ import shutil
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.comparing import assert_same_rows, rows_of
@@ -162,3 +163,15 @@ def test_hashes_that_differ_only_in_their_last_bits_are_told_apart(tmp_path):
     arrays = HashArrays(folder, {0: writer.name}, Layout(2, 1), width=1, everywhere=True)
     asked = np.array([5, 4, 9, 10, 3, 2**20, 2**20 + 1, 2**48 + 5], np.uint64) << 15
     assert arrays.find(asked).tolist() == [[10, 0, 18, 0, 6, 2**21, 0, 0]]
+
+
+def test_shards_are_searched_in_the_mapped_file_and_skipped_ones_are_empty(tmp_path):
+    keys, layout = np.arange(100_000, dtype=np.uint64) << 20 | 2**62, Layout(4, 4)
+    writer = ShardWriter(tmp_path.as_uri(), layout)
+    writer.add(1, keys, [np.ones(len(keys), np.uint8)])
+    writer.close()
+    arrays = HashArrays(tmp_path.as_uri(), {0: writer.name}, layout, width=1, everywhere=True)
+    allocated = pa.total_allocated_bytes()
+    assert arrays.find(np.arange(4, dtype=np.uint64) << 62).tolist() == [[0, 1, 0, 0]]
+    assert pa.total_allocated_bytes() - allocated < 1000
+    assert arrays._read(0, 1)[0].ctypes.data == arrays._arrays(1)[0].ctypes.data

@@ -150,7 +150,8 @@ class HashArrays:
         if file not in self._readers:
             self._readers[file] = pa.ipc.open_file(self._open(self._files[file]))
         reader = self._readers[file]
-        stream = index < reader.num_record_batches and reader.get_batch(index)[0][0].as_buffer()
+        # The column's data buffer is a view of the mapped file, whereas its cell would be a copy.
+        stream = index < reader.num_record_batches and reader.get_batch(index)[0].buffers()[-1]
         if not stream:
             return []
         high, low, rows = pa.ipc.open_stream(stream).read_next_batch().columns
