@@ -13,7 +13,8 @@ from functools import partial
 from itertools import accumulate
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Row, SparkSession
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadmood.functions.evaluation import computed_once
@@ -240,17 +241,21 @@ def _concatenate(
         file.write(opening, *parts)
         return
 
-    def copy(part: Row) -> None:
-        with open(part.path, "rb") as source, open(target, "r+b") as sink:
-            sink.seek(part.offset)
-            shutil.copyfileobj(source, sink)
+    @F.arrow_udf("long")
+    def copy(paths: pa.Array, offsets: pa.Array) -> pa.Array:
+        with open(target, "r+b") as sink:
+            for path, offset in zip(paths.tolist(), offsets.tolist()):
+                sink.seek(offset)
+                with open(path, "rb") as source:
+                    shutil.copyfileobj(source, sink)
             sink.flush()
             os.fsync(sink.fileno())
+        return offsets
 
     with open(target, "xb") as new:
         new.write(opening)
-    offsets = accumulate((part.size() for part in parts), initial=len(opening))
-    placed = list(zip((part.mounted_path() for part in parts), offsets))
-    if placed:
-        work = spark.createDataFrame(placed, "path string, offset long")
-        work.coalesce(len(placed)).foreach(copy)
+    if parts:
+        offsets = accumulate((part.size() for part in parts[:-1]), initial=len(opening))
+        work = pa.table({"path": [part.mounted_path() for part in parts], "offset": list(offsets)})
+        copied = spark.createDataFrame(work).select(copy("path", "offset"))
+        copied.write.format("noop").mode("overwrite").save()
