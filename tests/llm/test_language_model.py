@@ -147,6 +147,15 @@ def test_a_tally_is_cut_into_few_blocks_however_many_shards_there_are():
         assert Layout.of(shards).files <= hash_arrays.MAX_FILES
 
 
+@pytest.mark.parametrize("kind", [np.uint8, np.uint32, np.uint64])
+@pytest.mark.parametrize("count", [0, 1, 4096])
+def test_the_sorting_order_is_that_of_a_stable_argsort(kind, count):
+    random = np.random.default_rng(count)
+    keys = random.integers(0, np.iinfo(kind).max, count, kind)
+    keys >>= random.integers(0, 8 * keys.itemsize, count, kind)
+    assert np.array_equal(tallies.sorting_order(keys), np.argsort(keys, kind="stable"))
+
+
 def test_blocks_carry_every_row_whatever_its_size():
     words = [np.array([2**64 - 1, 0, 7, 7], np.uint64), np.array([1, 2, 3, 300], np.uint16)]
     tally = Tally(words, [np.array([1, 2**40, 0, 5], np.uint64)])

@@ -11,7 +11,7 @@ from pyspark import SparkContext, SparkFiles
 
 from threadmood.llm.buffers import run_starts
 from threadmood.llm.sections import open_storage
-from threadmood.llm.tallies import hash_rows, narrowed, shard_of
+from threadmood.llm.tallies import hash_rows, narrowed, shard_of, sorting_order
 from threadmood.sources.files import Location
 
 # A map has at most so many files, however many shards it has.
@@ -69,7 +69,7 @@ class ShardWriter:
 
 def _sorted_rows(shards: int, keys: np.ndarray, columns: Sequence[np.ndarray]) -> pa.RecordBatch:
     """The 48 bits of each hash that follow its shard's, and each distinct row of counts once."""
-    order = np.argsort(keys * shards)
+    order = sorting_order(keys * shards)
     codes = pa.array(hash_rows(columns)).dictionary_encode().indices.to_numpy()
     example = np.zeros(codes.max() + 1, np.int64)
     example[codes] = np.arange(len(codes))
@@ -120,7 +120,11 @@ class HashArrays:
 
     def find(self, keys: np.ndarray) -> np.ndarray:
         """The ``(column, key)`` counts of the hashes; zeros for one that is absent."""
-        keys, positions = np.unique(keys, return_inverse=True)
+        order = sorting_order(keys)
+        keys, positions = keys[order], np.empty_like(order)
+        firsts = run_starts(keys)
+        positions[order] = np.repeat(np.arange(len(firsts)), np.diff(firsts, append=len(keys)))
+        keys = keys[firsts]
         found = np.zeros((self.width, len(keys)))
         homes = shard_of(keys, self.layout.shards)
         for start, stop in pairwise([*run_starts(homes), len(keys)]):

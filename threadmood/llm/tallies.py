@@ -32,6 +32,21 @@ def shard_of(keys: np.ndarray, shards: int) -> np.ndarray:
     return (keys >> 32) * shards >> 32
 
 
+def sorting_order(keys: np.ndarray) -> np.ndarray:
+    """The stable ``argsort`` of unsigned integers, by way of numpy's much faster plain sort.
+
+    Each key's lowest bits make room for its position. The few keys that differ only in those bits
+    are put right afterwards, which on nearly sorted keys takes one pass.
+    """
+    low_bits = np.uint64(2 ** len(keys).bit_length() - 1)
+    tagged = keys.astype(np.uint64) << 64 - 8 * keys.itemsize
+    tagged &= ~low_bits
+    tagged |= np.arange(len(keys), dtype=np.uint64)
+    tagged.sort()
+    order = (tagged & low_bits).view(np.int64)
+    return order[np.argsort(keys[order], kind="stable")]
+
+
 def narrowed(column: np.ndarray) -> np.ndarray:
     """Non-negative integers in the smallest unsigned type that holds them."""
     return column.astype(np.min_scalar_type(column.max(initial=0)), copy=False)
@@ -58,7 +73,7 @@ class Tally(NamedTuple):
     def _added(cls, parts: Sequence["Tally"]) -> "Tally":
         words = [np.concatenate(column) for column in zip(*(part.words for part in parts))]
         keys = hash_rows(words)
-        order = np.argsort(keys)
+        order = sorting_order(keys)
         starts = run_starts(keys[order])
         sums = (np.concatenate(column)[order] for column in zip(*(part.sums for part in parts)))
         totals = [narrowed(np.add.reduceat(column, starts, dtype=np.uint64)) for column in sums]
@@ -72,7 +87,7 @@ class Tally(NamedTuple):
         own, which brings word ids that are ranked by frequency close to their entropy.
         """
         homes = narrowed(shard_of(hash_rows(self.words), shards) // span)
-        order = np.argsort(self.words[0])
+        order = sorting_order(self.words[0])
         order = order[np.argsort(homes[order], kind="stable")]
         columns = [column[order] for column in (*self.words, *self.sums)]
         header = bytes([len(self.words), len(columns), *(column.itemsize for column in columns)])
