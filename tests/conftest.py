@@ -11,6 +11,7 @@ from pyspark.sql import SparkSession
 from tests.odd_tables import write_empty_tables, write_odd_tables
 from threadmood.scoring.scorer import Scorer
 from threadmood.session import build_session
+from threadmood.sources.files import Location
 
 # The tests compile thousands of tiny plans, for which the quick JIT tier and a small heap are best.
 _JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=256m -XX:+UseParallelGC -Xmn300m"
@@ -57,6 +58,21 @@ def setting(spark: SparkSession) -> Iterator[Callable[[str, str], None]]:
         spark.conf.set(name, value)
 
 
+@pytest.fixture
+def appending_remote(spark: SparkSession, tmp_path: Path) -> str:
+    """The address of the test's folder on a storage that, like HDFS, appends but is not mounted."""
+    table = f"appending{abs(hash(tmp_path))}"
+    address, settings = f"viewfs://{table}/data", spark.sparkContext._jsc.hadoopConfiguration()
+    settings.set(f"fs.viewfs.mounttable.{table}.link./data", tmp_path.as_uri())
+    # Hadoop appends only where it keeps no checksums. A view keeps the storage that it first opens.
+    settings.set("fs.file.impl", "org.apache.hadoop.fs.RawLocalFileSystem")
+    try:
+        assert Location(spark.sparkContext, address).is_folder()
+    finally:
+        settings.unset("fs.file.impl")
+    return address
+
+
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """Tables with a few thousand typical rows."""

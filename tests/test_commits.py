@@ -109,6 +109,30 @@ def test_a_torn_append_is_completed_unless_others_wrote_since(spark, tmp_path, f
         assert path.read_text() == expected
 
 
+@pytest.mark.parametrize(
+    ("found", "expected"),
+    [
+        ("old ", "old newer"),
+        ("old new", "old newer"),
+        ("old newer, theirs",) * 2,
+        ("old newt",) * 2,
+        ("o",) * 2,
+    ],
+)
+def test_a_torn_append_is_completed_on_storage_that_is_not_mounted(
+    spark, tmp_path, appending_remote, monkeypatch, found, expected
+):
+    monkeypatch.setattr("threadmood.sources.files._BLOCK_BYTES", 2)
+    path, address = tmp_path / "file", f"{appending_remote}/file"
+    path.write_text("old ")
+    with killed_before(1):
+        add_behind(spark, address, lambda to: Location(spark.sparkContext, to).write(b"newer"))
+    path.write_text(found)
+    for _ in range(2):
+        recover(spark, address)
+        assert path.read_text() == expected
+
+
 def test_a_reader_may_finish_the_swap_of_a_job_that_is_still_running(spark, tmp_path, monkeypatch):
     path, rename = tmp_path / "folder", Location.rename
     put({"a": "old"})(path)

@@ -231,6 +231,14 @@ def test_a_file_on_storage_that_is_not_mounted_stays_one_file(spark, path, remot
     assert path.read_text() == f"{HEADER}\n{added}\n{TEN},5\n"
 
 
+def test_a_file_grows_in_place_on_storage_that_appends(spark, path, appending_remote):
+    path.write_text(f"{HEADER}\n{TEN},5")
+    inode = path.stat().st_ino
+    CsvHistory(spark, f"{appending_remote}/scores.csv").append(new_scores(spark, "09:00"))
+    assert path.read_text() == f"{HEADER}\n{TEN},5\n2024-01-02 09:00:00,0.0,{METRICS}\n"
+    assert path.stat().st_ino == inode and not earlier_versions(path)
+
+
 def test_a_record_that_another_program_adds_during_a_rewrite_is_kept(spark, path, monkeypatch):
     content, clean_records = f"timestamp\n{TEN}\n{TEN}\n", csv_history.clean_records
     path.write_text(content)

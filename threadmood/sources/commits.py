@@ -56,7 +56,7 @@ def swap_in(spark: SparkSession, path: str, write: Write) -> None:
 def add_behind(spark: SparkSession, path: str, write: Write) -> None:
     """Add what ``write`` puts at the path that it is given: files to a folder, or bytes to a file.
 
-    A file must be ``Location.is_plain_file``. What is stored already is not written again.
+    A file must be ``Location.is_appendable``. What is stored already is not written again.
     """
     current = recover(spark, path)
     version = _new_version(current)
@@ -130,6 +130,8 @@ def _finish_adding(current: Location, pending: Location) -> bool:
 
 def _write_rest(file: Location, extra: Location, start: int) -> bool:
     """Make the file go on with ``extra`` at ``start``, if it does not go on with other bytes."""
+    if file.mounted_path() is None:
+        return file.go_on_with(extra, start)
     if file.size() < start:
         return False
     with open(file.mounted_path(), "r+b") as target, open(extra.mounted_path(), "rb") as source:

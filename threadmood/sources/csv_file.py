@@ -55,7 +55,8 @@ class CsvFile:
 
     Each keeps its form. A new CSV is one file unless its path ends in a slash. Tasks read and write
     both forms in parallel, except that one file on storage that is not mounted is put together by
-    streaming its bytes, also for an append; there, a large CSV should be a folder.
+    streaming its bytes, also for an append if the storage has none; there, a large CSV should be a
+    folder.
 
     Programs must take turns in writing. If another one writes during a rewrite, the rewrite fails
     and leaves the file as that program left it.
@@ -127,7 +128,7 @@ class CsvFile:
         else:
             write = self._write_later_files if self._is_folder else self._write_later_bytes
             write = partial(write, header, records.under(header.names))
-            if self._is_folder or self._location.is_plain_file():
+            if self._is_folder or self._location.is_appendable():
                 add_behind(self._spark, self.path, write)
             else:
                 swap_in(self._spark, self.path, partial(self._write_extended_copy, write))

@@ -11,6 +11,7 @@ from pyspark import SparkContext
 # Spark's readers skip the names that start with a dot or an underscore.
 _VISIBLE = "[^._]*"
 _BLOCK_BYTES = 1024 * 1024
+_APPEND_CAPABILITY = "fs.capability.paths.append"
 
 State = tuple[int, int]
 
@@ -69,6 +70,12 @@ class Location:
         is_mounted = self.mounted_path() is not None
         return is_mounted and self.is_file() and not self.at(f"{folder}/.{name}.crc").exists()
 
+    def is_appendable(self) -> bool:
+        """Whether this is a file that can grow where it is, as one on HDFS can."""
+        if self.mounted_path() is not None:
+            return self.is_plain_file()
+        return self.is_file() and self._storage.hasPathCapability(self._here, _APPEND_CAPABILITY)
+
     def size(self) -> int:
         """The number of bytes stored at and below the path."""
         return self._storage.getContentSummary(self._here).getLength()
@@ -100,9 +107,19 @@ class Location:
         with closing(self._storage.create(self._here, False)) as sink:
             sink.write(opening)
             for file in files:
-                with closing(file._storage.open(file._here)) as source:
-                    copy = _java_class(self._context, "io.IOUtils").copyBytes
-                    copy(source, sink, _BLOCK_BYTES)
+                file._copy_to(sink)
+
+    def go_on_with(self, extra: "Location", start: int) -> bool:
+        """Append what the file lacks of ``extra`` at ``start``. False if it has other bytes."""
+        with closing(self._storage.append(self._here)) as sink:
+            # The listed size of a file whose writer died may be short. The stream's is not.
+            present = sink.getPos() - start
+            pairs = zip(self._blocks(start), extra._blocks()) if present > 0 else ()
+            if present < 0 or any(own[: len(new)] != new[: len(own)] for own, new in pairs):
+                return False
+            if present < extra.size():
+                extra._copy_to(sink, present)
+        return True
 
     def names(self) -> Iterator[str]:
         """The names in this folder that are not hidden, fetched one by one from the first."""
@@ -156,6 +173,17 @@ class Location:
             self._storage.delete(self._here, True)
             self._storage.cancelDeleteOnExit(self._here)
 
+    def _blocks(self, start: int = 0) -> Iterator[bytes]:
+        with closing(self._storage.open(self._here)) as stream:
+            stream.seek(start)
+            while block := stream.readNBytes(_BLOCK_BYTES):
+                yield bytes(block)
+
+    def _copy_to(self, sink: JavaObject, start: int = 0) -> None:
+        with closing(self._storage.open(self._here)) as stream:
+            stream.seek(start)
+            _java_class(self._context, "io.IOUtils").copyBytes(stream, sink, _BLOCK_BYTES)
+
     def _codec(self) -> JavaObject | None:
         codecs = _java_class(self._context, "io.compress.CompressionCodecFactory")
         return codecs(self._context._jsc.hadoopConfiguration()).getCodec(self._here)
