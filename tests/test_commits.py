@@ -133,6 +133,37 @@ def test_a_torn_append_is_completed_on_storage_that_is_not_mounted(
         assert path.read_text() == expected
 
 
+def supersede_last_two(spark, path):
+    states = {name: Location(spark.sparkContext, str(path / name)).state() for name in "bc"}
+    add_behind(spark, str(path), put({"d": "2", "e": "3"}), states)
+
+
+def test_files_are_superseded_all_or_not_at_all_and_no_record_is_ever_absent(spark, tmp_path):
+    old, new, outcomes = {"a": "1", "b": "3", "c": "2"}, {"a": "1", "d": "2", "e": "3"}, []
+    for steps in range(7):
+        path = tmp_path / str(steps)
+        put(old)(path)
+        with killed_before(steps):
+            supersede_last_two(spark, path)
+        assert set(stored(path).values()) == set(old.values())
+        with killed_before(1):
+            recover(spark, str(path))
+        recover(spark, str(path))
+        outcomes.append(stored(path))
+    assert outcomes == [old] + [new] * 6
+    assert stored(next(tmp_path.glob("6.versions/*-retired"))) == {"b": "3", "c": "2"}
+
+
+def test_a_superseded_file_stays_if_another_program_has_added_to_it(spark, tmp_path):
+    path = tmp_path / "folder"
+    put({"a": "1", "b": "3", "c": "2"})(path)
+    with killed_before(2):
+        supersede_last_two(spark, path)
+    (path / "b").write_text("3, theirs")
+    recover(spark, str(path))
+    assert stored(path) == {"a": "1", "b": "3, theirs", "d": "2", "e": "3"}
+
+
 def test_a_reader_may_finish_the_swap_of_a_job_that_is_still_running(spark, tmp_path, monkeypatch):
     path, rename = tmp_path / "folder", Location.rename
     put({"a": "old"})(path)

@@ -13,6 +13,9 @@ from threadmood.runtime import materialize
 
 Order = Sequence[Column | str]
 
+# Places that agree in all but so many low bits form a block, from the smallest to the whole table.
+_BLOCK_BITS = (20, 40, 63)
+
 
 def top_per_group(
     rows: DataFrame, keys: Sequence[str], order: Order, k: int, name: str = "place"
@@ -36,6 +39,30 @@ def with_sequence(rows: DataFrame, order: Order, name: str, after: int = 0) -> D
     return rows.orderBy(*order).withColumn(name, F.monotonically_increasing_id() + (after + 1))
 
 
+def least_descent(rows: DataFrame, place: str, key: Column) -> DataFrame:
+    """One row with the smallest ``key`` that is less than the one before it; null if none is.
+
+    Neighbours are compared within blocks of places, and then the ends of neighbouring blocks, so no
+    task sorts more than one block. Places are distinct and not negative, and keys are not null.
+    """
+    blocks = rows.select(F.col(place).alias("place"), key.alias("first"), key.alias("last"))
+    blocks = blocks.withColumn("key", F.lit(None).cast(blocks.schema["first"].dataType))
+    before = F.lag("last").over(Window.partitionBy("block").orderBy("place"))
+    for bits in _BLOCK_BITS:
+        blocks = (
+            blocks.withColumn("block", F.shiftright("place", bits))
+            .withColumn("key", F.least("key", F.when(F.col("first") < before, F.col("first"))))
+            .groupBy("block")
+            .agg(
+                F.min_by("first", "place").alias("first"),
+                F.max_by("last", "place").alias("last"),
+                F.min("key").alias("key"),
+                F.min("place").alias("place"),
+            )
+        )
+    return blocks.select("key")
+
+
 def _slices(rows: DataFrame, keys: Sequence[str], order: Order, weight: Column) -> DataFrame:
     """Cut the sorted rows into even ranges; add the group's weight in all and in earlier ones.
 

@@ -11,23 +11,26 @@ and ignores any other. Nothing that was stored is removed: earlier versions stay
 ``<version>-extra``       what is to be appended. It counts once it is renamed to the next line.
 ``<version>-adding-<n>``  the same, while it is being put behind the first ``n`` bytes.
 ``<version>-added``       the same, afterwards.
+``<version>-retired``     the files of a folder whose place the added ones took.
 ========================  =========================================================================
 """
 
+import json
 import logging
 import os
 import shutil
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from datetime import UTC, datetime
 
 from pyspark.sql import SparkSession
 
-from threadmood.sources.files import Location
+from threadmood.sources.files import Location, State
 
 logger = logging.getLogger(__name__)
 
 _BLOCK_BYTES = 1024 * 1024
+_SUPERSEDED = "_superseded.json"
 
 Write = Callable[[str], object]
 
@@ -53,15 +56,24 @@ def swap_in(spark: SparkSession, path: str, write: Write) -> None:
             raise
 
 
-def add_behind(spark: SparkSession, path: str, write: Write) -> None:
+def add_behind(
+    spark: SparkSession, path: str, write: Write, superseded: Mapping[str, State] | None = None
+) -> None:
     """Add what ``write`` puts at the path that it is given: files to a folder, or bytes to a file.
 
     A file must be ``Location.is_appendable``. What is stored already is not written again.
+
+    Args:
+        superseded: the last files of a folder in their order, each with its state, if the new ones
+            take their place. They are moved out from the end, up to one that has another state.
     """
     current = recover(spark, path)
     version = _new_version(current)
     staged = current.at(f"{version}-extra")
     write(staged.path)
+    if superseded:
+        current.at(f"{version}-retired").make_folder()
+        staged.child(_SUPERSEDED).write(json.dumps(dict(superseded)).encode())
     pending = current.at(f"{version}-adding-{current.size() if current.is_file() else 0}")
     staged.rename(pending.path)
     if not _finish_adding(current, pending):
@@ -122,12 +134,28 @@ def _finish_adding(current: Location, pending: Location) -> bool:
         done = current.is_file() and _write_rest(current, pending, int(start))
     else:
         done = current.is_folder()
-        for name in pending.names() if done else ():
-            _move(pending.child(name), current.child(name))
+        if done:
+            _exchange_files(current, pending, current.at(f"{version}-retired"))
     _move(pending, current.at(f"{version}-{'added' if done else 'extra'}"))
     return done
 
 
+def _exchange_files(folder: Location, pending: Location, retired: Location) -> None:
+    """New files come before old ones go, so no other program finds a record missing."""
+    listed = pending.child(_SUPERSEDED)
+    superseded = json.loads(listed.first_bytes(listed.size())) if listed.exists() else {}
+    for name in pending.names():
+        _move(pending.child(name), folder.child(name))
+    for name, state in reversed(superseded.items()):
+        file = folder.child(name)
+        if not file.exists():
+            continue
+        if file.state() != tuple(state):
+            logger.warning("Another program wrote to %s, so it stays.", file.path)
+            return
+        _move(file, retired.child(name))
+
+
 def _write_rest(file: Location, extra: Location, start: int) -> bool:
     """Make the file go on with ``extra`` at ``start``, if it does not go on with other bytes."""
     if file.mounted_path() is None:

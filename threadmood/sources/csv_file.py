@@ -12,6 +12,7 @@ from contextlib import contextmanager
 from functools import partial
 from itertools import accumulate
 from typing import NamedTuple
+from urllib.parse import unquote as decode_url
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -50,6 +51,14 @@ class Header(NamedTuple):
         return Header(names, b",".join(filter(None, parts)), self.line_end)
 
 
+class _Scan(NamedTuple):
+    """A CSV's records, the ``TextFiles.ids`` of its files, and the places of repeated headers."""
+
+    records: Records
+    files: DataFrame
+    repeated_headers: DataFrame
+
+
 class CsvFile:
     """One file, or a folder of files with equal headers that are read in the order of their names.
 
@@ -82,11 +91,17 @@ class CsvFile:
             ValueError: if a quote never closes, a record has more fields than the header, or a
                 folder's files differ in their headers. Fields could then be taken for others.
         """
-        names = self.header().names
-        if self._is_folder and self._location.has_subfolders():
-            raise ValueError(f"{self.path} is not a CSV: it holds further folders.")
+        names = self._names()
         if not names:
             return Records((), self._spark.createDataFrame([], "place long, record string"))
+        return self._scan(names).records
+
+    def _names(self) -> tuple[str, ...]:
+        if self._is_folder and self._location.has_subfolders():
+            raise ValueError(f"{self.path} is not a CSV: it holds further folders.")
+        return self.header().names
+
+    def _scan(self, names: tuple[str, ...]) -> _Scan:
         files = TextFiles(self._spark, literal_pattern(self.path), by_name=True)
         place = (F.col("file_id") - 1) * _RECORDS_PER_FILE + F.col("record_no")
         record = computed_once(without_line_end(F.col("record")))
@@ -108,7 +123,9 @@ class CsvFile:
         if first.fault:
             file = files.ids().where(F.col("file_id") == first.file_id).first().file
             raise ValueError(f"Record {first.record_no} of {file} {first.fault}.")
-        return Records(names, rows.where(~is_header).select(place.alias("place"), "record"))
+        rows = rows.withColumn("place", place)
+        records = Records(names, rows.where(~is_header).select("place", "record"))
+        return _Scan(records, files.ids(), rows.where(is_header & (F.col("record_no") > 0)))
 
     def has_columns(self, names: Sequence[str]) -> bool:
         """Whether records with these columns can be appended without a change to the header."""
@@ -146,8 +163,7 @@ class CsvFile:
 
         def write(staged: str) -> None:
             self._write_whole(self.header().becoming(records.names), records, staged)
-            if seen not in (None, self.state()):
-                raise OSError(f"Another program wrote to {self.path} meanwhile. Run the job again.")
+            self._require_state(seen)
 
         swap_in(self._spark, self.path, write)
 
@@ -156,6 +172,43 @@ class CsvFile:
         seen = self.state()
         self.replace(change(self.records()), seen)
 
+    def rewrite_tail(
+        self, change: Callable[[Records], Records], start: Callable[[Records], int | None]
+    ) -> None:
+        """Like ``rewrite``, but a folder keeps the files that end before the first affected record.
+
+        Args:
+            change: gets the records from the beginning of some file to the end of the CSV.
+            start: finds the ``place`` before which ``change`` alters nothing and needs nothing, or
+                None if it alters nothing at all. A repeated header counts as affected, too.
+        """
+        seen, names = self.state(), self._names()
+        if not (self._is_folder and names):
+            self.rewrite(change)
+            return
+        records, files, repeated_headers = self._scan(names)
+        places = start(records), repeated_headers.agg(F.min("place")).first()[0]
+        if places == (None, None):
+            return
+        settled = min(place for place in places if place is not None) // _RECORDS_PER_FILE
+        if not settled:
+            self.replace(change(records), seen)
+            return
+        tail = records.with_rows(records.rows.where(F.col("place") >= settled * _RECORDS_PER_FILE))
+        later = sorted(files.where(F.col("file_id") > settled).select("file_id", "file").collect())
+        superseded = [decode_url(file.rpartition("/")[2]) for _, file in later]
+
+        def write(staged: str) -> None:
+            self._write_later_files(self.header(), change(tail), staged)
+            self._require_state(seen)
+
+        states = {name: self._location.child(name).state() for name in superseded}
+        add_behind(self._spark, self.path, write, states)
+
+    def _require_state(self, seen: State | None) -> None:
+        if seen not in (None, self.state()):
+            raise OSError(f"Another program wrote to {self.path} meanwhile. Run the job again.")
+
     def _compression(self) -> tuple[str, Callable[[bytes], bytes]]:
         suffix = os.path.splitext(self.path)[1]
         if self._location.is_compressed() and suffix not in _COMPRESSIONS:

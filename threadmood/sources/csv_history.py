@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from threadmood.functions.times import unread_rest
-from threadmood.operators.history import drop_repeats
+from threadmood.operators.history import REPEAT_KEYS, drop_repeats, post_key
+from threadmood.operators.ranking import least_descent
 from threadmood.runtime import materialize
 from threadmood.schemas import HISTORY, METRICS, SCORES, STRING, TIMESTAMP, schema_of
 from threadmood.sources.csv_file import CsvFile
@@ -19,6 +20,7 @@ logger = logging.getLogger(__name__)
 
 _KEYS = schema_of(community=STRING, timestamp=TIMESTAMP, id=STRING)
 _NOT_FINITE = r"(?i)\A\s*[+-]?(?:nan|inf|infinity)\s*\z"
+_AFTER_ALL_TIMES = 2**63 - 1
 
 
 class CsvHistory:
@@ -84,8 +86,11 @@ class CsvHistory:
             self.clean(clean_by)
 
     def clean(self, repeats: str = "time") -> None:
-        """Rewrite the CSV as its ``clean_records``."""
-        self.file.rewrite(lambda stored: clean_records(stored, repeats))
+        """Leave only the ``clean_records``. A folder is rewritten from its first unclean file."""
+        self.file.rewrite_tail(
+            lambda stored: clean_records(stored, repeats),
+            lambda stored: first_unclean_place(stored, repeats),
+        )
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows``, in their order, the whole CSV."""
@@ -147,11 +152,39 @@ def clean_records(records: Records, repeats: str = "time") -> Records:
     """
     kept = drop_repeats(_keyed(records), repeats, ["place"], told_apart_by=["rest"])
     in_order = kept.orderBy(F.asc_nulls_last("timestamp"), F.asc_nulls_last("rest"), "place")
+    return records.with_rows(in_order.withColumn("record", _with_finite_metrics(records)))
 
+
+def first_unclean_place(records: Records, repeats: str = "time") -> int | None:
+    """The place from which ``clean_records`` has work to do, or None if it would change nothing.
+
+    That is the first record at or after the earliest time that is repeated, out of order or in a
+    record with a non-finite metric. All before it are earlier than all behind it, and repeat none
+    of them, so the rest can be cleaned on its own. Only keys are shuffled.
+    """
+    keyed = _keyed(records).withColumn("post_key", post_key())
+    keys = materialize(
+        keyed.select(
+            "place",
+            F.coalesce(F.unix_micros("timestamp"), F.lit(_AFTER_ALL_TIMES)).alias("moment"),
+            F.struct(*REPEAT_KEYS[repeats], "rest").alias("repeat"),
+            (_with_finite_metrics(records) != F.col("record")).alias("is_edited"),
+        )
+    )
+    is_unclean = (F.count("*") > 1) | F.max("is_edited")
+    of_groups = keys.groupBy("repeat").agg(F.when(is_unclean, F.min("moment")).alias("moment"))
+    order = F.struct("moment", F.isnull("repeat.rest"), "repeat.rest")
+    misplaced = least_descent(keys, "place", order).select("key.moment")
+    earliest = of_groups.select("moment").union(misplaced).agg(F.min("moment")).first()[0]
+    if earliest is None:
+        return None
+    return keys.where(F.col("moment") >= earliest).agg(F.min("place")).first()[0]
+
+
+def _with_finite_metrics(records: Records) -> Column:
     def emptied(text: Column) -> Column:
         return F.when(text.rlike(_NOT_FINITE), "")
 
     edited = records.edited({metric: emptied for metric in METRICS if metric in records.names})
     is_suspect = F.col("record").rlike(r'(?i)(?:nan|inf|infinity)[\s"]*+(?:,|\z)')
-    record = F.when(is_suspect, edited).otherwise(F.col("record"))
-    return records.with_rows(in_order.withColumn("record", record))
+    return F.when(is_suspect, edited).otherwise(F.col("record"))
