@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from threadmood.functions.times import instant
 from threadmood.operators.history import first_scores, in_time_order
+from threadmood.operators.ranking import with_rank
 from threadmood.plans import analysis, merge, rescoring, tracing
 from threadmood.plans.backfill import Backfill, runs_split_at
 from threadmood.plans.validation import validate_history
@@ -164,6 +165,24 @@ SELECT row_number() OVER (ORDER BY seq NULLS LAST, file_id, record_no) AS positi
 FROM (FROM {sql.SCORES} UNION ALL BY NAME ({SENTIMENT_REPORT_SQL}))"""
 
 
+def csv_folder_update(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Grow a CSV folder month by month, cleaning only the files that each month disturbs."""
+    data = Dataset(spark, data_dir)
+    history = CsvHistory(spark, f"{data.output('history')}/scores.csv/", ["id"])
+    batch = sum((F.col("timestamp") >= instant(day)).cast("int") for day in BACKFILL_BOUNDARIES)
+    scores = data.scores().withColumn("batch", F.coalesce(batch, F.lit(len(BACKFILL_BOUNDARIES))))
+    for number in range(len(BACKFILL_BOUNDARIES) + 1):
+        history.append(scores.where(F.col("batch") == number), clean_by="time")
+    stored = with_rank(history.read(), [], ["seq"])
+    return stored.select(F.col("place").alias("position"), "id", *SCORES.names)
+
+
+CSV_FOLDER_UPDATE_SQL = f"""
+SELECT row_number() OVER (ORDER BY timestamp NULLS LAST) AS position, nullif(id, '') AS id,
+       timestamp, {sql.METRIC_COLUMNS}
+FROM {_FIRST_OF_TIMESTAMP}"""
+
+
 def clean_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean a copy of the history in place: the first row of each timestamp, in time order."""
     cleaned = analysis.clean_history(spark, Dataset(spark, data_dir).working_history())
