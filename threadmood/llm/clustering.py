@@ -13,6 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from threadmood.functions.evaluation import computed_once
 from threadmood.llm import bit_planes
 from threadmood.llm.columns import unwrap, wrap
 from threadmood.llm.vectors import as_lists, as_matrix, floor_means, require_exact_distances, tally
@@ -106,6 +107,7 @@ def _packed(vectors: DataFrame, dimensions: int) -> DataFrame:
         return pa.StructArray.from_arrays(columns, ["planes", "norm"])
 
     packed = F.arrow_udf(pack, "planes binary, norm long").asNondeterministic()("vector")
+    vectors = vectors.withColumn("vector", computed_once(F.col("vector")))
     rows = wrap(vectors.where(F.size("vector") == dimensions), packed=packed)
     return rows.withColumn("row", F.col("row").dropFields("vector"))
 

@@ -19,9 +19,10 @@ _MATCH = pa.schema([("query_id", pa.int64()), ("vec_id", pa.int64()), ("score",
 
 def quantize(embedding: Column | str, scale: int) -> Column:
     """``floor(scale * x)`` of each component; null if any is null or not finite."""
-    values = F.transform(embedding, lambda x: x.cast("double"))
-    finite = F.forall(values, lambda x: F.coalesce(F.abs(x) < float("inf"), F.lit(False)))
-    return F.when(finite, F.transform(values, lambda x: F.floor(x * scale)))
+    values = (F.col(embedding) if isinstance(embedding, str) else embedding).cast("array<double>")
+    # Unlike a lambda these tests are compiled, and each is null if it meets a null and no match.
+    nan, high, low = (F.array_contains(values, float(x)) for x in ("nan", "inf", "-inf"))
+    return F.when(~(nan | high | low), F.transform(values, lambda x: F.floor(x * scale)))
 
 
 def top_inner_products(
