@@ -3,6 +3,7 @@
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.comparing import assert_same_rows, rows_of
@@ -23,6 +24,7 @@ from threadmood.llm.quantization import (
     reassign,
 )
 from threadmood.llm.queries import VECTOR_CODES_SQL, vector_codes
+from threadmood.llm.vectors import narrowed, widened
 from threadmood.runtime import scratch_folder
 
 
@@ -70,6 +72,32 @@ def test_reassigning_equals_a_full_scan_with_many_ties(share_moved):
     assert all(map(np.array_equal, found, assign(pieces, after)))
 
 
+@pytest.mark.parametrize("centre", [1_180, 1_190, 2_100, 27_000_000, 28_000_000, 700_000_000])
+def test_distances_are_exact_on_both_sides_of_what_floats_can_hold(centre):
+    random = np.random.default_rng(centre)
+    pieces, codebooks = (centre + random.integers(-2, 3, n) for n in [(400, 1, 4), (1, 30, 4)])
+    pieces[::2] *= -1
+    codes, distances = assign(pieces, codebooks)
+    expected = [plain_nearest(piece, codebooks[0].tolist()) for piece in pieces[:, 0].tolist()]
+    assert [*zip(distances.ravel().tolist(), codes.ravel().tolist())] == expected
+
+
+def test_rows_of_any_width_and_type_are_restored_from_one_batch():
+    matrices = [[[-128, 127]], [[128], [0]], [[], []], [[-(2**31), 1, 2]], [[2**31, -(2**63)]]]
+    stored = pa.concat_arrays([narrowed(np.array(matrix, np.int64)) for matrix in matrices])
+    assert [len(row) for row in stored.tolist()] == [3, 3, 3, 1, 1, 13, 17]
+    padded = [row + [0] * (3 - len(row)) for matrix in matrices for row in matrix]
+    assert widened(stored, 3).tolist() == padded and widened(stored[2:], 3).tolist() == padded[2:]
+    with pytest.raises(ValueError, match="3 components, more than 2"):
+        widened(stored, 2)
+
+
+def test_rows_of_one_id_start_the_codebook_in_the_order_of_their_vectors(spark):
+    rows = table(spark, VECTORS, [(2, [300]), (2, [-1]), (None, [7]), (2, [5]), (1, [9]), (3, [0])])
+    codebooks, _ = compress_vectors(rows, parts=1, entries=3, iterations=0)
+    assert codebooks.ravel().tolist() == [9, -1, 5]
+
+
 def test_parts_of_a_fixed_entry_meet_only_the_moved_ones(monkeypatch):
     random = np.random.default_rng(4)
     pieces, before = random.integers(-99, 99, (1000, 1, 3)), random.integers(-99, 99, (1, 50, 3))

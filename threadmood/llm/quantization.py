@@ -13,18 +13,30 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from threadmood.functions.evaluation import computed_once
 from threadmood.llm.buffers import binary_array, text_bytes
 from threadmood.llm.columns import unwrap, wrap
-from threadmood.llm.vectors import as_lists, as_matrix, floor_means, require_exact_distances, tally
+from threadmood.llm.vectors import (
+    as_lists,
+    as_matrix,
+    floor_means,
+    narrowed,
+    require_exact_distances,
+    tally,
+    widened,
+)
 from threadmood.runtime import materialize, scratch_folder
 from threadmood.sources.files import Location
 
 MAX_ENTRIES = 256
 
-_STEP = "code binary, distances array<long>, error long, tally array<long>"
+_STEP = "code binary, distances binary, error long, tally array<long>"
+# Floats multiply much faster than integers, and hold every integer up to these exactly.
+_EXACT_FLOATS = {np.float32: 2**24, np.float64: 2**53}
 
 
 class Assignment(NamedTuple):
@@ -65,7 +77,7 @@ def compress_vectors(
     if parts < 1 or not 1 <= entries <= MAX_ENTRIES:
         raise ValueError(f"There must be at least one part, and 1 to {MAX_ENTRIES} entries.")
     with ExitStack() as scratch:
-        state = _stored(_usable(vectors).withColumn("length", F.size("row.vector")), scratch)
+        state = _stored(_usable(vectors), scratch)
         codebooks, moved = _first_codebooks(state, parts, entries), None
         for _ in range(iterations):
             with scratch.pop_all():
@@ -123,13 +135,27 @@ def reassign(
 
 def _nearest(points: np.ndarray, entries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The first of the nearest entries of each point, and the squared distance."""
-    beyond_norm = np.square(entries).sum(axis=1) - 2 * points @ entries.T
+    norms, entry_norms = (np.einsum("ij,ij->i", rows, rows) for rows in (points, entries))
+    largest = 3 * int(max(norms.max(initial=0), entry_norms.max(initial=0)))
+    kind = next((kind for kind, limit in _EXACT_FLOATS.items() if largest <= limit), np.int64)
+    beyond_norm = points.astype(kind) @ (-2 * entries.T).astype(kind)
+    beyond_norm += entry_norms.astype(kind)
     best = beyond_norm.argmin(axis=1)
-    return best, beyond_norm[np.arange(len(points)), best] + np.square(points).sum(axis=1)
+    return best, beyond_norm[np.arange(len(points)), best].astype(np.int64) + norms
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
-    return wrap(vectors.where(F.col("vector").isNotNull()))
+    """Each vector ``narrowed``, with its ``length`` and the rest of its ``row``."""
+
+    def narrow(vector: pa.Array) -> pa.Array:
+        matrix = as_matrix(vector, pc.max(pc.list_value_length(vector)).as_py() or 0)
+        require_exact_distances(matrix)
+        return narrowed(matrix)
+
+    vector = F.arrow_udf(narrow, "binary").asNondeterministic()("vector")
+    vectors = vectors.withColumn("vector", computed_once(F.col("vector")))
+    rows = wrap(vectors.where(F.col("vector").isNotNull()), vector=vector, length=F.size("vector"))
+    return rows.withColumn("row", F.col("row").dropFields("vector"))
 
 
 def _stored(rows: DataFrame, scratch: ExitStack) -> DataFrame:
@@ -143,21 +169,25 @@ def _stored(rows: DataFrame, scratch: ExitStack) -> DataFrame:
 
 def _first_codebooks(state: DataFrame, parts: int, entries: int) -> np.ndarray:
     length = -(-(state.agg(F.max("length")).first()[0] or 0) // parts)
-    first = state.orderBy(F.asc_nulls_last("row.vec_id"), "row.vector").limit(entries)
-    vectors = [row.vector for row in first.select("row.vector").collect()]
-    seeds = pa.array(vectors, pa.list_(pa.int64()))
+    ids = state.select("row.vec_id").dropna().orderBy("vec_id").take(entries)
+    if len(ids) == entries:
+        state = state.where(F.col("row.vec_id") <= ids[-1].vec_id)
+    widen = F.arrow_udf(lambda stored: as_lists(widened(stored, parts * length)), "array<long>")
+    listed = state.select("row.vec_id", F.slice(widen("vector"), 1, "length").alias("vector"))
+    first = listed.orderBy(F.asc_nulls_last("vec_id"), "vector").take(entries)
+    seeds = pa.array([row.vector for row in first], pa.list_(pa.int64()))
     return as_matrix(seeds, parts * length).reshape(len(seeds), parts, length).swapaxes(0, 1)
 
 
 def _assigned(state: DataFrame, codebooks: np.ndarray, moved: np.ndarray | None) -> DataFrame:
     earlier = [] if moved is None else ["step.code", "step.distances"]
     step = F.arrow_udf(lambda *columns: _step(codebooks, moved, *columns), _STEP)
-    return state.select("row", step.asNondeterministic()("row.vector", *earlier).alias("step"))
+    assigned = step.asNondeterministic()("vector", *earlier)
+    return state.select("row", "vector", assigned.alias("step"))
 
 
 def _coded(state: DataFrame) -> DataFrame:
-    narrow = state.withColumn("row", F.col("row").dropFields("vector"))
-    return unwrap(narrow, code=F.col("step.code"), error=F.col("step.error"))
+    return unwrap(state, code=F.col("step.code"), error=F.col("step.error"))
 
 
 def _as_codes(code: pa.Array, parts: int) -> np.ndarray:
@@ -167,20 +197,19 @@ def _as_codes(code: pa.Array, parts: int) -> np.ndarray:
 def _step(codebooks: np.ndarray, moved: np.ndarray | None, *columns: pa.Array) -> pa.Array:
     """Assign a batch of vectors. The batch's tally goes with its first row."""
     parts, entries, length = codebooks.shape
-    vectors = as_matrix(columns[0], parts * length)
-    require_exact_distances(vectors)
+    vectors = widened(columns[0], parts * length)
     pieces = vectors.reshape(len(vectors), parts, length)
     if moved is None:
         codes, distances = assign(pieces, codebooks)
     else:
-        earlier = Assignment(_as_codes(columns[1], parts), as_matrix(columns[2], parts))
+        earlier = Assignment(_as_codes(columns[1], parts), widened(columns[2], parts))
         codes, distances = reassign(pieces, codebooks, moved, earlier)
     groups = (codes + np.arange(parts) * entries).ravel()
     sums = tally(pieces.reshape(codes.size, length), groups, parts * entries).ravel()
     rows = np.arange(len(vectors) + 1)
     results = {
         "code": binary_array(codes.astype(np.uint8).tobytes(), rows * parts).cast(pa.binary()),
-        "distances": as_lists(distances),
+        "distances": narrowed(distances),
         "error": distances.sum(axis=1),
         "tally": pa.ListArray.from_arrays(np.minimum(rows, 1).astype(np.int32) * len(sums), sums),
     }

@@ -2,6 +2,7 @@
 
 import hashlib
 import math
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -9,6 +10,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from threadmood.llm.buffers import binary_array, run_starts, text_bytes
+
 # The square of twice this length still fits a long.
 LONGEST_VECTOR = 1_500_000_000
 
@@ -16,8 +19,7 @@ LONGEST_VECTOR = 1_500_000_000
 def as_matrix(vectors: pa.Array, width: int) -> np.ndarray:
     """A row of longs for each list. Null components, and those that a list lacks, are 0."""
     lengths = pc.list_value_length(vectors).fill_null(0).to_numpy()
-    if lengths.max(initial=0) > width:
-        raise ValueError(f"A vector has {lengths.max()} components, more than {width}.")
+    _require_room(lengths.max(initial=0), width)
     matrix = np.zeros((len(vectors), width), np.int64)
     matrix[np.arange(width) < lengths[:, None]] = pc.list_flatten(vectors).fill_null(0)
     return matrix
@@ -29,6 +31,35 @@ def as_lists(matrix: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(offsets, matrix.ravel())
 
 
+def narrowed(matrix: np.ndarray) -> pa.Array:
+    """Each row as bytes: the size of the narrowest type that holds the matrix, then its integers.
+
+    Spark stores and hands on one such value far faster than a list of longs.
+    """
+    kind = np.min_scalar_type(int(np.minimum(matrix, ~matrix).min(initial=-1))).newbyteorder("<")
+    sizes = np.full(len(matrix), kind.itemsize, np.uint8)
+    rows = np.column_stack([sizes, matrix.astype(kind, order="C").view(np.uint8)])
+    return binary_array(rows.tobytes(), np.arange(len(rows) + 1) * rows.shape[1]).cast(pa.binary())
+
+
+def widened(stored: pa.Array, width: int) -> np.ndarray:
+    """The matrix of ``narrowed`` rows, which may come from several, padded with zeros."""
+    data, offsets = text_bytes(stored)
+    matrix = np.zeros((len(stored), width), np.int64)
+    starts = np.union1d(run_starts(np.diff(offsets)), run_starts(data[offsets[:-1]]))
+    for start, stop in pairwise([*starts, len(stored)]):
+        rows = data[offsets[start] : offsets[stop]].reshape(stop - start, -1)
+        values = np.ascontiguousarray(rows[:, 1:]).view(f"<i{rows[0, 0]}")
+        _require_room(values.shape[1], width)
+        matrix[start:stop, : values.shape[1]] = values
+    return matrix
+
+
+def _require_room(components: int, width: int) -> None:
+    if components > width:
+        raise ValueError(f"A vector has {components} components, more than {width}.")
+
+
 def require_exact_distances(vectors: np.ndarray) -> None:
     """Fail if the squared distance between two such vectors might not fit a long."""
     if np.square(vectors, dtype=float).sum(axis=1).max(initial=0) > LONGEST_VECTOR**2:
