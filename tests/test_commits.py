@@ -192,7 +192,8 @@ def test_a_file_that_appeared_in_the_gap_is_not_taken_for_the_history(spark, tmp
 @pytest.mark.parametrize("layout", ["scores.csv", "history"])
 def test_a_run_killed_between_the_renames_loses_no_record(spark, scorer, tmp_path, layout):
     history, posts = tmp_path / layout, tmp_path / "posts.csv"
-    content = "\n".join([",".join(SCORES.names), *(f"2024-01-0{day},1" for day in range(1, 8))])
+    unsorted = (f"2024-01-0{day},1" for day in range(7, 0, -1))
+    content = "\n".join([",".join(SCORES.names), *unsorted])
     put(content if layout.endswith(".csv") else {"part-0.csv": content})(history)
 
     def run(day):
