@@ -90,6 +90,35 @@ def test_a_rare_term_counts_however_many_are_more_frequent(spark, tmp_path):
     assert praise > complaint
 
 
+def test_many_posts_with_rare_words_reach_the_minimum_in_few_passes(spark, tmp_path):
+    # Made-up posts, whose words range from very frequent to used once.
+    vocabulary = np.array(["".join(letters) for letters in product("abcdef", repeat=3)])
+    random, count, penalty = np.random.default_rng(1), 12_000, 0.1
+    uses = random.random((count, len(vocabulary))) < np.geomspace(0.5, 1 / count, len(vocabulary))
+    positive = uses @ random.normal(size=len(vocabulary)) > random.logistic(size=count)
+    rows = [
+        {"id": f"{n:05}", "text": " ".join(vocabulary[used]), "label": label}
+        for n, (used, label) in enumerate(zip(uses, np.where(positive, "POSITIVE", "NEGATIVE")))
+    ]
+    posts, labels = frame(spark, TEXTS, rows), frame(spark, POST_LABELS, rows)
+
+    jobs = spark.sparkContext.statusTracker().getJobIdsForGroup
+    earlier = set(jobs())
+    trained = classifier.train(posts, labels, str(tmp_path / "model"), penalty)
+    assert 0 < len(set(jobs()) - earlier) < 45
+
+    slots = np.array([trained.model.stages[0].indexOf(str(word)) for word in vocabulary])
+    terms = np.c_[np.ones(count), uses @ (slots[:, None] == np.unique(slots))]
+    weights = np.zeros(terms.shape[1])
+    ridge = penalty * np.diag(np.arange(len(weights)) > 0)
+    for _ in range(8):
+        best = 1 / (1 + np.exp(-terms @ weights))
+        gradient = terms.T @ (best - positive) / count + ridge @ weights
+        weights -= np.linalg.solve(terms.T * best * (1 - best) @ terms / count + ridge, gradient)
+    found = column_of(trained.predict(posts).orderBy("id"), "p_positive")
+    assert found == pytest.approx(best, abs=2e-3)
+
+
 @pytest.mark.parametrize("tables", ["sample_dir", "odd_dir"])
 def test_the_ensemble_is_the_minimum_that_newtons_method_finds(spark, request, tmp_path, tables):
     folder = request.getfixturevalue(tables)

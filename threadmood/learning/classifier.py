@@ -8,11 +8,11 @@ from itertools import product
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml import PipelineModel
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator, MulticlassClassificationEvaluator
 from pyspark.ml.feature import HashingTF
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -43,6 +43,11 @@ _TRIALS = (
 # A term that opens every text, so that none is without terms. No word can look like it.
 _ANY_TEXT = "<text>"
 
+# Among this few posts no term can be very rare, so a fit does without ``_with_ballast``.
+_FEW_POSTS = 5_000
+# The ballast's share of the weight of all rows.
+_BALLAST_SHARE = 1e-20
+
 
 class _Trial(NamedTuple):
     features: str
@@ -81,6 +86,36 @@ def _regression(terms: str, regularization: float) -> LogisticRegression:
     )
 
 
+def _with_ballast(rows: DataFrame, posts: int, regularization: float) -> DataFrame:
+    """Give rows of a vector and a label a ``weight``, and add one that evens out the terms' scales.
+
+    MLlib divides each term by its standard deviation while it searches, even for an unstandardized
+    penalty. That penalty then gets steeper on the rarest terms the more posts there are, and the
+    search takes ever more passes, each of which returns a gradient of all ``WEIGHTS``.
+
+    The added row is too light to count in the loss, so the minimum stays where it is. Yet it raises
+    every variance by four times the regularization, and as the log loss curves by at most a quarter
+    of the variance, all terms end up about equally steep.
+    """
+    value = (4 * regularization / _BALLAST_SHARE) ** 0.5
+    ballast = rows.sparkSession.range(1, 2, numPartitions=1).select(
+        # An array of literals alone would be spelled out in every plan.
+        array_to_vector(F.array_repeat(F.col("id") * value, WEIGHTS)),
+        F.lit(0.0),
+        F.lit(posts * _BALLAST_SHARE),
+    )
+    return rows.withColumn("weight", F.lit(1.0)).union(ballast)
+
+
+def _fit(vectors: DataFrame, terms: str, regularization: float) -> LogisticRegressionModel:
+    """Fit one feature set, in a number of passes that does not grow with the number of posts."""
+    regression, posts = _regression(terms, regularization), vectors.count()
+    if posts <= _FEW_POSTS:
+        return regression.fit(vectors)
+    rows = vectors.select(regression.getFeaturesCol(), "label")
+    return regression.setWeightCol("weight").fit(_with_ballast(rows, posts, regularization))
+
+
 def _examples(texts: DataFrame, labels: DataFrame) -> DataFrame:
     """The ``text`` and numeric ``label`` of each labelled post, stored for the many passes."""
     label = F.col("positive").cast("double").alias("label")
@@ -127,9 +162,9 @@ def train(
     if not has_both_classes(examples):
         logger.warning("The training posts lack a class, so every post gets a probability of 0.5.")
         return TrainedClassifier(None)
-    stages = [_hasher("words"), _regression("words", regularization)]
-    model = Pipeline(stages=stages).fit(with_terms(examples))
-    swap_in(texts.sparkSession, model_path, model.save)
+    hasher = _hasher("words")
+    model = _fit(hasher.transform(with_terms(examples)), "words", regularization)
+    swap_in(texts.sparkSession, model_path, PipelineModel([hasher, model]).save)
     return TrainedClassifier.load(model_path)
 
 
@@ -153,7 +188,7 @@ def train_and_score(
 def _cross_validate(vectors: DataFrame, folds: int, terms: str, regularization: float) -> _Trial:
     losses, areas = [], []
     for fold in range(folds):
-        model = _regression(terms, regularization).fit(vectors.where(F.col("fold") != fold))
+        model = _fit(vectors.where(F.col("fold") != fold), terms, regularization)
         held_out = model.transform(vectors.where(F.col("fold") == fold))
         losses.append(MulticlassClassificationEvaluator(metricName="logLoss").evaluate(held_out))
         areas.append(BinaryClassificationEvaluator().evaluate(held_out))
@@ -212,6 +247,6 @@ def tune(
         if not regularizations:
             trials += _beyond_the_grid(vectors, folds, _best(trials))
         best = _best(trials)
-        model = _regression(best.features, best.regularization).fit(vectors)
+        model = _fit(vectors, best.features, best.regularization)
     swap_in(spark, model_path, PipelineModel([_hasher(best.features), model]).save)
     return spark.createDataFrame([(*trial, trial is best) for trial in trials], _TRIALS)
